@@ -1,0 +1,19 @@
+"""Safe handling of names and text that come from data or arguments."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The top-level column with exactly this name."""
+    return F.col(quoted(name))
+
+
+def text_literal(text: str) -> str:
+    """Text as an SQL string literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
