@@ -1,7 +1,7 @@
 """Reading dates, instants, prices and categories out of raw event columns.
 
-Times are parsed by position, so no result depends on the session's time zone, and text that
-is not a time gives null whether or not ANSI mode is on.
+No result depends on the session's time zone, and text that is not a time gives null whether or not
+ANSI mode is on.
 """
 
 from pyspark.sql import Column
@@ -22,14 +22,8 @@ def event_date() -> Column:
 
 def event_second() -> Column:
     """Seconds since 1970, if ``event_time`` is exactly a real ``yyyy-MM-dd HH:mm:ss UTC``."""
-    return F.expr(
-        f"""CASE WHEN event_time RLIKE r'{_INSTANT}' THEN
-                unix_date(try_cast(left(event_time, 10) AS DATE)) * {SECONDS_PER_DAY}L
-                + CAST(substr(event_time, 12, 2) AS INT) * {SECONDS_PER_HOUR}
-                + CAST(substr(event_time, 15, 2) AS INT) * 60
-                + CAST(substr(event_time, 18, 2) AS INT)
-            END"""
-    )
+    instant = "try_cast(event_time AS TIMESTAMP_LTZ)"
+    return F.expr(f"CASE WHEN event_time RLIKE r'{_INSTANT}' THEN unix_seconds({instant}) END")
 
 
 def time_slot(second: str, width: int) -> Column:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,12 @@ def in_months(months: Iterable[Month]) -> Column:
     return F.expr(" OR ".join(years) or "false")
 
 
+def on_days(days: Iterable[str]) -> Column:
+    """A filter on ``event_date`` for days given as ``yyyy-MM-dd``, in a form that prunes Parquet row groups."""
+    dates = ", ".join(f"DATE'{date.fromisoformat(day)}'" for day in sorted(days))
+    return F.expr(f"event_date IN ({dates})" if dates else "false")
+
+
 def months_in(rows: DataFrame) -> list[Month]:
     """The folders that hold a row, ascending. The calendar bounds the length of this list."""
     return sorted(Month(*row) for row in rows.select("year", "month").distinct().collect())
@@ -53,19 +60,19 @@ def rows_per_month(rows: DataFrame) -> dict[Month, int]:
     return {Month(year, month): count for year, month, count in rows.groupBy("year", "month").count().collect()}
 
 
-def folder_of(date: str) -> dict[str, Column]:
+def folder_of(day: str) -> dict[str, Column]:
     """The ``year`` and ``month`` columns that file a row under a date; 0000/00 if it is null."""
     return {
-        "year": F.expr(f"lpad(CAST(coalesce(year({date}), 0) AS STRING), 4, '0')"),
-        "month": F.expr(f"lpad(CAST(coalesce(month({date}), 0) AS STRING), 2, '0')"),
+        "year": F.expr(f"lpad(CAST(coalesce(year({day}), 0) AS STRING), 4, '0')"),
+        "month": F.expr(f"lpad(CAST(coalesce(month({day}), 0) AS STRING), 2, '0')"),
     }
 
 
-def filed_under(rows: DataFrame, date: Column) -> DataFrame:
+def filed_under(rows: DataFrame, day: Column) -> DataFrame:
     """``rows`` with the ``year`` and ``month`` of a date that is derived from them."""
-    return rows.withColumn("_day", date).withColumns(folder_of("_day")).drop("_day")
+    return rows.withColumn("_day", day).withColumns(folder_of("_day")).drop("_day")
 
 
-def month_label(date: str) -> Column:
+def month_label(day: str) -> Column:
     """A date's month as ``yyyy-MM``."""
-    return F.expr(f"left(CAST({date} AS STRING), 7)")
+    return F.expr(f"left(CAST({day} AS STRING), 7)")

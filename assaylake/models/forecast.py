@@ -2,7 +2,8 @@
 
 Revenue is noisy and has outliers, while the number of purchases across the shop is not. So the
 shop's purchases are forecast, as a recent level times a weekday pattern, and each department gets
-its usual revenue per purchase of the shop. Medians keep sale days and slipped prices out of all three.
+what it takes per purchase of the shop on a typical day. Medians keep sale days and slipped prices
+out of all three.
 """
 
 from datetime import date
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 from assaylake.functions.events import department
 from assaylake.sources.scratch import materialize
 
-PATTERN_WEEKS = 16
-SHARE_WEEKS = 8
-LEVEL_DAYS = 14
+HISTORY_WEEKS = 12
+LEVEL_WEEKS = 2
 
 
 def forecast_revenue(purchases: DataFrame, start: date, days: int = 14) -> DataFrame:
@@ -29,22 +29,20 @@ def forecast_revenue(purchases: DataFrame, start: date, days: int = 14) -> DataF
             department("category_code").alias("department"), F.datediff("event_date", F.lit(start)).alias("day")
         ).agg(F.expr("sum(price) AS revenue"), F.expr("count(*) AS purchases"))
     )
-    recent = daily.where(F.col("day").between(-7 * PATTERN_WEEKS, -1))
-    shop = dict(recent.groupBy("day").agg(F.sum("purchases")).collect())
-    weeks = {week: [shop.get(day, 0) for day in range(-7 * week, -7 * week + 7)] for week in range(1, PATTERN_WEEKS + 1)}
-    weeks = {week: counts for week, counts in weeks.items() if any(counts)}
-    expected = F.lit(_expected_purchases(list(weeks.values()), days))
-
-    shares = [
-        f"coalesce(sum(revenue) FILTER (WHERE day BETWEEN {-7 * week} AND {-7 * week + 6}), 0d) / {sum(counts)}"
-        for week, counts in list(weeks.items())[:SHARE_WEEKS]
-    ] or ["0d * count(*)"]
-    middle = f"(shares[{(len(shares) - 1) // 2}] + shares[{len(shares) // 2}]) / 2"
+    history = daily.where(F.col("day").between(-7 * HISTORY_WEEKS, -1))
+    shop = dict(history.groupBy("day").agg(F.sum("purchases")).collect())
+    shop_purchases = ", ".join(f"{day}, {count}L" for day, count in shop.items()) or "0, 1L"
+    open_days = max(len(shop), 1)
     return (
         daily.where("day < 0")
         .groupBy("department")
-        .agg(F.expr(f"array_sort(array({', '.join(shares)})) AS shares"))
-        .select("department", F.expr(f"{middle} AS share"), F.posexplode(expected).alias("day", "expected"))
+        .agg(F.expr(f"collect_list(revenue / try_element_at(map({shop_purchases}), day)) AS shares"))
+        .withColumn("shares", F.expr(f"concat(array_repeat(0d, {open_days} - size(shares)), array_sort(shares))"))
+        .select(
+            "department",
+            F.expr(f"shares[{(open_days - 1) // 2}] / 2 + shares[{open_days // 2}] / 2 AS share"),
+            F.posexplode(F.lit(_expected_purchases(shop, days))).alias("day", "expected"),
+        )
         .join(daily, ["department", "day"], "left")
         .select(
             "department",
@@ -55,12 +53,10 @@ def forecast_revenue(purchases: DataFrame, start: date, days: int = 14) -> DataF
     )
 
 
-def _expected_purchases(weeks: list[list[int]], days: int) -> list[float]:
-    """The shop's purchases on each coming day, from its past weeks, the latest first."""
-    if not weeks:
-        return [0.0] * days
-    pattern = [median(7 * week[weekday] / sum(week) for week in weeks) for weekday in range(7)]
-    latest = weeks[: LEVEL_DAYS // 7]
-    levels = [count / factor for week in latest for count, factor in zip(week, pattern) if factor]
-    level = median(levels) if levels else 0.0
-    return [float(level * pattern[day % 7]) for day in range(days)]
+def _expected_purchases(shop: dict[int, int], days: int) -> list[float]:
+    """The shop's purchases on days 0, 1 and so on, from those on days -1, -2 and so on."""
+    weeks = ([shop.get(day - 7 * back, 0) for day in range(7)] for back in range(1, HISTORY_WEEKS + 1))
+    weeks = [week for week in weeks if any(week)]
+    pattern = [median([7 * week[weekday] / sum(week) for week in weeks] or [0]) for weekday in range(7)]
+    levels = [count / factor for week in weeks[:LEVEL_WEEKS] for count, factor in zip(week, pattern) if factor]
+    return [float(median(levels or [0]) * pattern[day % 7]) for day in range(days)]

@@ -1,17 +1,22 @@
 """Buyer segments by recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.sources.scratch import Scratch, materialize
+from assaylake.concurrency import run_together
+from assaylake.sources.scratch import Scratch
 
 FEATURES = ("recency_days", "ln(purchase_count)", "ln(1 + revenue)")
 
 # Buyers are merged into cells this wide, in standard deviations, so k-means iterates over few rows.
+# If that leaves too few cells, only equal buyers are merged.
 _CELL = 0.05
-_RESTARTS = 3
+_CELLS_PER_SEGMENT = 10
+_RESTARTS = 4
 
 
 def buyer_segments(purchases: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -19,21 +24,21 @@ def buyer_segments(purchases: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     The segments are the best of a few k-means runs on the standardised features.
     """
-    totals = materialize(
+    totals, found = Scratch(purchases.sparkSession).keep_and_measure(
         purchases.groupBy("user_id").agg(
             F.expr("max(event_date) AS last_day"),
             F.expr("count(*) AS purchase_count"),
             F.expr("sum(price) AS revenue"),
-        )
+        ),
+        last_day="max(unix_date(last_day))",
     )
-    last_of_all = totals.agg(F.max("last_day")).first()[0]
     buyers = totals.select(
         "user_id",
-        F.datediff(F.lit(last_of_all).cast("date"), "last_day").alias("recency_days"),
+        (F.lit(found.last_day or 0) - F.unix_date("last_day")).alias("recency_days"),
         "purchase_count",
         "revenue",
     )
-    if last_of_all is None:
+    if found.last_day is None:
         return buyers.withColumn("segment_no", F.lit(0))
     scaled = _standardised(buyers)
     centres = sorted(_centres(buyers, scaled, segments, seed), key=lambda centre: -centre[-1])
@@ -53,12 +58,19 @@ def _standardised(buyers: DataFrame) -> list[str]:
 
 def _centres(buyers: DataFrame, scaled: list[str], segments: int, seed: int) -> list[list[float]]:
     with Scratch(buyers.sparkSession) as scratch:
-        cells = scratch.keep(_cells(buyers, scaled, [f"floor({feature} / {_CELL}d)" for feature in scaled]))
-        if cells.count() < 10 * segments:
-            cells = scratch.keep(_cells(buyers, scaled, scaled))
+        for cell in ([f"floor({feature} / {_CELL}d)" for feature in scaled], scaled):
+            cells, found = scratch.keep_and_measure(_cells(buyers, scaled, cell), count="count(*)")
+            if found.count >= _CELLS_PER_SEGMENT * segments:
+                break
+        if found.count <= segments:
+            return [row.point for row in cells.collect()]
         points = cells.withColumn("features", array_to_vector("point"))
-        kmeans = KMeans(k=segments, weightCol="buyers", maxIter=50, tol=0.005)
-        fits = (kmeans.setSeed(seed + restart).fit(points) for restart in range(_RESTARTS))
+
+        def fit(restart: int) -> KMeansModel:
+            kmeans = KMeans(k=segments, weightCol="buyers", maxIter=50, tol=0.005, solver="row", seed=seed + restart)
+            return kmeans.fit(points)
+
+        fits = run_together(buyers.sparkSession, *(partial(fit, restart) for restart in range(_RESTARTS)))
         best = min(fits, key=lambda model: model.summary.trainingCost)
         return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -12,7 +12,8 @@ TRAIL = ["user_session", "product_id"]
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The events whose time is a real instant, with that instant as ``second``, counted from 1970."""
-    return events.withColumn("second", event_second()).where("second IS NOT NULL")
+    # Spark would copy a plain column's expression into the filter, and so parse every time twice.
+    return events.withColumn("second", F.explode(F.array(event_second()))).where("second IS NOT NULL")
 
 
 def conversion_funnel(silver: DataFrame) -> DataFrame:

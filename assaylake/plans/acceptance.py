@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.concurrency import run_together
 from assaylake.functions.months import Month, in_months
 from assaylake.operators import merge, revenue
 from assaylake.operators.quality import Run
@@ -33,7 +34,10 @@ def run_injection_test(bronze: DataFrame, month: Month, bad_rows: DataFrame) ->
     Raises unless Quarantine gained every bad row and Gold is the same in both. Returns each run's counts.
     """
     events = bronze.where(in_months([month]))
-    lakes = {"plain": _process(events, month), "injected": _process(events.unionByName(bad_rows), month)}
+    runs = run_together(
+        bronze.sparkSession, lambda: _process(events, month), lambda: _process(events.unionByName(bad_rows), month)
+    )
+    lakes = dict(zip(("plain", "injected"), runs))
     plain, injected = (lake.quarantine.read().select(*EVENT_COLUMNS) for lake in lakes.values())
     if not plain.union(bad_rows.select(*EVENT_COLUMNS)).exceptAll(injected).isEmpty():
         raise AcceptanceError("an injected row is missing from Quarantine")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from assaylake.functions.months import months_in
 from assaylake.operators import csv_lines, inventory
 from assaylake.schemas import BIGINT, DOUBLE, FOLDER_COLUMNS, TEXT
 from assaylake.sources import catalog
@@ -30,8 +29,7 @@ def crawl_bronze(lake: Lake, line_break: str | None = None) -> DataFrame:
     if columns := _table_columns(found):
         rows = csv_lines.conform_lines(lines, columns)
         table = lake.table("bronze", "crawled_events", rows.schema)
-        table.create()
-        table.replace(rows, months_in(found))
+        table.replace_all(rows)
         lake.create_databases("bronze")
         table.register()
     return found.drop("position")

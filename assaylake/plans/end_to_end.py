@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.concurrency import run_together
 from assaylake.functions.months import Month
 from assaylake.operators import reports, revenue
 from assaylake.operators.quality import Run
@@ -33,10 +34,8 @@ def run_lake(
     months = lake.bronze.months() if months is None else months
     quality_job.bronze_to_silver(lake.bronze.read(months), lake, run, months, rules, cache=True)
     gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read(months))
-    views.register_layers(lake)
-    views.register_views(lake)
-    verify_counts(lake, run, months)
-    verify_gold(lake, months, rules)
+    views.register_lake(lake)
+    run_together(lake.spark, lambda: verify_counts(lake, run, months), lambda: verify_gold(lake, months, rules))
     return overview(lake)
 
 

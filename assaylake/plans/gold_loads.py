@@ -11,9 +11,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.months import Month, in_months
+from assaylake.functions.months import Month, in_months, on_days
 from assaylake.operators import merge, revenue
-from assaylake.schemas import FOLDER_COLUMNS, GOLD, GOLD_COMMENTS, GOLD_KEY
+from assaylake.schemas import FOLDER_COLUMNS, GOLD, GOLD_KEY
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import well_sized
 from assaylake.sources.scratch import Scratch
@@ -21,11 +21,13 @@ from assaylake.sources.versioned import Load, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_UNDATED = "sum(if(event_date IS NULL, purchase_count, 0))"
+_DAYS = "collect_set(CAST(event_date AS STRING))"
+
 
 def create_gold(lake: Lake) -> VersionedTable:
     """Create the empty Gold table with its column comments, unless it exists."""
     lake.gold.create()
-    lake.gold.versions.comment_columns(GOLD_COMMENTS)
     return lake.gold
 
 
@@ -39,16 +41,13 @@ def offered_rows(silver: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[M
 
     Purchases without a readable date cannot be filed, and are reported.
     """
-    daily = scratch.keep(revenue.daily_revenue(revenue.purchase_events(silver), FOLDER_COLUMNS))
-    tallies = daily.groupBy(*FOLDER_COLUMNS).agg(
-        F.count("event_date"), F.expr("sum(purchase_count) FILTER (WHERE event_date IS NULL)")
+    daily, found = scratch.keep_and_measure(
+        revenue.daily_revenue(revenue.purchase_events(silver), FOLDER_COLUMNS),
+        months="collect_set(if(event_date IS NULL, NULL, concat(year, '-', month)))",
+        undated=_UNDATED,
     )
-    months = []
-    for year, month, dated_rows, undated in sorted(tallies.collect(), key=lambda row: row[:2]):
-        _report_undated(Month(year, month), undated)
-        if dated_rows:
-            months.append(Month(year, month))
-    return daily.where("event_date IS NOT NULL"), months
+    _report_undated(found.undated)
+    return daily.where("event_date IS NOT NULL"), sorted(map(Month.parse, found.months))
 
 
 def stage_months(gold: VersionedTable, silver: DataFrame) -> list[Load]:
@@ -84,9 +83,14 @@ def restate_months(lake: Lake, silver: DataFrame, months: Iterable[Month]) -> in
     months = sorted(set(months))
     with Scratch(lake.spark) as scratch:
         purchases = revenue.purchase_events(silver.where(in_months(months)))
-        arrived = scratch.keep(revenue.buyer_days(purchases, FOLDER_COLUMNS))
-        touched = _touched_days(arrived, lake.buyer_days.read(months))
-        arrived = arrived.where("event_date IS NOT NULL")
+        arrived, found = scratch.keep_and_measure(
+            revenue.buyer_days(purchases, FOLDER_COLUMNS), days=_DAYS, undated=_UNDATED
+        )
+        _report_undated(found.undated)
+        arrived, days = arrived.where("event_date IS NOT NULL"), set(found.days)
+        if any(map(lake.buyer_days.any_file, months)):
+            days.update(lake.buyer_days.read(months).selectExpr(_DAYS).first()[0])
+        touched = on_days(days)
         others = lake.buyer_days.read().where(~in_months(months))
         wanted = revenue.roll_up_buyer_days(others.unionByName(arrived).where(touched))
         snapshot = lake.gold.apply(
@@ -111,21 +115,6 @@ def load_history(gold: VersionedTable) -> DataFrame:
     )
 
 
-def _touched_days(arrived: DataFrame, replaced: DataFrame) -> str:
-    """A filter on the dates of both frames. The calendar bounds their number."""
-    days = (
-        arrived.unionByName(replaced)
-        .groupBy(*FOLDER_COLUMNS, F.expr("CAST(event_date AS STRING) AS day"))
-        .agg(F.sum("purchase_count").alias("purchases"))
-        .collect()
-    )
-    for row in days:
-        if row.day is None:
-            _report_undated(Month(row.year, row.month), row.purchases)
-    dates = sorted({f"DATE'{row.day}'" for row in days if row.day})
-    return f"event_date IN ({', '.join(dates)})" if dates else "false"
-
-
-def _report_undated(month: Month, purchases: int | None) -> None:
+def _report_undated(purchases: int) -> None:
     if purchases:
-        log.warning("%s: skipped %d purchases whose event_time does not start with a date", month, purchases)
+        log.warning("skipped %d purchases whose event_time does not start with a real date", purchases)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.concurrency import run_together
 from assaylake.functions.months import Month, in_months, months_in, rows_per_month
 from assaylake.operators.repair import repair_events
 from assaylake.operators.rules import STANDARD_RULES, Rule
@@ -33,9 +34,12 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     """
     with Scratch(lake.spark) as scratch:
         users = scratch.keep(requests.where("user_id IS NOT NULL").select("user_id").distinct())
-        silver = erase_from(lake.silver, users)
-        quarantine = erase_from(lake.quarantine, users, well_sized)
-        erase_from(lake.buyer_days, users, well_sized)
+        silver, quarantine, _ = run_together(
+            lake.spark,
+            lambda: erase_from(lake.silver, users),
+            lambda: erase_from(lake.quarantine, users, well_sized),
+            lambda: erase_from(lake.buyer_days, users, well_sized),
+        )
     months = sorted({*silver, *quarantine})
     rows = [(month.year, month.month, silver.get(month, 0), quarantine.get(month, 0)) for month in months]
     return small_frame(lake.spark, rows, _ERASED)
@@ -57,16 +61,15 @@ def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = lambda ro
 def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the files of each month that has more than its bytes call for. Returns the file counts.
 
-    Neighbouring files are read by the same task, so nothing is shuffled and rows keep their order.
+    In a month of several files, neighbouring old files are read by one task and nothing is shuffled.
     """
     table.finish_rewrite()
     before = _files_and_bytes(table)
     wanted = {month: max(1, math.ceil(size / target_bytes)) for month, (_, size) in before.items()}
     crowded = {month: files for month, files in wanted.items() if before[month][0] > files}
     if crowded:
-        layout = _coalesced(crowded)
         rows = table.read(crowded)
-        table.rewrite(layout(rows), dict.fromkeys(crowded, 0) | rows_per_month(rows), layout)
+        table.rewrite(rows, dict.fromkeys(crowded, 0) | rows_per_month(rows), _merged(crowded))
     after = _files_and_bytes(table) if crowded else before
     counts = [(month.year, month.month, files, after.get(month, (0, 0))[0]) for month, (files, _) in before.items()]
     return small_frame(table.spark, sorted(counts), _COMPACTED)
@@ -77,10 +80,16 @@ def _files_and_bytes(table: MonthlyTable) -> dict[Month, tuple[int, int]]:
     return {Month(year, month): (files, size) for year, month, files, size in sizes.collect()}
 
 
-def _coalesced(files: Mapping[Month, int]) -> Layout:
+def _merged(files: Mapping[Month, int]) -> Layout:
+    """Spark would fuse months that are each coalesced to one task, so those few rows are shuffled apart."""
+    single = [month for month, count in files.items() if count == 1]
+    task_no = F.array_position(F.lit([str(month) for month in single]), F.concat_ws("-", *FOLDER_COLUMNS)) - 1
+
     def layout(rows: DataFrame) -> DataFrame:
-        months = (rows.where(in_months([month])).coalesce(count) for month, count in files.items())
-        return reduce(DataFrame.union, months)
+        parts = [rows.where(in_months([month])).coalesce(count) for month, count in files.items() if count > 1]
+        if single:
+            parts.append(rows.where(in_months(single)).repartitionById(len(single), task_no.cast("int")))
+        return reduce(DataFrame.union, parts)
 
     return layout
 

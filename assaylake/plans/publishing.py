@@ -34,7 +34,6 @@ def publish_without_sensitive(lake: Lake, name: str, rows: DataFrame, allowed: S
     folder = [value.alias(column) for column, value in folder_of("event_date").items()]
     published = rows.select(*map(quoted, allowed), *folder)
     table = lake.table("gold", name, published.schema)
-    table.create()
     table.replace_all(well_sized(published))
     return table
 

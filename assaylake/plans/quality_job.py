@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.concurrency import run_together
 from assaylake.functions.events import total
 from assaylake.functions.months import Month, in_months, months_in
 from assaylake.operators import quality
@@ -64,8 +65,7 @@ class QualityCheck:
         self.lake.dq_results.append(quality.dq_run_report(self._tallies, self.rules, self.run).coalesce(1))
 
     def write(self) -> "QualityCheck":
-        self.write_silver()
-        self.write_quarantine()
+        run_together(self.lake.spark, self.write_silver, self.write_quarantine)
         self.append_dq_results()
         for month, counts in sorted(self._counts.items()):
             log.info("%s: %d rows passed, %d quarantined", month, counts.valid_records, counts.quarantined_records)

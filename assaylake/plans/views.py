@@ -4,47 +4,35 @@ from assaylake.operators import reports
 from assaylake.sources import catalog
 from assaylake.sources.lake import Lake
 
+# Each view's query and the layers that it reads. Only the first can be served to someone confined to Gold.
+VIEWS = {
+    "monthly_revenue_audit": (reports.MONTHLY_REVENUE_AUDIT, ("gold",)),
+    "data_health_score": (reports.DATA_HEALTH_SCORE, ("silver", "quarantine")),
+    "monthly_revenue_all_events": (reports.MONTHLY_REVENUE_ALL_EVENTS, ("silver",)),
+}
 
-def register_layers(lake: Lake) -> None:
-    """Register Bronze, Silver, Quarantine and the rule reports, with their partitions."""
-    lake.create_databases("bronze", "silver", "quarantine", "dq_results")
-    for table in (lake.bronze, lake.silver, lake.quarantine, lake.dq_results):
-        table.register()
 
-
-def register_gold(lake: Lake) -> None:
-    lake.create_databases("gold")
-    lake.gold.register()
-
-
-def register_revenue_view(lake: Lake) -> str:
-    """Register ``monthly_revenue_audit``, the one report that needs no access beyond Gold."""
-    register_gold(lake)
-    return _register(lake, "monthly_revenue_audit", reports.MONTHLY_REVENUE_AUDIT)
+def register_layers(lake: Lake, *layers: str) -> None:
+    """Register the main table of each of these layers, with its partitions."""
+    lake.create_databases(*layers)
+    for layer in layers:
+        lake.layers[layer].register()
 
 
-def register_health_view(lake: Lake) -> str:
-    """Register ``data_health_score``, which counts Silver and Quarantine whenever it is read."""
-    lake.create_databases("silver", "quarantine", "gold")
-    lake.silver.register()
-    lake.quarantine.register()
-    return _register(lake, "data_health_score", reports.DATA_HEALTH_SCORE)
-
-
-def register_all_events_view(lake: Lake) -> str:
-    """Register ``monthly_revenue_all_events``, which reads Silver."""
-    lake.create_databases("silver", "gold")
-    lake.silver.register()
-    return _register(lake, "monthly_revenue_all_events", reports.MONTHLY_REVENUE_ALL_EVENTS)
+def register_view(lake: Lake, view: str) -> str:
+    """Register one report and the tables that it reads. Returns the view's name in the catalog."""
+    register_layers(lake, *VIEWS[view][1])
+    lake.create_databases("gold")
+    return _create_view(lake, view)
 
 
-def register_views(lake: Lake) -> list[str]:
-    """Register all three reports and return their names."""
-    return [register_revenue_view(lake), register_health_view(lake), register_all_events_view(lake)]
+def register_lake(lake: Lake) -> list[str]:
+    """Register every layer and every report. Returns the names of the views."""
+    register_layers(lake, *lake.layers)
+    return [_create_view(lake, view) for view in VIEWS]
 
 
-def _register(lake: Lake, view: str, query: str) -> str:
-    name = lake.catalog_name("gold", view)
-    tables = {"gold": lake.gold.name, "silver": lake.silver.name, "quarantine": lake.quarantine.name}
-    catalog.register_view(lake.spark, name, query.format(**tables))
+def _create_view(lake: Lake, view: str) -> str:
+    name, (query, layers) = lake.catalog_name("gold", view), VIEWS[view]
+    catalog.register_view(lake.spark, name, query.format(**{layer: lake.layers[layer].name for layer in layers}))
     return name

@@ -166,7 +166,7 @@ def gold_data_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     """The columns, types and comments of the stored Gold table, as the catalog describes them after a load."""
     lake = Lake.temporary(spark)
     gold_loads.import_gold(gold_loads.create_gold(lake), read_input(spark, tables, "gold_existing"))
-    views.register_gold(lake.reopened())
+    views.register_layers(lake.reopened(), "gold")
     return catalog.data_dictionary(spark, lake.gold.versions.name)
 
 
@@ -174,14 +174,15 @@ def monthly_revenue_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The revenue view over Gold. It is registered before the loads, and shows all of them."""
     lake = Lake.temporary(spark)
     gold = gold_loads.create_gold(lake)
-    view = views.register_revenue_view(lake)
+    view = views.register_view(lake, "monthly_revenue_audit")
     gold_loads.load_months(gold, _valid_events(spark, tables))
     return spark.table(view)
 
 
 def monthly_revenue_all_events(spark: SparkSession, tables: str) -> DataFrame:
     """The literal revenue view over Silver: each month's sum of prices, whatever the event."""
-    return spark.table(views.register_all_events_view(checked_lake(read_input(spark, tables, "bronze_events"))))
+    lake = checked_lake(read_input(spark, tables, "bronze_events"))
+    return spark.table(views.register_view(lake, "monthly_revenue_all_events"))
 
 
 def revenue_overstatement(spark: SparkSession, tables: str) -> DataFrame:

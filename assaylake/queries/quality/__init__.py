@@ -68,7 +68,8 @@ def bronze_to_silver_restart(spark: SparkSession, tables: str) -> DataFrame:
 
 def data_health_score(spark: SparkSession, tables: str) -> DataFrame:
     """The health view: each month's share of valid rows, counted from the stored Silver and Quarantine."""
-    return spark.table(views.register_health_view(checked_lake(read_input(spark, tables, "bronze_events"))))
+    lake = checked_lake(read_input(spark, tables, "bronze_events"))
+    return spark.table(views.register_view(lake, "data_health_score"))
 
 
 def row_outcomes(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The declared columns of every table that the lake reads or keeps."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -29,6 +31,14 @@ def joined(*schemas: StructType) -> StructType:
     return StructType([field for schema in schemas for field in schema.fields])
 
 
+def commented(schema: StructType, comments: Mapping[str, str]) -> StructType:
+    """The schema with these column comments, which Spark keeps in Parquet files and in the catalog."""
+    if unknown := sorted(set(comments) - set(schema.names)):
+        raise ValueError(f"there is no column {', '.join(unknown)} to comment")
+    described = {name: StructField(name, schema[name].dataType, True, {"comment": comments[name]}) for name in comments}
+    return StructType([described.get(field.name, field) for field in schema])
+
+
 # Year and month are text, so that "09" keeps its zero in folder names and in results.
 FOLDER = struct(year=TEXT, month=TEXT)
 FOLDER_COLUMNS = FOLDER.names

@@ -1,6 +1,6 @@
 """Making folders queryable by name, and describing what is registered.
 
-Tables are always external and are never dropped here, so nothing in this module can lose data.
+Only external tables are made or changed here, so nothing in this module can lose data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,9 +39,10 @@ def register_table(
     """Register a folder as a table, or bring its columns, comments and partitions up to date."""
     spark = folder.spark
     if spark.catalog.tableExists(name):
-        _require_location(name, folder)
+        if not is_registered(name, folder):
+            raise ValueError(f"{name} is already registered, and not as an external table over {folder}")
         _update_columns(spark, name, schema)
-    else:
+    if not spark.catalog.tableExists(name):
         folder.create()
         columns = ", ".join(map(_column_definition, schema))
         settings = ", ".join(f"{text_literal(key)} {text_literal(value)}" for key, value in (options or {}).items())
@@ -57,8 +58,11 @@ def register_table(
 
 
 def is_registered(name: str | None, folder: Folder) -> bool:
-    """Whether the catalog has a table of this name over this very folder."""
-    return bool(name) and folder.spark.catalog.tableExists(name) and _location(name, folder) == folder.qualified()
+    """Whether the catalog has an external table of this name over this very folder."""
+    if not (name and folder.spark.catalog.tableExists(name)):
+        return False
+    details = {row.col_name: row.data_type for row in folder.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return details["Type"] == "EXTERNAL" and Folder(folder.spark, details["Location"]).qualified() == folder.qualified()
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
@@ -83,19 +87,14 @@ def _column_definition(field: StructField) -> str:
     )
 
 
-def _location(name: str, folder: Folder) -> str | None:
-    details = folder.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    locations = [row.data_type for row in details if row.col_name == "Location"]
-    return Folder(folder.spark, locations[-1]).qualified() if locations else None
-
-
-def _require_location(name: str, folder: Folder) -> None:
-    if _location(name, folder) != folder.qualified():
-        raise ValueError(f"{name} is already registered, and not over {folder}")
-
-
 def _update_columns(spark: SparkSession, name: str, schema: StructType) -> None:
-    registered = {field.name: field.metadata.get("comment") for field in spark.table(name).schema}
+    """A table cannot be altered to lose a column or change its type, so then its entry is made anew."""
+    fields = spark.table(name).schema
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    if any(types.get(field.name) != field.dataType.simpleString() for field in fields):
+        spark.sql(f"DROP TABLE {name}")
+        return
+    registered = {field.name: field.metadata.get("comment") for field in fields}
     for field in schema:
         comment = field.metadata.get("comment")
         if field.name not in registered:

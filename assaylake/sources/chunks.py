@@ -29,6 +29,7 @@ class ChunkTable(MonthlyTable):
         "header": "true",
         "enforceSchema": "false",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "emptyValue": "",
@@ -41,12 +42,14 @@ class ChunkTable(MonthlyTable):
         if chunk_rows < 1:
             raise ValueError("a chunk must hold at least one row")
         if months is None:
+            self._prepare_for(rows)
             self._overwrite(rows, [], chunk_rows)
+            self._refresh()
         else:
             self.replace(rows, months, chunk_rows)
 
-    def read(self, months: Iterable[Month] | None = None) -> DataFrame:
-        """The rows of some or all months, with declared types, and text for undeclared columns.
+    def _scan(self, months: list[Month] | None) -> DataFrame:
+        """The rows with their declared types, and text for undeclared columns.
 
         Spark binds CSV fields by position, so each month is read with the columns of its own
         header. A chunk whose header differs from its month's raises instead of shifting values.
@@ -54,7 +57,7 @@ class ChunkTable(MonthlyTable):
         schema = self.schema
         types = {field.name: field.dataType for field in schema}
         folders_by_header = defaultdict(list)
-        for month in self.months() if months is None else sorted(set(months)):
+        for month in self.months() if months is None else months:
             if chunk := self.any_file(month):
                 header = self.spark.read.options(**self.format_options).csv(chunk.path).columns
                 folders_by_header[tuple(header)].append((self.folder / month.folder).path)

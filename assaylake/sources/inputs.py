@@ -1,6 +1,7 @@
-"""The input tables of the ready-made queries: one ``<name>.parquet`` each, in one folder."""
+"""Parquet tables from outside the lake, such as the inputs of the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from assaylake import schemas
 
@@ -18,5 +19,12 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """An input table with its declared schema, which saves the job that would infer one."""
+    """The table ``<folder>/<table>.parquet`` with its declared schema, which saves the job that would infer one."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A table with whatever columns it has. Year and month are text, so ``month=09`` keeps its zero."""
+    found = spark.read.parquet(path).schema
+    fields = [schemas.FOLDER[field.name] if field.name in schemas.FOLDER_COLUMNS else field for field in found]
+    return spark.read.schema(StructType(fields)).parquet(path)

@@ -40,7 +40,15 @@ class Lake:
         self.quarantine = self.table("quarantine", "events", schemas.QUARANTINE)
         self.dq_results = self.table("dq_results", "events", schemas.DQ_RESULTS)
         self.buyer_days = self.table("silver", "buyer_days", BUYER_DAYS)
-        self.gold = self.versioned_table("gold", "daily_revenue_summary", schemas.GOLD, schemas.GOLD_KEY)
+        gold_columns = schemas.commented(schemas.GOLD, schemas.GOLD_COMMENTS)
+        self.gold = self.versioned_table("gold", "daily_revenue_summary", gold_columns, schemas.GOLD_KEY)
+        self.layers: dict[str, MonthlyTable | VersionedTable] = {
+            "bronze": self.bronze,
+            "silver": self.silver,
+            "quarantine": self.quarantine,
+            "dq_results": self.dq_results,
+            "gold": self.gold,
+        }
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":

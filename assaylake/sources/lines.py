@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assaylake.operators.hot_keys import running_total
 from assaylake.schemas import BIGINT, FOLDER, TEXT, joined, struct
 from assaylake.sources.files import file_stream
+from assaylake.sources.frames import empty_frame
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.storage import Folder
@@ -25,6 +26,8 @@ _LINES_PER_SLOT = 100_000
 
 def read_lines(lake: Lake, line_break: str | None = None) -> DataFrame:
     """Every line of the lake's Bronze chunks. Without ``line_break``, LF, CR and CRLF all end a line."""
+    if not lake.bronze.months():
+        return empty_frame(lake.spark, _NUMBERED)
     reader = lake.spark.read.schema(_TEXT_FILES).options(**_options(line_break))
     return _numbered(reader.text(lake.bronze.folder.path))
 

@@ -1,4 +1,8 @@
-"""A Snappy Parquet table in ``year=/month=`` folders, written one whole month at a time."""
+"""A Snappy Parquet table in ``year=/month=`` folders, written one whole month at a time.
+
+Stored rows are only ever replaced through Spark's overwrite mode. Nothing here deletes a path of
+the table, except the working copy that a rewrite has just made.
+"""
 
 import hashlib
 import logging
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from assaylake.functions.months import Month, in_months, rows_per_month
-from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
+from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, commented, joined, struct
 from assaylake.sources import catalog
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.scratch import Scratch
@@ -46,6 +50,7 @@ class MonthlyTable:
         self._declared = declared
         self._schemas = Journal(folder / "_schemas")
         self._rewrites = Journal(folder / "_rewrites")
+        self._copies = folder / "_copies"
 
     @property
     def schema(self) -> StructType:
@@ -59,18 +64,8 @@ class MonthlyTable:
 
     def comment_columns(self, comments: Mapping[str, str]) -> None:
         """Store column comments with the table. No data file is touched."""
-        schema = self.schema
-        if unknown := sorted(set(comments) - set(schema.names)):
-            raise ValueError(f"{self.folder} has no column {', '.join(unknown)}")
-        fields = [
-            StructField(field.name, field.dataType, metadata={"comment": comments[field.name]})
-            if field.name in comments
-            else field
-            for field in schema
-        ]
-        if StructType(fields) != schema:
-            self._schemas.append(StructType(fields).jsonValue())
-            self.refresh()
+        self._schemas.append(commented(self.schema, comments).jsonValue())
+        self._refresh()
 
     def register(self) -> None:
         """Make the table and its partitions queryable under its name."""
@@ -78,11 +73,6 @@ class MonthlyTable:
             self.name, self.folder, self.schema, self.file_format, FOLDER_COLUMNS, self.format_options
         )
 
-    def refresh(self) -> None:
-        """Show the latest writes in the catalog, if the table is registered."""
-        if catalog.is_registered(self.name, self.folder):
-            self.register()
-
     def months(self) -> list[Month]:
         """The months that have a data file, ascending."""
         found = (
@@ -100,12 +90,15 @@ class MonthlyTable:
         return next((folder / name for name in folder.names()), None)
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
-        """All rows, or those of some months, in which case no other folder is even listed."""
-        folders = [self.folder] if months is None else [self.folder / month.folder for month in sorted(set(months))]
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
+        """All rows, or those of some months, in which case no other folder is even listed.
+
+        The months of an unfinished rewrite are read from its complete copy.
+        """
+        months = None if months is None else sorted(set(months))
+        if unfinished := self._unfinished_rewrite():
+            copy, rewritten = unfinished
+            return self._scan(months).where(~in_months(rewritten)).union(copy.read(months))
+        return self._scan(months)
 
     def files(self) -> DataFrame:
         """The data files with their sizes and months. Their content is not read."""
@@ -124,9 +117,9 @@ class MonthlyTable:
         )
 
     def append(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
-        self._learn_columns(rows)
+        self._prepare_for(rows)
         self._writer(rows, max_rows_per_file).mode("append").save(self.folder.path)
-        self.refresh()
+        self._refresh()
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Append ``rows`` unless an append with this token was made, and finish one that stopped.
@@ -134,17 +127,17 @@ class MonthlyTable:
         The files are written aside and moved in once all of them exist. The emptied folder stays
         behind as the receipt for the token.
         """
+        self._prepare_for(rows)
         pending = MonthlyTable(self.folder / "_appends" / hashlib.sha256(token.encode()).hexdigest(), rows.schema)
         receipt = "_written.json"
         if not (pending.folder / receipt).exists():
-            self._learn_columns(rows)
             self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(pending.folder.path)
             pending.folder.write_json(receipt, {"token": token})
         for month in pending.months():
-            source = pending.folder / month.folder
+            source, destination = pending.folder / month.folder, self.folder / month.folder
             for name in list(source.names()):
-                source.move(name, self.folder / month.folder)
-        self.refresh()
+                source.move(name, destination)
+        self._refresh()
 
     def replace(self, rows: DataFrame, months: Iterable[Month], max_rows_per_file: int = 0) -> None:
         """Make ``months`` hold exactly their part of ``rows``, and leave the others untouched.
@@ -153,78 +146,100 @@ class MonthlyTable:
         from this table.
         """
         if months := list(months):
+            self._prepare_for(rows)
             self._overwrite(rows.where(in_months(months)), months, max_rows_per_file)
+            self._refresh()
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make the table hold exactly ``rows``. The old rows stay readable until the new ones are written."""
+        """Make the table hold exactly the rows and columns of ``rows``, which are derived from elsewhere."""
+        self.finish_rewrite()
         self._overwrite(rows, self.months())
+        fields = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in FOLDER_COLUMNS]
+        self._schemas.append(joined(StructType(fields), FOLDER).jsonValue())
+        self._refresh()
 
     def clear(self, months: Iterable[Month]) -> None:
-        """Overwrite ``months`` with no rows."""
-        for month in months:
-            if self.any_file(month):
-                writer = self._writer(empty_frame(self.spark, self._declared))
-                writer.mode("overwrite").option("partitionOverwriteMode", "static")
-                writer.save((self.folder / month.folder).path)
-                self.refresh()
+        """Make ``months`` hold no rows."""
+        self.finish_rewrite()
+        if filled := [month for month in months if self.any_file(month)]:
+            self._overwrite_with_nothing(filled)
+            self._refresh()
 
     def rewrite(self, rows: DataFrame, expected: Mapping[Month, int], layout: Layout = well_sized) -> None:
         """Replace months in a way that cannot lose a row, wherever the job stops.
 
         The new rows are first stored as a copy and counted against ``expected``. From then on the
-        journal names that copy, so ``finish_rewrite`` can complete the swap after a stop.
+        journal names that copy, so readers can use it and the next writer can complete the swap.
         """
-        if self.unfinished_rewrite():
-            raise RuntimeError(f"an earlier rewrite of {self.folder} must be finished first")
         if not expected:
             return
-        scratch = Scratch(self.spark, self.folder / "_copies")
+        self._prepare_for(rows)
+        scratch = Scratch(self.spark, self._copies)
         copy = MonthlyTable(scratch.folder, self.schema)
-        copy.append(rows.where(in_months(expected)))
-        _require_counts(copy, expected)
+        copy.append(layout(rows.where(in_months(expected))))
+        copy._require_counts(expected)
         scratch.retain()
         name = scratch.folder.path.rpartition("/")[2]
         self._rewrites.append({"copy": name, "rows": {str(month): count for month, count in expected.items()}})
         self._swap_in(copy, expected, layout)
         scratch.release()
 
-    def unfinished_rewrite(self) -> dict | None:
-        """The journal entry of a rewrite that stopped before its swap was complete."""
-        return self._rewrites.last() or None
-
     def finish_rewrite(self) -> None:
-        """Complete a rewrite that stopped, from its stored copy."""
-        if entry := self.unfinished_rewrite():
-            copy = MonthlyTable(self.folder / "_copies" / entry["copy"], self.schema)
-            expected = {Month.parse(month): count for month, count in entry["rows"].items()}
-            _require_counts(copy, expected)
+        """Complete a rewrite that stopped, if there is one. A job that reads what it replaces calls this first."""
+        if unfinished := self._unfinished_rewrite():
+            copy, expected = unfinished
+            copy._require_counts(expected)
             self._swap_in(copy, expected, well_sized)
             log.warning("finished a stopped rewrite of %s; %s is no longer needed", self.folder, copy.folder)
 
     def leftover_copies(self) -> list["MonthlyTable"]:
         """The copies that stopped rewrites left behind."""
-        copies = self.folder / "_copies"
-        return [MonthlyTable(copies / name, self.schema) for name in copies.names()]
+        return [MonthlyTable(self._copies / name, self.schema) for name in self._copies.names()]
 
-    def _overwrite(self, rows: DataFrame, months: Iterable[Month], max_rows_per_file: int = 0) -> None:
-        """Dynamic overwrite skips a month that gets no rows. Such a month still has its old files."""
-        old_files = {month: self.any_file(month) for month in months}
-        self._learn_columns(rows)
-        writer = self._writer(rows, max_rows_per_file).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.folder.path)
-        self.clear(month for month, old_file in old_files.items() if old_file and old_file.exists())
-        self.refresh()
+    def _unfinished_rewrite(self) -> tuple["MonthlyTable", dict[Month, int]] | None:
+        if entry := self._rewrites.last():
+            expected = {Month.parse(month): count for month, count in entry["rows"].items()}
+            return MonthlyTable(self._copies / entry["copy"], self.schema), expected
+        return None
 
     def _swap_in(self, copy: "MonthlyTable", expected: Mapping[Month, int], layout: Layout) -> None:
-        self.replace(layout(copy.read()), expected)
-        _require_counts(self, expected)
+        self._overwrite(layout(copy.read()), expected)
+        self._require_counts(expected)
         self._rewrites.append({})
+        self._refresh()
+
+    def _require_counts(self, expected: Mapping[Month, int]) -> None:
+        found = rows_per_month(self._scan(sorted(expected)))
+        for month, count in expected.items():
+            if found.get(month, 0) != count:
+                raise RuntimeError(f"{self.folder} holds {found.get(month, 0)} rows for {month} instead of {count}")
+
+    def _scan(self, months: list[Month] | None) -> DataFrame:
+        folders = [self.folder] if months is None else [self.folder / month.folder for month in months]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
 
     def _writer(self, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**self.format_options).partitionBy(*FOLDER_COLUMNS)
         return writer.option("maxRecordsPerFile", max_rows_per_file) if max_rows_per_file else writer
 
-    def _learn_columns(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, months: Iterable[Month], max_rows_per_file: int = 0) -> None:
+        """Dynamic overwrite skips a month that gets no rows. Such a month still has its old files."""
+        old_files = {month: self.any_file(month) for month in months}
+        writer = self._writer(rows, max_rows_per_file).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.folder.path)
+        self._overwrite_with_nothing(month for month, old_file in old_files.items() if old_file and old_file.exists())
+
+    def _overwrite_with_nothing(self, months: Iterable[Month]) -> None:
+        for month in months:
+            writer = self._writer(empty_frame(self.spark, self._declared)).mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").save((self.folder / month.folder).path)
+
+    def _prepare_for(self, rows: DataFrame) -> None:
+        """Finish a stopped rewrite, which would undo this write later, and record the columns that are new."""
+        self.finish_rewrite()
         schema = self.schema
         known = {field.name.lower(): field.dataType.simpleString() for field in schema}
         added = []
@@ -237,9 +252,6 @@ class MonthlyTable:
             data_fields = [field for field in schema if field.name not in FOLDER_COLUMNS]
             self._schemas.append(joined(StructType(data_fields + added), FOLDER).jsonValue())
 
-
-def _require_counts(table: MonthlyTable, expected: Mapping[Month, int]) -> None:
-    found = rows_per_month(table.read(expected))
-    for month, count in expected.items():
-        if found.get(month, 0) != count:
-            raise RuntimeError(f"{table.folder} holds {found.get(month, 0)} rows for {month} instead of {count}")
+    def _refresh(self) -> None:
+        if catalog.is_registered(self.name, self.folder):
+            self.register()

@@ -7,8 +7,10 @@ which is what adaptive execution needs in order to split a hot join key.
 
 import tempfile
 import uuid
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.sources.storage import Folder
 
@@ -47,9 +49,19 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return a frame that reads the stored result."""
         path = (self.folder / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_measure(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, SimpleNamespace]:
+        """``keep``, together with some SQL aggregates of the rows, which saves a job for each.
+
+        They are taken in the stage that writes. Spark counts one attempt of each such task, so they
+        stay exact when tasks are retried.
+        """
+        measured = Observation()
+        kept = self.keep(rows.observe(measured, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+        return kept, SimpleNamespace(**measured.get)
+
     def retain(self) -> None:
         """Let the folder outlive the application, unless it is released."""
         self.folder.file_system.cancelDeleteOnExit(self.folder.hadoop_path)

@@ -7,7 +7,7 @@ that stopped half-way are never seen.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
@@ -91,6 +91,12 @@ class VersionedTable:
         state = self._state_query(self.versions.name, f"{self.name}_snapshots")
         catalog.register_view(self.spark, self.name, state)
 
+    def comment_columns(self, comments: Mapping[str, str]) -> None:
+        """Store column comments with the table, and show them in the catalog if it is registered."""
+        self.versions.comment_columns(comments)
+        if catalog.is_registered(self.versions.name, self.versions.folder):
+            self.register()
+
     def latest(self) -> int:
         """The number of the current snapshot; 0 before the first."""
         return self._snapshots.last_number()
@@ -142,7 +148,7 @@ class VersionedTable:
         The ``_load_no`` of a row is the position of its source in ``sources``. However many there
         are, this is one Spark job. Sources without rows give no load.
         """
-        base = self.latest()
+        base = self._begin()
         return self._stage(merge.upsert_changes(self.read(base or None), rows, self.keys), sources, base)
 
     def upsert(self, rows: DataFrame, source: str) -> int | None:
@@ -153,7 +159,7 @@ class VersionedTable:
         self, changes_to: Callable[[DataFrame], DataFrame], source: str, operation: str = "overwrite"
     ) -> int | None:
         """Commit the changes that a function derives from the current rows, as one snapshot."""
-        base = self.latest()
+        base = self._begin()
         changes = changes_to(self.read(base or None)).withColumn(LOAD_NO, F.lit(0))
         return self.commit(self._stage(changes, [source], base), operation)
 
@@ -175,7 +181,7 @@ class VersionedTable:
 
     def rollback(self, snapshot_no: int) -> int:
         """Make an earlier snapshot current again, as a new snapshot. The undone ones stay readable."""
-        base, wanted, source = self.latest(), self.read(snapshot_no), f"snapshot {snapshot_no}"
+        base, wanted, source = self._begin(), self.read(snapshot_no), f"snapshot {snapshot_no}"
         changes = merge.sync_changes(self.read(base), wanted, self._identity).withColumn(LOAD_NO, F.lit(0))
         loads = self._stage(changes, [source], base) or [Load(base + 1, source, uuid.uuid4().hex, 0, 0, 0)]
         return self.commit(loads, "rollback")
@@ -205,10 +211,15 @@ class VersionedTable:
         )
         tallies = versions.groupBy(*FOLDER_COLUMNS).agg(F.count_if("_needed"), F.expr("count_if(NOT _needed)"))
         shrinking = {Month(year, month): (kept, dropped) for year, month, kept, dropped in tallies.collect() if dropped}
-        needed = well_sized(versions.where("_needed").select(*self.versions.schema.names))
+        needed = versions.where("_needed").select(*self.versions.schema.names)
         self.versions.rewrite(needed, {month: kept for month, (kept, _) in shrinking.items()})
         return sum(dropped for _, dropped in shrinking.values())
 
+    def _begin(self) -> int:
+        """The snapshot that a new load builds on."""
+        self.versions.finish_rewrite()
+        return self.latest()
+
     def _state_query(self, versions: str, snapshots: str) -> str:
         columns, identity = ", ".join(self.columns), ", ".join(self._identity)
         return _STATE.format(columns=columns, identity=identity, versions=versions, snapshots=snapshots)
@@ -226,7 +237,6 @@ class VersionedTable:
     def _stage(self, changes: DataFrame, sources: Sequence[str], base: int) -> list[Load]:
         if not sources:
             return []
-        self.versions.finish_rewrite()
         attempt = uuid.uuid4().hex
         kinds = (INSERT, UPDATE, DELETE)
         counters = [

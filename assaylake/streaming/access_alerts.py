@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.events import utc_date
-from assaylake.functions.months import filed_under, months_in
+from assaylake.functions.months import Month, filed_under
 from assaylake.operators import access
 from assaylake.schemas import ACCESS_REQUESTS, BIGINT, FOLDER, TIMESTAMP, joined, struct
 from assaylake.sources.lake import Lake
@@ -48,13 +48,14 @@ def start_denial_alerts(
 
     def write(batch: Batch) -> None:
         denied = access.denied_requests(batch.rows.where("principal_id IS NOT NULL"), grants)
-        arrived = batch.scratch.keep(filed_under(denied, utc_date("unix_seconds(requested_at)")))
-        months = months_in(arrived)
-        if not months or batch.is_in(alerts):
+        arrived, found = batch.scratch.keep_and_measure(
+            filed_under(denied, utc_date("unix_seconds(requested_at)")), months="collect_set(concat(year, '-', month))"
+        )
+        if not found.months or batch.is_in(alerts):
             return
         denials.append(well_sized(arrived))
         touched = arrived.select("principal_id", access.hour_of_request().alias("hour_start"))
-        evidence = denials.read(months).withColumn("hour_start", access.hour_of_request())
+        evidence = denials.read(map(Month.parse, found.months)).withColumn("hour_start", access.hour_of_request())
         raised = access.denial_alerts(evidence.join(touched, alerts.keys, "left_semi"), threshold)
         alerts.upsert(filed_under(raised, utc_date("unix_seconds(hour_start)")), batch.token)
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.events import event_date
-from assaylake.functions.months import Month, folder_of
+from assaylake.functions.months import Month, folder_of, on_days
 from assaylake.operators.hot_keys import look_up
 from assaylake.operators.rules import valid_rows
-from assaylake.schemas import DATE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER, FOLDER_COLUMNS, joined, struct
+from assaylake.schemas import DATE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER, joined, struct
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import MonthlyTable
 from assaylake.streaming.runner import Batch, start_stream
@@ -31,13 +31,13 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
     table = unique_events(lake)
 
     def write(batch: Batch) -> None:
-        days = batch.rows.select(*FOLDER_COLUMNS, F.col("event_date").cast("string")).distinct().collect()
-        if not days:
-            return
-        dates = ", ".join(f"DATE'{day}'" for _, _, day in days if day) or "NULL"
-        seen = table.read(Month(year, month) for year, month, _ in days)
-        seen = seen.where(f"event_date IN ({dates}) OR event_date IS NULL").select(*EVENT_COLUMNS)
-        table.append(look_up(batch.rows.distinct(), seen, EVENT_COLUMNS, "left_anti"))
+        arrived, found = batch.scratch.keep_and_measure(
+            batch.rows.distinct(),
+            months="collect_set(concat(year, '-', month))",
+            days="collect_set(CAST(event_date AS STRING))",
+        )
+        seen = table.read(map(Month.parse, found.months)).where(on_days(found.days) | F.col("event_date").isNull())
+        table.append(look_up(arrived, seen.select(*EVENT_COLUMNS), EVENT_COLUMNS, "left_anti"))
 
     dated = valid_rows(events).select(*EVENT_COLUMNS, event_date().alias("event_date"))
     return start_stream(dated.withColumns(folder_of("event_date")), lake, "deduplicate", write, every)

@@ -53,13 +53,13 @@ def start_visits(events: DataFrame, lake: Lake, gap: int = VISIT_GAP_SECONDS, ev
     def write(batch: Batch) -> None:
         if batch.is_in(table):
             return
-        arrived = batch.scratch.keep(journeys.visit_fragments(batch.rows, gap))
-        earliest = arrived.agg(F.min("first_second")).first()[0]
-        if earliest is None:
+        fragments = journeys.visit_fragments(batch.rows, gap)
+        arrived, span = batch.scratch.keep_and_measure(fragments, earliest="min(first_second)")
+        if span.earliest is None:
             return
 
         def changes_to(visits: DataFrame) -> DataFrame:
-            within_reach = visits.where(_filed_from(earliest - gap)).join(arrived, "user_id", "left_semi")
+            within_reach = visits.where(_filed_from(span.earliest - gap)).join(arrived, "user_id", "left_semi")
             stored = within_reach.withColumns(
                 {"first_second": F.unix_seconds("visit_start"), "last_second": F.unix_seconds("visit_end")}
             )
@@ -96,24 +96,18 @@ def start_cart_matches(
     table, purchase_times = cart_matches_table(lake), purchase_times_table(lake)
 
     def write(batch: Batch) -> None:
-        arrived = batch.scratch.keep(batch.rows.distinct())
-        earliest, latest = arrived.agg(F.min("second"), F.max("second")).first()
-        if earliest is None:
+        arrived, span = batch.scratch.keep_and_measure(batch.rows.distinct(), first="min(second)", last="max(second)")
+        if span.first is None:
             return
         bought = arrived.where("event_type = 'purchase'").drop("event_type")
         purchase_times.append(well_sized(filed_under(bought, utc_date("second"))))
 
         def changes_to(matches: DataFrame) -> DataFrame:
-            start = earliest - within
-            stored = (
-                matches.where(_filed_from(start) & F.unix_seconds("carted_at").between(start, latest))
-                .join(arrived, _USER_PRODUCT, "left_semi")
-            )
-            purchases = (
-                purchase_times.read()
-                .where(_filed_from(start) & F.col("second").between(start, latest + within))
-                .join(arrived, _USER_PRODUCT, "left_semi")
-            )
+            start = span.first - within
+            nearby_carts = _filed_from(start) & F.unix_seconds("carted_at").between(start, span.last)
+            stored = matches.where(nearby_carts).join(arrived, _USER_PRODUCT, "left_semi")
+            nearby_purchases = _filed_from(start) & F.col("second").between(start, span.last + within)
+            purchases = purchase_times.read().where(nearby_purchases).join(arrived, _USER_PRODUCT, "left_semi")
             carts = stored.select(*_USER_PRODUCT, F.unix_seconds("carted_at").alias("second")).unionByName(
                 arrived.where("event_type = 'cart'").drop("event_type")
             )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.concurrency import run_together
 from assaylake.operators import csv_lines, quality
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule, meets_all
@@ -27,9 +28,12 @@ def append_checked(lake: Lake, events: DataFrame, token: str, rules: Sequence[Ru
     outcomes = quality.row_outcomes(events, rules)
     passed, failed = quality.split_by_outcome(outcomes)
     report = quality.dq_run_report(quality.rule_outcomes(outcomes, rules), rules, run)
-    lake.silver.append_once(quality.silver_rows(passed), token)
-    lake.quarantine.append_once(well_sized(quality.quarantine_rows(failed, run, BRONZE_EVENTS)), token)
-    lake.dq_results.append_once(well_sized(report), token)
+    run_together(
+        lake.spark,
+        lambda: lake.silver.append_once(quality.silver_rows(passed), token),
+        lambda: lake.quarantine.append_once(well_sized(quality.quarantine_rows(failed, run, BRONZE_EVENTS)), token),
+        lambda: lake.dq_results.append_once(well_sized(report), token),
+    )
 
 
 def start_quality_gate(
@@ -57,14 +61,18 @@ def start_file_ingest(
 
     def write(batch: Batch) -> None:
         lines = batch.scratch.keep(csv_lines.bind_events(batch.rows))
-        append_checked(lake, lines.where("NOT malformed").select(*EVENTS.names, "extras"), batch.token, rules)
-        ingest.malformed_table(lake).append_once(ingest.malformed_lines(lines), batch.token)
+        events = lines.where("NOT malformed").select(*EVENTS.names, "extras")
         is_valid = meets_all(rules).eqNullSafe(True)
         entries = lines.groupBy("file_path", *FOLDER_COLUMNS).agg(
             F.expr("count_if(malformed AND line_no > 1) AS malformed_lines"),
             F.count_if(~F.col("malformed") & is_valid).alias("valid_rows"),
             F.count_if(~F.col("malformed") & ~is_valid).alias("quarantined_rows"),
         )
+        run_together(
+            lake.spark,
+            lambda: append_checked(lake, events, batch.token, rules),
+            lambda: ingest.malformed_table(lake).append_once(ingest.malformed_lines(lines), batch.token),
+        )
         file_ledger(lake).append_once(well_sized(entries), batch.token)
 
     return start_stream(stream_lines(lake, files_per_batch, line_break), lake, "file_ingest", write, every)

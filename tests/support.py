@@ -1,10 +1,13 @@
 """Building small inputs, and comparing results."""
 
+import gzip
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from assaylake.functions.months import Month
 from assaylake.schemas import EVENTS
 from assaylake.sources.frames import small_frame
 from assaylake.sources.inputs import SCHEMAS
+from assaylake.sources.lake import Lake
 from assaylake.sources.storage import Folder
 
 SEPTEMBER, OCTOBER, NOVEMBER = Month("2024", "09"), Month("2024", "10"), Month("2024", "11")
@@ -115,6 +119,34 @@ def data_files(folder: Folder | Path) -> dict[str, int]:
     }
 
 
+def write_chunk(lake: Lake, month: Month, name: str, *lines: str, line_break: str = "\n") -> Path:
+    """Land a gzip CSV chunk as another system would."""
+    path = Path(str(lake.bronze.folder / month.folder)) / f"{name}.csv.gz"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("".join(line + line_break for line in lines).encode()))
+    return path
+
+
+class Stop(Exception):
+    """Stands for the loss of the whole application at some point of a job."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, on_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make one call of a method stop the job, before or after the method has done its work."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments, **keywords):
+        if next(calls) != on_call:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise Stop
+
+    with mock.patch.object(owner, method, interrupted):
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
