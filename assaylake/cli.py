@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import schemas
 from assaylake.functions.months import Month
-from assaylake.operators import access, revenue, rule_sets
+from assaylake.operators import access, reconciliation, revenue, rule_sets
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule
 from assaylake.plans import crawl, end_to_end, gold_loads, maintenance, publishing, quality_job, views
@@ -153,6 +153,13 @@ def audit_gold(spark: SparkSession, args: Arguments) -> DataFrame:
     return revenue.gold_invariants(lake.gold.read(), lake.silver.read(), lake.dq_results.months())
 
 
+@command(*_LAKE, "--months")
+def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare Silver and Quarantine with Bronze, row for row."""
+    lake = _lake(spark, args)
+    return reconciliation.reconcile_rows(lake.bronze.read(args.months), quality_job.stored_layers(lake, args.months))
+
+
 @command(*_LAKE)
 def dictionary(spark: SparkSession, args: Arguments) -> DataFrame:
     """Describe Gold's columns."""

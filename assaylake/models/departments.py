@@ -1,9 +1,8 @@
 """Guessing the department of products that never carry a category.
 
-A product keeps company with others: those of its brand, its sessions, its shoppers and its price
-range. Each such context votes with the departments of its known products, and the four kinds of
-context are combined as independent evidence. Votes are counted per context, so products are never
-paired with each other.
+A product keeps company with others: those of its brand, its sessions and its price range. Each such
+context votes with the departments of its known products, and the three kinds of context are combined
+as independent evidence. Votes are counted per context, so products are never paired with each other.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,6 @@ from assaylake.sources.scratch import materialize
 CONTEXTS = {
     "brand": ("nullif(brand, '')", 1.0),
     "session": ("nullif(user_session, '')", 1.0),
-    "shopper": ("CAST(user_id AS STRING)", 0.3),
     "price": ("CAST(floor(log2(1 + price)) AS STRING)", 0.5),
 }
 

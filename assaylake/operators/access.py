@@ -178,11 +178,27 @@ def grant_usage(requests: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
+def needed_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
+    """The narrowest grants, down to a table's folder, that cover all the requests that were allowed.
+
+    They are a draft of what each role could be cut back to. Its Deny statements must stay in place.
+    """
+    folder = """if(resource_name RLIKE '^[^/]*/[^/]*/' AND NOT startswith(resource_name, 'table/'),
+                   concat(substring_index(resource_name, '/', 2), '/*'), resource_name)"""
+    return (
+        requests.join(_for_matching(grants, DENY), _covers_request(), "left_anti")
+        .join(_for_matching(grants, ALLOW), _covers_request(), "left_semi")
+        .groupBy("role_name", F.expr("action_name AS action_pattern"), F.expr(f"{folder} AS resource_pattern"))
+        .agg(F.expr("count(DISTINCT request_id) AS request_count"), F.expr("max(requested_at) AS last_used_at"))
+    )
+
+
 def role_layer_exposure(objects: DataFrame, roles: DataFrame, grants: DataFrame, action: str = "data:get") -> DataFrame:
     """How many of each layer's objects, and bytes, each of ``roles`` may read or is denied.
 
-    An object is cut to each length that some pattern has, which turns prefix matching into an
-    equi-join. No object is ever paired with a role whose patterns do not match it.
+    Objects that agree on more characters than the longest pattern has are judged alike, so they
+    are counted together first. Each such group is cut to every length that some pattern has, which
+    turns prefix matching into an equi-join and pairs no object with a role that it does not match.
     """
     stems = (
         grants.where(_matches("action_pattern", text_literal(action)))
@@ -190,25 +206,34 @@ def role_layer_exposure(objects: DataFrame, roles: DataFrame, grants: DataFrame,
         .withColumn("stem", F.expr("if(is_prefix, left(stem, length(stem) - 1), stem)"))
     )
     lengths = stems.select(F.expr("collect_set(length(stem))")).scalar()
-    placed = objects.selectExpr("object_key", "size_bytes", "substring_index(object_key, '/', 1) AS layer")
+    longest = stems.select(F.expr("coalesce(max(length(stem)), 0)")).scalar()
+    groups = materialize(
+        objects.select(
+            F.expr("substring_index(object_key, '/', 1) AS layer"),
+            F.left("object_key", longest + 1).alias("start"),
+            "size_bytes",
+        )
+        .groupBy("layer", "start")
+        .agg(F.expr("count(*) AS objects"), F.expr("sum(size_bytes) AS bytes"))
+    )
     judged = (
-        placed.withColumn("lengths", lengths)
-        .selectExpr(*placed.columns, "explode(lengths) AS stem_length")
-        .where("stem_length <= length(object_key)")
-        .join(stems, F.expr("stem = left(object_key, stem_length) AND (is_prefix OR stem = object_key)"))
-        .groupBy("role_name", *placed.columns)
+        groups.withColumn("lengths", lengths)
+        .selectExpr(*groups.columns, "explode(lengths) AS stem_length")
+        .where("stem_length <= length(start)")
+        .join(stems, F.expr("stem = left(start, stem_length) AND (is_prefix OR stem = start)"))
+        .groupBy("role_name", *groups.columns)
         .agg(F.expr(f"bool_or(effect = '{DENY}') AS is_denied"))
         .groupBy("role_name", "layer")
         .agg(
-            F.expr("count_if(NOT is_denied) AS readable_objects"),
-            F.expr("count_if(is_denied) AS denied_objects"),
-            total("size_bytes", "NOT is_denied").alias("readable_bytes"),
+            total("objects", "NOT is_denied").alias("readable_objects"),
+            total("objects", "is_denied").alias("denied_objects"),
+            total("bytes", "NOT is_denied").alias("readable_bytes"),
         )
     )
     every_role = roles.select(F.collect_set("role_name")).scalar()
     return (
-        placed.groupBy("layer")
-        .agg(F.expr("count(*) AS object_count"))
+        groups.groupBy("layer")
+        .agg(F.expr("sum(objects) AS object_count"))
         .withColumn("roles", every_role)
         .selectExpr("explode(roles) AS role_name", "layer", "object_count")
         .join(judged, ["role_name", "layer"], "left")

@@ -94,3 +94,28 @@ def table_summaries(folders: DataFrame) -> DataFrame:
         )
         .where("partition_count > 0")
     )
+
+
+def months_to_check(objects: DataFrame) -> DataFrame:
+    """Where the quality job stands with each Bronze partition, judged by when files were written.
+
+    ``unchecked`` has no Silver or Quarantine file, ``stale`` got a chunk after its last one, and
+    ``unreported`` has no rule report from after that chunk. The others are ``current``.
+    """
+    status = """CASE WHEN checked_at IS NULL THEN 'unchecked'
+                     WHEN checked_at < landed_at THEN 'stale'
+                     WHEN reported_at IS NULL OR reported_at < landed_at THEN 'unreported'
+                     ELSE 'current' END"""
+    return (
+        table_objects(objects)
+        .where("year IS NOT NULL")
+        .groupBy("table_name", *FOLDER_COLUMNS)
+        .agg(
+            F.expr("sum(size_bytes) FILTER (WHERE layer = 'bronze') AS bronze_bytes"),
+            F.expr("max(modified_at) FILTER (WHERE layer = 'bronze') AS landed_at"),
+            F.expr("max(modified_at) FILTER (WHERE layer IN ('silver', 'quarantine')) AS checked_at"),
+            F.expr("max(modified_at) FILTER (WHERE layer = 'dq_results') AS reported_at"),
+        )
+        .where("landed_at IS NOT NULL")
+        .withColumn("status", F.expr(status))
+    )

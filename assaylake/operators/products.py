@@ -32,7 +32,7 @@ def price_outliers(silver: DataFrame, factor: float = 10) -> DataFrame:
     The decision is made once per distinct product and price. Few of those are outliers, so picking
     out their rows is normally a broadcast join, and the events themselves are never shuffled.
     """
-    price_counts = silver.groupBy("product_id", "price").agg(F.expr("count(*) AS copies"))
+    price_counts = materialize(silver.groupBy("product_id", "price").agg(F.expr("count(*) AS copies")))
     price, median = F.col("price"), F.col("median_price")
     odd_prices = materialize(
         look_up(price_counts, median_prices(price_counts), ["product_id"], "inner")

@@ -142,3 +142,16 @@ def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
         )
         .withColumn("folder_share", F.col("quarantined_rows") / folder_rows)
     )
+
+
+def rule_failure_trend(dq_results: DataFrame) -> DataFrame:
+    """Each rule's failure rate per month from its latest run, beside that of the checked month before."""
+    newest_first = Window.partitionBy(*FOLDER_COLUMNS, "rule_label").orderBy(F.desc("run_timestamp"))
+    earlier = Window.partitionBy("rule_label").orderBy(*FOLDER_COLUMNS)
+    return (
+        dq_results.withColumn("age", F.row_number().over(newest_first))
+        .where("age = 1")
+        .selectExpr(*FOLDER_COLUMNS, "rule_label", "failed_rows", "failed_rows / total_records AS failure_rate")
+        .withColumn("previous_rate", F.lag("failure_rate").over(earlier))
+        .withColumn("is_worse", F.expr("coalesce(failure_rate > previous_rate, false)"))
+    )

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.events import category_or_unknown, event_date
-from assaylake.functions.months import Month, folder_of, in_months
+from assaylake.functions.events import category_or_unknown, event_date, total
+from assaylake.functions.months import Month, folder_of, in_months, month_label
 from assaylake.schemas import FOLDER_COLUMNS, GOLD, GOLD_KEY, GOLD_MEASURES
 
 # Sums of doubles depend on their order, so revenues this close are the same revenue.
@@ -95,6 +95,27 @@ def gold_invariants(gold: DataFrame, silver: DataFrame, loaded: Iterable[Month])
     )
 
 
+def overwrite_loss(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per month of sale, the purchases and revenue that Gold lacks because a later delivery replaced them."""
+    sold = (
+        dated_purchases(silver)
+        .groupBy(*GOLD_KEY)
+        .agg(F.expr("sum(price) AS true_revenue"), F.expr("count(*) AS true_purchases"))
+    )
+    is_short = "true_purchases > coalesce(purchase_count, 0)"
+    return (
+        sold.join(gold, GOLD_KEY, "left")
+        .groupBy(month_label("event_date").alias("event_month"))
+        .agg(
+            F.expr("sum(true_revenue) AS true_revenue"),
+            F.expr(f"count_if({is_short}) AS overwritten_rows"),
+            total(F.expr("true_purchases - coalesce(purchase_count, 0)"), is_short).alias("lost_purchases"),
+            total(F.expr("true_revenue - coalesce(total_revenue, 0)"), is_short).alias("lost_revenue"),
+        )
+        .withColumn("lost_share", F.try_divide("lost_revenue", "true_revenue"))
+    )
+
+
 def gold_month_totals(gold: DataFrame) -> DataFrame:
     """Rows and revenue to the cent per month number, so the same month of two years is one row."""
     totals = gold.groupBy("month").agg(

@@ -12,6 +12,7 @@ from assaylake.functions.months import month_label
 from assaylake.operators.hot_keys import look_up
 from assaylake.operators.revenue import buyer_days, daily_revenue
 from assaylake.schemas import GOLD_MEASURES
+from assaylake.sources.scratch import materialize
 
 
 def monthly_distinct_buyers(purchases: DataFrame) -> DataFrame:
@@ -35,9 +36,9 @@ def monthly_distinct_buyers(purchases: DataFrame) -> DataFrame:
 
 def top_categories_per_day(purchases: DataFrame, top: int = 3) -> DataFrame:
     """Each day's best categories by revenue to the cent, with their share of the day."""
-    daily = daily_revenue(purchases)
+    daily = materialize(daily_revenue(purchases))
     by_revenue = Window.partitionBy("event_date").orderBy(F.round("total_revenue", 2).desc(), "category_code")
-    day_totals = purchases.groupBy("event_date").agg(F.expr("sum(price) AS day_revenue"))
+    day_totals = daily.groupBy("event_date").agg(F.expr("sum(total_revenue) AS day_revenue"))
     return (
         daily.withColumn("day_rank", F.row_number().over(by_revenue))
         .where(F.col("day_rank") <= top)
@@ -97,9 +98,10 @@ def rolling_revenue_and_buyers(purchases: DataFrame, days: int = 7) -> DataFrame
 
 def brand_month_over_month(purchases: DataFrame) -> DataFrame:
     """Each brand's monthly revenue, its share of the month, and its ratio to the calendar month before."""
-    brands = purchases.groupBy(
-        F.expr("trunc(event_date, 'month') AS first_day"), F.expr("coalesce(brand, 'unknown') AS brand")
-    ).agg(F.expr("sum(price) AS revenue"), F.expr("count(*) AS purchase_count"))
+    keys = (F.expr("trunc(event_date, 'month') AS first_day"), F.expr("coalesce(brand, 'unknown') AS brand"))
+    brands = materialize(
+        purchases.groupBy(*keys).agg(F.expr("sum(price) AS revenue"), F.expr("count(*) AS purchase_count"))
+    )
     month_totals = brands.groupBy("first_day").agg(F.expr("sum(revenue) AS month_revenue"))
     earlier = Window.partitionBy("brand").orderBy("first_day")
     follows_directly = F.lag("first_day").over(earlier) == F.add_months("first_day", -1)

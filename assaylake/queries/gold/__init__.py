@@ -162,6 +162,11 @@ def gold_invariants(spark: SparkSession, tables: str) -> DataFrame:
     return revenue.gold_invariants(gold.read(), lake.silver.read(), lake.dq_results.months())
 
 
+def gold_overwrite_loss(spark: SparkSession, tables: str) -> DataFrame:
+    """The revenue that plain monthly upserts lose when late purchases replace their day, which late-safe loads keep."""
+    return revenue.overwrite_loss(_loaded_gold(spark, tables).read(), _valid_events(spark, tables))
+
+
 def gold_data_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     """The columns, types and comments of the stored Gold table, as the catalog describes them after a load."""
     lake = Lake.temporary(spark)

@@ -28,6 +28,11 @@ def unused_grants(spark: SparkSession, tables: str) -> DataFrame:
     return access.grant_usage(read_input(spark, tables, "access_requests"), policy_grants(spark, tables))
 
 
+def least_privilege_grants(spark: SparkSession, tables: str) -> DataFrame:
+    """The table-level grants that each role really needed, as a draft to replace its broad ones."""
+    return access.needed_grants(read_input(spark, tables, "access_requests"), policy_grants(spark, tables))
+
+
 def role_layer_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each layer each role can read. Analysts should have Gold and no Silver."""
     roles = read_input(spark, tables, "access_policies").select("role_name")
@@ -61,6 +66,11 @@ def discover_lake_tables(spark: SparkSession, tables: str) -> DataFrame:
     return crawl.crawl_listing(Lake.temporary(spark), read_input(spark, tables, "lake_objects"))
 
 
+def months_to_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality job's work queue: which Bronze partitions are unchecked, stale, unreported or current."""
+    return inventory.months_to_check(read_input(spark, tables, "lake_objects"))
+
+
 def partition_footprint(
     spark: SparkSession,
     tables: str,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.functions.months import Month, months_in
-from assaylake.operators import quality, rule_sets, rule_suggestions
+from assaylake.functions.months import Month, in_months, months_in
+from assaylake.operators import quality, reconciliation, rule_sets, rule_suggestions
 from assaylake.operators.quality import Run
 from assaylake.plans import maintenance, quality_job, views
 from assaylake.schemas import EVENTS
@@ -18,6 +18,12 @@ def checked_lake(events: DataFrame) -> Lake:
     return lake
 
 
+def _rechecked_lake(spark: SparkSession, tables: str) -> Lake:
+    lake = checked_lake(read_input(spark, tables, "bronze_events"))
+    quality_job.bronze_to_silver(read_input(spark, tables, "bronze_redelivery"), lake, Run.new("redelivery"))
+    return lake
+
+
 def bronze_to_silver(spark: SparkSession, tables: str, month: Month = Month("2024", "11")) -> DataFrame:
     """One month's rows as the quality job stored them, each with its layer and the rules that it broke."""
     lake = Lake.temporary(spark)
@@ -46,9 +52,7 @@ def bronze_to_silver_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 def bronze_to_silver_rerun(spark: SparkSession, tables: str) -> DataFrame:
     """What is stored after redelivered months were checked again: their rows replaced, their reports added."""
-    lake = checked_lake(read_input(spark, tables, "bronze_events"))
-    quality_job.bronze_to_silver(read_input(spark, tables, "bronze_redelivery"), lake, Run.new("redelivery"))
-    return quality_job.layer_inventory(lake)
+    return quality_job.layer_inventory(_rechecked_lake(spark, tables))
 
 
 def bronze_to_silver_restart(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,6 +70,18 @@ def bronze_to_silver_restart(spark: SparkSession, tables: str) -> DataFrame:
     return quality_job.layer_inventory(lake)
 
 
+def layer_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the stored layers are from Bronze, row for row, once a redelivery has landed but is not yet checked."""
+    first, second = (read_input(spark, tables, table) for table in ("bronze_events", "bronze_redelivery"))
+    bronze = first.where(~in_months(months_in(second))).union(second)
+    return reconciliation.reconcile_rows(bronze, quality_job.stored_layers(checked_lake(first)))
+
+
+def rule_failure_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each rule fails more often than in the month before, from the latest stored report of each month."""
+    return quality.rule_failure_trend(_rechecked_lake(spark, tables).dq_results.read())
+
+
 def data_health_score(spark: SparkSession, tables: str) -> DataFrame:
     """The health view: each month's share of valid rows, counted from the stored Silver and Quarantine."""
     lake = checked_lake(read_input(spark, tables, "bronze_events"))

@@ -44,8 +44,11 @@ def stream_landed_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_gold_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Gold as the event stream left it, with exact distinct buyers across batches."""
-    lake = Lake.temporary(spark)
-    replay(read_input(spark, tables, "bronze_events"), lambda events: aggregates.start_gold_upsert(events, lake))
+    lake, cores = Lake.temporary(spark), spark.sparkContext.defaultParallelism
+    replay(
+        read_input(spark, tables, "bronze_events"),
+        lambda events: aggregates.start_gold_upsert(events, lake, state_partitions=cores),
+    )
     return lake.gold.read()
 
 

@@ -13,7 +13,10 @@ from assaylake.plans.gold_loads import create_gold
 from assaylake.schemas import BIGINT, DOUBLE, FOLDER, GOLD_KEY, TIMESTAMP, joined, struct
 from assaylake.sources.lake import Lake
 from assaylake.sources.versioned import VersionedTable
-from assaylake.streaming.runner import STATE_ON_DISK, start_stream, upsert_batches
+from assaylake.streaming.runner import start_stream, state_settings, upsert_batches
+
+# The state is one row per hour, whatever the volume, and tasks add up their rows before they send them.
+_HOUR_PARTITIONS = 2
 
 _HOURS = joined(
     struct(
@@ -30,7 +33,9 @@ _HOURS = joined(
 )
 
 
-def start_gold_upsert(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_gold_upsert(
+    events: DataFrame, lake: Lake, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep Gold current: after each batch, the days and categories that it changed are upserted.
 
     A stream cannot count distinct values, so a second branch lets each buyer of a day and category
@@ -49,7 +54,8 @@ def start_gold_upsert(events: DataFrame, lake: Lake, every: str | None = None) -
         )
         .withColumns(folder_of("event_date"))
     )
-    return start_stream(totals, lake, "gold_upsert", upsert_batches(create_gold(lake)), every, "update", STATE_ON_DISK)
+    settings = state_settings(lake.spark, state_partitions, on_disk=True)
+    return start_stream(totals, lake, "gold_upsert", upsert_batches(create_gold(lake)), every, "update", settings)
 
 
 def _hours(lake: Lake) -> VersionedTable:
@@ -82,7 +88,8 @@ def start_hourly_health(events: DataFrame, lake: Lake, every: str | None = None)
         .transform(filed_under, utc_date("hour_second"))
         .select(*_HOURS.names)
     )
-    return start_stream(hours, lake, "hourly_health", upsert_batches(_hours(lake)), every, "update")
+    settings = state_settings(lake.spark, _HOUR_PARTITIONS)
+    return start_stream(hours, lake, "hourly_health", upsert_batches(_hours(lake)), every, "update", settings)
 
 
 def hourly_health(lake: Lake) -> DataFrame:

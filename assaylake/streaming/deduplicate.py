@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.events import event_date
 from assaylake.functions.months import Month, folder_of, on_days
-from assaylake.operators.hot_keys import look_up
 from assaylake.operators.rules import valid_rows
-from assaylake.schemas import DATE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER, joined, struct
+from assaylake.schemas import DATE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER, FOLDER_COLUMNS, joined, struct
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import MonthlyTable
 from assaylake.streaming.runner import Batch, start_stream
@@ -25,19 +24,33 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
     """Append each valid event that the table does not hold yet.
 
     The table itself is the memory of what was seen, so there is no second copy of all events in a
-    state store, and a batch that is repeated or was half written adds only what is missing. A
-    batch is compared with the stored events of its own days only.
+    state store, and a batch that is repeated or was half written adds only what is missing. Only
+    the batch's own days are read from it. Hashes narrow those to the likely copies, without a
+    shuffle if the batch is small, and the values themselves then decide.
     """
     table = unique_events(lake)
+    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
 
     def write(batch: Batch) -> None:
         arrived, found = batch.scratch.keep_and_measure(
-            batch.rows.distinct(),
+            batch.rows.select(fingerprint, "event_date", *FOLDER_COLUMNS).distinct(),
             months="collect_set(concat(year, '-', month))",
             days="collect_set(CAST(event_date AS STRING))",
         )
-        seen = table.read(map(Month.parse, found.months)).where(on_days(found.days) | F.col("event_date").isNull())
-        table.append(look_up(arrived, seen.select(*EVENT_COLUMNS), EVENT_COLUMNS, "left_anti"))
+        seen = (
+            table.read(map(Month.parse, found.months))
+            .where(on_days(found.days) | F.col("event_date").isNull())
+            .select("*", fingerprint)
+            .join(arrived, "fingerprint", "left_semi")
+        )
+        table.append(
+            batch.rows.selectExpr(*UNIQUE_EVENTS.names, "false AS stored")
+            .union(seen.selectExpr(*UNIQUE_EVENTS.names, "true"))
+            .groupBy(*UNIQUE_EVENTS.names)
+            .agg(F.expr("bool_or(stored) AS stored"))
+            .where("NOT stored")
+            .drop("stored")
+        )
 
     dated = valid_rows(events).select(*EVENT_COLUMNS, event_date().alias("event_date"))
     return start_stream(dated.withColumns(folder_of("event_date")), lake, "deduplicate", write, every)

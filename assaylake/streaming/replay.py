@@ -38,9 +38,9 @@ def deliver_in_batches(
     batches: int = BATCHES,
 ) -> None:
     """Run a job over ``files``. The last batch arrives after it has stopped, so it resumes from its checkpoint."""
-    per_batch = max(1, math.ceil(len(files) / batches))
-    last = (len(files) - 1) // per_batch * per_batch
-    for arriving in (files[:last], files[last:]):
+    per_batch = max(1, len(files) // batches)
+    cut = min(per_batch * (batches - 1), len(files) - 1)
+    for arriving, files_per_batch in ((files[:cut], per_batch), (files[cut:], len(files))):
         if arriving:
             deliver(arriving)
-            start(per_batch).awaitTermination()
+            start(files_per_batch).awaitTermination()

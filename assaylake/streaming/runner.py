@@ -11,11 +11,9 @@ from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.versioned import VersionedTable
 
-# State that grows with the data belongs on disk, not on the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -45,7 +43,7 @@ def start_stream(
     """Start or resume the stream ``name`` of a lake.
 
     It runs a batch ``every`` interval, such as ``1 minute``, or else until it has caught up.
-    ``settings`` apply to this stream unless the session sets them itself.
+    ``settings`` apply to this stream only.
     """
     checkpoint = lake.stream_checkpoint(name)
 
@@ -57,7 +55,7 @@ def start_stream(
 
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(lake.spark, settings or {}):
+    with _while_starting(lake.spark, settings or {}):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
@@ -73,14 +71,26 @@ def upsert_batches(table: VersionedTable) -> Callable[[Batch], None]:
     return write
 
 
+def state_settings(spark: SparkSession, partitions: int | None = None, on_disk: bool = False) -> dict[str, str]:
+    """Settings for a stream's state, which Spark fixes at its first start.
+
+    State that grows with the data belongs ``on_disk``, in RocksDB unless the session names a store.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    return settings | (_ROCKSDB if on_disk and spark.conf.get(_STATE_STORE, None) is None else {})
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need only hold until then."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -225,6 +225,10 @@ def _objects() -> list[tuple]:
         "gold/t2/year=2024/month=12/a.csv.gz",
         "gold/t2/year=2025/month=01/a.csv",
         "gold//year=2024/month=01/a.parquet",
+        "silver/e/year=2024/month=01/a.parquet",
+        *(f"bronze/e/year=2024/month={month:02d}/a.csv.gz" for month in range(1, 5)),
+        "quarantine/e/year=2024/month=03/a.parquet",
+        "dq_results/e/year=2024/month=03/a.parquet",
         "silver/e/year=2024/month=02/a.parquet",
         "silver/e/year=2024/month=02/.a.parquet.crc",
         "silver/strays/x",

@@ -44,6 +44,7 @@ def test_the_jobs_one_at_a_time(spark, lake, run, source, tmp_path):
     run("land", "--source", source, "--chunk-rows", "2")
     assert rows_of(run("check", "--months", "2024-10", "--run-id", "r1"), "valid_records") == [(2,)]
     assert rows_of(run("check", "--run-id", "r1"), "month") == [("09",)]
+    assert rows_of(run("reconcile")) == [("2024", "09", 1, 1, 0, 0), ("2024", "10", 3, 3, 0, 0)]
     assert rows_of(run("load-gold"), "source") == [("2024-09",), ("2024-10",)]
     assert rows_of(run("repair")) == [("2024", "10", True, 1)]
     run("load-gold", "--months", "2024-10")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from assaylake.functions.months import Month
-from assaylake.operators import quality, reports, rule_sets
+from assaylake.operators import quality, reconciliation, reports, rule_sets
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule, rule_complete, valid_rows
 from assaylake.plans import acceptance, gold_loads, quality_job, views
@@ -164,6 +164,12 @@ def test_the_health_view_is_live_and_needs_no_quarantine(spark, lake, two_months
     assert rows_of(every_month)[-1] == ("2024", "11", 0, 1, 1, 0.0)
 
 
+def test_reconciliation_sees_a_value_that_moved_to_the_next_column(spark):
+    bronze = events(spark, event(category_code=None, brand="x"), event(month="09"), event(month="09"))
+    stored = events(spark, event(category_code="x", brand=None), event(month="09"), event(month="09"))
+    assert rows_of(reconciliation.reconcile_rows(bronze, stored)) == [("2024", "09", 2, 2, 0, 0), ("2024", "10", 1, 1, 1, 1)]
+
+
 def test_the_acceptance_test_passes_for_bad_rows(spark, two_months):
     result = acceptance.run_injection_test(two_months, OCTOBER, events(spark, event(user_id=None, price=-1.0)))
     assert rows_of(result) == [("injected", 1, 3, 1, 1, 10.0), ("plain", 1, 2, 0, 1, 10.0)]
