@@ -18,6 +18,7 @@ from assaylake.session import build_session
 from assaylake.sources import catalog
 from assaylake.sources.chunks import CHUNK_ROWS
 from assaylake.sources.files import file_stream
+from assaylake.sources.frames import small_frame
 from assaylake.sources.inputs import read_parquet
 from assaylake.sources.lake import Lake
 from assaylake.sources.storage import Folder
@@ -231,6 +232,13 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return all_queries()[args.query](spark, args.tables)
 
 
+@command()
+def queries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the ready-made queries."""
+    rows = [(name, function.__doc__.splitlines()[0]) for name, function in all_queries().items()]
+    return small_frame(spark, rows, schemas.struct(query=schemas.TEXT, returns=schemas.TEXT))
+
+
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.lake, args.name)
 
@@ -260,7 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             subcommand.add_argument(option, **_OPTIONS[option] | ({"required": True} if option in required else {}))
         subcommand.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        subcommand.add_argument("--show", type=int, default=50, help="how many rows of the result to show")
+        subcommand.add_argument("--show", type=int, default=100, help="how many rows of the result to show")
         subcommand.set_defaults(command=function)
     return parser
 

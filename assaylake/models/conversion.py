@@ -68,7 +68,9 @@ def _with_history(examples: DataFrame, base_rate: float) -> DataFrame:
     """Add the smoothed log odds of each value's training carts. A training row leaves itself out."""
     training = examples.where("is_training")
     for name, prior in HISTORY_PRIORS.items():
-        history = training.groupBy(name).agg(F.expr("count_if(purchased) AS won"), F.expr("count_if(NOT purchased) AS lost"))
+        history = training.groupBy(name).agg(
+            F.expr("count_if(purchased) AS won"), F.expr("count_if(NOT purchased) AS lost")
+        )
         won = f"coalesce(won, 0) - if(is_training AND purchased, 1, 0) + {prior * base_rate!r}d"
         lost = f"coalesce(lost, 0) - if(is_training AND NOT purchased, 1, 0) + {prior * (1 - base_rate)!r}d"
         examples = look_up(examples, history, [name]).withColumn(f"{name}_effect", F.expr(f"ln(({won}) / ({lost}))"))

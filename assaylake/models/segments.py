@@ -86,5 +86,5 @@ def _nearest(scaled: list[str], centres: list[list[float]]) -> Column:
         " + ".join(f"pow({feature} - {coordinate!r}d, 2)" for feature, coordinate in zip(scaled, centre))
         for centre in centres
     ]
-    numbered = ", ".join(f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances))
+    numbered = ", ".join(f"struct({sql} AS distance, {number} AS number)" for number, sql in enumerate(distances))
     return F.expr(f"array_min(array({numbered})).number")

@@ -95,7 +95,8 @@ def load_grants(policies: DataFrame) -> DataFrame:
 
 
 def _matches(pattern: str, text: str) -> str:
-    return f"if(endswith({pattern}, '*'), startswith({text}, left({pattern}, length({pattern}) - 1)), {text} = {pattern})"
+    stem = f"left({pattern}, length({pattern}) - 1)"
+    return f"if(endswith({pattern}, '*'), startswith({text}, {stem}), {text} = {pattern})"
 
 
 def _covers_request() -> Column:

@@ -81,6 +81,6 @@ def discover_columns(lines: DataFrame) -> DataFrame:
 
 def conform_lines(lines: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
     """The well-formed lines as rows of ``columns``, each given as its header name and its type."""
-    aliases = {f"_column_{number}": column for number, column in enumerate(columns)}
-    bound = _bind(split_lines(lines).where("fields IS NOT NULL"), {alias: columns[name] for alias, name in aliases.items()})
+    aliases = {f"_column_{number}": column for number, column in enumerate(columns.values())}
+    bound = _bind(split_lines(lines).where("fields IS NOT NULL"), aliases)
     return bound.select(*aliases, *FOLDER_COLUMNS).toDF(*columns, *FOLDER_COLUMNS)

@@ -17,7 +17,9 @@ from assaylake.sources.frames import small_frame
 MAX_RULES = 10_000
 
 _LONG_LIMIT = 2**63
-_PLAN = struct(rule_id=BIGINT, rule_set=TEXT, rule_label=TEXT, test_no=IntegerType(), set_tests=ArrayType(IntegerType()))
+_PLAN = struct(
+    rule_id=BIGINT, rule_set=TEXT, rule_label=TEXT, test_no=IntegerType(), set_tests=ArrayType(IntegerType())
+)
 
 
 def rule_from_row(definition: Row, schema: StructType) -> Rule | None:

@@ -59,7 +59,8 @@ def category_tree_revenue(purchases: DataFrame) -> DataFrame:
         purchases.groupBy(month_label("event_date").alias("event_month"), "category_code", "user_id")
         .agg(F.expr("sum(price) AS revenue"), F.expr("count(*) AS purchases"))
         .selectExpr("*", r"explode(sequence(0, size(split(category_code, '\\.')))) AS tree_depth")
-        .groupBy("event_month", "tree_depth", F.expr("substring_index(category_code, '.', tree_depth) AS category_path"))
+        .withColumn("category_path", F.expr("substring_index(category_code, '.', tree_depth)"))
+        .groupBy("event_month", "tree_depth", "category_path")
         .agg(
             F.expr("sum(revenue) AS total_revenue"),
             F.expr("sum(purchases) AS purchase_count"),

@@ -102,7 +102,7 @@ def with_archived_numbers(lines: DataFrame, archive: DataFrame) -> DataFrame:
     slot = F.expr(f"archived_no DIV {_LINES_PER_SLOT}")
     positions = running_total(numbers, ["file_path"], ["archived_no"], slot, "one")
     return (
-        lines.join(positions.selectExpr("file_path", "total_before + 1 AS line_no", "archived_no"), ["file_path", "line_no"])
+        lines.join(positions.withColumn("line_no", F.expr("total_before + 1")), ["file_path", "line_no"])
         .withColumn("line_no", F.col("archived_no"))
         .select(*lines.columns)
     )

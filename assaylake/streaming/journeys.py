@@ -43,7 +43,9 @@ def visits_table(lake: Lake) -> VersionedTable:
     return lake.versioned_table("silver", "visits", VISITS, ["user_id", "visit_start"])
 
 
-def start_visits(events: DataFrame, lake: Lake, gap: int = VISIT_GAP_SECONDS, every: str | None = None) -> StreamingQuery:
+def start_visits(
+    events: DataFrame, lake: Lake, gap: int = VISIT_GAP_SECONDS, every: str | None = None
+) -> StreamingQuery:
     """Cut each user's events into visits wherever more than ``gap`` seconds pass without one.
 
     A batch is joined with its users' stored visits, so a late event can extend one or fuse two.

@@ -25,7 +25,8 @@ BAD_TIMES += ["0000-01-01 10:00:00 UTC", "２０２４-10-01 10:00:00 UTC"]
 TYPES = ["view"] * 4 + ["cart"] * 3 + ["purchase"] * 4 + ["remove_from_cart"]
 BAD_TYPES = [None, "", "Purchase", " view ", "CART", "\tview", "refund", "VİEW"]
 CATEGORIES = [None, None, "unknown", "", "a", "a.b", "a.b.c", "a..c", ".", "A.b", "a ", "é.😀", "é.￿", "all"]
-BRANDS = [None, "", "  ", "unknown", "null", 'say "hi", ok', "back\\", "two\nlines", "cr\rlf\r\n", " é ", "#x", "x" * 3000]
+BRANDS = [None, "", "  ", "unknown", "null", 'say "hi", ok', "back\\", "two\nlines", "cr\rlf\r\n", " é ", "#x"]
+BRANDS += ["x" * 3000]
 PRICES = [0.0, -0.0, 0.01, 1.0, 2.5, 2.5, 2.5, 10.0, 25.0, 250.0, 0.125, 1e7]
 BAD_PRICES = [None, math.nan, math.inf, -math.inf, -0.01, -5.0]
 IDS = [1, 1, 1, 2, 3, 5, 10, 0, -4, 2**63 - 1, -(2**63), 2**53 + 1]
@@ -69,9 +70,10 @@ def write(folder: Path, seed: int = 1, events: int = 1500) -> str:
     chance = random.Random(seed)
     bronze = _events(chance, events, FOLDERS)
     redelivered = [row for row in bronze if row[-1] == "11" and chance.random() < 0.9]
+    redelivered += _events(chance, 40, [("2024", "11"), ("2025", "04")])
     tables = {
         "bronze_events": bronze + [(None,) * 8 + ("2025", "03")] * 2,
-        "bronze_redelivery": redelivered + _events(chance, 40, [("2024", "11"), ("2025", "04")]) + [(None,) * 8 + FOLDERS[0]],
+        "bronze_redelivery": [*redelivered, (None,) * 8 + FOLDERS[0]],
         "landing_lines": _lines(chance),
         "gold_existing": _gold(),
         "quality_rules": _rules(),
@@ -196,6 +198,7 @@ def _moment(seconds: float) -> datetime:
 
 
 def _requests(chance: random.Random) -> list[tuple]:
+    resources = ["gold/t", "gold/", "gold", "gold/*x", "gold/*/x", "silver/a", "silver/b", "", 'é"\\x', None]
     rows = [
         (
             number,
@@ -203,7 +206,7 @@ def _requests(chance: random.Random) -> list[tuple]:
             chance.choice([1, 1, 2, 3, None]),
             chance.choice(["analyst", "analyst", "admin", "literal", "partial", "broken", "Analyst", None]),
             chance.choice(["data:get", "data:get", "data:put", "data:", "DATA:GET", None]),
-            chance.choice(["gold/t", "gold/", "gold", "gold/*x", "gold/*/x", "silver/a", "silver/b", "", 'é"\\x', None]),
+            chance.choice(resources),
         )
         for number in range(600)
     ]

@@ -26,7 +26,8 @@ def run(spark, lake, tmp_path):
 @pytest.fixture
 def source(spark, tmp_path) -> str:
     rows = [event(month="09", event_time=at("09-01")), event(), event(user_id=8), event(event_type="PURCHASE")]
-    events(spark, *rows).withColumn("channel", F.lit("app")).write.partitionBy("year", "month").parquet(str(tmp_path / "in"))
+    table = events(spark, *rows).withColumn("channel", F.lit("app"))
+    table.write.partitionBy("year", "month").parquet(str(tmp_path / "in"))
     return str(tmp_path / "in")
 
 
@@ -68,6 +69,8 @@ def test_a_stream_from_the_command_line(spark, lake, run, tmp_path):
 def test_a_ready_made_query_is_shown(spark, shop_tables, capsys):
     cli.main(["query", "bronze_profile", "--tables", shop_tables])
     assert "negative_price" in capsys.readouterr().out
+    cli.main(["queries"])
+    assert "bronze_profile" in capsys.readouterr().out
 
 
 def test_the_final_verification_notices_lost_and_smuggled_rows(spark, lake):

@@ -53,7 +53,8 @@ def assert_quantiles(prices: list[float], row: tuple):
     assert row[2] == len(prices)
     for share, price in zip(sketches.QUANTILES.values(), row[3:]):
         below, at_or_below = bisect_left(prices, price), bisect_right(prices, price)
-        assert below < at_or_below and below <= (share + 0.001) * len(prices) and at_or_below >= (share - 0.001) * len(prices)
+        assert below < at_or_below
+        assert below <= (share + 0.001) * len(prices) and at_or_below >= (share - 0.001) * len(prices)
 
 
 def test_price_quantiles_are_within_their_rank_error(spark, tables):
@@ -65,7 +66,7 @@ def test_price_quantiles_are_within_their_rank_error(spark, tables):
 
 
 def test_price_quantiles_of_a_large_group_merged_from_many_tasks(spark):
-    rows = spark.range(0, 500_000, 1, 40).selectExpr("'a' AS category_code", "'view' AS event_type", "id / 100 AS price")
+    rows = spark.range(0, 500_000, 1, 40).selectExpr("'a' AS category_code", "'view' event_type", "id / 100 AS price")
     (row,) = rows_of(sketches.price_quantiles(rows))
     assert_quantiles([cents / 100 for cents in range(500_000)], row)
 
@@ -75,7 +76,7 @@ def assert_heavy_hitters(bronze):
     sizes = Counter(row[:2] for row in rows)
     counts = Counter((*row[:2], *cell) for row in rows for cell in zip(("user_id", "product_id"), row[2:]))
     reported = {row[:4]: row[4:] for row in rows_of(sketches.heavy_hitters(bronze))}
-    assert set(reported) >= {key for key, count in counts.items() if key[3] is not None and count > 0.01 * sizes[key[:2]]}
+    assert set(reported) >= {key for key, n in counts.items() if key[3] is not None and n > 0.01 * sizes[key[:2]]}
     for key, (estimate, size) in reported.items():
         assert key[3] is not None and size == sizes[key[:2]]
         assert counts[key] >= 0.005 * size and abs(estimate - counts[key]) <= 0.005 * size
@@ -91,7 +92,7 @@ def test_heavy_hitters_that_come_first_survive_a_flood_of_rare_ids(spark):
             "'2024' AS year",
             "'10' AS month",
             "if(id < 20010, id % 10, id) AS user_id",
-            "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 198 = 1 THEN -1 WHEN id % 402 = 3 THEN -2 ELSE id END AS product_id",
+            "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 198 = 1 THEN -1 WHEN id % 402 = 3 THEN -2 ELSE id END product_id",
         )
     )
 
@@ -111,7 +112,8 @@ def test_the_review_sample_is_full_faithful_and_repeatable(spark, tables):
     assert sample.select(*EVENTS.names).exceptAll(read_input(spark, tables, "bronze_events")).isEmpty()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.shuffle.partitions": "3"}):
         again = rows_of(profiling_queries.stratified_review_sample(spark, tables))
-    assert repr(again) == repr(rows_of(sample)) != repr(rows_of(profiling_queries.stratified_review_sample(spark, tables, seed=1)))
+    other_seed = rows_of(profiling_queries.stratified_review_sample(spark, tables, seed=1))
+    assert repr(again) == repr(rows_of(sample)) != repr(other_seed)
 
 
 def test_every_row_has_the_same_chance_even_among_copies(spark, tmp_path):

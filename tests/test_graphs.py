@@ -26,7 +26,8 @@ def groups_by_merging(links) -> list[set]:
 def test_linked_user_groups(spark, request, tables):
     folder = request.getfixturevalue(tables)
     sessions = defaultdict(set)
-    for session, user in rows_of(run_sql(folder, with_shared_definitions("SELECT DISTINCT user_session, user_id FROM valid"))):
+    members = with_shared_definitions("SELECT DISTINCT user_session, user_id FROM valid")
+    for session, user in rows_of(run_sql(folder, members)):
         sessions[session or user].add(user)
     groups = groups_by_merging({frozenset(users) for users in sessions.values()})
     assert_rows(shoppers.linked_user_groups(spark, folder), [(u, min(g), len(g)) for g in groups for u in g])

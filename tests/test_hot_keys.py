@@ -17,7 +17,9 @@ from tests.support import assert_rows, event, events, physical_plan, rows_of, se
 
 keys = st.integers(0, 2)
 # Seconds on both sides of the borders of hours and days, and of 1970.
-seconds = st.builds(lambda hours, extra: hours * 3600 + extra, st.sampled_from([-24, 0, 1, 24, 240]), st.integers(-1, 1))
+seconds = st.sampled_from([hours * 3600 + extra for hours in (-24, 0, 1, 24, 240) for extra in (-1, 0, 1)])
+moments = st.tuples(keys, seconds)
+prices = st.sampled_from([0, 5e-324, 0.5, 1, 1.01, 1.02, 2, 1e308])
 
 
 def numbers(spark, rows, *names):
@@ -56,7 +58,7 @@ def test_running_total(spark, amounts):
     assert_rows(result.select("key", "place", "total_before", "key_total"), expected)
 
 
-@given(st.lists(st.tuples(keys, seconds), min_size=10), st.dictionaries(st.tuples(keys, seconds), st.none() | keys, min_size=5))
+@given(st.lists(moments, min_size=10), st.dictionaries(moments, st.none() | keys, min_size=5))
 def test_as_of_join(spark, asked, facts):
     known = numbers(spark, [(*moment, value) for moment, value in facts.items()], "key", "second", "value")
     result = hot_keys.as_of_join(numbers(spark, asked, "key", "second"), known, ["key"], "fact")
@@ -76,29 +78,29 @@ def test_consecutive_values(spark, rows):
     assert_rows(result, [(key, *step) for key, path in paths.items() for step in pairwise(path)])
 
 
-@given(st.dictionaries(st.tuples(keys, st.sampled_from([0, 5e-324, 0.5, 1, 1.01, 1.02, 2, 1e308])), st.integers(1, 3), min_size=6))
+@given(st.dictionaries(st.tuples(keys, prices), st.integers(1, 3), min_size=6))
 def test_median_prices(spark, copies):
     rows = [(product, float(price), count) for (product, price), count in copies.items()]
     result = products.median_prices(small_frame(spark, rows, struct(product_id=BIGINT, price=DOUBLE, copies=BIGINT)))
-    prices = defaultdict(list)
+    halved = defaultdict(list)
     for product, price, count in rows:
-        prices[product] += [price / 2] * count if price else []
-    assert_rows(result, [(product, 2 * median(halves)) for product, halves in prices.items() if halves])
+        halved[product] += [price / 2] * count if price else []
+    assert_rows(result, [(product, 2 * median(halves)) for product, halves in halved.items() if halves])
 
 
 @pytest.mark.parametrize("within", [0, 3600])
-@given(st.lists(st.tuples(keys, seconds), min_size=10), st.lists(st.tuples(keys, seconds), min_size=10))
+@given(st.lists(moments, min_size=10), st.lists(moments, min_size=10))
 def test_match_carts(spark, within, carts, purchases):
-    frames = (numbers(spark, rows, "user_id", "second").withColumn("product_id", F.lit(1)) for rows in (carts, purchases))
-    expected = [
-        (user, 1, second, min((at for buyer, at in purchases if buyer == user and 0 <= at - second <= within), default=None))
-        for user, second in set(carts)
-    ]
+    frames = (numbers(spark, rows, "user_id", "second").selectExpr("*", "1 product_id") for rows in (carts, purchases))
+    expected = []
+    for user, carted in set(carts):
+        following = [second for buyer, second in purchases if buyer == user and 0 <= second - carted <= within]
+        expected.append((user, 1, carted, min(following, default=None)))
     assert_rows(journeys.match_carts(*frames, within), expected)
 
 
 @pytest.mark.parametrize("gap", [0, 1, 3600])
-@given(st.lists(st.tuples(keys, seconds), min_size=20))
+@given(st.lists(moments, min_size=20))
 def test_visits(spark, gap, rows):
     timed = numbers(spark, rows, "user_id", "second").selectExpr("*", "'purchase' AS event_type", "2d AS price")
     visits = []

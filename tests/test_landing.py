@@ -27,7 +27,8 @@ any_event = st.tuples(texts, texts, ids, texts, texts, st.none() | st.floats(),
 
 
 @given(st.lists(any_event, min_size=20, max_size=60))
-@example([(text, text, 1, text + text, f"a{text}b", -math.inf, 1, text) for text in NASTY] + [(None,) * 8, tuple(EVENT_COLUMNS[:2]) + (None,) * 6])
+@example([(text, text, 1, text + text, f"a{text}b", -math.inf, 1, text) for text in NASTY])
+@example([(None,) * 8, (*EVENT_COLUMNS[:2], *[None] * 6), (*[None] * 7, '"\0')])
 def test_every_value_survives_landing(spark, rows):
     bronze = Lake.temporary(spark).bronze
     bronze.land(events(spark, *((*row, "2024", "09") for row in rows)), chunk_rows=7)
@@ -36,7 +37,8 @@ def test_every_value_survives_landing(spark, rows):
 
 def test_chunks_are_bounded_and_landing_again_replaces_one_month(spark, lake):
     lake.bronze.land(events(spark, *[event()] * 10, event(month="09")).coalesce(1), chunk_rows=4)
-    october = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in Path(str(lake.bronze.folder / OCTOBER.folder)).glob("[!.]*.csv.gz")]
+    paths = Path(str(lake.bronze.folder / OCTOBER.folder)).glob("[!.]*.csv.gz")
+    october = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in paths]
     assert sorted(map(len, october)) == [3, 5, 5] and {chunk[0] for chunk in october} == {",".join(EVENT_COLUMNS)}
     september = data_files(lake.bronze.folder / SEPTEMBER.folder)
     lake.bronze.land(events(spark, event(price=1.0), event(month="09", price=1.0)), [OCTOBER])
@@ -48,7 +50,8 @@ def test_chunks_are_bounded_and_landing_again_replaces_one_month(spark, lake):
 def test_a_column_in_the_middle_of_one_month_shifts_nothing(spark, lake):
     lake.bronze.land(events(spark, event(month="09")))
     write_chunk(lake, OCTOBER, "foreign", "user_id,coupon,price", "7,SAVE,1.5")
-    assert rows_of(lake.bronze.read(), "month", "user_id", "coupon", "price") == [("09", 7, None, 10.0), ("10", 7, "SAVE", 1.5)]
+    landed = rows_of(lake.bronze.read(), "month", "user_id", "coupon", "price")
+    assert landed == [("09", 7, None, 10.0), ("10", 7, "SAVE", 1.5)]
     write_chunk(lake, OCTOBER, "reordered", "price,coupon,user_id", "1.5,SAVE,7")
     with pytest.raises((Py4JJavaError, PySparkException), match="header"):
         lake.bronze.read().collect()
@@ -69,7 +72,11 @@ def test_lines_are_numbered_per_file_across_arrow_batches(spark, lake):
         found = rows_of(lines.read_lines(lake), "file_path", "line_no", "line_text", "header")
     assert_rows(
         found,
-        [(f"bronze/events/{OCTOBER.folder}/{name}.csv.gz", n, f"{name}{n}", f"{name}1") for name in "abc" for n in range(1, 12)],
+        [
+            (f"bronze/events/{OCTOBER.folder}/{name}.csv.gz", number, f"{name}{number}", f"{name}1")
+            for name in "abc"
+            for number in range(1, 12)
+        ],
     )
 
 

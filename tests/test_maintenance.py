@@ -10,7 +10,19 @@ from assaylake.operators import reports
 from assaylake.operators.quality import Run
 from assaylake.plans import gold_loads, maintenance, publishing, quality_job
 from assaylake.sources.monthly import MonthlyTable
-from tests.support import NOVEMBER, OCTOBER, SEPTEMBER, Stop, assert_rows, at, data_files, event, events, rows_of, stopping
+from tests.support import (
+    NOVEMBER,
+    OCTOBER,
+    SEPTEMBER,
+    Stop,
+    assert_rows,
+    at,
+    data_files,
+    event,
+    events,
+    rows_of,
+    stopping,
+)
 
 
 def users_in_any_file(folder) -> set:
@@ -145,7 +157,8 @@ def test_a_replay_that_stops_between_its_writes_releases_nothing_twice(lake, qua
 
 def test_only_listed_columns_are_published_under_their_own_month(spark, lake):
     publishing.publish_analyst_extract(lake, events(spark, event(event_time=at("11-01"))), ["event_date", "revenue"])
-    table = publishing.publish_analyst_extract(lake, events(spark, event(event_time=at("09-30"))), ["event_date", "revenue"])
+    september = events(spark, event(event_time=at("09-30")))
+    table = publishing.publish_analyst_extract(lake, september, ["event_date", "revenue"])
     assert table.read().columns == ["event_date", "revenue", "year", "month"]
     assert table.months() == [SEPTEMBER] and "/gold/" in table.folder.path
 

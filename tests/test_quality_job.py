@@ -102,7 +102,8 @@ def test_the_job_writes_three_stamped_outputs(lake, two_months):
         (rules, "Failed", stamp, "bronze/events/year=2024/month=10/", "run-1")
         for rules in ("[price_non_negative]", "[user_id_complete]")
     ]
-    assert rows_of(lake.dq_results.read().where("outcome = 'Failed'"), "rule_label", "failed_rows", "run_timestamp") == [
+    failed_rules = lake.dq_results.read().where("outcome = 'Failed'")
+    assert rows_of(failed_rules, "rule_label", "failed_rows", "run_timestamp") == [
         ("price_non_negative", 1, stamp),
         ("user_id_complete", 1, stamp),
     ]
@@ -167,7 +168,8 @@ def test_the_health_view_is_live_and_needs_no_quarantine(spark, lake, two_months
 def test_reconciliation_sees_a_value_that_moved_to_the_next_column(spark):
     bronze = events(spark, event(category_code=None, brand="x"), event(month="09"), event(month="09"))
     stored = events(spark, event(category_code="x", brand=None), event(month="09"), event(month="09"))
-    assert rows_of(reconciliation.reconcile_rows(bronze, stored)) == [("2024", "09", 2, 2, 0, 0), ("2024", "10", 1, 1, 1, 1)]
+    gaps = reconciliation.reconcile_rows(bronze, stored)
+    assert rows_of(gaps) == [("2024", "09", 2, 2, 0, 0), ("2024", "10", 1, 1, 1, 1)]
 
 
 def test_the_acceptance_test_passes_for_bad_rows(spark, two_months):

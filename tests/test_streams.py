@@ -150,7 +150,8 @@ def test_gold_gets_only_the_changed_keys_of_each_batch(spark, lake, inbox):
     feed(spark, inbox, lake, aggregates.start_gold_upsert, event(), event(category_code="other"))
     feed(spark, inbox, lake, aggregates.start_gold_upsert, event(), event(user_id=8))
     changes = lake.gold.change_feed().where("snapshot_no = 2")
-    assert rows_of(changes, "category_code", "change_type", "purchase_count", "unique_users") == [("toys", "update", 3, 2)]
+    shown = ("category_code", "change_type", "purchase_count", "unique_users")
+    assert rows_of(changes, *shown) == [("toys", "update", 3, 2)]
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
