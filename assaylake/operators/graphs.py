@@ -26,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a <> b")
     edges = scratch.keep(pairs.selectExpr("greatest(a, b) AS member", "least(a, b) AS root").distinct())
     while not _is_stars(edges):
-        with scratch:
-            scratch = Scratch(spark)
-            edges = scratch.keep(_small_star(_large_star(edges)))
+        previous, scratch = scratch, Scratch(spark)
+        edges = scratch.keep(_small_star(_large_star(edges)))
+        previous.release()
     return edges
 
 

@@ -5,13 +5,13 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType
 
 from assaylake.functions.events import is_finite
 from assaylake.functions.months import Month, in_months, rows_per_month
 from assaylake.functions.names import quoted, text_literal
 from assaylake.operators.quality import verdict
-from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
+from assaylake.schemas import BIGINT, BOOLEAN, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
 from assaylake.sources.frames import small_frame
 
 # A value of any column stands in the one of these that suits its type, and the others are null.
@@ -19,7 +19,7 @@ VALUE_COLUMNS = {"text": "STRING", "whole": "BIGINT", "number": "DOUBLE"}
 
 MIX_COLUMNS = ("event_type", "category_code", "brand", "product_id")
 
-_COMPARISONS = joined(FOLDER, struct(later_year=TEXT, later_month=TEXT, is_later=BooleanType(), folder_rows=BIGINT))
+_COMPARISONS = joined(FOLDER, struct(later_year=TEXT, later_month=TEXT, is_later=BOOLEAN, folder_rows=BIGINT))
 
 
 def bronze_sample(events: DataFrame, month: Month, size: int = 10) -> DataFrame:

@@ -6,20 +6,18 @@ from collections.abc import Hashable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, NumericType, StringType, StructType
 
 from assaylake.operators.quality import FAILED, PASSED
 from assaylake.operators.rules import Rule, rule_at_least, rule_complete, rule_in_set
-from assaylake.schemas import BIGINT, TEXT, struct
+from assaylake.schemas import BIGINT, INT, TEXT, struct
 from assaylake.sources.frames import small_frame
 
 # Rules become part of the query plan, so there is a limit to how many one plan can hold.
 MAX_RULES = 10_000
 
 _LONG_LIMIT = 2**63
-_PLAN = struct(
-    rule_id=BIGINT, rule_set=TEXT, rule_label=TEXT, test_no=IntegerType(), set_tests=ArrayType(IntegerType())
-)
+_PLAN = struct(rule_id=BIGINT, rule_set=TEXT, rule_label=TEXT, test_no=INT, set_tests=ArrayType(INT))
 
 
 def rule_from_row(definition: Row, schema: StructType) -> Rule | None:

@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame
 
 from assaylake.operators import csv_lines
-from assaylake.schemas import BIGINT, FOLDER, TEXT, joined, struct
+from assaylake.schemas import MALFORMED_LINES
 from assaylake.sources.lake import Lake
 from assaylake.sources.lines import read_lines
-from assaylake.sources.monthly import MonthlyTable, well_sized
+from assaylake.sources.monthly import well_sized
 from assaylake.sources.scratch import materialize
 
-MALFORMED_LINES = joined(struct(file_path=TEXT, line_no=BIGINT, line_text=TEXT), FOLDER)
-
-
-def malformed_table(lake: Lake) -> MonthlyTable:
-    """The raw text of the lines that could not be split, by the month of their file."""
-    return lake.table("quarantine", "malformed_lines", MALFORMED_LINES)
-
 
 def malformed_lines(bound: DataFrame) -> DataFrame:
+    """The raw text of the lines below a header that could not be split."""
     return well_sized(bound.where("malformed AND line_no > 1").select(*MALFORMED_LINES.names))
 
 
@@ -27,5 +21,5 @@ def read_landed_events(lake: Lake, line_break: str | None = None) -> DataFrame:
     Unzipping and splitting is the costly part, so it is done once for both outputs.
     """
     bound = materialize(csv_lines.bind_events(read_lines(lake, line_break)))
-    malformed_table(lake).replace(malformed_lines(bound), lake.bronze.months())
+    lake.malformed_lines.replace(malformed_lines(bound), lake.bronze.months())
     return bound.where("line_no > 1").drop("line_text")

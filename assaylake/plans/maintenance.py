@@ -2,23 +2,27 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
 from assaylake.functions.months import Month, in_months, months_in, rows_per_month
+from assaylake.functions.names import quoted
 from assaylake.operators.repair import repair_events
 from assaylake.operators.rules import STANDARD_RULES, Rule
 from assaylake.schemas import BIGINT, EVENTS, FOLDER, FOLDER_COLUMNS, QUARANTINE, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
-from assaylake.sources.monthly import Layout, MonthlyTable, well_sized
+from assaylake.sources.monthly import Layout, MonthlyTable, as_read, well_sized
 from assaylake.sources.scratch import Scratch, materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# The most user ids that are sent to every executor, about 100 MB as a hash table.
+BROADCAST_USERS = 2_000_000
+
 # In Silver, the place in Quarantine that a repaired row came from; null for rows that passed as delivered.
 RELEASED_FROM = "released_from"
 
@@ -29,23 +33,26 @@ _COMPACTED = joined(FOLDER, struct(files_before=BIGINT, files_after=BIGINT))
 def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     """Delete the rows of every ``user_id`` in ``requests`` from Silver and Quarantine.
 
-    The buyer days behind late-safe loads are cleaned too. Bronze stays as delivered, so a month
-    that is checked again must be erased again. Returns the deleted rows per month that had any.
+    The tables derived from them are cleaned too, with all their history. Bronze stays as delivered,
+    so a month that is checked again must be erased again. Returns the deleted rows per month.
     """
     with Scratch(lake.spark) as scratch:
-        users = scratch.keep(requests.where("user_id IS NOT NULL").select("user_id").distinct())
-        silver, quarantine, _ = run_together(
+        wanted = requests.where("user_id IS NOT NULL").select("user_id").distinct()
+        users, found = scratch.keep_and_measure(wanted, count="count(*)")
+        # Against a broadcast list Silver is rewritten file by file. After a shuffle it needs laying out again.
+        is_short = found.count <= BROADCAST_USERS
+        users = F.broadcast(users) if is_short else users
+        silver, quarantine, *_ = run_together(
             lake.spark,
-            lambda: erase_from(lake.silver, users),
-            lambda: erase_from(lake.quarantine, users, well_sized),
-            lambda: erase_from(lake.buyer_days, users, well_sized),
+            partial(erase_from, lake.silver, users, as_read if is_short else well_sized),
+            *(partial(erase_from, table, users) for table in (lake.quarantine, *lake.derived_tables_naming_users())),
         )
     months = sorted({*silver, *quarantine})
     rows = [(month.year, month.month, silver.get(month, 0), quarantine.get(month, 0)) for month in months]
     return small_frame(lake.spark, rows, _ERASED)
 
 
-def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = lambda rows: rows) -> dict[Month, int]:
+def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = well_sized) -> dict[Month, int]:
     """Rewrite the months that hold rows of ``users``, which a scan of that one column finds."""
     table.finish_rewrite()
     for copy in table.leftover_copies():
@@ -53,8 +60,8 @@ def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = lambda ro
     if not table.months():
         return {}
     erased = rows_per_month(table.read().join(users, "user_id", "left_semi"))
-    remaining = table.read(erased).join(users, "user_id", "left_anti").select(*table.read([]).columns)
-    table.replace(layout(remaining), erased)
+    remaining = table.read(erased).join(users, "user_id", "left_anti")
+    table.replace(layout(remaining.select(*map(quoted, table.schema.names))), erased)
     return erased
 
 

@@ -39,7 +39,7 @@ def stream_landed_files(spark: SparkSession, tables: str) -> DataFrame:
             lambda chunks: lines.land_chunks(chunks, lake),
             lambda files_per_batch: quality_gate.start_file_ingest(lake, files_per_batch, line_break="\n"),
         )
-    return quality_gate.file_ledger(lake).read().drop(*FOLDER_COLUMNS)
+    return lake.file_ledger.read().drop(*FOLDER_COLUMNS)
 
 
 def stream_gold_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,21 +65,21 @@ def stream_deduplicate_events(spark: SparkSession, tables: str) -> DataFrame:
     """Each valid event once, however far apart its copies arrived."""
     lake = Lake.temporary(spark)
     replay(read_input(spark, tables, "bronze_events"), lambda events: deduplicate.start_deduplication(events, lake))
-    return deduplicate.unique_events(lake).read().select(*EVENT_COLUMNS)
+    return lake.unique_events.read().select(*EVENT_COLUMNS)
 
 
 def stream_user_visits(spark: SparkSession, tables: str, gap: int = journeys.VISIT_GAP_SECONDS) -> DataFrame:
     """Each shopper's visits, cut by inactivity rather than by the session token."""
     lake = Lake.temporary(spark)
     replay(read_input(spark, tables, "bronze_events"), lambda events: journeys.start_visits(events, lake, gap))
-    return journeys.visits_table(lake).read().drop(*FOLDER_COLUMNS)
+    return lake.visits.read().drop(*FOLDER_COLUMNS)
 
 
 def stream_cart_to_purchase(spark: SparkSession, tables: str, within: int = journeys.CART_WINDOW_SECONDS) -> DataFrame:
     """Every cart with the purchase that followed within the hour, if one did."""
     lake = Lake.temporary(spark)
     replay(read_input(spark, tables, "bronze_events"), lambda events: journeys.start_cart_matches(events, lake, within))
-    return journeys.cart_matches_table(lake).read().drop(*FOLDER_COLUMNS)
+    return lake.cart_matches.read().drop(*FOLDER_COLUMNS)
 
 
 def stream_denied_access_alerts(
@@ -91,4 +91,4 @@ def stream_denied_access_alerts(
         read_input(spark, tables, "access_requests"),
         lambda requests: access_alerts.start_denial_alerts(requests, grants, lake, threshold),
     )
-    return access_alerts.alerts_table(lake).read().drop(*FOLDER_COLUMNS)
+    return lake.denial_alerts.read().drop(*FOLDER_COLUMNS)

@@ -4,9 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -15,6 +17,8 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
+INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()
@@ -96,7 +100,49 @@ GOLD_COMMENTS = {
     "unique_users": "How many different shoppers bought. Does not add up across days or categories.",
 }
 
+BUYER_DAYS = joined(
+    struct(event_date=DATE, category_code=TEXT, user_id=BIGINT, total_revenue=DOUBLE, purchase_count=BIGINT), FOLDER
+)
+
 LANDING_LINES = struct(file_path=TEXT, line_no=BIGINT, line_text=TEXT)
+MALFORMED_LINES = joined(LANDING_LINES, FOLDER)
+FILE_LEDGER = joined(
+    struct(file_path=TEXT, malformed_lines=BIGINT, valid_rows=BIGINT, quarantined_rows=BIGINT), FOLDER
+)
+
+UNIQUE_EVENTS = joined(EVENT_FIELDS, struct(event_date=DATE), FOLDER)
+
+HOURLY_HEALTH = joined(
+    struct(
+        is_timed=BOOLEAN,
+        hour_start=TIMESTAMP,
+        total_records=BIGINT,
+        valid_records=BIGINT,
+        null_user_id=BIGINT,
+        negative_price=BIGINT,
+        data_health_score=DOUBLE,
+        revenue=DOUBLE,
+    ),
+    FOLDER,
+)
+
+VISITS = joined(
+    struct(
+        user_id=BIGINT,
+        visit_start=TIMESTAMP,
+        visit_end=TIMESTAMP,
+        event_count=BIGINT,
+        purchase_count=BIGINT,
+        revenue=DOUBLE,
+    ),
+    FOLDER,
+)
+
+PURCHASE_TIMES = joined(struct(user_id=BIGINT, product_id=BIGINT, second=BIGINT), FOLDER)
+CART_MATCHES = joined(
+    struct(user_id=BIGINT, product_id=BIGINT, carted_at=TIMESTAMP, purchased_at=TIMESTAMP, seconds_to_purchase=BIGINT),
+    FOLDER,
+)
 
 QUALITY_RULES = struct(
     rule_id=BIGINT,
@@ -118,6 +164,18 @@ ACCESS_REQUESTS = struct(
     action_name=TEXT,
     resource_name=TEXT,
 )
+DENIED_REQUESTS = joined(ACCESS_REQUESTS, FOLDER)
+DENIAL_ALERTS = joined(
+    struct(
+        principal_id=BIGINT,
+        hour_start=TIMESTAMP,
+        denied_requests=BIGINT,
+        resource_count=BIGINT,
+        first_at=TIMESTAMP,
+        last_at=TIMESTAMP,
+    ),
+    FOLDER,
+)
 
 LAKE_OBJECTS = struct(object_key=TEXT, size_bytes=BIGINT, modified_at=TIMESTAMP)
 

@@ -6,19 +6,19 @@ Only external tables are made or changed here, so nothing in this module can los
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from assaylake.functions.names import quoted, text_literal
-from assaylake.schemas import TEXT, struct
+from assaylake.schemas import BOOLEAN, INT, TEXT, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.storage import Folder
 
 DICTIONARY = struct(
     column_name=TEXT,
-    column_no=IntegerType(),
+    column_no=INT,
     data_type=TEXT,
-    is_partition=BooleanType(),
-    has_comment=BooleanType(),
+    is_partition=BOOLEAN,
+    has_comment=BOOLEAN,
     column_comment=TEXT,
 )
 

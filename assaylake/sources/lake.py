@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from assaylake import schemas
-from assaylake.schemas import BIGINT, DATE, DOUBLE, FOLDER, TEXT, joined, struct
 from assaylake.sources import catalog
 from assaylake.sources.chunks import ChunkTable
 from assaylake.sources.monthly import MonthlyTable
@@ -17,10 +16,6 @@ from assaylake.sources.versioned import VersionedTable
 
 BRONZE_EVENTS = "bronze/events"
 
-BUYER_DAYS = joined(
-    struct(event_date=DATE, category_code=TEXT, user_id=BIGINT, total_revenue=DOUBLE, purchase_count=BIGINT), FOLDER
-)
-
 
 class Lake:
     """The tables under one root, as ``<layer>/<table>``.
@@ -35,11 +30,11 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, root)
         self.name = name
+
         self.bronze = ChunkTable(self.root / BRONZE_EVENTS, schemas.EVENTS, self.catalog_name("bronze", "events"))
         self.silver = self.table("silver", "events", schemas.EVENTS)
         self.quarantine = self.table("quarantine", "events", schemas.QUARANTINE)
         self.dq_results = self.table("dq_results", "events", schemas.DQ_RESULTS)
-        self.buyer_days = self.table("silver", "buyer_days", BUYER_DAYS)
         gold_columns = schemas.commented(schemas.GOLD, schemas.GOLD_COMMENTS)
         self.gold = self.versioned_table("gold", "daily_revenue_summary", gold_columns, schemas.GOLD_KEY)
         self.layers: dict[str, MonthlyTable | VersionedTable] = {
@@ -50,6 +45,28 @@ class Lake:
             "gold": self.gold,
         }
 
+        # Each delivery's purchases per day, category and buyer, from which late-safe loads recompute Gold.
+        self.buyer_days = self.table("silver", "buyer_days", schemas.BUYER_DAYS)
+
+        # What became of chunks from other systems: the lines that could not be split, and counts per file.
+        self.malformed_lines = self.table("quarantine", "malformed_lines", schemas.MALFORMED_LINES)
+        self.file_ledger = self.table("dq_results", "landed_files", schemas.FILE_LEDGER)
+
+        # The tables of the streams. They are filed by when things happened, not by when they arrived.
+        self.unique_events = self.table("silver", "unique_events", schemas.UNIQUE_EVENTS)
+        self.visits = self.versioned_table("silver", "visits", schemas.VISITS, ["user_id", "visit_start"])
+        self.purchase_times = self.table("silver", "purchase_times", schemas.PURCHASE_TIMES)
+        self.cart_matches = self.versioned_table(
+            "silver", "cart_matches", schemas.CART_MATCHES, ["user_id", "product_id", "carted_at"]
+        )
+        self.hourly_health = self.versioned_table(
+            "dq_results", "hourly_health", schemas.HOURLY_HEALTH, ["is_timed", "hour_start"]
+        )
+        self.denied_requests = self.table("audit", "denied_requests", schemas.DENIED_REQUESTS)
+        self.denial_alerts = self.versioned_table(
+            "audit", "denial_alerts", schemas.DENIAL_ALERTS, ["principal_id", "hour_start"]
+        )
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in shared scratch space, which lasts as long as the application."""
@@ -60,6 +77,11 @@ class Lake:
         """The same lake as a new job would find it."""
         return Lake(self.spark, self.root.path, self.name)
 
+    def derived_tables_naming_users(self) -> list[MonthlyTable]:
+        """The tables that hold user ids besides the events in Bronze, Silver and Quarantine."""
+        versions = [self.visits.versions, self.cart_matches.versions]
+        return [self.buyer_days, self.unique_events, self.purchase_times, *versions]
+
     def catalog_name(self, layer: str, table: str) -> str:
         return f"{self.name}_{layer}.{table}"
 

@@ -27,6 +27,11 @@ FILES = joined(struct(path=TEXT, size_bytes=BIGINT), FOLDER)
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def as_read(rows: DataFrame) -> DataFrame:
+    """Leave rows in the tasks that read them, so that the files keep their sizes without a shuffle."""
+    return rows
+
+
 def well_sized(rows: DataFrame) -> DataFrame:
     """Lay rows out so that a small month is one file, while adaptive execution splits a large one."""
     return rows.hint("rebalance", *FOLDER_COLUMNS)

@@ -6,35 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.functions.events import utc_date
 from assaylake.functions.months import Month, filed_under
 from assaylake.operators import access
-from assaylake.schemas import ACCESS_REQUESTS, BIGINT, FOLDER, TIMESTAMP, joined, struct
+from assaylake.schemas import ACCESS_REQUESTS
 from assaylake.sources.lake import Lake
-from assaylake.sources.monthly import MonthlyTable, well_sized
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.monthly import well_sized
 from assaylake.streaming.runner import Batch, start_stream
 
 ALERT_THRESHOLD = 3
 
-ALERTS = joined(
-    struct(
-        principal_id=BIGINT,
-        hour_start=TIMESTAMP,
-        denied_requests=BIGINT,
-        resource_count=BIGINT,
-        first_at=TIMESTAMP,
-        last_at=TIMESTAMP,
-    ),
-    FOLDER,
-)
-
-
-def denials_table(lake: Lake) -> MonthlyTable:
-    """The denied requests as they were delivered, repeats included: the evidence behind the alerts."""
-    return lake.table("audit", "denied_requests", joined(ACCESS_REQUESTS, FOLDER))
-
-
-def alerts_table(lake: Lake) -> VersionedTable:
-    return lake.versioned_table("audit", "denial_alerts", ALERTS, ["principal_id", "hour_start"])
-
 
 def start_denial_alerts(
     requests: DataFrame, grants: DataFrame, lake: Lake, threshold: int = ALERT_THRESHOLD, every: str | None = None
@@ -44,7 +22,7 @@ def start_denial_alerts(
     Each batch stores its denials, and the hours that they fall in are counted afresh from all that
     is stored. Counting distinct ids makes repeated deliveries and repeated batches harmless.
     """
-    denials, alerts = denials_table(lake), alerts_table(lake)
+    denials, alerts = lake.denied_requests, lake.denial_alerts
 
     def write(batch: Batch) -> None:
         denied = access.denied_requests(batch.rows.where("principal_id IS NOT NULL"), grants)

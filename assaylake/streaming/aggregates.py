@@ -3,35 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from assaylake.functions.events import SECONDS_PER_HOUR, event_second, time_slot, total, utc_date
 from assaylake.functions.months import filed_under, folder_of
 from assaylake.operators.revenue import dated_purchases
 from assaylake.operators.rules import meets_all, valid_rows
 from assaylake.plans.gold_loads import create_gold
-from assaylake.schemas import BIGINT, DOUBLE, FOLDER, GOLD_KEY, TIMESTAMP, joined, struct
+from assaylake.schemas import FOLDER_COLUMNS, GOLD_KEY, HOURLY_HEALTH
 from assaylake.sources.lake import Lake
-from assaylake.sources.versioned import VersionedTable
 from assaylake.streaming.runner import start_stream, state_settings, upsert_batches
 
 # The state is one row per hour, whatever the volume, and tasks add up their rows before they send them.
 _HOUR_PARTITIONS = 2
 
-_HOURS = joined(
-    struct(
-        is_timed=BooleanType(),
-        hour_start=TIMESTAMP,
-        total_records=BIGINT,
-        valid_records=BIGINT,
-        null_user_id=BIGINT,
-        negative_price=BIGINT,
-        data_health_score=DOUBLE,
-        revenue=DOUBLE,
-    ),
-    FOLDER,
-)
-
 
 def start_gold_upsert(
     events: DataFrame, lake: Lake, every: str | None = None, state_partitions: int | None = None
@@ -58,13 +42,11 @@ def start_gold_upsert(
     return start_stream(totals, lake, "gold_upsert", upsert_batches(create_gold(lake)), every, "update", settings)
 
 
-def _hours(lake: Lake) -> VersionedTable:
-    """Rows without a readable time are counted in one row of their own, which is not ``is_timed``."""
-    return lake.versioned_table("dq_results", "hourly_health", _HOURS, ["is_timed", "hour_start"])
-
-
 def start_hourly_health(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep the volume, faults, health score and purchase revenue of every UTC event hour current."""
+    """Keep the volume, faults, health score and purchase revenue of every UTC event hour current.
+
+    Rows without a readable time are counted in one row of their own, which is not ``is_timed``.
+    """
     is_valid = meets_all()
     hours = (
         events.withColumn("second", event_second())
@@ -86,17 +68,17 @@ def start_hourly_health(events: DataFrame, lake: Lake, every: str | None = None)
             }
         )
         .transform(filed_under, utc_date("hour_second"))
-        .select(*_HOURS.names)
+        .select(*HOURLY_HEALTH.names)
     )
     settings = state_settings(lake.spark, _HOUR_PARTITIONS)
-    return start_stream(hours, lake, "hourly_health", upsert_batches(_hours(lake)), every, "update", settings)
+    return start_stream(hours, lake, "hourly_health", upsert_batches(lake.hourly_health), every, "update", settings)
 
 
 def hourly_health(lake: Lake) -> DataFrame:
     """The stored figures of every hour with an event."""
-    return _hours(lake).read().where("is_timed").drop("is_timed", *FOLDER.names)
+    return lake.hourly_health.read().where("is_timed").drop("is_timed", *FOLDER_COLUMNS)
 
 
 def untimed_rows(lake: Lake) -> int:
     """How many rows belong to no hour, because their time is not a real instant."""
-    return _hours(lake).read().where("NOT is_timed").agg(total("total_records")).first()[0]
+    return lake.hourly_health.read().where("NOT is_timed").agg(total("total_records")).first()[0]

@@ -7,28 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.functions.events import event_date
 from assaylake.functions.months import Month, folder_of, on_days
 from assaylake.operators.rules import valid_rows
-from assaylake.schemas import DATE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER, FOLDER_COLUMNS, joined, struct
+from assaylake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS, UNIQUE_EVENTS
 from assaylake.sources.lake import Lake
-from assaylake.sources.monthly import MonthlyTable
 from assaylake.streaming.runner import Batch, start_stream
 
-UNIQUE_EVENTS = joined(EVENT_FIELDS, struct(event_date=DATE), FOLDER)
-
-
-def unique_events(lake: Lake) -> MonthlyTable:
-    """Each valid event once, filed under its own date, so that all of its copies look in one place."""
-    return lake.table("silver", "unique_events", UNIQUE_EVENTS)
-
 
 def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append each valid event that the table does not hold yet.
+    """Append each valid event that the table does not hold yet, under the event's own date.
 
     The table itself is the memory of what was seen, so there is no second copy of all events in a
     state store, and a batch that is repeated or was half written adds only what is missing. Only
     the batch's own days are read from it. Hashes narrow those to the likely copies, without a
     shuffle if the batch is small, and the values themselves then decide.
     """
-    table = unique_events(lake)
+    table = lake.unique_events
     fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
 
     def write(batch: Batch) -> None:

@@ -10,47 +10,26 @@ from assaylake.functions.events import SECONDS_PER_DAY, utc_date
 from assaylake.functions.months import filed_under
 from assaylake.operators import journeys, merge
 from assaylake.operators.rules import valid_rows
-from assaylake.schemas import BIGINT, DOUBLE, FOLDER, FOLDER_COLUMNS, TIMESTAMP, joined, struct
+from assaylake.schemas import FOLDER_COLUMNS
 from assaylake.sources.lake import Lake
-from assaylake.sources.monthly import MonthlyTable, well_sized
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.monthly import well_sized
 from assaylake.streaming.runner import Batch, start_stream
 
 VISIT_GAP_SECONDS = 1_800
 CART_WINDOW_SECONDS = 3_600
 
-VISITS = joined(
-    struct(
-        user_id=BIGINT,
-        visit_start=TIMESTAMP,
-        visit_end=TIMESTAMP,
-        event_count=BIGINT,
-        purchase_count=BIGINT,
-        revenue=DOUBLE,
-    ),
-    FOLDER,
-)
-CART_MATCHES = joined(
-    struct(user_id=BIGINT, product_id=BIGINT, carted_at=TIMESTAMP, purchased_at=TIMESTAMP, seconds_to_purchase=BIGINT),
-    FOLDER,
-)
-_PURCHASE_TIMES = joined(struct(user_id=BIGINT, product_id=BIGINT, second=BIGINT), FOLDER)
 _USER_PRODUCT = ["user_id", "product_id"]
 
 
-def visits_table(lake: Lake) -> VersionedTable:
-    """Visits, filed under the month in which they end, which is where a new event can extend them."""
-    return lake.versioned_table("silver", "visits", VISITS, ["user_id", "visit_start"])
-
-
 def start_visits(
     events: DataFrame, lake: Lake, gap: int = VISIT_GAP_SECONDS, every: str | None = None
 ) -> StreamingQuery:
     """Cut each user's events into visits wherever more than ``gap`` seconds pass without one.
 
     A batch is joined with its users' stored visits, so a late event can extend one or fuse two.
+    Visits are filed under the month in which they end, so those that ended earlier are not read.
     """
-    table = visits_table(lake)
+    table = lake.visits
 
     def write(batch: Batch) -> None:
         if batch.is_in(table):
@@ -77,25 +56,16 @@ def start_visits(
     return start_stream(timed, lake, "visits", write, every)
 
 
-def cart_matches_table(lake: Lake) -> VersionedTable:
-    """Every cart with its first following purchase, if any, filed under the cart's month."""
-    return lake.versioned_table("silver", "cart_matches", CART_MATCHES, [*_USER_PRODUCT, "carted_at"])
-
-
-def purchase_times_table(lake: Lake) -> MonthlyTable:
-    """The purchases seen so far, for the carts that arrive after them."""
-    return lake.table("silver", "purchase_times", _PURCHASE_TIMES)
-
-
 def start_cart_matches(
     events: DataFrame, lake: Lake, within: int = CART_WINDOW_SECONDS, every: str | None = None
 ) -> StreamingQuery:
     """Match each cart to the first purchase of its user and product up to ``within`` seconds later.
 
-    A cart is stored at once, unmatched if need be, and updated when a purchase turns up. Neither
-    step minds a repeated row, so a repeated batch changes nothing.
+    A cart is stored at once, unmatched if need be, and updated when a purchase turns up. Purchases
+    are stored for the carts that arrive after them. Neither step minds a repeated row, so a
+    repeated batch changes no match.
     """
-    table, purchase_times = cart_matches_table(lake), purchase_times_table(lake)
+    table, purchase_times = lake.cart_matches, lake.purchase_times
 
     def write(batch: Batch) -> None:
         arrived, span = batch.scratch.keep_and_measure(batch.rows.distinct(), first="min(second)", last="max(second)")

@@ -11,16 +11,12 @@ from assaylake.operators import csv_lines, quality
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule, meets_all
 from assaylake.plans import ingest
-from assaylake.schemas import BIGINT, EVENTS, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
+from assaylake.schemas import EVENTS, FOLDER_COLUMNS
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
 from assaylake.sources.lines import stream_lines
-from assaylake.sources.monthly import MonthlyTable, well_sized
+from assaylake.sources.monthly import well_sized
 from assaylake.streaming.runner import Batch, start_stream
 
-FILE_LEDGER = joined(
-    struct(file_path=TEXT, malformed_lines=BIGINT, valid_rows=BIGINT, quarantined_rows=BIGINT), FOLDER
-)
-
 
 def append_checked(lake: Lake, events: DataFrame, token: str, rules: Sequence[Rule] = STANDARD_RULES) -> None:
     """Add events to Silver or Quarantine, and their rule report, once per ``token``."""
@@ -45,11 +41,6 @@ def start_quality_gate(
     )
 
 
-def file_ledger(lake: Lake) -> MonthlyTable:
-    """One row per ingested chunk, with what became of its lines."""
-    return lake.table("dq_results", "landed_files", FILE_LEDGER)
-
-
 def start_file_ingest(
     lake: Lake,
     files_per_batch: int = 1_000,
@@ -57,7 +48,10 @@ def start_file_ingest(
     every: str | None = None,
     line_break: str | None = None,
 ) -> StreamingQuery:
-    """Watch Bronze for new chunks, and take each one through the quality split exactly once."""
+    """Watch Bronze for new chunks, and take each one through the quality split exactly once.
+
+    A file's row in the ledger is written last, so it means that all of its lines are stored.
+    """
 
     def write(batch: Batch) -> None:
         lines = batch.scratch.keep(csv_lines.bind_events(batch.rows))
@@ -71,8 +65,8 @@ def start_file_ingest(
         run_together(
             lake.spark,
             lambda: append_checked(lake, events, batch.token, rules),
-            lambda: ingest.malformed_table(lake).append_once(ingest.malformed_lines(lines), batch.token),
+            lambda: lake.malformed_lines.append_once(ingest.malformed_lines(lines), batch.token),
         )
-        file_ledger(lake).append_once(well_sized(entries), batch.token)
+        lake.file_ledger.append_once(well_sized(entries), batch.token)
 
     return start_stream(stream_lines(lake, files_per_batch, line_break), lake, "file_ingest", write, every)

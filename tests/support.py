@@ -11,6 +11,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.functions.months import Month
@@ -119,6 +120,12 @@ def data_files(folder: Folder | Path) -> dict[str, int]:
     }
 
 
+def users_in_any_file(folder: Folder) -> set:
+    """The user ids in every Parquet file under a local folder, hidden ones included."""
+    files = (path for path in Path(str(folder)).rglob("*.parquet") if "user_id" in pq.read_schema(path).names)
+    return {user for path in files for user in pq.ParquetFile(path).read()["user_id"].to_pylist()}
+
+
 def write_chunk(lake: Lake, month: Month, name: str, *lines: str, line_break: str = "\n") -> Path:
     """Land a gzip CSV chunk as another system would."""
     path = Path(str(lake.bronze.folder / month.folder)) / f"{name}.csv.gz"

@@ -85,7 +85,7 @@ def test_malformed_lines_are_kept_with_their_text(lake):
     for _ in range(2):
         read = ingest.read_landed_events(lake)
     assert rows_of(read.where("NOT malformed"), "line_no", "user_id", "extras") == [(2, 7, ["coupon=A,1"])]
-    stored = ingest.malformed_table(lake).read()
+    stored = lake.malformed_lines.read()
     assert rows_of(stored, "line_no", "line_text") == [(3, '8,"open'), (4, "user_id,coupon"), (5, "9")]
 
 

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,19 +21,17 @@ from tests.support import (
     events,
     rows_of,
     stopping,
+    users_in_any_file,
 )
 
 
-def users_in_any_file(folder) -> set:
-    files = (path for path in Path(str(folder)).rglob("*.parquet") if "user_id" in pq.read_schema(path).names)
-    return {user for path in files for user in pq.ParquetFile(path).read()["user_id"].to_pylist()}
-
-
 def requests_of(spark, *users):
     return events(spark, *(event(user_id=user) for user in users)).select("user_id")
 
 
-def test_erasure_leaves_no_trace_and_touches_no_other_month(spark, lake):
+@pytest.mark.parametrize("broadcast_users", [0, 100])
+def test_erasure_leaves_no_trace_and_touches_no_other_month(spark, lake, monkeypatch, broadcast_users):
+    monkeypatch.setattr(maintenance, "BROADCAST_USERS", broadcast_users)
     bronze = events(
         spark,
         event(month="09", user_id=2),

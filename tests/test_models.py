@@ -28,7 +28,6 @@ def large_tables(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
-
 def test_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_tables):
     result = rows_of(models.daily_revenue_forecast(spark, large_tables))
     by_day = "SELECT split_part(category_code, '.', 1), event_date, sum(price) FROM purchases GROUP BY ALL"

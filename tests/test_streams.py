@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from assaylake.operators import access
-from assaylake.plans import ingest, quality_job
+from assaylake.operators.rules import EVENT_TYPES
+from assaylake.plans import maintenance, quality_job
 from assaylake.queries.plain_sql import plain_sql
 from assaylake.schemas import EVENT_COLUMNS, EVENTS
 from assaylake.sources.files import file_stream
@@ -27,6 +28,7 @@ from tests.support import (
     instant,
     rows_of,
     stopping,
+    users_in_any_file,
     write_chunk,
 )
 
@@ -40,15 +42,11 @@ COMMIT_STOPS = [(VersionedTable, "commit", False), (VersionedTable, "commit", Tr
 JOBS = {
     "stream_gold_upsert": (aggregates.start_gold_upsert, lambda lake: lake.gold.read(), COMMIT_STOPS),
     "stream_hourly_health": (aggregates.start_hourly_health, aggregates.hourly_health, COMMIT_STOPS[1:]),
-    "stream_user_visits": (journeys.start_visits, lambda lake: stored(journeys.visits_table(lake)), COMMIT_STOPS),
-    "stream_cart_to_purchase": (
-        journeys.start_cart_matches,
-        lambda lake: stored(journeys.cart_matches_table(lake)),
-        COMMIT_STOPS,
-    ),
+    "stream_user_visits": (journeys.start_visits, lambda lake: stored(lake.visits), COMMIT_STOPS),
+    "stream_cart_to_purchase": (journeys.start_cart_matches, lambda lake: stored(lake.cart_matches), COMMIT_STOPS),
     "stream_deduplicate_events": (
         deduplicate.start_deduplication,
-        lambda lake: deduplicate.unique_events(lake).read().select(*EVENT_COLUMNS),
+        lambda lake: lake.unique_events.read().select(*EVENT_COLUMNS),
         [(MonthlyTable, "append", True)],
     ),
 }
@@ -88,7 +86,7 @@ def test_denial_alerts_survive_stops(spark, lake, inbox, odd_tables):
         COMMIT_STOPS,
     )
     expected = plain_sql("streams", "stream_denied_access_alerts")
-    assert_matches_sql(stored(access_alerts.alerts_table(lake)), odd_tables, expected)
+    assert_matches_sql(stored(lake.denial_alerts), odd_tables, expected)
 
 
 @pytest.mark.parametrize("moves", [2, 9, 20])
@@ -115,10 +113,10 @@ def test_each_landed_file_is_ingested_once_however_old_it_is(lake):
     os.utime(write_chunk(lake, SEPTEMBER, "late", header, good), (1e9, 1e9))
     quality_gate.start_file_ingest(lake.reopened()).awaitTermination()
     counts = ("month", "malformed_lines", "valid_rows", "quarantined_rows")
-    assert rows_of(quality_gate.file_ledger(lake).read(), *counts) == [("09", 0, 1, 0), ("10", 1, 1, 1)]
+    assert rows_of(lake.file_ledger.read(), *counts) == [("09", 0, 1, 0), ("10", 1, 1, 1)]
     assert rows_of(lake.silver.read(), "month", "extras") == [("09", ["coupon=SAVE"]), ("10", ["coupon=SAVE"])]
     assert rows_of(lake.quarantine.read(), "dq_failed_rules") == [("[user_id_complete]",)]
-    assert rows_of(ingest.malformed_table(lake).read(), "line_no", "line_text") == [(4, "cut")]
+    assert rows_of(lake.malformed_lines.read(), "line_no", "line_text") == [(4, "cut")]
 
 
 def feed(spark, inbox, lake, start, *rows):
@@ -129,9 +127,9 @@ def feed(spark, inbox, lake, start, *rows):
 def test_a_late_event_fuses_two_visits_across_months(spark, lake, inbox):
     apart = [event(event_time=at("09-30", "23:30:00")), event(event_time=at("10-01", "00:30:00"), event_type="view")]
     feed(spark, inbox, lake, journeys.start_visits, *apart)
-    assert journeys.visits_table(lake).read().count() == 2
+    assert lake.visits.read().count() == 2
     feed(spark, inbox, lake, journeys.start_visits, event(event_time=at("10-01", "00:00:00")))
-    assert rows_of(journeys.visits_table(lake).read()) == [
+    assert rows_of(lake.visits.read()) == [
         (7, instant("2024-09-30 23:30"), instant("2024-10-01 00:30"), 3, 2, 20.0, "2024", "10")
     ]
 
@@ -139,7 +137,7 @@ def test_a_late_event_fuses_two_visits_across_months(spark, lake, inbox):
 def test_a_cart_meets_purchases_from_earlier_and_later_batches(spark, lake, inbox):
     def waits(*rows):
         feed(spark, inbox, lake, journeys.start_cart_matches, *rows)
-        return rows_of(journeys.cart_matches_table(lake).read(), "seconds_to_purchase")
+        return rows_of(lake.cart_matches.read(), "seconds_to_purchase")
 
     assert waits(event(event_time=at("10-01", "00:30:00"))) == []
     assert waits(event(event_time=at("09-30", "23:30:00"), event_type="cart")) == [(3600,)]
@@ -160,3 +158,12 @@ def test_rows_without_a_time_are_counted(spark, lake, inbox):
     feed(spark, inbox, lake, aggregates.start_hourly_health, epoch, event(event_time=None), event(event_time="n/a"))
     assert aggregates.untimed_rows(lake) == 2
     assert rows_of(aggregates.hourly_health(lake), "hour_start", "total_records") == [(instant("1970-01-01"), 1)]
+
+
+def test_erasure_reaches_the_tables_of_the_streams(spark, lake, inbox):
+    deliver(inbox, events(spark, *(event(user_id=user, event_type=kind) for user in (1, 2) for kind in EVENT_TYPES)))
+    for start in (journeys.start_visits, journeys.start_cart_matches, deduplicate.start_deduplication):
+        start(file_stream(inbox, EVENTS, 1), lake).awaitTermination()
+    maintenance.erase_users(lake, events(spark, event(user_id=1)))
+    assert users_in_any_file(lake.root) == {2}
+    assert rows_of(lake.visits.read(), "user_id", "event_count") == [(2, 4)]
