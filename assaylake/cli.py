@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import schemas
 from assaylake.functions.months import Month
-from assaylake.operators import access, reconciliation, revenue, rule_sets
+from assaylake.operators import access, inventory, reconciliation, revenue, rule_sets
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule
 from assaylake.plans import crawl, end_to_end, gold_loads, maintenance, publishing, quality_job, views
@@ -17,7 +17,7 @@ from assaylake.queries.directory import all_queries
 from assaylake.session import build_session
 from assaylake.sources import catalog
 from assaylake.sources.chunks import CHUNK_ROWS
-from assaylake.sources.files import file_stream
+from assaylake.sources.files import file_stream, list_files
 from assaylake.sources.frames import small_frame
 from assaylake.sources.inputs import read_parquet
 from assaylake.sources.lake import Lake
@@ -169,6 +169,18 @@ def dictionary(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog.data_dictionary(spark, lake.gold.versions.name)
 
 
+@command(*_LAKE)
+def footprint(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report the files and bytes of every partition against the scan caps."""
+    return inventory.partition_footprint(list_files(_lake(spark, args).root))
+
+
+@command(*_LAKE)
+def pending(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the months of Bronze that are unchecked, or were landed again since their check."""
+    return inventory.months_to_check(list_files(_lake(spark, args).root)).where("status <> 'current'")
+
+
 @command(*_LAKE, "statement")
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the lake's tables and views, and run a statement."""

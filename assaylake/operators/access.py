@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import text_literal
 from assaylake.functions.events import total
-from assaylake.functions.names import text_literal
 from assaylake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from assaylake.functions.columns import quoted, text_literal, where_present
 from assaylake.functions.csv_text import fields_of, parsed
-from assaylake.functions.names import quoted, text_literal
 from assaylake.schemas import BIGINT, DOUBLE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS
 
 
@@ -64,7 +64,7 @@ def discover_columns(lines: DataFrame) -> DataFrame:
                         ELSE 'string' END AS data_type"""
     return (
         split_lines(lines)
-        .selectExpr(*FOLDER_COLUMNS, "line_no", "names", "fields", "posexplode(names) AS (position, column_name)")
+        .selectExpr("*", "posexplode_outer(names) AS (position, column_name)")
         .where("array_position(names, column_name) = position + 1")
         .withColumn("value", F.expr("nullif(get(fields, position), '')"))
         .groupBy(*FOLDER_COLUMNS, "column_name")
@@ -82,5 +82,5 @@ def discover_columns(lines: DataFrame) -> DataFrame:
 def conform_lines(lines: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
     """The well-formed lines as rows of ``columns``, each given as its header name and its type."""
     aliases = {f"_column_{number}": column for number, column in enumerate(columns.values())}
-    bound = _bind(split_lines(lines).where("fields IS NOT NULL"), aliases)
+    bound = _bind(where_present(split_lines(lines), "fields", F.col("fields")), aliases)
     return bound.select(*aliases, *FOLDER_COLUMNS).toDF(*columns, *FOLDER_COLUMNS)

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import quoted
 from assaylake.functions.events import event_date, total
 from assaylake.functions.months import in_months, month_label, months_in
-from assaylake.functions.names import quoted
 from assaylake.operators.rules import meets_all
 from assaylake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import where_present
 from assaylake.functions.events import event_second, time_slot, total, utc_date
 from assaylake.operators.hot_keys import look_up
 
@@ -12,8 +13,7 @@ TRAIL = ["user_session", "product_id"]
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The events whose time is a real instant, with that instant as ``second``, counted from 1970."""
-    # Spark would copy a plain column's expression into the filter, and so parse every time twice.
-    return events.withColumn("second", F.explode(F.array(event_second()))).where("second IS NOT NULL")
+    return where_present(events, "second", event_second())
 
 
 def conversion_funnel(silver: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
+from assaylake.functions.columns import quoted, text_literal
 from assaylake.functions.events import is_finite
 from assaylake.functions.months import Month, in_months, rows_per_month
-from assaylake.functions.names import quoted, text_literal
 from assaylake.operators.quality import verdict
 from assaylake.schemas import BIGINT, BOOLEAN, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
 from assaylake.sources.frames import small_frame

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.names import column
+from assaylake.functions.columns import column
 
 EVENT_TYPES = ("view", "cart", "purchase", "remove_from_cart")
 

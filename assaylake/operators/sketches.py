@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import quoted, text_literal
 from assaylake.functions.events import category_or_unknown
 from assaylake.functions.months import month_label
-from assaylake.functions.names import quoted, text_literal
 from assaylake.schemas import FOLDER_COLUMNS, GOLD_KEY
 
 # 2**14 registers take at most 16 KB, and have a standard error of 0.8%.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
+from assaylake.functions.columns import quoted
 from assaylake.functions.months import Month, in_months, months_in, rows_per_month
-from assaylake.functions.names import quoted
 from assaylake.operators.repair import repair_events
 from assaylake.operators.rules import STANDARD_RULES, Rule
 from assaylake.schemas import BIGINT, EVENTS, FOLDER, FOLDER_COLUMNS, QUARANTINE, joined, struct

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from assaylake.functions.columns import quoted
 from assaylake.functions.months import folder_of
-from assaylake.functions.names import quoted
 from assaylake.operators import products, revenue, sketches
 from assaylake.schemas import SENSITIVE_COLUMNS
 from assaylake.sources.lake import Lake

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from assaylake.functions.names import quoted, text_literal
+from assaylake.functions.columns import quoted, text_literal
 from assaylake.schemas import BOOLEAN, INT, TEXT, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.storage import Folder

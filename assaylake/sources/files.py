@@ -1,14 +1,26 @@
-"""A folder of arriving files as a stream."""
+"""A folder's files: as a listing, and as a stream of the rows that arrive in it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assaylake.schemas import LAKE_OBJECTS
+from assaylake.sources.frames import empty_frame
 from assaylake.sources.storage import Folder
 
 # Spark ignores files that are a week older than the newest one. No late file may be lost here.
 _ANY_AGE = "36500d"
 
 
+def list_files(folder: Folder) -> DataFrame:
+    """The files that Spark would read under a folder, with keys relative to it. Their content is not read."""
+    if not folder.exists():
+        return empty_frame(folder.spark, LAKE_OBJECTS)
+    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+    key = F.substr("path", F.lit(len(folder.qualified()) + 2))
+    return files.select(key, "length", "modificationTime").toDF(*LAKE_OBJECTS.names)
+
+
 def file_stream(
     inbox: Folder, schema: StructType, files_per_batch: int, file_format: str = "parquet", **options: str
 ) -> DataFrame:

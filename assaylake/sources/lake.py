@@ -93,7 +93,7 @@ class Lake:
         return MonthlyTable(self.root / layer / table, schema, self.catalog_name(layer, table))
 
     def versioned_table(self, layer: str, table: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.root / layer / table, schema, keys, self.catalog_name(layer, table))
+        return VersionedTable(self.root / layer, table, schema, keys, self.catalog_name(layer, table))
 
     def stream_checkpoint(self, stream: str) -> Folder:
         """Where a stream that writes to this lake keeps its progress and state."""

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from assaylake.functions.months import Month, in_months, rows_per_month
-from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, commented, joined, struct
+from assaylake.schemas import FOLDER, FOLDER_COLUMNS, commented, joined
 from assaylake.sources import catalog
+from assaylake.sources.files import list_files
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.storage import Folder, Journal
 
 log = logging.getLogger(__name__)
 
-FILES = joined(struct(path=TEXT, size_bytes=BIGINT), FOLDER)
-
 # How rows are spread over tasks, and so over files, when they are written.
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -106,20 +105,10 @@ class MonthlyTable:
         return self._scan(months)
 
     def files(self) -> DataFrame:
-        """The data files with their sizes and months. Their content is not read."""
-        if not self.folder.exists():
-            return empty_frame(self.spark, FILES)
-        return (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(self.folder.path)
-            .select(
-                "path",
-                F.col("length").alias("size_bytes"),
-                F.regexp_extract("path", "/year=([0-9]+)/month=[0-9]+/[^/]+$", 1).alias("year"),
-                F.regexp_extract("path", "/month=([0-9]+)/[^/]+$", 1).alias("month"),
-            )
-        )
+        """The data files with their sizes and months."""
+        parts = {"year": "^year=([0-9]+)/", "month": "/month=([0-9]+)/"}
+        folder = {name: F.regexp_extract("object_key", pattern, 1) for name, pattern in parts.items()}
+        return list_files(self.folder).withColumns(folder)
 
     def append(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
         self._prepare_for(rows)

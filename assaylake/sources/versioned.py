@@ -1,9 +1,9 @@
 """A keyed table whose earlier states stay readable, built from two ordinary tables.
 
-``versions`` is append-only. Each load adds just the rows that it inserts, updates or deletes,
-stamped with the load's id. ``snapshots`` has one entry per load that completed, and that entry is
-written last. A read joins the two and keeps each key's newest version, so the rows of a load
-that stopped half-way are never seen.
+``<table>_versions`` is append-only. Each load adds just the rows that it inserts, updates or
+deletes, stamped with the load's id. ``<table>_snapshots`` has one entry per load that completed,
+and that entry is written last. A read joins the two and keeps each key's newest version, so the
+rows of a load that stopped half-way are never seen.
 """
 
 import uuid
@@ -68,16 +68,16 @@ class VersionedTable:
     One job writes at a time. A second one that started from the same snapshot fails at its commit.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], name: str | None = None):
-        self.spark = folder.spark
+    def __init__(self, layer: Folder, table: str, schema: StructType, keys: Sequence[str], name: str | None = None):
+        self.spark = layer.spark
         self.name = name
         self.keys = list(keys)
         self.columns = schema.names
         self.values = [column for column in schema.names if column not in (*keys, *FOLDER_COLUMNS)]
         stored = joined(schema[: -len(FOLDER)], struct(_load_id=TEXT, _change=TEXT), FOLDER)
-        self.versions = MonthlyTable(folder / "versions", stored, name and f"{name}_versions")
-        self._snapshots = Journal(folder / "snapshots")
-        self._expiries = Journal(folder / "expiries")
+        self.versions = MonthlyTable(layer / f"{table}_versions", stored, name and f"{name}_versions")
+        self._snapshots = Journal(layer / f"{table}_snapshots")
+        self._expiries = Journal(self._snapshots.folder / "_expiries")
         self._identity = [*FOLDER_COLUMNS, *self.keys]
 
     def create(self) -> None:

@@ -11,33 +11,21 @@ from assaylake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS, UNIQUE_EVENTS
 from assaylake.sources.lake import Lake
 from assaylake.streaming.runner import Batch, start_stream
 
+# The largest batch whose row hashes are sent to every executor, about 100 MB as a hash table.
+BROADCAST_ROWS = 2_000_000
+
 
 def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each valid event that the table does not hold yet, under the event's own date.
 
     The table itself is the memory of what was seen, so there is no second copy of all events in a
-    state store, and a batch that is repeated or was half written adds only what is missing. Only
-    the batch's own days are read from it. Hashes narrow those to the likely copies, without a
-    shuffle if the batch is small, and the values themselves then decide.
+    state store, and a batch that is repeated or was half written adds only what is missing.
     """
-    table = lake.unique_events
-    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
 
     def write(batch: Batch) -> None:
-        arrived, found = batch.scratch.keep_and_measure(
-            batch.rows.select(fingerprint, "event_date", *FOLDER_COLUMNS).distinct(),
-            months="collect_set(concat(year, '-', month))",
-            days="collect_set(CAST(event_date AS STRING))",
-        )
-        seen = (
-            table.read(map(Month.parse, found.months))
-            .where(on_days(found.days) | F.col("event_date").isNull())
-            .select("*", fingerprint)
-            .join(arrived, "fingerprint", "left_semi")
-        )
-        table.append(
+        lake.unique_events.append(
             batch.rows.selectExpr(*UNIQUE_EVENTS.names, "false AS stored")
-            .union(seen.selectExpr(*UNIQUE_EVENTS.names, "true"))
+            .union(_possible_copies(batch.rows, lake).selectExpr(*UNIQUE_EVENTS.names, "true"))
             .groupBy(*UNIQUE_EVENTS.names)
             .agg(F.expr("bool_or(stored) AS stored"))
             .where("NOT stored")
@@ -46,3 +34,22 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
 
     dated = valid_rows(events).select(*EVENT_COLUMNS, event_date().alias("event_date"))
     return start_stream(dated.withColumns(folder_of("event_date")), lake, "deduplicate", write, every)
+
+
+def _possible_copies(arrived: DataFrame, lake: Lake) -> DataFrame:
+    """The stored events of the batch's own days.
+
+    A few late rows can touch many full days. For a small batch, hashes therefore narrow those days
+    down in the scan, so that its shuffle stays as small as the batch.
+    """
+    table = lake.unique_events
+    if not table.months():
+        return table.read([])
+    days = arrived.groupBy(*FOLDER_COLUMNS, "event_date").agg(F.expr("count(*) AS events"))
+    days = days.selectExpr(*FOLDER_COLUMNS, "CAST(event_date AS STRING) AS day", "events").collect()
+    stored = table.read(Month(row.year, row.month) for row in days)
+    stored = stored.where(on_days(row.day for row in days if row.day) | F.col("event_date").isNull())
+    if sum(row.events for row in days) > BROADCAST_ROWS:
+        return stored
+    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
+    return stored.select("*", fingerprint).join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")

@@ -40,7 +40,7 @@ def start_visits(
             return
 
         def changes_to(visits: DataFrame) -> DataFrame:
-            within_reach = visits.where(_filed_from(span.earliest - gap)).join(arrived, "user_id", "left_semi")
+            within_reach = _visits_near(visits.where(_filed_from(span.earliest - gap)), arrived, gap)
             stored = within_reach.withColumns(
                 {"first_second": F.unix_seconds("visit_start"), "last_second": F.unix_seconds("visit_end")}
             )
@@ -56,6 +56,20 @@ def start_visits(
     return start_stream(timed, lake, "visits", write, every)
 
 
+def _visits_near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
+    """The visits that come within ``gap`` of the time that their user's new fragments span.
+
+    The first join is on the key alone, so Spark applies it before it sorts out the table's versions.
+    """
+    reach = fragments.groupBy(F.expr("user_id AS reaching_user")).agg(
+        F.expr(f"min(first_second) - {gap} AS reach_from"), F.expr(f"max(last_second) + {gap} AS reach_to")
+    )
+    same_user = "user_id = reaching_user"
+    overlaps = "unix_seconds(visit_end) >= reach_from AND unix_seconds(visit_start) <= reach_to"
+    of_users = visits.join(reach, F.expr(same_user), "left_semi")
+    return of_users.join(reach, F.expr(f"{same_user} AND {overlaps}"), "left_semi")
+
+
 def start_cart_matches(
     events: DataFrame, lake: Lake, within: int = CART_WINDOW_SECONDS, every: str | None = None
 ) -> StreamingQuery:

@@ -44,6 +44,7 @@ def test_one_command_runs_the_whole_lake(spark, lake, run, source):
 def test_the_jobs_one_at_a_time(spark, lake, run, source, tmp_path):
     run("land", "--source", source, "--chunk-rows", "2")
     assert rows_of(run("check", "--months", "2024-10", "--run-id", "r1"), "valid_records") == [(2,)]
+    assert rows_of(run("pending"), "month", "status") == [("09", "unchecked")]
     assert rows_of(run("check", "--run-id", "r1"), "month") == [("09",)]
     assert rows_of(run("reconcile")) == [("2024", "09", 1, 1, 0, 0), ("2024", "10", 3, 3, 0, 0)]
     assert rows_of(run("load-gold"), "source") == [("2024-09",), ("2024-10",)]
@@ -57,7 +58,8 @@ def test_the_jobs_one_at_a_time(spark, lake, run, source, tmp_path):
     events(spark, event(user_id=8)).write.parquet(str(tmp_path / "requests"))
     assert rows_of(run("erase", "--requests", str(tmp_path / "requests"))) == [("2024", "10", 1, 0)]
     run("publish")
-    assert set((lake.root / "gold").names()) == {"daily_revenue_summary", "product_activity", "buyer_summaries"}
+    gold_tables = run("footprint").where("layer = 'gold' AND within_reporting_cap").select("table_name").distinct()
+    assert rows_of(gold_tables) == [("buyer_summaries",), ("daily_revenue_summary_versions",), ("product_activity",)]
 
 
 def test_a_stream_from_the_command_line(spark, lake, run, tmp_path):

@@ -1,21 +1,43 @@
 """Every query that plain SQL can state returns what that SQL returns, on ordinary and on awkward tables."""
 
-from importlib import import_module
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from assaylake import queries
+from assaylake.queries.directory import all_queries
 from assaylake.queries.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
-STATED = sorted((path.parent.name, path.stem) for path in Path(queries.__file__).parent.glob("*/*.sql"))
+AREA_OF = {path.stem: path.parent.name for path in sorted(Path(queries.__file__).parent.glob("*/*.sql"))}
 TIMES_OF_THE_RUN = ("committed_at", "dq_timestamp")
 
 
-@pytest.mark.parametrize(("area", "name"), STATED, ids=[name for _, name in STATED])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_tables, odd_tables) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
+    folders = {"shop_tables": shop_tables, "odd_tables": odd_tables}
+
+    def compare(tables: str, name: str) -> None:
+        result = all_queries()[name](spark, folders[tables])
+        assert_matches_sql(result, folders[tables], plain_sql(AREA_OF[name], name), TIMES_OF_THE_RUN)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # Starting a stream changes the session's settings for a moment, so streams take turns.
+    batch_jobs, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    yield {
+        (case["tables"], case["name"]): (streams if AREA_OF[case["name"]] == "streams" else batch_jobs).submit(
+            compare, **case
+        )
+        for case in selected
+    }
+    for pool in (batch_jobs, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", AREA_OF)
 @pytest.mark.parametrize("tables", ["shop_tables", "odd_tables"])
-def test_query_matches_its_sql(spark, request, tables, area, name):
-    folder = request.getfixturevalue(tables)
-    query = getattr(import_module(f"assaylake.queries.{area}"), name)
-    assert_matches_sql(query(spark, folder), folder, plain_sql(area, name), TIMES_OF_THE_RUN)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

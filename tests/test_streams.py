@@ -144,6 +144,17 @@ def test_a_cart_meets_purchases_from_earlier_and_later_batches(spark, lake, inbo
     assert waits(event(event_time=at("10-01", "00:00:00")), event(event_time=at("09-30", "23:29:59"))) == [(1800,)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_copies_are_recognised_in_large_and_small_batches(spark, lake, inbox, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(deduplicate, "BROADCAST_ROWS", broadcast_rows)
+    first = [event(price=0.0), event(event_time="n/a"), event(category_code=None, brand="x")]
+    # The last of these has the same hash as the last of the first batch, since the hash skips nulls.
+    second = [event(price=-0.0, month="11"), event(event_time="n/a"), event(category_code="x", brand=None)]
+    feed(spark, inbox, lake, deduplicate.start_deduplication, *first, *first)
+    feed(spark, inbox, lake, deduplicate.start_deduplication, *second)
+    assert_rows(lake.unique_events.read().select(*EVENT_COLUMNS), [row[:8] for row in (*first, second[-1])])
+
+
 def test_gold_gets_only_the_changed_keys_of_each_batch(spark, lake, inbox):
     feed(spark, inbox, lake, aggregates.start_gold_upsert, event(), event(category_code="other"))
     feed(spark, inbox, lake, aggregates.start_gold_upsert, event(), event(user_id=8))
