@@ -1,9 +1,10 @@
 """Product recommendations from what each shopper has looked at.
 
 Products stand on shelves, one per category and one for the whole shop, ordered by their distinct
-shoppers. A shopper draws on the shop's shelf and on those of their favourite categories, in
-proportion to their interest, and on the products that they looked at without buying. Each shelf is
-read exactly as deep as is needed to get past the shopper's own purchases.
+shoppers. A product's score is the strongest of three pulls: its share of the shop's shelf, its share
+of its category's shelf times the shopper's interest in that category, and the shopper having looked
+at it before. The best products under that score are found exactly, without pairing every shopper
+with every product, by reading each shelf only as deep as can matter.
 """
 
 from datetime import date
@@ -15,8 +16,6 @@ from assaylake.functions.events import event_date
 from assaylake.operators.hot_keys import running_total
 from assaylake.sources.scratch import materialize
 
-FAVOURITE_CATEGORIES = 5
-
 # Weights in units of one product looked at within a category.
 SHOP_WEIGHT = 12.0
 REVISIT_WEIGHT = 0.3
@@ -41,18 +40,14 @@ def recommend_products(silver: DataFrame, cutoff: date, size: int = 10) -> DataF
             F.expr("count(*) AS shoppers"), F.expr("concat('category ', min(category_code)) AS shelf")
         )
     )
-    drawn = (
-        _tastes(interests, products)
-        .selectExpr("user_id", "shelf", "weight", f"explode(sequence(1, {size} + purchases)) AS place")
-        .join(materialize(_shelves(products)), ["shelf", "place"])
-        .selectExpr("user_id", "product_id", "weight * share AS score", "false AS bought")
-    )
     revisits = interests.selectExpr("user_id", "product_id", f"{REVISIT_WEIGHT}d * sqrt(events) AS score", "bought")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        drawn.unionByName(revisits)
+        _contenders(_tastes(interests, products, size), materialize(_shelves(products)))
+        .withColumn("bought", F.lit(False))
+        .unionByName(revisits)
         .groupBy("user_id", "product_id")
-        .agg(F.expr("round(sum(score), 12) AS score"), F.expr("bool_or(bought) AS bought"))
+        .agg(F.expr("max(score) AS score"), F.expr("bool_or(bought) AS bought"))
         .where("NOT bought")
         .select("user_id", F.row_number().over(best_first).alias("rec_rank"), "product_id", "score")
         .where(F.col("rec_rank") <= size)
@@ -75,14 +70,27 @@ def _shelves(products: DataFrame) -> DataFrame:
     )
 
 
-def _tastes(interests: DataFrame, products: DataFrame) -> DataFrame:
-    """Each shopper's shelves with their ``weight``, and how many ``purchases`` to look past on each."""
-    strongest_first = Window.partitionBy("user_id").orderBy(F.expr(f"shelf <> '{_SHOP}'"), F.desc("products"), "shelf")
+def _tastes(interests: DataFrame, products: DataFrame, size: int) -> DataFrame:
+    """Each shopper's shelves, with their ``weight`` and the ``depth`` that holds ``size`` unbought products."""
     return (
         _on_shelves(interests.join(products, "product_id"))
         .groupBy("user_id", "shelf")
-        .agg(F.expr("count(*) AS products"), F.expr("count_if(bought) AS purchases"))
-        .withColumn("preference", F.row_number().over(strongest_first))
-        .where(f"preference <= {1 + FAVOURITE_CATEGORIES}")
-        .withColumn("weight", F.expr(f"if(shelf = '{_SHOP}', {SHOP_WEIGHT}d, products)"))
+        .agg(
+            F.expr(f"if(shelf = '{_SHOP}', {SHOP_WEIGHT}d, count(*)) AS weight"),
+            F.expr(f"{size} + count_if(bought) AS depth"),
+        )
+    )
+
+
+def _contenders(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """One shelf alone fills a list down to its score at ``depth``, so nothing below the best such score can get in."""
+    at_depth = shelves.selectExpr("shelf", "place AS depth", "share AS last_share")
+    bar = F.max(F.expr("weight * coalesce(last_share, 0)")).over(Window.partitionBy("user_id"))
+    return (
+        tastes.join(at_depth, ["shelf", "depth"], "left")
+        .withColumn("bar", bar)
+        .withColumn("place", F.expr("explode(sequence(1, depth))"))
+        .join(shelves, ["shelf", "place"])
+        .where("weight * share >= bar")
+        .selectExpr("user_id", "product_id", "weight * share AS score")
     )

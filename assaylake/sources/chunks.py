@@ -2,15 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from assaylake.concurrency import run_together
 from assaylake.functions.months import Month
 from assaylake.schemas import FOLDER, TEXT, joined
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.monthly import MonthlyTable
+from assaylake.sources.storage import Folder
 
 # A gzip file is read by one task, so the chunk size is the unit of parallelism for every reader.
 CHUNK_ROWS = 3_000_000
@@ -56,14 +58,18 @@ class ChunkTable(MonthlyTable):
         """
         schema = self.schema
         types = {field.name: field.dataType for field in schema}
+        chunks = {month: self.any_file(month) for month in (self.months() if months is None else months)}
+        chunks = {month: chunk for month, chunk in chunks.items() if chunk}
+        headers = run_together(self.spark, *(partial(self._header, chunk) for chunk in chunks.values()))
         folders_by_header = defaultdict(list)
-        for month in self.months() if months is None else months:
-            if chunk := self.any_file(month):
-                header = self.spark.read.options(**self.format_options).csv(chunk.path).columns
-                folders_by_header[tuple(header)].append((self.folder / month.folder).path)
+        for month, header in zip(chunks, headers):
+            folders_by_header[header].append((self.folder / month.folder).path)
         parts = [empty_frame(self.spark, schema)]
         for header, paths in folders_by_header.items():
             fields = StructType([StructField(name, types.get(name, TEXT)) for name in header])
             scan = self.spark.read.options(basePath=self.folder.path, **self.format_options)
             parts.append(scan.schema(joined(fields, FOLDER)).csv(paths))
         return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+    def _header(self, chunk: Folder) -> tuple[str, ...]:
+        return tuple(self.spark.read.options(**self.format_options).csv(chunk.path).columns)

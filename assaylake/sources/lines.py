@@ -20,7 +20,7 @@ from assaylake.sources.storage import Folder
 
 _TEXT_FILES = joined(struct(value=TEXT), FOLDER)
 _NUMBERED = joined(struct(file_path=TEXT, line_text=TEXT), FOLDER, struct(line_no=BIGINT, header=TEXT))
-_CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]+\.csv\.gz")
+_CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/_.][^/]*\.csv\.gz")
 _LINES_PER_SLOT = 100_000
 
 

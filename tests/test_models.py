@@ -1,6 +1,7 @@
 """The models against held-out events, and what each promises about what it may learn from."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 
@@ -159,6 +160,34 @@ def test_recommendations_are_complete_and_beat_the_best_sellers(spark, request,
     assert hits >= (1.3 if tables == "shop_tables" else 1) * popular_hits
 
 
+def test_recommendations_are_the_best_of_all_products_under_the_score(spark):
+    chance = random.Random(0)
+    products = chance.choices(range(60), weights=[1 / (1 + n) for n in range(60)], k=500)
+    actions = [(chance.choice([0, 0, *range(30)]), product, chance.random() < 0.3) for product in products]
+    category = {product: [None, "a", "a", "b", "*"][product % 5] for product in products}
+    rows = (
+        event(user_id=user, product_id=item, category_code=category[item], event_type="purchase" if paid else "view")
+        for user, item, paid in actions
+    )
+    result = recommendations.recommend_products(events(spark, *rows), date(2025, 1, 1), size=4)
+    looks = Counter(action[:2] for action in actions)
+    shoppers, on_shelf = Counter(item for _, item in looks), Counter(category[item] for _, item in looks)
+    tastes = Counter((user, category[item]) for user, item in looks if category[item])
+
+    def score(user: int, item: int) -> float:
+        return max(
+            recommendations.SHOP_WEIGHT * shoppers[item] / len(looks),
+            tastes[user, category[item]] * shoppers[item] / on_shelf[category[item]],
+            recommendations.REVISIT_WEIGHT * math.sqrt(looks[user, item]),
+        )
+
+    expected = []
+    for user in {user for user, _ in looks}:
+        scores = sorted((score(user, item) for item in shoppers if (user, item, True) not in actions), reverse=True)
+        expected += [(user, rank, best) for rank, best in enumerate(scores[:4], start=1)]
+    assert_rows(result.select("user_id", "rec_rank", "score"), expected)
+
+
 def test_recommendations_reach_past_a_shopper_who_bought_nearly_everything(spark):
     purchases = [event(user_id=1, product_id=product) for product in range(40)]
     views = [event(user_id=2, product_id=product, event_type="view", category_code=None) for product in range(43)]
