@@ -51,6 +51,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--late-safe": {"action": "store_true", "help": "add late purchases to their day instead of replacing it"},
     "--snapshot": {"type": int, "help": "a snapshot number from the history"},
     "--keep": {"type": int, "required": True, "help": "how many of the newest snapshots stay readable"},
+    "--versioned-table": {
+        "default": "gold",
+        "choices": ["gold", "visits", "cart_matches", "hourly_health", "denial_alerts"],
+    },
+    "--table": {
+        "default": "silver",
+        "choices": ["silver", "quarantine", "dq_results", "unique_events", "purchase_times", "denied_requests"],
+    },
     "--requests": {"required": True, "help": "a catalog table or Parquet path with a user_id column"},
     "--policies": {"required": True, "help": "the role policies, as a catalog table or Parquet path"},
     "--target-mb": {"type": int, "default": maintenance.TARGET_FILE_BYTES // 2**20, "help": "wanted file size"},
@@ -140,11 +148,12 @@ def rollback(spark: SparkSession, args: Arguments) -> DataFrame:
     return history(spark, args)
 
 
-@command(*_LAKE, "--keep")
+@command(*_LAKE, "--keep", "--versioned-table")
 def expire(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Expire Gold's older snapshots and free their storage."""
-    _lake(spark, args).gold.expire(args.keep)
-    return history(spark, args)
+    """Expire the older snapshots of Gold or of a stream's table, and free their storage."""
+    table = getattr(_lake(spark, args), args.versioned_table)
+    table.expire(args.keep)
+    return table.history()
 
 
 @command(*_LAKE)
@@ -202,10 +211,10 @@ def erase(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.erase_users(_lake(spark, args), _table(spark, args.requests))
 
 
-@command(*_LAKE, "--target-mb")
+@command(*_LAKE, "--target-mb", "--table")
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge Silver's small files."""
-    return maintenance.compact(_lake(spark, args).silver, args.target_mb * 2**20)
+    """Merge the small files of Silver, or of another table that streams append to."""
+    return maintenance.compact(getattr(_lake(spark, args), args.table), args.target_mb * 2**20)
 
 
 @command(*_LAKE)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.columns import quoted
+from assaylake.functions.columns import quoted, where_present
 from assaylake.functions.events import event_date, total
 from assaylake.functions.months import in_months, month_label, months_in
 from assaylake.operators.rules import meets_all
@@ -83,9 +83,9 @@ def daily_health_alerts(events: DataFrame, drop: float = 5, baseline_days: int =
     through rounding.
     """
     days = (
-        events.groupBy(event_date().alias("event_date"))
+        where_present(events, "event_date", event_date())
+        .groupBy("event_date")
         .agg(F.expr("count(*) AS events"), F.count_if(meets_all()).alias("valid"))
-        .where("event_date IS NOT NULL")
     )
     alert = f"""100 * (CAST(baseline_valid AS DECIMAL(18)) * total_records
                        - CAST(valid_records AS DECIMAL(18)) * baseline_total)

@@ -65,17 +65,18 @@ def linked_user_groups(silver: DataFrame) -> DataFrame:
     A session links its users to the smallest of them, not to each other, so the links grow with
     the rows. Null and empty sessions link nobody.
     """
-    shared_sessions = materialize(
-        silver.where("user_session <> ''")
-        .groupBy("user_session")
-        .agg(F.expr("min(user_id) AS first_user"), F.expr("max(user_id) AS last_user"))
-        .where("first_user <> last_user")
-        .drop("last_user")
+    memberships = materialize(silver.selectExpr("nullif(user_session, '') AS user_session", "user_id").distinct())
+    in_sessions = memberships.where("user_session IS NOT NULL")
+    shared_sessions = (
+        in_sessions.groupBy("user_session")
+        .agg(F.expr("min(user_id) AS first_user"), F.expr("count(*) AS users"))
+        .where("users > 1")
     )
-    members = connected_components(silver.join(shared_sessions, "user_session").select("user_id", "first_user"))
+    links = look_up(in_sessions, shared_sessions, ["user_session"], "inner")
+    members = connected_components(links.select("user_id", "first_user"))
     sizes = members.groupBy(F.expr("root AS group_id")).agg(F.expr("count(*) + 1 AS group_size"))
     users = (
-        silver.select("user_id")
+        memberships.select("user_id")
         .distinct()
         .join(members.withColumnRenamed("member", "user_id"), "user_id", "left")
         .selectExpr("user_id", "coalesce(root, user_id) AS group_id")

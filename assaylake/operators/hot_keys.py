@@ -15,9 +15,9 @@ from assaylake.functions.events import SECONDS_PER_DAY, SECONDS_PER_HOUR, time_s
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``facts`` in a form in which adaptive execution can split a hot key of ``rows``.
 
-    Spark only splits a join if it shuffled both sides for it, and a side that was just grouped by
-    the key is not shuffled again. Comparing null-safely makes it so, at the cost of moving the
-    smaller side once more. Null keys therefore match each other.
+    Spark does not split a join that shares its partitioning with a grouping by the same key, before
+    or after it. Comparing null-safely gives the join a partitioning of its own, at the cost of
+    moving the grouped rows once more. Null keys therefore match each other.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
@@ -50,14 +50,17 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sl
     )
 
 
-def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str, salt: Sequence[str] = ()
+) -> DataFrame:
     """Add the key's latest fact at or before each row's ``second``, as the struct ``name``; null if none.
 
     ``facts`` has one row per key and ``second``, and the struct holds its other columns as well.
+    ``salt`` names stored columns of ``rows`` that spread the many rows of one second over several tasks.
     """
     values = [column for column in facts.columns if column not in (*keys, "second")]
     known = facts.select(*keys, "second", F.struct("second", *values).alias(name), F.lit(False).alias("_asked"))
-    asked = rows.select(*keys, "second").distinct().withColumn("_asked", F.lit(True))
+    asked = rows.select(*keys, "second", *salt).distinct().withColumn("_asked", F.lit(True))
     moments = known.unionByName(asked, allowMissingColumns=True).withColumn(
         "_slot", time_slot("second", SECONDS_PER_DAY)
     )
@@ -78,9 +81,9 @@ def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str
         moments.unionByName(carried_in, allowMissingColumns=True)
         .withColumn(name, F.last(name, ignorenulls=True).over(so_far))
         .where("_asked")
-        .select(*keys, "second", name)
+        .select(*keys, "second", *salt, name)
     )
-    return look_up(rows, answers, [*keys, "second"])
+    return look_up(rows, answers, [*keys, "second", *salt])
 
 
 def consecutive_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.functions.columns import where_present
 from assaylake.functions.events import UNKNOWN_CATEGORY, event_date, total, utc_date
 from assaylake.operators.hot_keys import as_of_join, look_up, running_total
 from assaylake.operators.journeys import timed_events
@@ -11,6 +12,15 @@ from assaylake.sources.scratch import materialize
 # Medians are searched in price bands this many to a doubling, so no task sorts all of a product's prices.
 _BANDS_PER_DOUBLING = 16
 
+_SALTS = 64
+
+_TYPE_COUNTS = {
+    "view_count": "view",
+    "cart_count": "cart",
+    "removal_count": "remove_from_cart",
+    "purchase_count": "purchase",
+}
+
 
 def median_prices(price_counts: DataFrame) -> DataFrame:
     """The exact ``median_price`` of each product's positive prices, from their ``copies``."""
@@ -81,17 +91,17 @@ def backfill_categories(silver: DataFrame) -> DataFrame:
     """
     events = timed_events(silver)
     uncategorised = materialize(
-        events.where("event_type = 'purchase' AND category_code IS NULL").select(
-            "event_time", "product_id", "user_id", "price", "second"
+        events.where("event_type = 'purchase' AND category_code IS NULL").selectExpr(
+            "event_time", "product_id", "user_id", "price", "second", f"spark_partition_id() % {_SALTS} AS salt"
         )
     )
+    asking = materialize(uncategorised.select("product_id").distinct())
     sightings = (
-        events.where("category_code IS NOT NULL")
-        .join(materialize(uncategorised.select("product_id").distinct()), "product_id", "left_semi")
+        look_up(events.where("category_code IS NOT NULL"), asking, ["product_id"], "left_semi")
         .groupBy("product_id", "second")
         .agg(F.min("category_code").alias("category_code"))
     )
-    return as_of_join(uncategorised, sightings, ["product_id"], "evidence").selectExpr(
+    return as_of_join(uncategorised, sightings, ["product_id"], "evidence", ["salt"]).selectExpr(
         "event_time",
         "product_id",
         "user_id",
@@ -103,19 +113,17 @@ def backfill_categories(silver: DataFrame) -> DataFrame:
 
 def product_activity(silver: DataFrame) -> DataFrame:
     """Each product's daily events by type, its revenue, and its shoppers and buyers as counts only."""
-    counts = {"view_count": "view", "cart_count": "cart", "removal_count": "remove_from_cart"}
-    counts["purchase_count"] = "purchase"
     return (
-        silver.groupBy(event_date().alias("event_date"), "product_id", "user_id")
+        where_present(silver, "event_date", event_date())
+        .groupBy("event_date", "product_id", "user_id")
         .agg(
-            *(F.expr(f"count_if(event_type = '{kind}') AS {name}") for name, kind in counts.items()),
+            *(F.expr(f"count_if(event_type = '{kind}') AS {name}") for name, kind in _TYPE_COUNTS.items()),
             total("price", "event_type = 'purchase'").alias("revenue"),
         )
         .groupBy("event_date", "product_id")
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in (*counts, "revenue")),
+            *(F.expr(f"sum({name}) AS {name}") for name in (*_TYPE_COUNTS, "revenue")),
             F.expr("count(*) AS unique_shoppers"),
             F.expr("count_if(purchase_count > 0) AS unique_buyers"),
         )
-        .where("event_date IS NOT NULL")
     )

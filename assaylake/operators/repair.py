@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from assaylake.operators.rules import STANDARD_RULES, Rule, meets_all
 from assaylake.sources.scratch import Scratch
 
+# Up to this much text, the sessions in question are picked out in the scan. Beyond it, all are grouped.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def repair_events(
     quarantined: DataFrame, trusted: DataFrame, scratch: Scratch, rules: Sequence[Rule] = STANDARD_RULES
@@ -18,9 +21,14 @@ def repair_events(
     The type loses its outer spaces and has A to Z lower-cased. A user is filled in only if the
     ``trusted`` rows of the session all show the same one. Adds ``user_repaired`` and ``released``.
     """
-    asking = quarantined.where("user_id IS NULL AND user_session <> ''").select("user_session").distinct()
+    asking, found = scratch.keep_and_measure(
+        quarantined.where("user_id IS NULL AND user_session <> ''").select("user_session").distinct(),
+        size="coalesce(sum(octet_length(user_session)), 0)",
+    )
+    if found.size <= BROADCAST_BYTES:
+        trusted = trusted.join(F.broadcast(asking), "user_session", "left_semi")
     sole_users = scratch.keep(
-        trusted.join(scratch.keep(asking), "user_session", "left_semi")
+        trusted.where("user_session <> ''")
         .groupBy(F.expr("user_session AS _session"))
         .agg(F.expr("min(user_id) AS _user"), F.expr("max(user_id) AS _other_user"))
         .where("_user = _other_user")

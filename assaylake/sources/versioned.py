@@ -155,13 +155,11 @@ class VersionedTable:
         """Insert new keys and replace the values of known ones. Returns the snapshot, if any."""
         return self.commit(self.stage_upserts(rows.withColumn(LOAD_NO, F.lit(0)), [source]))
 
-    def apply(
-        self, changes_to: Callable[[DataFrame], DataFrame], source: str, operation: str = "overwrite"
-    ) -> int | None:
+    def apply(self, changes_to: Callable[[DataFrame], DataFrame], source: str) -> int | None:
         """Commit the changes that a function derives from the current rows, as one snapshot."""
         base = self._begin()
         changes = changes_to(self.read(base or None)).withColumn(LOAD_NO, F.lit(0))
-        return self.commit(self._stage(changes, [source], base), operation)
+        return self.commit(self._stage(changes, [source], base))
 
     def commit(self, loads: Sequence[Load], operation: str = "overwrite") -> int | None:
         """Make staged loads visible, one snapshot each. Returns the last snapshot, if any."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.functions.events import utc_date
 from assaylake.functions.months import Month, filed_under
 from assaylake.operators import access
+from assaylake.operators.hot_keys import look_up
 from assaylake.schemas import ACCESS_REQUESTS
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import well_sized
@@ -32,9 +33,9 @@ def start_denial_alerts(
         if not found.months or batch.is_in(alerts):
             return
         denials.append(well_sized(arrived))
-        touched = arrived.select("principal_id", access.hour_of_request().alias("hour_start"))
+        touched = arrived.select("principal_id", access.hour_of_request().alias("hour_start")).distinct()
         evidence = denials.read(map(Month.parse, found.months)).withColumn("hour_start", access.hour_of_request())
-        raised = access.denial_alerts(evidence.join(touched, alerts.keys, "left_semi"), threshold)
+        raised = access.denial_alerts(look_up(evidence, touched, alerts.keys, "left_semi"), threshold)
         alerts.upsert(filed_under(raised, utc_date("unix_seconds(hour_start)")), batch.token)
 
     return start_stream(requests.select(*ACCESS_REQUESTS.names), lake, "denial_alerts", write, every)

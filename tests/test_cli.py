@@ -68,6 +68,15 @@ def test_a_stream_from_the_command_line(spark, lake, run, tmp_path):
     assert (lake.silver.read().count(), lake.quarantine.read().count()) == (1, 1)
 
 
+def test_a_stream_goes_on_after_its_tables_were_tidied(spark, lake, run, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for clock in ("12:00:00", "12:20:00", "12:40:00"):
+        events(spark, event(event_time=at("10-05", clock))).write.mode("append").parquet(inbox)
+        run("stream", "visits", "--inbox", inbox)
+        run("expire", "--versioned-table", "visits", "--keep", "1")
+    assert rows_of(lake.visits.versions.read(), "event_count") == [(3,)]
+
+
 def test_a_ready_made_query_is_shown(spark, shop_tables, capsys):
     cli.main(["query", "bronze_profile", "--tables", shop_tables])
     assert "negative_price" in capsys.readouterr().out

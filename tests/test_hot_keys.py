@@ -61,7 +61,8 @@ def test_running_total(spark, amounts):
 @given(st.lists(moments, min_size=10), st.dictionaries(moments, st.none() | keys, min_size=5))
 def test_as_of_join(spark, asked, facts):
     known = numbers(spark, [(*moment, value) for moment, value in facts.items()], "key", "second", "value")
-    result = hot_keys.as_of_join(numbers(spark, asked, "key", "second"), known, ["key"], "fact")
+    salted = numbers(spark, [(*moment, number % 3) for number, moment in enumerate(asked)], "key", "second", "salt")
+    result = hot_keys.as_of_join(salted, known, ["key"], "fact", ["salt"])
     expected = []
     for key, second in asked:
         latest = max((moment for other, moment in facts if other == key and moment <= second), default=None)

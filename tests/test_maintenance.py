@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake.operators import reports
+from assaylake.operators import repair, reports
 from assaylake.operators.quality import Run
 from assaylake.plans import gold_loads, maintenance, publishing, quality_job
 from assaylake.sources.monthly import MonthlyTable
@@ -139,7 +139,9 @@ def assert_three_released(lake):
     assert rows_of(lake.quarantine.read(), "event_type", "user_id") == [("CART", None)]
 
 
-def test_a_second_replay_releases_nothing(lake, quarantined):
+@pytest.mark.parametrize("broadcast_bytes", [0, 100])
+def test_a_second_replay_releases_nothing(lake, quarantined, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(repair, "BROADCAST_BYTES", broadcast_bytes)
     assert maintenance.replay_quarantine(lake).where("released").count() == 3
     assert maintenance.replay_quarantine(lake.reopened()).where("released").isEmpty()
     assert_three_released(lake)
