@@ -15,8 +15,8 @@ def column(name: str) -> Column:
 
 
 def text_literal(text: str) -> str:
-    """Text as an SQL string literal, for statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as an SQL string literal. A bare ``${name}`` in it would be replaced by that variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def where_present(rows: DataFrame, name: str, value: Column) -> DataFrame:

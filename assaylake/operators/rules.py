@@ -2,6 +2,7 @@
 
 import math
 import operator
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -38,7 +39,9 @@ def rule_complete(label: str, name: str) -> Rule:
 
 def rule_at_least(label: str, name: str, minimum: float) -> Rule:
     """The column is a finite number of ``minimum`` or more. Spark sorts NaN above infinity."""
-    return Rule(label, name, lambda value: (value >= max(minimum, math.nextafter(-math.inf, 0))) & (value < math.inf))
+    # Parquet sorts minus zero below zero, and a filter on plain zero would skip files that hold only that.
+    lowest = -0.0 if minimum == 0 else max(minimum, -sys.float_info.max)
+    return Rule(label, name, lambda value: (value >= lowest) & (value < math.inf))
 
 
 def rule_in_set(label: str, name: str, allowed: Iterable[str]) -> Rule:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
 from assaylake.functions.columns import quoted
-from assaylake.functions.months import Month, in_months, months_in, rows_per_month
+from assaylake.functions.months import Month, in_months, rows_per_month
 from assaylake.operators.repair import repair_events
 from assaylake.operators.rules import STANDARD_RULES, Rule
 from assaylake.schemas import BIGINT, EVENTS, FOLDER, FOLDER_COLUMNS, QUARANTINE, joined, struct
@@ -26,6 +26,7 @@ BROADCAST_USERS = 2_000_000
 # In Silver, the place in Quarantine that a repaired row came from; null for rows that passed as delivered.
 RELEASED_FROM = "released_from"
 
+_AUDIT_COLUMNS = [name for name in QUARANTINE.names if name not in EVENTS.names]
 _ERASED = joined(FOLDER, struct(silver_erased=BIGINT, quarantine_erased=BIGINT))
 _COMPACTED = joined(FOLDER, struct(files_before=BIGINT, files_after=BIGINT))
 
@@ -111,21 +112,18 @@ def replay_quarantine(lake: Lake, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
     for table in (lake.silver, lake.quarantine):
         table.create()
         table.finish_rewrite()
-    stored = lake.quarantine.read()
-    quarantined = stored.withColumn(
-        RELEASED_FROM, F.expr("concat_ws('/', year, month, _metadata.file_name, _metadata.row_index)")
-    )
+    place = "concat_ws('/', year, month, _metadata.file_name, _metadata.row_index)"
+    quarantined = lake.quarantine.read().withColumn(RELEASED_FROM, F.expr(place))
     silver = lake.silver.read()
     if RELEASED_FROM not in silver.columns:
         silver = silver.withColumn(RELEASED_FROM, F.lit(None).cast("string"))
     with Scratch(lake.spark) as scratch:
         repaired = materialize(repair_events(quarantined, silver.where(f"{RELEASED_FROM} IS NULL"), scratch, rules))
-    released = repaired.where("released")
-    if months := months_in(released):
-        audit_columns = [name for name in QUARANTINE.names if name not in EVENTS.names]
-        already_there = silver.where(in_months(months)).select(RELEASED_FROM)
-        arriving = released.join(already_there, RELEASED_FROM, "left_anti")
-        lake.silver.append(well_sized(arriving.drop("user_repaired", "released", *audit_columns)))
-        staying = quarantined.join(released.select(RELEASED_FROM), RELEASED_FROM, "left_anti").drop(RELEASED_FROM)
-        lake.quarantine.replace(well_sized(staying), months)
+    tallies = repaired.groupBy(*FOLDER_COLUMNS).agg(F.count_if("released"), F.expr("count_if(NOT released)"))
+    if staying := {Month(year, month): kept for year, month, freed, kept in tallies.collect() if freed}:
+        released = repaired.where("released").drop("user_repaired", "released", *_AUDIT_COLUMNS)
+        already_there = silver.where(in_months(staying)).select(RELEASED_FROM).dropna()
+        lake.silver.append(well_sized(released.join(already_there, RELEASED_FROM, "left_anti")))
+        remaining = quarantined.join(released.select(RELEASED_FROM), RELEASED_FROM, "left_anti")
+        lake.quarantine.rewrite(remaining.drop(RELEASED_FROM), staying)
     return repaired.drop(RELEASED_FROM)

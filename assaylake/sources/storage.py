@@ -96,14 +96,14 @@ class Journal:
         Entries are numbered without gaps, so probes at growing distances find the end of a long
         journal without listing it.
         """
-        step = 1
+        seen, step = self._seen, 1
         while step:
-            if (self.folder / self._name(self._seen + step)).exists():
-                self._seen += step
-                step *= 2
+            if (self.folder / self._name(seen + step)).exists():
+                seen, step = seen + step, step * 2
             else:
                 step //= 2
-        return self._seen
+        self._seen = seen
+        return seen
 
     def entry(self, number: int) -> dict[str, Any]:
         return self.folder.read_json(self._name(number))

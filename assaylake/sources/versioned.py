@@ -114,8 +114,12 @@ class VersionedTable:
         readable = self._commits(self.latest()).where(f"snapshot_no >= {self.oldest()}")
         return readable.drop("load_id").orderBy("snapshot_no")
 
-    def read(self, snapshot_no: int | None = None) -> DataFrame:
-        """The rows as of a snapshot; by default the current one. Later commits do not show in it."""
+    def read(self, snapshot_no: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of a snapshot; by default the current one. Later commits do not show in it.
+
+        ``among`` holds wanted values of some key columns. Other keys are dropped before the versions
+        are shuffled, which a join on the result would not achieve.
+        """
         latest = self.latest()
         if snapshot_no is None:
             snapshot_no = latest
@@ -125,8 +129,11 @@ class VersionedTable:
             raise SnapshotError(f"snapshot {snapshot_no} has expired; the oldest kept is {self.oldest()}")
         if not snapshot_no:
             return empty_frame(self.spark, self.versions.schema).select(*self.columns)
+        versions = self.versions.read()
+        if among is not None:
+            versions = versions.join(among, among.columns, "left_semi")
         state = self._state_query("{versions}", "{snapshots}")
-        return self.spark.sql(state, versions=self.versions.read(), snapshots=self._commits(snapshot_no))
+        return self.spark.sql(state, versions=versions, snapshots=self._commits(snapshot_no))
 
     def change_feed(self) -> DataFrame:
         """Each snapshot's written rows with their ``change_type`` and the values before, as ``old``.
@@ -155,10 +162,12 @@ class VersionedTable:
         """Insert new keys and replace the values of known ones. Returns the snapshot, if any."""
         return self.commit(self.stage_upserts(rows.withColumn(LOAD_NO, F.lit(0)), [source]))
 
-    def apply(self, changes_to: Callable[[DataFrame], DataFrame], source: str) -> int | None:
-        """Commit the changes that a function derives from the current rows, as one snapshot."""
+    def apply(
+        self, changes_to: Callable[[DataFrame], DataFrame], source: str, among: DataFrame | None = None
+    ) -> int | None:
+        """Commit the changes that a function derives from the current rows, or those ``among`` some keys."""
         base = self._begin()
-        changes = changes_to(self.read(base or None)).withColumn(LOAD_NO, F.lit(0))
+        changes = changes_to(self.read(base or None, among)).withColumn(LOAD_NO, F.lit(0))
         return self.commit(self._stage(changes, [source], base))
 
     def commit(self, loads: Sequence[Load], operation: str = "overwrite") -> int | None:

@@ -1,6 +1,6 @@
 """The lake's jobs as Structured Streaming queries that survive restarts and drop no late row.
 
-No job sets a watermark, since events arrive months late. Small memory, such as a count per hour,
-lives in Spark's state store. Memory that grows with the events lives in the lake's own tables,
-partitioned by event time, so a batch reads only the months that it touches.
+No job sets a watermark, since events arrive months late, so none ever forgets. Running totals, and
+the buyers behind Gold's counts, live in Spark's state store. Memory that is as large as the events
+themselves lives in the lake's tables, filed by event time, so a batch reads only the months it touches.
 """

@@ -50,24 +50,19 @@ def start_visits(
             )
             return merge.sync_changes(within_reach, wanted, [*table.keys, *FOLDER_COLUMNS])
 
-        table.apply(changes_to, batch.token)
+        table.apply(changes_to, batch.token, among=arrived.select("user_id"))
 
     timed = journeys.timed_events(valid_rows(events)).select("user_id", "second", "event_type", "price")
     return start_stream(timed, lake, "visits", write, every)
 
 
 def _visits_near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
-    """The visits that come within ``gap`` of the time that their user's new fragments span.
-
-    The first join is on the key alone, so Spark applies it before it sorts out the table's versions.
-    """
+    """The visits that come within ``gap`` of the time that their user's new fragments span."""
     reach = fragments.groupBy(F.expr("user_id AS reaching_user")).agg(
         F.expr(f"min(first_second) - {gap} AS reach_from"), F.expr(f"max(last_second) + {gap} AS reach_to")
     )
-    same_user = "user_id = reaching_user"
     overlaps = "unix_seconds(visit_end) >= reach_from AND unix_seconds(visit_start) <= reach_to"
-    of_users = visits.join(reach, F.expr(same_user), "left_semi")
-    return of_users.join(reach, F.expr(f"{same_user} AND {overlaps}"), "left_semi")
+    return visits.join(reach, F.expr(f"user_id = reaching_user AND {overlaps}"), "left_semi")
 
 
 def start_cart_matches(
@@ -90,8 +85,7 @@ def start_cart_matches(
 
         def changes_to(matches: DataFrame) -> DataFrame:
             start = span.first - within
-            nearby_carts = _filed_from(start) & F.unix_seconds("carted_at").between(start, span.last)
-            stored = matches.where(nearby_carts).join(arrived, _USER_PRODUCT, "left_semi")
+            stored = matches.where(_filed_from(start) & F.unix_seconds("carted_at").between(start, span.last))
             nearby_purchases = _filed_from(start) & F.col("second").between(start, span.last + within)
             purchases = purchase_times.read().where(nearby_purchases).join(arrived, _USER_PRODUCT, "left_semi")
             carts = stored.select(*_USER_PRODUCT, F.unix_seconds("carted_at").alias("second")).unionByName(
@@ -106,7 +100,7 @@ def start_cart_matches(
             )
             return merge.sync_changes(stored, wanted, [*table.keys, *FOLDER_COLUMNS])
 
-        table.apply(changes_to, batch.token)
+        table.apply(changes_to, batch.token, among=arrived.select(*_USER_PRODUCT))
 
     relevant = valid_rows(events).where("event_type IN ('cart', 'purchase')")
     timed = journeys.timed_events(relevant).select(*_USER_PRODUCT, "second", "event_type")

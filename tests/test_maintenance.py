@@ -147,13 +147,20 @@ def test_a_second_replay_releases_nothing(lake, quarantined, monkeypatch, broadc
     assert_three_released(lake)
 
 
-def test_a_replay_that_stops_between_its_writes_releases_nothing_twice(lake, quarantined):
-    with stopping(MonthlyTable, "replace"), pytest.raises(Stop):
+@pytest.mark.parametrize("step", ["rewrite", "_swap_in"])
+def test_a_replay_that_stops_between_its_writes_releases_nothing_twice(lake, quarantined, step):
+    with stopping(MonthlyTable, step), pytest.raises(Stop):
         maintenance.replay_quarantine(lake)
     maintenance.replay_quarantine(lake.reopened())
     assert_three_released(lake)
 
 
+def test_a_replay_that_frees_every_row_empties_the_month(spark, lake):
+    quality_job.bronze_to_silver(events(spark, event(event_type="View")), lake, Run("run"))
+    maintenance.replay_quarantine(lake)
+    assert lake.quarantine.months() == [] and rows_of(lake.silver.read(), "event_type") == [("view",)]
+
+
 def test_only_listed_columns_are_published_under_their_own_month(spark, lake):
     publishing.publish_analyst_extract(lake, events(spark, event(event_time=at("11-01"))), ["event_date", "revenue"])
     september = events(spark, event(event_time=at("09-30")))

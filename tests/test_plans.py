@@ -10,6 +10,7 @@ from assaylake.operators.rules import valid_rows
 from assaylake.queries.directory import all_queries
 from assaylake.queries.plain_sql import plain_sql
 from assaylake.sources.inputs import read_input
+from tests import awkward_tables
 from tests.support import OCTOBER, assert_matches_sql, event, events, physical_plan, settings
 
 LAZY_QUERIES = [
@@ -51,7 +52,7 @@ def test_no_python_cross_join_or_forced_broadcast(spark, odd_tables, name):
 def test_daily_revenue_pushes_its_filters_and_reads_six_columns(spark, shop_tables):
     purchases = revenue.purchase_events(valid_rows(read_input(spark, shop_tables, "bronze_events")))
     plan = physical_plan(revenue.daily_revenue(purchases))
-    assert "EqualTo(event_type,purchase)" in plan and "GreaterThanOrEqual(price,0.0)" in plan
+    assert "EqualTo(event_type,purchase)" in plan and "GreaterThanOrEqual(price,-0.0)" in plan
     assert re.search(r"FileScan parquet \[(\w+#\d+L?,?){6}\]", plan)
     assert plan.count("Exchange") == plan.count("partial_sum(price") + plan.count("partial_sum(total_revenue") == 2
 
@@ -103,3 +104,24 @@ def test_results_do_not_depend_on_session_settings(spark, odd_tables, area, name
     }
     with settings(spark, unusual):
         assert_matches_sql(all_queries()[name](spark, odd_tables), odd_tables, plain_sql(area, name))
+
+
+def test_a_batch_narrows_the_visits_before_their_versions_are_sorted(spark, lake):
+    moment = "timestamp_seconds(0)"
+    visit = f"""SELECT 1L user_id, {moment} visit_start, {moment} visit_end, 1L event_count, 0L purchase_count,
+                       0d revenue, '1970' year, '01' month"""
+    lake.visits.upsert(spark.sql(visit), "test")
+    plan = physical_plan(lake.visits.read(among=spark.range(2).toDF("user_id")).where("concat(year, month) >= '1970'"))
+    assert plan.rindex("LeftSemi") > plan.rindex("Exchange hashpartitioning")
+    assert re.search(r"PartitionFilters: \[[^\]]*concat", plan)
+
+
+@pytest.mark.parametrize("writer", ["arrow", "spark"])
+def test_the_pushed_price_filter_keeps_minus_zero(spark, tmp_path, writer):
+    """Parquet orders minus zero below zero, and could skip a file that holds no higher price."""
+    rows = [event(price=-0.0)] * 50
+    if writer == "arrow":
+        awkward_tables.write_tables(tmp_path, {"bronze_events": rows})
+    else:
+        events(spark, *rows).coalesce(1).write.parquet(str(tmp_path / "bronze_events.parquet"))
+    assert valid_rows(read_input(spark, str(tmp_path), "bronze_events")).count() == 50

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from assaylake.concurrency import run_together
+from assaylake.functions.columns import text_literal
 from assaylake.functions.months import Month
 from assaylake.sources.scratch import Scratch, shared_folder
 from assaylake.sources.storage import Folder, Journal
@@ -54,6 +55,18 @@ def test_a_month_is_four_and_two_digits(text):
         Month.parse(text)
 
 
+def test_threads_that_share_a_journal_agree_on_its_end(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "journal"))
+    Journal(folder).append({"only": "entry"})
+    shared = Journal(folder)
+    assert run_together(spark, *[shared.last] * 8) == [{"only": "entry"}] * 8
+
+
+@pytest.mark.parametrize("text", ["it's", "back\\slash\\", "${spark.app.name}", "\\u0024", "two\nlines %_"])
+def test_text_stays_text_in_sql(spark, text):
+    assert spark.sql(f"SELECT {text_literal(text)}").first()[0] == text
+
+
 def test_jobs_side_by_side_all_end_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
