@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from assaylake.concurrency import run_together
-from assaylake.functions.months import Month
+from assaylake.functions.months import Month, in_months, months_in
 from assaylake.schemas import FOLDER, TEXT, joined
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.monthly import MonthlyTable
@@ -40,15 +40,21 @@ class ChunkTable(MonthlyTable):
     }
 
     def land(self, rows: DataFrame, months: Iterable[Month] | None = None, chunk_rows: int = CHUNK_ROWS) -> None:
-        """Write the given months of ``rows``, or all of them, in place of their earlier chunks."""
+        """Write the given months of ``rows``, or all of them, in place of their earlier chunks.
+
+        Bronze cannot be rebuilt from anything, so naming a month that has no rows raises instead of emptying it.
+        """
         if chunk_rows < 1:
             raise ValueError("a chunk must hold at least one row")
         if months is None:
             self._prepare_for(rows)
             self._overwrite(rows, [], chunk_rows)
             self._refresh()
-        else:
-            self.replace(rows, months, chunk_rows)
+            return
+        months = set(months)
+        if empty := sorted(months - set(months_in(rows.where(in_months(months))))):
+            raise ValueError(f"there are no rows to land for {', '.join(map(str, empty))}")
+        self.replace(rows, months, chunk_rows)
 
     def _scan(self, months: list[Month] | None) -> DataFrame:
         """The rows with their declared types, and text for undeclared columns.
@@ -58,8 +64,8 @@ class ChunkTable(MonthlyTable):
         """
         schema = self.schema
         types = {field.name: field.dataType for field in schema}
-        chunks = {month: self.any_file(month) for month in (self.months() if months is None else months)}
-        chunks = {month: chunk for month, chunk in chunks.items() if chunk}
+        wanted = self.months() if months is None else months
+        chunks = {month: chunk for month in wanted if (chunk := self.any_file(month))}
         headers = run_together(self.spark, *(partial(self._header, chunk) for chunk in chunks.values()))
         folders_by_header = defaultdict(list)
         for month, header in zip(chunks, headers):

@@ -47,6 +47,14 @@ def test_chunks_are_bounded_and_landing_again_replaces_one_month(spark, lake):
     assert all(OCTOBER.folder in path for path in lake.bronze.read([OCTOBER]).inputFiles())
 
 
+def test_landing_a_month_without_rows_keeps_what_was_there(spark, lake):
+    lake.bronze.land(events(spark, event(), event(month="09")))
+    before = data_files(lake.bronze.folder)
+    with pytest.raises(ValueError, match="no rows to land for 2024-09"):
+        lake.bronze.land(events(spark, event(price=1.0)), [SEPTEMBER, OCTOBER])
+    assert data_files(lake.bronze.folder) == before
+
+
 def test_a_column_in_the_middle_of_one_month_shifts_nothing(spark, lake):
     lake.bronze.land(events(spark, event(month="09")))
     write_chunk(lake, OCTOBER, "foreign", "user_id,coupon,price", "7,SAVE,1.5")
