@@ -13,13 +13,13 @@ from typing import NamedTuple
 WORD, TARGET, NEGATION, REPORT, QUOTE, INTENT, VIOLENCE, THREAT, PAUSE, END = (
     "word target negation report quote intent violence threat pause end".split()
 )
-# An insult's symbol is a number, its strength.
-INSULTS = range(1, 11)
+# An insult's symbol is a number, its strength, in halves up to 10.
+INSULTS = tuple(halves / 2 for halves in range(1, 21))
 ALPHABET = (WORD, TARGET, NEGATION, REPORT, QUOTE, INTENT, VIOLENCE, THREAT, PAUSE, END, *INSULTS)
 
-# The log-odds that a clause is hostile before any evidence, and what a threat, a target and a report change.
-CLAUSE_PRIOR = -4.0
-THREAT_WEIGHT = 3.0
+# The log-odds that a text is hostile before any evidence, and what a threat, a target and a report change.
+PRIOR = -4.0
+THREAT_WEIGHT = 2.0
 TARGET_WEIGHT = 3.0
 REPORT_DISCOUNT = 4
 

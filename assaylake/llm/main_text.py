@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the page rather than the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_WRAPPER_TAGS = frozenset("article div form main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element of these names, and the elements beyond which they do not look.
 _IMPLIED_ENDS = {
@@ -40,7 +41,8 @@ _IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
 }
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_NUMBER = re.compile(r"[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -79,7 +81,9 @@ class _Path:
 def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool]:
     """An element's step in a path, and whether it is furniture, a header, the article, or hidden."""
     given = attributes(written) if written else {}
-    names = [_NAME_WORD.findall(name) for name in f"{given.get('class', '')} {given.get('id', '')}".split()]
+    # Numbers in an id tell apart the items of one list, which belong on one path.
+    written_names = f"{given.get('class', '')} {_NUMBER.sub('', given.get('id', ''))}"
+    names = [_NAME_WORD.findall(name) for name in written_names.split()]
     words = {word.lower() for name in names if _DESCRIBING_WORDS.isdisjoint(name) for word in name}
     words, role = set() if tag in ("html", "body") else words, given.get("role")
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
@@ -95,10 +99,10 @@ def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool]:
 class _Page:
     """The text ``blocks`` of a page in order, and its ``paths``, each listed after its parent."""
 
-    def __init__(self, page: str):
-        self.paths, self.blocks = [_Path()], []
+    def __init__(self, page: str, max_link_share: float):
+        self.paths, self.blocks, self._max_link_share = [_Path()], [], max_link_share
         # Per open element: its tag, its path, and whether its text is hidden or part of a link.
-        self._open, self._open_tags = [("", self.paths[0], False, False)], Counter()
+        self._open, self._open_tags = [("", self._extended(self.paths[0], "", ""), False, False)], Counter()
         self._pieces, self._link_length = [], 0
         for text, name, written, _ in tokens(page):
             _, _, hidden, in_link = self._open[-1]
@@ -129,15 +133,18 @@ class _Page:
         _, path, hidden, in_link = self._open[-1]
         *step, hides = _describe(tag, written)
         if tag in BLOCK_TAGS:
-            if (key := tuple(step)) not in path.children:
-                path.children[key] = _Path(path, tag, *step[1:])
-                self.paths.append(path.children[key])
-            path = path.children[key]
+            path = self._extended(path, tag, *step)
         else:
             hides = hides or step[1]
         self._open.append((tag, path, hidden or hides, in_link or tag == "a" and "href" in written.lower()))
         self._open_tags[tag] += 1
 
+    def _extended(self, path: _Path, tag: str, name: str, *marks: bool) -> _Path:
+        if (key := (name, *marks)) not in path.children:
+            path.children[key] = _Path(path, tag, *marks)
+            self.paths.append(path.children[key])
+        return path.children[key]
+
     def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             name = self._open[-1][0]
@@ -153,6 +160,8 @@ class _Page:
     def _end_block(self) -> None:
         if self._pieces and (text := one_line("".join(self._pieces))):
             path = self._open[-1][1]
+            if self._link_length > self._max_link_share * len(text) and path.tag != "p" and path.tag not in _HEADINGS:
+                path = self._extended(path, "a", "a")
             self.blocks.append((path, text))
             path.blocks += 1
             path.length += len(text)
@@ -165,17 +174,19 @@ def _candidates(paths: list[_Path], rules: PathRules) -> Iterator[tuple[_Path, b
     """The paths with text that the page does not declare furniture, and whether each is in the article.
 
     A form or a misnamed element that holds the title and most of the text is a wrapper, not furniture.
+    Of a header that is not the site's, the headings count.
     """
     below, titled = {path: path.length for path in paths}, {path: path.tag in ("h1", "main") for path in paths}
     for path in reversed(paths[1:]):
         below[path.parent] += below[path]
         titled[path.parent] |= titled[path]
-    context = {paths[0]: (False, False, False)}
-    for path in paths:
-        furniture, header, article = context[path.parent or path]
-        wrapper = titled[path] and 2 * below[path] > below[paths[0]] and path.tag in ("div", "form", "main", "article")
-        furniture |= path.furniture and not wrapper or path.header and not wrapper and not article and not titled[path]
-        context[path] = furniture, header, article = furniture, header or path.header and not wrapper, article or path.article
+    context, has_article = {paths[0]: (False, False, False)}, any(path.article for path in paths)
+    for path in paths[1:]:
+        furniture, header, article = context[path.parent]
+        if not (titled[path] and 2 * below[path] > below[paths[0]] and path.tag in _WRAPPER_TAGS):
+            heads_site = not article and (has_article or path.parent.tag in ("", "html", "body"))
+            furniture, header = furniture or path.furniture or path.header and heads_site, header or path.header
+        context[path] = furniture, header, article = furniture, header, article or path.article
         is_menu = path.link_length > rules.max_link_share * path.length
         if path.blocks and not furniture and (path.tag in _HEADINGS or not header and not is_menu):
             yield path, article
@@ -201,7 +212,7 @@ def _smoothed(paths: list[_Path], scores: dict[_Path, float], rules: PathRules)
         while above and weight >= rules.threshold:
             lent_to_headings[above] = max(lent_to_headings.get(above, 0.0), score * weight)
             weight = math.exp(-0.5 * (max(levels, 0) / rules.spread) ** 2)
-            if lent.get(above, 0.0) > score:
+            if lent.get(above, 0.0) >= score:
                 break
             lent[above] = max(lent.get(above, 0.0), score * weight)
             levels += levels < 0 or not (above.parent and inside[above.parent])
@@ -209,12 +220,12 @@ def _smoothed(paths: list[_Path], scores: dict[_Path, float], rules: PathRules)
     for path in paths[1:]:
         for loans in (lent, lent_to_headings):
             loans[path] = max(loans.get(path, 0.0), loans.get(path.parent, 0.0))
-    return {path: max(score, (lent_to_headings if path.tag in _HEADINGS else lent)[path]) for path, score in scores.items()}
+    return {path: (lent_to_headings if path.tag in _HEADINGS else lent)[path] for path in scores}
 
 
 def main_text(page: str, rules: PathRules = PathRules()) -> str:
     """The blocks on the content paths, in page order and joined by blank lines."""
-    parsed = _Page(page)
+    parsed = _Page(page, rules.max_link_share)
     in_article = dict(_candidates(parsed.paths, rules))
     outside = rules.outside_article if any(in_article.values()) else 1.0
     prior = {path: 1.0 if inside else outside for path, inside in in_article.items()}

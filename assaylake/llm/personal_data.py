@@ -95,9 +95,13 @@ class _TokenKinds(dict):
 
 
 class Tagger:
-    """A trained field, which labels the tokens of each line with a kind of personal data or with none."""
+    """A trained field, which labels the tokens of each line with a kind of personal data or with none.
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]]):
+    Personal data is far rarer in a corpus than among the examples. ``caution`` makes up for that:
+    it is added to every token's score for being none.
+    """
+
+    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], caution: float = 0.75):
         self.kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
         # A word seen only now and then would be learned as a value rather than as a cue.
         seen = Counter(name for text, _ in examples for token in text.split() for name in _describe(token))
@@ -109,11 +113,14 @@ class Tagger:
         chains = _TokenKinds(self._vocabulary).chains(lines)
         labels = np.zeros(len(chains.kinds), np.int64)
         labels[chains.kinds > 0] = [
-            next((self.kinds.index(kind) + 1 for kind, start, end in spans if start < token.end() and token.start() < end), 0)
-            for text, spans in examples
-            for token in _TOKEN.finditer(text)
+            self._state_of(token, spans) for text, spans in examples for token in _TOKEN.finditer(text)
         ]
         self._model = crf.train(chains, labels, len(self.kinds) + 1, len(self._vocabulary) + 4)
+        self._model.weights[crf.WINDOW.index(0), :, 0] += caution / len(chains.attributes[0])
+
+    def _state_of(self, token: re.Match, spans: Sequence[Span]) -> int:
+        overlapping = (kind for kind, start, end in spans if start < token.end() and token.start() < end)
+        return next((self.kinds.index(kind) + 1 for kind in overlapping), 0)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text. All their lines, of whatever length, are decoded as one batch."""

@@ -56,15 +56,23 @@ def _value(slot: str, draw: random.Random) -> str:
         return capitalised
     day, month, year = draw.randint(1, 28), draw.randint(1, 12), draw.randint(1940, 2024)
     named = MONTHS[month - 1]
-    return draw.choice([f"{year}-{month:02}-{day:02}", f"{day}/{month}/{year}", f"{day} {named} {year}", f"{named} {day}, {year}"])
+    numeric = [f"{year}-{month:02}-{day:02}", f"{day}/{month}/{year}"]
+    return draw.choice([*numeric, f"{day} {named} {year}", f"{named} {day}, {year}"])
+
+
+def _plain_word(draw: random.Random) -> str:
+    """Cues turn up among the plain words too, so that none of them is taken for proof on its own."""
+    cue = draw.choice([*STREETS, "dr", "ms", "tel"]).lower().strip(".")
+    return draw.choices([_word(draw), draw.choice(COMMON_WORDS), cue], [10, 7, 1])[0]
 
 
 def _prose(draw: random.Random) -> str:
-    """A few words without personal data: mostly plain, at times as a headline, shouted, or between signs."""
-    words = [draw.choice(COMMON_WORDS) if draw.random() < 0.4 else _word(draw) for _ in range(draw.randint(0, 5))]
+    """A few words without personal data: mostly plain, at times as a headline, shouted, stuttered or between signs."""
+    words = [_plain_word(draw) for _ in range(draw.randint(0, 6))]
     text = " ".join(word + draw.choices(["", ",", ".", "!!", " |", "###"], [30, 3, 4, 1, 1, 1])[0] for word in words)
     text = re.sub(r"\. (\w)", lambda match: match[0].upper(), text)
-    return draw.choices([text, text.capitalize(), text.title(), text.upper()], [10, 4, 2, 1])[0]
+    stutter = " ".join([_plain_word(draw).title()] * draw.randint(2, 9) + words[:1])
+    return draw.choices([text, text.capitalize(), text.title(), text.upper(), stutter], [10, 4, 2, 1, 1])[0]
 
 
 def example(phrase: str, draw: random.Random) -> tuple[str, list[Span]]:
@@ -80,7 +88,7 @@ def example(phrase: str, draw: random.Random) -> tuple[str, list[Span]]:
     return f"{text}{stop} {after}", spans
 
 
-def labelled_examples(spark: SparkSession, per_phrase: int = 20, seed: int = 0) -> DataFrame:
+def labelled_examples(spark: SparkSession, per_phrase: int = 30, seed: int = 0) -> DataFrame:
     """``text`` and ``spans`` of some examples of each phrase."""
     draw = random.Random(seed)
     rows = [example(phrase, draw) for phrase in re.split(r"[|\n]", PHRASES) for _ in range(per_phrase)]

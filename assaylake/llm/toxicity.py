@@ -8,7 +8,7 @@ which add the words and stems of any other language or slang.
 import heapq
 import math
 import re
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterator, Mapping
 from typing import NamedTuple
 
 import ahocorasick
@@ -24,13 +24,17 @@ from assaylake.sources.scratch import Scratch
 
 THRESHOLD = 0.7
 
-# English insults by strength. The milder ones also have harmless uses. A final * makes an entry a stem.
+# Words and stems by strength.
+Lexicon = Mapping[str, float]
+_STRONG, _MILD = 4, 2
+
+# English insults. The milder ones also have harmless uses. A final * makes an entry a stem.
 SEED_INSULTS = {
-    **dict.fromkeys("asshole* bastard* bitch* cretin* dumbass* idiot* imbecile* moron* scum scumbag*".split(), 4),
+    **dict.fromkeys("asshole* bastard* bitch* cretin* dumbass* idiot* imbecile* moron* scum scumbag*".split(), _STRONG),
     **dict.fromkeys(
         "clown disgusting dumb fool garbage jerk loser losers pathetic pig stupid trash ugly useless vermin"
         " worthless".split(),
-        3,
+        _MILD,
     ),
 }
 # The English words and signs that give a clause its structure.
@@ -49,27 +53,19 @@ _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;,:"“”«»]""")
 
 _STEM_LENGTHS = (3, 10)
-_MIN_PRECISION = 0.75
+_MIN_PRECISION = 0.6
 # A toxic document supports a stem with each different word that it has of it, up to this many.
 _SUPPORT_PER_DOCUMENT = 3
-_MIN_SUPPORT = 5
-
-
-class Lexicon(NamedTuple):
-    """Insults by strength, and the ``background`` probability that a text without any is toxic."""
+_MIN_SUPPORT = 4
+_FITTING_PASSES = 20
+_PRIOR_VARIANCE = 16.0
 
-    insults: Mapping[str, int] = SEED_INSULTS
-    background: float = 0.01
 
+class _Uses(NamedTuple):
+    """The ``places`` among the examples of the documents that hold an entry, and their different ``words`` of it."""
 
-def _probability(weight: float) -> float:
-    return 1 / (1 + math.exp(-grammar.CLAUSE_PRIOR - weight))
-
-
-def _strength(toxic: int, documents: int, prior: float) -> int:
-    """The strength at which a clause with the word alone is as likely toxic as the documents that hold it."""
-    share = (toxic + 2 * prior) / (documents + 2)
-    return min(round(math.log(share / (1 - share)) - grammar.CLAUSE_PRIOR), max(grammar.INSULTS))
+    places: np.ndarray
+    words: np.ndarray
 
 
 def learn_lexicon(
@@ -110,52 +106,72 @@ def learn_lexicon(
             .groupBy("entry")
             .agg(F.collect_list(F.struct("doc_id", "words")).alias("holders"))
         )
-        return _explain(holders.toArrow(), uses.select("doc_id", "toxic").distinct().orderBy("doc_id").toArrow())
+        return _fit_lexicon(holders.toArrow(), uses.select("doc_id", "toxic").distinct().orderBy("doc_id").toArrow())
+
 
+def _fit_lexicon(candidates: pa.Table, examples: pa.Table) -> Lexicon:
+    ids, toxic, uses = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy() == 1, {}
+    for entry, holders in zip(candidates["entry"].to_pylist(), candidates["holders"]):
+        doc_ids, words = (values.to_numpy(zero_copy_only=False) for values in holders.values.flatten())
+        uses[entry] = _Uses(np.searchsorted(ids, doc_ids), words)
+    strengths = _fit_strengths({entry: uses[entry] for entry in _explaining_entries(uses, toxic)}, toxic)
+    insults = SEED_INSULTS | {entry: min(round(2 * value) / 2, max(grammar.INSULTS)) for entry, value in strengths.items()}
+    return {entry: strength for entry, strength in insults.items() if strength > 0}
 
-def _explain(candidates: pa.Table, examples: pa.Table) -> Lexicon:
-    """Take, again and again, the entry with most support among the toxic documents that none explains yet.
+
+def _explaining_entries(uses: Mapping[str, _Uses], toxic: np.ndarray) -> Iterator[str]:
+    """The seeds, and then again and again the entry with most support among the toxic documents still unexplained.
 
     So a harmless word that merely stands in many copies of a toxic text is not learned: the insult
     in that text has more support, and explains them first.
     """
-    ids, toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy() == 1
-    explained, insults, holders = np.zeros(len(ids), bool), dict(SEED_INSULTS), {}
-    for entry, found in zip(candidates["entry"].to_pylist(), candidates["holders"]):
-        doc_ids, words = (values.to_numpy(zero_copy_only=False) for values in found.values.flatten())
-        holders[entry] = np.searchsorted(ids, doc_ids), words.clip(max=_SUPPORT_PER_DOCUMENT)
-
-    def take(entry: str, prior: float) -> None:
-        places, _ = holders.pop(entry)
-        insults[entry] = _strength(toxic[places].sum(), len(places), prior)
-        explained[places] |= _probability(insults[entry]) >= THRESHOLD
+    unexplained = toxic.copy()
 
     def support(entry: str) -> int:
-        places, words = holders[entry]
-        new = toxic[places] & ~explained[places]
-        return words[new].sum() - 2 * words[~toxic[places]].sum() if new.sum() >= 2 else 0
+        places, words = uses[entry].places, uses[entry].words.clip(max=_SUPPORT_PER_DOCUMENT)
+        return words[unexplained[places]].sum() - words[~toxic[places]].sum() if unexplained[places].sum() > 1 else 0
 
-    for entry in sorted(holders.keys() & SEED_INSULTS.keys()):
-        take(entry, _probability(SEED_INSULTS[entry]))
+    for entry in sorted(uses.keys() & SEED_INSULTS.keys()):
+        if toxic[uses[entry].places].mean() >= _MIN_PRECISION:
+            unexplained[uses[entry].places] = False
+        yield entry
     # Support only falls, so an entry that is still the best when it is counted again is the best of all.
-    queue = sorted((-support(entry), -len(entry), entry) for entry in holders)
+    queue = sorted((-support(entry), -len(entry), entry) for entry in uses.keys() - SEED_INSULTS.keys())
     while queue and -queue[0][0] >= _MIN_SUPPORT:
         counted, length, entry = heapq.heappop(queue)
         if (now := -support(entry)) == counted:
-            take(entry, 0.5)
+            unexplained[uses[entry].places] = False
+            yield entry
         else:
             heapq.heappush(queue, (now, length, entry))
-    background = (toxic[~explained].sum() + 0.01) / ((~explained).sum() + 1)
-    return Lexicon({entry: strength for entry, strength in insults.items() if strength > 0}, min(float(background), 0.5))
+
+
+def _fit_strengths(uses: Mapping[str, _Uses], toxic: np.ndarray) -> dict[str, float]:
+    """Logistic regression of the labels on the entries' uses, by Newton steps for one entry at a time.
+
+    A Gaussian prior holds an entry that was seldom seen near the strength of a seed.
+    """
+    priors = {entry: float(SEED_INSULTS.get(entry, _MILD)) for entry in uses}
+    strengths, log_odds = dict(priors), np.full(len(toxic), grammar.PRIOR)
+    for entry, (places, words) in uses.items():
+        log_odds[places] += strengths[entry] * words
+    for _ in range(_FITTING_PASSES):
+        for entry, (places, words) in uses.items():
+            expected = (1 + np.tanh(log_odds[places] / 2)) / 2
+            slope = (toxic[places] - expected) @ words + (priors[entry] - strengths[entry]) / _PRIOR_VARIANCE
+            step = float(np.clip(slope / (expected * (1 - expected) @ words**2 + 1 / _PRIOR_VARIANCE), -1, 1))
+            strengths[entry] += step
+            log_odds[places] += step * words
+    return strengths
 
 
 class Scorer:
     """The composed grammar, with an automaton that finds the lines on which it can match at all."""
 
     def __init__(self, lexicon: Lexicon):
-        self._background, self._grammar = lexicon.background, grammar.clause_grammar()
+        self._grammar = grammar.clause_grammar()
         self._entries = ahocorasick.Automaton()
-        spelled = dict.fromkeys(FUNCTION_WORDS[grammar.VIOLENCE].split(), grammar.VIOLENCE) | dict(lexicon.insults)
+        spelled = dict.fromkeys(FUNCTION_WORDS[grammar.VIOLENCE].split(), grammar.VIOLENCE) | dict(lexicon)
         for letters in {entry.rstrip("*") for entry in spelled}:
             self._entries.add_word(letters, (len(letters), spelled.get(letters), spelled.get(f"{letters}*")))
         self._entries.make_automaton()
@@ -171,7 +187,7 @@ class Scorer:
         return found
 
     def score(self, text: str) -> tuple[float, int]:
-        """The probability that the background or any clause is toxic, and the number of matched clauses."""
+        """The probability that the evidence of all matched clauses adds up to, and their number."""
         text = text.lower().replace("’", "'")
         attacks, weights, end = self._attacks(text), [], 0
         for place in sorted(attacks):
@@ -180,18 +196,18 @@ class Scorer:
                 tokens = _TOKEN.finditer(text, start, end)
                 symbols = [attacks.get(token.start()) or _SYMBOLS.get(token[0], grammar.WORD) for token in tokens]
                 weights += self._grammar.clause_weights(symbols)
-        return 1 - (1 - self._background) * math.prod(1 - _probability(weight) for weight in weights), len(weights)
+        return 1 / (1 + math.exp(-grammar.PRIOR - sum(weights))), len(weights)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
+def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_INSULTS) -> DataFrame:
     """Every row with a ``score`` from 0 to 1 and its number of ``hostile_clauses``. Only the text is read.
 
-    A text without such a clause, empty and null ones included, scores the lexicon's background.
+    A text without such a clause, empty and null ones included, scores the prior of about 0.02.
     """
     scored = map_texts(each(Scorer(lexicon).score), "text", "struct<score: double, clauses: int>")
     return unpacked(packed(docs, scored.alias("scored")), score="scored.score", hostile_clauses="scored.clauses")
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, lexicon: Lexicon = SEED_INSULTS, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
     return unpacked(score_toxicity(packed(docs, "text"), lexicon).where(F.col("score") < threshold))
