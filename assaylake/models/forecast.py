@@ -1,22 +1,25 @@
 """Expected daily revenue per department, to hold new Gold loads against.
 
 Revenue is noisy and has outliers, while the number of purchases across the shop is not. So the
-shop's purchases are forecast, as a recent level times a weekday pattern, and each department gets
-what it takes per purchase of the shop on a typical day. Medians keep sale days and slipped prices
-out of all three.
+shop's purchases are forecast, as a level times a weekday pattern, and each department gets what it
+takes per purchase of the shop. All three are learned from every earlier day, with weights that fade
+with age. Medians and a ceiling on a department's best days keep sale days and slipped prices out.
 """
 
 from datetime import date
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.events import department
 from assaylake.sources.scratch import materialize
 
-HISTORY_WEEKS = 12
-LEVEL_WEEKS = 2
+# The ages in days at which a day counts half: for the level, and for the weekday pattern and the shares.
+LEVEL_HALF_LIFE = 7.0
+HALF_LIFE = 90.0
+# A department's day counts for no more than this quantile of its days with a sale.
+CEILING_QUANTILE = 0.75
 
 
 def forecast_revenue(purchases: DataFrame, start: date, days: int = 14) -> DataFrame:
@@ -29,18 +32,21 @@ def forecast_revenue(purchases: DataFrame, start: date, days: int = 14) -> DataF
             department("category_code").alias("department"), F.datediff("event_date", F.lit(start)).alias("day")
         ).agg(F.expr("sum(price) AS revenue"), F.expr("count(*) AS purchases"))
     )
-    history = daily.where(F.col("day").between(-7 * HISTORY_WEEKS, -1))
-    shop = dict(history.groupBy("day").agg(F.sum("purchases")).collect())
-    shop_purchases = ", ".join(f"{day}, {count}L" for day, count in shop.items()) or "0, 1L"
-    open_days = max(len(shop), 1)
+    history = daily.where("day < 0")
+    by_day = history.groupBy("day").agg(F.expr("sum(purchases) AS shop_purchases"))
+    shop = dict(by_day.collect())
+    newest = max(shop, default=0)
+    faded_purchases = sum(count * 0.5 ** ((newest - day) / HALF_LIFE) for day, count in shop.items()) or 1.0
+    weight = f"shop_purchases * pow(0.5d, ({newest} - day) / {HALF_LIFE}d) / {faded_purchases!r}d"
+    sale = F.expr(f"struct(revenue / shop_purchases AS share, {weight} AS weight)")
     return (
-        daily.where("day < 0")
+        history.join(by_day, "day")
         .groupBy("department")
-        .agg(F.expr(f"collect_list(revenue / try_element_at(map({shop_purchases}), day)) AS shares"))
-        .withColumn("shares", F.expr(f"concat(array_repeat(0d, {open_days} - size(shares)), array_sort(shares))"))
+        .agg(F.array_sort(F.collect_list(sale)).alias("sales"))
+        .withColumn("ceiling", F.expr(f"sales[int({CEILING_QUANTILE} * (size(sales) - 1))].share"))
         .select(
             "department",
-            F.expr(f"shares[{(open_days - 1) // 2}] / 2 + shares[{open_days // 2}] / 2 AS share"),
+            F.expr("aggregate(sales, 0d, (sum, sale) -> sum + least(sale.share, ceiling) * sale.weight) AS share"),
             F.posexplode(F.lit(_expected_purchases(shop, days))).alias("day", "expected"),
         )
         .join(daily, ["department", "day"], "left")
@@ -55,8 +61,20 @@ def forecast_revenue(purchases: DataFrame, start: date, days: int = 14) -> DataF
 
 def _expected_purchases(shop: dict[int, int], days: int) -> list[float]:
     """The shop's purchases on days 0, 1 and so on, from those on days -1, -2 and so on."""
-    weeks = ([shop.get(day - 7 * back, 0) for day in range(7)] for back in range(1, HISTORY_WEEKS + 1))
-    weeks = [week for week in weeks if any(week)]
-    pattern = [median([7 * week[weekday] / sum(week) for week in weeks] or [0]) for weekday in range(7)]
-    levels = [count / factor for week in weeks[:LEVEL_WEEKS] for count, factor in zip(week, pattern) if factor]
-    return [float(median(levels or [0]) * pattern[day % 7]) for day in range(days)]
+    if not shop:
+        return [0.0] * days
+    when = 7 * np.array(sorted({day // 7 for day in shop}))[:, None] + np.arange(7)
+    counts = np.vectorize(lambda day: shop.get(day, 0))(when)
+    factors = 7 * counts / counts.sum(axis=1, keepdims=True)
+    pattern = np.array([_faded_median(factors[:, weekday], when[:, 0], HALF_LIFE) for weekday in range(7)])
+    if not pattern.any():
+        pattern = factors.mean(axis=0)
+    is_open = pattern > 0
+    level = _faded_median((counts[:, is_open] / pattern[is_open]).ravel(), when[:, is_open].ravel(), LEVEL_HALF_LIFE)
+    return [float(level * pattern[day % 7]) for day in range(days)]
+
+
+def _faded_median(values: np.ndarray, days: np.ndarray, half_life: float) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(0.5 ** ((days.max() - days[order]) / half_life))
+    return values[order][np.searchsorted(reached, reached[-1] / 2)]

@@ -20,6 +20,9 @@ from assaylake.sources.scratch import materialize
 SHOP_WEIGHT = 12.0
 REVISIT_WEIGHT = 0.3
 
+# A shared account has bought most of the catalogue. Its shelves are read in blocks, by many tasks.
+PLACES_PER_BLOCK = 1_000
+
 _SHOP = "*"
 _TIE_GROUPS = 64
 
@@ -89,7 +92,10 @@ def _contenders(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
     return (
         tastes.join(at_depth, ["shelf", "depth"], "left")
         .withColumn("bar", bar)
-        .withColumn("place", F.expr("explode(sequence(1, depth))"))
+        .withColumn("first_place", F.expr(f"explode(sequence(1L, depth, {PLACES_PER_BLOCK}L))"))
+        .repartition("user_id", "shelf", "first_place")
+        .withColumn("last_place", F.expr(f"least(first_place + {PLACES_PER_BLOCK - 1}, depth)"))
+        .withColumn("place", F.expr("explode(sequence(first_place, last_place))"))
         .join(shelves, ["shelf", "place"])
         .where("weight * share >= bar")
         .selectExpr("user_id", "product_id", "weight * share AS score")

@@ -12,17 +12,14 @@ from assaylake.sources.scratch import Scratch
 
 FEATURES = ("recency_days", "ln(purchase_count)", "ln(1 + revenue)")
 
-# Buyers are merged into cells this wide, in standard deviations, so k-means iterates over few rows.
-# If that leaves too few cells, only equal buyers are merged.
-_CELL = 0.05
-_CELLS_PER_SEGMENT = 10
 _RESTARTS = 4
 
 
 def buyer_segments(purchases: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each buyer's recency, purchases and revenue, and a ``segment_no`` that is 0 for the biggest spenders.
 
-    The segments are the best of a few k-means runs on the standardised features.
+    The segments are the best of a few k-means runs on the standardised features. Buyers who are
+    equal in all three make one weighted point.
     """
     totals, found = Scratch(purchases.sparkSession).keep_and_measure(
         purchases.groupBy("user_id").agg(
@@ -58,13 +55,11 @@ def _standardised(buyers: DataFrame) -> list[str]:
 
 def _centres(buyers: DataFrame, scaled: list[str], segments: int, seed: int) -> list[list[float]]:
     with Scratch(buyers.sparkSession) as scratch:
-        for cell in ([f"floor({feature} / {_CELL}d)" for feature in scaled], scaled):
-            cells, found = scratch.keep_and_measure(_cells(buyers, scaled, cell), count="count(*)")
-            if found.count >= _CELLS_PER_SEGMENT * segments:
-                break
+        distinct = buyers.groupBy(F.expr(f"array({', '.join(scaled)}) AS point")).agg(F.expr("count(*) AS buyers"))
+        alike, found = scratch.keep_and_measure(distinct, count="count(*)")
         if found.count <= segments:
-            return [row.point for row in cells.collect()]
-        points = cells.withColumn("features", array_to_vector("point"))
+            return [row.point for row in alike.collect()]
+        points = alike.withColumn("features", array_to_vector("point"))
 
         def fit(restart: int) -> KMeansModel:
             kmeans = KMeans(k=segments, weightCol="buyers", maxIter=50, tol=0.005, solver="row", seed=seed + restart)
@@ -75,12 +70,6 @@ def _centres(buyers: DataFrame, scaled: list[str], segments: int, seed: int) ->
         return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _cells(buyers: DataFrame, scaled: list[str], cell: list[str]) -> DataFrame:
-    point = ", ".join(f"avg({feature})" for feature in scaled)
-    grouped = buyers.groupBy(*(F.expr(f"{part} AS cell_{axis}") for axis, part in enumerate(cell)))
-    return grouped.agg(F.expr(f"array({point}) AS point"), F.expr("count(*) AS buyers")).select("point", "buyers")
-
-
 def _nearest(scaled: list[str], centres: list[list[float]]) -> Column:
     distances = [
         " + ".join(f"pow({feature} - {coordinate!r}d, 2)" for feature, coordinate in zip(scaled, centre))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from assaylake.operators.rules import valid_rows
 from assaylake.queries import models
 from assaylake.queries.plain_sql import with_shared_definitions
 from assaylake.sources.inputs import read_input
-from tests.support import assert_rows, at, event, events, rows_of, run_sql
+from tests.support import assert_rows, at, event, events, rows_of, run_sql, settings
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -57,6 +58,28 @@ def test_forecast_follows_the_weekdays_and_ignores_a_slipped_price_and_the_futur
     )
 
 
+def test_forecast_learns_from_a_purchase_of_long_ago(spark):
+    recent = [event(event_time=at(f"10-{day:02d}")) for day in range(1, 28)]
+    purchases = dated_purchases(events(spark, *recent, event(event_time=at("01-05"), category_code="old")))
+    result = forecast.forecast_revenue(purchases, date(2024, 10, 28))
+    assert result.where("department = 'old' AND forecast_revenue > 0").count() == 14
+
+
+def test_forecast_is_well_ahead_of_the_four_week_mean_on_a_hundred_thousand_purchases(spark):
+    """Purchases drawn independently: a weekly rhythm, slow growth, skewed prices and a few slipped ones."""
+    draw, start, days = np.random.default_rng(0), date(2025, 1, 18), np.arange(-112, 14)
+    rates = (1 + days / 500) * np.array([1.3, 1.25, 0.9, 0.85, 0.85, 0.9, 0.95])[days % 7]
+    day = draw.choice(days, 120_000, p=rates / rates.sum())
+    shelf = draw.geometric(0.25, len(day)).clip(max=14)
+    price = draw.lognormal(3 + shelf % 3, 0.8) * np.where(draw.random(len(day)) < 0.0005, 100, 1)
+    drawn = pa.table({"category_code": shelf.astype(str), "event_date": np.datetime64(start) + day, "price": price})
+    result = rows_of(forecast.forecast_revenue(spark.createDataFrame(drawn), start))
+    means = {str(name): price[(shelf == name) & (day >= -28) & (day < 0)].sum() / 28 for name in range(1, 15)}
+    error = sum(abs(predicted - actual) for _, _, predicted, actual in result)
+    assert (day < 0).sum() >= 100_000
+    assert error <= 0.85 * sum(abs(means[department] - actual) for department, _, _, actual in result)
+
+
 def test_forecast_is_finite_on_scattered_days(spark, odd_tables):
     predicted = [value for (value,) in rows_of(models.daily_revenue_forecast(spark, odd_tables), "forecast_revenue")]
     assert predicted and all(math.isfinite(value) and value >= 0 for value in predicted)
@@ -215,3 +238,12 @@ def test_equal_buyers_share_a_segment_even_if_nothing_varies(spark):
     assert {row[-1] for row in rows_of(segments.buyer_segments(dated_purchases(events(spark, *alike))))} == {0}
     result = segments.buyer_segments(dated_purchases(events(spark, *alike, event(user_id=9, price=500.0))))
     assert rows_of(result, "user_id", "segment_no") == [*((user, 1) for user in range(7)), (9, 0)]
+
+
+def test_the_candidates_of_an_account_that_bought_nearly_everything_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_BLOCK", 10)
+    tastes = spark.range(1).selectExpr("0L AS user_id", "'*' AS shelf", "1d AS weight", "200L AS depth")
+    shelves = spark.range(1, 301).selectExpr("'*' AS shelf", "id AS place", "id AS product_id", "1 / id AS share")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(recommendations._contenders(tastes, shelves).select("product_id", F.spark_partition_id()))
+    assert sorted(product for product, _ in found) == list(range(1, 201)) and len({task for _, task in found}) > 4
