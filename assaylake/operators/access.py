@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.columns import text_literal
-from assaylake.functions.events import total
-from assaylake.sources.scratch import materialize
+from assaylake.functions.events import total, utc_date
+from assaylake.operators.hot_keys import look_up
+from assaylake.operators.inventory import DEVELOPMENT_CAP_BYTES, REPORTING_CAP_BYTES
+from assaylake.sources.scratch import Scratch, materialize
+from assaylake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 ALLOW, DENY = "Allow", "Deny"
 GRANT = ["role_name", "action_pattern", "resource_pattern"]
-
-_PROBLEMS_LOGGED = 20
+READ_ACTION = "data:get"
 
 
 def policy_statements(policies: DataFrame) -> DataFrame:
@@ -80,17 +82,21 @@ def policy_grants(policies: DataFrame) -> DataFrame:
     )
 
 
-def load_grants(policies: DataFrame) -> DataFrame:
-    """The grants, stored so that joins see their true size. What had to be ignored is logged.
+def load_grants(policies: DataFrame, report: Folder | None = None) -> DataFrame:
+    """The grants, stored so that joins see their true size.
 
-    An ignored Deny widens access, so it must not pass unnoticed.
+    An ignored Deny widens access, so it must not pass unnoticed. Everything that had to be ignored
+    is logged, and stored as the table ``report``, by default in scratch space.
     """
-    problems = policy_problems(policies).orderBy("policy_id", "statement_no").take(_PROBLEMS_LOGGED + 1)
-    for row in problems[:_PROBLEMS_LOGGED]:
+    report = report or Scratch(policies.sparkSession).folder / "policy_problems"
+    problems = policy_problems(policies)
+    problems.write.mode("overwrite").parquet(report.path)
+    count = 0
+    for count, row in enumerate(report.spark.read.schema(problems.schema).parquet(report.path).toLocalIterator(), 1):
         part = f"statement {row.statement_no} of policy" if row.statement_no else "policy"
         log.warning("ignored %s %s: %s", part, row.policy_id, row.problem)
-    if len(problems) > _PROBLEMS_LOGGED:
-        log.warning("more was ignored; policy_problems lists all of it")
+    if count:
+        log.warning("%d documents and statements were ignored; they are stored in %s", count, report)
     return materialize(policy_grants(policies))
 
 
@@ -179,22 +185,74 @@ def grant_usage(requests: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
+def _narrower(wanted: str, granted: str) -> str:
+    """SQL for the narrower of two patterns that both match one text."""
+    stem = f"if(endswith({wanted}, '*'), left({wanted}, length({wanted}) - 1), {wanted})"
+    fits = f"NOT endswith({wanted}, '*') OR endswith({granted}, '*') AND {_matches(granted, stem)}"
+    return f"if({fits}, {wanted}, {granted})"
+
+
 def needed_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """The narrowest grants, down to a table's folder, that cover all the requests that were allowed.
+    """The grants, at most a table's folder wide, that cover all the requests that were allowed.
 
-    They are a draft of what each role could be cut back to. Its Deny statements must stay in place.
+    They are a draft of what each role could be cut back to, so none is wider than an Allow that the
+    role holds: where that is narrower than the folder, it stays as it is. The role's Deny statements
+    must stay in place.
     """
     folder = """if(resource_name RLIKE '^[^/]*/[^/]*/' AND NOT startswith(resource_name, 'table/'),
                    concat(substring_index(resource_name, '/', 2), '/*'), resource_name)"""
+    # Of the Allows that let a request through, the one that leaves the widest draft counts.
+    width = "if(endswith(resource, '*'), length(resource) - 1, length(resource) + 1)"
     return (
         requests.join(_for_matching(grants, DENY), _covers_request(), "left_anti")
+        .join(_for_matching(grants, ALLOW), _covers_request())
+        .withColumn("folder", F.expr(folder))
+        .withColumn("resource", F.expr(_narrower("folder", "resource_pattern")))
+        .withColumn("action", F.expr(_narrower("action_name", "action_pattern")))
+        .groupBy("request_id", "role_name", "requested_at")
+        .agg(F.expr(f"min(struct({width} AS fixed_chars, resource, action)) AS draft"))
+        .groupBy("role_name", F.expr("draft.action AS action_pattern"), F.expr("draft.resource AS resource_pattern"))
+        .agg(F.expr("count(*) AS request_count"), F.expr("max(requested_at) AS last_used_at"))
+    )
+
+
+def scanned_bytes(
+    requests: DataFrame,
+    grants: DataFrame,
+    objects: DataFrame,
+    reporting_cap: int = REPORTING_CAP_BYTES,
+    development_cap: int = DEVELOPMENT_CAP_BYTES,
+) -> DataFrame:
+    """The bytes that each caller was allowed to read per role and UTC day, against the two scan caps.
+
+    A read scans its whole object, or nothing if the listing lacks it. Reads are counted per object
+    before they meet the listing, so a popular object costs the join one row per caller and day.
+    """
+    caller_day = ["principal_id", "role_name", "read_date"]
+    reads = (
+        requests.where(F.col("action_name") == READ_ACTION)
+        .join(_for_matching(grants, DENY), _covers_request(), "left_anti")
         .join(_for_matching(grants, ALLOW), _covers_request(), "left_semi")
-        .groupBy("role_name", F.expr("action_name AS action_pattern"), F.expr(f"{folder} AS resource_pattern"))
-        .agg(F.expr("count(DISTINCT request_id) AS request_count"), F.expr("max(requested_at) AS last_used_at"))
+        .withColumn("read_date", utc_date("unix_seconds(requested_at)"))
+        .groupBy(*caller_day, F.expr("resource_name AS object_key"))
+        .agg(F.expr("count(DISTINCT request_id) AS reads"))
+    )
+    return (
+        look_up(reads, objects.select("object_key", "size_bytes"), ["object_key"])
+        .groupBy(*caller_day)
+        .agg(
+            total("reads").alias("read_count"),
+            total("reads", "size_bytes IS NULL").alias("unlisted_reads"),
+            total(F.expr("reads * size_bytes")).alias("scanned_bytes"),
+        )
+        .withColumn("within_reporting_cap", F.col("scanned_bytes") <= reporting_cap)
+        .withColumn("within_development_cap", F.col("scanned_bytes") <= development_cap)
     )
 
 
-def role_layer_exposure(objects: DataFrame, roles: DataFrame, grants: DataFrame, action: str = "data:get") -> DataFrame:
+def role_layer_exposure(
+    objects: DataFrame, roles: DataFrame, grants: DataFrame, action: str = READ_ACTION
+) -> DataFrame:
     """How many of each layer's objects, and bytes, each of ``roles`` may read or is denied.
 
     Objects that agree on more characters than the longest pattern has are judged alike, so they

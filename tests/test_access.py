@@ -2,10 +2,13 @@
 
 import json
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+
+from hypothesis import given
+from hypothesis import strategies as st
 
 from assaylake.operators import access
-from assaylake.schemas import ACCESS_POLICIES, ACCESS_REQUESTS
+from assaylake.schemas import ACCESS_POLICIES, ACCESS_REQUESTS, LAKE_OBJECTS
 from assaylake.sources.frames import small_frame
 from assaylake.sources.inputs import read_input
 from tests.support import assert_rows, rows_of
@@ -58,3 +61,52 @@ def test_ignored_documents_and_statements_are_reported(spark, odd_tables, caplog
         access.load_grants(policies)
     assert "ignored policy 8: unreadable document" in caplog.text
     assert "ignored statement 2 of policy 4: unknown effect" in caplog.text
+
+
+def allowing(spark, *resources: str):
+    document = json.dumps({"Statement": [{"Effect": "Allow", "Action": "data:*", "Resource": list(resources)}]})
+    return access.policy_grants(small_frame(spark, [(1, "role", document)], ACCESS_POLICIES))
+
+
+def reading(spark, *resources: str):
+    noon = datetime(2024, 10, 1, 12, tzinfo=timezone.utc)
+    requests = [(number, noon, 1, "role", "data:get", key) for number, key in enumerate(resources)]
+    return small_frame(spark, requests, ACCESS_REQUESTS)
+
+
+def test_every_ignored_policy_is_in_the_stored_report(spark, lake):
+    access.load_grants(small_frame(spark, [(n, "role", "{cut") for n in range(25)], ACCESS_POLICIES), lake.root)
+    assert sorted(rows_of(spark.read.parquet(lake.root.path), "policy_id")) == [(n,) for n in range(25)]
+
+
+def test_a_draft_narrows_to_the_table_and_keeps_what_is_narrower(spark):
+    grants = allowing(spark, "gold/*", "gold/a/1*", "silver/events/year=2024/*", "lake")
+    requests = reading(spark, "gold/a/1", "gold/a/2", "silver/events/year=2024/x", "silver/events/year=2025/x", "lake")
+    assert rows_of(access.needed_grants(requests, grants), "action_pattern", "resource_pattern", "request_count") == [
+        ("data:get", "gold/a/*", 2),
+        ("data:get", "lake", 1),
+        ("data:get", "silver/events/year=2024/*", 1),
+    ]
+
+
+paths = st.lists(st.sampled_from(["a", "a/", "a/a/", "*"]), min_size=1, max_size=4).map("".join)
+
+
+@given(st.lists(paths, min_size=8), st.lists(paths, min_size=40))
+def test_no_draft_exceeds_an_existing_allow(spark, patterns, resources):
+    def matches(pattern: str, text: str) -> bool:
+        return text.startswith(pattern[:-1]) if pattern.endswith("*") else text == pattern
+
+    drafted = access.needed_grants(reading(spark, *resources), allowing(spark, *patterns))
+    drafts = [draft for (draft,) in rows_of(drafted, "resource_pattern")]
+    for text in [*resources, *(draft.removesuffix("*") + "new" for draft in drafts)]:
+        is_allowed = any(matches(pattern, text) for pattern in patterns)
+        assert any(matches(draft, text) for draft in drafts) <= is_allowed
+        assert text not in resources or any(matches(draft, text) for draft in drafts) == is_allowed
+
+
+def test_scanned_bytes_count_each_read_once_and_each_object_every_time(spark):
+    requests = reading(spark, "gold/a", "gold/a", "gold/unlisted", "silver/a")
+    objects = small_frame(spark, [(key, 6, None) for key in ("gold/a", "silver/a")], LAKE_OBJECTS)
+    audit = access.scanned_bytes(requests.union(requests), allowing(spark, "gold/*"), objects, 11, 12)
+    assert rows_of(audit) == [(1, "role", date(2024, 10, 1), 3, 1, 12, False, True)]
