@@ -1,12 +1,20 @@
 """Running independent Spark jobs side by side, so that one fills the cores that the other leaves idle."""
 
-from collections.abc import Callable
-from concurrent.futures import Future
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
+_STORAGE_THREADS = 16
+
+
+def for_each(action: Callable[[Any], None], items: Iterable) -> None:
+    """Apply an action that mostly waits for storage to many items, several at a time."""
+    with ThreadPoolExecutor(_STORAGE_THREADS) as pool:
+        list(pool.map(action, items))
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """The results of ``actions``. All of them end before the first error, if any, is raised.

@@ -1,5 +1,9 @@
 """Serving the lake by name: its tables and the three monthly reports, for plain SQL."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 from assaylake.operators import reports
 from assaylake.sources import catalog
 from assaylake.sources.lake import Lake
@@ -26,6 +30,25 @@ def register_view(lake: Lake, view: str) -> str:
     return _create_view(lake, view)
 
 
+def register_snapshots(lake: Lake, numbers: Iterable[int]) -> dict[int, str]:
+    """Register Gold, and a view of it as it stood at each of these snapshots. Returns the views' names."""
+    register_layers(lake, "gold")
+    return {number: lake.gold.register_snapshot(number) for number in numbers}
+
+
+def restatements(lake: Lake, numbers: Iterable[int]) -> DataFrame:
+    """Per snapshot and month of Gold: its rows and revenue then, and the revenue of the same keys now."""
+    named = register_snapshots(lake, numbers)
+    versions = [f"SELECT {number}L AS snapshot_no, * FROM {view}" for number, view in named.items()]
+    then = " UNION ALL ".join(versions) or f"SELECT 0L AS snapshot_no, * FROM {lake.gold.name} WHERE false"
+    return lake.spark.sql(
+        f"""SELECT snapshot_no, old.year, old.month, count(*) AS gold_rows,
+                   sum(old.total_revenue) AS revenue_then, sum(new.total_revenue) AS revenue_now
+            FROM ({then}) old LEFT JOIN {lake.gold.name} new USING (event_date, category_code)
+            GROUP BY snapshot_no, old.year, old.month"""
+    )
+
+
 def register_lake(lake: Lake) -> list[str]:
     """Register every layer and every report. Returns the names of the views."""
     register_layers(lake, *lake.layers)

@@ -109,6 +109,13 @@ def gold_snapshot_compare(spark: SparkSession, tables: str, snapshot_no: int = 1
     return revenue.compare_snapshots(gold.read(snapshot_no if gold.latest() else None), gold.read())
 
 
+def gold_snapshots_in_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Each snapshot's revenue per month beside what the same keys show now, from views of the snapshots."""
+    lake = Lake.temporary(spark)
+    gold_loads.load_months(gold_loads.create_gold(lake), _valid_events(spark, tables))
+    return views.restatements(lake, range(1, lake.gold.latest() + 1))
+
+
 def gold_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The rows that each snapshot wrote, with their measures before and after."""
     return (

@@ -62,7 +62,8 @@ def is_registered(name: str | None, folder: Folder) -> bool:
     if not (name and folder.spark.catalog.tableExists(name)):
         return False
     details = {row.col_name: row.data_type for row in folder.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    return details["Type"] == "EXTERNAL" and Folder(folder.spark, details["Location"]).qualified() == folder.qualified()
+    is_external = details.get("Type") == "EXTERNAL"
+    return is_external and Folder(folder.spark, details["Location"]).qualified() == folder.qualified()
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
@@ -70,6 +71,21 @@ def register_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def drop_view(spark: SparkSession, name: str) -> None:
+    if is_view(spark, name):
+        spark.sql(f"DROP VIEW {name}")
+
+
+def drop_table(name: str, folder: Folder) -> None:
+    """Take the name out of the catalog if it is an external table over this folder. The files stay."""
+    if is_registered(name, folder):
+        folder.spark.sql(f"DROP TABLE {name}")
+
+
 def data_dictionary(spark: SparkSession, name: str) -> DataFrame:
     """A table's columns, types and comments. Bookkeeping columns start with ``_`` and are left out."""
     columns = [column for column in spark.catalog.listColumns(name) if not column.name.startswith("_")]

@@ -4,13 +4,16 @@ Rows never pass through here. They are read and written by Spark jobs.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from assaylake.concurrency import for_each
+
 
 class Folder:
     """A place on HDFS, an object store or the local disk. ``folder / name`` is a place inside it."""
@@ -26,6 +29,10 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -56,6 +63,18 @@ class Folder:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def matches(self, pattern: str) -> Any:
+        """The statuses of the paths below this folder that fit a glob. Their ``len`` costs no call per file."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self.file_system.globStatus(Folder(self.spark, f"{literal}/{pattern}").hadoop_path) or []
+
+    def size_bytes(self) -> int:
+        return self.file_system.getContentSummary(self.hadoop_path).getLength() if self.exists() else 0
+
+    def move_files(self, names: Iterable[str], destination: "Folder") -> None:
+        """Move many files at once, since on an object store each move is a copy."""
+        for_each(lambda name: self.move(name, destination), list(names))
+
     def move(self, name: str, destination: "Folder", new_name: str | None = None) -> None:
         """Move a file out of this folder. An existing file is never replaced."""
         source, target = self / name, destination / (new_name or name)
@@ -108,6 +127,9 @@ class Journal:
     def entry(self, number: int) -> dict[str, Any]:
         return self.folder.read_json(self._name(number))
 
+    def path(self, number: int) -> str:
+        return (self.folder / self._name(number)).path
+
     def last(self) -> dict[str, Any] | None:
         number = self.last_number()
         return self.entry(number) if number else None

@@ -11,17 +11,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake.functions.months import Month
 from assaylake.operators import merge
 from assaylake.operators.merge import CHANGE, DELETE, INSERT, LOAD_NO, UPDATE
-from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, TIMESTAMP, joined, struct
+from assaylake.schemas import BIGINT, DATE, FOLDER, FOLDER_COLUMNS, TEXT, TIMESTAMP, joined, struct
 from assaylake.sources import catalog
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.monthly import MonthlyTable, well_sized
+from assaylake.sources.scratch import Scratch
 from assaylake.sources.storage import Folder, Journal
 
 SNAPSHOTS = struct(
@@ -36,6 +37,9 @@ SNAPSHOTS = struct(
     total_rows=BIGINT,
 )
 
+# The functions that turn a time into a number and back, whatever the session's time zone.
+_TIME_AS_NUMBER = {DATE: ("unix_date", "date_from_unix_date"), TIMESTAMP: ("unix_micros", "timestamp_micros")}
+
 _STATE = """
 SELECT {columns}
 FROM (
@@ -91,6 +95,15 @@ class VersionedTable:
         state = self._state_query(self.versions.name, f"{self.name}_snapshots")
         catalog.register_view(self.spark, self.name, state)
 
+    def register_snapshot(self, snapshot_no: int) -> str:
+        """Make one snapshot queryable, whatever is loaded later, until it expires. Returns the view's name."""
+        name = f"{self.name}_at_{self._readable(snapshot_no)}"
+        if not self.spark.catalog.tableExists(self.name):
+            self.register()
+        commits = f"(SELECT * FROM {self.name}_snapshots WHERE snapshot_no <= {snapshot_no})"
+        catalog.register_view(self.spark, name, self._state_query(self.versions.name, commits))
+        return name
+
     def comment_columns(self, comments: Mapping[str, str]) -> None:
         """Store column comments with the table, and show them in the catalog if it is registered."""
         self.versions.comment_columns(comments)
@@ -114,27 +127,30 @@ class VersionedTable:
         readable = self._commits(self.latest()).where(f"snapshot_no >= {self.oldest()}")
         return readable.drop("load_id").orderBy("snapshot_no")
 
-    def read(self, snapshot_no: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, snapshot_no: int | None = None, among: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
         """The rows as of a snapshot; by default the current one. Later commits do not show in it.
 
-        ``among`` holds wanted values of some key columns. Other keys are dropped before the versions
-        are shuffled, which a join on the result would not achieve.
+        ``among`` holds wanted values of some key columns, and ``within`` is a filter on key columns
+        for the scan. Other keys are dropped before the versions are shuffled, which a join on the
+        result would not achieve.
         """
-        latest = self.latest()
-        if snapshot_no is None:
-            snapshot_no = latest
-        elif not 1 <= snapshot_no <= latest:
-            raise SnapshotError(f"there is no snapshot {snapshot_no}; the latest is {latest}")
-        elif snapshot_no < self.oldest():
-            raise SnapshotError(f"snapshot {snapshot_no} has expired; the oldest kept is {self.oldest()}")
+        snapshot_no = self.latest() if snapshot_no is None else self._readable(snapshot_no)
         if not snapshot_no:
             return empty_frame(self.spark, self.versions.schema).select(*self.columns)
-        versions = self.versions.read()
+        versions = self.versions.read() if within is None else self.versions.read().where(within)
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
         state = self._state_query("{versions}", "{snapshots}")
         return self.spark.sql(state, versions=versions, snapshots=self._commits(snapshot_no))
 
+    def keys_written_after(self, snapshot_no: int) -> DataFrame:
+        """The current keys whose newest version is from a later snapshot."""
+        later = self._numbered_versions("inner").where(f"snapshot_no > {snapshot_no}")
+        newest = later.groupBy(*self._identity).agg(F.max_by(CHANGE, "snapshot_no").alias(CHANGE))
+        return newest.where(f"{CHANGE} <> '{DELETE}'").select(*self.keys)
+
     def change_feed(self) -> DataFrame:
         """Each snapshot's written rows with their ``change_type`` and the values before, as ``old``.
 
@@ -149,18 +165,30 @@ class VersionedTable:
             .select("snapshot_no", F.col(CHANGE).alias("change_type"), *self.columns, "old")
         )
 
-    def stage_upserts(self, rows: DataFrame, sources: Sequence[str]) -> list[Load]:
+    def stage_upserts(self, rows: DataFrame, sources: Sequence[str], within: Column | None = None) -> list[Load]:
         """Write successive upserts without committing them.
 
         The ``_load_no`` of a row is the position of its source in ``sources``. However many there
-        are, this is one Spark job. Sources without rows give no load.
+        are, this is one Spark job. Sources without rows give no load. ``rows`` is read twice,
+        because only the versions of its own keys are fetched; ``within`` may bound them for the scan.
         """
         base = self._begin()
-        return self._stage(merge.upsert_changes(self.read(base or None), rows, self.keys), sources, base)
+        known = self.read(base or None, rows.select(*self.keys), within)
+        return self._stage(merge.upsert_changes(known, rows, self.keys), sources, base)
 
     def upsert(self, rows: DataFrame, source: str) -> int | None:
-        """Insert new keys and replace the values of known ones. Returns the snapshot, if any."""
-        return self.commit(self.stage_upserts(rows.withColumn(LOAD_NO, F.lit(0)), [source]))
+        """Insert new keys and replace the values of known ones. Returns the snapshot, if any.
+
+        If a key column is a time, its span in ``rows`` lets the scan skip the files of other times.
+        """
+        time_key = next((key for key in self.keys if rows.schema[key].dataType in _TIME_AS_NUMBER), None)
+        to_number, to_time = _TIME_AS_NUMBER[rows.schema[time_key].dataType] if time_key else ("", "")
+        moment = f"{to_number}({time_key})" if time_key else "NULL"
+        with Scratch(self.spark) as scratch:
+            rows, span = scratch.keep_and_measure(rows, first=f"min({moment})", last=f"max({moment})")
+            within = f"{time_key} BETWEEN {to_time}({span.first}) AND {to_time}({span.last})"
+            loaded = rows.withColumn(LOAD_NO, F.lit(0))
+            return self.commit(self.stage_upserts(loaded, [source], None if span.first is None else F.expr(within)))
 
     def apply(
         self, changes_to: Callable[[DataFrame], DataFrame], source: str, among: DataFrame | None = None
@@ -203,7 +231,7 @@ class VersionedTable:
         self.versions.finish_rewrite()
         oldest = max(self.latest() - keep + 1, self.oldest())
         if oldest > self.oldest():
-            self._expiries.append({"oldest": oldest})
+            self._expire_commits(oldest)
         later = Window.partitionBy(*self._identity).orderBy("snapshot_no")
         versions = (
             self._numbered_versions("left")
@@ -222,6 +250,24 @@ class VersionedTable:
         self.versions.rewrite(needed, {month: kept for month, (kept, _) in shrinking.items()})
         return sum(dropped for _, dropped in shrinking.values())
 
+    def _expire_commits(self, oldest: int) -> None:
+        """Fold the expired commits into one table, so that a read no longer opens a file for each."""
+        folded = f"before_{oldest}_{uuid.uuid4().hex}"
+        self._commits(oldest - 1).hint("rebalance").write.parquet((self._expiries.folder / folded).path)
+        self._expiries.append({"oldest": oldest, "folded": folded})
+        database, _, table = (self.name or "").partition(".")
+        if database and self.spark.catalog.databaseExists(database):
+            for _, view, _ in self.spark.sql(f"SHOW VIEWS IN {database} LIKE '{table}_at_*'").collect():
+                if (number := view.rpartition("_")[2]).isdigit() and int(number) < oldest:
+                    catalog.drop_view(self.spark, f"{database}.{view}")
+
+    def _readable(self, snapshot_no: int) -> int:
+        if not 1 <= snapshot_no <= self.latest():
+            raise SnapshotError(f"there is no snapshot {snapshot_no}; the latest is {self.latest()}")
+        if snapshot_no < self.oldest():
+            raise SnapshotError(f"snapshot {snapshot_no} has expired; the oldest kept is {self.oldest()}")
+        return snapshot_no
+
     def _begin(self) -> int:
         """The snapshot that a new load builds on."""
         self.versions.finish_rewrite()
@@ -234,8 +280,11 @@ class VersionedTable:
     def _commits(self, last: int) -> DataFrame:
         if not last:
             return empty_frame(self.spark, SNAPSHOTS)
-        entries = self.spark.read.schema(SNAPSHOTS).option("mode", "FAILFAST").json(self._snapshots.folder.path)
-        return entries.where(f"snapshot_no <= {last}")
+        reader, expiry = self.spark.read.schema(SNAPSHOTS).option("mode", "FAILFAST"), self._expiries.last() or {}
+        if "folded" not in expiry:
+            return reader.json(self._snapshots.folder.path).where(f"snapshot_no <= {last}")
+        kept = reader.json([self._snapshots.path(number) for number in range(expiry["oldest"], last + 1)])
+        return kept.union(reader.parquet((self._expiries.folder / expiry["folded"]).path))
 
     def _numbered_versions(self, how: str) -> DataFrame:
         numbers = self._commits(self.latest()).selectExpr("load_id AS _load_id", "snapshot_no")

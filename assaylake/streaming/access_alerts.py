@@ -1,9 +1,13 @@
 """Watching the access log for callers who keep running into explicit denials."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.events import utc_date
+from assaylake.functions.events import SECONDS_PER_DAY, utc_date
 from assaylake.functions.months import Month, filed_under
 from assaylake.operators import access
 from assaylake.operators.hot_keys import look_up
@@ -28,14 +32,24 @@ def start_denial_alerts(
     def write(batch: Batch) -> None:
         denied = access.denied_requests(batch.rows.where("principal_id IS NOT NULL"), grants)
         arrived, found = batch.scratch.keep_and_measure(
-            filed_under(denied, utc_date("unix_seconds(requested_at)")), months="collect_set(concat(year, '-', month))"
+            filed_under(denied, utc_date("unix_seconds(requested_at)")),
+            months="collect_set(concat(year, '-', month))",
+            days=f"collect_set(floor(unix_seconds(requested_at) / {SECONDS_PER_DAY}))",
         )
         if not found.months or batch.is_in(alerts):
             return
         denials.append(well_sized(arrived))
         touched = arrived.select("principal_id", access.hour_of_request().alias("hour_start")).distinct()
-        evidence = denials.read(map(Month.parse, found.months)).withColumn("hour_start", access.hour_of_request())
+        evidence = denials.read(map(Month.parse, found.months)).where(_requested_on(found.days))
+        evidence = evidence.withColumn("hour_start", access.hour_of_request())
         raised = access.denial_alerts(look_up(evidence, touched, alerts.keys, "left_semi"), threshold)
         alerts.upsert(filed_under(raised, utc_date("unix_seconds(hour_start)")), batch.token)
 
     return start_stream(requests.select(*ACCESS_REQUESTS.names), lake, "denial_alerts", write, every)
+
+
+def _requested_on(days: Iterable[int]) -> Column:
+    """A filter on UTC days as ranges of ``requested_at``, by which the scan skips the files of other days."""
+    runs = ([day for _, day in run] for _, run in groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0]))
+    starts = ([f"timestamp_seconds({day * SECONDS_PER_DAY})" for day in (run[0], run[-1] + 1)] for run in runs)
+    return F.expr(" OR ".join(f"(requested_at >= {start} AND requested_at < {end})" for start, end in starts))

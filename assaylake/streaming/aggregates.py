@@ -1,5 +1,8 @@
 """Running totals of the event stream: daily revenue in Gold, and health by the hour."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +30,8 @@ def start_gold_upsert(
     """
     purchases = dated_purchases(valid_rows(events))
     amounts = purchases.selectExpr(*GOLD_KEY, "price", "false AS is_new_buyer")
-    new_buyers = purchases.select(*GOLD_KEY, "user_id").dropDuplicates().selectExpr(*GOLD_KEY, "0d", "true")
+    buyers = _thinned(purchases.select(*GOLD_KEY, "user_id"))
+    new_buyers = buyers.dropDuplicates().selectExpr(*GOLD_KEY, "0d", "true")
     totals = (
         amounts.union(new_buyers)
         .groupBy(*GOLD_KEY)
@@ -42,6 +46,16 @@ def start_gold_upsert(
     return start_stream(totals, lake, "gold_upsert", upsert_batches(create_gold(lake)), every, "update", settings)
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Fold the copies within each Arrow batch. A streaming ``dropDuplicates`` would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_hourly_health(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the volume, faults, health score and purchase revenue of every UTC event hour current.
 

@@ -1,5 +1,8 @@
 """An at-least-once stream of events as a table that holds each valid event once."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,7 @@ from assaylake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS, UNIQUE_EVENTS
 from assaylake.sources.lake import Lake
 from assaylake.streaming.runner import Batch, start_stream
 
-# The largest batch whose row hashes are sent to every executor, about 100 MB as a hash table.
+# The most row hashes that are sent to every executor at once, about 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -25,7 +28,7 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
     def write(batch: Batch) -> None:
         lake.unique_events.append(
             batch.rows.selectExpr(*UNIQUE_EVENTS.names, "false AS stored")
-            .union(_possible_copies(batch.rows, lake).selectExpr(*UNIQUE_EVENTS.names, "true"))
+            .union(_possible_copies(batch, lake).selectExpr(*UNIQUE_EVENTS.names, "true"))
             .groupBy(*UNIQUE_EVENTS.names)
             .agg(F.expr("bool_or(stored) AS stored"))
             .where("NOT stored")
@@ -36,20 +39,23 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
     return start_stream(dated.withColumns(folder_of("event_date")), lake, "deduplicate", write, every)
 
 
-def _possible_copies(arrived: DataFrame, lake: Lake) -> DataFrame:
-    """The stored events of the batch's own days.
+def _possible_copies(batch: Batch, lake: Lake) -> DataFrame:
+    """The stored events of the batch's own days that share a hash with one of its rows.
 
-    A few late rows can touch many full days. For a small batch, hashes therefore narrow those days
-    down in the scan, so that its shuffle stays as small as the batch.
+    A few late rows can touch many full days. The hashes narrow those days down in the scan, so that
+    the shuffle stays as small as the batch. A large batch sends its hashes in several shares.
     """
-    table = lake.unique_events
+    table, arrived = lake.unique_events, batch.rows
     if not table.months():
         return table.read([])
     days = arrived.groupBy(*FOLDER_COLUMNS, "event_date").agg(F.expr("count(*) AS events"))
     days = days.selectExpr(*FOLDER_COLUMNS, "CAST(event_date AS STRING) AS day", "events").collect()
     stored = table.read(Month(row.year, row.month) for row in days)
     stored = stored.where(on_days(row.day for row in days if row.day) | F.col("event_date").isNull())
-    if sum(row.events for row in days) > BROADCAST_ROWS:
-        return stored
-    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
-    return stored.select("*", fingerprint).join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
+    shares = max(math.ceil(sum(row.events for row in days) / BROADCAST_ROWS), 1)
+    fingerprint, found = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint"), []
+    for share in range(shares):
+        hashes = arrived.select(fingerprint).where(f"pmod(fingerprint, {shares}) = {share}").distinct()
+        copies = stored.select("*", fingerprint).join(F.broadcast(hashes), "fingerprint", "left_semi")
+        found.append(copies if share == shares - 1 else batch.scratch.keep(copies))
+    return reduce(DataFrame.union, found)

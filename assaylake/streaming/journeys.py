@@ -1,5 +1,7 @@
 """Shoppers' visits and cart outcomes, kept current as their events arrive in any order."""
 
+import math
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.events import SECONDS_PER_DAY, utc_date
-from assaylake.functions.months import filed_under
+from assaylake.functions.months import Month, filed_under, in_months
 from assaylake.operators import journeys, merge
 from assaylake.operators.rules import valid_rows
 from assaylake.schemas import FOLDER_COLUMNS
@@ -77,16 +79,16 @@ def start_cart_matches(
     table, purchase_times = lake.cart_matches, lake.purchase_times
 
     def write(batch: Batch) -> None:
-        arrived, span = batch.scratch.keep_and_measure(batch.rows.distinct(), first="min(second)", last="max(second)")
-        if span.first is None:
+        arrived, found = batch.scratch.keep_and_measure(batch.rows.distinct(), days=f"collect_set({_day('second')})")
+        if not found.days:
             return
         bought = arrived.where("event_type = 'purchase'").drop("event_type")
         purchase_times.append(well_sized(filed_under(bought, utc_date("second"))))
 
         def changes_to(matches: DataFrame) -> DataFrame:
-            start = span.first - within
-            stored = matches.where(_filed_from(start) & F.unix_seconds("carted_at").between(start, span.last))
-            nearby_purchases = _filed_from(start) & F.col("second").between(start, span.last + within)
+            reach = math.ceil(within / SECONDS_PER_DAY)
+            stored = matches.where(_filed_near("unix_seconds(carted_at)", found.days, reach, 0))
+            nearby_purchases = _filed_near("second", found.days, reach, reach)
             purchases = purchase_times.read().where(nearby_purchases).join(arrived, _USER_PRODUCT, "left_semi")
             carts = stored.select(*_USER_PRODUCT, F.unix_seconds("carted_at").alias("second")).unionByName(
                 arrived.where("event_type = 'cart'").drop("event_type")
@@ -107,8 +109,23 @@ def start_cart_matches(
     return start_stream(timed, lake, "cart_matches", write, every)
 
 
-def _filed_from(second: int) -> Column:
-    """A partition filter on the month of ``second`` and all later ones."""
+def _day(second: str) -> str:
+    return f"floor({second} / {SECONDS_PER_DAY})"
+
+
+def _month_of(day: int) -> Month:
     epoch = date(1970, 1, 1)
-    day = epoch + timedelta(days=max(second // SECONDS_PER_DAY, (date.min - epoch).days))
-    return F.expr(f"concat(year, month) >= '{day.year:04d}{day.month:02d}'")
+    found = epoch + timedelta(days=min(max(day, (date.min - epoch).days), (date.max - epoch).days))
+    return Month(f"{found.year:04d}", f"{found.month:02d}")
+
+
+def _filed_near(second: str, days: Iterable[int], before: int, after: int) -> Column:
+    """A filter on some days and those around them, which opens no other month however late a row is."""
+    near = {day + offset for day in days for offset in range(-before, after + 1)}
+    return in_months(map(_month_of, near)) & F.expr(_day(second)).isin(sorted(near))
+
+
+def _filed_from(second: int) -> Column:
+    """A partition filter on the month of ``second`` and all later ones, in any of which a visit may end."""
+    month = _month_of(second // SECONDS_PER_DAY)
+    return F.expr(f"concat(year, month) >= '{month.year}{month.month}'")

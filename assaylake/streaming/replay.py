@@ -22,8 +22,7 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], batche
         rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(waiting.path)
 
         def deliver(names: Sequence[str]) -> None:
-            for name in names:
-                waiting.move(name, inbox)
+            waiting.move_files(names, inbox)
 
         def run(files_per_batch: int) -> StreamingQuery:
             return start(file_stream(inbox, rows.schema, files_per_batch))

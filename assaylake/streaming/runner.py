@@ -63,10 +63,11 @@ def upsert_batches(table: VersionedTable) -> Callable[[Batch], None]:
     """A writer for a stream in update mode: one snapshot per batch, and none for a repeated batch."""
 
     def write(batch: Batch) -> None:
-        # Computed even if it is a repeat, because Spark commits its state only as the rows are read.
-        changed = batch.scratch.keep(batch.rows)
-        if not batch.is_in(table):
-            table.upsert(changed, batch.token)
+        if batch.is_in(table):
+            # Computed all the same, because Spark commits its state only as the rows are read.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch.rows, batch.token)
 
     return write
 

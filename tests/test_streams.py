@@ -144,7 +144,7 @@ def test_a_cart_meets_purchases_from_earlier_and_later_batches(spark, lake, inbo
     assert waits(event(event_time=at("10-01", "00:00:00")), event(event_time=at("09-30", "23:29:59"))) == [(1800,)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
 def test_copies_are_recognised_in_large_and_small_batches(spark, lake, inbox, monkeypatch, broadcast_rows):
     monkeypatch.setattr(deduplicate, "BROADCAST_ROWS", broadcast_rows)
     first = [event(price=0.0), event(event_time="n/a"), event(category_code=None, brand="x")]
