@@ -37,11 +37,16 @@ class Month:
 
 def in_months(months: Iterable[Month]) -> Column:
     """A filter on the given folders, in a form that prunes partitions and Parquet row groups."""
+    return F.expr(months_condition(months))
+
+
+def months_condition(months: Iterable[Month]) -> str:
+    """``in_months`` as SQL."""
     years = [
         f"(year = '{year}' AND month IN ({', '.join(repr(month.month) for month in group)}))"
         for year, group in groupby(sorted(set(months)), key=lambda month: month.year)
     ]
-    return F.expr(" OR ".join(years) or "false")
+    return " OR ".join(years) or "false"
 
 
 def on_days(days: Iterable[str]) -> Column:

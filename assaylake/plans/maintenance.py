@@ -1,6 +1,7 @@
 """Jobs that change stored layers in place: erasure, compaction and the replay of repaired rows."""
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -12,7 +13,7 @@ from assaylake.functions.columns import quoted
 from assaylake.functions.months import Month, in_months, rows_per_month
 from assaylake.operators.repair import repair_events
 from assaylake.operators.rules import STANDARD_RULES, Rule
-from assaylake.schemas import BIGINT, EVENTS, FOLDER, FOLDER_COLUMNS, QUARANTINE, joined, struct
+from assaylake.schemas import AUDIT_COLUMNS, BIGINT, FOLDER, FOLDER_COLUMNS, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import Layout, MonthlyTable, as_read, well_sized
@@ -20,13 +21,15 @@ from assaylake.sources.scratch import Scratch, materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A month with up to this many times the files that it needs is not worth rewriting.
+_SPARE_FILES = 1.25
+
 # The most user ids that are sent to every executor, about 100 MB as a hash table.
 BROADCAST_USERS = 2_000_000
 
-# In Silver, the place in Quarantine that a repaired row came from; null for rows that passed as delivered.
+# In Silver, a digest of the quarantined row that a repaired row came from; null for rows that passed as delivered.
 RELEASED_FROM = "released_from"
 
-_AUDIT_COLUMNS = [name for name in QUARANTINE.names if name not in EVENTS.names]
 _ERASED = joined(FOLDER, struct(silver_erased=BIGINT, quarantine_erased=BIGINT))
 _COMPACTED = joined(FOLDER, struct(files_before=BIGINT, files_after=BIGINT))
 
@@ -54,27 +57,33 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
 
 
 def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = well_sized) -> dict[Month, int]:
-    """Rewrite the months that hold rows of ``users``, which a scan of that one column finds."""
-    table.finish_rewrite()
+    """Rewrite the months that hold rows of ``users``, which a scan of that one column finds.
+
+    Rows that a stopped job left aside are reached too, and a stop of this one loses no other row.
+    """
+    table.settle_appends()
     for copy in table.leftover_copies():
         erase_from(copy, users)
     if not table.months():
         return {}
-    erased = rows_per_month(table.read().join(users, "user_id", "left_semi"))
-    remaining = table.read(erased).join(users, "user_id", "left_anti")
-    table.replace(layout(remaining.select(*map(quoted, table.schema.names))), erased)
-    return erased
+    ids = table.read().select("user_id", *FOLDER_COLUMNS)
+    marked = ids.join(users.withColumn("asked", F.lit(1)), "user_id", "left")
+    tallies = marked.groupBy(*FOLDER_COLUMNS).agg(F.count("asked"), F.count("*")).collect()
+    erased = {Month(year, month): (gone, rows - gone) for year, month, gone, rows in tallies if gone}
+    remaining = table.read(erased).join(users, "user_id", "left_anti").select(*map(quoted, table.schema.names))
+    table.rewrite(remaining, {month: left for month, (_, left) in erased.items()}, layout)
+    return {month: gone for month, (gone, _) in erased.items()}
 
 
 def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Merge the files of each month that has more than its bytes call for. Returns the file counts.
+    """Merge the files of each month that has clearly more than its bytes call for. Returns the file counts.
 
     In a month of several files, neighbouring old files are read by one task and nothing is shuffled.
     """
     table.finish_rewrite()
     before = _files_and_bytes(table)
     wanted = {month: max(1, math.ceil(size / target_bytes)) for month, (_, size) in before.items()}
-    crowded = {month: files for month, files in wanted.items() if before[month][0] > files}
+    crowded = {month: files for month, files in wanted.items() if before[month][0] > files * _SPARE_FILES}
     if crowded:
         rows = table.read(crowded)
         table.rewrite(rows, dict.fromkeys(crowded, 0) | rows_per_month(rows), _merged(crowded))
@@ -105,15 +114,15 @@ def _merged(files: Mapping[Month, int]) -> Layout:
 def replay_quarantine(lake: Lake, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Repair the quarantined rows and move those that now pass to their month of Silver.
 
-    A released row records where in Quarantine it was. That keeps it from serving as evidence for
-    later repairs, and from being released again if the job stops between its two writes. Rows that
+    A released row records a digest of what it was. That keeps it from serving as evidence for later
+    repairs, and from being released again if the job stops between its two writes, however
+    Quarantine is rewritten meanwhile. Copies share a digest and are released together. Rows that
     stay keep their delivered values. Returns every row as repaired, with ``released``.
     """
     for table in (lake.silver, lake.quarantine):
         table.create()
-        table.finish_rewrite()
-    place = "concat_ws('/', year, month, _metadata.file_name, _metadata.row_index)"
-    quarantined = lake.quarantine.read().withColumn(RELEASED_FROM, F.expr(place))
+        table.settle_appends()
+    quarantined = lake.quarantine.read().withColumn(RELEASED_FROM, F.expr("sha2(to_json(struct(*)), 256)"))
     silver = lake.silver.read()
     if RELEASED_FROM not in silver.columns:
         silver = silver.withColumn(RELEASED_FROM, F.lit(None).cast("string"))
@@ -121,9 +130,9 @@ def replay_quarantine(lake: Lake, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
         repaired = materialize(repair_events(quarantined, silver.where(f"{RELEASED_FROM} IS NULL"), scratch, rules))
     tallies = repaired.groupBy(*FOLDER_COLUMNS).agg(F.count_if("released"), F.expr("count_if(NOT released)"))
     if staying := {Month(year, month): kept for year, month, freed, kept in tallies.collect() if freed}:
-        released = repaired.where("released").drop("user_repaired", "released", *_AUDIT_COLUMNS)
+        released = repaired.where("released").drop("user_repaired", "released", *AUDIT_COLUMNS)
         already_there = silver.where(in_months(staying)).select(RELEASED_FROM).dropna()
-        lake.silver.append(well_sized(released.join(already_there, RELEASED_FROM, "left_anti")))
+        lake.silver.append_once(well_sized(released.join(already_there, RELEASED_FROM, "left_anti")), uuid.uuid4().hex)
         remaining = quarantined.join(released.select(RELEASED_FROM), RELEASED_FROM, "left_anti")
         lake.quarantine.rewrite(remaining.drop(RELEASED_FROM), staying)
     return repaired.drop(RELEASED_FROM)

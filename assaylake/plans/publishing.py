@@ -1,13 +1,15 @@
 """Publishing tables to the Gold area, which analysts can read, without any shopper's identity."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.functions.columns import quoted
-from assaylake.functions.months import folder_of
+from assaylake.functions.months import Month, folder_of
+from assaylake.functions.tokens import keyed_token
 from assaylake.operators import products, revenue, sketches
-from assaylake.schemas import SENSITIVE_COLUMNS
+from assaylake.schemas import FOLDER_COLUMNS, SENSITIVE_COLUMNS
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import MonthlyTable, well_sized
 
@@ -22,6 +24,45 @@ ANALYST_COLUMNS = (
     "unique_shoppers",
     "unique_buyers",
 )
+MASKED_COLUMNS = (
+    "event_time",
+    "event_type",
+    "product_id",
+    "category_code",
+    "brand",
+    "price",
+    "user_token",
+    "session_token",
+)
+
+
+def _refuse_sensitive(allowed: Sequence[str]) -> None:
+    if sensitive := [column for column in allowed if column.lower() in SENSITIVE_COLUMNS]:
+        raise ValueError(f"sensitive columns cannot be published: {', '.join(sensitive)}")
+
+
+def publish_masked_events(
+    lake: Lake, secret: str, months: Iterable[Month] | None = None, allowed: Sequence[str] = MASKED_COLUMNS
+) -> MonthlyTable:
+    """Publish some months of Silver, or all, with keyed tokens for shoppers and sessions. Other months stay.
+
+    Under one secret a value always gets the same token, so joins and distinct counts still work,
+    while nobody without the secret can compute the token of a known id. Nothing is shuffled.
+    """
+    _refuse_sensitive(allowed)
+    tokens = {
+        "user_token": keyed_token(secret, F.expr("concat('user:', CAST(user_id AS STRING))")),
+        "session_token": keyed_token(secret, F.expr("concat('session:', user_session)")),
+    }
+    months = None if months is None else list(months)
+    masked = lake.silver.read(months).withColumns(tokens).select(*map(quoted, allowed), *FOLDER_COLUMNS)
+    table = lake.table("gold", "masked_events", masked.schema)
+    if months is None:
+        table.replace_all(masked)
+    else:
+        table.create()
+        table.replace(masked, months)
+    return table
 
 
 def publish_without_sensitive(lake: Lake, name: str, rows: DataFrame, allowed: Sequence[str]) -> MonthlyTable:
@@ -29,8 +70,7 @@ def publish_without_sensitive(lake: Lake, name: str, rows: DataFrame, allowed: S
 
     An allow-list means that a column which is added upstream stays private until someone lists it.
     """
-    if sensitive := [column for column in allowed if column.lower() in SENSITIVE_COLUMNS]:
-        raise ValueError(f"sensitive columns cannot be published: {', '.join(sensitive)}")
+    _refuse_sensitive(allowed)
     folder = [value.alias(column) for column, value in folder_of("event_date").items()]
     published = rows.select(*map(quoted, allowed), *folder)
     table = lake.table("gold", name, published.schema)

@@ -1,5 +1,6 @@
 """Bronze: raw events as gzip CSV chunks of bounded size in ``year=/month=`` folders."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial, reduce
@@ -8,21 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from assaylake.concurrency import run_together
-from assaylake.functions.months import Month, in_months, months_in
-from assaylake.schemas import FOLDER, TEXT, joined
+from assaylake.functions.columns import quoted
+from assaylake.functions.months import Month, in_months, months_condition, months_in
+from assaylake.schemas import FOLDER, FOLDER_COLUMNS, TEXT, joined
+from assaylake.sources import catalog
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.monthly import MonthlyTable
-from assaylake.sources.storage import Folder
+from assaylake.sources.storage import Folder, Journal
 
 # A gzip file is read by one task, so the chunk size is the unit of parallelism for every reader.
 CHUNK_ROWS = 3_000_000
 
+# The most compressed bytes whose parsed rows a job keeps as a working copy at one time.
+GROUP_BYTES = 16 * 2**30
+
+# Spark puts one id in the names of all files of a write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 class ChunkTable(MonthlyTable):
     """A table of CSV chunks from which every value comes back as it went in, but for empty text.
 
-    CSV cannot tell empty text from null, and both come back as null. Chunks from other writers,
-    whose lines may be damaged, are read with ``assaylake.sources.lines`` instead.
+    CSV cannot tell empty text from null, and both come back as null. Reading raises at a damaged
+    record. The jobs therefore take the months that others uploaded from ``crawled``, which holds
+    their well-formed lines; see ``assaylake.plans.crawl``.
     """
 
     file_format = "csv"
@@ -34,11 +44,18 @@ class ChunkTable(MonthlyTable):
         "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
+        "mode": "FAILFAST",
+        "columnPruning": "false",
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
 
+    def __init__(self, folder: Folder, declared: StructType, name: str, crawled: MonthlyTable):
+        super().__init__(folder, declared, name)
+        self.crawled = crawled
+        self._landings = Journal(folder / "_landings")
+
     def land(self, rows: DataFrame, months: Iterable[Month] | None = None, chunk_rows: int = CHUNK_ROWS) -> None:
         """Write the given months of ``rows``, or all of them, in place of their earlier chunks.
 
@@ -46,36 +63,106 @@ class ChunkTable(MonthlyTable):
         """
         if chunk_rows < 1:
             raise ValueError("a chunk must hold at least one row")
-        if months is None:
-            self._prepare_for(rows)
-            self._overwrite(rows, [], chunk_rows)
-            self._refresh()
+        if months is not None:
+            months = set(months)
+            if empty := sorted(months - set(months_in(rows.where(in_months(months))))):
+                raise ValueError(f"there are no rows to land for {', '.join(map(str, empty))}")
+            rows = rows.where(in_months(months))
+        self._prepare_for(rows)
+        earlier = {month: self.any_file(month) for month in self.months()}
+        self._overwrite(rows, [], chunk_rows)
+        landed = [month for month in self.months() if month not in earlier or not earlier[month].exists()]
+        write_ids = {str(month): _WRITE_ID.search(self.any_file(month).name)[0] for month in landed}
+        self._landings.append((self._landings.last() or {}) | write_ids)
+        self._refresh()
+
+    def uploaded(self, months: Iterable[Month]) -> list[Month]:
+        """Those of the months that hold any file which ``land`` did not write."""
+        write_ids = self._landings.last() or {}
+
+        def has_other_files(month: Month) -> bool:
+            folder, write_id = self.folder / month.folder, write_ids.get(str(month))
+            return len(folder.matches("[^_.]*")) > (len(folder.matches(f"part-*{write_id}*")) if write_id else 0)
+
+        return [month for month in months if has_other_files(month)]
+
+    def groups(self, months: Iterable[Month]) -> list[list[Month]]:
+        """The months in runs of at most ``GROUP_BYTES``, to be worked on together. A larger month is on its own."""
+        groups, filled = [], 0
+        for month in months:
+            size = self.size_bytes([month])
+            if not groups or filled + size > GROUP_BYTES:
+                groups.append([])
+                filled = 0
+            groups[-1].append(month)
+            filled += size
+        return groups
+
+    def size_bytes(self, months: Iterable[Month]) -> int:
+        return sum((self.folder / month.folder).size_bytes() for month in months)
+
+    def register(self) -> None:
+        """Make all months queryable under one name, with nulls where a month lacks a column.
+
+        A CSV table binds fields by position. So once headers differ, the name is a view over one
+        table per header and the crawled table. It shows uploaded months as they were last crawled.
+        """
+        schema, months = self.schema, self.months()
+        uploaded = self.uploaded(months)
+        by_header = self._by_header([month for month in months if month not in uploaded])
+        if not uploaded and set(by_header) <= {tuple(schema.names[: -len(FOLDER)])}:
+            catalog.drop_view(self.spark, self.name)
+            super().register()
             return
-        months = set(months)
-        if empty := sorted(months - set(months_in(rows.where(in_months(months))))):
-            raise ValueError(f"there are no rows to land for {', '.join(map(str, empty))}")
-        self.replace(rows, months, chunk_rows)
+        self.crawled.register()
+        parts = [(self.crawled.name, self.crawled.schema, uploaded)]
+        for number, (header, its_months) in enumerate(by_header.items(), start=1):
+            name, columns = f"{self.name}_layout_{number}", self._columns_of(header)
+            catalog.drop_table(name, self.folder)
+            catalog.register_table(name, self.folder, columns, self.file_format, FOLDER_COLUMNS, self.format_options)
+            parts.append((name, columns, its_months))
+        every = {field.name.lower(): field.name for _, columns, _ in parts for field in columns[: -len(FOLDER)]}
+
+        def select(name: str, columns: StructType, its_months: list[Month]) -> str:
+            has = {column.lower() for column in columns.names}
+            values = [f"{quoted(key) if key in has else 'NULL'} AS {quoted(shown)}" for key, shown in every.items()]
+            return f"SELECT {', '.join(values)}, year, month FROM {name} WHERE {months_condition(its_months)}"
+
+        catalog.drop_table(self.name, self.folder)
+        catalog.register_view(self.spark, self.name, " UNION ALL ".join(select(*part) for part in parts))
+
+    def _refresh(self) -> None:
+        is_view = catalog.is_view(self.spark, self.name)
+        if catalog.is_registered(*((self.crawled.name, self.crawled.folder) if is_view else (self.name, self.folder))):
+            self.register()
 
     def _scan(self, months: list[Month] | None) -> DataFrame:
         """The rows with their declared types, and text for undeclared columns.
 
         Spark binds CSV fields by position, so each month is read with the columns of its own
         header. A chunk whose header differs from its month's raises instead of shifting values.
+        Only landed chunks may break a line inside quotes; elsewhere that is an unclosed quote.
         """
-        schema = self.schema
-        types = {field.name: field.dataType for field in schema}
         wanted = self.months() if months is None else months
-        chunks = {month: chunk for month in wanted if (chunk := self.any_file(month))}
+        uploaded, parts = self.uploaded(wanted), [empty_frame(self.spark, self.schema)]
+        for multi_line, group in ((True, [month for month in wanted if month not in uploaded]), (False, uploaded)):
+            options = self.format_options | {"basePath": self.folder.path, "multiLine": multi_line}
+            for header, its_months in self._by_header(group).items():
+                scan = self.spark.read.options(**options).schema(self._columns_of(header))
+                parts.append(scan.csv([(self.folder / month.folder).path for month in its_months]))
+        return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+    def _by_header(self, months: list[Month]) -> dict[tuple[str, ...], list[Month]]:
+        chunks = {month: chunk for month in months if (chunk := self.any_file(month))}
         headers = run_together(self.spark, *(partial(self._header, chunk) for chunk in chunks.values()))
-        folders_by_header = defaultdict(list)
+        by_header = defaultdict(list)
         for month, header in zip(chunks, headers):
-            folders_by_header[header].append((self.folder / month.folder).path)
-        parts = [empty_frame(self.spark, schema)]
-        for header, paths in folders_by_header.items():
-            fields = StructType([StructField(name, types.get(name, TEXT)) for name in header])
-            scan = self.spark.read.options(basePath=self.folder.path, **self.format_options)
-            parts.append(scan.schema(joined(fields, FOLDER)).csv(paths))
-        return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+            by_header[header].append(month)
+        return by_header
+
+    def _columns_of(self, header: tuple[str, ...]) -> StructType:
+        types = {field.name: field.dataType for field in self.schema}
+        return joined(StructType([StructField(name, types.get(name, TEXT)) for name in header]), FOLDER)
 
     def _header(self, chunk: Folder) -> tuple[str, ...]:
         return tuple(self.spark.read.options(**self.format_options).csv(chunk.path).columns)

@@ -31,7 +31,12 @@ class Lake:
         self.root = Folder(spark, root)
         self.name = name
 
-        self.bronze = ChunkTable(self.root / BRONZE_EVENTS, schemas.EVENTS, self.catalog_name("bronze", "events"))
+        # The well-formed lines of uploaded chunks as typed rows, and each month's columns as they were found.
+        self.crawled_events = self.table("bronze", "crawled_events", schemas.EVENTS)
+        self.crawled_columns = self.table("bronze", "crawled_columns", schemas.CRAWLED_COLUMNS)
+        self.bronze = ChunkTable(
+            self.root / BRONZE_EVENTS, schemas.EVENTS, self.catalog_name("bronze", "events"), self.crawled_events
+        )
         self.silver = self.table("silver", "events", schemas.EVENTS)
         self.quarantine = self.table("quarantine", "events", schemas.QUARANTINE)
         self.dq_results = self.table("dq_results", "events", schemas.DQ_RESULTS)
@@ -48,6 +53,9 @@ class Lake:
         # Each delivery's purchases per day, category and buyer, from which late-safe loads recompute Gold.
         self.buyer_days = self.table("silver", "buyer_days", schemas.BUYER_DAYS)
 
+        # The rows of Silver and Quarantine while a new rule set deals them out again; empty otherwise.
+        self.rows_in_transit = self.table("quarantine", "rows_in_transit", schemas.ROWS_IN_TRANSIT)
+
         # What became of chunks from other systems: the lines that could not be split, and counts per file.
         self.malformed_lines = self.table("quarantine", "malformed_lines", schemas.MALFORMED_LINES)
         self.file_ledger = self.table("dq_results", "landed_files", schemas.FILE_LEDGER)
@@ -80,7 +88,7 @@ class Lake:
     def derived_tables_naming_users(self) -> list[MonthlyTable]:
         """The tables that hold user ids besides the events in Bronze, Silver and Quarantine."""
         versions = [self.visits.versions, self.cart_matches.versions]
-        return [self.buyer_days, self.unique_events, self.purchase_times, *versions]
+        return [self.buyer_days, self.rows_in_transit, self.unique_events, self.purchase_times, *versions]
 
     def catalog_name(self, layer: str, table: str) -> str:
         return f"{self.name}_{layer}.{table}"

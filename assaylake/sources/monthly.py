@@ -22,6 +22,8 @@ from assaylake.sources.storage import Folder, Journal
 
 log = logging.getLogger(__name__)
 
+_RECEIPT = "_written.json"
+
 # How rows are spread over tasks, and so over files, when they are written.
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -123,15 +125,22 @@ class MonthlyTable:
         """
         self._prepare_for(rows)
         pending = MonthlyTable(self.folder / "_appends" / hashlib.sha256(token.encode()).hexdigest(), rows.schema)
-        receipt = "_written.json"
-        if not (pending.folder / receipt).exists():
+        if not (pending.folder / _RECEIPT).exists():
             self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(pending.folder.path)
-            pending.folder.write_json(receipt, {"token": token})
-        for month in pending.months():
-            source, destination = pending.folder / month.folder, self.folder / month.folder
-            for name in list(source.names()):
-                source.move(name, destination)
-        self._refresh()
+            pending.folder.write_json(_RECEIPT, {"token": token})
+        self._move_in(pending)
+
+    def settle_appends(self) -> None:
+        """Leave no row aside: finish the stopped appends that were written whole, and empty the others."""
+        self.finish_rewrite()
+        appends = self.folder / "_appends"
+        found = [*appends.matches("*/year=*/month=*/part-*"), *appends.matches("*/_temporary")]
+        for name in {status.getPath().toString().rpartition("/_appends/")[2].partition("/")[0] for status in found}:
+            pending = MonthlyTable(appends / name, self.schema)
+            if (pending.folder / _RECEIPT).exists():
+                self._move_in(pending)
+            else:
+                self._empty(pending.folder)
 
     def replace(self, rows: DataFrame, months: Iterable[Month], max_rows_per_file: int = 0) -> None:
         """Make ``months`` hold exactly their part of ``rows``, and leave the others untouched.
@@ -173,8 +182,8 @@ class MonthlyTable:
         copy.append(rows.where(in_months(expected)))
         copy._require_counts(expected)
         scratch.retain()
-        name = scratch.folder.path.rpartition("/")[2]
-        self._rewrites.append({"copy": name, "rows": {str(month): count for month, count in expected.items()}})
+        counts = {str(month): count for month, count in expected.items()}
+        self._rewrites.append({"copy": scratch.folder.name, "rows": counts})
         self._swap_in(copy, expected, layout)
         scratch.release()
 
@@ -228,8 +237,17 @@ class MonthlyTable:
 
     def _overwrite_with_nothing(self, months: Iterable[Month]) -> None:
         for month in months:
-            writer = self._writer(empty_frame(self.spark, self._declared)).mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").save((self.folder / month.folder).path)
+            self._empty(self.folder / month.folder)
+
+    def _empty(self, folder: Folder) -> None:
+        writer = self._writer(empty_frame(self.spark, self._declared)).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").save(folder.path)
+
+    def _move_in(self, pending: "MonthlyTable") -> None:
+        for month in pending.months():
+            source = pending.folder / month.folder
+            source.move_files(source.names(), self.folder / month.folder)
+        self._refresh()
 
     def _prepare_for(self, rows: DataFrame) -> None:
         """Finish a stopped rewrite, which would undo this write later, and record the columns that are new."""

@@ -1,5 +1,6 @@
 """Erasure, compaction, repair and publishing, including stops at the worst moments."""
 
+import hmac
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from assaylake.operators import repair, reports
 from assaylake.operators.quality import Run
 from assaylake.plans import gold_loads, maintenance, publishing, quality_job
 from assaylake.sources.monthly import MonthlyTable
+from assaylake.sources.storage import Folder
 from tests.support import (
     NOVEMBER,
     OCTOBER,
@@ -180,3 +182,61 @@ def test_a_sensitive_column_is_refused(spark, lake, column):
     with pytest.raises(ValueError, match="sensitive"):
         publishing.publish_analyst_extract(lake, events(spark, event()), ["event_date", column])
     assert not lake.root.exists()
+
+
+@pytest.mark.parametrize("rewrite", ["erase", "compact"])
+def test_a_rewrite_of_quarantine_between_two_replays_releases_nothing_twice(spark, lake, quarantined, rewrite):
+    other = events(spark, event(user_id=99, price=None))
+    lake.quarantine.append(other)
+    with stopping(MonthlyTable, "rewrite"), pytest.raises(Stop):
+        maintenance.replay_quarantine(lake)
+    if rewrite == "compact":
+        maintenance.compact(lake.quarantine)
+        maintenance.replay_quarantine(lake.reopened())
+    maintenance.erase_users(lake, other)
+    maintenance.replay_quarantine(lake.reopened())
+    assert_three_released(lake)
+
+
+@pytest.mark.parametrize("owner, step", [(MonthlyTable, "_move_in"), (Folder, "write_json")])
+def test_erasure_reaches_an_append_that_stopped(spark, lake, owner, step):
+    with stopping(owner, step), pytest.raises(Stop):
+        lake.silver.append_once(events(spark, event(user_id=1), event(user_id=2)), "batch")
+    maintenance.erase_users(lake, requests_of(spark, 1))
+    assert 1 not in users_in_any_file(lake.root)
+    lake.silver.append_once(events(spark, event(user_id=2)), "batch")
+    assert rows_of(lake.silver.read(), "user_id") == [(2,)]
+
+
+def test_a_stop_during_erasure_loses_no_other_row(spark, lake, fragmented):
+    with stopping(MonthlyTable, "_swap_in"), pytest.raises(Stop):
+        maintenance.erase_users(lake, requests_of(spark, 1))
+    maintenance.erase_users(lake.reopened(), requests_of(spark, 1))
+    assert_rows(lake.silver.read(), [row for row in fragmented if row[6] != 1])
+    assert 1 not in users_in_any_file(lake.root)
+
+
+def test_a_nearly_compact_month_is_left_untouched(lake, fragmented):
+    before = data_files(lake.silver.folder)
+    month_bytes = lake.silver.files().where("month = '10'").agg(F.sum("size_bytes")).first()[0]
+    maintenance.compact(lake.silver, month_bytes // 5 + 10)
+    assert data_files(lake.silver.folder) == before
+
+
+# Secrets made up for the test; the second is longer than a block of the hash.
+@pytest.mark.parametrize("secret", ["clé", "long " * 20])
+def test_masked_events_carry_keyed_tokens_and_one_month_is_replaced_alone(spark, lake, secret):
+    def token(message: str) -> str:
+        return hmac.new(secret.encode(), message.encode(), "sha256").hexdigest()
+
+    lake.silver.append(events(spark, event(month="09", user_session=""), event(user_id=-3, user_session=None)))
+    september = data_files(publishing.publish_masked_events(lake, secret).folder / SEPTEMBER.folder)
+    table = publishing.publish_masked_events(lake, secret, [OCTOBER])
+    assert rows_of(table.read(), "month", "user_token", "session_token") == [
+        ("09", token("user:7"), token("session:")),
+        ("10", token("user:-3"), None),
+    ]
+    assert data_files(table.folder / SEPTEMBER.folder) == september and not users_in_any_file(table.folder)
+    assert not any(secret.encode() in path.read_bytes() for path in Path(lake.root.path).rglob("*") if path.is_file())
+    with pytest.raises(ValueError, match="not empty"):
+        publishing.publish_masked_events(lake, "")
