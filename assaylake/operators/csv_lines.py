@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from assaylake.functions.columns import quoted, text_literal, where_present
+from assaylake.functions.columns import quoted, text_literal
 from assaylake.functions.csv_text import fields_of, parsed
 from assaylake.schemas import BIGINT, DOUBLE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS
 
@@ -54,8 +54,8 @@ def bind_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(lines: DataFrame) -> DataFrame:
-    """Each month's columns: the narrowest type that fits all values, the files naming it, and its values.
+def discover_columns(split: DataFrame) -> DataFrame:
+    """Each month's columns in split lines: the narrowest type that fits, the files naming it, and its values.
 
     ``position`` is the earliest place that the column has in a header.
     """
@@ -63,8 +63,7 @@ def discover_columns(lines: DataFrame) -> DataFrame:
                         WHEN filled > 0 AND numbers = filled THEN 'double'
                         ELSE 'string' END AS data_type"""
     return (
-        split_lines(lines)
-        .selectExpr("*", "posexplode_outer(names) AS (position, column_name)")
+        split.selectExpr("*", "posexplode_outer(names) AS (position, column_name)")
         .where("array_position(names, column_name) = position + 1")
         .withColumn("value", F.expr("nullif(get(fields, position), '')"))
         .groupBy(*FOLDER_COLUMNS, "column_name")
@@ -79,8 +78,8 @@ def discover_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def conform_lines(lines: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
-    """The well-formed lines as rows of ``columns``, each given as its header name and its type."""
+def conform_lines(split: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
+    """The well-formed ones of the split lines as rows of ``columns``, each given as its header name and its type."""
     aliases = {f"_column_{number}": column for number, column in enumerate(columns.values())}
-    bound = _bind(where_present(split_lines(lines), "fields", F.col("fields")), aliases)
+    bound = _bind(split.where("fields IS NOT NULL"), aliases)
     return bound.select(*aliases, *FOLDER_COLUMNS).toDF(*columns, *FOLDER_COLUMNS)

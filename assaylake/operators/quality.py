@@ -19,10 +19,11 @@ RULE_LISTS = ("dq_rules_passed", "dq_rules_failed", "dq_rules_skipped")
 
 @dataclass(frozen=True)
 class Run:
-    """The id and start time that one run stamps on everything it writes."""
+    """The id and start time that one run stamps on everything it writes, and the name of its rules, if any."""
 
     id: str
     started_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+    rule_set: str | None = None
 
     @classmethod
     def new(cls, job_name: str) -> "Run":
@@ -118,7 +119,7 @@ def dq_run_report(tallies: DataFrame, rules: Sequence[Rule], run: Run) -> DataFr
                 "data_health_score": run_health_score(),
             }
         )
-        .selectExpr(*schemas.DQ_RESULTS.names)
+        .select(*schemas.DQ_RESULTS.names, *([] if run.rule_set is None else [F.lit(run.rule_set).alias("rule_set")]))
     )
 
 
@@ -147,11 +148,13 @@ def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
 def rule_failure_trend(dq_results: DataFrame) -> DataFrame:
     """Each rule's failure rate per month from its latest run, beside that of the checked month before."""
     newest_first = Window.partitionBy(*FOLDER_COLUMNS, "rule_label").orderBy(F.desc("run_timestamp"))
+    failure_rate = F.try_divide("failed_rows", "total_records").alias("failure_rate")
     earlier = Window.partitionBy("rule_label").orderBy(*FOLDER_COLUMNS)
     return (
-        dq_results.withColumn("age", F.row_number().over(newest_first))
+        dq_results.where("failed_rows IS NOT NULL")
+        .withColumn("age", F.row_number().over(newest_first))
         .where("age = 1")
-        .selectExpr(*FOLDER_COLUMNS, "rule_label", "failed_rows", "failed_rows / total_records AS failure_rate")
+        .select(*FOLDER_COLUMNS, "rule_label", "failed_rows", failure_rate)
         .withColumn("previous_rate", F.lag("failure_rate").over(earlier))
         .withColumn("is_worse", F.expr("coalesce(failure_rate > previous_rate, false)"))
     )

@@ -1,49 +1,113 @@
 """Crawlers: finding out what has landed or is stored, and putting it in the catalog."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from assaylake.operators import csv_lines, inventory
-from assaylake.schemas import BIGINT, DOUBLE, FOLDER_COLUMNS, TEXT
+from assaylake.concurrency import run_together
+from assaylake.functions.months import Month, rows_per_month
+from assaylake.operators import csv_lines, inventory, quality
+from assaylake.plans.maintenance import RELEASED_FROM
+from assaylake.schemas import CRAWLED_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS, MALFORMED_LINES, QUARANTINE, TEXT
 from assaylake.sources import catalog
+from assaylake.sources.files import list_files
 from assaylake.sources.lake import Lake
 from assaylake.sources.lines import read_lines
-from assaylake.sources.scratch import materialize
+from assaylake.sources.monthly import well_sized
+from assaylake.sources.scratch import Scratch, materialize
+from assaylake.sources.storage import Journal
 
-# From the narrowest type to the widest.
-_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": TEXT}
+# More header names than this mean that chunks lack their header, and that values are taken for names.
+MAX_COLUMNS = 5_000
 
+_RESERVED = (*QUARANTINE.names, *quality.RULE_LISTS, "dq_was_valid", RELEASED_FROM)
 
-def crawl_bronze(lake: Lake, line_break: str | None = None) -> DataFrame:
-    """Find the columns of the landed chunks, and register them as the one table ``crawled_events``.
+
+def crawl_bronze(lake: Lake, line_break: str | None = None, months: Iterable[Month] | None = None) -> DataFrame:
+    """Bring the registered table ``crawled_events`` up to date with some months' chunks, or with all.
 
     A CSV table binds fields by position and would shift values wherever headers differ. The table
-    is therefore a Parquet copy of the well-formed lines, bound by name. Returns each month's columns.
+    is therefore a Parquet copy of the well-formed lines, bound by name; the other lines are stored
+    in Quarantine. The event columns keep their types whatever the values, and further ones are
+    text. Only new and changed months are read. Returns each month's columns with the types found.
     """
-    lines = read_lines(lake, line_break)
-    found = materialize(csv_lines.discover_columns(lines))
-    if columns := _table_columns(found):
-        rows = csv_lines.conform_lines(lines, columns)
-        table = lake.table("bronze", "crawled_events", rows.schema)
-        table.replace_all(rows)
-        lake.create_databases("bronze")
-        table.register()
-    return found.drop("position")
-
-
-def _table_columns(found: DataFrame) -> dict[str, tuple[str, DataType]]:
-    """Each discovered column in header order, with the narrowest type that fits all months."""
-    width = F.when(F.col("filled") > 0, F.array_position(F.lit(list(_TYPES)), F.col("data_type")))
-    columns = found.groupBy("column_name").agg(F.min("position").alias("position"), F.max(width).alias("width"))
-    types = list(_TYPES.values())
-    table: dict[str, tuple[str, DataType]] = {}
-    for name, _, width in sorted(columns.collect(), key=lambda row: (row.position, row.column_name)):
-        table[_free_name(name, [*table, *FOLDER_COLUMNS])] = (name, types[width - 1] if width else TEXT)
-    return table
+    months = lake.bronze.months() if months is None else sorted(set(months))
+    journal = _journal(lake)
+    state = journal.last() or {"columns": {}, "listings": {}, "lines": {}}
+    checksums = run_together(lake.spark, *(partial(_listing, lake, month) for month in months))
+    listings = {month: f"{line_break!r} {checksum}" for month, checksum in zip(months, checksums)}
+    changed = [month for month in months if listings[month] != state["listings"].get(str(month))]
+    for group in lake.bronze.groups(changed):
+        with Scratch(lake.spark) as scratch:
+            split = csv_lines.split_lines(read_lines(lake, line_break, group)).drop("header")
+            split = scratch.keep(split.withColumn("line_text", F.expr("if(fields IS NULL, line_text, NULL)")))
+            found = scratch.keep(csv_lines.discover_columns(split))
+            state["columns"] = _with_new_columns(state["columns"], found)
+            # Recorded first, so that a header name keeps its column even if the crawl stops below.
+            journal.append(state)
+            lines = _store(lake, split, found, state["columns"], group)
+        state["listings"] |= {str(month): listings[month] for month in group}
+        state["lines"] |= {str(month): lines.get(month, 0) for month in group}
+        journal.append(state)
+    lake.create_databases("bronze")
+    lake.crawled_events.register()
+    return lake.crawled_columns.read(months).select(*FOLDER_COLUMNS, "column_name", "data_type", "files", "filled")
+
+
+def column_names(lake: Lake) -> dict[str, str]:
+    """Every header name that was ever crawled, and its column in the tables."""
+    return (_journal(lake).last() or {}).get("columns", {})
+
+
+def line_counts(lake: Lake) -> dict[Month, int]:
+    """How many lines lay below the headers of each month when it was last crawled."""
+    return {Month.parse(month): lines for month, lines in (_journal(lake).last() or {}).get("lines", {}).items()}
+
+
+def _journal(lake: Lake) -> Journal:
+    return Journal(lake.crawled_events.folder / "_crawls")
+
+
+def _listing(lake: Lake, month: Month) -> str:
+    """A checksum of a month's file names, sizes and times. A file that would not be read as a chunk raises."""
+    other_name = F.when(~F.col("object_key").rlike(r"^[^/]*\.csv\.gz\z"), F.col("object_key"))
+    files = list_files(lake.bronze.folder / month.folder)
+    checksum, stray = files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.min(other_name)).first()
+    if stray:
+        raise ValueError(f"{stray} in {month} is no gzip CSV chunk, and its rows would be lost")
+    return str(checksum)
+
+
+def _with_new_columns(columns: Mapping[str, str], found: DataFrame) -> dict[str, str]:
+    names = found.groupBy("column_name").agg(F.min("position").alias("position")).orderBy("position", "column_name")
+    columns = dict(columns)
+    for name, _ in names.take(MAX_COLUMNS + 1):
+        if name not in columns:
+            columns[name] = name if name in EVENT_FIELDS.names else _free_name(name, [*columns.values(), *_RESERVED])
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the chunks name more than {MAX_COLUMNS} columns; do they all start with a header?")
+    return columns
+
+
+def _store(
+    lake: Lake, split: DataFrame, found: DataFrame, columns: Mapping[str, str], months: Sequence[Month]
+) -> dict[Month, int]:
+    """Write the rows, the malformed lines and the columns of some months, and count their lines."""
+    typed = {field.name: (field.name, field.dataType) for field in EVENT_FIELDS}
+    further = {column: (name, TEXT) for name, column in columns.items() if column not in typed}
+    below_header = split.where("line_no > 1")
+    malformed = below_header.where("fields IS NULL").select(*MALFORMED_LINES.names)
+    lines, *_ = run_together(
+        lake.spark,
+        lambda: rows_per_month(below_header),
+        lambda: lake.crawled_events.replace(csv_lines.conform_lines(split, typed | further), months),
+        lambda: lake.malformed_lines.replace(well_sized(malformed), months),
+        lambda: lake.crawled_columns.replace(well_sized(found.select(*CRAWLED_COLUMNS.names)), months),
+    )
+    return lines
 
 
 def _free_name(header_name: str, taken: Iterable[str]) -> str:

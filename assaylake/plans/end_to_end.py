@@ -1,16 +1,17 @@
 """The whole lake in one run: land, check, load Gold, serve the reports and verify the result."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
-from assaylake.functions.months import Month
+from assaylake.functions.months import Month, in_months
 from assaylake.operators import reports, revenue
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule, valid_rows
-from assaylake.plans import gold_loads, quality_job, views
+from assaylake.plans import chunk_job, gold_loads, views
 from assaylake.schemas import FOLDER_COLUMNS, GOLD_KEY, GOLD_MEASURES
 from assaylake.sources.chunks import CHUNK_ROWS
 from assaylake.sources.lake import Lake
@@ -32,24 +33,30 @@ def run_lake(
     if source is not None:
         lake.bronze.land(source, months, chunk_rows)
     months = lake.bronze.months() if months is None else months
-    quality_job.bronze_to_silver(lake.bronze.read(months), lake, run, months, rules, cache=True)
+    chunk_job.check_bronze(lake, run, months, rules)
+    before = lake.gold.latest()
     gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read(months))
     views.register_lake(lake)
-    run_together(lake.spark, lambda: verify_counts(lake, run, months), lambda: verify_gold(lake, months, rules))
+    checks = partial(verify_counts, lake, run, months), partial(verify_gold, lake, months, rules, before)
+    run_together(lake.spark, *checks)
     return overview(lake)
 
 
 def verify_counts(lake: Lake, run: Run, months: Sequence[Month]) -> None:
     """Raise unless the stored layers hold exactly as many rows as the run found in Bronze."""
     counts = [*FOLDER_COLUMNS, "valid_records", "quarantined_records", "total_records"]
-    reported = lake.dq_results.read(months).where(F.col("run_id") == run.id).select(*counts).distinct()
+    reports_of_run = lake.dq_results.read(months).where(F.col("run_id") == run.id)
+    reported = reports_of_run.where("total_records > 0").select(*counts).distinct()
     stored = reports.layer_counts(lake.silver.read(months), lake.quarantine.read(months))
     if mismatch := reported.exceptAll(stored).take(1):
         raise RuntimeError(f"the stored layers do not match the run's report: {mismatch[0]}")
 
 
-def verify_gold(lake: Lake, months: Sequence[Month], rules: Sequence[Rule] = STANDARD_RULES) -> None:
-    """Raise unless the rows just loaded into Gold are what rows that meet every rule add up to."""
+def verify_gold(lake: Lake, months: Sequence[Month], rules: Sequence[Rule] = STANDARD_RULES, since: int = 0) -> None:
+    """Raise unless the rows loaded into Gold after snapshot ``since`` are what rows that meet every rule add up to.
+
+    That goes both ways: a key that those loads wrote and that no valid purchase supports raises too.
+    """
     measures = f"struct({', '.join(GOLD_MEASURES)})"
     purchases = revenue.dated_purchases(valid_rows(lake.silver.read(months), rules))
     expected = (
@@ -59,7 +66,12 @@ def verify_gold(lake: Lake, months: Sequence[Month], rules: Sequence[Rule] = STA
     )
     stored = lake.gold.read().selectExpr(*GOLD_KEY, f"{measures} AS stored")
     wrong = expected.join(stored, GOLD_KEY, "left").where(revenue.measures_differ(F.col("stored"), F.col("expected")))
-    if mismatch := wrong.take(1):
+    unexpected = lake.gold.keys_written_after(since).join(expected, GOLD_KEY, "left_anti")
+    mismatch, suspect = run_together(lake.spark, lambda: wrong.take(1), lambda: unexpected.take(1))
+    if suspect and not mismatch:
+        elsewhere = revenue.dated_purchases(valid_rows(lake.silver.read().where(~in_months(months)), rules))
+        mismatch = unexpected.join(elsewhere.select(*GOLD_KEY).distinct(), GOLD_KEY, "left_anti").take(1)
+    if mismatch:
         raise RuntimeError(f"Gold does not match the valid rows of Silver: {mismatch[0]}")
 
 

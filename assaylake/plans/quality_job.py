@@ -4,13 +4,13 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
-from assaylake.functions.events import total
+from assaylake.functions.events import is_finite, total
 from assaylake.functions.months import Month, in_months, months_in
-from assaylake.operators import quality
+from assaylake.operators import quality, reports
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule
 from assaylake.schemas import FOLDER_COLUMNS
@@ -24,10 +24,10 @@ log = logging.getLogger(__name__)
 class QualityCheck:
     """Some months of Bronze, counted against the rules and ready to be written.
 
-    Making one writes nothing, and raises if a month is empty or its counts do not add up. Each
-    write replaces what an earlier attempt left, and the report comes last, so a month with a
-    report is complete. However many months there are, each step is one Spark job, and only the
-    failed rows are shuffled.
+    Making one writes nothing, and raises if a month is empty, unless it ``may_be_empty``. Each
+    write replaces what an earlier attempt left. The report comes last, after the stored rows have
+    been counted, so a month with a report is complete. However many months there are, each step is
+    one Spark job, and only the failed rows are shuffled.
     """
 
     def __init__(
@@ -37,6 +37,7 @@ class QualityCheck:
         run: Run,
         months: Iterable[Month] | None = None,
         rules: Sequence[Rule] = STANDARD_RULES,
+        may_be_empty: Iterable[Month] = (),
     ):
         self.lake, self.run, self.rules = lake, run, rules
         wanted = None if months is None else sorted(set(months))
@@ -44,9 +45,10 @@ class QualityCheck:
         self._passed, self._failed = quality.split_by_outcome(outcomes)
         tallies = quality.rule_outcomes(outcomes, rules)
         self._counts = {Month(row.year, row.month): row for row in tallies.collect()}
+        for month in set(wanted or []).intersection(may_be_empty).difference(self._counts):
+            self._counts[month] = Row(*tallies.columns)(month.year, month.month, 0, 0, 0, [0] * len(rules))
         self.months = sorted(self._counts)
         self._require_rows(wanted or [])
-        self._reconcile_counts()
         self._tallies = small_frame(lake.spark, self._counts.values(), tallies.schema)
 
     def write_silver(self) -> None:
@@ -66,6 +68,7 @@ class QualityCheck:
 
     def write(self) -> "QualityCheck":
         run_together(self.lake.spark, self.write_silver, self.write_quarantine)
+        self._reconcile_counts()
         self.append_dq_results()
         for month, counts in sorted(self._counts.items()):
             log.info("%s: %d rows passed, %d quarantined", month, counts.valid_records, counts.quarantined_records)
@@ -80,9 +83,12 @@ class QualityCheck:
             raise ValueError(f"Bronze has no rows for {', '.join(empty)}")
 
     def _reconcile_counts(self) -> None:
+        """The writes scan Bronze anew, so what they stored is counted from the files."""
+        layers = reports.layer_counts(self.lake.silver.read(self.months), self.lake.quarantine.read(self.months))
+        stored = {Month(row.year, row.month): (row.valid_records, row.quarantined_records) for row in layers.collect()}
         for month, counts in self._counts.items():
-            if counts.valid_records + counts.quarantined_records != counts.total_records:
-                raise RuntimeError(f"passed and failed rows of {month} do not add up to its total: {counts}")
+            if (found := stored.get(month, (0, 0))) != (counts.valid_records, counts.quarantined_records):
+                raise RuntimeError(f"Silver and Quarantine hold {found} rows of {month}, against {counts}")
 
 
 def bronze_to_silver(
@@ -92,6 +98,7 @@ def bronze_to_silver(
     months: Iterable[Month] | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
     cache: bool = False,
+    may_be_empty: Iterable[Month] = (),
 ) -> QualityCheck:
     """Check the given months, or all, and replace their Silver and Quarantine.
 
@@ -109,7 +116,7 @@ def bronze_to_silver(
     if cache:
         bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check = QualityCheck(bronze, lake, run, months, rules)
+        check = QualityCheck(bronze, lake, run, months, rules, may_be_empty)
         return check.write() if check.months else check
     finally:
         if cache:
@@ -139,6 +146,20 @@ def stored_layers(lake: Lake, months: Iterable[Month] | None = None) -> DataFram
     return silver.unionByName(quarantine, allowMissingColumns=True)
 
 
+def layer_totals(lake: Lake) -> DataFrame:
+    """Per month, the rows of each layer, and the ``revenue`` of Silver's purchases with a finite price."""
+    is_sale = F.expr("layer = 'silver' AND event_type = 'purchase'") & is_finite("price")
+    return (
+        stored_layers(lake)
+        .groupBy(*FOLDER_COLUMNS)
+        .agg(
+            F.expr("count_if(layer = 'silver') AS silver_rows"),
+            F.expr("count_if(layer = 'quarantine') AS quarantine_rows"),
+            total("price", is_sale).alias("revenue"),
+        )
+    )
+
+
 def layer_inventory(lake: Lake) -> DataFrame:
     """What the job has stored per month: rows of each layer, Silver's prices and report rows."""
     reports = lake.dq_results.read().selectExpr(*FOLDER_COLUMNS, "'dq_results' AS layer")

@@ -1,9 +1,7 @@
 """Who may read what, what is stored where, and keeping the stored layers clean and compact."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from assaylake.functions.events import total
 from assaylake.operators import access, inventory
 from assaylake.operators.rules import valid_rows
 from assaylake.plans import crawl, maintenance, publishing, quality_job
@@ -23,6 +21,22 @@ def access_audit(spark: SparkSession, tables: str) -> DataFrame:
     return access.access_audit(read_input(spark, tables, "access_requests"), policy_grants(spark, tables))
 
 
+def scan_cap_audit(
+    spark: SparkSession,
+    tables: str,
+    reporting_cap: int = inventory.REPORTING_CAP_BYTES,
+    development_cap: int = inventory.DEVELOPMENT_CAP_BYTES,
+) -> DataFrame:
+    """The bytes that each caller really read per role and day, against the scan caps."""
+    requests, objects = (read_input(spark, tables, table) for table in ("access_requests", "lake_objects"))
+    return access.scanned_bytes(requests, policy_grants(spark, tables), objects, reporting_cap, development_cap)
+
+
+def policy_problems(spark: SparkSession, tables: str) -> DataFrame:
+    """Every policy document and statement that is ignored, and why. An ignored Deny widens access."""
+    return access.policy_problems(read_input(spark, tables, "access_policies"))
+
+
 def unused_grants(spark: SparkSession, tables: str) -> DataFrame:
     """How much each granted permission was used, to find those that can be withdrawn."""
     return access.grant_usage(read_input(spark, tables, "access_requests"), policy_grants(spark, tables))
@@ -45,20 +59,16 @@ def publish_analyst_extract(spark: SparkSession, tables: str) -> DataFrame:
     return publishing.publish_analyst_extract(Lake.temporary(spark), silver).read().drop(*FOLDER_COLUMNS)
 
 
+def publish_masked_events(spark: SparkSession, tables: str, secret: str = "example-secret") -> DataFrame:
+    """The valid events as published for analysts, with keyed tokens in place of shoppers and sessions."""
+    return publishing.publish_masked_events(checked_lake(read_input(spark, tables, "bronze_events")), secret).read()
+
+
 def erase_users(spark: SparkSession, tables: str) -> DataFrame:
     """Per month, the rows that erasure requests deleted from Silver and Quarantine, and what remains."""
     lake = checked_lake(read_input(spark, tables, "bronze_events"))
     erased = maintenance.erase_users(lake, read_input(spark, tables, "erasure_requests"))
-    remaining = (
-        quality_job.stored_layers(lake)
-        .groupBy(*FOLDER_COLUMNS)
-        .agg(
-            F.expr("count_if(layer = 'silver') AS silver_rows"),
-            F.expr("count_if(layer = 'quarantine') AS quarantine_rows"),
-            total("price", "layer = 'silver' AND event_type = 'purchase'").alias("revenue"),
-        )
-    )
-    return erased.join(remaining, FOLDER_COLUMNS, "full").fillna(0)
+    return erased.join(quality_job.layer_totals(lake), FOLDER_COLUMNS, "full").fillna(0)
 
 
 def discover_lake_tables(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Getting events into Bronze and out again, and the run through all layers."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.quality import Run
-from assaylake.plans import crawl, end_to_end, ingest
+from assaylake.plans import chunk_job, crawl, end_to_end, ingest, quality_job
+from assaylake.schemas import EVENTS
 from assaylake.sources import lines
 from assaylake.sources.chunks import CHUNK_ROWS
 from assaylake.sources.inputs import read_input
@@ -38,6 +41,26 @@ def read_bronze_csv(spark: SparkSession, tables: str) -> DataFrame:
     return events if all(chunk.numbered_from_one for chunk in chunks) else lines.with_archived_numbers(events, archive)
 
 
+def uploaded_chunks_to_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of uploaded chunks as the monthly job stored it: in Silver, in Quarantine or as malformed."""
+    lake, _ = _restored(read_input(spark, tables, "landing_lines"))
+    chunk_job.check_bronze(lake, Run.new("uploaded"), line_break="\n")
+    return chunk_job.stored_lines(lake).select(*EVENTS.names, "layer", "raw_line")
+
+
+def crawled_table_to_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """The values of every header name in Silver and Quarantine, after each month was crawled and checked on arrival."""
+    lake = Lake.temporary(spark)
+    with Scratch(spark) as scratch:
+        chunks = lines.unpack_archive(read_input(spark, tables, "landing_lines"), scratch)
+        for month, arriving in groupby(chunks, lambda chunk: chunk.month):
+            lines.land_chunks(list(arriving), lake)
+            crawl.crawl_bronze(lake, line_break="\n")
+            source = spark.table(lake.crawled_events.name)
+            quality_job.bronze_to_silver(source, lake, Run.new("crawled"), [month], may_be_empty=[month])
+    return chunk_job.values_by_header_name(lake)
+
+
 def _restored(archive: DataFrame) -> tuple[Lake, list[lines.UnpackedChunk]]:
     lake = Lake.temporary(archive.sparkSession)
     with Scratch(lake.spark) as scratch:

@@ -73,6 +73,33 @@ pooled AS (
     FROM purchases
     GROUP BY event_date, category_code
 ),
+-- The rules in the rule table, and which of them each numbered event fails.
+numbered_events AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM bronze_events),
+usable_rules AS (
+    SELECT *, column_name IN ('price', 'product_id', 'user_id') AS is_number,
+           column_name IN ('event_time', 'event_type', 'category_code', 'brand', 'user_session', 'year', 'month') AS is_text,
+           CASE rule_kind WHEN 'complete' THEN is_number OR is_text
+                          WHEN 'at_least' THEN is_number AND coalesce(NOT isnan(min_value), false)
+                          WHEN 'in_set' THEN is_text AND allowed_values IS NOT NULL
+                          ELSE false END AS usable
+    FROM quality_rules
+),
+rule_tests AS (
+    SELECT row_no, rule_id, rule_set, rule_kind, min_value, allowed_values,
+           CASE column_name WHEN 'price' THEN price WHEN 'product_id' THEN product_id WHEN 'user_id' THEN user_id END AS number,
+           CASE column_name WHEN 'event_time' THEN event_time WHEN 'event_type' THEN event_type
+                            WHEN 'category_code' THEN category_code WHEN 'brand' THEN brand
+                            WHEN 'user_session' THEN user_session WHEN 'year' THEN year WHEN 'month' THEN month END AS text
+    FROM numbered_events, usable_rules
+    WHERE usable
+),
+rule_failures AS MATERIALIZED (
+    SELECT row_no, rule_id, rule_set, count(*) OVER (PARTITION BY row_no, rule_set) AS in_set
+    FROM rule_tests
+    WHERE NOT coalesce(CASE rule_kind WHEN 'complete' THEN number IS NOT NULL OR text IS NOT NULL
+                                      WHEN 'at_least' THEN isfinite(number) AND number >= min_value
+                                      ELSE list_contains(allowed_values, text) END, false)
+),
 statements AS (
     SELECT policy_id, role_name, unnest(json_extract(document, '$.Statement[*]')) AS statement
     FROM (SELECT *, CASE WHEN json_valid(policy_json) THEN policy_json::JSON END AS document FROM access_policies)
@@ -117,7 +144,7 @@ split_lines AS (
 ),
 headers AS (SELECT * FROM split_lines QUALIFY line_no = min(line_no) OVER (PARTITION BY file_path)),
 body_lines AS (
-    SELECT l.file_path, l.line_no, l.year, l.month, h.fields AS names,
+    SELECT l.file_path, l.line_no, l.line_text, l.year, l.month, h.fields AS names,
            NOT coalesce(l.line_text <> h.line_text AND len(l.fields) = len(h.fields), false) AS malformed,
            CASE WHEN NOT malformed THEN list_transform(l.fields, lambda field: nullif(field, '')) END AS cells
     FROM split_lines l JOIN headers h ON l.file_path = h.file_path AND l.line_no > h.line_no
@@ -137,4 +164,12 @@ landed_events AS (
                      IF cells[i] IS NOT NULL AND names[i] NOT IN ('event_time', 'event_type', 'product_id',
                          'category_code', 'brand', 'price', 'user_id', 'user_session')], []) AS extras
     FROM body_lines
+),
+layered_lines AS (
+    SELECT e.*, names, cells, line_text,
+           CASE WHEN e.malformed THEN 'malformed'
+                WHEN event_time IS NOT NULL AND product_id IS NOT NULL AND user_id IS NOT NULL AND isfinite(price)
+                     AND price >= 0 AND event_type IN ('view', 'cart', 'purchase', 'remove_from_cart') THEN 'silver'
+                ELSE 'quarantine' END AS layer
+    FROM landed_events e JOIN body_lines USING (file_path, line_no)
 )

@@ -1,15 +1,17 @@
 """Landed gzip CSV chunks as numbered lines, each with the header of its own file."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.concurrency import for_each
+from assaylake.functions.months import Month
 from assaylake.operators.hot_keys import running_total
 from assaylake.schemas import BIGINT, FOLDER, TEXT, joined, struct
 from assaylake.sources.files import file_stream
@@ -20,16 +22,20 @@ from assaylake.sources.storage import Folder
 
 _TEXT_FILES = joined(struct(value=TEXT), FOLDER)
 _NUMBERED = joined(struct(file_path=TEXT, line_text=TEXT), FOLDER, struct(line_no=BIGINT, header=TEXT))
-_CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/_.][^/]*\.csv\.gz")
+_CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]*\.csv\.gz")
 _LINES_PER_SLOT = 100_000
+# Spark skips files whose names start with "_" or ".", so such a chunk is restored under this prefix.
+_ESCAPE = "escaped~"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_lines(lake: Lake, line_break: str | None = None) -> DataFrame:
-    """Every line of the lake's Bronze chunks. Without ``line_break``, LF, CR and CRLF all end a line."""
-    if not lake.bronze.months():
+def read_lines(lake: Lake, line_break: str | None = None, months: Iterable[Month] | None = None) -> DataFrame:
+    """Every line of some months' chunks, or of all. Without ``line_break``, LF, CR and CRLF all end a line."""
+    months = lake.bronze.months() if months is None else list(months)
+    if not months:
         return empty_frame(lake.spark, _NUMBERED)
-    reader = lake.spark.read.schema(_TEXT_FILES).options(**_options(line_break))
-    return _numbered(reader.text(lake.bronze.folder.path))
+    reader = lake.spark.read.schema(_TEXT_FILES).options(basePath=lake.bronze.folder.path, **_options(line_break))
+    return _numbered(reader.text([(lake.bronze.folder / month.folder).path for month in months]))
 
 
 def stream_lines(lake: Lake, files_per_batch: int, line_break: str | None = None) -> DataFrame:
@@ -59,7 +65,7 @@ def _numbered(text: DataFrame) -> DataFrame:
                 seen += len(lines)
                 yield lines.append_column("line_no", numbers).append_column("header", pa.repeat(header, len(lines)))
 
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    name = f"regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')), '^{_ESCAPE}', '')"
     return text.selectExpr(
         f"concat('{BRONZE_EVENTS}/year=', year, '/month=', month, '/', {name}) AS file_path",
         "value AS line_text",
@@ -75,6 +81,10 @@ class UnpackedChunk:
     holder: Folder
     numbered_from_one: bool
 
+    @property
+    def month(self) -> Month:
+        return Month(*re.search(r"/year=([0-9]+)/month=([0-9]+)/", self.file_path).groups())
+
 
 def unpack_archive(archive: DataFrame, scratch: Scratch) -> list[UnpackedChunk]:
     """Write an archive of ``file_path``, ``line_no`` and ``line_text`` back into gzip files."""
@@ -83,17 +93,25 @@ def unpack_archive(archive: DataFrame, scratch: Scratch) -> list[UnpackedChunk]:
     if strangers := [path for path, _, _ in chunks if not _CHUNK_PATH.fullmatch(path)]:
         raise ValueError(f"not the path of a Bronze chunk: {strangers[0]!r}")
     folder = scratch.folder / "chunks"
-    in_order = keyed.repartition("chunk").sortWithinPartitions("chunk", "line_no").select("chunk", "line_text")
+    # The reader takes one byte-order mark off the start of a file, so one that belongs to the text is doubled.
+    opens_file = F.row_number().over(Window.partitionBy("chunk").orderBy("line_no")) == 1
+    mark = F.when(opens_file & F.col("line_text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    marked = keyed.repartition("chunk").withColumn("line_text", F.concat(mark, "line_text"))
+    in_order = marked.sortWithinPartitions("chunk", "line_no").select("chunk", "line_text")
     in_order.write.partitionBy("chunk").options(compression="gzip", maxRecordsPerFile=0).text(folder.path, lineSep="\n")
     return [UnpackedChunk(path, folder / f"chunk={key}", from_one) for path, key, from_one in sorted(chunks)]
 
 
 def land_chunks(chunks: Sequence[UnpackedChunk], lake: Lake) -> None:
     """Move unpacked chunks into Bronze. Each one appears whole."""
-    lake.bronze.folder.create()
-    for chunk in chunks:
+
+    def land(chunk: UnpackedChunk) -> None:
         folder, _, name = chunk.file_path.rpartition("/")
-        chunk.holder.move(next(chunk.holder.names()), lake.root / folder, name)
+        visible_name = _ESCAPE + name if name.startswith(("_", ".", _ESCAPE)) else name
+        chunk.holder.move(next(chunk.holder.names()), lake.root / folder, visible_name)
+
+    lake.bronze.folder.create()
+    for_each(land, chunks)
 
 
 def with_archived_numbers(lines: DataFrame, archive: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from assaylake.plans import crawl, ingest, views
-from assaylake.schemas import EVENT_COLUMNS, LANDING_LINES
+from assaylake.schemas import EVENT_COLUMNS, EVENTS, LANDING_LINES
 from assaylake.sources import lines
 from assaylake.sources.frames import small_frame
 from assaylake.sources.inputs import read_input
@@ -109,15 +109,8 @@ def test_the_crawler_registers_one_table_with_every_column(spark, lake):
     crawl.crawl_bronze(lake)
     name = lake.catalog_name("bronze", "crawled_events")
     table = spark.table(name)
-    assert dict(table.dtypes) == {
-        "price": "double",
-        "user_id": "bigint",
-        "price_2": "string",
-        "sales_channel": "string",
-        "year_2": "bigint",
-        "year": "string",
-        "month": "string",
-    }
+    further = {"price_2": "string", "sales_channel": "string", "year_2": "string"}
+    assert dict(table.dtypes) == {field.name: field.dataType.simpleString() for field in EVENTS} | further
     assert rows_of(table, "month", "user_id", "price", "price_2", "sales_channel") == [
         ("09", 1, 2.0, "x", None),
         ("10", None, 2.5, None, "app"),

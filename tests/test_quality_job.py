@@ -189,3 +189,24 @@ def test_the_acceptance_test_fails_if_gold_is_fed_from_quarantine(spark, two_mon
     monkeypatch.setattr(gold_loads, "load_gold_month", careless_load)
     with pytest.raises(acceptance.AcceptanceError, match="changed Gold"):
         acceptance.run_injection_test(two_months, OCTOBER, events(spark, event(price=-1.0)))
+
+
+def test_a_write_that_drops_a_row_raises_before_the_report(spark, lake, monkeypatch):
+    store = lake.silver.replace
+    monkeypatch.setattr(lake.silver, "replace", lambda rows, months: store(rows.where("user_id = 7"), months))
+    with pytest.raises(RuntimeError, match=r"hold \(1, 0\) rows of 2024-10"):
+        quality_job.bronze_to_silver(events(spark, event(), event(user_id=8)), lake, Run("run"))
+    assert lake.dq_results.months() == []
+
+
+def test_the_failure_trend_follows_the_latest_report_of_each_month(spark, lake):
+    first = events(spark, event(month="09"), event(month="09", price=None), event(price=None))
+    quality_job.bronze_to_silver(first, lake, Run("first"))
+    again = events(spark, *[event()] * 3, event(price=None), event(month="11", price=None))
+    quality_job.bronze_to_silver(again, lake, Run("again"))
+    trend = quality.rule_failure_trend(lake.dq_results.read()).where("rule_label = 'price_non_negative'")
+    assert rows_of(trend, "month", "failure_rate", "previous_rate", "is_worse") == [
+        ("09", 0.5, None, False),
+        ("10", 0.25, 0.5, False),
+        ("11", 1.0, 0.25, True),
+    ]
