@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,17 @@ from assaylake.functions.months import Month
 from assaylake.operators import access, inventory, reconciliation, revenue, rule_sets
 from assaylake.operators.quality import Run
 from assaylake.operators.rules import STANDARD_RULES, Rule
-from assaylake.plans import crawl, end_to_end, gold_loads, maintenance, publishing, quality_job, views
+from assaylake.plans import (
+    adoption,
+    chunk_job,
+    crawl,
+    end_to_end,
+    gold_loads,
+    maintenance,
+    publishing,
+    quality_job,
+    views,
+)
 from assaylake.queries.directory import all_queries
 from assaylake.session import build_session
 from assaylake.sources import catalog
@@ -50,6 +61,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--chunk-rows": {"type": int, "default": CHUNK_ROWS, "help": "most rows in one CSV chunk"},
     "--late-safe": {"action": "store_true", "help": "add late purchases to their day instead of replacing it"},
     "--snapshot": {"type": int, "help": "a snapshot number from the history"},
+    "--snapshots": {
+        "type": lambda numbers: [int(number) for number in numbers.split(",")],
+        "default": [],
+        "help": "snapshots, such as 1,3, to offer as views named daily_revenue_summary_at_<number>",
+    },
+    "--secret-file": {"required": True, "help": "a local file that holds the key of the tokens"},
     "--keep": {"type": int, "required": True, "help": "how many of the newest snapshots stay readable"},
     "--versioned-table": {
         "default": "gold",
@@ -102,19 +119,26 @@ def land(spark: SparkSession, args: Arguments) -> None:
     _lake(spark, args).bronze.land(_table(spark, args.source), args.months, args.chunk_rows)
 
 
-@command(*_LAKE)
+@command(*_LAKE, "--months")
 def crawl_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find each month's columns and types in the landed chunks."""
-    return crawl.crawl_bronze(_lake(spark, args))
+    return crawl.crawl_bronze(_lake(spark, args), months=args.months)
 
 
 @command(*_LAKE, *_RUN)
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check months against the rules, and write Silver, Quarantine and the rule report."""
     lake = _lake(spark, args)
-    bronze = _table(spark, args.source) if args.source else lake.bronze.read(args.months)
-    rules = _rules(spark, args, bronze)
-    return quality_job.bronze_to_silver(bronze, lake, _run(args), args.months, rules, cache=not args.source).summary()
+    if not args.source:
+        return chunk_job.check_bronze(lake, _run(args), args.months, _rules(spark, args, None))
+    source = _table(spark, args.source)
+    return quality_job.bronze_to_silver(source, lake, _run(args), args.months, _rules(spark, args, source)).summary()
+
+
+@command(*_LAKE, *_RULES, "--job-name", "--run-id", required=_RULES)
+def adopt(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put a rule set into force: move stored rows between Silver and Quarantine, and correct Gold."""
+    return adoption.adopt_rule_set(_lake(spark, args), _table(spark, args.rule_table), args.rule_set, _run(args))
 
 
 @command(*_LAKE, "--months", "--late-safe")
@@ -167,7 +191,8 @@ def audit_gold(spark: SparkSession, args: Arguments) -> DataFrame:
 def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare Silver and Quarantine with Bronze, row for row."""
     lake = _lake(spark, args)
-    return reconciliation.reconcile_rows(lake.bronze.read(args.months), quality_job.stored_layers(lake, args.months))
+    bronze = chunk_job.bronze_events(lake, args.months)
+    return reconciliation.reconcile_rows(bronze, quality_job.stored_layers(lake, args.months))
 
 
 @command(*_LAKE)
@@ -190,10 +215,12 @@ def pending(spark: SparkSession, args: Arguments) -> DataFrame:
     return inventory.months_to_check(list_files(_lake(spark, args).root)).where("status <> 'current'")
 
 
-@command(*_LAKE, "statement")
+@command(*_LAKE, "--snapshots", "statement")
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the lake's tables and views, and run a statement."""
-    views.register_lake(_lake(spark, args))
+    lake = _lake(spark, args)
+    views.register_lake(lake)
+    views.register_snapshots(lake, args.snapshots)
     return spark.sql(args.statement)
 
 
@@ -225,6 +252,13 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     publishing.publish_buyer_summaries(lake, lake.silver.read())
 
 
+@command(*_LAKE, "--months", "--secret-file")
+def publish_masked(spark: SparkSession, args: Arguments) -> None:
+    """Publish the valid events for analysts, with keyed tokens for shoppers and sessions."""
+    secret = Path(args.secret_file).read_text(encoding="utf-8").removesuffix("\n")
+    publishing.publish_masked_events(_lake(spark, args), secret, args.months)
+
+
 @command("job", *_LAKE, "--inbox", *_STREAM)
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the event files that arrive in a folder."""
@@ -243,8 +277,9 @@ def watch_bronze(spark: SparkSession, args: Arguments) -> None:
 def watch_access(spark: SparkSession, args: Arguments) -> None:
     """Raise alerts on the access log files that arrive in a folder."""
     requests = file_stream(Folder(spark, args.inbox), schemas.ACCESS_REQUESTS, args.files_per_batch)
-    grants = access.load_grants(_table(spark, args.policies))
-    access_alerts.start_denial_alerts(requests, grants, _lake(spark, args), every=args.every).awaitTermination()
+    lake = _lake(spark, args)
+    grants = access.load_grants(_table(spark, args.policies), lake.root / "audit" / "policy_problems")
+    access_alerts.start_denial_alerts(requests, grants, lake, every=args.every).awaitTermination()
 
 
 @command("query", "--tables")
@@ -277,7 +312,7 @@ def _table(spark: SparkSession, name_or_path: str) -> DataFrame:
 def _rules(spark: SparkSession, args: Arguments, events: DataFrame | None) -> Sequence[Rule]:
     if not args.rule_table:
         return STANDARD_RULES
-    schema = schemas.EVENTS if events is None else events.schema
+    schema = _lake(spark, args).bronze.schema if events is None else events.schema
     return rule_sets.load_rule_set(_table(spark, args.rule_table), args.rule_set, schema)
 
 

@@ -1,8 +1,11 @@
 """Trying out rule sets that are kept as data, before any of them is adopted."""
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator
+from dataclasses import replace
+from functools import reduce
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,8 +15,9 @@ from assaylake.operators.quality import FAILED, PASSED
 from assaylake.operators.rules import Rule, rule_at_least, rule_complete, rule_in_set
 from assaylake.schemas import BIGINT, INT, TEXT, struct
 from assaylake.sources.frames import small_frame
+from assaylake.sources.scratch import materialize
 
-# Rules become part of the query plan, so there is a limit to how many one plan can hold.
+# Rules become part of the query plan. One plan takes whole sets up to this many rules, and no set may have more.
 MAX_RULES = 10_000
 
 _LONG_LIMIT = 2**63
@@ -39,20 +43,42 @@ def rule_from_row(definition: Row, schema: StructType) -> Rule | None:
     return None
 
 
-def read_definitions(rule_table: DataFrame) -> list[Row]:
-    """The rows of a rule table in the order of their ids."""
-    definitions = rule_table.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(definitions) > MAX_RULES:
-        raise ValueError(f"a rule table holds at most {MAX_RULES} rules; try its sets one at a time")
-    return definitions
+def _in_groups(rule_table: DataFrame) -> Iterator[list[Row]]:
+    """The rows of a rule table as groups of whole sets that fit one plan; one group even if it is empty."""
+    group = []
+    for name, rows in groupby(rule_table.orderBy("rule_set", "rule_id").toLocalIterator(), lambda row: row.rule_set):
+        definitions = list(islice(rows, MAX_RULES + 1))
+        if len(definitions) > MAX_RULES:
+            raise ValueError(f"the rule set {name} has more than {MAX_RULES} rules")
+        if len(group) + len(definitions) > MAX_RULES:
+            yield group
+            group = []
+        group += definitions
+    yield group
+
+
+def read_rule_set(rule_table: DataFrame, rule_set: str, schema: StructType) -> tuple[list[Rule], list[Row]]:
+    """The rules of one set that can be applied, and the rows of those that cannot.
+
+    A label that is empty or repeated gets the rule's id added, so that reports tell the rules apart.
+    """
+    (definitions,) = _in_groups(rule_table.where(F.col("rule_set") == rule_set))
+    labels, rules, skipped = Counter(definition.rule_label for definition in definitions), [], []
+    for definition in definitions:
+        if (rule := rule_from_row(definition, schema)) is None:
+            skipped.append(definition)
+        elif rule.label and labels[rule.label] == 1:
+            rules.append(rule)
+        else:
+            rules.append(replace(rule, label=f"{rule.label}#{definition.rule_id}"))
+    return rules, skipped
 
 
 def load_rule_set(rule_table: DataFrame, rule_set: str, schema: StructType) -> list[Rule]:
     """The rules of one set, for the quality job. A set that is empty or has an unusable rule raises."""
-    definitions = read_definitions(rule_table.where(F.col("rule_set") == rule_set))
-    rules = [rule_from_row(definition, schema) for definition in definitions]
-    if unusable := [definition.rule_id for definition, rule in zip(definitions, rules) if rule is None]:
-        raise ValueError(f"rules {unusable} of the set {rule_set} cannot be applied")
+    rules, skipped = read_rule_set(rule_table, rule_set, schema)
+    if skipped:
+        raise ValueError(f"rules {[row.rule_id for row in skipped]} of the set {rule_set} cannot be applied")
     if not rules:
         raise ValueError(f"there is no rule set {rule_set}")
     return rules
@@ -61,10 +87,14 @@ def load_rule_set(rule_table: DataFrame, rule_set: str, schema: StructType) -> l
 def configured_rule_outcomes(events: DataFrame, rule_table: DataFrame) -> DataFrame:
     """What each rule would quarantine: in all, alone within its set, and together with its set.
 
-    One scan counts the rows per combination of failed tests, evaluating a test that several sets
-    share only once. Every figure is then a sum over those few combinations.
+    One scan for each group of sets counts the rows per combination of failed tests, evaluating a test
+    that several sets share only once. Every figure is then a sum over those few combinations.
     """
-    definitions = read_definitions(rule_table)
+    outcomes = (_outcomes_of(events, definitions) for definitions in _in_groups(rule_table))
+    return reduce(lambda done, more: materialize(done).union(more), outcomes)
+
+
+def _outcomes_of(events: DataFrame, definitions: list[Row]) -> DataFrame:
     numbers: dict[Hashable, int] = {}
     tests, test_of_rule, tests_of_set = [], {}, defaultdict(list)
     for definition in definitions:

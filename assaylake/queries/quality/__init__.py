@@ -1,14 +1,20 @@
 """The quality job, what it stores, and working with its rules and its Quarantine."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake.functions.months import Month, in_months, months_in
 from assaylake.operators import quality, reconciliation, rule_sets, rule_suggestions
 from assaylake.operators.quality import Run
-from assaylake.plans import maintenance, quality_job, views
-from assaylake.schemas import EVENTS
+from assaylake.plans import adoption, gold_loads, maintenance, quality_job, views
+from assaylake.schemas import EVENTS, FOLDER_COLUMNS
 from assaylake.sources.inputs import read_input
 from assaylake.sources.lake import Lake
+from assaylake.sources.scratch import materialize
 
 
 def checked_lake(events: DataFrame) -> Lake:
@@ -99,6 +105,23 @@ def configured_rule_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return rule_sets.configured_rule_outcomes(events, read_input(spark, tables, "quality_rules"))
 
 
+def adopt_rule_set(
+    spark: SparkSession, tables: str, first: str = "standard", adopted: Sequence[str] = ("strict", "required")
+) -> DataFrame:
+    """What each month holds after each rule set in turn was put into force, and how many rows that moved."""
+    events, rule_table = (read_input(spark, tables, table) for table in ("bronze_events", "quality_rules"))
+    lake, stages = Lake.temporary(spark), []
+    rules, _ = rule_sets.read_rule_set(rule_table, first, EVENTS)
+    quality_job.bronze_to_silver(events, lake, replace(Run.new("quality"), rule_set=first), rules=rules)
+    gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read())
+    for name in adopted:
+        moved = adoption.adopt_rule_set(lake, rule_table, name, Run.new("adoption"), must_exist=False)
+        stored = quality_job.layer_totals(lake).join(moved, FOLDER_COLUMNS)
+        stages.append(materialize(stored.select(F.lit(name).alias("rule_set"), "*")))
+    counts = ["silver_rows", "quarantine_rows", "newly_quarantined", "released"]
+    return reduce(DataFrame.union, stages).select("rule_set", *FOLDER_COLUMNS, *counts, "revenue")
+
+
 def quality_rule_suggestions(spark: SparkSession, tables: str, trusted: Month | None = None) -> DataFrame:
     """Rules that hold for a trusted month, by default the first, and what each would quarantine after it."""
     events = read_input(spark, tables, "bronze_events")
@@ -107,7 +130,9 @@ def quality_rule_suggestions(spark: SparkSession, tables: str, trusted: Month |
 
 def quarantine_inspect(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored quarantined event with its broken rules, check time and Bronze folder."""
-    return quality.quarantine_inspect(checked_lake(read_input(spark, tables, "bronze_events")).quarantine.read())
+    lake = Lake.temporary(spark)
+    quality_job.QualityCheck(read_input(spark, tables, "bronze_events"), lake, Run.new("inspect")).write_quarantine()
+    return quality.quarantine_inspect(lake.quarantine.read())
 
 
 def quarantine_reason_summary(spark: SparkSession, tables: str) -> DataFrame:

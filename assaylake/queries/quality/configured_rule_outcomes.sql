@@ -1,32 +1,7 @@
-WITH rules AS (
-    SELECT *, column_name IN ('price', 'product_id', 'user_id') AS is_number,
-           column_name IN ('event_time', 'event_type', 'category_code', 'brand', 'user_session', 'year', 'month') AS is_text,
-           CASE rule_kind WHEN 'complete' THEN is_number OR is_text
-                          WHEN 'at_least' THEN is_number AND coalesce(NOT isnan(min_value), false)
-                          WHEN 'in_set' THEN is_text AND allowed_values IS NOT NULL
-                          ELSE false END AS usable
-    FROM quality_rules
-),
-tested AS (
-    SELECT row_no, rule_id, rule_set, rule_kind, min_value, allowed_values,
-           CASE column_name WHEN 'price' THEN price WHEN 'product_id' THEN product_id WHEN 'user_id' THEN user_id END AS number,
-           CASE column_name WHEN 'event_time' THEN event_time WHEN 'event_type' THEN event_type
-                            WHEN 'category_code' THEN category_code WHEN 'brand' THEN brand
-                            WHEN 'user_session' THEN user_session WHEN 'year' THEN year WHEN 'month' THEN month END AS text
-    FROM (SELECT *, row_number() OVER () AS row_no FROM bronze_events), rules
-    WHERE usable
-),
-failures AS MATERIALIZED (
-    SELECT row_no, rule_id, rule_set, count(*) OVER (PARTITION BY row_no, rule_set) AS in_set
-    FROM tested
-    WHERE NOT coalesce(CASE rule_kind WHEN 'complete' THEN number IS NOT NULL OR text IS NOT NULL
-                                      WHEN 'at_least' THEN isfinite(number) AND number >= min_value
-                                      ELSE list_contains(allowed_values, text) END, false)
-),
-per_rule AS (SELECT rule_id, count(*) AS failed, count(*) FILTER (in_set = 1) AS sole FROM failures GROUP BY ALL),
-per_set AS (SELECT rule_set, count(DISTINCT row_no) AS quarantined FROM failures GROUP BY ALL)
+WITH per_rule AS (SELECT rule_id, count(*) AS failed, count(*) FILTER (in_set = 1) AS sole FROM rule_failures GROUP BY ALL),
+per_set AS (SELECT rule_set, count(DISTINCT row_no) AS quarantined FROM rule_failures GROUP BY ALL)
 SELECT rule_id, rule_set, rule_label,
        CASE WHEN NOT usable THEN 'Skipped' WHEN failed > 0 THEN 'Failed' ELSE 'Passed' END AS outcome,
        if(usable, coalesce(failed, 0), NULL) AS failed_rows, if(usable, coalesce(sole, 0), NULL) AS sole_failures,
        coalesce(quarantined, 0) AS set_quarantined
-FROM rules LEFT JOIN per_rule USING (rule_id) LEFT JOIN per_set USING (rule_set)
+FROM usable_rules LEFT JOIN per_rule USING (rule_id) LEFT JOIN per_set USING (rule_set)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake import cli
 from assaylake.operators.quality import Run
-from assaylake.plans import end_to_end
+from assaylake.plans import end_to_end, gold_loads
 from tests.support import OCTOBER, at, event, events, rows_of
 
 
@@ -92,3 +92,21 @@ def test_the_final_verification_notices_lost_and_smuggled_rows(spark, lake):
     lake.gold.upsert(lake.gold.read().withColumn("total_revenue", F.lit(9.0)), "edit")
     with pytest.raises(RuntimeError, match="does not match the valid rows"):
         end_to_end.verify_gold(lake, [OCTOBER])
+
+
+def test_the_final_verification_notices_a_quarantined_row_under_a_new_key(spark, lake):
+    end_to_end.run_lake(lake, Run("run"), source=events(spark, event(), event(price=-5.0, category_code="new")))
+    gold_loads.load_months(lake.gold, lake.quarantine.read())
+    with pytest.raises(RuntimeError, match="does not match the valid rows.*new"):
+        end_to_end.verify_gold(lake, [OCTOBER])
+    end_to_end.run_lake(lake, Run("rerun"), source=events(spark, event(category_code="redelivered")))
+
+
+def test_snapshots_by_name_and_masked_events(spark, lake, run, source, tmp_path):
+    run("run", "--source", source)
+    statement = f"SELECT month FROM {lake.gold.name}_at_1"
+    assert rows_of(run("sql", statement, "--snapshots", "1,2")) == [("09",)]
+    # A secret made up for the test.
+    (tmp_path / "secret").write_text("made-up\n")
+    run("publish-masked", "--secret-file", str(tmp_path / "secret"), "--months", "2024-10")
+    assert spark.read.parquet(f"{lake.root}/gold/masked_events").select("user_token").distinct().count() == 2
