@@ -16,7 +16,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?"
-    rf"|(script|style|title|textarea|noscript|iframe|xmp)(?![^\s/>])({_ATTRIBUTES})>?(.*?)(?:</\1(?![^\s/>])[^>]*+>?|\Z)"
+    rf"|(script|style|title|textarea|noscript|iframe|xmp)(?![^\s/>])({_ATTRIBUTES})>?"
+    r"(.*?)(?:</\1(?![^\s/>])[^>]*+>?|\Z)"
     rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?|/[^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )

@@ -31,4 +31,5 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def as_text(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")

@@ -115,8 +115,8 @@ def _fit_lexicon(candidates: pa.Table, examples: pa.Table) -> Lexicon:
         doc_ids, words = (values.to_numpy(zero_copy_only=False) for values in holders.values.flatten())
         uses[entry] = _Uses(np.searchsorted(ids, doc_ids), words)
     strengths = _fit_strengths({entry: uses[entry] for entry in _explaining_entries(uses, toxic)}, toxic)
-    insults = SEED_INSULTS | {entry: min(round(2 * value) / 2, max(grammar.INSULTS)) for entry, value in strengths.items()}
-    return {entry: strength for entry, strength in insults.items() if strength > 0}
+    learned = {entry: min(round(2 * value) / 2, max(grammar.INSULTS)) for entry, value in strengths.items()}
+    return {entry: strength for entry, strength in (SEED_INSULTS | learned).items() if strength > 0}
 
 
 def _explaining_entries(uses: Mapping[str, _Uses], toxic: np.ndarray) -> Iterator[str]:

@@ -67,7 +67,7 @@ def digest(data: bytes) -> str:
 
 
 def _agrees(stated: str | None, data: bytes) -> bool:
-    """Whether a stated digest, in base 32 or 16, is that of the data. An absent or unknown one is not held against it."""
+    """Whether a stated digest, in base 32 or 16, is that of the data. An absent or unknown one passes."""
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True

@@ -32,18 +32,19 @@ def test_block_max_wand_retrieves_exactly_the_items_above_the_threshold(block_si
 
 def test_the_postings_are_bm25_weights(table):
     texts = {1: "a b c a b c d", 2: "A b, c e"}
-    terms = {item: Counter(zip(*(text.lower().replace(",", "").split()[at:] for at in range(3)))) for item, text in texts.items()}
+    terms = {1: Counter(["abc", "bca", "cab", "abc", "bcd"]), 2: Counter(["abc", "bce"])}
     postings = column(decontamination.index_items(table(list(texts.items()), ITEMS)), "postings", "item_id")
     for item, counts in terms.items():
         df = {term: sum(term in other for other in terms.values()) for term in counts}
         norm = 1.2 * (0.25 + 0.75 * counts.total() / 3.5)
-        raw = [math.log(1 + (2.5 - df[term]) / (df[term] + 0.5)) * tf * 2.2 / (tf + norm) for term, tf in counts.items()]
+        idf = {term: math.log(1 + (2.5 - df[term]) / (df[term] + 0.5)) for term in counts}
+        raw = [idf[term] * tf * 2.2 / (tf + norm) for term, tf in counts.items()]
         assert sorted(entry["weight"] for entry in postings[item]) == pytest.approx(sorted(w / sum(raw) for w in raw))
 
 
 @pytest.mark.parametrize("shard_words", [10**6, 150])
 def test_copies_edits_and_bare_questions_leak_at_any_number_of_shards(table, shard_words):
-    items = table([(1, f"{QUESTION} {ANSWER}"), (1, f"{QUESTION} {ANSWER}"), (2, LONG_ITEM), (3, None), (4, "the")], ITEMS)
+    items = table([*[(1, f"{QUESTION} {ANSWER}")] * 2, (2, LONG_ITEM), (3, None), (4, "the")], ITEMS)
     edited = " ".join("other" if at % 12 == 5 else word for at, word in enumerate(LONG_ITEM.split()))
     texts = [
         f"{prose(3, 700)} {QUESTION.upper()}\n{ANSWER}! {prose(4, 50)}",

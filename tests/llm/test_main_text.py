@@ -16,6 +16,7 @@ A, B, C = (prose(seed, 5) for seed in range(3))
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 BODY = f"<h1>Title</h1><p>{A}<h2>Part</h2><p>{B}</p><ul><li>one<li>two</ul><blockquote><p>Quote</blockquote><p>Ok"
 ARTICLE = "\n\n".join(["Title", A, "Part", B, "one", "two", "Quote", "Ok"])
+SOUP = '<p> </p> <div> </div> <li> <td> </b> <a <!-- <![ <script> & &#9999999999 " = > x. <h1>'.split()
 COMMENTS = "".join(f'<article class="c"><p>{prose(seed, 9)}</p></article>' for seed in range(10, 16))
 
 
@@ -41,12 +42,12 @@ def test_a_title_above_the_wrapper_of_the_paragraphs_is_kept():
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<p> A&amp;B &lt;i&gt;\n\t&#233;&#x1F600; un<b>split</b><br>1 < 2 <a title="a>b" href=x>link</a> in a sentence'
-    assert main_text(page) == "A&B <i> é😀 unsplit 1 < 2 link in a sentence"
+    page = '<p> A&amp;B &lt;i&gt;\n\t&#233;&#x1F600; un<b>split</b><br>1 < 2 <a title="a>b" href=x>link</a> here'
+    assert main_text(page) == "A&B <i> é😀 unsplit 1 < 2 link here"
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> </b> <a <!-- <![ <script> & &#9999999999 \" = > x. <h1>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -42,11 +42,13 @@ def test_the_patterns_find_what_their_plain_forms_find(parts):
 def test_decoding_and_expectations_match_an_enumeration_of_all_paths():
     draw = np.random.default_rng(0)
     model = crf.ChainModel(draw.normal(size=(len(crf.WINDOW), 6, 3)), draw.normal(size=(3, 3)) * 3)
-    chains = crf.Chains(draw.integers(0, 6, (5, 2)), draw.integers(0, 5, 24), np.array([2, 7, 9, 17]), np.array([3, 0, 6, 1]))
+    starts, lengths = np.array([2, 7, 9, 17]), np.array([3, 0, 6, 1])
+    chains = crf.Chains(draw.integers(0, 6, (5, 2)), draw.integers(0, 5, 24), starts, lengths)
     emissions, states, (marginals, _) = model.emissions(chains), model.decode(chains), model.expectations(chains)
     for start, length in [(2, 3), (9, 6), (17, 1)]:
         paths = np.array(list(itertools.product(range(3), repeat=length)))
-        scores = emissions[start + np.arange(length), paths].sum(1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        scores = emissions[start + np.arange(length), paths].sum(1)
+        scores += model.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         assert list(states[start : start + length]) == list(paths[scores.argmax()])
         assert marginals[start, 0] == pytest.approx(np.exp(scores)[paths[:, 0] == 0].sum() / np.exp(scores).sum())
 
@@ -60,7 +62,8 @@ def test_held_out_examples_are_tagged_well(tagger):
 
 
 def test_redaction_of_patterns_and_tagged_spans(table, tagger):
-    text = "Hé 😀\nHello, my name is Jane Roe and I live at 12 Maple Street. Write to jo@example.com or +1 (316) 555-2121."
+    text = "Hé 😀\nHello, my name is Jane Roe and I live at 12 Maple Street."
+    text += " Write to jo@example.com or +1 (316) 555-2121."
     expected = "Hé 😀\nHello, my name is [NAME] and I live at [ADDRESS]. Write to [EMAIL] or [PHONE]."
     clean = "Licensed under the Apache License, Version 2.0."
     assert_rows(personal_data.redact_personal_data(table([(1, text), (2, clean)]), tagger), [(1, expected), (2, clean)])

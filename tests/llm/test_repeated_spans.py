@@ -37,14 +37,16 @@ def test_the_first_occurrence_stays_and_the_rest_of_each_text_is_untouched(table
 
 def test_repeats_within_a_text_and_long_sentences_go_but_stock_phrases_stay(table):
     long_sentence, stock = prose(7, 1, 55), "Yes. No. Thanks. All rights reserved."
-    docs = [(1, f"{PASSAGE} {PASSAGE}"), (2, f"{stock} {long_sentence}"), (3, f"{stock}\n{prose(8, 1)} {long_sentence}")]
+    docs = [(1, f"{PASSAGE} {PASSAGE}"), (2, f"{stock} {long_sentence}")]
+    docs.append((3, f"{stock}\n{prose(8, 1)} {long_sentence}"))
     texts = column(remove_repeated_spans(table(docs)), "text")
     assert texts == {1: PASSAGE, 2: docs[1][1], 3: f"{stock}\n{prose(8, 1)}"}
 
 
 def test_odd_rows(table):
     rows = [*enumerate(ODD_TEXTS, 10), (1, PASSAGE), (1, PASSAGE), (1, prose(1)), (None, prose(2))]
-    docs = table([(*row, "mine", -1) for row in [*rows, (None, PASSAGE)]], "doc_id long, text string, cuts string, removed_chars int")
+    columns = "doc_id long, text string, cuts string, removed_chars int"
+    docs = table([(*row, "mine", -1) for row in [*rows, (None, PASSAGE)]], columns)
     expected = [(*row, "mine", 0) for row in rows] + [(None, "", "mine", len(PASSAGE))]
     assert_rows(remove_repeated_spans(docs), expected)
     assert remove_repeated_spans(table([])).isEmpty()

@@ -57,7 +57,8 @@ def test_a_stem_is_learned_and_the_other_words_of_a_copied_text_are_not(table):
     lexicon = toxicity.learn_lexicon(table(list(enumerate(toxic + clean))), table(labels, LABELS))
     assert lexicon.keys() - toxicity.SEED_INSULTS.keys() == {"zorb*"} and "trash" not in lexicon
     scorer = toxicity.Scorer(lexicon)
-    assert scorer.score("Zorbling zorbs")[0] >= toxicity.THRESHOLD > max(scorer.score(text)[0] for text in (prose(50), "not zorbling zorbs"))
+    hostile, *harmless = (scorer.score(text)[0] for text in ("Zorbling zorbs", prose(50), "not zorbling zorbs"))
+    assert hostile >= toxicity.THRESHOLD > max(harmless)
 
 
 def test_odd_rows(table):

@@ -83,7 +83,8 @@ def test_records_survive_the_round_trip_through_files(spark, table, tmp_path, co
     warc.write_archive(rows, str(tmp_path / "out"), compression)
     (written,) = (path.read_bytes() for path in (tmp_path / "out").glob("part-*"))
     assert (gzip.decompress(written) if compression == "gzip" else written) == b"".join(records)
-    assert sorted(data for (data,) in rows_of(warc.read_archive(spark, str(tmp_path / "out")), "record")) == sorted(records)
+    read = warc.read_archive(spark, str(tmp_path / "out"))
+    assert sorted(data for (data,) in rows_of(read, "record")) == sorted(records)
 
 
 def test_a_plain_file_is_split_between_tasks_and_its_derivatives_are_records_too(spark, table, tmp_path):
