@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import dropwhile, islice
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,9 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _WRAPPER_TAGS = frozenset("article div form main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPH_TAGS = _HEADINGS | frozenset("blockquote dd dt li p pre".split())
+_RECORD_DEPTH = 3
+_PAGE_TAGS = ("", "html", "body")
 # Start tags that end an open element of these names, and the elements beyond which they do not look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -53,12 +57,17 @@ class PathRules:
 
     ``spread`` is the width, in levels of the tree, of the Gaussian by which a path lends its score
     to those around it. ``outside_article`` weighs paths outside the page's ``article`` or ``main``,
-    if it has one, and a path with more than ``max_link_share`` of link text is a menu.
+    if it has one. An article starts under its title: a path counts half once ``title_reach``
+    characters lie between, and ``above_title`` if it starts earlier, while paragraphs next to the
+    title count ``beside_title`` times. A path with over ``max_link_share`` of link text is a menu.
     """
 
     threshold: float = 0.4
     spread: float = 0.6
     outside_article: float = 1e-6
+    title_reach: int = 60
+    above_title: float = 0.1
+    beside_title: float = 2.0
     max_link_share: float = 0.7
 
 
@@ -68,15 +77,23 @@ class _Path:
 
     parent: "_Path | None" = None
     tag: str = ""
+    named: bool = False
     furniture: bool = False
     header: bool = False
     article: bool = False
     children: dict[tuple, "_Path"] = field(default_factory=dict)
+    elements: int = 0
     blocks: int = 0
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
 
+    def upwards(self) -> Iterator["_Path"]:
+        path = self
+        while path:
+            yield path
+            path = path.parent
+
 
 def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool]:
     """An element's step in a path, and whether it is furniture, a header, the article, or hidden."""
@@ -85,7 +102,7 @@ def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool]:
     written_names = f"{given.get('class', '')} {_NUMBER.sub('', given.get('id', ''))}"
     names = [_NAME_WORD.findall(name) for name in written_names.split()]
     words = {word.lower() for name in names if _DESCRIBING_WORDS.isdisjoint(name) for word in name}
-    words, role = set() if tag in ("html", "body") else words, given.get("role")
+    words, role = set() if tag in _PAGE_TAGS else words, given.get("role")
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return (
         " ".join([tag, *sorted(words)]),
@@ -102,8 +119,8 @@ class _Page:
     def __init__(self, page: str, max_link_share: float):
         self.paths, self.blocks, self._max_link_share = [_Path()], [], max_link_share
         # Per open element: its tag, its path, and whether its text is hidden or part of a link.
-        self._open, self._open_tags = [("", self._extended(self.paths[0], "", ""), False, False)], Counter()
-        self._pieces, self._link_length = [], 0
+        self._open, self._open_tags = [("", self._extended(self.paths[0], "", None, ""), False, False)], Counter()
+        self._pieces, self._link_length, after_break = [], 0, False
         for text, name, written, _ in tokens(page):
             _, _, hidden, in_link = self._open[-1]
             if text and not hidden:
@@ -112,11 +129,14 @@ class _Page:
             if name.lstrip("/") in BLOCK_TAGS:
                 self._end_block()
             if name in ("br", "/br"):
+                if after_break and not text.strip():
+                    self._end_block()
                 self._pieces.append(" ")
             elif name.startswith("/"):
                 self._close(name[1:])
             elif name and name[0] != "!" and name not in VOID_TAGS and not written.endswith(('"/', " /")):
                 self._start(name, written)
+            after_break = name == "br"
         self._end_block()
 
     def _start(self, tag: str, written: str) -> None:
@@ -133,15 +153,18 @@ class _Page:
         _, path, hidden, in_link = self._open[-1]
         *step, hides = _describe(tag, written)
         if tag in BLOCK_TAGS:
-            path = self._extended(path, tag, *step)
+            # Nothing but its place tells one container without a name from the next.
+            place = len(path.children) if step[0] in ("div", "td") else None
+            path = self._extended(path, tag, place, *step)
+            path.elements += 1
         else:
             hides = hides or step[1]
         self._open.append((tag, path, hidden or hides, in_link or tag == "a" and "href" in written.lower()))
         self._open_tags[tag] += 1
 
-    def _extended(self, path: _Path, tag: str, name: str, *marks: bool) -> _Path:
-        if (key := (name, *marks)) not in path.children:
-            path.children[key] = _Path(path, tag, *marks)
+    def _extended(self, path: _Path, tag: str, place: int | None, name: str, *marks: bool) -> _Path:
+        if (key := (name, place, *marks)) not in path.children:
+            path.children[key] = _Path(path, tag, name != tag, *marks)
             self.paths.append(path.children[key])
         return path.children[key]
 
@@ -161,7 +184,7 @@ class _Page:
         if self._pieces and (text := one_line("".join(self._pieces))):
             path = self._open[-1][1]
             if self._link_length > self._max_link_share * len(text) and path.tag != "p" and path.tag not in _HEADINGS:
-                path = self._extended(path, "a", "a")
+                path = self._extended(path, "a", None, "a")
             self.blocks.append((path, text))
             path.blocks += 1
             path.length += len(text)
@@ -184,7 +207,7 @@ def _candidates(paths: list[_Path], rules: PathRules) -> Iterator[tuple[_Path, b
     for path in paths[1:]:
         furniture, header, article = context[path.parent]
         if not (titled[path] and 2 * below[path] > below[paths[0]] and path.tag in _WRAPPER_TAGS):
-            heads_site = not article and (has_article or path.parent.tag in ("", "html", "body"))
+            heads_site = not article and (has_article or path.parent.tag in _PAGE_TAGS)
             furniture, header = furniture or path.furniture or path.header and heads_site, header or path.header
         context[path] = furniture, header, article = furniture, header, article or path.article
         is_menu = path.link_length > rules.max_link_share * path.length
@@ -193,46 +216,96 @@ def _candidates(paths: list[_Path], rules: PathRules) -> Iterator[tuple[_Path, b
 
 
 def _fused(path: _Path) -> float:
-    """The geometric mean of the path's text length and punctuation, each in total and per block."""
-    length, punctuation = max(path.length - path.link_length, 1), path.punctuation + 1
-    return (length * punctuation * (length / path.blocks) * (punctuation / path.blocks)) ** 0.25 * math.sqrt(length)
+    """The product of the path's text length and the root of its punctuation per block.
+
+    Text in a repeated container, such as one per comment or teaser, counts for one container only.
+    """
+    containers = islice(path.parent.upwards(), _RECORD_DEPTH)
+    records = max((above.elements for above in containers if above.named or above.tag == "li"), default=1)
+    return max(path.length - path.link_length, 1) * math.sqrt((path.punctuation + 1) / path.blocks) / records
 
 
-def _smoothed(paths: list[_Path], scores: dict[_Path, float], rules: PathRules) -> dict[_Path, float]:
-    """Each path takes the best score lent to an element above it; a loan fades with the levels that it rose.
+def _nearness_to_title(blocks: list[tuple[_Path, str]], title: _Path | None, rules: PathRules) -> dict[_Path, float]:
+    """A weight for each path by where its first block under the title stands; equal ones if there is no title."""
+    weights, between = {}, 0
+    for path, text in dropwhile(lambda block: block[0] is not title, blocks):
+        is_beside_title = title.parent in (path, path.parent) and path.tag not in _HEADINGS
+        weights.setdefault(path, (rules.beside_title if is_beside_title else 1) / (1 + between / rules.title_reach))
+        between += len(text) * (path.tag not in _HEADINGS)
+    return {path: rules.above_title for path, _ in blocks} | weights
 
-    Rising to the parent is free, so a heading or a list beside the paragraphs gets their full score,
-    and so is rising to an enclosing ``article``. Headings draw from one level further away.
+
+def _twins(best: _Path, title: _Path | None) -> list[_Path]:
+    """The paths with the same tags as the best one within the element that it shares with the title.
+
+    They are the further parts of an article that something interrupts. Without a title, only a path
+    of one block has twins: the other paragraphs, if each has a wrapper of its own.
     """
-    lent, lent_to_headings, inside = {}, {}, {paths[0]: False}
-    for path in paths[1:]:
-        inside[path] = inside[path.parent] or path.tag == "article"
+    lineage = list(best.upwards())
+    shared = set(title.upwards()) if title else set(lineage[2:] if best.blocks == 1 else [])
+    levels = next((level for level, path in enumerate(lineage) if path in shared), 0)
+    twins = [lineage[levels]] if lineage[levels].tag not in _PAGE_TAGS else []
+    for step in reversed(lineage[:levels]):
+        twins = [child for twin in twins for child in twin.children.values() if child.tag == step.tag]
+    return twins
+
+
+def _lent_upwards(paths: list[_Path], scores: dict[_Path, float], rules: PathRules) -> tuple[dict, dict]:
+    """The best score lent to each path from below, for text and for headings, which draw from a level further.
+
+    A loan fades with the levels that it rises. Paragraphs rise to their parent for free, so that a
+    list or a quotation beside them gets their full score, and rising to an ``article`` is free too.
+    """
+    to_text, to_headings, in_article = Counter(), Counter(), {None: False}
+    for path in paths:
+        in_article[path] = in_article[path.parent] or path.tag == "article"
+    plain = {path for path in scores if path.tag == "div" and not path.named}
+    siblings = Counter(path.parent for path in plain)
     for path, score in scores.items():
-        above, levels, weight = path, -1, 1.0
-        while above and weight >= rules.threshold:
-            lent_to_headings[above] = max(lent_to_headings.get(above, 0.0), score * weight)
+        is_paragraph = path.tag in _PARAGRAPH_TAGS or path.elements > 1 or path in plain and siblings[path.parent] > 1
+        above, levels, weight = path, -1 if is_paragraph else 0, 1.0
+        while above and weight >= rules.threshold and to_text[above] < score:
+            to_headings[above] = max(to_headings[above], score * weight)
             weight = math.exp(-0.5 * (max(levels, 0) / rules.spread) ** 2)
-            if lent.get(above, 0.0) >= score:
-                break
-            lent[above] = max(lent.get(above, 0.0), score * weight)
-            levels += levels < 0 or not (above.parent and inside[above.parent])
+            to_text[above] = max(to_text[above], score * weight)
+            levels += levels < 0 or not in_article[above.parent]
             above = above.parent
+    return to_text, to_headings
+
+
+def _smoothed(paths: list[_Path], scores: dict[_Path, float], title: _Path | None, rules: PathRules) -> dict:
+    """Each path takes the best score that was lent to it or to one above it.
+
+    Named containers right under the body are separate regions of the page, and take nothing from it.
+    """
+    to_text, to_headings = _lent_upwards(paths, scores, rules)
     for path in paths[1:]:
-        for loans in (lent, lent_to_headings):
-            loans[path] = max(loans.get(path, 0.0), loans.get(path.parent, 0.0))
-    return {path: (lent_to_headings if path.tag in _HEADINGS else lent)[path] for path in scores}
+        if not (path.parent.tag in _PAGE_TAGS and path.named and path.tag not in _PARAGRAPH_TAGS):
+            to_text[path] = max(to_text[path], to_text[path.parent])
+    smoothed = {path: max(to_text[path], to_headings[path.parent] * (path.tag in _HEADINGS)) for path in scores}
+    if title:
+        smoothed[title] = max(smoothed[title], *(to_headings[above] for above in title.upwards()))
+    return smoothed
 
 
 def main_text(page: str, rules: PathRules = PathRules()) -> str:
     """The blocks on the content paths, in page order and joined by blank lines."""
     parsed = _Page(page, rules.max_link_share)
     in_article = dict(_candidates(parsed.paths, rules))
+    blocks = [(path, text) for path, text in parsed.blocks if path in in_article]
+    if not blocks:
+        return ""
     outside = rules.outside_article if any(in_article.values()) else 1.0
     prior = {path: 1.0 if inside else outside for path, inside in in_article.items()}
-    smoothed = _smoothed(parsed.paths, {path: _fused(path) * weight for path, weight in prior.items()}, rules)
-    scores = {path: score * (1.0 if path.tag == "h1" else prior[path]) for path, score in smoothed.items()}
-    cutoff = rules.threshold * max(scores.values(), default=1.0)
-    return "\n\n".join(text for path, text in parsed.blocks if scores.get(path, 0.0) >= cutoff)
+    title = next((path for path, _ in blocks if path.tag == "h1"), None)
+    nearness = _nearness_to_title(blocks, title, rules)
+    fused = {path: _fused(path) * prior[path] * nearness[path] for path in prior}
+    best = max(fused, key=fused.get)
+    fused |= {twin: fused[best] for twin in _twins(best, title) if twin in fused}
+    smoothed = _smoothed(parsed.paths, fused, title, rules)
+    scores = {path: score * (1.0 if path is title else prior[path]) for path, score in smoothed.items()}
+    cutoff = rules.threshold * max(scores.values())
+    return "\n\n".join(text for path, text in blocks if scores[path] >= cutoff)
 
 
 def extract_main_text(pages: DataFrame, rules: PathRules = PathRules()) -> DataFrame:

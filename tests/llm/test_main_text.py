@@ -35,6 +35,20 @@ def test_the_article_comes_whole_and_alone(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><p>{C}</div><div><h1>Title</h1><p>{A}<p>Ok</div><div><h3>More</h3><p>{C}</div>",
+        f'<div class=k><h1>Title</h1><div class=m><p>{A}</div><a href=x>Buy</a><div class=n><p>Ok</div></div><p>{C}',
+        f"<div class=k><div class=m><h1>Title</h1>{A}<br><br>Ok</div><div class=n>{COMMENTS.replace('article', 'div')}",
+        f"<div class=k><h1>Title</h1><div>{A}</div><div>Ok</div></div><div class=n>{C}</div>",
+        f"<div class=k><p>{C}</div><h1>Title</h1><p>{A}<p>Ok</p><div class=n><p>{C}</div>",
+    ],
+)
+def test_the_ratios_decide_where_no_name_tells(page):
+    assert main_text(page) == f"Title\n\n{A}\n\nOk"
+
+
 def test_a_title_above_the_wrapper_of_the_paragraphs_is_kept():
     assert main_text(f"<div class=a><h1>Title</h1><div class=b><p>{A}<p>{B}</div></div>") == f"Title\n\n{A}\n\n{B}"
     page = f"<article><header><h1>Title</h1><p>Share</header><div><div><p>{A}</div></div><p>End</article><p>{C * 9}"
