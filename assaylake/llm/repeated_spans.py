@@ -102,7 +102,9 @@ def remove_repeated_spans(docs: DataFrame, length: RunLength = RunLength()) -> D
     version = F.xxhash64("text").alias("version")
     hashed = map_texts(each(lambda text: list(_hashed_runs(text, length))), "text", _RUNS_TYPE)
     with Scratch(docs.sparkSession) as scratch:
-        runs = scratch.keep(docs.select("doc_id", "text").select("doc_id", version, F.inline(hashed)))
+        # Hashed in a step of its own: beside the generator, a text would be hashed again for each of its runs.
+        versioned = docs.select("doc_id", version, "text")
+        runs = scratch.keep(versioned.select("doc_id", "version", F.inline(hashed)))
         shared = (
             runs.where("NOT again")
             .groupBy("high", "low")
