@@ -31,13 +31,13 @@ _RUNS_TYPE = "array<struct<high: bigint, low: int, start: int, end: int, again:
 class RunLength:
     """When consecutive sentences are long enough for their repetition to be no accident.
 
-    That takes ``sentences`` sentences with ``min_words`` words between them, which spares strings
-    of one-word sentences. Fewer sentences do if they hold ``enough_words``, so that a passage of
-    one or two long sentences is found too.
+    That takes ``sentences`` sentences with ``min_words`` words between them, which spares stock
+    lines of a few curt sentences. Fewer sentences do if they hold ``enough_words``, so that a
+    passage of one or two long sentences is found too.
     """
 
     sentences: int = 3
-    min_words: int = 10
+    min_words: int = 15
     enough_words: int = 20
 
     def shortest_runs(self, word_counts: Sequence[int]) -> list[tuple[int, int]]:

@@ -59,7 +59,7 @@ def test_the_corpus_query_matches_brute_force(spark, corpus_tables):
         sentences = [row["text"][start:end].split() for start, end in zip(bounds, bounds[1:])]
         counts, gone = list(map(len, sentences)), set()
         for start in range(len(sentences)):
-            for end in range(start + 1, min(start + 12, len(sentences)) + 1):
+            for end in range(start + 1, min(start + 17, len(sentences)) + 1):
                 if is_long_enough(counts[start:end]):
                     run = str(sentences[start:end]).lower()
                     gone |= set(range(start, end)) if run in seen else set()
