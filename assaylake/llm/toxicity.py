@@ -14,6 +14,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,22 +69,32 @@ class _Uses(NamedTuple):
     words: np.ndarray
 
 
+def _family_and_words(text: str) -> tuple[int, list[str]]:
+    """The smallest hash of a text's five-word runs, which its near copies mostly share, and its distinct words."""
+    words = _WORD.findall(text.lower())
+    runs = map(" ".join, zip(*(words[skip:] for skip in range(min(5, len(words))))))
+    return min(map(xxhash.xxh3_64_intdigest, runs), default=0) >> 1, list(set(words))
+
+
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_candidates: int = 20_000
 ) -> Lexicon:
     """Learn insults from at most ``max_examples`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; other values are ignored, and a repeated id is toxic
-    if any of its rows is. Spark counts every word and stem of the sample, and the ``max_candidates``
-    that are most frequent among those nearly confined to toxic documents compete to explain them.
-    Without labels the result is the English list.
+    if any of its rows is. Copies count once, since they are no new evidence. Spark counts every word
+    and stem of the sample, and the ``max_candidates`` most frequent of those that stand mostly in
+    toxic documents compete to explain them. Without labels the result is the English list.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    words = map_texts(each(lambda text: list(set(_WORD.findall(text.lower())))), "text", "array<string>")
+    read = map_texts(each(_family_and_words), "text", "struct<family: bigint, words: array<string>>")
     with Scratch(docs.sparkSession) as scratch:
-        examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-        uses = scratch.keep(examples.select("doc_id", "toxic", F.explode_outer(words).alias("word")))
+        sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+        sample = scratch.keep(sample.select("doc_id", "toxic", read.alias("read")).select("doc_id", "toxic", "read.*"))
+        firsts = sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        examples = sample.join(F.broadcast(firsts), "doc_id", "left_semi")
+        uses = examples.select("doc_id", "toxic", F.explode("words").alias("word"))
         stems = f"transform(sequence({_STEM_LENGTHS[0]}, {_STEM_LENGTHS[1]}), n -> left(word, n) || '*')"
         entries = scratch.keep(
             uses.where(F.length("word") >= _STEM_LENGTHS[0])
@@ -106,7 +117,8 @@ def learn_lexicon(
             .groupBy("entry")
             .agg(F.collect_list(F.struct("doc_id", "words")).alias("holders"))
         )
-        return _fit_lexicon(holders.toArrow(), uses.select("doc_id", "toxic").distinct().orderBy("doc_id").toArrow())
+        labelled = examples.select("doc_id", "toxic").distinct().orderBy("doc_id")
+        return _fit_lexicon(holders.toArrow(), labelled.toArrow())
 
 
 def _fit_lexicon(candidates: pa.Table, examples: pa.Table) -> Lexicon:
@@ -122,8 +134,8 @@ def _fit_lexicon(candidates: pa.Table, examples: pa.Table) -> Lexicon:
 def _explaining_entries(uses: Mapping[str, _Uses], toxic: np.ndarray) -> Iterator[str]:
     """The seeds, and then again and again the entry with most support among the toxic documents still unexplained.
 
-    So a harmless word that merely stands in many copies of a toxic text is not learned: the insult
-    in that text has more support, and explains them first.
+    So a harmless word that merely stands in a passage which some toxic texts share is not learned: the
+    insult in them has more support, and explains them first.
     """
     unexplained = toxic.copy()
 
