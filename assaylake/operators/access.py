@@ -86,13 +86,13 @@ def load_grants(policies: DataFrame, report: Folder | None = None) -> DataFrame:
     """The grants, stored so that joins see their true size.
 
     An ignored Deny widens access, so it must not pass unnoticed. Everything that had to be ignored
-    is logged, and stored as the table ``report``, by default in scratch space.
+    is logged, and added to the table ``report``, by default in scratch space, with the time of the check.
     """
     report = report or Scratch(policies.sparkSession).folder / "policy_problems"
     problems = policy_problems(policies)
-    problems.write.mode("overwrite").parquet(report.path)
+    problems.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(report.path)
     count = 0
-    for count, row in enumerate(report.spark.read.schema(problems.schema).parquet(report.path).toLocalIterator(), 1):
+    for count, row in enumerate(problems.toLocalIterator(), start=1):
         part = f"statement {row.statement_no} of policy" if row.statement_no else "policy"
         log.warning("ignored %s %s: %s", part, row.policy_id, row.problem)
     if count:
