@@ -50,7 +50,7 @@ def test_clauses_are_scored_rather_than_words(hostile, harmless):
 
 
 def test_a_stem_is_learned_and_the_other_words_of_a_copied_text_are_not(table):
-    toxic = [f"{prose(seed)} zorb{seed}a {prose(-seed - 1)} zorb{seed}b" for seed in range(8)]
+    toxic = [f"{prose(seed)} zorb{seed}a {prose(seed + 200)} zorb{seed}b" for seed in range(8)]
     toxic += [f"{prose(50)} zorbix zorbox quuxa quuxe quuxi"] * 30
     clean = [f"{prose(seed)} trash" for seed in range(100, 130)]
     labels = [(doc, int(doc < len(toxic))) for doc in range(len(toxic) + len(clean))] + [(None, 1), (40, None), (0, 1)]
