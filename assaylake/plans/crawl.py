@@ -23,7 +23,7 @@ from assaylake.sources.storage import Journal
 # More header names than this mean that chunks lack their header, and that values are taken for names.
 MAX_COLUMNS = 5_000
 
-_RESERVED = (*QUARANTINE.names, *quality.RULE_LISTS, "dq_was_valid", RELEASED_FROM)
+_RESERVED = (*QUARANTINE.names, *quality.RULE_LISTS, "dq_was_valid", "extras", RELEASED_FROM)
 
 
 def crawl_bronze(lake: Lake, line_break: str | None = None, months: Iterable[Month] | None = None) -> DataFrame:
