@@ -6,7 +6,6 @@ due by each moment. A document is placed at the moment when the tokens before it
 """
 
 import math
-from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +64,15 @@ def _tokens_per_weight(sources: DataFrame, budget_share: float) -> float:
     level, full_before = 0.0, -1
     while True:
         is_full = (F.col("weight") > 0) & (F.col("ceiling") <= F.col("weight") * level)
-        totals = sources.agg(
-            F.sum("source_size").alias("size"),
-            F.count_if(is_full).alias("full"),
-            F.sum(F.when(is_full, F.col("ceiling")).otherwise(0.0)).alias("settled"),
-            F.sum(F.when(~is_full, F.col("weight"))).alias("open_weight"),
-        )
-        found = SimpleNamespace(**totals.first().asDict())
-        if found.full == full_before or not found.open_weight:
+        size, full, settled, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, F.col("ceiling")).otherwise(0.0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full == full_before or not open_weight:
             return level
-        level, full_before = max(level, (budget_share * found.size - found.settled) / found.open_weight), found.full
+        level, full_before = max(level, (budget_share * size - settled) / open_weight), full
 
 
 def _moment(share: Column) -> Column:
@@ -130,8 +128,6 @@ def schedule_documents(
 
 def training_order(scheduled: DataFrame) -> DataFrame:
     """One row per use, with ``epoch``, ``taken`` and ``position``, range-sorted by position."""
-    uses = packed(scheduled.withColumn("uses", F.explode("uses")), "uses").withColumn(
-        "row", F.col("row").dropFields("uses")
-    )
-    rows = unpacked(uses, epoch="uses.epoch", taken="uses.taken", position="uses.position")
+    fields = {name: F.col("uses")[name] for name in ("epoch", "taken", "position")}
+    rows = scheduled.withColumn("uses", F.explode("uses")).withColumns(fields).drop("uses")
     return rows.orderBy("position", "source", "doc_id")

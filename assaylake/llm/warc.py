@@ -12,14 +12,18 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm.batches import each, map_bytes, packed, unpacked
+from assaylake.functions.columns import column
+from assaylake.llm.batches import SLICE_BYTES, each, map_bytes, unpacked
 from assaylake.llm.markup import BLOCK_TAGS, attributes, one_line, tokens
 
 MAX_DECODED_BYTES = 1 << 26
@@ -202,7 +206,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
     row_type = ", ".join(f"{name}: string" for name in _DERIVED_COLUMNS)
     derived = F.inline(map_bytes(each(_derive), "record", f"array<struct<{row_type}>>"))
-    others = F.struct(F.lit(None).alias("record"), *(records[f"`{name}`"] for name in records.drop("record").columns))
+    # The source record is left behind, so that it is not copied to each row derived from it.
+    others = F.struct(F.lit(None).alias("record"), *map(column, records.drop("record").columns))
     rows = records.select(others.alias("row"), derived)
     return unpacked(rows, **{name: name for name in _DERIVED_COLUMNS}).drop("record")
 
@@ -214,34 +219,34 @@ def as_records(derived: DataFrame) -> DataFrame:
 
 def write_archive(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write a new folder of WARC files, one per partition. Null records are left out."""
-    whole = packed(records, "record").where("length(record) > 0")
     # The text writer puts back the last line feed.
-    lines = whole.selectExpr("cast(substring(record, 1, length(record) - 1) AS string)")
+    lines = records.where("length(record) > 0").selectExpr("cast(substring(record, 1, length(record) - 1) AS string)")
     lines.write.text(path, compression, lineSep="\n")
 
 
-def _rejoined(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]:
-    """Whole records from the pieces between the marks at which one seems to end and the next to start.
+def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Whole records from a file's pieces between the marks at which one seems to end and the next to start.
 
-    A payload can hold such a mark too. Its pieces are joined until the stated length is reached.
+    A payload can hold such a mark too, so pieces are joined if that gives exactly the stated length.
+    If it does not, the record is cut short, and the pieces behind it are records of their own.
     """
-    path, held, missing = None, [], 0
-    for piece_path, piece in pieces:
-        piece = piece if piece.startswith(_VERSION) else _VERSION + piece
-        if held and (piece_path != path or len(piece) + len(_END) > missing + len(_END)):
-            yield path, _END.join(held)
-            held = []
-        if held:
-            missing -= len(_END) + len(piece)
-        else:
-            record = Message.parse(piece + _END)
-            path, missing = piece_path, (_stated_length(record) or 0) + len(_END) - len(record.body)
-        held.append(piece)
-        if missing <= 0:
-            yield path, _END.join(held) + (b"" if missing else _END)
-            held = []
-    if held:
-        yield path, _END.join(held)
+    waiting = deque()
+
+    def fetch() -> bool:
+        if (piece := next(pieces, None)) is not None:
+            waiting.append(piece if piece.startswith(_VERSION) else _VERSION + piece)
+        return piece is not None
+
+    while waiting or fetch():
+        record, count = Message.parse(waiting[0] + _END), 1
+        missing = (_stated_length(record) or 0) + len(_END) - len(record.body)
+        while missing > 0 and (count < len(waiting) or fetch()):
+            missing -= len(_END) + len(waiting[count])
+            count += 1
+        # Only the last piece of a file still has its closing line breaks.
+        is_whole = missing == 0 or missing == -len(_END) and waiting[count - 1].endswith(_END)
+        parts = [waiting.popleft() for _ in range(count if is_whole else 1)]
+        yield _END.join(parts) + (b"" if missing else _END)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -252,14 +257,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = ((file.as_py(), piece.as_py()) for batch in batches for file, piece in zip(*batch.columns))
-        rows, size = [], 0
-        for row in _rejoined(pieces):
-            rows.append(row)
-            if (size := size + len(row[1])) >= 1 << 23:
-                yield pa.record_batch(list(zip(*rows)), ["file", "record"])
-                rows, size = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), ["file", "record"])
+        for file, of_file in groupby(pieces, itemgetter(0)):
+            records, size = [], 0
+            for record in _rejoined(map(itemgetter(1), of_file)):
+                if size > SLICE_BYTES:
+                    yield pa.record_batch({"file": [file] * len(records), "record": records})
+                    records, size = [], 0
+                records.append(record)
+                size += len(record)
+            yield pa.record_batch({"file": [file] * len(records), "record": records})
 
     pieces = spark.read.text(path, lineSep=(_END + _VERSION).decode())
     return pieces.selectExpr("_metadata.file_path", "cast(value AS binary)").mapInArrow(

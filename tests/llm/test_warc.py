@@ -87,6 +87,13 @@ def test_records_survive_the_round_trip_through_files(spark, table, tmp_path, co
     assert sorted(data for (data,) in rows_of(read, "record")) == sorted(records)
 
 
+@pytest.mark.parametrize("lost_bytes", [50, 5_000])
+def test_a_cut_record_swallows_none_of_those_behind_it(spark, tmp_path, lost_bytes):
+    cut, whole = record(b"x" * 6_000)[:-lost_bytes], [record(b"one"), record(b"two")]
+    (tmp_path / "a.warc").write_bytes(cut + b"\r\n\r\n" + b"".join(whole))
+    assert [row.record for row in warc.read_archive(spark, str(tmp_path / "a.warc")).collect()] == [cut, *whole]
+
+
 def test_a_plain_file_is_split_between_tasks_and_its_derivatives_are_records_too(spark, table, tmp_path):
     records = [record(b"page %d" % number) for number in range(40)]
     (tmp_path / "a.warc").write_bytes(b"".join(records))
