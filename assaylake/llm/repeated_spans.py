@@ -22,6 +22,8 @@ from assaylake.sources.scratch import Scratch, materialize
 
 # A sentence ends at a line break, or at a full stop and its like, and owns the white space behind it.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
+_WORD = re.compile(r"\S+")
+MAX_SENTENCE_WORDS = 30
 # 96 bits keep chance collisions away from the trillions of runs in a large crawl.
 _HASH_FORMAT = "<qi"
 _RUNS_TYPE = "array<struct<high: bigint, low: int, start: int, end: int, again: boolean>>"
@@ -54,10 +56,19 @@ class RunLength:
 
 
 def sentence_bounds(text: str) -> list[int]:
-    """Where each sentence starts, and where the last one ends. Leading white space belongs to none."""
-    first = len(text) - len(text.lstrip())
-    bounds = [first, *(match.end() for match in _SENTENCE_END.finditer(text, first))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    """Where each sentence starts, and where the last one ends. Leading white space belongs to none.
+
+    A run-on sentence counts as several, measured from its end. So a passage that was pasted into
+    the middle of a sentence hides fewer than ``MAX_SENTENCE_WORDS`` of its words there.
+    """
+    bounds = [len(text) - len(text.lstrip())]
+    for end in [*(match.end() for match in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
+        if len(text[bounds[-1] : end].split()) > MAX_SENTENCE_WORDS:
+            starts = [word.start() for word in _WORD.finditer(text, bounds[-1], end)]
+            bounds += reversed(starts[-MAX_SENTENCE_WORDS:0:-MAX_SENTENCE_WORDS])
+        if end > bounds[-1]:
+            bounds.append(end)
+    return bounds
 
 
 def _hashed_runs(text: str, length: RunLength) -> Iterator[tuple]:

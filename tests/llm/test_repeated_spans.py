@@ -43,8 +43,24 @@ def test_repeats_within_a_text_and_long_sentences_go_but_stock_phrases_stay(tabl
     assert texts == {1: PASSAGE, 2: docs[1][1], 3: f"{stock}\n{prose(8, 1)}"}
 
 
+def test_any_passage_of_fifty_words_is_found_when_pasted_into_a_sentence(table):
+    passages = [f"{prose(n, 1, n)} {prose(n + 50, 1, 50 - n)}" for n in range(1, 50)] + [prose(50, 1, 50)]
+    hosts = [(n * 2 + copy, prose(n * 2 + copy + 200, 1, 5 + copy)[:-1]) for n in range(50) for copy in (0, 1)]
+    docs = table([(doc, f"{host} {passages[doc // 2]} and so on") for doc, host in hosts])
+    texts = column(remove_repeated_spans(docs), "text")
+    for doc, host in hosts:
+        left = len(texts[doc].removeprefix(host).removesuffix("and so on").split())
+        assert left <= 30 if doc % 2 else left == 50
+
+
+def test_a_text_without_any_sentence_end_loses_its_own_repeats(table):
+    (text,) = column(remove_repeated_spans(table([(1, "word " * 60_000)])), "text").values()
+    assert text.split() == ["word"] * 30
+
+
 def test_odd_rows(table):
-    rows = [*enumerate(ODD_TEXTS, 10), (1, PASSAGE), (1, PASSAGE), (1, prose(1)), (None, prose(2))]
+    texts = [text for text in ODD_TEXTS if not (text or "").startswith("word")] + [prose(3, 5_000)]
+    rows = [*enumerate(texts, 10), (1, PASSAGE), (1, PASSAGE), (1, prose(1)), (None, prose(2))]
     columns = "doc_id long, text string, cuts string, removed_chars int"
     docs = table([(*row, "mine", -1) for row in [*rows, (None, PASSAGE)]], columns)
     expected = [(*row, "mine", 0) for row in rows] + [(None, "", "mine", len(PASSAGE))]
