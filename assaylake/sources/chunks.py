@@ -72,17 +72,20 @@ class ChunkTable(MonthlyTable):
         earlier = {month: self.any_file(month) for month in self.months()}
         self._overwrite(rows, [], chunk_rows)
         landed = [month for month in self.months() if month not in earlier or not earlier[month].exists()]
-        write_ids = {str(month): _WRITE_ID.search(self.any_file(month).name)[0] for month in landed}
-        self._landings.append((self._landings.last() or {}) | write_ids)
+        header, landings = rows.drop(*FOLDER_COLUMNS).columns, self._landings.last() or {}
+        for month in landed:
+            landings[str(month)] = {"write_id": _WRITE_ID.search(self.any_file(month).name)[0], "header": header}
+        self._landings.append(landings)
         self._refresh()
 
     def uploaded(self, months: Iterable[Month]) -> list[Month]:
         """Those of the months that hold any file which ``land`` did not write."""
-        write_ids = self._landings.last() or {}
+        landings = self._landings.last() or {}
 
         def has_other_files(month: Month) -> bool:
-            folder, write_id = self.folder / month.folder, write_ids.get(str(month))
-            return len(folder.matches("[^_.]*")) > (len(folder.matches(f"part-*{write_id}*")) if write_id else 0)
+            folder, landing = self.folder / month.folder, landings.get(str(month))
+            own_files = len(folder.matches(f"part-*{landing['write_id']}*")) if landing else 0
+            return len(folder.matches("[^_.]*")) > own_files
 
         return [month for month in months if has_other_files(month)]
 
@@ -109,7 +112,7 @@ class ChunkTable(MonthlyTable):
         """
         schema, months = self.schema, self.months()
         uploaded = self.uploaded(months)
-        by_header = self._by_header([month for month in months if month not in uploaded])
+        by_header = self._by_header([month for month in months if month not in uploaded], landed=True)
         if not uploaded and set(by_header) <= {tuple(schema.names[: -len(FOLDER)])}:
             catalog.drop_view(self.spark, self.name)
             super().register()
@@ -145,16 +148,21 @@ class ChunkTable(MonthlyTable):
         """
         wanted = self.months() if months is None else months
         uploaded, parts = self.uploaded(wanted), [empty_frame(self.spark, self.schema)]
-        for multi_line, group in ((True, [month for month in wanted if month not in uploaded]), (False, uploaded)):
-            options = self.format_options | {"basePath": self.folder.path, "multiLine": multi_line}
-            for header, its_months in self._by_header(group).items():
+        for landed, group in ((True, [month for month in wanted if month not in uploaded]), (False, uploaded)):
+            options = self.format_options | {"basePath": self.folder.path, "multiLine": landed}
+            for header, its_months in self._by_header(group, landed).items():
                 scan = self.spark.read.options(**options).schema(self._columns_of(header))
                 parts.append(scan.csv([(self.folder / month.folder).path for month in its_months]))
         return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
-    def _by_header(self, months: list[Month]) -> dict[tuple[str, ...], list[Month]]:
+    def _by_header(self, months: list[Month], landed: bool) -> dict[tuple[str, ...], list[Month]]:
+        """The header of a landed month is on record. That of an uploaded one is read from one of its chunks."""
         chunks = {month: chunk for month in months if (chunk := self.any_file(month))}
-        headers = run_together(self.spark, *(partial(self._header, chunk) for chunk in chunks.values()))
+        if landed:
+            landings = self._landings.last()
+            headers = [tuple(landings[str(month)]["header"]) for month in chunks]
+        else:
+            headers = run_together(self.spark, *(partial(self._header, chunk) for chunk in chunks.values()))
         by_header = defaultdict(list)
         for month, header in zip(chunks, headers):
             by_header[header].append(month)
