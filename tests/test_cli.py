@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from assaylake import cli
 from assaylake.operators.quality import Run
 from assaylake.plans import end_to_end, gold_loads
+from assaylake.schemas import QUALITY_RULES
+from assaylake.sources.frames import small_frame
 from tests.support import OCTOBER, at, event, events, rows_of
 
 
@@ -102,6 +104,15 @@ def test_the_final_verification_notices_a_quarantined_row_under_a_new_key(spark,
     end_to_end.run_lake(lake, Run("rerun"), source=events(spark, event(category_code="redelivered")))
 
 
+def test_a_rule_set_is_adopted_from_the_command_line(spark, lake, run, source, tmp_path):
+    run("check", "--source", source)
+    rules = small_frame(spark, [(1, "loose", "user", "complete", "user_id", None, None)], QUALITY_RULES)
+    rules.write.parquet(str(tmp_path / "rules"))
+    moved = run("adopt", "--rule-table", str(tmp_path / "rules"), "--rule-set", "loose")
+    assert rows_of(moved, "month", "released") == [("09", 0), ("10", 1)]
+    assert rows_of(lake.silver.read().groupBy("channel").count()) == [("app", 4)]
+
+
 def test_snapshots_by_name_and_masked_events(spark, lake, run, source, tmp_path):
     run("run", "--source", source)
     statement = f"SELECT month FROM {lake.gold.name}_at_1"
