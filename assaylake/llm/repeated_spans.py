@@ -9,10 +9,12 @@ import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from assaylake.sources.scratch import Scratch, materialize
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
 _WORD = re.compile(r"\S+")
 MAX_SENTENCE_WORDS = 30
+BREAK_WINDOW = 14
+_NO_BREAK = 0xFFFFFFFF
 # 96 bits keep chance collisions away from the trillions of runs in a large crawl.
 _HASH_FORMAT = "<qi"
 _RUNS_TYPE = "array<struct<high: bigint, low: int, start: int, end: int, again: boolean>>"
@@ -55,17 +59,32 @@ class RunLength:
         return sorted(runs)
 
 
+def _run_on_breaks(words: Sequence[str]) -> list[int]:
+    """The words before which a run-on sentence is broken, by winnowing (Schleimer et al., 2003).
+
+    Every ``BREAK_WINDOW`` neighbouring pairs of words break inside the pair with the least hash. A word
+    that is merely said again offers no such place, so a long stretch of it is measured from its end.
+    """
+    hashes = (_NO_BREAK if a == b else xxhash.xxh32_intdigest(f"{a} {b}") for a, b in pairwise(words))
+    ranks = np.fromiter(hashes, np.uint32)
+    windows = sliding_window_view(ranks, BREAK_WINDOW)
+    least = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    edges = [0, *(least[ranks[least] < _NO_BREAK] + 1).tolist(), len(words)]
+    return [at for start, end in pairwise(edges) for at in reversed(range(end, start, -MAX_SENTENCE_WORDS))][:-1]
+
+
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and where the last one ends. Leading white space belongs to none.
 
-    A run-on sentence counts as several, measured from its end. So a passage that was pasted into
-    the middle of a sentence hides fewer than ``MAX_SENTENCE_WORDS`` of its words there.
+    A sentence of over ``MAX_SENTENCE_WORDS`` counts as several, and its own words decide where. So a
+    passage without punctuation breaks alike whatever it was pasted into, but for at most
+    ``BREAK_WINDOW`` words at either end.
     """
     bounds = [len(text) - len(text.lstrip())]
     for end in [*(match.end() for match in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
-        if len(text[bounds[-1] : end].split()) > MAX_SENTENCE_WORDS:
+        if len((sentence := text[bounds[-1] : end]).split()) > MAX_SENTENCE_WORDS:
             starts = [word.start() for word in _WORD.finditer(text, bounds[-1], end)]
-            bounds += reversed(starts[-MAX_SENTENCE_WORDS:0:-MAX_SENTENCE_WORDS])
+            bounds += [starts[at] for at in _run_on_breaks(sentence.lower().split())]
         if end > bounds[-1]:
             bounds.append(end)
     return bounds

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assaylake.llm import queries
-from assaylake.llm.repeated_spans import RunLength, remove_repeated_spans, sentence_bounds
+from assaylake.llm.repeated_spans import BREAK_WINDOW, RunLength, remove_repeated_spans, sentence_bounds
 from tests.llm.texts import ODD_TEXTS, column, prose, stored
 from tests.support import assert_rows
 
@@ -53,6 +53,19 @@ def test_any_passage_of_fifty_words_is_found_when_pasted_into_a_sentence(table):
         assert left <= 30 if doc % 2 else left == 50
 
 
+def test_a_passage_without_punctuation_is_found_between_any_other_words(table):
+    def run_on(seed: int, words: int) -> str:
+        return prose(seed, 1, words)[:-1]
+
+    hosts = {doc: (run_on(doc + 200, 1 + doc % 37), run_on(doc + 400, 1 + doc % 41)) for doc in range(120)}
+    docs = {doc: f"{before} {run_on(doc // 2, 50)} {after}" for doc, (before, after) in hosts.items()}
+    texts = column(remove_repeated_spans(table(list(docs.items()))), "text")
+    for doc, (before, after) in hosts.items():
+        assert texts[doc].startswith(before) and texts[doc].endswith(after)
+        left = len(texts[doc].split()) - len(f"{before} {after}".split())
+        assert left <= 2 * BREAK_WINDOW if doc % 2 else left == 50
+
+
 def test_a_text_without_any_sentence_end_loses_its_own_repeats(table):
     (text,) = column(remove_repeated_spans(table([(1, "word " * 60_000)])), "text").values()
     assert text.split() == ["word"] * 30
