@@ -110,18 +110,19 @@ def index_items(items: DataFrame) -> DataFrame:
 
 
 class _Shard:
-    """Some indexed items, searched and verified inside a task."""
+    """Some indexed items of similar length, searched and verified inside a task.
 
-    def __init__(self, items: pa.Table, longest_item: int, rules: LeakRules):
-        self._items, self._rules = items.drop_columns("postings"), rules
+    Passages are two strides long, so that one of them holds any copy of an item whole.
+    """
+
+    def __init__(self, items: pa.Table, stride: int, rules: LeakRules):
+        self._items, self._stride, self._rules = items.drop_columns("postings"), stride, rules
         postings = items["postings"].combine_chunks()
         terms, weights = (values.to_numpy() for values in postings.flatten().flatten())
         self._index = InvertedIndex(terms.view(np.uint64), pc.list_parent_indices(postings).to_numpy(), weights)
-        # Passages are two strides long, so that one of them holds any copy of an item whole.
-        self._stride = max(_MIN_STRIDE, longest_item)
 
-    def leaks(self, text: str) -> list[tuple]:
-        words, best = word_hashes(text), {}
+    def leaks(self, words: np.ndarray) -> list[tuple]:
+        best = {}
         for start, numbers in self._promising_passages(words):
             passage = words[start : start + 2 * self._stride + TERM_WORDS - 1]
             for item, score in self._index.search(numbers, self._rules.min_score):
@@ -148,13 +149,20 @@ class _Shard:
         return (question, answer) if enough and max(question, answer or 0.0) >= self._rules.min_overlap else None
 
 
-def _searcher(items: Broadcast, longest_item: int, rules: LeakRules) -> Callable[[list[str]], list]:
-    shard = None
+def _by_length(items: pa.Table, rules: LeakRules) -> list[_Shard]:
+    """Strides double with the items' length, so a long item does not widen the passages for a short one."""
+    lengths = pc.list_value_length(items["words"]).to_numpy().clip(min=_MIN_STRIDE)
+    strides = 1 << np.ceil(np.log2(lengths)).astype(np.int64)
+    return [_Shard(items.filter(strides == stride), int(stride), rules) for stride in np.unique(strides)]
+
+
+def _searcher(items: Broadcast, rules: LeakRules) -> Callable[[list[str]], list]:
+    shards = None
 
     def search(texts: list[str]) -> list:
-        nonlocal shard
-        shard = shard or _Shard(items.value, longest_item, rules)
-        return [shard.leaks(text) for text in texts]
+        nonlocal shards
+        shards = shards or _by_length(items.value, rules)
+        return [[leak for shard in shards for leak in shard.leaks(words)] for words in map(word_hashes, texts)]
 
     return search
 
@@ -170,7 +178,7 @@ def find_leaks(
     the corpus, and their number does not change the result.
     """
     spark, index = docs.sparkSession, index_items(items)
-    total_words, longest_item = index.selectExpr("coalesce(sum(size(words)), 0)", "max(size(words))").first()
+    (total_words,) = index.selectExpr("coalesce(sum(size(words)), 0)").first()
     leaks_type = f"array<struct<{_LEAK.format(items.schema['item_id'].dataType.simpleString())}>>"
     rows, shards = packed(docs, F.array().cast(leaks_type).alias("leaks")), math.ceil(total_words / shard_words)
     for number in range(shards):
@@ -178,7 +186,7 @@ def find_leaks(
         if not len(part):
             continue
         sent = spark.sparkContext.broadcast(part)
-        found = map_texts(_searcher(sent, longest_item, rules), "row.text", leaks_type)
+        found = map_texts(_searcher(sent, rules), "row.text", leaks_type)
         rows = rows.withColumn("leaks", F.concat("leaks", found))
         if number < shards - 1:
             rows = materialize(rows)

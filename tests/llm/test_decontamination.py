@@ -84,3 +84,12 @@ def test_the_corpus_query_finds_every_copy_and_nothing_without_a_shared_passage(
         assert {item for item, text in items.items() if text in row["text"]} <= found
         for words in (items[item].split() for item in found):
             assert any(" ".join(words[at : at + 5]) in " ".join(row["text"].split()) for at in range(len(words) - 4))
+
+
+def test_a_long_item_does_not_make_scattered_phrases_of_a_short_one_a_leak(table):
+    short, long = prose(900, 1, 20), prose(901, 200, 10)
+    phrases = [" ".join(short.split()[start : start + 5]) for start in range(0, 20, 5)]
+    scattered = " ".join(f"{phrase} {prose(seed, 20, 10)}" for seed, phrase in enumerate(phrases, 910))
+    docs = table([(1, scattered), (2, f"{prose(920, 30)} {long} {short}")])
+    found = decontamination.find_leaks(docs, table([(7, short), (8, long)], "item_id bigint, text string"))
+    assert column(found.selectExpr("doc_id", "leaks.item_id"), "item_id") == {1: [], 2: [7, 8]}
