@@ -25,6 +25,7 @@ REPORT_DISCOUNT = 4
 
 # How many words a negation, an intention and a target reach forward, and how far a target may trail.
 NEGATION_REACH, INTENT_REACH, TARGET_REACH, TARGET_LAG = 3, 3, 5, 2
+_UNAIMED = (0, 0, 0.0)
 
 Arc = tuple[Hashable, Hashable, float]
 
@@ -95,22 +96,27 @@ def _reported_speech(mode: str, symbol: Hashable) -> Arc:
 def _threat(reach: int, symbol: Hashable) -> Arc:
     """A violent verb is a threat only behind an intention, as in "I will kill"."""
     if symbol == VIOLENCE and reach:
-        return reach, THREAT, THREAT_WEIGHT
+        return reach, THREAT, 0.0
     return INTENT_REACH if symbol == INTENT else 0 if symbol in (PAUSE, END) else max(reach - 1, 0), symbol, 0.0
 
 
-def _target(state: tuple[int, int] | None, symbol: Hashable) -> Arc:
-    """An insult or a threat weighs more, once per clause, if a person is named just before or after it."""
+def _target(state: tuple[int, int, float] | None, symbol: Hashable) -> Arc:
+    """A clause weighs more, once, if a person is named just before or after an insult or a threat.
+
+    A threat weighs nothing without one, however often a manual says that it will kill a process.
+    """
     if symbol == END:
-        return (0, 0), symbol, 0.0
+        return _UNAIMED, symbol, 0.0
+    threat = THREAT_WEIGHT if symbol == THREAT else 0.0
     if state is None:
-        return None, symbol, 0.0
-    named, attacked = state
+        return None, symbol, threat
+    named, attacked, waiting = state
     is_attack = symbol in INSULTS or symbol == THREAT
+    waiting = max(threat, waiting if attacked else 0.0)
     if is_attack and named or symbol == TARGET and attacked:
-        return None, symbol, TARGET_WEIGHT
+        return None, symbol, TARGET_WEIGHT + waiting
     named = TARGET_REACH if symbol == TARGET else max(named - 1, 0)
-    return (named, TARGET_LAG if is_attack else max(attacked - 1, 0)), symbol, 0.0
+    return (named, TARGET_LAG if is_attack else max(attacked - 1, 0), waiting), symbol, 0.0
 
 
 def _insult(state: None, symbol: Hashable) -> Arc:
@@ -119,7 +125,7 @@ def _insult(state: None, symbol: Hashable) -> Arc:
 
 def cascade() -> list[Transducer]:
     """The five transducers, in the order in which a clause passes them."""
-    rules = [(0, _negation), ("own", _reported_speech), (0, _threat), ((0, 0), _target), (None, _insult)]
+    rules = [(0, _negation), ("own", _reported_speech), (0, _threat), (_UNAIMED, _target), (None, _insult)]
     return [Transducer.explore(start, rule) for start, rule in rules]
 
 

@@ -39,6 +39,7 @@ def test_the_composition_does_what_its_parts_do_in_turn(symbols):
         ("You are an idiot.", "You are not an idiot."),
         ("You’re trash!", "Take out the trash. You know where it goes."),
         ("I will kill you.", "We will kill the process."),
+        ("We will destroy them. " * 5, "We will kill the process. Ich will die Datei. " * 20),
         ("I am going to hurt him", "I would never hurt him"),
         ("No, not now, you MORONS", 'She said "Go. You are a moron" and left.'),
         ("He said so, but you are a stupid clown", "He said you are a stupid clown"),
