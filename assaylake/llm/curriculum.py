@@ -28,6 +28,18 @@ def source_sizes(docs: DataFrame) -> DataFrame:
     return docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
 
 
+def numbered_sources(docs: DataFrame) -> DataFrame:
+    """Each ``source`` with its ``number`` from 0, by code point and null last.
+
+    Sources can be as many as web hosts, so they are numbered within ranges that only share their counts.
+    """
+    by_name = F.asc_nulls_last("source")
+    in_ranges = docs.select("source").distinct().repartitionByRange(by_name)
+    in_ranges = materialize(in_ranges.select("source", F.spark_partition_id().alias("part"), F.lit(1).alias("one")))
+    numbered = running_total(in_ranges, ["one"], [by_name], F.col("part"), "one")
+    return numbered.select("source", F.col("total_before").alias("number"))
+
+
 def _size() -> Column:
     return F.expr("greatest(cast(size AS bigint), 0L)")
 

@@ -1,6 +1,6 @@
 """Ready-made corpus queries: each takes a session and a folder of input tables, and covers a whole table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm import (
@@ -50,8 +50,8 @@ def toxicity_lexicon(docs: DataFrame, tables: str) -> toxicity.Lexicon:
 
 def scheduled_mix(sized: DataFrame) -> DataFrame:
     """Schedule documents with the sources, by code point and null last, taking turns at the three schedules."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULES)
-    schedules = sized.select("source").distinct().withColumn("weights", F.lit(SCHEDULES)[turn])
+    turn = (F.col("number") % len(SCHEDULES)).cast("int")
+    schedules = curriculum.numbered_sources(sized).withColumn("weights", F.lit(SCHEDULES)[turn])
     return curriculum.schedule_documents(sized, schedules, BUDGET_SHARE, MAX_EPOCHS)
 
 

@@ -32,6 +32,14 @@ def test_the_corpus_query_matches_its_sql_meets_the_targets_and_repeats(spark, c
         assert column(queries.curriculum_mix(spark, corpus_tables), "taken") == {row[0]: row[4] for row in rows}
 
 
+def test_many_sources_are_numbered_by_code_point_in_several_ranges(spark, table):
+    names = sorted([f"host{number}" for number in range(500)] + ["", "Z", "é", "\uffff", "😀"]) + [None]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = curriculum.numbered_sources(table([(name,) for name in names[::-1] * 2], "source string"))
+        assert "SinglePartition" not in physical_plan(numbered) and len(numbered.inputFiles()) > 1
+        assert_rows(numbered, [(name, number) for number, name in enumerate(names)])
+
+
 def test_the_excess_is_shared_again_until_no_source_is_above_its_ceiling(table):
     docs = table([(1, "a", 10), (2, "b", 100), (3, None, 890), (4, "unlisted", 0)], SIZED)
     schedules = table([("a", [5.0]), ("b", [0.1, 0.1]), (None, [1.0, None, 1.0])], SCHEDULES)
