@@ -7,6 +7,7 @@ From each response come a ``metadata`` record with JSON about it and, if it is t
 
 import base64
 import codecs
+import gzip
 import hashlib
 import json
 import re
@@ -19,18 +20,24 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.concurrency import for_each
 from assaylake.functions.columns import column
 from assaylake.llm.batches import SLICE_BYTES, each, map_bytes, unpacked
 from assaylake.llm.markup import BLOCK_TAGS, attributes, one_line, tokens
+from assaylake.sources.storage import Folder
 
 MAX_DECODED_BYTES = 1 << 26
 _END = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]{1,40})""", re.IGNORECASE)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+# Browsers read these charsets as Windows-1252, and pages that declare them rely on it.
+_READ_AS_WINDOWS = ("ascii", "iso8859-1")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[^\n]*\n")
 _BLOCK_EDGES = BLOCK_TAGS | {f"/{tag}" for tag in BLOCK_TAGS} | {"br"}
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "!script": "src", "!iframe": "src"}
@@ -92,23 +99,45 @@ def _without_chunking(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or match else body
 
 
+def _decompressed(payload: bytes, coding: str) -> bytes:
+    if coding in ("", "identity"):
+        return payload
+    try:
+        if coding == "zstd":
+            if zstandard.frame_content_size(payload) <= MAX_DECODED_BYTES:
+                return zstandard.decompress(payload, MAX_DECODED_BYTES)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            # Many servers send deflate without its zlib header, whose two bytes are a multiple of 31.
+            is_bare = coding == "deflate" and int.from_bytes(payload[:2]) % 31 and payload[:2] != b"\x1f\x8b"
+            unpacker = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+            payload = unpacker.decompress(payload, MAX_DECODED_BYTES)
+            if unpacker.eof:
+                return payload
+        else:
+            raise ValueError(f"unknown content encoding {coding}")
+    except (zlib.error, zstandard.ZstdError) as error:
+        raise ValueError("damaged compression") from error
+    raise ValueError("compressed payload is cut or too large")
+
+
+def _charset(payload: bytes, content_type: str) -> str:
+    """That of a byte-order mark, else of the HTTP header, else of the page's start, else UTF-8."""
+    for mark, charset in _BYTE_ORDER_MARKS.items():
+        if payload.startswith(mark):
+            return charset
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
+    charset = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    return "cp1252" if charset in _READ_AS_WINDOWS else charset
+
+
 def _text_of(payload: bytes, fields: dict[str, str]) -> str:
     """The payload as text. Raises ValueError if it cannot be unpacked within the bound on its size."""
     if "chunked" in fields.get("transfer-encoding", "").lower():
         payload = _without_chunking(payload)
-    if (coding := fields.get("content-encoding", "").lower()) in ("gzip", "x-gzip", "deflate"):
-        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        try:
-            payload = unpacker.decompress(payload, MAX_DECODED_BYTES)
-        except zlib.error as error:
-            raise ValueError("damaged compression") from error
-        if not unpacker.eof:
-            raise ValueError("compressed payload is cut or too large")
-    elif coding not in ("", "identity"):
-        raise ValueError(f"unknown content encoding {coding}")
-    declared = _CHARSET.search(fields.get("content-type", "").encode()) or _CHARSET.search(payload, 0, 1024)
-    charset = declared[1].decode() if declared and not payload.startswith(codecs.BOM_UTF8) else "utf-8-sig"
+    for coding in reversed(fields.get("content-encoding", "").lower().split(",")):
+        payload = _decompressed(payload, coding.strip())
     try:
+        charset = _charset(payload, fields.get("content-type", ""))
         return payload.decode(charset, "replace").encode(errors="replace").decode()
     except (LookupError, UnicodeError):
         return payload.decode(errors="replace")
@@ -217,11 +246,28 @@ def as_records(derived: DataFrame) -> DataFrame:
     return derived.select(F.concat("header", "block", F.lit(_END.decode())).cast("binary").alias("record"))
 
 
+def _gzip_member(record: bytes) -> bytes:
+    """A member ends in the top byte of its length, which is zero below 16 MiB. An empty one follows a longer."""
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
+
+
 def write_archive(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a new folder of WARC files, one per partition. Null records are left out."""
-    # The text writer puts back the last line feed.
-    lines = records.where("length(record) > 0").selectExpr("cast(substring(record, 1, length(record) - 1) AS string)")
-    lines.write.text(path, compression, lineSep="\n")
+    """Write a new folder of ``.warc.gz`` files, or with "none" of ``.warc`` files, one per partition.
+
+    Each record is a gzip member of its own, so that an index can point at it. Null records are left out.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"an archive's compression is gzip or none, not {compression!r}")
+    stored, last_byte, suffix = records.where("length(record) > 0"), "\n", ".warc"
+    if compression == "gzip":
+        stored = stored.select(map_bytes(each(_gzip_member), "record", "binary").alias("record"))
+        last_byte, suffix = "\0", ".warc.gz"
+    # The text writer commits safely on any file system, and puts the last byte back as its line break.
+    lines = stored.selectExpr("cast(substring(record, 1, length(record) - 1) AS string)")
+    lines.write.text(path, "none", lineSep=last_byte)
+    folder = Folder(records.sparkSession, path)
+    for_each(lambda name: folder.move(name, folder, name.removesuffix(".txt") + suffix), list(folder.names()))
 
 
 def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:

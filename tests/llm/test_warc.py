@@ -2,8 +2,10 @@
 
 import gzip
 import json
+import zlib
 
 import pytest
+import zstandard
 
 from assaylake.llm import warc
 from tests.support import rows_of, settings
@@ -55,11 +57,28 @@ def test_chunked_and_compressed_payloads_are_unpacked(table):
     assert derived(table, record(chunked, *fields, stated=packed))[0]["block"] == "plain <b>text"
 
 
+def test_the_codings_and_charsets_that_browsers_read(table):
+    text = "“Café” for 5 €"
+    responses = [
+        record(zstandard.compress(text.encode()), "Content-Encoding: zstd"),
+        record(zlib.compress(text.encode()), "Content-Encoding: deflate"),
+        record(zlib.compress(text.encode(), wbits=-15), "Content-Encoding: deflate"),
+        record(gzip.compress(zlib.compress(text.encode())), "Content-Encoding: deflate, gzip"),
+        record(text.encode("cp1252"), "Content-Type: text/html; charset=ISO-8859-1"),
+        record(text.encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
+        record(text.encode("utf-8-sig"), "Content-Type: text/html; charset=latin1"),
+    ]
+    texts = [row["block"] for row in derived(table, *responses) if row["warc_type"] == "conversion"]
+    assert texts == [text] * len(responses)
+
+
 def test_damage_is_named_and_yields_no_text(table):
     cases = [
         (record(b"abc", stated=b"other"), "wrong payload digest"),
         (record(b"abcdefghij")[:-9], "wrong length"),
         (record(b"abc", "Content-Encoding: gzip"), "damaged compression"),
+        (record(zstandard.compress(b"abc" * 99)[:-3], "Content-Encoding: zstd"), "damaged compression"),
+        (record(b"abc", "Content-Encoding: br"), "unknown content encoding br"),
         (record(b"\xff\xd8", "Content-Type: image/jpeg"), None),
         (None, "not a record"),
         (b"\xff junk", "not a record"),
@@ -87,6 +106,21 @@ def test_records_survive_the_round_trip_through_files(spark, table, tmp_path, co
     assert sorted(data for (data,) in rows_of(read, "record")) == sorted(records)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, table, tmp_path):
+    records = [record(b"first"), record(b"x" * (1 << 24)), record(b"last")]
+    rows = table([(data,) for data in records], "record binary").coalesce(1)
+    warc.write_archive(rows, str(tmp_path / "out"))
+    (rest,), members = (path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz")), []
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(unpacker.decompress(rest))
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == records
+    assert [row.record for row in warc.read_archive(spark, str(tmp_path / "out")).collect()] == records
+    warc.write_archive(rows.limit(0), str(tmp_path / "none"))
+    assert warc.read_archive(spark, str(tmp_path / "none")).isEmpty()
+
+
 @pytest.mark.parametrize("lost_bytes", [50, 5_000])
 def test_a_cut_record_swallows_none_of_those_behind_it(spark, tmp_path, lost_bytes):
     cut, whole = record(b"x" * 6_000)[:-lost_bytes], [record(b"one"), record(b"two")]
