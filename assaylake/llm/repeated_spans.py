@@ -5,11 +5,9 @@ every later occurrence are cut. Only hashes and offsets meet by content; the tex
 """
 
 import re
-import struct
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.batches import each, map_texts, packed, unpacked
+from assaylake.llm.batches import map_texts, packed, unpacked
 from assaylake.operators.hot_keys import look_up
 from assaylake.sources.scratch import Scratch, materialize
 
@@ -28,8 +26,8 @@ _WORD = re.compile(r"\S+")
 MAX_SENTENCE_WORDS = 30
 BREAK_WINDOW = 14
 _NO_BREAK = 0xFFFFFFFF
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # 96 bits keep chance collisions away from the trillions of runs in a large crawl.
-_HASH_FORMAT = "<qi"
 _RUNS_TYPE = "array<struct<high: bigint, low: int, start: int, end: int, again: boolean>>"
 
 
@@ -46,17 +44,16 @@ class RunLength:
     min_words: int = 15
     enough_words: int = 20
 
-    def shortest_runs(self, word_counts: Sequence[int]) -> list[tuple[int, int]]:
-        """The shortest such runs that start or end at each sentence. They cover every longer run."""
-        before, last, runs = [0, *accumulate(word_counts)], len(word_counts), set()
-        for at, words in enumerate(before):
-            several = max(at + self.sentences, bisect_left(before, words + self.min_words))
-            if (end := min(several, bisect_left(before, words + self.enough_words))) <= last:
-                runs.add((at, end))
-            several = min(at - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            if (start := max(several, bisect_right(before, words - self.enough_words) - 1)) >= 0:
-                runs.add((start, at))
-        return sorted(runs)
+    def shortest_runs(self, word_counts: Sequence[int]) -> np.ndarray:
+        """Start and end of the shortest such runs that start or end at each sentence. They cover every longer run."""
+        before = np.concatenate([[0], np.cumsum(word_counts, dtype=np.int64)])
+        at, limits = np.arange(len(before)), np.array([[self.min_words], [self.enough_words]])
+        several, enough = before.searchsorted(before + limits)
+        ends = np.minimum(np.maximum(at + self.sentences, several), enough)
+        several, enough = before.searchsorted(before - limits, "right") - 1
+        starts = np.maximum(np.minimum(at - self.sentences, several), enough)
+        runs = np.concatenate([(at * len(at) + ends)[ends < len(at)], (starts * len(at) + at)[starts >= 0]])
+        return np.stack(np.divmod(np.unique(runs), len(at)), axis=1)
 
 
 def _run_on_breaks(words: Sequence[str]) -> list[int]:
@@ -90,14 +87,28 @@ def sentence_bounds(text: str) -> list[int]:
     return bounds
 
 
-def _hashed_runs(text: str, length: RunLength) -> Iterator[tuple]:
-    bounds = sentence_bounds(text)
-    words = [text[start:end].lower().split() for start, end in zip(bounds, bounds[1:])]
-    sentences, seen = [" ".join(sentence) for sentence in words], set()
-    for first, last in length.shortest_runs([len(sentence) for sentence in words]):
-        digest = xxhash.xxh3_128_digest("\n".join(sentences[first:last]))
-        yield *struct.unpack_from(_HASH_FORMAT, digest), bounds[first], bounds[last], digest in seen
-        seen.add(digest)
+def _hashed_runs(texts: Sequence[str], length: RunLength) -> pa.ListArray:
+    """Each text's runs, and whether it has held each before. The sentences of all texts are laid end to end."""
+    bounds = list(map(sentence_bounds, texts))
+    sentences = [" ".join(text[a:b].lower().split()) for text, own in zip(texts, bounds) for a, b in pairwise(own)]
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sentences)), "<u8").reshape(-1, 2)
+    owners = np.repeat(np.arange(len(texts)), [len(own) - 1 for own in bounds])
+    runs = length.shortest_runs([sentence.count(" ") + 1 for sentence in sentences])
+    first, last = runs[owners[runs[:, 0]] == owners[runs[:, 1] - 1]].T
+
+    hashes = digests[first]
+    for step in range(1, (last - first).max(initial=0)):
+        longer = np.flatnonzero(first + step < last)
+        hashes[longer] = hashes[longer] * _MIXER + digests[first[longer] + step]
+    high, low, owner = hashes[:, 0].astype(np.int64), (hashes[:, 1] >> 32).astype(np.int32), owners[first]
+    order, again = np.lexsort((low, high, owner)), np.zeros(len(first), bool)
+    again[order[1:]] = np.all([np.diff(values[order]) == 0 for values in (low, high, owner)], axis=0)
+
+    # Each earlier text has one bound more than it has sentences.
+    offsets = np.fromiter(chain.from_iterable(bounds), np.int32)
+    fields = {"high": high, "low": low, "start": offsets[first + owner], "end": offsets[last + owner], "again": again}
+    found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(owner.searchsorted(np.arange(len(texts) + 1)).astype(np.int32), found)
 
 
 def _without(text: str, cuts: list[dict]) -> str:
@@ -130,7 +141,7 @@ def remove_repeated_spans(docs: DataFrame, length: RunLength = RunLength()) -> D
     included, is returned unchanged; one that is all repeats becomes empty.
     """
     version = F.xxhash64("text").alias("version")
-    hashed = map_texts(each(lambda text: list(_hashed_runs(text, length))), "text", _RUNS_TYPE)
+    hashed = map_texts(lambda texts: _hashed_runs(texts, length), "text", _RUNS_TYPE)
     with Scratch(docs.sparkSession) as scratch:
         # Hashed in a step of its own: beside the generator, a text would be hashed again for each of its runs.
         versioned = docs.select("doc_id", version, "text")
