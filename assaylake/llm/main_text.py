@@ -9,9 +9,9 @@ the content. Deciding per path is what keeps an article's shortest lines.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
-from itertools import dropwhile, islice
+from itertools import dropwhile, islice, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -19,16 +19,26 @@ from assaylake.llm.batches import each, map_texts
 from assaylake.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, one_line, tokens
 
 # Elements, ARIA roles and words in class names or ids by which a page declares something not to be its article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
+)
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu modal nav navbar navigation"
+_FURNITURE_WORDS = (
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " comments consent cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu modal nav navigation"
     " newsletter notice notices pager pagination popup promo recommended related replies reply share sharing side"
     " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Such a word is often run together with a place or a kind of box, as in "leftsidebar" and "commentlist".
+_FURNITURE_NAME = re.compile(
+    rf"(?:bottom|left|main|page|reader|right|site|sub|top|user)?(?:{'|'.join(_FURNITURE_WORDS)})"
+    r"(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
+)
+_COMMENTS_HEADING = re.compile(
+    r"(?:[0-9]+|readers?'?|user) (?:comments?|replies|responses?)|comments \([0-9]+\)|leave a (?:comment|reply)"
+)
 # A class such as "has-sidebar" or "tag-cookies" describes the page rather than the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _WRAPPER_TAGS = frozenset("article div form main".split())
@@ -103,10 +113,11 @@ def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool]:
     names = [_NAME_WORD.findall(name) for name in written_names.split()]
     words = {word.lower() for name in names if _DESCRIBING_WORDS.isdisjoint(name) for word in name}
     words, role = set() if tag in _PAGE_TAGS else words, given.get("role")
+    labels = [*words, given.get("itemprop", "").lower(), given.get("aria-label", "").lower()]
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return (
         " ".join([tag, *sorted(words)]),
-        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_WORDS),
+        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(_FURNITURE_NAME.fullmatch, labels)),
         tag == "header" or "header" in words,
         tag in ("article", "main") or role == "main" or given.get("itemprop") == "articleBody",
         bool(hidden),
@@ -183,7 +194,10 @@ class _Page:
     def _end_block(self) -> None:
         if self._pieces and (text := one_line("".join(self._pieces))):
             path = self._open[-1][1]
-            if self._link_length > self._max_link_share * len(text) and path.tag != "p" and path.tag not in _HEADINGS:
+            if self.blocks and _announces_comments(path, text, self.blocks[-1][0]):
+                self._hide_rest_of(path.parent)
+                path = self._extended(path, path.tag, None, "comments", True)
+            elif self._link_length > self._max_link_share * len(text) and path.tag != "p" and path.tag not in _HEADINGS:
                 path = self._extended(path, "a", None, "a")
             self.blocks.append((path, text))
             path.blocks += 1
@@ -192,24 +206,86 @@ class _Page:
             path.punctuation += len(_PUNCTUATION.findall(text))
         self._pieces, self._link_length = [], 0
 
+    def _hide_rest_of(self, container: _Path) -> None:
+        for depth in reversed(range(len(self._open))):
+            tag, path, _, in_link = self._open[depth]
+            self._open[depth] = tag, path, True, in_link
+            if path is container and tag == path.tag:
+                return
+
+
+def _announces_comments(path: _Path, text: str, previous: _Path) -> bool:
+    """A heading such as "3 comments" does, but not right under a title.
+
+    The bare word may head a chapter, so it counts only where it opens its container.
+    """
+    if path.tag not in _HEADINGS or path.tag == "h1" or previous.tag in _HEADINGS:
+        return False
+    return bool(_COMMENTS_HEADING.fullmatch(text.lower())) or text == "Comments" and len(path.parent.children) == 1
+
+
+def _holders(paths: list[_Path], tags: Collection[str]) -> set[_Path]:
+    """The paths that end in one of the tags, and all above them."""
+    found = set()
+    for path in reversed(paths[1:]):
+        if path.tag in tags or path in found:
+            found |= {path, path.parent}
+    return found
+
+
+def _prose_below(paths: list[_Path], is_wrapper: Callable[[_Path, int], bool]) -> Counter:
+    """The length of each path's text and all below it, without headings, links and furniture that is no wrapper."""
+    prose = Counter()
+    for path in reversed(paths[1:]):
+        prose[path] += (path.length - path.link_length) * (path.tag not in _HEADINGS)
+        if not path.furniture or is_wrapper(path, prose[path]):
+            prose[path.parent] += prose[path]
+    return prose
+
+
+def _wrappers(paths: list[_Path], titled: set[_Path], headed: set[_Path]) -> set[_Path]:
+    """The forms and misnamed elements around the article, such as one of the class "layout-sidebar".
+
+    They hold the title, and more prose than the page has outside all furniture. If it has none
+    there, any heading serves as the title of an element that also holds some furniture.
+    """
+    outside = _prose_below(paths, lambda *_: False)[paths[0]]
+
+    def is_wrapper(path: _Path, prose: int) -> bool:
+        holds_page = not outside and path in headed and any(child.furniture for child in path.children.values())
+        return path.tag in _WRAPPER_TAGS and prose > outside and (path in titled or holds_page)
+
+    return {path for path, prose in _prose_below(paths, is_wrapper).items() if is_wrapper(path, prose)}
+
+
+def _lesser_articles(paths: list[_Path], titled: set[_Path], headed: set[_Path]) -> set[_Path]:
+    """The ``article`` elements that are comments or teasers.
+
+    They are listed without the page's title, or have no heading and less prose than the rest of a page with one.
+    """
+    prose = _prose_below(paths, lambda *_: False)
+    articles = [path for path in paths if path.tag == "article"]
+    listed = {path for path in articles if path.elements > 1 and titled and path not in titled}
+    return listed | {path for path in articles if headed and path not in headed and 2 * prose[path] < prose[paths[0]]}
+
 
 def _candidates(paths: list[_Path], rules: PathRules) -> Iterator[tuple[_Path, bool]]:
     """The paths with text that the page does not declare furniture, and whether each is in the article.
 
-    A form or a misnamed element that holds the title and most of the text is a wrapper, not furniture.
-    Of a header that is not the site's, the headings count.
+    A lesser article within another is furniture. Of a header that is not the site's, the headings count.
     """
-    below, titled = {path: path.length for path in paths}, {path: path.tag in ("h1", "main") for path in paths}
-    for path in reversed(paths[1:]):
-        below[path.parent] += below[path]
-        titled[path.parent] |= titled[path]
+    titled, headed = _holders(paths, ("h1", "main")), _holders(paths, _HEADINGS)
+    wrappers, lesser = _wrappers(paths, titled, headed), _lesser_articles(paths, titled, headed)
     context, has_article = {paths[0]: (False, False, False)}, any(path.article for path in paths)
     for path in paths[1:]:
         furniture, header, article = context[path.parent]
-        if not (titled[path] and 2 * below[path] > below[paths[0]] and path.tag in _WRAPPER_TAGS):
+        if path not in wrappers:
             heads_site = not article and (has_article or path.parent.tag in _PAGE_TAGS)
             furniture, header = furniture or path.furniture or path.header and heads_site, header or path.header
-        context[path] = furniture, header, article = furniture, header, article or path.article
+        if path in lesser:
+            furniture = furniture or any(up.tag == "article" for up in islice(path.parent.upwards(), _RECORD_DEPTH))
+        article = article or path.article and path not in lesser
+        context[path] = furniture, header, article
         is_menu = path.link_length > rules.max_link_share * path.length
         if path.blocks and not furniture and (path.tag in _HEADINGS or not header and not is_menu):
             yield path, article
@@ -225,6 +301,15 @@ def _fused(path: _Path) -> float:
     return max(path.length - path.link_length, 1) * math.sqrt((path.punctuation + 1) / path.blocks) / records
 
 
+def _title(blocks: list[tuple[_Path, str]]) -> _Path | None:
+    """The first ``h1`` but for the site's name, which stands elsewhere, above another or as a link above a heading."""
+    for (path, _), (following, _) in pairwise([*blocks, blocks[-1]]):
+        is_outranked = following.tag == "h1" or following.tag in _HEADINGS and path.link_length == path.length
+        if path.tag == "h1" and not (is_outranked and following.parent is not path.parent):
+            return path
+    return None
+
+
 def _nearness_to_title(blocks: list[tuple[_Path, str]], title: _Path | None, rules: PathRules) -> dict[_Path, float]:
     """A weight for each path by where its first block under the title stands; equal ones if there is no title."""
     weights, between = {}, 0
@@ -297,7 +382,7 @@ def main_text(page: str, rules: PathRules = PathRules()) -> str:
         return ""
     outside = rules.outside_article if any(in_article.values()) else 1.0
     prior = {path: 1.0 if inside else outside for path, inside in in_article.items()}
-    title = next((path for path, _ in blocks if path.tag == "h1"), None)
+    title = _title(blocks)
     nearness = _nearness_to_title(blocks, title, rules)
     fused = {path: _fused(path) * prior[path] * nearness[path] for path in prior}
     best = max(fused, key=fused.get)

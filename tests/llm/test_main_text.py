@@ -15,6 +15,7 @@ from tests.support import assert_rows
 A, B, C = (prose(seed, 5) for seed in range(3))
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9)) + "</ul>"
 BODY = f"<h1>Title</h1><p>{A}<h2>Part</h2><p>{B}</p><ul><li>one<li>two</ul><blockquote><p>Quote</blockquote><p>Ok"
+SHORT = f"<h1>Title</h1><p>{A}<p>{B}</p>"
 ARTICLE = "\n\n".join(["Title", A, "Part", B, "one", "two", "Quote", "Ok"])
 SOUP = '<p> </p> <div> </div> <li> <td> </b> <a <!-- <![ <script> & &#9999999999 " = > x. <h1>'.split()
 COMMENTS = "".join(f'<article class="c"><p>{prose(seed, 9)}</p></article>' for seed in range(10, 16))
@@ -49,6 +50,45 @@ def test_the_ratios_decide_where_no_name_tells(page):
     assert main_text(page) == f"Title\n\n{A}\n\nOk"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=content-sidebar-wrap><div class=k><h2>Title</h2><p>{A}<p>{B}</div><div class=sidebar>{C}</div>",
+        f"<form><div class=menu>{LINKS}</div><div class=k><h2>Title</h2><p>{A}<p>{B}</div></form>",
+        f'<article class="post comments-open">{SHORT}</article><div id=comments>{COMMENTS}</div>',
+        f"<form><div class=layout-sidebar><main>{SHORT}</main></div></form><div id=comments>{COMMENTS}</div>",
+    ],
+)
+def test_an_article_is_not_lost_to_the_name_of_its_wrapper(page):
+    assert main_text(page) == f"Title\n\n{A}\n\n{B}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div id=top><h1>Site</h1>{LINKS}</div><div id=k>{SHORT}</div>",
+        f"<div id=top><h1><a href=/>Site</a></h1>{LINKS}</div><div id=k><h2>Title</h2><p>{A}<p>{B}</div>",
+        f"<article>{SHORT}<h3><b>3 Comments</b></h3><div class=k><b>Al</b><p>{C}</div></article>",
+        f"<article><h1>Title</h1><section><p>{A}</section><div><h2>Comments</h2><p>{C}</div><section><p>{B}</section>",
+        f"<article>{SHORT}<section>{COMMENTS}</section></article>",
+        f"<div class=k>{SHORT}</div><div class=n><article><p>Read this, too.</article><article><p>And this.</div>",
+        f"<div class=k>{SHORT}</div><div class=n><article><b>Al</b><p>{C}</article></div>",
+        f"<main><div id=leftsidebar><p>{C}</div>{SHORT}<ol class=commentlist><li><p>{C}</ol></main>",
+        f"<article>{SHORT}<div itemprop=comment>{C}</div><div aria-label=Advertisement>{C}</div><video>{C}</video>",
+    ],
+)
+def test_site_names_comments_and_teasers_are_left_out(page):
+    assert main_text(page) == f"Title\n\n{A}\n\n{B}"
+
+
+def test_what_only_resembles_furniture_stays_and_furniture_alone_is_no_article():
+    page = f"<article><h1>Title</h1><p>{A}<h2>Comments</h2><p class=commentary>{B}</article>"
+    assert main_text(page) == f"Title\n\n{A}\n\nComments\n\n{B}"
+    assert main_text(f"<article><h1>Title</h1><h4>3 comments</h4><p>{A}</article>").endswith(A)
+    assert main_text(f"<div id=comments><h2>Opinions</h2><div class=comment><p>{C}</div></div>") == ""
+    assert main_text(f"<form><h2>Sign in</h2><p>{C}</form>") == ""
+
+
 def test_a_title_above_the_wrapper_of_the_paragraphs_is_kept():
     assert main_text(f"<div class=a><h1>Title</h1><div class=b><p>{A}<p>{B}</div></div>") == f"Title\n\n{A}\n\n{B}"
     page = f"<article><header><h1>Title</h1><p>Share</header><div><div><p>{A}</div></div><p>End</article><p>{C * 9}"
