@@ -14,14 +14,16 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 20
 
 
-def map_bytes(function: Callable[[list[bytes]], Sequence], column: Column | str, returns: str) -> Column:
-    """One value of type ``returns`` per row. ``function`` gets about a megabyte of whole values; null is empty."""
+def map_bytes(
+    function: Callable[[list[bytes]], Sequence], column: Column | str, returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """One value of type ``returns`` per row. ``function`` gets about ``slice_bytes`` of whole values; null is empty."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // SLICE_BYTES
+            filled = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // slice_bytes
             edges = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
             for start, end in zip(edges, edges[1:]):
                 yield pa.array(function([value or b"" for value in batch[start:end].to_pylist()]), arrow_type)
