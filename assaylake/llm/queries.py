@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from assaylake.llm import (
     curriculum,
     decontamination,
+    licenses,
     main_text,
+    periodic_runs,
     personal_data,
     quality_thresholds,
     repeated_spans,
     secret_scan,
     simhash,
     spans,
+    token_alignment,
     toxicity,
 )
+from assaylake.llm.license_notices import standard_templates
 from assaylake.llm.personal_examples import labelled_examples
+from assaylake.llm.vocabularies import load_vocabulary
 from assaylake.sources.scratch import materialize
 
 TABLES = {
@@ -34,6 +39,8 @@ MAX_EPOCHS = 2
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{tables}/{name}.parquet")
@@ -149,3 +156,51 @@ def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds credentials: counts and a digest of the generic kinds, and all spans."""
     generic = tuple(detector.kind for detector in secret_scan.GENERIC_DETECTORS)
     return _span_report(secret_scan.find_secrets(read_table(spark, tables, "documents")), "secrets", generic)
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that each document declares: by a fixed phrase, and by any notice. The surest find is the score."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs, standard_templates(spark)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.word) AS first_word",
+        "array_max(phrases.word) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(licenses, ',') AS labels",
+        "greatest(double(size(phrases) > 0), array_max(notices.containment)) AS score",
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the most repeated one, and digests of all and of what is left."""
+    # The runs come by start and period, so of equally repeated ones the first stays.
+    more_repeated = "if(run.length * best.period > best.length * run.period, run, best)"
+    listed = r"concat_ws('', transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\n')))"
+    single_spaced = r"trim(regexp_replace(coalesce(text, ''), r'\s{2,}|[\x09-\x0D]', ' '))"
+    return (
+        periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("top", F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> {more_repeated})"))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "top.*",
+            "1000 * top.length DIV top.period AS exponent_milli",
+            f"sha2({listed}, 256) AS runs_sha256",
+            f"sha2({single_spaced}, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def alignment_report(spark: SparkSession, tables: str, vocabulary_folder: str | None = None) -> DataFrame:
+    """How two public tokenizers cut each document into common groups, and how usual its links are in the corpus."""
+    a, b = (load_vocabulary(name, vocabulary_folder) for name in ALIGNED_VOCABULARIES)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    sizes = "doc_id", "n_a", "n_b", "n_groups"
+    aligned = token_alignment.align_tokens(docs, a, b, as_text=True)
+    aligned = materialize(aligned.select(*sizes, "links", F.sha2("groups", 256).alias("groups_sha256")))
+    agreement = token_alignment.link_agreement(aligned, token_alignment.count_links(aligned))
+    return agreement.select(
+        *sizes, "n_links", "n_best", "count_sum", F.expr("if(n_groups > 0, groups_sha256, '') AS groups_sha256")
+    )
