@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import schemas
-from assaylake.functions.months import Month
+from assaylake.functions.months import Month, in_months
 from assaylake.operators import access, inventory, reconciliation, revenue, rule_sets
 from assaylake.operators.quality import Run
-from assaylake.operators.rules import STANDARD_RULES, Rule
+from assaylake.operators.rule_sets import RuleSet
 from assaylake.plans import (
     adoption,
     chunk_job,
@@ -24,6 +24,7 @@ from assaylake.plans import (
     quality_job,
     views,
 )
+from assaylake.plans.catch_up import catch_up as take_new_months
 from assaylake.queries.directory import all_queries
 from assaylake.session import build_session
 from assaylake.sources import catalog
@@ -56,9 +57,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--source": {"help": "events, as a catalog table or a Parquet path; by default the lake's own Bronze"},
     "--job-name": {"default": "assaylake", "help": "the start of the generated run id"},
     "--run-id": {"help": "give a stopped run's id to complete it"},
-    "--rule-table": {"help": "take the rules from this table instead of using the standard six"},
+    "--rule-table": {"help": "take the rules from this table instead of using the set in force"},
     "--rule-set": {"default": "standard", "help": "the set to take from --rule-table"},
     "--chunk-rows": {"type": int, "default": CHUNK_ROWS, "help": "most rows in one CSV chunk"},
+    "--max-columns": {"type": int, "default": crawl.MAX_COLUMNS, "help": "most header names over all chunks"},
+    "--max-rules": {"type": int, "default": rule_sets.MAX_RULES, "help": "most rules in the set"},
     "--late-safe": {"action": "store_true", "help": "add late purchases to their day instead of replacing it"},
     "--snapshot": {"type": int, "help": "a snapshot number from the history"},
     "--snapshots": {
@@ -88,7 +91,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "statement": {"help": "SQL over the lake's tables and views"},
 }
 _LAKE = ("--lake", "--name")
-_RULES = ("--rule-table", "--rule-set")
+_RULES = ("--rule-table", "--rule-set", "--max-rules")
 _RUN = ("--months", "--source", "--job-name", "--run-id", *_RULES)
 _STREAM = ("--every", "--files-per-batch")
 
@@ -113,16 +116,24 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     return end_to_end.run_lake(_lake(spark, args), _run(args), args.months, source, rules, args.chunk_rows)
 
 
+@command(*_LAKE, "--job-name", "--late-safe")
+def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the months that are new or redelivered in Bronze through to Gold, and complete a stopped run."""
+    lake = _lake(spark, args)
+    months = take_new_months(lake, Run.new(args.job_name), args.late_safe)
+    return end_to_end.overview(lake).withColumn("processed", in_months(months))
+
+
 @command(*_LAKE, "--months", "--source", "--chunk-rows", required=["--source"])
 def land(spark: SparkSession, args: Arguments) -> None:
     """Write events to Bronze as gzip CSV chunks, replacing those months."""
     _lake(spark, args).bronze.land(_table(spark, args.source), args.months, args.chunk_rows)
 
 
-@command(*_LAKE, "--months")
+@command(*_LAKE, "--months", "--max-columns")
 def crawl_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find each month's columns and types in the landed chunks."""
-    return crawl.crawl_bronze(_lake(spark, args), months=args.months)
+    return crawl.crawl_bronze(_lake(spark, args), months=args.months, max_columns=args.max_columns)
 
 
 @command(*_LAKE, *_RUN)
@@ -135,16 +146,23 @@ def check(spark: SparkSession, args: Arguments) -> DataFrame:
     return quality_job.bronze_to_silver(source, lake, _run(args), args.months, _rules(spark, args, source)).summary()
 
 
-@command(*_LAKE, *_RULES, "--job-name", "--run-id", required=_RULES)
+@command(*_LAKE, *_RULES, "--job-name", "--run-id", required=["--rule-table", "--rule-set"])
 def adopt(spark: SparkSession, args: Arguments) -> DataFrame:
     """Put a rule set into force: move stored rows between Silver and Quarantine, and correct Gold."""
-    return adoption.adopt_rule_set(_lake(spark, args), _table(spark, args.rule_table), args.rule_set, _run(args))
+    lake, rule_table = _lake(spark, args), _table(spark, args.rule_table)
+    return adoption.adopt_rule_set(lake, rule_table, args.rule_set, _run(args), max_rules=args.max_rules)
+
+
+@command(*_LAKE)
+def adopted_rules(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the rules of the set in force, and of those before it."""
+    return _lake(spark, args).rule_book.history()
 
 
 @command(*_LAKE, "--months", "--late-safe")
 def load_gold(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert months of Silver into Gold."""
-    lake = _lake(spark, args)
+    lake = _settled_lake(spark, args)
     gold, silver = gold_loads.create_gold(lake), lake.silver.read(args.months)
     if args.late_safe:
         gold_loads.restate_months(lake, silver, args.months or {*lake.silver.months(), *lake.buyer_days.months()})
@@ -241,13 +259,13 @@ def erase(spark: SparkSession, args: Arguments) -> DataFrame:
 @command(*_LAKE, "--target-mb", "--table")
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files of Silver, or of another table that streams append to."""
-    return maintenance.compact(getattr(_lake(spark, args), args.table), args.target_mb * 2**20)
+    return maintenance.compact(getattr(_settled_lake(spark, args), args.table), args.target_mb * 2**20)
 
 
 @command(*_LAKE)
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the product table and the buyer sketches for analysts."""
-    lake = _lake(spark, args)
+    lake = _settled_lake(spark, args)
     publishing.publish_analyst_extract(lake, lake.silver.read())
     publishing.publish_buyer_summaries(lake, lake.silver.read())
 
@@ -256,7 +274,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def publish_masked(spark: SparkSession, args: Arguments) -> None:
     """Publish the valid events for analysts, with keyed tokens for shoppers and sessions."""
     secret = Path(args.secret_file).read_text(encoding="utf-8").removesuffix("\n")
-    publishing.publish_masked_events(_lake(spark, args), secret, args.months)
+    publishing.publish_masked_events(_settled_lake(spark, args), secret, args.months)
 
 
 @command("job", *_LAKE, "--inbox", *_STREAM)
@@ -299,6 +317,13 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.lake, args.name)
 
 
+def _settled_lake(spark: SparkSession, args: Arguments) -> Lake:
+    """The lake of a job that builds on Silver, with any stopped adoption completed."""
+    lake = _lake(spark, args)
+    adoption.finish_adoption(lake)
+    return lake
+
+
 def _run(args: Arguments) -> Run:
     this_run = Run(args.run_id) if args.run_id else Run.new(args.job_name)
     log.info("run id: %s", this_run.id)
@@ -309,11 +334,12 @@ def _table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return read_parquet(spark, name_or_path) if "/" in name_or_path else spark.table(name_or_path)
 
 
-def _rules(spark: SparkSession, args: Arguments, events: DataFrame | None) -> Sequence[Rule]:
+def _rules(spark: SparkSession, args: Arguments, events: DataFrame | None) -> RuleSet | None:
     if not args.rule_table:
-        return STANDARD_RULES
+        return None
     schema = _lake(spark, args).bronze.schema if events is None else events.schema
-    return rule_sets.load_rule_set(_table(spark, args.rule_table), args.rule_set, schema)
+    rules = rule_sets.load_rule_set(_table(spark, args.rule_table), args.rule_set, schema, args.max_rules)
+    return RuleSet(args.rule_set, rules)
 
 
 def build_parser() -> argparse.ArgumentParser:

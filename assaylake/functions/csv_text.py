@@ -11,6 +11,9 @@ _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
+# The types that a field is tried as. Each holds all values of those before it.
+WIDENING_TYPES = ("bigint", "double", "string")
+
 
 def fields_of(line: str) -> str:
     """SQL for a line's unquoted, untrimmed fields; null if it has a stray or unclosed quote."""
@@ -29,3 +32,13 @@ def parsed(text: str, data_type: DataType) -> str:
     if data_type == DoubleType():
         return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN CAST({text} AS DOUBLE) END"
     return f"nullif({text}, '')"
+
+
+def narrowest_type(text: str) -> str:
+    """SQL for the place in ``WIDENING_TYPES`` of the first type that holds a field; null if the field is empty."""
+    # A number starts with a minus or a digit, so most text is known by its first character, without a pattern.
+    return f"""CASE
+        WHEN {text} IS NULL OR {text} = '' THEN NULL
+        WHEN {text} >= ':' OR NOT {text} RLIKE r'{_DECIMAL_NUMBER}' THEN 2
+        WHEN contains({text}, '.') OR try_cast({text} AS BIGINT) IS NULL THEN 1
+        ELSE 0 END"""

@@ -2,84 +2,82 @@
 
 A line is malformed if it repeats its file's header, has a stray or unclosed quote, or has another
 number of fields than the header. Fields bind by name, to the first column of that name.
+
+The functions take ``lines`` and the ``headers`` of their files, which share the column ``chunk``.
+Where each column stands is worked out once per header, and a line only picks its fields by number.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from assaylake.functions.columns import quoted, text_literal
-from assaylake.functions.csv_text import fields_of, parsed
-from assaylake.schemas import BIGINT, DOUBLE, EVENT_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS
-
+from assaylake.functions.csv_text import fields_of, narrowest_type, parsed
+from assaylake.schemas import EVENT_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the header's ``names`` and the line's ``fields``, which are null unless the line is well formed."""
-    return lines.selectExpr("*", f"{fields_of('header')} AS names", f"{fields_of('line_text')} AS fields").withColumn(
-        "fields", F.expr("if(line_text <> header AND size(fields) = size(names), fields, NULL)")
-    )
+# What ``conform_lines`` adds: a malformed line with its origin, and the narrowest type of each field of the others.
+MALFORMED, FIELD_TYPES = "_malformed", "_field_types"
 
 
-def _bind(split: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
-    """Add each column from the field under a header name, parsed as a type; null if a file lacks it."""
-    texts = {
-        column: F.expr(f"get(fields, CAST(array_position(names, {text_literal(name)}) AS INT) - 1)")
-        for column, (name, _) in columns.items()
+def _split(lines: DataFrame, headers: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add a line's ``fields``, null unless it is well formed, and as ``text_<n>`` the one under the n-th name."""
+    places = {
+        f"place_{number}": F.expr(f"int(array_position(names, {text_literal(name)})) - 1")
+        for number, name in enumerate(names)
     }
-    values = {column: F.expr(parsed(quoted(column), data_type)) for column, (_, data_type) in columns.items()}
-    return split.withColumns(texts).withColumns(values)
+    return (
+        lines.join(F.broadcast(headers.withColumns({"width": F.array_size("names"), **places})), "chunk", "left")
+        .withColumn("fields", F.expr(fields_of("line_text")))
+        .withColumn(
+            "fields",
+            F.expr("""CASE WHEN header IS NULL THEN raise_error(concat('no header was read from ', chunk))
+                           WHEN size(fields) = width AND line_text <> header THEN fields END"""),
+        )
+        .withColumns({f"text_{number}": F.get("fields", place) for number, place in enumerate(places)})
+    )
 
 
-def bind_events(lines: DataFrame) -> DataFrame:
+def bind_events(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line as an event, or as a ``malformed`` row that keeps its ``line_text``, as a header does.
 
     ``extras`` carries the filled fields of any other columns as ``name=value``, in header order.
     """
     known = ", ".join(map(text_literal, EVENT_COLUMNS))
-    extras = f"""coalesce(
-        array_compact(zip_with(names, fields,
-            (name, field) -> if(name IN ({known}) OR field = '', NULL, concat(name, '=', field)))),
-        array())"""
-    columns = {field.name: (field.name, field.dataType) for field in EVENT_FIELDS}
-    return _bind(split_lines(lines), columns).selectExpr(
+    further = f"filter(transform(names, (name, place) -> struct(name, place)), other -> other.name NOT IN ({known}))"
+    extras = "array_compact(transform(further, other -> other.name || '=' || nullif(get(fields, other.place), '')))"
+    return _split(lines, headers.withColumn("further", F.expr(further)), EVENT_COLUMNS).selectExpr(
         "file_path",
         "line_no",
         "fields IS NULL AS malformed",
-        *EVENT_COLUMNS,
+        *(f"{parsed(f'text_{number}', field.dataType)} AS {field.name}" for number, field in enumerate(EVENT_FIELDS)),
         *FOLDER_COLUMNS,
-        f"{extras} AS extras",
+        f"coalesce({extras}, array()) AS extras",
         "if(fields IS NULL, line_text, NULL) AS line_text",
     )
 
 
-def discover_columns(split: DataFrame) -> DataFrame:
-    """Each month's columns in split lines: the narrowest type that fits, the files naming it, and its values.
-
-    ``position`` is the earliest place that the column has in a header.
-    """
-    data_type = """CASE WHEN filled > 0 AND whole_numbers = filled THEN 'bigint'
-                        WHEN filled > 0 AND numbers = filled THEN 'double'
-                        ELSE 'string' END AS data_type"""
-    return (
-        split.selectExpr("*", "posexplode_outer(names) AS (position, column_name)")
-        .where("array_position(names, column_name) = position + 1")
-        .withColumn("value", F.expr("nullif(get(fields, position), '')"))
-        .groupBy(*FOLDER_COLUMNS, "column_name")
-        .agg(
-            F.expr("count_if(line_no = 1) AS files"),
-            F.expr("count(value) AS filled"),
-            F.expr(f"count({parsed('value', BIGINT)}) AS whole_numbers"),
-            F.expr(f"count({parsed('value', DOUBLE)}) AS numbers"),
-            F.expr("min(position) AS position"),
-        )
-        .selectExpr(*FOLDER_COLUMNS, "column_name", data_type, "files", "filled", "position")
+def conform_lines(lines: DataFrame, headers: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
+    """Each line below a header as a row of ``columns``, which are given as their header names and types."""
+    texts = {column: f"text_{number}" for number, column in enumerate(columns)}
+    types = ", ".join(f"{narrowest_type(text)} AS {quoted(column)}" for column, text in texts.items())
+    return _split(lines.where("line_no > 1"), headers, (name for name, _ in columns.values())).selectExpr(
+        *(f"{parsed(texts[column], data_type)} AS {quoted(column)}" for column, (_, data_type) in columns.items()),
+        f"if(fields IS NULL, struct(file_path, line_no, line_text), NULL) AS {MALFORMED}",
+        f"struct({types}) AS {FIELD_TYPES}",
+        *FOLDER_COLUMNS,
     )
 
 
-def conform_lines(split: DataFrame, columns: Mapping[str, tuple[str, DataType]]) -> DataFrame:
-    """The well-formed ones of the split lines as rows of ``columns``, each given as its header name and its type."""
-    aliases = {f"_column_{number}": column for number, column in enumerate(columns.values())}
-    bound = _bind(split.where("fields IS NOT NULL"), aliases)
-    return bound.select(*aliases, *FOLDER_COLUMNS).toDF(*columns, *FOLDER_COLUMNS)
+def profile_columns(conformed: DataFrame) -> DataFrame:
+    """Per month, its ``lines``, and for each column its ``filled`` fields and the type that ``fits`` them all.
+
+    That is two aggregates per column over small numbers. No field is parsed again or gets a row.
+    """
+    types = {column: F.col(FIELD_TYPES)[column] for column in conformed.schema[FIELD_TYPES].dataType.names}
+    return conformed.groupBy(*FOLDER_COLUMNS).agg(
+        F.count("*").alias("lines"),
+        F.struct(*(F.count(found).alias(column) for column, found in types.items())).alias("filled"),
+        F.struct(*(F.max(found).alias(column) for column, found in types.items())).alias("fits"),
+    )

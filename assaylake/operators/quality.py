@@ -1,7 +1,7 @@
 """Applying quality rules to rows: verdicts, the split into layers, and per-rule tallies."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -13,7 +13,7 @@ from assaylake.functions.events import is_finite, total
 from assaylake.operators.rules import STANDARD_RULES, Rule, meets_all, require_usable
 from assaylake.schemas import FOLDER_COLUMNS
 
-PASSED, FAILED = "Passed", "Failed"
+PASSED, FAILED, SKIPPED = "Passed", "Failed", "Skipped"
 RULE_LISTS = ("dq_rules_passed", "dq_rules_failed", "dq_rules_skipped")
 
 
@@ -29,6 +29,10 @@ class Run:
     def new(cls, job_name: str) -> "Run":
         return cls(f"{job_name}-{uuid4().hex[:12]}")
 
+    def under(self, rule_set: str | None) -> "Run":
+        """The run with the name of its rules, if they have one."""
+        return self if rule_set is None else replace(self, rule_set=rule_set)
+
     @property
     def timestamp(self) -> str:
         return self.started_at.astimezone(timezone.utc).isoformat(timespec="microseconds")
@@ -88,14 +92,19 @@ def quarantine_rows(failed: DataFrame, run: Run, source: str) -> DataFrame:
     ).drop(*RULE_LISTS)
 
 
-def rule_outcomes(outcomes: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Per folder, the rows in all, passed and failed, and in ``failures`` the count for each rule."""
-    failures = F.array(*(F.count_if(~rule.holds()) for rule in rules)).cast("array<bigint>")
+def rule_outcomes(outcomes: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **also_counted: Column) -> DataFrame:
+    """Per folder, the rows in all, passed and failed, and in ``failures`` the count for each rule.
+
+    Of a passed row only the verdict is looked at. ``also_counted`` names further conditions to count.
+    """
+    has_failed = F.col("dq_result") == FAILED
+    failures = F.array(*(F.count_if(has_failed & ~rule.holds()) for rule in rules)).cast("array<bigint>")
     return outcomes.groupBy(*FOLDER_COLUMNS).agg(
         F.expr("count(*) AS total_records"),
         F.expr(f"count_if(dq_result = '{PASSED}') AS valid_records"),
         F.expr(f"count_if(dq_result = '{FAILED}') AS quarantined_records"),
         failures.alias("failures"),
+        *(F.count_if(condition).alias(name) for name, condition in also_counted.items()),
     )
 
 
@@ -104,14 +113,15 @@ def run_health_score() -> Column:
     return F.expr("coalesce(try_divide(valid_records, total_records) * 100, 0d)")
 
 
-def dq_run_report(tallies: DataFrame, rules: Sequence[Rule], run: Run) -> DataFrame:
-    """One row per folder and rule from ``rule_outcomes``. A rule fails if any row breaks it."""
-    labels = F.lit([rule.label for rule in rules]).cast("array<string>")
+def dq_run_report(tallies: DataFrame, rules: Sequence[Rule], run: Run, skipped: Sequence[str] = ()) -> DataFrame:
+    """One row per folder and rule from ``rule_outcomes``, and per ``skipped`` label. A rule fails if a row breaks it."""
+    labels = F.lit([*(rule.label for rule in rules), *skipped]).cast("array<string>")
+    outcome = f"CASE WHEN failed_rows > 0 THEN '{FAILED}' WHEN failed_rows = 0 THEN '{PASSED}' ELSE '{SKIPPED}' END"
     return (
         tallies.select("*", F.inline(F.arrays_zip(labels.alias("rule_label"), F.col("failures").alias("failed_rows"))))
         .withColumns(
             {
-                "outcome": F.expr(f"if(failed_rows > 0, '{FAILED}', '{PASSED}')"),
+                "outcome": F.expr(outcome),
                 "run_id": F.lit(run.id),
                 "run_year": F.col("year"),
                 "run_month": F.col("month"),

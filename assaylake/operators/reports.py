@@ -17,7 +17,7 @@ GROUP BY ALL
 
 # Views and carts carry a price too, so this is many times the money that was taken.
 MONTHLY_REVENUE_ALL_EVENTS = """
-SELECT year, month, sum(price) AS monthly_revenue_all_events
+SELECT year, month, sum(if(abs(price) < double('inf'), price, 0d)) AS monthly_revenue_all_events
 FROM {silver}
 GROUP BY ALL
 """
@@ -48,7 +48,7 @@ def monthly_revenue_audit(gold: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_all_events(silver: DataFrame) -> DataFrame:
-    """The sum of ``price`` per month over events of every type."""
+    """The sum of the finite prices per month over events of every type."""
     return silver.sparkSession.sql(MONTHLY_REVENUE_ALL_EVENTS, silver=silver)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.events import category_or_unknown, event_date, total
+from assaylake.functions.events import category_or_unknown, event_date, is_finite, total
 from assaylake.functions.months import Month, folder_of, in_months, month_label
 from assaylake.schemas import FOLDER_COLUMNS, GOLD, GOLD_KEY, GOLD_MEASURES
 
@@ -14,9 +14,13 @@ REVENUE_TOLERANCE = 0.005
 
 
 def purchase_events(silver: DataFrame) -> DataFrame:
-    """The purchases, with their ``event_date`` (null if unreadable) and a category that is never null."""
+    """The purchases, with their ``event_date`` (null if unreadable) and a category that is never null.
+
+    A rule set may admit prices that are null or not finite. Such purchases count, but at a price of 0.
+    """
+    price = F.when(is_finite("price"), F.col("price")).otherwise(0.0)
     return silver.where("event_type = 'purchase'").withColumns(
-        {"event_date": event_date(), "category_code": category_or_unknown()}
+        {"event_date": event_date(), "category_code": category_or_unknown(), "price": price}
     )
 
 

@@ -1,23 +1,25 @@
-"""Trying out rule sets that are kept as data, before any of them is adopted."""
+"""Rule sets that are kept as data: reading one, and trying them all out before any is adopted."""
 
+import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator
-from dataclasses import replace
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import groupby, islice
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType, StringType, StructType
 
-from assaylake.operators.quality import FAILED, PASSED
-from assaylake.operators.rules import Rule, rule_at_least, rule_complete, rule_in_set
-from assaylake.schemas import BIGINT, INT, TEXT, struct
+from assaylake.operators.quality import FAILED, PASSED, SKIPPED
+from assaylake.operators.rules import Rule, rule_at_least, rule_complete, rule_in_set, valid_rows
+from assaylake.schemas import BIGINT, INT, QUALITY_RULES, TEXT, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.scratch import materialize
 
-# Rules become part of the query plan. One plan takes whole sets up to this many rules, and no set may have more.
+# Rules become part of the query plan. By default one plan takes whole sets up to this many rules.
 MAX_RULES = 10_000
 
 _LONG_LIMIT = 2**63
@@ -43,54 +45,97 @@ def rule_from_row(definition: Row, schema: StructType) -> Rule | None:
     return None
 
 
-def _in_groups(rule_table: DataFrame) -> Iterator[list[Row]]:
+def _in_groups(rule_table: DataFrame, max_rules: int) -> Iterator[list[Row]]:
     """The rows of a rule table as groups of whole sets that fit one plan; one group even if it is empty."""
     group = []
     for name, rows in groupby(rule_table.orderBy("rule_set", "rule_id").toLocalIterator(), lambda row: row.rule_set):
-        definitions = list(islice(rows, MAX_RULES + 1))
-        if len(definitions) > MAX_RULES:
-            raise ValueError(f"the rule set {name} has more than {MAX_RULES} rules")
-        if len(group) + len(definitions) > MAX_RULES:
+        definitions = _within(max_rules, name, list(islice(rows, max_rules + 1)))
+        if len(group) + len(definitions) > max_rules:
             yield group
             group = []
         group += definitions
     yield group
 
 
-def read_rule_set(rule_table: DataFrame, rule_set: str, schema: StructType) -> tuple[list[Rule], list[Row]]:
-    """The rules of one set that can be applied, and the rows of those that cannot.
+def _within(max_rules: int, name: str, definitions: list[Row]) -> list[Row]:
+    if len(definitions) > max_rules:
+        raise ValueError(f"the rule set {name} has more than {max_rules} rules; raise max_rules to apply it")
+    return definitions
 
-    A label that is empty or repeated gets the rule's id added, so that reports tell the rules apart.
+
+@dataclass(frozen=True)
+class RuleSet:
+    """Rules under a name. One that was read from a table also has its ``definitions``, and can be stored.
+
+    Which of those are ``skipped`` is decided once, against the ``columns`` that it was read for.
     """
-    (definitions,) = _in_groups(rule_table.where(F.col("rule_set") == rule_set))
-    labels, rules, skipped = Counter(definition.rule_label for definition in definitions), [], []
-    for definition in definitions:
-        if (rule := rule_from_row(definition, schema)) is None:
-            skipped.append(definition)
-        elif rule.label and labels[rule.label] == 1:
-            rules.append(rule)
-        else:
-            rules.append(replace(rule, label=f"{rule.label}#{definition.rule_id}"))
-    return rules, skipped
-
-
-def load_rule_set(rule_table: DataFrame, rule_set: str, schema: StructType) -> list[Rule]:
-    """The rules of one set, for the quality job. A set that is empty or has an unusable rule raises."""
-    rules, skipped = read_rule_set(rule_table, rule_set, schema)
-    if skipped:
-        raise ValueError(f"rules {[row.rule_id for row in skipped]} of the set {rule_set} cannot be applied")
-    if not rules:
+
+    name: str | None
+    rules: Sequence[Rule]
+    skipped: Sequence[Row] = ()
+    definitions: Sequence[Row] = ()
+    columns: StructType = field(default_factory=StructType)
+
+    @classmethod
+    def read(cls, rule_table: DataFrame, name: str, columns: StructType, max_rules: int = MAX_RULES) -> "RuleSet":
+        """One set of a rule table. It is empty if there is none of that name."""
+        rows = rule_table.where(F.col("rule_set") == name).to(QUALITY_RULES).orderBy("rule_id")
+        return cls.defined_by(name, _within(max_rules, name, rows.take(max_rules + 1)), columns)
+
+    @classmethod
+    def defined_by(cls, name: str, definitions: Sequence[Row], columns: StructType) -> "RuleSet":
+        """A label that is empty or repeated gets the rule's id added, so that reports tell the rules apart."""
+        labels, rules, skipped = Counter(definition.rule_label for definition in definitions), [], []
+        for definition in definitions:
+            if (rule := rule_from_row(definition, columns)) is None:
+                skipped.append(definition)
+            elif rule.label and labels[rule.label] == 1:
+                rules.append(rule)
+            else:
+                rules.append(replace(rule, label=f"{rule.label}#{definition.rule_id}"))
+        return cls(name, rules, skipped, definitions, columns)
+
+    @classmethod
+    def from_json(cls, stored: dict[str, Any]) -> "RuleSet":
+        definitions = [Row(**definition) for definition in stored["definitions"]]
+        return cls.defined_by(stored["name"], definitions, StructType.fromJson(stored["columns"]))
+
+    def to_json(self) -> dict[str, Any]:
+        if len(self.definitions) != len(self.rules) + len(self.skipped):
+            raise ValueError("only a set that was read from a rule table can be stored")
+        definitions = [definition.asDict() for definition in self.definitions]
+        return {"name": self.name, "definitions": definitions, "columns": self.columns.jsonValue()}
+
+    def is_same_as(self, other: "RuleSet") -> bool:
+        """Whether both have one name and one list of definitions. As text, NaN equals itself."""
+        return json.dumps([self.name, self.definitions]) == json.dumps([other.name, other.definitions])
+
+    def with_tested_columns(self, events: DataFrame) -> DataFrame:
+        """The events, with nulls for a column that a rule tests and this delivery lacks, as the lake will read it."""
+        lacking = {rule.column for rule in self.rules}.intersection(self.columns.names).difference(events.columns)
+        return events.withColumns({name: F.lit(None).cast(self.columns[name].dataType) for name in sorted(lacking)})
+
+    def valid_rows(self, events: DataFrame) -> DataFrame:
+        return valid_rows(self.with_tested_columns(events), self.rules)
+
+
+def load_rule_set(rule_table: DataFrame, rule_set: str, schema: StructType, max_rules: int = MAX_RULES) -> list[Rule]:
+    """The rules of one set, for one run of the quality job. A set that is empty or has an unusable rule raises."""
+    found = RuleSet.read(rule_table, rule_set, schema, max_rules)
+    if found.skipped:
+        raise ValueError(f"rules {[row.rule_id for row in found.skipped]} of the set {rule_set} cannot be applied")
+    if not found.rules:
         raise ValueError(f"there is no rule set {rule_set}")
-    return rules
+    return list(found.rules)
 
 
-def configured_rule_outcomes(events: DataFrame, rule_table: DataFrame) -> DataFrame:
+def configured_rule_outcomes(events: DataFrame, rule_table: DataFrame, max_rules: int = MAX_RULES) -> DataFrame:
     """What each rule would quarantine: in all, alone within its set, and together with its set.
 
     One scan for each group of sets counts the rows per combination of failed tests, evaluating a test
     that several sets share only once. Every figure is then a sum over those few combinations.
     """
-    outcomes = (_outcomes_of(events, definitions) for definitions in _in_groups(rule_table))
+    outcomes = (_outcomes_of(events, definitions) for definitions in _in_groups(rule_table, max_rules))
     return reduce(lambda done, more: materialize(done).union(more), outcomes)
 
 
@@ -139,7 +184,7 @@ def _outcomes_of(events: DataFrame, definitions: list[Row]) -> DataFrame:
             "rule_id",
             "rule_set",
             "rule_label",
-            f"CASE WHEN test_no IS NULL THEN 'Skipped' WHEN failed_rows > 0 THEN '{FAILED}' ELSE '{PASSED}' END"
+            f"CASE WHEN test_no IS NULL THEN '{SKIPPED}' WHEN failed_rows > 0 THEN '{FAILED}' ELSE '{PASSED}' END"
             " AS outcome",
             "if(test_no IS NULL, NULL, failed_rows) AS failed_rows",
             "if(test_no IS NULL, NULL, sole_failures) AS sole_failures",

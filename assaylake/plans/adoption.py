@@ -1,92 +1,186 @@
-"""Putting another rule set into force on a filled lake, from its checked layers alone."""
+"""Putting a rule set into force on a lake, empty or filled, from its checked layers alone.
+
+An adoption first counts what would move, and sets aside the rows of just those months. Until that
+is on record the lake is unchanged. From then on the adoption only goes forward: the tables refuse
+other writers, and the next job on the lake completes it before it does its own work.
+"""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from assaylake.functions.events import is_finite
+from assaylake.concurrency import run_together
 from assaylake.functions.months import Month
-from assaylake.operators import merge, revenue, rule_sets
-from assaylake.operators.quality import Run
-from assaylake.operators.rules import meets_all
-from assaylake.plans import gold_loads, quality_job
-from assaylake.schemas import AUDIT_COLUMNS, FOLDER, FOLDER_COLUMNS, GOLD_KEY, GOLD_MEASURES, TEXT, joined, struct
+from assaylake.operators import quality, revenue
+from assaylake.operators.quality import FAILED, PASSED, Run
+from assaylake.operators.rule_sets import MAX_RULES, RuleSet
+from assaylake.operators.rules import Rule, meets_all
+from assaylake.plans import checked_layers, gold_loads
+from assaylake.schemas import AUDIT_COLUMNS, BIGINT, FOLDER, GOLD, GOLD_KEY, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import materialize
-from assaylake.sources.storage import Journal
+from assaylake.sources.rule_book import CLEARED, IN_FORCE, STAGED
+from assaylake.sources.scratch import Scratch
+from assaylake.sources.stage import Stage
 
 log = logging.getLogger(__name__)
 
-_SKIPPED = joined(struct(rule_label=TEXT), FOLDER)
+_MOVED = joined(FOLDER, struct(newly_quarantined=BIGINT, released=BIGINT))
+_WAS_VALID = "dq_failed_rules IS NULL"
+_MOVES = f"({_WAS_VALID}) <> (dq_result = '{PASSED}')"
 
 
-def adopt_rule_set(lake: Lake, rule_table: DataFrame, rule_set: str, run: Run, must_exist: bool = True) -> DataFrame:
-    """Deal the stored rows out to Silver and Quarantine under ``rule_set``, and correct Gold in one snapshot.
+def adopt_rule_set(
+    lake: Lake, rule_table: DataFrame, rule_set: str, run: Run, must_exist: bool = True, max_rules: int = MAX_RULES
+) -> DataFrame:
+    """Make ``rule_set`` the lake's rules, move the stored rows accordingly, and correct Gold in one snapshot.
 
-    Bronze is not read, so repairs and erasures hold. The rows are first copied aside, and a stopped
-    adoption loses none as long as the next job on the lake is an adoption, which starts from that
-    copy. Rules that cannot be applied are reported as skipped. A set without any rule would release
-    all of Quarantine, and is refused if it ``must_exist``. Returns the rows moved per month.
+    Bronze is not read, so repairs and erasures hold. Only months in which a row moves, or gets other
+    reasons, are written. Rules that cannot be applied are reported as skipped. A set without any rule
+    would release all of Quarantine, and is refused if it ``must_exist``. Returns the rows moved per
+    month, which after a stop are those of the whole adoption.
     """
-    rules, skipped = rule_sets.read_rule_set(rule_table, rule_set, lake.silver.schema)
-    if must_exist and not rules:
+    wanted = RuleSet.read(rule_table, rule_set, _events(_stored_rows(lake, [], [])).schema, max_rules)
+    if must_exist and not wanted.rules:
         raise ValueError(f"there is no rule set {rule_set} with a rule that can be applied")
-    run, transit = replace(run, rule_set=rule_set), lake.rows_in_transit
-    progress = Journal(transit.folder / "_adoptions")
-    if not progress.last():
-        silver = lake.silver.read().withColumn("dq_was_valid", F.lit(True))
-        quarantine = lake.quarantine.read().drop(*AUDIT_COLUMNS).withColumn("dq_was_valid", F.lit(False))
-        transit.replace_all(silver.unionByName(quarantine, allowMissingColumns=True))
-        progress.append({"run": run.id})
-    rows, is_valid = transit.read(), meets_all(rules).eqNullSafe(True)
-    moved = materialize(
-        rows.groupBy(*FOLDER_COLUMNS).agg(
-            F.count_if(F.col("dq_was_valid") & ~is_valid).alias("newly_quarantined"),
-            F.count_if(~F.col("dq_was_valid") & is_valid).alias("released"),
-        )
-    )
-    months = quality_job.bronze_to_silver(rows.drop("dq_was_valid"), lake, run, rules=rules).months
-    _report_skipped(lake, run, skipped, months)
-    align_gold(lake, rows, f"rule set {rule_set}")
-    progress.append({})
-    transit.clear(transit.months())
-    return moved
+    adoption = finish_adoption(lake)
+    if not (adoption and adoption.rule_set.is_same_as(wanted)):
+        adoption = Adoption.begin(lake, wanted, run)
+        adoption.finish()
+    return adoption.moved_rows()
 
 
-def _report_skipped(lake: Lake, run: Run, skipped: Sequence[Row], months: Sequence[Month]) -> None:
-    for rule in skipped:
-        log.warning("skipped rule %s (%s) of the set %s", rule.rule_id, rule.rule_label, run.rule_set)
-    if rows := [(rule.rule_label, month.year, month.month) for rule in skipped for month in months]:
-        stamps = {"outcome": "Skipped", "run_id": run.id, "run_timestamp": run.timestamp, "rule_set": run.rule_set}
-        report = small_frame(lake.spark, rows, _SKIPPED).selectExpr("*", "year AS run_year", "month AS run_month")
-        lake.dq_results.append(report.withColumns({name: F.lit(value) for name, value in stamps.items()}).coalesce(1))
+def finish_adoption(lake: Lake) -> "Adoption | None":
+    """Complete an adoption that stopped, if there is one, under its own rules and run id."""
+    if record := lake.rule_book.unfinished():
+        adoption = Adoption(lake, record)
+        adoption.finish()
+        return adoption
+    return None
 
 
-def align_gold(lake: Lake, checked: DataFrame, source: str) -> int | None:
-    """Make Gold what loading all of Silver would give, for the keys that any of the ``checked`` rows has.
+def rules_to_apply(lake: Lake, rules: RuleSet | Sequence[Rule] | None = None) -> RuleSet:
+    """How a job that checks rows begins: no adoption is left unfinished, and by default the set in force applies."""
+    finish_adoption(lake)
+    if rules is None:
+        return lake.rule_book.in_force()
+    return rules if isinstance(rules, RuleSet) else RuleSet(None, rules)
 
-    Other keys, such as imported ones, stay. A rule set may admit prices that are not finite; those
-    purchases count, but add no revenue. Returns the snapshot, if anything changed.
-    """
-    silver = lake.silver.read().withColumn("price", F.when(is_finite("price"), F.col("price")).otherwise(0.0))
-    gold = gold_loads.create_gold(lake)
-    if late_safe_months := lake.buyer_days.months():
-        return gold_loads.restate_months(lake, silver, {*late_safe_months, *lake.silver.months()})
-    offered = revenue.daily_revenue(revenue.dated_purchases(silver), FOLDER_COLUMNS)
-    loaded = offered.groupBy(*GOLD_KEY).agg(
-        F.expr(f"max_by(struct({', '.join(GOLD_MEASURES)}), concat(year, month)) AS measures"),
-        F.expr("min(struct(year, month)) AS first_folder"),
-    )
 
-    def changes_to(current: DataFrame) -> DataFrame:
-        folders = current.selectExpr(*GOLD_KEY, "struct(year, month) AS folder")
-        wanted = loaded.join(folders, GOLD_KEY, "left").withColumn("folder", F.coalesce("folder", "first_folder"))
-        wanted = wanted.select(*GOLD_KEY, "measures.*", "folder.*")
-        return merge.sync_changes(current, wanted, [*GOLD_KEY, *FOLDER_COLUMNS], revenue.measures_differ)
+class Adoption:
+    """An adoption that is on record. Each step can be repeated, by this run or by a later one."""
+
+    def __init__(self, lake: Lake, record: dict[str, Any], scratch: Scratch | None = None):
+        self.rule_set = RuleSet.from_json(record["rule_set"])
+        self._lake, self._record, self._scratch = lake.unguarded(), record, scratch
+        self._run = Run(record["run_id"], datetime.fromisoformat(record["started_at"]), self.rule_set.name)
+        self._stage = Stage(lake.silver.stages / record["id"], StructType.fromJson(record["columns"]))
+        self._moved_keys = self._stage.folder / "moved_keys"
+        self._tallies = checked_layers.by_month(record["months"])
+        self._shrinking = self._months_with("newly_quarantined")
+        self._changed = self._months_with("newly_quarantined", "released", "relabelled")
+
+    @classmethod
+    def begin(cls, lake: Lake, rule_set: RuleSet, run: Run) -> "Adoption":
+        """Count the changes, set the rows of their months aside under the new verdicts, and record all that."""
+        lake.rule_book.require_settled()
+        for table in (lake.silver, lake.quarantine):
+            table.settle_appends()
+        stored, scratch = _stored_rows(lake), Scratch(lake.spark, lake.silver.stages)
+        with scratch.released_on_error():
+            record = {
+                "id": scratch.folder.name,
+                "run_id": run.id,
+                "started_at": run.timestamp,
+                "rule_set": rule_set.to_json(),
+                "columns": _events(stored).schema.jsonValue(),
+                "months": [row.asDict() for row in _count_changes(stored, rule_set.rules).collect()],
+            }
+            adoption = cls(lake, record, scratch)
+            run_together(lake.spark, adoption._stage_rows, adoption._note_moved_keys)
+        scratch.retain()
+        lake.rule_book.record(record, STAGED)
+        return adoption
+
+    def write_silver(self) -> None:
+        """A month that loses rows is replaced. One that only gains some keeps its files and gets more."""
+        if self._lake.rule_book.unfinished()["step"] == STAGED:
+            self._lake.silver.clear(self._shrinking)
+            self._lake.rule_book.record(self._record, CLEARED)
+        self._lake.silver.take_in(self._stage.accepted)
+
+    def write_quarantine(self) -> None:
+        checked_layers.replace_quarantine(self._lake, self._stage, self._changed, self.rule_set, self._run)
+
+    def correct_gold(self) -> None:
+        """Only the days and categories in which a purchase moved are computed again."""
+        if months := self._months_for_gold():
+            keys = self._lake.spark.read.schema(GOLD).parquet(self._moved_keys.path).select(*GOLD_KEY)
+            gold_loads.correct_keys(self._lake, keys, months, f"rule set {self.rule_set.name}")
+
+    def append_dq_results(self) -> None:
+        if self._tallies:
+            report = checked_layers.rule_report(self._lake, self._tallies, self.rule_set, self._run)
+            self._lake.dq_results.append_once(report, self._record["id"])
+
+    def finish(self) -> None:
+        if self._changed:
+            run_together(self._lake.spark, self.write_silver, self.write_quarantine)
+            checked_layers.reconcile_counts(self._lake, self._changed)
+        run_together(self._lake.spark, self.correct_gold, self.append_dq_results)
+        self._lake.rule_book.record(self._record, IN_FORCE)
+        for rule in self.rule_set.skipped:
+            log.warning("skipped rule %s (%s) of the set %s", rule.rule_id, rule.rule_label, self.rule_set.name)
+        if self._scratch:
+            self._scratch.release()
+        else:
+            log.warning("finished a stopped adoption; %s is no longer needed", self._stage.folder)
 
-    keys = materialize(revenue.dated_purchases(checked).select(*GOLD_KEY).distinct())
-    return gold.apply(changes_to, source, among=keys)
+    def moved_rows(self) -> DataFrame:
+        rows = [[month[name] for name in _MOVED.names] for month in self._record["months"]]
+        return small_frame(self._lake.spark, sorted(rows), _MOVED)
+
+    def _months_with(self, *changes: str) -> checked_layers.Tallies:
+        return checked_layers.by_month(month for month in self._record["months"] if any(map(month.get, changes)))
+
+    def _months_for_gold(self) -> list[Month]:
+        return list(self._months_with("moved_purchases")) if self._lake.gold.exists() else []
+
+    def _stage_rows(self) -> None:
+        if self._changed:
+            rows = _events(_stored_rows(self._lake, self._shrinking, self._changed))
+            self._stage.add(rows, meets_all(self.rule_set.rules))
+
+    def _note_moved_keys(self) -> None:
+        if months := self._months_for_gold():
+            moving = quality.row_outcomes(_stored_rows(self._lake, months, months), self.rule_set.rules).where(_MOVES)
+            revenue.dated_purchases(moving).select(*GOLD_KEY).distinct().write.parquet(self._moved_keys.path)
+
+
+def _stored_rows(
+    lake: Lake, silver_months: Sequence[Month] | None = None, quarantine_months: Sequence[Month] | None = None
+) -> DataFrame:
+    silver, quarantine = lake.silver.read(silver_months), lake.quarantine.read(quarantine_months)
+    return silver.unionByName(quarantine, allowMissingColumns=True)
+
+
+def _events(stored: DataFrame) -> DataFrame:
+    return stored.drop(*AUDIT_COLUMNS)
+
+
+def _count_changes(stored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each month's tally under the rules and what they change, from one scan of the columns that they test."""
+    fails = F.expr(f"dq_result = '{FAILED}'")
+    return quality.rule_outcomes(
+        quality.row_outcomes(stored, rules),
+        rules,
+        newly_quarantined=F.expr(_WAS_VALID) & fails,
+        released=~F.expr(_WAS_VALID) & ~fails,
+        relabelled=fails & (F.col("dq_failed_rules") != quality.failed_rules_text()),
+        moved_purchases=F.expr(f"event_type = 'purchase' AND {_MOVES}"),
+    )

@@ -1,6 +1,6 @@
 """The monthly quality job on the lake's own Bronze, whoever put the chunks there."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,46 +8,66 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.months import Month, rows_per_month
 from assaylake.operators.quality import Run
-from assaylake.operators.rules import STANDARD_RULES, Rule
+from assaylake.operators.rule_sets import RuleSet
+from assaylake.operators.rules import Rule
 from assaylake.plans import crawl, quality_job, views
 from assaylake.schemas import FOLDER, FOLDER_COLUMNS
 from assaylake.sources import chunks
+from assaylake.sources.chunks import Delivery
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
 
 
 def bronze_events(lake: Lake, months: Iterable[Month] | None = None, line_break: str | None = None) -> DataFrame:
     """The events of Bronze: landed months straight from their chunks, and uploaded ones through the crawler."""
-    months = lake.bronze.months() if months is None else sorted(set(months))
-    uploaded = lake.bronze.uploaded(months)
-    landed = lake.bronze.read(month for month in months if month not in uploaded)
-    if not uploaded:
-        return landed
-    crawl.crawl_bronze(lake, line_break, uploaded)
-    return landed.unionByName(lake.crawled_events.read(uploaded), allowMissingColumns=True)
+    return _events_of(lake, lake.bronze.deliveries(months), line_break)
+
+
+def _events_of(lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str | None) -> DataFrame:
+    if uploaded := {month: delivery for month, delivery in deliveries.items() if delivery.is_uploaded}:
+        crawl.crawl_deliveries(lake, uploaded, line_break)
+    return lake.bronze.read_deliveries(deliveries)
+
+
+def required_deliveries(lake: Lake, months: Iterable[Month] | None) -> dict[Month, Delivery]:
+    """What Bronze holds of the given months, or of all. A given month without a chunk raises."""
+    months = None if months is None else sorted(set(months))
+    deliveries = lake.bronze.deliveries(months)
+    if empty := [str(month) for month in months or () if month not in deliveries]:
+        raise ValueError(f"Bronze has no rows for {', '.join(empty)}")
+    return deliveries
 
 
 def check_bronze(
     lake: Lake,
     run: Run,
     months: Iterable[Month] | None = None,
-    rules: Sequence[Rule] = STANDARD_RULES,
+    rules: RuleSet | Sequence[Rule] | None = None,
     line_break: str | None = None,
 ) -> DataFrame:
     """Take every line of the months' chunks to Silver, Quarantine or the malformed lines. Returns the counts.
 
-    A month without a chunk raises before anything is written, and so, afterwards, does one whose
-    stored rows do not add up to its lines. Parsed CSV is cached for a bounded group of months at a time.
+    Each chunk is unzipped once, and the rules are by default the lake's set in force. A month without
+    a chunk raises before anything is written, and so, afterwards, does one whose stored rows do not
+    add up to its lines.
     """
-    months = lake.bronze.months() if months is None else sorted(set(months))
-    if empty := [str(month) for month in months if not lake.bronze.any_file(month)]:
-        raise ValueError(f"Bronze has no rows for {', '.join(empty)}")
-    uploaded, summaries = lake.bronze.uploaded(months), []
-    lake.malformed_lines.clear(set(months) - set(uploaded))
-    for group in lake.bronze.groups(months) or [[]]:
-        cache = bool(set(group) - set(uploaded)) and lake.bronze.size_bytes(group) <= chunks.GROUP_BYTES
-        events = bronze_events(lake, group, line_break)
-        summaries.append(quality_job.bronze_to_silver(events, lake, run, group, rules, cache, uploaded).summary())
+    return check_deliveries(lake, run, required_deliveries(lake, months), rules, line_break)
+
+
+def check_deliveries(
+    lake: Lake,
+    run: Run,
+    deliveries: Mapping[Month, Delivery],
+    rules: RuleSet | Sequence[Rule] | None = None,
+    line_break: str | None = None,
+) -> DataFrame:
+    """``check_bronze`` for months that are already listed."""
+    chunks.refuse_strays(deliveries)
+    uploaded, summaries = [month for month, delivery in deliveries.items() if delivery.is_uploaded], []
+    lake.malformed_lines.clear(set(deliveries) - set(uploaded))
+    for group in chunks.in_groups(deliveries) or [{}]:
+        events, months = _events_of(lake, group, line_break), list(group)
+        summaries.append(quality_job.bronze_to_silver(events, lake, run, months, rules, may_be_empty=months).summary())
     if uploaded:
         _verify_lines(lake, uploaded)
     return reduce(DataFrame.union, summaries)

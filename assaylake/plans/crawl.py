@@ -1,60 +1,72 @@
 """Crawlers: finding out what has landed or is stored, and putting it in the catalog."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from assaylake.concurrency import run_together
-from assaylake.functions.months import Month, rows_per_month
+from assaylake.functions.csv_text import WIDENING_TYPES
+from assaylake.functions.months import Month
 from assaylake.operators import csv_lines, inventory, quality
+from assaylake.operators.csv_lines import FIELD_TYPES, MALFORMED
 from assaylake.plans.maintenance import RELEASED_FROM
-from assaylake.schemas import CRAWLED_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS, MALFORMED_LINES, QUARANTINE, TEXT
-from assaylake.sources import catalog
-from assaylake.sources.files import list_files
+from assaylake.schemas import CRAWLED_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS, QUARANTINE, TEXT
+from assaylake.sources import catalog, chunks
+from assaylake.sources.chunks import Delivery
+from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
-from assaylake.sources.lines import read_lines
-from assaylake.sources.monthly import well_sized
+from assaylake.sources.lines import Lines, read_lines
+from assaylake.sources.monthly import MonthlyTable, well_sized
 from assaylake.sources.scratch import Scratch, materialize
+from assaylake.sources.stage import SIDE, Stage
 from assaylake.sources.storage import Journal
 
-# More header names than this mean that chunks lack their header, and that values are taken for names.
+# More header names than this mostly mean that chunks lack their header, and that values are taken for names.
 MAX_COLUMNS = 5_000
 
-_RESERVED = (*QUARANTINE.names, *quality.RULE_LISTS, "dq_was_valid", "extras", RELEASED_FROM)
+_RESERVED = (*QUARANTINE.names, *quality.RULE_LISTS, "extras", RELEASED_FROM, MALFORMED, FIELD_TYPES, SIDE)
 
 
-def crawl_bronze(lake: Lake, line_break: str | None = None, months: Iterable[Month] | None = None) -> DataFrame:
+def crawl_bronze(
+    lake: Lake, line_break: str | None = None, months: Iterable[Month] | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Bring the registered table ``crawled_events`` up to date with some months' chunks, or with all.
 
     A CSV table binds fields by position and would shift values wherever headers differ. The table
-    is therefore a Parquet copy of the well-formed lines, bound by name; the other lines are stored
+    is therefore made of the well-formed lines as Parquet, bound by name; the other lines are stored
     in Quarantine. The event columns keep their types whatever the values, and further ones are
-    text. Only new and changed months are read. Returns each month's columns with the types found.
+    text. One listing finds the new and changed months, and their lines are unzipped and written
+    once. New names beyond ``max_columns`` raise. Returns each month's columns with the types found.
     """
-    months = lake.bronze.months() if months is None else sorted(set(months))
+    deliveries = lake.bronze.deliveries(months)
+    crawl_deliveries(lake, deliveries, line_break, max_columns)
+    return lake.crawled_columns.read(deliveries).select(*FOLDER_COLUMNS, "column_name", "data_type", "files", "filled")
+
+
+def crawl_deliveries(
+    lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str | None = None, max_columns: int = MAX_COLUMNS
+) -> None:
+    """``crawl_bronze`` for months that are already listed."""
+    chunks.refuse_strays(deliveries)
     journal = _journal(lake)
     state = journal.last() or {"columns": {}, "listings": {}, "lines": {}}
-    checksums = run_together(lake.spark, *(partial(_listing, lake, month) for month in months))
-    listings = {month: f"{line_break!r} {checksum}" for month, checksum in zip(months, checksums)}
-    changed = [month for month in months if listings[month] != state["listings"].get(str(month))]
-    for group in lake.bronze.groups(changed):
-        with Scratch(lake.spark) as scratch:
-            split = csv_lines.split_lines(read_lines(lake, line_break, group)).drop("header")
-            split = scratch.keep(split.withColumn("line_text", F.expr("if(fields IS NULL, line_text, NULL)")))
-            found = scratch.keep(csv_lines.discover_columns(split))
-            state["columns"] = _with_new_columns(state["columns"], found)
-            # Recorded first, so that a header name keeps its column even if the crawl stops below.
-            journal.append(state)
-            lines = _store(lake, split, found, state["columns"], group)
+    listings = {month: f"{line_break!r} {delivery.checksum}" for month, delivery in deliveries.items()}
+    changed = [month for month in deliveries if listings[month] != state["listings"].get(str(month))]
+    for group in chunks.in_groups({month: deliveries[month] for month in changed}):
+        passes = list(read_lines(lake, group, line_break))
+        names = _HeaderNames(passes)
+        state["columns"] = _with_new_columns(state["columns"], names.in_order(), max_columns)
+        # Recorded first, so that a header name keeps its column even if the crawl stops below.
+        journal.append(state)
+        lines = _store(lake, passes, names, state["columns"], list(group))
         state["listings"] |= {str(month): listings[month] for month in group}
         state["lines"] |= {str(month): lines.get(month, 0) for month in group}
         journal.append(state)
-    lake.create_databases("bronze")
-    lake.crawled_events.register()
-    return lake.crawled_columns.read(months).select(*FOLDER_COLUMNS, "column_name", "data_type", "files", "filled")
+    if not catalog.is_registered(lake.crawled_events.name, lake.crawled_events.folder):
+        lake.create_databases("bronze")
+        lake.crawled_events.register()
 
 
 def column_names(lake: Lake) -> dict[str, str]:
@@ -71,43 +83,65 @@ def _journal(lake: Lake) -> Journal:
     return Journal(lake.crawled_events.folder / "_crawls")
 
 
-def _listing(lake: Lake, month: Month) -> str:
-    """A checksum of a month's file names, sizes and times. A file that would not be read as a chunk raises."""
-    other_name = F.when(~F.col("object_key").rlike(r"^[^/]*\.csv\.gz\z"), F.col("object_key"))
-    files = list_files(lake.bronze.folder / month.folder)
-    checksum, stray = files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.min(other_name)).first()
-    if stray:
-        raise ValueError(f"{stray} in {month} is no gzip CSV chunk, and its rows would be lost")
-    return str(checksum)
+class _HeaderNames:
+    """For each month and name in its headers: how many files have it, and its earliest place in one."""
+
+    def __init__(self, passes: Iterable[Lines]):
+        self._files, self._places = Counter(), {}
+        for lines in passes:
+            for delivered, names, files in lines.headers.groupBy("delivered", "names").count().collect():
+                for name, place in {name: place for place, name in reversed(list(enumerate(names or ())))}.items():
+                    key = Month.parse(delivered), name
+                    self._files[key] += files
+                    self._places[key] = min(place, self._places.get(key, place))
+
+    def in_order(self) -> list[str]:
+        return list(dict.fromkeys(name for _, name in sorted((place, key[1]) for key, place in self._places.items())))
+
+    def described(self, columns: Mapping[str, str], profiles: Mapping[Month, Row]) -> Iterator[tuple]:
+        """The rows of ``crawled_columns``. A column without a value is text."""
+        for (month, name), files in self._files.items():
+            filled = profiles[month].filled[columns[name]] if month in profiles else 0
+            data_type = WIDENING_TYPES[profiles[month].fits[columns[name]] if filled else -1]
+            yield name, data_type, files, filled, self._places[month, name], month.year, month.month
 
 
-def _with_new_columns(columns: Mapping[str, str], found: DataFrame) -> dict[str, str]:
-    names = found.groupBy("column_name").agg(F.min("position").alias("position")).orderBy("position", "column_name")
+def _with_new_columns(columns: Mapping[str, str], names: Iterable[str], max_columns: int) -> dict[str, str]:
     columns = dict(columns)
-    for name, _ in names.take(MAX_COLUMNS + 1):
-        if name not in columns:
-            columns[name] = name if name in EVENT_FIELDS.names else _free_name(name, [*columns.values(), *_RESERVED])
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the chunks name more than {MAX_COLUMNS} columns; do they all start with a header?")
+    for name in (name for name in names if name not in columns):
+        if len(columns) >= max_columns:
+            raise ValueError(f"the chunks name more than {max_columns} columns; do they all start with a header?")
+        columns[name] = name if name in EVENT_FIELDS.names else _free_name(name, [*columns.values(), *_RESERVED])
     return columns
 
 
 def _store(
-    lake: Lake, split: DataFrame, found: DataFrame, columns: Mapping[str, str], months: Sequence[Month]
+    lake: Lake, passes: list[Lines], names: _HeaderNames, columns: Mapping[str, str], months: list[Month]
 ) -> dict[Month, int]:
     """Write the rows, the malformed lines and the columns of some months, and count their lines."""
     typed = {field.name: (field.name, field.dataType) for field in EVENT_FIELDS}
     further = {column: (name, TEXT) for name, column in columns.items() if column not in typed}
-    below_header = split.where("line_no > 1")
-    malformed = below_header.where("fields IS NULL").select(*MALFORMED_LINES.names)
-    lines, *_ = run_together(
-        lake.spark,
-        lambda: rows_per_month(below_header),
-        lambda: lake.crawled_events.replace(csv_lines.conform_lines(split, typed | further), months),
-        lambda: lake.malformed_lines.replace(well_sized(malformed), months),
-        lambda: lake.crawled_columns.replace(well_sized(found.select(*CRAWLED_COLUMNS.names)), months),
-    )
-    return lines
+    conformed = [csv_lines.conform_lines(*lines, typed | further) for lines in passes]
+    with Scratch(lake.spark, lake.crawled_events.stages) as scratch:
+        stage = Stage(scratch.folder, conformed[0].schema)
+        for rows in conformed:
+            stage.add(rows, rows[MALFORMED].isNull())
+        rejected = stage.rejected.read()
+        profiles, _ = run_together(
+            lake.spark,
+            csv_lines.profile_columns(stage.accepted.read().union(rejected)).collect,
+            lambda: lake.malformed_lines.replace(well_sized(rejected.select(f"{MALFORMED}.*", *FOLDER_COLUMNS)), months),
+        )
+        profiles = {Month(row.year, row.month): row for row in profiles}
+        stage.require_all(row.lines for row in profiles.values())
+        events = MonthlyTable(stage.accepted.folder, rejected.drop(MALFORMED, FIELD_TYPES).schema)
+        described = small_frame(lake.spark, names.described(columns, profiles), CRAWLED_COLUMNS)
+        run_together(
+            lake.spark,
+            lambda: lake.crawled_events.take_in(events, replacing=months),
+            lambda: lake.crawled_columns.replace(described.coalesce(1), months),
+        )
+    return {month: row.lines for month, row in profiles.items()}
 
 
 def _free_name(header_name: str, taken: Iterable[str]) -> str:

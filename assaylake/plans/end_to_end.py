@@ -10,8 +10,11 @@ from assaylake.concurrency import run_together
 from assaylake.functions.months import Month, in_months
 from assaylake.operators import reports, revenue
 from assaylake.operators.quality import Run
-from assaylake.operators.rules import STANDARD_RULES, Rule, valid_rows
+from assaylake.operators.rule_sets import RuleSet
+from assaylake.operators.rules import Rule
 from assaylake.plans import chunk_job, gold_loads, views
+from assaylake.plans.adoption import rules_to_apply
+from assaylake.plans.catch_up import Ledger
 from assaylake.schemas import FOLDER_COLUMNS, GOLD_KEY, GOLD_MEASURES
 from assaylake.sources.chunks import CHUNK_ROWS
 from assaylake.sources.lake import Lake
@@ -22,23 +25,25 @@ def run_lake(
     run: Run,
     months: Iterable[Month] | None = None,
     source: DataFrame | None = None,
-    rules: Sequence[Rule] = STANDARD_RULES,
+    rules: RuleSet | Sequence[Rule] | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Take ``months``, or all of Bronze, through every layer. Returns the lake's monthly overview.
 
-    With ``source``, its rows are landed first. Without it, Bronze is taken as it is.
+    With ``source``, its rows are landed first. Without it, Bronze is taken as it is. The rules are by
+    default the lake's set in force. A later ``catch_up`` knows these deliveries as done.
     """
     months = None if months is None else sorted(set(months))
     if source is not None:
         lake.bronze.land(source, months, chunk_rows)
-    months = lake.bronze.months() if months is None else months
-    chunk_job.check_bronze(lake, run, months, rules)
+    deliveries = chunk_job.required_deliveries(lake, months)
+    months = list(deliveries)
+    chunk_job.check_deliveries(lake, run, deliveries, rules)
     before = lake.gold.latest()
     gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read(months))
-    views.register_lake(lake)
     checks = partial(verify_counts, lake, run, months), partial(verify_gold, lake, months, rules, before)
-    run_together(lake.spark, *checks)
+    run_together(lake.spark, partial(views.register_lake, lake), *checks)
+    Ledger(lake).mark_done(deliveries)
     return overview(lake)
 
 
@@ -46,19 +51,22 @@ def verify_counts(lake: Lake, run: Run, months: Sequence[Month]) -> None:
     """Raise unless the stored layers hold exactly as many rows as the run found in Bronze."""
     counts = [*FOLDER_COLUMNS, "valid_records", "quarantined_records", "total_records"]
     reports_of_run = lake.dq_results.read(months).where(F.col("run_id") == run.id)
-    reported = reports_of_run.where("total_records > 0").select(*counts).distinct()
+    latest = F.max_by(F.struct(*counts), "run_timestamp").alias("report")
+    reported = reports_of_run.groupBy(*FOLDER_COLUMNS).agg(latest).select("report.*").where("total_records > 0")
     stored = reports.layer_counts(lake.silver.read(months), lake.quarantine.read(months))
     if mismatch := reported.exceptAll(stored).take(1):
         raise RuntimeError(f"the stored layers do not match the run's report: {mismatch[0]}")
 
 
-def verify_gold(lake: Lake, months: Sequence[Month], rules: Sequence[Rule] = STANDARD_RULES, since: int = 0) -> None:
+def verify_gold(
+    lake: Lake, months: Sequence[Month], rules: RuleSet | Sequence[Rule] | None = None, since: int = 0
+) -> None:
     """Raise unless the rows loaded into Gold after snapshot ``since`` are what rows that meet every rule add up to.
 
     That goes both ways: a key that those loads wrote and that no valid purchase supports raises too.
     """
-    measures = f"struct({', '.join(GOLD_MEASURES)})"
-    purchases = revenue.dated_purchases(valid_rows(lake.silver.read(months), rules))
+    measures, rule_set = f"struct({', '.join(GOLD_MEASURES)})", rules_to_apply(lake, rules)
+    purchases = revenue.dated_purchases(rule_set.valid_rows(lake.silver.read(months)))
     expected = (
         revenue.daily_revenue(purchases, FOLDER_COLUMNS)
         .groupBy(*GOLD_KEY)
@@ -69,7 +77,7 @@ def verify_gold(lake: Lake, months: Sequence[Month], rules: Sequence[Rule] = STA
     unexpected = lake.gold.keys_written_after(since).join(expected, GOLD_KEY, "left_anti")
     mismatch, suspect = run_together(lake.spark, lambda: wrong.take(1), lambda: unexpected.take(1))
     if suspect and not mismatch:
-        elsewhere = revenue.dated_purchases(valid_rows(lake.silver.read().where(~in_months(months)), rules))
+        elsewhere = revenue.dated_purchases(rule_set.valid_rows(lake.silver.read().where(~in_months(months))))
         mismatch = unexpected.join(elsewhere.select(*GOLD_KEY).distinct(), GOLD_KEY, "left_anti").take(1)
     if mismatch:
         raise RuntimeError(f"Gold does not match the valid rows of Silver: {mismatch[0]}")

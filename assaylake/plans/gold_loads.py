@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.months import Month, in_months, on_days
 from assaylake.operators import merge, revenue
-from assaylake.schemas import FOLDER_COLUMNS, GOLD, GOLD_KEY
+from assaylake.schemas import FOLDER_COLUMNS, GOLD, GOLD_KEY, GOLD_MEASURES
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import well_sized
 from assaylake.sources.scratch import Scratch
@@ -70,6 +70,7 @@ def load_months(gold: VersionedTable, silver: DataFrame) -> int | None:
 
 def load_gold_month(lake: Lake, month: Month) -> int | None:
     """Upsert one month of the stored Silver layer. Returns its snapshot, if it had rows."""
+    lake.rule_book.require_settled()
     return load_months(lake.gold, lake.silver.read([month]))
 
 
@@ -104,6 +105,39 @@ def restate_months(lake: Lake, silver: DataFrame, months: Iterable[Month]) -> in
     return snapshot
 
 
+def is_late_safe(lake: Lake) -> bool:
+    """Whether the lake's Gold is loaded by ``restate_months``."""
+    return lake.buyer_days.folder.exists()
+
+
+def correct_keys(lake: Lake, keys: DataFrame, months: Iterable[Month], source: str) -> int | None:
+    """Make these keys of Gold what loading all of Silver would give, after their purchases in ``months`` changed.
+
+    A key that has lost its last purchase is deleted. Other keys, such as imported ones, stay, and
+    only the purchases of the keys' days are read. Returns the snapshot, if anything changed.
+    """
+    if is_late_safe(lake):
+        return restate_months(lake, lake.silver.read(months), months)
+    first, last = keys.selectExpr("string(min(event_date))", "string(max(event_date))").first()
+    if first is None:
+        return None
+    # A time starts with its date, so this filter on the text reaches the Parquet statistics.
+    on_those_days = lake.silver.read().where(f"event_time >= '{first}' AND event_time < '{last[:-1]}:'")
+    purchases = revenue.dated_purchases(on_those_days).join(keys, GOLD_KEY, "left_semi")
+    loaded = revenue.daily_revenue(purchases, FOLDER_COLUMNS).groupBy(*GOLD_KEY).agg(
+        F.expr(f"max_by(struct({', '.join(GOLD_MEASURES)}), concat(year, month)) AS measures"),
+        F.expr("min(struct(year, month)) AS first_folder"),
+    )
+
+    def changes_to(current: DataFrame) -> DataFrame:
+        folders = current.selectExpr(*GOLD_KEY, "struct(year, month) AS folder")
+        wanted = loaded.join(folders, GOLD_KEY, "left").withColumn("folder", F.coalesce("folder", "first_folder"))
+        wanted = wanted.select(*GOLD_KEY, "measures.*", "folder.*")
+        return merge.sync_changes(current, wanted, [*GOLD_KEY, *FOLDER_COLUMNS], revenue.measures_differ)
+
+    return create_gold(lake).apply(changes_to, source, among=keys)
+
+
 def load_history(gold: VersionedTable) -> DataFrame:
     """Gold's snapshots in commit order, with the ``year`` and ``month`` of those that loaded one."""
     one_month = "source RLIKE '^[0-9]{4}-[0-9]{2}$'"

@@ -1,4 +1,4 @@
-"""Reading chunks that other systems landed, and setting aside the lines that cannot be read."""
+"""Reading chunks that other systems landed line by line, so that every value can be traced to its file and line."""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +7,6 @@ from assaylake.schemas import MALFORMED_LINES
 from assaylake.sources.lake import Lake
 from assaylake.sources.lines import read_lines
 from assaylake.sources.monthly import well_sized
-from assaylake.sources.scratch import materialize
 
 
 def malformed_lines(bound: DataFrame) -> DataFrame:
@@ -16,10 +15,14 @@ def malformed_lines(bound: DataFrame) -> DataFrame:
 
 
 def read_landed_events(lake: Lake, line_break: str | None = None) -> DataFrame:
-    """Every line below a header as a typed row. The text of the malformed ones is stored in Quarantine.
+    """Every line below a header as a typed row of the table ``parsed_lines``, which is written in one pass.
 
-    Unzipping and splitting is the costly part, so it is done once for both outputs.
+    The text of the malformed ones is stored in Quarantine as well.
     """
-    bound = materialize(csv_lines.bind_events(read_lines(lake, line_break)))
-    lake.malformed_lines.replace(malformed_lines(bound), lake.bronze.months())
-    return bound.where("line_no > 1").drop("line_text")
+    deliveries, table = lake.bronze.deliveries(), lake.parsed_lines
+    for number, (lines, headers) in enumerate(read_lines(lake, deliveries, line_break)):
+        rows = csv_lines.bind_events(lines.where("line_no > 1"), headers)
+        table.append(rows) if number else table.replace(rows, deliveries)
+    parsed = table.read(deliveries)
+    lake.malformed_lines.replace(malformed_lines(parsed), deliveries)
+    return parsed.selectExpr("* EXCEPT (extras, line_text)", "extras")

@@ -12,7 +12,9 @@ from assaylake.concurrency import run_together
 from assaylake.functions.columns import quoted
 from assaylake.functions.months import Month, in_months, rows_per_month
 from assaylake.operators.repair import repair_events
-from assaylake.operators.rules import STANDARD_RULES, Rule
+from assaylake.operators.rule_sets import RuleSet
+from assaylake.operators.rules import Rule
+from assaylake.plans.adoption import finish_adoption, rules_to_apply
 from assaylake.schemas import AUDIT_COLUMNS, BIGINT, FOLDER, FOLDER_COLUMNS, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
@@ -40,6 +42,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     The tables derived from them are cleaned too, with all their history. Bronze stays as delivered,
     so a month that is checked again must be erased again. Returns the deleted rows per month.
     """
+    finish_adoption(lake)
     with Scratch(lake.spark) as scratch:
         wanted = requests.where("user_id IS NOT NULL").select("user_id").distinct()
         users, found = scratch.keep_and_measure(wanted, count="count(*)")
@@ -111,14 +114,15 @@ def _merged(files: Mapping[Month, int]) -> Layout:
     return layout
 
 
-def replay_quarantine(lake: Lake, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Repair the quarantined rows and move those that now pass to their month of Silver.
+def replay_quarantine(lake: Lake, rules: RuleSet | Sequence[Rule] | None = None) -> DataFrame:
+    """Repair the quarantined rows and move those that now pass, by default the set in force, to Silver.
 
     A released row records a digest of what it was. That keeps it from serving as evidence for later
     repairs, and from being released again if the job stops between its two writes, however
     Quarantine is rewritten meanwhile. Copies share a digest and are released together. Rows that
     stay keep their delivered values. Returns every row as repaired, with ``released``.
     """
+    rule_set = rules_to_apply(lake, rules)
     for table in (lake.silver, lake.quarantine):
         table.create()
         table.settle_appends()
@@ -127,7 +131,8 @@ def replay_quarantine(lake: Lake, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
     if RELEASED_FROM not in silver.columns:
         silver = silver.withColumn(RELEASED_FROM, F.lit(None).cast("string"))
     with Scratch(lake.spark) as scratch:
-        repaired = materialize(repair_events(quarantined, silver.where(f"{RELEASED_FROM} IS NULL"), scratch, rules))
+        trusted = silver.where(f"{RELEASED_FROM} IS NULL")
+        repaired = materialize(repair_events(rule_set.with_tested_columns(quarantined), trusted, scratch, rule_set.rules))
     tallies = repaired.groupBy(*FOLDER_COLUMNS).agg(F.count_if("released"), F.expr("count_if(NOT released)"))
     if staying := {Month(year, month): kept for year, month, freed, kept in tallies.collect() if freed}:
         released = repaired.where("released").drop("user_repaired", "released", *AUDIT_COLUMNS)

@@ -3,31 +3,34 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
 from assaylake.functions.events import is_finite, total
 from assaylake.functions.months import Month, in_months, months_in
-from assaylake.operators import quality, reports
-from assaylake.operators.quality import Run
-from assaylake.operators.rules import STANDARD_RULES, Rule
+from assaylake.operators import quality
+from assaylake.operators.quality import FAILED, PASSED, Run
+from assaylake.operators.rule_sets import RuleSet
+from assaylake.operators.rules import Rule, meets_all, require_usable
+from assaylake.plans import checked_layers
+from assaylake.plans.adoption import rules_to_apply
+from assaylake.plans.checked_layers import Tally
 from assaylake.schemas import FOLDER_COLUMNS
-from assaylake.sources.frames import small_frame
-from assaylake.sources.lake import BRONZE_EVENTS, Lake
-from assaylake.sources.monthly import well_sized
+from assaylake.sources.lake import Lake
+from assaylake.sources.scratch import Scratch
+from assaylake.sources.stage import Stage
 
 log = logging.getLogger(__name__)
 
 
 class QualityCheck:
-    """Some months of Bronze, counted against the rules and ready to be written.
+    """Some months of Bronze, split by the rules and ready to take their place in the layers.
 
-    Making one writes nothing, and raises if a month is empty, unless it ``may_be_empty``. Each
-    write replaces what an earlier attempt left. The report comes last, after the stored rows have
-    been counted, so a month with a report is complete. However many months there are, each step is
-    one Spark job, and only the failed rows are shuffled.
+    Making one changes no layer, and raises if a month is empty, unless it ``may_be_empty``. It reads
+    Bronze once, however large, and writes both verdicts beside Silver without a shuffle. Each write
+    then replaces what an earlier attempt left. The report comes last, after the stored rows have
+    been counted, so a month with a report is complete.
     """
 
     def __init__(
@@ -36,59 +39,64 @@ class QualityCheck:
         lake: Lake,
         run: Run,
         months: Iterable[Month] | None = None,
-        rules: Sequence[Rule] = STANDARD_RULES,
+        rules: RuleSet | Sequence[Rule] | None = None,
         may_be_empty: Iterable[Month] = (),
     ):
-        self.lake, self.run, self.rules = lake, run, rules
-        wanted = None if months is None else sorted(set(months))
-        outcomes = quality.row_outcomes(bronze if wanted is None else bronze.where(in_months(wanted)), rules)
-        self._passed, self._failed = quality.split_by_outcome(outcomes)
-        tallies = quality.rule_outcomes(outcomes, rules)
-        self._counts = {Month(row.year, row.month): row for row in tallies.collect()}
-        for month in set(wanted or []).intersection(may_be_empty).difference(self._counts):
-            self._counts[month] = Row(*tallies.columns)(month.year, month.month, 0, 0, 0, [0] * len(rules))
-        self.months = sorted(self._counts)
-        self._require_rows(wanted or [])
-        self._tallies = small_frame(lake.spark, self._counts.values(), tallies.schema)
+        self.lake, self.rule_set = lake, rules_to_apply(lake, rules)
+        self.run, self.rules = run.under(self.rule_set.name), self.rule_set.rules
+        wanted, events = None if months is None else set(months), self.rule_set.with_tested_columns(bronze)
+        require_usable(self.rules, events)
+        if wanted is not None:
+            _require_rows(events, sorted(wanted.difference(may_be_empty)))
+            events = events.where(in_months(wanted))
+        events, self._scratch = quality.silver_rows(events), Scratch(lake.spark, lake.silver.stages)
+        self._stage = Stage(self._scratch.folder, events.schema)
+        self._tallies = dict.fromkeys(wanted or (), Tally(0, 0, 0, [0] * len(self.rules)))
+        if wanted != set():
+            with self._scratch.released_on_error():
+                self._stage.add(events, meets_all(self.rules))
+                self._tallies |= self._count()
+        self.months = sorted(self._tallies)
 
     def write_silver(self) -> None:
-        filled = [month for month in self.months if self._counts[month].valid_records]
-        self.lake.silver.replace(quality.silver_rows(self._passed), filled)
-        self.lake.silver.clear(set(self.months) - set(filled))
+        self.lake.silver.take_in(self._stage.accepted, replacing=self.months)
 
     def write_quarantine(self) -> None:
-        filled = [month for month in self.months if self._counts[month].quarantined_records]
-        rows = quality.quarantine_rows(self._failed, self.run, BRONZE_EVENTS)
-        self.lake.quarantine.replace(well_sized(rows), filled)
-        self.lake.quarantine.clear(set(self.months) - set(filled))
+        checked_layers.replace_quarantine(self.lake, self._stage, self._tallies, self.rule_set, self.run)
 
     def append_dq_results(self) -> None:
-        """The report is a row per month and rule, so one task writes it, as one file per month."""
-        self.lake.dq_results.append(quality.dq_run_report(self._tallies, self.rules, self.run).coalesce(1))
+        self.lake.dq_results.append(checked_layers.rule_report(self.lake, self._tallies, self.rule_set, self.run))
 
     def write(self) -> "QualityCheck":
-        run_together(self.lake.spark, self.write_silver, self.write_quarantine)
-        self._reconcile_counts()
-        self.append_dq_results()
-        for month, counts in sorted(self._counts.items()):
-            log.info("%s: %d rows passed, %d quarantined", month, counts.valid_records, counts.quarantined_records)
+        with self._scratch:
+            if self.months:
+                run_together(self.lake.spark, self.write_silver, self.write_quarantine)
+                checked_layers.reconcile_counts(self.lake, self._tallies)
+                self.append_dq_results()
+        for month, tally in sorted(self._tallies.items()):
+            log.info("%s: %d rows passed, %d quarantined", month, tally.valid_records, tally.quarantined_records)
         return self
 
     def summary(self) -> DataFrame:
         """One row per month with its counts and health score."""
-        return self._tallies.drop("failures").withColumn("data_health_score", quality.run_health_score())
+        counts = checked_layers.as_frame(self.lake, self._tallies).drop("failures")
+        return counts.withColumn("data_health_score", quality.run_health_score())
 
-    def _require_rows(self, wanted: Sequence[Month]) -> None:
-        if empty := [str(month) for month in wanted if month not in self._counts]:
-            raise ValueError(f"Bronze has no rows for {', '.join(empty)}")
+    def _count(self) -> dict[Month, Tally]:
+        """The passed rows are counted from their files' footers, and only the failed ones are read."""
+        passed = self._stage.accepted.read().select(*FOLDER_COLUMNS, F.lit(PASSED).alias("dq_result"))
+        failed = self._stage.rejected.read().withColumn("dq_result", F.lit(FAILED))
+        outcomes = quality.rule_outcomes(failed.unionByName(passed, allowMissingColumns=True), self.rules)
+        tallies = checked_layers.by_month(outcomes.collect())
+        self._stage.require_all(tally.total_records for tally in tallies.values())
+        return tallies
 
-    def _reconcile_counts(self) -> None:
-        """The writes scan Bronze anew, so what they stored is counted from the files."""
-        layers = reports.layer_counts(self.lake.silver.read(self.months), self.lake.quarantine.read(self.months))
-        stored = {Month(row.year, row.month): (row.valid_records, row.quarantined_records) for row in layers.collect()}
-        for month, counts in self._counts.items():
-            if (found := stored.get(month, (0, 0))) != (counts.valid_records, counts.quarantined_records):
-                raise RuntimeError(f"Silver and Quarantine hold {found} rows of {month}, against {counts}")
+
+def _require_rows(events: DataFrame, months: Sequence[Month]) -> None:
+    """Each probe stops at the first row that it finds."""
+    is_empty = run_together(events.sparkSession, *(events.where(in_months([month])).isEmpty for month in months))
+    if empty := [str(month) for month, has_none in zip(months, is_empty) if has_none]:
+        raise ValueError(f"Bronze has no rows for {', '.join(empty)}")
 
 
 def bronze_to_silver(
@@ -96,46 +104,40 @@ def bronze_to_silver(
     lake: Lake,
     run: Run,
     months: Iterable[Month] | None = None,
-    rules: Sequence[Rule] = STANDARD_RULES,
-    cache: bool = False,
+    rules: RuleSet | Sequence[Rule] | None = None,
     may_be_empty: Iterable[Month] = (),
 ) -> QualityCheck:
     """Check the given months, or all, and replace their Silver and Quarantine.
 
-    Months that this run id has already finished are left alone, so starting a stopped run again
-    completes it. The job reads Bronze three times. That is cheap for Parquet; for CSV, ``cache``
-    keeps the parsed rows on the executors instead.
+    The rules are the lake's set in force, unless others are given for this run. Months that this run
+    id has already finished under the same set are left alone, so starting a stopped run again
+    completes it.
     """
-    months = None if months is None else set(months)
-    finished = finished_months(lake, run)
+    rule_set = rules_to_apply(lake, rules)
+    finished = finished_months(lake, run.under(rule_set.name))
     if months is not None:
-        months -= finished
-        bronze = bronze.where(in_months(months))
+        months = set(months) - finished
     elif finished:
         bronze = bronze.where(~in_months(finished))
-    if cache:
-        bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check = QualityCheck(bronze, lake, run, months, rules, may_be_empty)
-        return check.write() if check.months else check
-    finally:
-        if cache:
-            bronze.unpersist()
+    return QualityCheck(bronze, lake, run, months, rule_set, may_be_empty).write()
 
 
 def check_month_by_month(
-    bronze: DataFrame, lake: Lake, run: Run, months: Iterable[Month], rules: Sequence[Rule] = STANDARD_RULES
+    bronze: DataFrame, lake: Lake, run: Run, months: Iterable[Month], rules: RuleSet | Sequence[Rule] | None = None
 ) -> None:
     """Run the job for one month after the other, so that a stop costs at most one month's work."""
-    for month in sorted(set(months) - finished_months(lake, run)):
-        QualityCheck(bronze, lake, run, [month], rules).write()
+    rule_set = rules_to_apply(lake, rules)
+    for month in sorted(set(months) - finished_months(lake, run.under(rule_set.name))):
+        QualityCheck(bronze, lake, run, [month], rule_set).write()
 
 
 def finished_months(lake: Lake, run: Run) -> set[Month]:
-    """The months for which a run has stored its report."""
+    """The months for which a run has stored its report under its rule set."""
     if not lake.dq_results.folder.exists():
         return set()
-    return set(months_in(lake.dq_results.read().where(F.col("run_id") == run.id)))
+    reports = lake.dq_results.read()
+    rule_set = F.col("rule_set") if "rule_set" in reports.columns else F.lit(None)
+    return set(months_in(reports.where((F.col("run_id") == run.id) & rule_set.eqNullSafe(run.rule_set))))
 
 
 def stored_layers(lake: Lake, months: Iterable[Month] | None = None) -> DataFrame:

@@ -55,6 +55,11 @@ def register_lake(lake: Lake) -> list[str]:
     return [_create_view(lake, view) for view in VIEWS]
 
 
+def is_registered(lake: Lake) -> bool:
+    """Whether the session's catalog has every report."""
+    return all(lake.spark.catalog.tableExists(lake.catalog_name("gold", view)) for view in VIEWS)
+
+
 def _create_view(lake: Lake, view: str) -> str:
     name, (query, layers) = lake.catalog_name("gold", view), VIEWS[view]
     catalog.register_view(lake.spark, name, query.format(**{layer: lake.layers[layer].name for layer in layers}))

@@ -1,17 +1,20 @@
 """Getting events into Bronze and out again, and the run through all layers."""
 
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assaylake.functions.months import in_months, months_in
 from assaylake.operators.quality import Run
-from assaylake.plans import chunk_job, crawl, end_to_end, ingest, quality_job
-from assaylake.schemas import EVENTS
+from assaylake.plans import catch_up, chunk_job, crawl, end_to_end, ingest, quality_job
+from assaylake.schemas import EVENTS, FOLDER_COLUMNS
 from assaylake.sources import lines
 from assaylake.sources.chunks import CHUNK_ROWS
 from assaylake.sources.inputs import read_input
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import Scratch
+from assaylake.sources.scratch import Scratch, materialize
 
 
 def lake_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,6 +23,26 @@ def lake_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     return end_to_end.run_lake(Lake.temporary(spark), Run.new("end_to_end"), source=events)
 
 
+def lake_catch_up(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of four scheduled runs took up and left stored: after two months, the rest, a redelivery and nothing."""
+    events, redelivery = (read_input(spark, tables, table) for table in ("bronze_events", "bronze_redelivery"))
+    is_early, opened, reports = in_months(months_in(events)[:2]), Lake.temporary(spark).reopened, []
+    for run_no, delivery in enumerate([events.where(is_early), events.where(~is_early), redelivery, None], start=1):
+        if delivery is not None:
+            opened().bronze.land(delivery)
+        processed = catch_up.catch_up(opened(), Run.new("scheduled"))
+        report = end_to_end.overview(opened()).select(
+            F.lit(run_no).cast("bigint").alias("run_no"),
+            *FOLDER_COLUMNS,
+            in_months(processed).alias("processed"),
+            F.col("valid_records").alias("silver_rows"),
+            F.col("quarantined_records").alias("quarantine_rows"),
+            "monthly_revenue",
+        )
+        reports.append(materialize(report))
+    return reduce(DataFrame.union, reports)
+
+
 def land_bronze_chunks(spark: SparkSession, tables: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The events as they come back from gzip CSV chunks: unchanged, except that empty text is null."""
     lake = Lake.temporary(spark)

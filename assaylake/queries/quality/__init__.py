@@ -1,7 +1,6 @@
 """The quality job, what it stores, and working with its rules and its Quarantine."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 from assaylake.functions.months import Month, in_months, months_in
 from assaylake.operators import quality, reconciliation, rule_sets, rule_suggestions
 from assaylake.operators.quality import Run
+from assaylake.operators.rule_sets import RuleSet
 from assaylake.plans import adoption, gold_loads, maintenance, quality_job, views
 from assaylake.schemas import EVENTS, FOLDER_COLUMNS
 from assaylake.sources.inputs import read_input
-from assaylake.sources.lake import Lake
+from assaylake.sources.lake import BRONZE_EVENTS, Lake
+from assaylake.sources.monthly import well_sized
 from assaylake.sources.scratch import materialize
 
 
@@ -111,8 +112,8 @@ def adopt_rule_set(
     """What each month holds after each rule set in turn was put into force, and how many rows that moved."""
     events, rule_table = (read_input(spark, tables, table) for table in ("bronze_events", "quality_rules"))
     lake, stages = Lake.temporary(spark), []
-    rules, _ = rule_sets.read_rule_set(rule_table, first, EVENTS)
-    quality_job.bronze_to_silver(events, lake, replace(Run.new("quality"), rule_set=first), rules=rules)
+    adoption.adopt_rule_set(lake, rule_table, first, Run.new("adoption"), must_exist=False)
+    quality_job.bronze_to_silver(events, lake, Run.new("quality"))
     gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read())
     for name in adopted:
         moved = adoption.adopt_rule_set(lake, rule_table, name, Run.new("adoption"), must_exist=False)
@@ -122,6 +123,33 @@ def adopt_rule_set(
     return reduce(DataFrame.union, stages).select("rule_set", *FOLDER_COLUMNS, *counts, "revenue")
 
 
+def rules_stay_in_force(
+    spark: SparkSession, tables: str, sets: tuple[str, str, str] = ("standard", "strict", "required")
+) -> DataFrame:
+    """A drill: what the layers hold when months arrive after one adoption, and a redelivery in the middle of the next.
+
+    No check is told its rules, and each job opens the lake anew, so they share only what is stored.
+    """
+    events, redelivery, rule_table = (
+        read_input(spark, tables, table) for table in ("bronze_events", "bronze_redelivery", "quality_rules")
+    )
+    (first, second, third), months, opened = sets, months_in(events), Lake.temporary(spark).reopened
+
+    def report() -> DataFrame:
+        lake = opened()
+        name = F.lit(lake.rule_book.in_force().name).alias("rule_set")
+        return materialize(quality_job.layer_totals(lake).select(name, "*"))
+
+    for name, arriving in ((first, months[:1]), (second, months[1:])):
+        adoption.adopt_rule_set(opened(), rule_table, name, Run.new("adoption"), must_exist=False)
+        quality_job.bronze_to_silver(events.where(in_months(arriving)), opened(), Run.new("quality"))
+    before = report()
+    adoption.Adoption.begin(opened(), RuleSet.read(rule_table, third, EVENTS), Run.new("stopped")).write_silver()
+    quality_job.bronze_to_silver(redelivery, opened(), Run.new("redelivery"))
+    adoption.finish_adoption(opened())
+    return before.union(report())
+
+
 def quality_rule_suggestions(spark: SparkSession, tables: str, trusted: Month | None = None) -> DataFrame:
     """Rules that hold for a trusted month, by default the first, and what each would quarantine after it."""
     events = read_input(spark, tables, "bronze_events")
@@ -131,7 +159,8 @@ def quality_rule_suggestions(spark: SparkSession, tables: str, trusted: Month |
 def quarantine_inspect(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored quarantined event with its broken rules, check time and Bronze folder."""
     lake = Lake.temporary(spark)
-    quality_job.QualityCheck(read_input(spark, tables, "bronze_events"), lake, Run.new("inspect")).write_quarantine()
+    _, failed = quality.split_by_outcome(quality.row_outcomes(read_input(spark, tables, "bronze_events")))
+    lake.quarantine.append(well_sized(quality.quarantine_rows(failed, Run.new("inspect"), BRONZE_EVENTS)))
     return quality.quarantine_inspect(lake.quarantine.read())
 
 

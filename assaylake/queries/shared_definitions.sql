@@ -74,7 +74,8 @@ pooled AS (
     GROUP BY event_date, category_code
 ),
 -- The rules in the rule table, and which of them each numbered event fails.
-numbered_events AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM bronze_events),
+numbered_deliveries AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM deliveries),
+numbered_events AS (SELECT * FROM numbered_deliveries WHERE delivery = 1),
 usable_rules AS (
     SELECT *, column_name IN ('price', 'product_id', 'user_id') AS is_number,
            column_name IN ('event_time', 'event_type', 'category_code', 'brand', 'user_session', 'year', 'month') AS is_text,
@@ -85,21 +86,22 @@ usable_rules AS (
     FROM quality_rules
 ),
 rule_tests AS (
-    SELECT row_no, rule_id, rule_set, rule_kind, min_value, allowed_values,
+    SELECT delivery, row_no, rule_id, rule_set, rule_kind, min_value, allowed_values,
            CASE column_name WHEN 'price' THEN price WHEN 'product_id' THEN product_id WHEN 'user_id' THEN user_id END AS number,
            CASE column_name WHEN 'event_time' THEN event_time WHEN 'event_type' THEN event_type
                             WHEN 'category_code' THEN category_code WHEN 'brand' THEN brand
                             WHEN 'user_session' THEN user_session WHEN 'year' THEN year WHEN 'month' THEN month END AS text
-    FROM numbered_events, usable_rules
+    FROM numbered_deliveries, usable_rules
     WHERE usable
 ),
-rule_failures AS MATERIALIZED (
-    SELECT row_no, rule_id, rule_set, count(*) OVER (PARTITION BY row_no, rule_set) AS in_set
+delivery_failures AS MATERIALIZED (
+    SELECT delivery, row_no, rule_id, rule_set, count(*) OVER (PARTITION BY row_no, rule_set) AS in_set
     FROM rule_tests
     WHERE NOT coalesce(CASE rule_kind WHEN 'complete' THEN number IS NOT NULL OR text IS NOT NULL
                                       WHEN 'at_least' THEN isfinite(number) AND number >= min_value
                                       ELSE list_contains(allowed_values, text) END, false)
 ),
+rule_failures AS (SELECT * FROM delivery_failures WHERE delivery = 1),
 statements AS (
     SELECT policy_id, role_name, unnest(json_extract(document, '$.Statement[*]')) AS statement
     FROM (SELECT *, CASE WHEN json_valid(policy_json) THEN policy_json::JSON END AS document FROM access_policies)

@@ -109,7 +109,12 @@ BUYER_DAYS = joined(
 LANDING_LINES = struct(file_path=TEXT, line_no=BIGINT, line_text=TEXT)
 MALFORMED_LINES = joined(LANDING_LINES, FOLDER)
 CRAWLED_COLUMNS = joined(struct(column_name=TEXT, data_type=TEXT, files=BIGINT, filled=BIGINT, position=INT), FOLDER)
-ROWS_IN_TRANSIT = joined(EVENT_FIELDS, struct(dq_was_valid=BOOLEAN), FOLDER)
+PARSED_LINES = joined(
+    struct(file_path=TEXT, line_no=BIGINT, malformed=BOOLEAN),
+    EVENT_FIELDS,
+    struct(extras=ArrayType(TEXT), line_text=TEXT),
+    FOLDER,
+)
 FILE_LEDGER = joined(
     struct(file_path=TEXT, malformed_lines=BIGINT, valid_rows=BIGINT, quarantined_rows=BIGINT), FOLDER
 )

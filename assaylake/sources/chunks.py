@@ -2,10 +2,12 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from assaylake.concurrency import run_together
@@ -13,6 +15,7 @@ from assaylake.functions.columns import quoted
 from assaylake.functions.months import Month, in_months, months_condition, months_in
 from assaylake.schemas import FOLDER, FOLDER_COLUMNS, TEXT, joined
 from assaylake.sources import catalog
+from assaylake.sources.files import list_files
 from assaylake.sources.frames import empty_frame
 from assaylake.sources.monthly import MonthlyTable
 from assaylake.sources.storage import Folder, Journal
@@ -20,13 +23,46 @@ from assaylake.sources.storage import Folder, Journal
 # A gzip file is read by one task, so the chunk size is the unit of parallelism for every reader.
 CHUNK_ROWS = 3_000_000
 
-# The most compressed bytes whose parsed rows a job keeps as a working copy at one time.
+# Months are worked on together up to this many compressed bytes, which bounds the work that a stop costs.
 GROUP_BYTES = 16 * 2**30
 
 # Spark puts one id in the names of all files of a write.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The files of one month of Bronze, as a listing found them.
+
+    The ``checksum`` covers their names, sizes and times. The month ``is_uploaded`` if ``land`` did not
+    write all of them, and a ``stray`` is one that would not be read as a chunk.
+    """
+
+    checksum: str
+    files: int
+    size_bytes: int
+    is_uploaded: bool
+    stray: str | None
+
+
+def in_groups(deliveries: Mapping[Month, Delivery]) -> list[dict[Month, Delivery]]:
+    """The months in runs of at most ``GROUP_BYTES``. A larger month is on its own."""
+    groups, filled = [], 0
+    for month, delivery in deliveries.items():
+        if not groups or filled + delivery.size_bytes > GROUP_BYTES:
+            groups.append({})
+            filled = 0
+        groups[-1][month] = delivery
+        filled += delivery.size_bytes
+    return groups
+
+
+def refuse_strays(deliveries: Mapping[Month, Delivery]) -> None:
+    for month, delivery in deliveries.items():
+        if delivery.stray:
+            raise ValueError(f"{delivery.stray} in {month} is no gzip CSV chunk, and its rows would be lost")
+
+
 class ChunkTable(MonthlyTable):
     """A table of CSV chunks from which every value comes back as it went in, but for empty text.
 
@@ -89,20 +125,32 @@ class ChunkTable(MonthlyTable):
 
         return [month for month in months if has_other_files(month)]
 
-    def groups(self, months: Iterable[Month]) -> list[list[Month]]:
-        """The months in runs of at most ``GROUP_BYTES``, to be worked on together. A larger month is on its own."""
-        groups, filled = [], 0
-        for month in months:
-            size = self.size_bytes([month])
-            if not groups or filled + size > GROUP_BYTES:
-                groups.append([])
-                filled = 0
-            groups[-1].append(month)
-            filled += size
-        return groups
-
-    def size_bytes(self, months: Iterable[Month]) -> int:
-        return sum((self.folder / month.folder).size_bytes() for month in months)
+    def deliveries(self, months: Iterable[Month] | None = None) -> dict[Month, Delivery]:
+        """What the given months hold, or all, ascending. One job sums up the listing, and no file is opened."""
+        files = list_files(self.folder, None if months is None else {month.folder for month in months})
+        key = r"^year=([0-9]{4})/month=([0-9]{2})/(?s)(.*)"
+        files = files.withColumns(
+            {name: F.regexp_extract("object_key", key, part) for part, name in enumerate([*FOLDER_COLUMNS, "name"], 1)}
+        ).withColumn("write_id", F.regexp_extract("name", f"^part-[^/]*({_WRITE_ID.pattern})", 1))
+        summaries = files.where("name <> ''").groupBy(*FOLDER_COLUMNS).agg(
+            F.expr("hex(bit_xor(xxhash64(name, size_bytes, modified_at))) AS checksum"),
+            F.expr("count(*) AS files"),
+            F.expr("sum(size_bytes) AS size_bytes"),
+            F.expr("if(min(write_id) = max(write_id), min(write_id), '') AS write_id"),
+            F.expr(r"min(if(name RLIKE r'^[^/]*\.csv\.gz\z', NULL, name)) AS stray"),
+        )
+        landings, found = self._landings.last() or {}, {}
+        for row in sorted(summaries.collect()):
+            month = Month(row.year, row.month)
+            is_uploaded = row.write_id != landings.get(str(month), {}).get("write_id")
+            found[month] = Delivery(row.checksum, row.files, row.size_bytes, is_uploaded, row.stray)
+        return found
+
+    def read_deliveries(self, deliveries: Mapping[Month, Delivery]) -> DataFrame:
+        """The rows of landed months straight from their chunks, and those of uploaded ones as last crawled."""
+        uploaded = [month for month, delivery in deliveries.items() if delivery.is_uploaded]
+        rows = self._scan_chunks([month for month in deliveries if month not in uploaded], [])
+        return rows.unionByName(self.crawled.read(uploaded), allowMissingColumns=True) if uploaded else rows
 
     def register(self) -> None:
         """Make all months queryable under one name, with nulls where a month lacks a column.
@@ -140,15 +188,19 @@ class ChunkTable(MonthlyTable):
             self.register()
 
     def _scan(self, months: list[Month] | None) -> DataFrame:
+        wanted = self.months() if months is None else months
+        uploaded = self.uploaded(wanted)
+        return self._scan_chunks([month for month in wanted if month not in uploaded], uploaded)
+
+    def _scan_chunks(self, own: list[Month], uploaded: list[Month]) -> DataFrame:
         """The rows with their declared types, and text for undeclared columns.
 
         Spark binds CSV fields by position, so each month is read with the columns of its own
         header. A chunk whose header differs from its month's raises instead of shifting values.
         Only landed chunks may break a line inside quotes; elsewhere that is an unclosed quote.
         """
-        wanted = self.months() if months is None else months
-        uploaded, parts = self.uploaded(wanted), [empty_frame(self.spark, self.schema)]
-        for landed, group in ((True, [month for month in wanted if month not in uploaded]), (False, uploaded)):
+        parts = [empty_frame(self.spark, self.schema)]
+        for landed, group in ((True, own), (False, uploaded)):
             options = self.format_options | {"basePath": self.folder.path, "multiLine": landed}
             for header, its_months in self._by_header(group, landed).items():
                 scan = self.spark.read.options(**options).schema(self._columns_of(header))

@@ -1,6 +1,8 @@
 """A folder's files: as a listing, and as a stream of the rows that arrive in it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,16 +13,31 @@ from assaylake.sources.storage import Folder
 # Spark ignores files that are a week older than the newest one. No late file may be lost here.
 _ANY_AGE = "36500d"
 
+# Opening a file counts as more than a task can take, and tasks are never merged to limit their number.
+_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": str(2**40), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+
+
+def list_files(folder: Folder, parts: Iterable[str] | None = None) -> DataFrame:
+    """The files that Spark would read under a folder or some ``parts`` of it, with keys relative to the folder.
 
-def list_files(folder: Folder) -> DataFrame:
-    """The files that Spark would read under a folder, with keys relative to it. Their content is not read."""
-    if not folder.exists():
+    Their content is not read.
+    """
+    paths = [part.path for part in ([folder] if parts is None else (folder / name for name in parts)) if part.exists()]
+    if not paths:
         return empty_frame(folder.spark, LAKE_OBJECTS)
-    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     key = F.substr("path", F.lit(len(folder.qualified()) + 2))
     return files.select(key, "length", "modificationTime").toDF(*LAKE_OBJECTS.names)
 
 
+def with_a_task_per_file(spark: SparkSession) -> SparkSession:
+    """A session like this one, whose scans never put two files into one task. The given one is not changed."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | _FILE_PER_TASK).items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def file_stream(
     inbox: Folder, schema: StructType, files_per_batch: int, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The layout of a lake: which table lies where under its root, and its name in the catalog."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +10,7 @@ from assaylake import schemas
 from assaylake.sources import catalog
 from assaylake.sources.chunks import ChunkTable
 from assaylake.sources.monthly import MonthlyTable
+from assaylake.sources.rule_book import RuleBook
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.storage import Folder
 from assaylake.sources.versioned import VersionedTable
@@ -24,21 +25,25 @@ class Lake:
     ``silver/events`` of a lake named ``shop`` is ``shop_silver.events`` in the catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "lake"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "lake", guarded: bool = True):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a lake's name is made of lower-case letters, digits and underscores: {name!r}")
         self.spark = spark
         self.root = Folder(spark, root)
         self.name = name
 
+        # While an adoption is unfinished, Silver and Quarantine refuse every write but its own.
+        self.rule_book = RuleBook(self.root / "_rule_sets")
+        guard = self.rule_book.require_settled if guarded else None
+
         # The well-formed lines of uploaded chunks as typed rows, and each month's columns as they were found.
         self.crawled_events = self.table("bronze", "crawled_events", schemas.EVENTS)
         self.crawled_columns = self.table("bronze", "crawled_columns", schemas.CRAWLED_COLUMNS)
         self.bronze = ChunkTable(
             self.root / BRONZE_EVENTS, schemas.EVENTS, self.catalog_name("bronze", "events"), self.crawled_events
         )
-        self.silver = self.table("silver", "events", schemas.EVENTS)
-        self.quarantine = self.table("quarantine", "events", schemas.QUARANTINE)
+        self.silver = self.table("silver", "events", schemas.EVENTS, guard)
+        self.quarantine = self.table("quarantine", "events", schemas.QUARANTINE, guard)
         self.dq_results = self.table("dq_results", "events", schemas.DQ_RESULTS)
         gold_columns = schemas.commented(schemas.GOLD, schemas.GOLD_COMMENTS)
         self.gold = self.versioned_table("gold", "daily_revenue_summary", gold_columns, schemas.GOLD_KEY)
@@ -53,10 +58,8 @@ class Lake:
         # Each delivery's purchases per day, category and buyer, from which late-safe loads recompute Gold.
         self.buyer_days = self.table("silver", "buyer_days", schemas.BUYER_DAYS)
 
-        # The rows of Silver and Quarantine while a new rule set deals them out again; empty otherwise.
-        self.rows_in_transit = self.table("quarantine", "rows_in_transit", schemas.ROWS_IN_TRANSIT)
-
-        # What became of chunks from other systems: the lines that could not be split, and counts per file.
+        # What became of chunks from other systems: every line, those that could not be split, and counts per file.
+        self.parsed_lines = self.table("bronze", "parsed_lines", schemas.PARSED_LINES)
         self.malformed_lines = self.table("quarantine", "malformed_lines", schemas.MALFORMED_LINES)
         self.file_ledger = self.table("dq_results", "landed_files", schemas.FILE_LEDGER)
 
@@ -85,10 +88,14 @@ class Lake:
         """The same lake as a new job would find it."""
         return Lake(self.spark, self.root.path, self.name)
 
+    def unguarded(self) -> "Lake":
+        """The same lake for the adoption that is under way in it."""
+        return Lake(self.spark, self.root.path, self.name, guarded=False)
+
     def derived_tables_naming_users(self) -> list[MonthlyTable]:
         """The tables that hold user ids besides the events in Bronze, Silver and Quarantine."""
         versions = [self.visits.versions, self.cart_matches.versions]
-        return [self.buyer_days, self.rows_in_transit, self.unique_events, self.purchase_times, *versions]
+        return [self.buyer_days, self.unique_events, self.purchase_times, *versions]
 
     def catalog_name(self, layer: str, table: str) -> str:
         return f"{self.name}_{layer}.{table}"
@@ -97,8 +104,8 @@ class Lake:
         for layer in layers:
             catalog.create_database(f"{self.name}_{layer}", self.root / "_databases" / layer)
 
-    def table(self, layer: str, table: str, schema: StructType) -> MonthlyTable:
-        return MonthlyTable(self.root / layer / table, schema, self.catalog_name(layer, table))
+    def table(self, layer: str, table: str, schema: StructType, guard: Callable[[], None] | None = None) -> MonthlyTable:
+        return MonthlyTable(self.root / layer / table, schema, self.catalog_name(layer, table), guard)
 
     def versioned_table(self, layer: str, table: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.root / layer, table, schema, keys, self.catalog_name(layer, table))

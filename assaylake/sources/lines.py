@@ -1,27 +1,35 @@
-"""Landed gzip CSV chunks as numbered lines, each with the header of its own file."""
+"""Uploaded gzip CSV chunks as numbered lines, and the header of each file.
 
+One task reads one file from start to end, so a line's place in its task is its number. A window
+would find the same, but only by shuffling and sorting all of Bronze. No line leaves the JVM.
+"""
+
+import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import for_each
+from assaylake.functions.csv_text import fields_of
 from assaylake.functions.months import Month
 from assaylake.operators.hot_keys import running_total
-from assaylake.schemas import BIGINT, FOLDER, TEXT, joined, struct
-from assaylake.sources.files import file_stream
-from assaylake.sources.frames import empty_frame
+from assaylake.schemas import FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
+from assaylake.sources.chunks import Delivery
+from assaylake.sources.files import file_stream, with_a_task_per_file
+from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.storage import Folder
 
+# The most files whose headers are sent to every executor at once, about 20 MB. More files take more passes.
+FILES_PER_PASS = 50_000
+
 _TEXT_FILES = joined(struct(value=TEXT), FOLDER)
-_NUMBERED = joined(struct(file_path=TEXT, line_text=TEXT), FOLDER, struct(line_no=BIGINT, header=TEXT))
+_FIRST_LINES = struct(chunk=TEXT, delivered=TEXT, header=TEXT)
 _CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]*\.csv\.gz")
 _LINES_PER_SLOT = 100_000
 # Spark skips files whose names start with "_" or ".", so such a chunk is restored under this prefix.
@@ -29,48 +37,61 @@ _ESCAPE = "escaped~"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_lines(lake: Lake, line_break: str | None = None, months: Iterable[Month] | None = None) -> DataFrame:
-    """Every line of some months' chunks, or of all. Without ``line_break``, LF, CR and CRLF all end a line."""
-    months = lake.bronze.months() if months is None else list(months)
-    if not months:
-        return empty_frame(lake.spark, _NUMBERED)
-    reader = lake.spark.read.schema(_TEXT_FILES).options(basePath=lake.bronze.folder.path, **_options(line_break))
-    return _numbered(reader.text([(lake.bronze.folder / month.folder).path for month in months]))
+class Lines(NamedTuple):
+    """Some chunks, as two tables that share the column ``chunk``.
 
+    ``rows`` has each line's ``line_no``, ``line_text`` and folder. ``headers`` has each file's
+    ``file_path``, the month in which it was ``delivered``, its ``header`` and the ``names`` in that.
+    """
 
-def stream_lines(lake: Lake, files_per_batch: int, line_break: str | None = None) -> DataFrame:
-    """The lines of each Bronze chunk, once, as the chunks land."""
-    return _numbered(file_stream(lake.bronze.folder, _TEXT_FILES, files_per_batch, "text", **_options(line_break)))
+    rows: DataFrame
+    headers: DataFrame
 
 
-def _options(line_break: str | None) -> dict[str, str]:
-    return {"pathGlobFilter": "*.csv.gz", **({"lineSep": line_break} if line_break else {})}
+def read_lines(lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str | None = None) -> Iterator[Lines]:
+    """The lines of these months, in passes over a bounded number of files.
+
+    Without ``line_break``, LF, CR and CRLF all end a line.
+    """
+    if passes := math.ceil(sum(delivery.files for delivery in deliveries.values()) / FILES_PER_PASS):
+        folder, reader = lake.bronze.folder, with_a_task_per_file(lake.spark).read.schema(_TEXT_FILES)
+        reader = reader.options(basePath=folder.path, **_options(line_break))
+        text = _with_chunk(reader.text([(folder / month.folder).path for month in deliveries]))
+        for number in range(passes):
+            yield with_headers(text.where(f"pmod(xxhash64(chunk), {passes}) = {number}") if passes > 1 else text)
+
 
+def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None) -> DataFrame:
+    """The text of each Bronze chunk, once, as the chunks land. A batch is one pass for ``with_headers``."""
+    inbox, files = Folder(with_a_task_per_file(lake.spark), lake.bronze.folder.path), min(files_per_batch, FILES_PER_PASS)
+    return _with_chunk(file_stream(inbox, _TEXT_FILES, files, "text", **_options(line_break)))
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """One task reads a gzip file from start to end, so it can count the lines and remember the first.
 
-    A window would find the same, but only by shuffling and sorting all of Bronze.
+def with_headers(text: DataFrame) -> Lines:
+    """Number the lines of some chunks, and fetch the first line of each.
+
+    The limit makes every task stop at its first line, so only the start of each file is unzipped.
     """
+    rows, seen = text.withColumn("line_no", F.monotonically_increasing_id() % 2**33 + 1), Observation()
+    first_lines = "collect_set(if(line_no = 1, struct(chunk, year || '-' || month, line_text), NULL)) AS found"
+    # A row of nulls keeps Spark from dropping the observation along with a scan that turns out empty.
+    never_empty = rows.unionByName(text.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    never_empty.observe(seen, F.expr(first_lines)).limit(1).write.format("noop").mode("append").save()
+    name = f"regexp_replace(url_decode(replace(substring_index(chunk, '/', -1), '+', '%2B')), '^{_ESCAPE}', '')"
+    headers = small_frame(text.sparkSession, seen.get["found"], _FIRST_LINES).selectExpr(
+        "*",
+        f"concat('{BRONZE_EVENTS}/year=', replace(delivered, '-', '/month='), '/', {name}) AS file_path",
+        f"{fields_of('header')} AS names",
+    )
+    return Lines(rows, headers)
+
+
+def _options(line_break: str | None) -> dict[str, str]:
+    return {"pathGlobFilter": "*.csv.gz", **({"lineSep": line_break} if line_break else {})}
+
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, header, seen = None, None, 0
-        for batch in batches:
-            start = 0
-            for end in pc.run_end_encode(batch["file_path"]).run_ends.to_pylist():
-                lines, start = batch.slice(start, end - start), end
-                if lines["file_path"][0] != path:
-                    path, header, seen = lines["file_path"][0], lines["line_text"][0], 0
-                numbers = pa.array(np.arange(seen + 1, seen + 1 + len(lines), dtype=np.int64))
-                seen += len(lines)
-                yield lines.append_column("line_no", numbers).append_column("header", pa.repeat(header, len(lines)))
-
-    name = f"regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')), '^{_ESCAPE}', '')"
-    return text.selectExpr(
-        f"concat('{BRONZE_EVENTS}/year=', year, '/month=', month, '/', {name}) AS file_path",
-        "value AS line_text",
-        *FOLDER.names,
-    ).mapInArrow(number, _NUMBERED)
+def _with_chunk(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS chunk", "value AS line_text", *FOLDER_COLUMNS)
 
 
 @dataclass(frozen=True)

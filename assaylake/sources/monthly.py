@@ -43,17 +43,22 @@ class MonthlyTable:
 
     The table remembers its columns, including those that writers added to the declared ones, so
     reads never infer a schema and rewrites never lose a column. If it is registered in the
-    catalog, every write refreshes it there. One job writes to a table at a time.
+    catalog, every write refreshes it there. One job writes to a table at a time, and ``guard`` may
+    refuse any write by raising.
     """
 
     file_format = "parquet"
     format_options: Mapping[str, str] = {"compression": "snappy"}
 
-    def __init__(self, folder: Folder, declared: StructType, name: str | None = None):
+    def __init__(
+        self, folder: Folder, declared: StructType, name: str | None = None, guard: Callable[[], None] | None = None
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
+        self.stages = folder / "_stages"
         self._declared = declared
+        self._guard = guard
         self._schemas = Journal(folder / "_schemas")
         self._rewrites = Journal(folder / "_rewrites")
         self._copies = folder / "_copies"
@@ -153,6 +158,15 @@ class MonthlyTable:
             self._overwrite(rows.where(in_months(months)), months, max_rows_per_file)
             self._refresh()
 
+    def take_in(self, staged: "MonthlyTable", replacing: Iterable[Month] = ()) -> None:
+        """Move in the files of a table on the same file system, in place of the months that they are ``replacing``.
+
+        No row is read or written again. Each file is in one of the two tables at any time.
+        """
+        self._prepare_for(staged.read([]))
+        self._overwrite_with_nothing(month for month in replacing if self.any_file(month))
+        self._move_in(staged)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold exactly the rows and columns of ``rows``, which are derived from elsewhere."""
         self.finish_rewrite()
@@ -189,6 +203,8 @@ class MonthlyTable:
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that stopped, if there is one. A job that reads what it replaces calls this first."""
+        if self._guard:
+            self._guard()
         if unfinished := self._unfinished_rewrite():
             copy, expected = unfinished
             copy._require_counts(expected)
@@ -196,8 +212,10 @@ class MonthlyTable:
             log.warning("finished a stopped rewrite of %s; %s is no longer needed", self.folder, copy.folder)
 
     def leftover_copies(self) -> list["MonthlyTable"]:
-        """The copies that stopped rewrites left behind."""
-        return [MonthlyTable(self._copies / name, self.schema) for name in self._copies.names()]
+        """The copies that stopped rewrites left behind, and the sides of the stages that other stopped jobs did."""
+        sides = {side.getPath().getParent().toString() for side in self.stages.matches("*/*/year=*")}
+        folders = [*(self._copies / name for name in self._copies.names()), *(Folder(self.spark, side) for side in sides)]
+        return [MonthlyTable(folder, self.schema) for folder in folders]
 
     def _unfinished_rewrite(self) -> tuple["MonthlyTable", dict[Month, int]] | None:
         if entry := self._rewrites.last():

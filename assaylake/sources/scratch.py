@@ -7,6 +7,8 @@ which is what adaptive execution needs in order to split a hot join key.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,6 +64,15 @@ class Scratch:
         kept = self.keep(rows.observe(measured, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
         return kept, SimpleNamespace(**measured.get)
 
+    @contextmanager
+    def released_on_error(self) -> Iterator[None]:
+        """A block that fills the folder for later use. If it raises, nothing is left behind."""
+        try:
+            yield
+        except BaseException:
+            self.release()
+            raise
+
     def retain(self) -> None:
         """Let the folder outlive the application, unless it is released."""
         self.folder.file_system.cancelDeleteOnExit(self.folder.hadoop_path)

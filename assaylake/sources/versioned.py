@@ -88,6 +88,9 @@ class VersionedTable:
         """Store the empty, typed table, unless it exists."""
         self.versions.create()
 
+    def exists(self) -> bool:
+        return self.versions.folder.exists()
+
     def register(self) -> None:
         """Make the current rows queryable under the table's name, next to its two parts."""
         self.versions.register()
@@ -122,6 +125,10 @@ class VersionedTable:
         """What the current snapshot was loaded from."""
         return (self._snapshots.last() or {}).get("source")
 
+    def sources_after(self, snapshot_no: int) -> list[str]:
+        """What each later snapshot was loaded from."""
+        return [self._snapshots.entry(number)["source"] for number in range(snapshot_no + 1, self.latest() + 1)]
+
     def history(self) -> DataFrame:
         """The readable snapshots in commit order, with what each one changed."""
         readable = self._commits(self.latest()).where(f"snapshot_no >= {self.oldest()}")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaylake.functions.events import SECONDS_PER_HOUR, event_second, time_slot, total, utc_date
+from assaylake.functions.events import SECONDS_PER_HOUR, event_second, is_finite, time_slot, total, utc_date
 from assaylake.functions.months import filed_under, folder_of
 from assaylake.operators.revenue import dated_purchases
-from assaylake.operators.rules import meets_all, valid_rows
+from assaylake.operators.rules import meets_all
 from assaylake.plans.gold_loads import create_gold
 from assaylake.schemas import FOLDER_COLUMNS, GOLD_KEY, HOURLY_HEALTH
 from assaylake.sources.lake import Lake
@@ -28,9 +28,9 @@ def start_gold_upsert(
     A stream cannot count distinct values, so a second branch lets each buyer of a day and category
     through once, and the total counts those. The ids stay in the checkpoint and never reach Gold.
     """
-    purchases = dated_purchases(valid_rows(events))
+    purchases = dated_purchases(lake.rule_book.in_force().valid_rows(events))
     amounts = purchases.selectExpr(*GOLD_KEY, "price", "false AS is_new_buyer")
-    buyers = _thinned(purchases.select(*GOLD_KEY, "user_id"))
+    buyers = _thinned(purchases.where("user_id IS NOT NULL").select(*GOLD_KEY, "user_id"))
     new_buyers = buyers.dropDuplicates().selectExpr(*GOLD_KEY, "0d", "true")
     totals = (
         amounts.union(new_buyers)
@@ -61,9 +61,11 @@ def start_hourly_health(events: DataFrame, lake: Lake, every: str | None = None)
 
     Rows without a readable time are counted in one row of their own, which is not ``is_timed``.
     """
-    is_valid = meets_all()
+    rule_set = lake.rule_book.in_force()
+    is_valid = meets_all(rule_set.rules)
     hours = (
-        events.withColumn("second", event_second())
+        rule_set.with_tested_columns(events)
+        .withColumn("second", event_second())
         .groupBy(
             F.expr("second IS NOT NULL AS is_timed"),
             F.coalesce(time_slot("second", SECONDS_PER_HOUR) * SECONDS_PER_HOUR, F.lit(0)).alias("hour_second"),
@@ -73,7 +75,7 @@ def start_hourly_health(events: DataFrame, lake: Lake, every: str | None = None)
             F.count_if(is_valid).alias("valid_records"),
             F.expr("count_if(user_id IS NULL) AS null_user_id"),
             F.expr("count_if(price < 0) AS negative_price"),
-            total("price", is_valid & F.expr("event_type = 'purchase'")).alias("revenue"),
+            total("price", is_valid & F.expr("event_type = 'purchase'") & is_finite("price")).alias("revenue"),
         )
         .withColumns(
             {

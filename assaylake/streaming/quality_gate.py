@@ -9,21 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.concurrency import run_together
 from assaylake.operators import csv_lines, quality
 from assaylake.operators.quality import Run
-from assaylake.operators.rules import STANDARD_RULES, Rule, meets_all
+from assaylake.operators.rule_sets import RuleSet
+from assaylake.operators.rules import Rule, meets_all
 from assaylake.plans import ingest
+from assaylake.plans.adoption import rules_to_apply
 from assaylake.schemas import EVENTS, FOLDER_COLUMNS
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
-from assaylake.sources.lines import stream_lines
+from assaylake.sources.lines import stream_text, with_headers
 from assaylake.sources.monthly import well_sized
 from assaylake.streaming.runner import Batch, start_stream
 
 
-def append_checked(lake: Lake, events: DataFrame, token: str, rules: Sequence[Rule] = STANDARD_RULES) -> None:
+def append_checked(lake: Lake, events: DataFrame, token: str, rules: RuleSet | Sequence[Rule] | None = None) -> None:
     """Add events to Silver or Quarantine, and their rule report, once per ``token``."""
-    run = Run(token)
-    outcomes = quality.row_outcomes(events, rules)
+    rule_set = rules_to_apply(lake, rules)
+    run, skipped = Run(token, rule_set=rule_set.name), [definition.rule_label for definition in rule_set.skipped]
+    outcomes = quality.row_outcomes(rule_set.with_tested_columns(events), rule_set.rules)
     passed, failed = quality.split_by_outcome(outcomes)
-    report = quality.dq_run_report(quality.rule_outcomes(outcomes, rules), rules, run)
+    report = quality.dq_run_report(quality.rule_outcomes(outcomes, rule_set.rules), rule_set.rules, run, skipped)
     run_together(
         lake.spark,
         lambda: lake.silver.append_once(quality.silver_rows(passed), token),
@@ -33,7 +36,7 @@ def append_checked(lake: Lake, events: DataFrame, token: str, rules: Sequence[Ru
 
 
 def start_quality_gate(
-    events: DataFrame, lake: Lake, rules: Sequence[Rule] = STANDARD_RULES, every: str | None = None
+    events: DataFrame, lake: Lake, rules: RuleSet | Sequence[Rule] | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Check events as they arrive. The layers have the same layout as under the monthly job."""
     return start_stream(
@@ -44,7 +47,7 @@ def start_quality_gate(
 def start_file_ingest(
     lake: Lake,
     files_per_batch: int = 1_000,
-    rules: Sequence[Rule] = STANDARD_RULES,
+    rules: RuleSet | Sequence[Rule] | None = None,
     every: str | None = None,
     line_break: str | None = None,
 ) -> StreamingQuery:
@@ -54,10 +57,10 @@ def start_file_ingest(
     """
 
     def write(batch: Batch) -> None:
-        lines = batch.scratch.keep(csv_lines.bind_events(batch.rows))
+        lines, rule_set = batch.scratch.keep(csv_lines.bind_events(*with_headers(batch.rows))), rules_to_apply(lake, rules)
         events = lines.where("NOT malformed").select(*EVENTS.names, "extras")
-        is_valid = meets_all(rules).eqNullSafe(True)
-        entries = lines.groupBy("file_path", *FOLDER_COLUMNS).agg(
+        is_valid = meets_all(rule_set.rules).eqNullSafe(True)
+        entries = rule_set.with_tested_columns(lines).groupBy("file_path", *FOLDER_COLUMNS).agg(
             F.expr("count_if(malformed AND line_no > 1) AS malformed_lines"),
             F.count_if(~F.col("malformed") & is_valid).alias("valid_rows"),
             F.count_if(~F.col("malformed") & ~is_valid).alias("quarantined_rows"),
@@ -69,4 +72,4 @@ def start_file_ingest(
         )
         lake.file_ledger.append_once(well_sized(entries), batch.token)
 
-    return start_stream(stream_lines(lake, files_per_batch, line_break), lake, "file_ingest", write, every)
+    return start_stream(stream_text(lake, files_per_batch, line_break), lake, "file_ingest", write, every)

@@ -38,7 +38,7 @@ def assert_adopted(lake):
         ("cheap", "[price#1]"),
         ("toys", "[price#1]"),
     ]
-    assert not lake.rows_in_transit.months()
+    assert lake.rule_book.in_force().name == "dear" and not lake.rule_book.unfinished()
 
 
 def test_rows_move_both_ways_and_gold_follows(spark, filled, rule_table):
@@ -47,6 +47,7 @@ def test_rows_move_both_ways_and_gold_follows(spark, filled, rule_table):
     gold_loads.load_gold_month(filled, OCTOBER)
     assert rows_of(adoption.adopt_rule_set(filled, rule_table, "dear", Run("a"))) == [("2024", "10", 1, 1)]
     assert_adopted(filled)
+    assert not filled.silver.leftover_copies()
     assert rows_of(filled.gold.read(), "category_code") == [("old",), ("toys",)] and filled.gold.read(2).count() == 3
     reported = rows_of(filled.dq_results.read().where("rule_set = 'dear'"), "rule_label", "outcome")
     assert reported == [("odd", "Skipped"), ("price#1", "Failed"), ("price#2", "Passed")]
@@ -66,16 +67,16 @@ def test_a_late_safe_lake_is_restated_and_an_unknown_set_is_refused(filled, rule
 
 
 def test_a_stop_between_the_two_layers_loses_no_row(filled, rule_table):
-    with stopping(quality_job.QualityCheck, "write_quarantine"), pytest.raises(Stop):
+    with stopping(adoption.Adoption, "write_quarantine"), pytest.raises(Stop):
         adoption.adopt_rule_set(filled, rule_table, "dear", Run("a"))
     assert rows_of(adoption.adopt_rule_set(filled.reopened(), rule_table, "dear", Run("b"))) == [("2024", "10", 1, 1)]
     assert_adopted(filled)
 
 
-def test_only_a_single_set_is_limited_in_size(spark, rule_table, monkeypatch):
+def test_only_a_single_set_is_limited_in_size(spark, rule_table):
     together = rows_of(rule_sets.configured_rule_outcomes(events(spark, *ROWS), rule_table))
-    monkeypatch.setattr(rule_sets, "MAX_RULES", 3)
-    assert rows_of(rule_sets.configured_rule_outcomes(events(spark, *ROWS), rule_table)) == together
-    monkeypatch.setattr(rule_sets, "MAX_RULES", 2)
+    assert rows_of(rule_sets.configured_rule_outcomes(events(spark, *ROWS), rule_table, max_rules=3)) == together
     with pytest.raises(ValueError, match="dear has more than 2 rules"):
-        rule_sets.configured_rule_outcomes(events(spark, *ROWS), rule_table)
+        rule_sets.configured_rule_outcomes(events(spark, *ROWS), rule_table, max_rules=2)
+    with pytest.raises(ValueError, match="dear has more than 2 rules"):
+        rule_sets.RuleSet.read(rule_table, "dear", GOLD, max_rules=2)

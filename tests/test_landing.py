@@ -73,11 +73,12 @@ def test_registered_bronze_has_text_partitions_and_follows_new_months(spark, lak
     assert rows_of(spark.sql(f"SHOW PARTITIONS {lake.bronze.name}")) == [(SEPTEMBER.folder,), (OCTOBER.folder,)]
 
 
-def test_lines_are_numbered_per_file_across_arrow_batches(spark, lake):
+def test_lines_are_numbered_per_file_however_the_session_packs_files(spark, lake):
     for name in ("a", "b", "c"):
         write_chunk(lake, OCTOBER, name, *(f"{name}{number}" for number in range(1, 12)), line_break="\r\n")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.files.minPartitionNum": "1"}):
-        found = rows_of(lines.read_lines(lake), "file_path", "line_no", "line_text", "header")
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "1", "spark.sql.files.minPartitionNum": "1"}):
+        ((rows, headers),) = lines.read_lines(lake, lake.bronze.deliveries())
+        found = rows_of(rows.join(headers, "chunk"), "file_path", "line_no", "line_text", "header")
     assert_rows(
         found,
         [

@@ -192,8 +192,10 @@ def test_the_acceptance_test_fails_if_gold_is_fed_from_quarantine(spark, two_mon
 
 
 def test_a_write_that_drops_a_row_raises_before_the_report(spark, lake, monkeypatch):
-    store = lake.silver.replace
-    monkeypatch.setattr(lake.silver, "replace", lambda rows, months: store(rows.where("user_id = 7"), months))
+    def careless(staged, replacing):
+        lake.silver.replace(staged.read().where("user_id = 7"), replacing)
+
+    monkeypatch.setattr(lake.silver, "take_in", careless)
     with pytest.raises(RuntimeError, match=r"hold \(1, 0\) rows of 2024-10"):
         quality_job.bronze_to_silver(events(spark, event(), event(user_id=8)), lake, Run("run"))
     assert lake.dq_results.months() == []

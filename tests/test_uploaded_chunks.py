@@ -90,9 +90,10 @@ def test_registered_bronze_stays_readable_as_columns_drift(spark, lake):
     assert physical_plan(spark.sql(f"SELECT * FROM {lake.bronze.name} WHERE month = '10'")).count("FileScan") == 1
 
 
-def test_no_cache_holds_more_than_a_bounded_group_of_months(spark, lake, monkeypatch):
+def test_no_stage_holds_more_than_a_bounded_group_of_months(spark, lake, monkeypatch):
     lake.bronze.land(events(spark, event(month="09"), event(), event(month="11")))
-    monkeypatch.setattr(chunks, "GROUP_BYTES", lake.bronze.size_bytes([SEPTEMBER, OCTOBER]))
+    two_months = lake.bronze.deliveries([SEPTEMBER, OCTOBER]).values()
+    monkeypatch.setattr(chunks, "GROUP_BYTES", sum(delivery.size_bytes for delivery in two_months))
     with mock.patch.object(quality_job, "bronze_to_silver", wraps=quality_job.bronze_to_silver) as job:
         assert chunk_job.check_bronze(lake, Run("run")).count() == 3
     assert [call.args[3] for call in job.call_args_list] == [[SEPTEMBER, OCTOBER], [NOVEMBER]]
