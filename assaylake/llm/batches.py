@@ -1,6 +1,6 @@
 """Running Python over a column in Arrow batches of bounded size, and carrying the other columns along."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +14,34 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 20
 
 
-def map_bytes(
-    function: Callable[[list[bytes]], Sequence], column: Column | str, returns: str, slice_bytes: int = SLICE_BYTES
+def slices_of(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive values in slices whose sizes add up to about ``limit``."""
+    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1), len(sizes)]
+    return list(map(slice, edges, edges[1:]))
+
+
+def in_slices(batch: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """About ``slice_bytes`` of whole values at a time; null is empty."""
+    for part in slices_of(pc.binary_length(batch).fill_null(0).to_numpy(), slice_bytes):
+        yield [value or b"" for value in batch[part].to_pylist()]
+
+
+def map_bytes(function: Callable[[list[bytes]], Sequence], column: Column | str, returns: str) -> Column:
+    """One value of type ``returns`` per row. ``function`` gets about a megabyte of whole values; null is empty."""
+    return map_bytes_in_parts(lambda values: [function(values)], column, returns, SLICE_BYTES)
+
+
+def map_bytes_in_parts(
+    function: Callable[[list[bytes]], Iterable[Sequence]], column: Column | str, returns: str, slice_bytes: int
 ) -> Column:
-    """One value of type ``returns`` per row. ``function`` gets about ``slice_bytes`` of whole values; null is empty."""
+    """``map_bytes`` for a function that gains from a large slice, and hands back its results part by part."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // slice_bytes
-            edges = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
-            for start, end in zip(edges, edges[1:]):
-                yield pa.array(function([value or b"" for value in batch[start:end].to_pylist()]), arrow_type)
+            for values in in_slices(batch, slice_bytes):
+                yield from (pa.array(part, arrow_type) for part in function(values))
 
     values = F.col(column) if isinstance(column, str) else column
     return F.arrow_udf(run, spark_type)(values.cast("binary"))

@@ -11,12 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm import ragged
-from assaylake.llm.batches import map_bytes, packed, unpacked
+from assaylake.llm.batches import in_slices, map_bytes, map_bytes_in_parts, packed, slices_of, unpacked
 from assaylake.llm.vocabularies import SPACE_STARTS, Vocabulary
 from assaylake.operators.hot_keys import look_up
 from assaylake.sources.scratch import Scratch, materialize
@@ -98,45 +99,63 @@ def _written_out(groups: pa.ListArray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(groups.offsets, pc.binary_join_element_wise(*sides, "|")), ";")
 
 
-def align_texts(texts: list[bytes], a: Vocabulary, b: Vocabulary, at_spaces: bool, as_text: bool) -> pa.StructArray:
+def pack_links(links: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """The links of each text, compressed. As an array they would take four times the room of the text itself."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(links[start:end]) if end > start else b"" for start, end in zip(offsets, offsets[1:])]
+
+
+def unpack_links(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The links in some values of the column ``links``, one behind the other, and the offsets of the values."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [decompress(value) if value else b"" for value in values]
+    return np.frombuffer(b"".join(parts), np.int64), ragged.offsets_of([len(part) // 8 for part in parts])
+
+
+def align_texts(
+    texts: list[bytes], a: Vocabulary, b: Vocabulary, at_spaces: bool, as_text: bool
+) -> Iterator[pa.StructArray]:
     """The columns of ``align_tokens`` for a batch of texts, which are encoded word by word if ``at_spaces``."""
     words, offsets = _spaced_words(texts, at_spaces)
     (a_ids, a_exact), (b_ids, b_exact) = _encode(words.dictionary, a), _encode(words.dictionary, b)
     is_exact, uses = a_exact & b_exact, words.indices.to_numpy()
-    is_whole = ragged.sums(~is_exact[uses], offsets) == 0
-    uses = (np.cumsum(is_exact) - 1)[uses[np.repeat(is_whole, np.diff(offsets))]]
-    offsets = ragged.offsets_of(np.diff(offsets) * is_whole)
-    a_ids, b_ids = a_ids.filter(is_exact), b_ids.filter(is_exact)
+    a_ids, b_ids, exact_numbers = a_ids.filter(is_exact), b_ids.filter(is_exact), np.cumsum(is_exact) - 1
     groups, links = _align(a_ids, b_ids, a, b)
-
-    def counted(per_word: pa.ListArray) -> np.ndarray:
-        return ragged.sums(np.diff(per_word.offsets)[uses], offsets)
-
-    def chained(per_word: pa.ListArray) -> pa.ListArray:
-        return ragged.as_lists(per_word.take(uses).flatten(), ragged.offsets_of(counted(per_word)))
-
-    def joined(per_word: pa.Array) -> pa.Array:
-        return pc.binary_join(ragged.as_lists(per_word.take(uses), offsets), ";")
-
-    columns = {"n_a": counted(a_ids), "n_b": counted(b_ids), "n_groups": counted(groups)}
-    columns |= {"groups": joined(_written_out(groups)) if as_text else chained(groups), "links": chained(links)}
-    return pa.StructArray.from_arrays(columns.values(), list(columns))
+    sizes = {"n_a": np.diff(a_ids.offsets), "n_b": np.diff(b_ids.offsets), "n_groups": np.diff(groups.offsets)}
+    groups = _written_out(groups) if as_text else groups
+    for part in slices_of(np.fromiter(map(len, texts), np.int64)):
+        lengths, used = np.diff(offsets)[part], uses[offsets[part.start] : offsets[part.stop]]
+        is_whole = ragged.sums(~is_exact[used], ragged.offsets_of(lengths)) == 0
+        used, starts = exact_numbers[used[np.repeat(is_whole, lengths)]], ragged.offsets_of(lengths * is_whole)
+        columns = {name: ragged.sums(per_word[used], starts) for name, per_word in sizes.items()}
+        linked = _chained(links.take(used), starts)
+        columns["groups"] = _chained(groups.take(used), starts)
+        columns["links"] = pa.array(pack_links(linked.values.to_numpy(), linked.offsets.to_numpy()), pa.binary())
+        yield pa.StructArray.from_arrays(columns.values(), list(columns))
+
+
+def _chained(per_word: pa.Array, starts: np.ndarray) -> pa.Array:
+    """The lists, or the written groups, of each text's words as one."""
+    if pa.types.is_list(per_word.type):
+        return ragged.as_lists(per_word.flatten(), per_word.offsets.to_numpy()[starts])
+    return pc.binary_join(ragged.as_lists(per_word, starts), ";")
 
 
 def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, as_text: bool = False) -> DataFrame:
     """Every row with the ``groups`` and ``links`` of its text in order, and the counts ``n_a``, ``n_b``, ``n_groups``.
 
     Both tokenizers encode a space and the whole text, however long. A group holds the ids ``a`` and
-    ``b``; ``as_text`` writes the groups as ``a1,a2|b1;a3|b2,b3`` instead, which is much smaller. A text
+    ``b``; ``as_text`` writes the groups as ``a1,a2|b1;a3|b2,b3`` instead, which is much smaller. The
+    links are packed for ``count_links`` and ``link_agreement``, and ``unpack_links`` reads them. A text
     that is null or empty, or that either tokenizer does not spell exactly, has no tokens. Repeated
     rows get equal results, columns with these names are replaced, and an empty table stays empty.
     """
     at_spaces = a.splits_at_spaces and b.splits_at_spaces
     types = dict.fromkeys(("n_a", "n_b", "n_groups"), "bigint")
-    types |= {"groups": "string" if as_text else _GROUPS_TYPE, "links": "array<bigint>"}
+    types |= {"groups": "string" if as_text else _GROUPS_TYPE, "links": "binary"}
     returns = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
     align = partial(align_texts, a=a, b=b, at_spaces=at_spaces, as_text=as_text)
-    rows = packed(docs, map_bytes(align, "text", returns, _BATCH_BYTES).alias("aligned"))
+    rows = packed(docs, map_bytes_in_parts(align, "text", returns, _BATCH_BYTES).alias("aligned"))
     return unpacked(rows, **{name: f"aligned.{name}" for name in types})
 
 
@@ -149,7 +168,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(pc.value_counts(batch["links"].flatten()).flatten(), ["link", "count"])
+            for values in in_slices(batch["links"], _BATCH_BYTES // 4):
+                yield pa.record_batch(pc.value_counts(unpack_links(values)[0]).flatten(), ["link", "count"])
 
     in_batches = aligned.select("links").mapInArrow(count, "link bigint, count bigint")
     with Scratch(aligned.sparkSession) as scratch:
@@ -160,14 +180,15 @@ def count_links(aligned: DataFrame) -> DataFrame:
         return materialize(look_up(counts, highest, ["b_id"]).selectExpr(*counts.columns, "count = highest AS is_best"))
 
 
-def _tally(sent: Broadcast, links: pa.ListArray) -> pa.StructArray:
-    """Per row, the sums over its links that are in the sent table, and the ``others``."""
-    flat, offsets = links.flatten(), ragged.offsets_of(pc.list_value_length(links).fill_null(0))
-    places = pc.index_in(flat, sent.value["link"])
-    totals = [ragged.sums(sent.value[name].take(places).fill_null(0).to_numpy(), offsets) for name in ("best", "count")]
-    is_other = places.is_null().to_numpy(False)
-    others = ragged.as_lists(flat.filter(is_other), ragged.offsets_of(is_other)[offsets])
-    return pa.StructArray.from_arrays([*totals, others], ["n_best", "count_sum", "others"])
+def _tally(values: list[bytes], sent: Broadcast) -> pa.StructArray:
+    """Per row, the sums over its links that are in the sorted table which was sent, and the ``others``."""
+    (links, offsets), (known, *figures) = unpack_links(values), sent.value
+    encoded = pa.array(links).dictionary_encode()
+    places = np.searchsorted(known, encoded.dictionary)[encoded.indices]
+    is_other = known[places] != links
+    totals = [ragged.sums(np.where(is_other, 0, figure[places]), offsets) for figure in figures]
+    others = ragged.as_lists(links[is_other], ragged.offsets_of(is_other)[offsets])
+    return pa.StructArray.from_arrays([np.diff(offsets), *totals, others], ["n_links", "n_best", "count_sum", "others"])
 
 
 def link_agreement(aligned: DataFrame, counts: DataFrame, broadcast_links: int = BROADCAST_LINKS) -> DataFrame:
@@ -177,20 +198,16 @@ def link_agreement(aligned: DataFrame, counts: DataFrame, broadcast_links: int =
     the sum of their counts, to which an unknown link adds nothing. The ``broadcast_links`` most
     frequent links are looked up inside the tasks. Any rarer ones are joined, with the same result.
     """
-    counts = counts.selectExpr("link", "count", "tinyint(is_best) AS best")
+    counts = counts.selectExpr("link", "tinyint(is_best) AS best", "count")
     all_fit = counts.count() <= broadcast_links
     frequent = counts if all_fit else counts.orderBy(F.desc("count"), "link").limit(broadcast_links)
-    sent = aligned.sparkSession.sparkContext.broadcast(frequent.toArrow())
-
-    @F.arrow_udf("n_best bigint, count_sum bigint, others array<bigint>")
-    def tally(links: pa.Array) -> pa.Array:
-        return _tally(sent, links)
-
-    rows = aligned.select(
-        F.expr("struct(* EXCEPT (links)) AS row"),
-        F.expr("bigint(coalesce(array_size(links), 0)) AS n_links"),
-        tally("links").alias("tally"),
-    ).select("row", "n_links", "tally.*")
+    # A last entry above every link gives each search a place to end.
+    table = frequent.toArrow().sort_by("link")
+    table = pa.concat_tables([table, pa.table([[2**63 - 1], [0], [0]], schema=table.schema)])
+    sent = aligned.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+    returns = "n_links bigint, n_best bigint, count_sum bigint, others array<bigint>"
+    tally = map_bytes(partial(_tally, sent=sent), "links", returns).alias("tally")
+    rows = aligned.select(F.expr("struct(* EXCEPT (links)) AS row"), tally).select("row", "tally.*")
     if not all_fit:
         rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
         rare = look_up(rows.select("row_no", F.explode("others").alias("link")), counts, ["link"], "inner")

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -34,6 +35,11 @@ def plain_alignment(text: str | None) -> tuple[list[dict], list[tuple[int, int]]
     return groups, [(a_ids[a], b_ids[b]) for a, b in sorted(set(zip(a_at, b_at)))]
 
 
+def aligned_texts(texts: list[bytes], **options: bool) -> list[dict]:
+    rows = [row for part in token_alignment.align_texts(texts, A, B, **options) for row in part.to_pylist()]
+    return [row | {"links": token_alignment.unpack_links([row["links"]])[0].tolist()} for row in rows]
+
+
 def written(groups: list[dict]) -> str:
     return ";".join("|".join(",".join(map(str, ids)) for ids in group.values()) for group in groups)
 
@@ -72,8 +78,8 @@ def test_pointers_arrive_at_the_next_common_end(a_cuts, b_cuts):
 @example(["one ▁two three", "one three", "", " ", "a ", " a", "▁"])
 def test_aligning_word_by_word_equals_aligning_whole_texts(texts):
     encoded = [text.encode() for text in texts]
-    by_word = token_alignment.align_texts(encoded, A, B, at_spaces=True, as_text=True).to_pylist()
-    whole = token_alignment.align_texts(encoded, A, B, at_spaces=False, as_text=False).to_pylist()
+    by_word = aligned_texts(encoded, at_spaces=True, as_text=True)
+    whole = aligned_texts(encoded, at_spaces=False, as_text=False)
     for text, fast, slow in zip(texts, by_word, whole, strict=True):
         groups, links = plain_alignment(text)
         sizes = {f"n_{side}": sum(len(group[side]) for group in groups) for side in "ab"} | {"n_groups": len(groups)}
@@ -82,8 +88,15 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(texts):
 
 
 def test_bytes_that_are_no_text_have_no_tokens():
-    aligned = token_alignment.align_texts([b"good \xff", b"good"], A, B, at_spaces=True, as_text=False)
-    assert aligned.field("n_groups").to_pylist() == [0, 1]
+    aligned = aligned_texts([b"good \xff", b"good"], at_spaces=True, as_text=False)
+    assert [row["n_groups"] for row in aligned] == [0, 1]
+
+
+def test_a_large_batch_comes_back_in_parts_with_every_text_in_its_place():
+    texts = [b"word" + b" word" * size + (b"\xff" if size % 3 else b"") for size in range(100_000, 100_009)]
+    parts = list(token_alignment.align_texts(texts, A, B, at_spaces=True, as_text=True))
+    sizes = pa.concat_arrays(parts).field("n_groups").to_pylist()
+    assert len(parts) > 3 and sizes == [0 if size % 3 else size + 1 for size in range(100_000, 100_009)]
 
 
 @pytest.mark.parametrize("broadcast_links", [0, 20, token_alignment.BROADCAST_LINKS])
@@ -100,7 +113,8 @@ def test_odd_rows_agree_with_brute_force_however_many_links_are_broadcast(table,
 
 def test_tied_links_are_all_best(table):
     links = [a << token_alignment.B_BITS | b for a, b in [(1, 7), (1, 7), (2, 7), (2, 7), (3, 7), (3, 8)]]
-    counts = token_alignment.count_links(table([(1, links), (2, None)], "doc_id bigint, links array<bigint>"))
+    (links,) = token_alignment.pack_links(np.array(links), [0, len(links)])
+    counts = token_alignment.count_links(table([(1, links), (2, None)], "doc_id bigint, links binary"))
     assert rows_of(counts.drop("link")) == [(1, 7, 2, True), (2, 7, 2, True), (3, 7, 1, False), (3, 8, 1, True)]
 
 
