@@ -3,39 +3,53 @@
 The paragraphs of an article hang on one path from the root and hold much text and punctuation.
 Menus and notices hang on other paths and hold little. So length and punctuation are summed per
 path, fused into one score, smoothed across neighbouring paths, and the paths above a threshold are
-the content. Deciding per path is what keeps an article's shortest lines.
+the content. Deciding per path is what keeps an article's shortest lines. Class names and
+``article`` tags only weigh the scores, and ratios that are far enough apart overrule them.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from itertools import dropwhile, islice, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from assaylake.llm.batches import each, map_texts
 from assaylake.llm.markup import BLOCK_TAGS, VOID_TAGS, attributes, one_line, tokens
 
-# Elements, ARIA roles and words in class names or ids by which a page declares something not to be its article.
+# Elements and ARIA roles by which a page declares something not to be its article.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
+# Words in a class name or id that suggest the same.
 _FURNITURE_WORDS = (
-    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " comments consent cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu modal nav navigation"
-    " newsletter notice notices pager pagination popup promo recommended related replies reply share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement adverts breadcrumb breadcrumbs comment comments disclaimer disqus"
+    " footer masthead nav newsletter pager pagination popup promo replies sidebar signup sponsored subscribe toolbar"
+    " topbar widget".split()
 )
-# Such a word is often run together with a place or a kind of box, as in "leftsidebar" and "commentlist".
-_FURNITURE_NAME = re.compile(
-    rf"(?:bottom|left|main|page|reader|right|site|sub|top|user)?(?:{'|'.join(_FURNITURE_WORDS)})"
-    r"(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
+# These suggest it only alone or among words of layout, since "side-effects" and "related-work" are chapters.
+_EVERYDAY_WORDS = (
+    "advertising alert banner consent cookie cookies copyright foot gdpr menu modal navigation notice notices"
+    " recommended related reply share sharing side social sponsor".split()
 )
+_PLACES = "bottom global left main mobile page primary reader right secondary site sticky sub top user".split()
+_BOXES = (
+    "area article articles bar block box btn button buttons col column container content entry form icon icons info"
+    " inner item items link links list media message panel post posts section slot stories text this tools unit"
+    " warning wrap wrapper".split()
+)
+# A word is often run together with a place or a kind of box, as in "leftsidebar" and "commentlist".
+_FURNITURE_NAME, _EVERYDAY_NAME = (
+    re.compile(f"(?:{'|'.join(_PLACES)})?(?:{'|'.join(words)})(?:{'|'.join(_BOXES)})?")
+    for words in (_FURNITURE_WORDS, _EVERYDAY_WORDS)
+)
+_LAYOUT_WORDS = frozenset(_PLACES + _BOXES)
 _COMMENTS_HEADING = re.compile(
     r"(?:[0-9]+|readers?'?|user) (?:comments?|replies|responses?)|comments \([0-9]+\)|leave a (?:comment|reply)"
 )
@@ -59,6 +73,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _NUMBER = re.compile(r"[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
+_SENTENCE_ENDS = tuple(".!?…。！？")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 
 
 @dataclass(frozen=True)
@@ -66,15 +82,17 @@ class PathRules:
     """A path is content if its smoothed score is ``threshold`` of the best one's.
 
     ``spread`` is the width, in levels of the tree, of the Gaussian by which a path lends its score
-    to those around it. ``outside_article`` weighs paths outside the page's ``article`` or ``main``,
-    if it has one. An article starts under its title: a path counts half once ``title_reach``
-    characters lie between, and ``above_title`` if it starts earlier, while paragraphs next to the
-    title count ``beside_title`` times. A path with over ``max_link_share`` of link text is a menu.
+    to those around it. ``outside_article`` weighs paths outside the ``article`` or ``main`` that holds
+    the title, and ``furniture_name`` those under a name such as "sidebar". A weight is lifted if such
+    a path is the best in spite of it. An article starts under its title: a path counts half once
+    ``title_reach`` characters lie between, and ``above_title`` if it starts earlier, while paragraphs
+    next to the title count ``beside_title`` times. A path with over ``max_link_share`` of link text is a menu.
     """
 
     threshold: float = 0.4
     spread: float = 0.6
-    outside_article: float = 1e-6
+    outside_article: float = 0.1
+    furniture_name: float = 0.05
     title_reach: int = 60
     above_title: float = 0.1
     beside_title: float = 2.0
@@ -89,6 +107,7 @@ class _Path:
     tag: str = ""
     named: bool = False
     furniture: bool = False
+    suspect: bool = False
     header: bool = False
     article: bool = False
     children: dict[tuple, "_Path"] = field(default_factory=dict)
@@ -97,6 +116,7 @@ class _Path:
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
+    sentences: int = 0
 
     def upwards(self) -> Iterator["_Path"]:
         path = self
@@ -105,19 +125,35 @@ class _Path:
             path = path.parent
 
 
-def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool]:
-    """An element's step in a path, and whether it is furniture, a header, the article, or hidden."""
+class _Element(NamedTuple):
+    """An open element, and whether its text is hidden, part of a link, or inside a suspect inline element."""
+
+    tag: str
+    path: _Path
+    hidden: bool = False
+    in_link: bool = False
+    suspect: bool = False
+
+
+def _suggests_furniture(name: list[str]) -> bool:
+    telling = [word for word in map(str.lower, name) if word not in _LAYOUT_WORDS and not word.isdigit()]
+    return any(map(_FURNITURE_NAME.fullmatch, telling)) or bool(telling) and all(map(_EVERYDAY_NAME.fullmatch, telling))
+
+
+def _describe(tag: str, written: str) -> tuple[str, bool, bool, bool, bool, bool]:
+    """An element's step in a path, and whether it is furniture, suspected to be, a header, the article, or hidden."""
     given = attributes(written) if written else {}
-    # Numbers in an id tell apart the items of one list, which belong on one path.
-    written_names = f"{given.get('class', '')} {_NUMBER.sub('', given.get('id', ''))}"
-    names = [_NAME_WORD.findall(name) for name in written_names.split()]
-    words = {word.lower() for name in names if _DESCRIBING_WORDS.isdisjoint(name) for word in name}
-    words, role = set() if tag in _PAGE_TAGS else words, given.get("role")
-    labels = [*words, given.get("itemprop", "").lower(), given.get("aria-label", "").lower()]
+    # The id of a heading repeats its text. Numbers in an id tell apart the items of one list, which share a path.
+    anchor = "" if tag in _HEADINGS else _NUMBER.sub("", given.get("id", ""))
+    names = [] if tag in _PAGE_TAGS else map(_NAME_WORD.findall, f"{given.get('class', '')} {anchor}".split())
+    names, role = list(filter(_DESCRIBING_WORDS.isdisjoint, names)), given.get("role")
+    labels = [[given[label]] for label in ("itemprop", "aria-label") if label in given]
+    words = {word.lower() for name in names for word in name}
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return (
         " ".join([tag, *sorted(words)]),
-        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or any(map(_FURNITURE_NAME.fullmatch, labels)),
+        tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
+        any(map(_suggests_furniture, names + labels)),
         tag == "header" or "header" in words,
         tag in ("article", "main") or role == "main" or given.get("itemprop") == "articleBody",
         bool(hidden),
@@ -129,14 +165,14 @@ class _Page:
 
     def __init__(self, page: str, max_link_share: float):
         self.paths, self.blocks, self._max_link_share = [_Path()], [], max_link_share
-        # Per open element: its tag, its path, and whether its text is hidden or part of a link.
-        self._open, self._open_tags = [("", self._extended(self.paths[0], "", None, ""), False, False)], Counter()
-        self._pieces, self._link_length, after_break = [], 0, False
+        # The open elements, and for each tag the depths at which it is open.
+        self._open, self._depths = [_Element("", self._extended(self.paths[0], "", None, ""))], defaultdict(list)
+        self._pieces, self._link_length, self._unsuspected, after_break = [], 0, False, False
         for text, name, written, _ in tokens(page):
-            _, _, hidden, in_link = self._open[-1]
-            if text and not hidden:
+            if text and not (element := self._open[-1]).hidden:
                 self._pieces.append(text)
-                self._link_length += len(text.strip()) * in_link
+                self._link_length += len(text.strip()) * element.in_link
+                self._unsuspected |= not (element.suspect or text.isspace())
             if name.lstrip("/") in BLOCK_TAGS:
                 self._end_block()
             if name in ("br", "/br"):
@@ -145,7 +181,7 @@ class _Page:
                 self._pieces.append(" ")
             elif name.startswith("/"):
                 self._close(name[1:])
-            elif name and name[0] != "!" and name not in VOID_TAGS and not written.endswith(('"/', " /")):
+            elif name and name[0] != "!" and name not in VOID_TAGS and not _SELF_CLOSING.search(written[-2:]):
                 self._start(name, written)
             after_break = name == "br"
         self._end_block()
@@ -156,22 +192,24 @@ class _Page:
             self._close("head")
         if tag in _IMPLIED_ENDS:
             ended, limits = _IMPLIED_ENDS[tag]
-            nearest = (name for name, *_ in reversed(self._open) if name in ended or name in limits)
-            if any(self._open_tags[name] for name in ended) and (name := next(nearest)) in ended:
-                self._close(name)
+            nearest = max((self._depths[name][-1] for name in ended | limits if self._depths[name]), default=0)
+            if self._open[nearest].tag in ended:
+                self._close(self._open[nearest].tag)
         if tag == "a":
             self._close("a")
-        _, path, hidden, in_link = self._open[-1]
+        _, path, hidden, in_link, suspect = self._open[-1]
         *step, hides = _describe(tag, written)
         if tag in BLOCK_TAGS:
             # Nothing but its place tells one container without a name from the next.
-            place = len(path.children) if step[0] in ("div", "td") else None
+            place = len(path.children) if step[0] in ("article", "div", "td") else None
             path = self._extended(path, tag, place, *step)
             path.elements += 1
         else:
-            hides = hides or step[1]
-        self._open.append((tag, path, hidden or hides, in_link or tag == "a" and "href" in written.lower()))
-        self._open_tags[tag] += 1
+            is_code = self._depths["pre"] or self._depths["code"]
+            hides, suspect = hides or step[1], suspect or step[2] and not is_code
+        self._depths[tag].append(len(self._open))
+        in_link = in_link or tag == "a" and "href" in written.lower()
+        self._open.append(_Element(tag, path, hidden or hides, in_link, suspect))
 
     def _extended(self, path: _Path, tag: str, place: int | None, name: str, *marks: bool) -> _Path:
         if (key := (name, place, *marks)) not in path.children:
@@ -180,23 +218,25 @@ class _Page:
         return path.children[key]
 
     def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            name = self._open[-1][0]
+        while self._depths[tag]:
+            name = self._open[-1].tag
             if name in BLOCK_TAGS:
                 if tag not in BLOCK_TAGS:
                     return
                 self._end_block()
             self._open.pop()
-            self._open_tags[name] -= 1
+            self._depths[name].pop()
             if name == tag:
                 return
 
     def _end_block(self) -> None:
         if self._pieces and (text := one_line("".join(self._pieces))):
-            path = self._open[-1][1]
+            path = self._open[-1].path
             if self.blocks and _announces_comments(path, text, self.blocks[-1][0]):
                 self._hide_rest_of(path.parent)
                 path = self._extended(path, path.tag, None, "comments", True)
+            elif not self._unsuspected:
+                path = self._extended(path, "span", None, "span", False, True)
             elif self._link_length > self._max_link_share * len(text) and path.tag != "p" and path.tag not in _HEADINGS:
                 path = self._extended(path, "a", None, "a")
             self.blocks.append((path, text))
@@ -204,13 +244,13 @@ class _Page:
             path.length += len(text)
             path.link_length += self._link_length
             path.punctuation += len(_PUNCTUATION.findall(text))
-        self._pieces, self._link_length = [], 0
+            path.sentences += text.endswith(_SENTENCE_ENDS)
+        self._pieces, self._link_length, self._unsuspected = [], 0, False
 
     def _hide_rest_of(self, container: _Path) -> None:
         for depth in reversed(range(len(self._open))):
-            tag, path, _, in_link = self._open[depth]
-            self._open[depth] = tag, path, True, in_link
-            if path is container and tag == path.tag:
+            element = self._open[depth] = self._open[depth]._replace(hidden=True)
+            if element.path is container and element.tag == container.tag:
                 return
 
 
@@ -238,57 +278,71 @@ def _prose_below(paths: list[_Path], is_wrapper: Callable[[_Path, int], bool]) -
     prose = Counter()
     for path in reversed(paths[1:]):
         prose[path] += (path.length - path.link_length) * (path.tag not in _HEADINGS)
-        if not path.furniture or is_wrapper(path, prose[path]):
+        if not (path.furniture or path.suspect) or is_wrapper(path, prose[path]):
             prose[path.parent] += prose[path]
     return prose
 
 
-def _wrappers(paths: list[_Path], titled: set[_Path], headed: set[_Path]) -> set[_Path]:
+def _wrappers(paths: list[_Path], unfurnished: Counter, titled: set[_Path], headed: set[_Path]) -> set[_Path]:
     """The forms and misnamed elements around the article, such as one of the class "layout-sidebar".
 
     They hold the title, and more prose than the page has outside all furniture. If it has none
     there, any heading serves as the title of an element that also holds some furniture.
     """
-    outside = _prose_below(paths, lambda *_: False)[paths[0]]
+    outside = unfurnished[paths[0]]
 
     def is_wrapper(path: _Path, prose: int) -> bool:
-        holds_page = not outside and path in headed and any(child.furniture for child in path.children.values())
+        holds_furniture = (child.furniture or child.suspect for child in path.children.values())
+        holds_page = not outside and path in headed and any(holds_furniture)
         return path.tag in _WRAPPER_TAGS and prose > outside and (path in titled or holds_page)
 
     return {path for path, prose in _prose_below(paths, is_wrapper).items() if is_wrapper(path, prose)}
 
 
-def _lesser_articles(paths: list[_Path], titled: set[_Path], headed: set[_Path]) -> set[_Path]:
+def _lesser_articles(paths: list[_Path], prose: Counter, titled: set[_Path], headed: set[_Path]) -> set[_Path]:
     """The ``article`` elements that are comments or teasers.
 
     They are listed without the page's title, or have no heading and less prose than the rest of a page with one.
     """
-    prose = _prose_below(paths, lambda *_: False)
     articles = [path for path in paths if path.tag == "article"]
-    listed = {path for path in articles if path.elements > 1 and titled and path not in titled}
+    siblings = Counter(path.parent for path in articles for _ in range(path.elements))
+    listed = {path for path in articles if siblings[path.parent] > 1 and titled and path not in titled}
     return listed | {path for path in articles if headed and path not in headed and 2 * prose[path] < prose[paths[0]]}
 
 
-def _candidates(paths: list[_Path], rules: PathRules) -> Iterator[tuple[_Path, bool]]:
-    """The paths with text that the page does not declare furniture, and whether each is in the article.
+class _Context(NamedTuple):
+    """What the elements around a path say of it. ``suspect`` is the innermost whose name suggests furniture."""
 
-    A lesser article within another is furniture. Of a header that is not the site's, the headings count.
+    furniture: bool = False
+    header: bool = False
+    article: bool = False
+    suspect: _Path | None = None
+
+
+def _candidates(paths: list[_Path], rules: PathRules) -> Iterator[tuple[_Path, _Context]]:
+    """The paths with text that the page does not declare furniture.
+
+    A lesser article within another is furniture. Of a header that is not the site's, the headings
+    count, and a lead that is a sentence or as long as one.
     """
     titled, headed = _holders(paths, ("h1", "main")), _holders(paths, _HEADINGS)
-    wrappers, lesser = _wrappers(paths, titled, headed), _lesser_articles(paths, titled, headed)
-    context, has_article = {paths[0]: (False, False, False)}, any(path.article for path in paths)
+    prose = _prose_below(paths, lambda *_: False)
+    wrappers, lesser = _wrappers(paths, prose, titled, headed), _lesser_articles(paths, prose, titled, headed)
+    has_article = any(path.article and (path in titled or 2 * prose[path] > prose[paths[0]]) for path in paths)
+    contexts = {paths[0]: _Context()}
     for path in paths[1:]:
-        furniture, header, article = context[path.parent]
+        furniture, header, article, suspect = contexts[path.parent]
         if path not in wrappers:
             heads_site = not article and (has_article or path.parent.tag in _PAGE_TAGS)
             furniture, header = furniture or path.furniture or path.header and heads_site, header or path.header
+            suspect = path if path.suspect else suspect
         if path in lesser:
             furniture = furniture or any(up.tag == "article" for up in islice(path.parent.upwards(), _RECORD_DEPTH))
-        article = article or path.article and path not in lesser
-        context[path] = furniture, header, article
+        contexts[path] = _Context(furniture, header, article or path.article and path not in lesser, suspect)
         is_menu = path.link_length > rules.max_link_share * path.length
-        if path.blocks and not furniture and (path.tag in _HEADINGS or not header and not is_menu):
-            yield path, article
+        is_label = header and not path.sentences and path.length < rules.title_reach * path.blocks
+        if path.blocks and not furniture and (path.tag in _HEADINGS or not is_label and not is_menu):
+            yield path, contexts[path]
 
 
 def _fused(path: _Path) -> float:
@@ -310,13 +364,15 @@ def _title(blocks: list[tuple[_Path, str]]) -> _Path | None:
     return None
 
 
-def _nearness_to_title(blocks: list[tuple[_Path, str]], title: _Path | None, rules: PathRules) -> dict[_Path, float]:
+def _nearness_to_title(
+    blocks: list[tuple[_Path, str]], title: _Path | None, suspects: set[_Path], rules: PathRules
+) -> dict[_Path, float]:
     """A weight for each path by where its first block under the title stands; equal ones if there is no title."""
     weights, between = {}, 0
     for path, text in dropwhile(lambda block: block[0] is not title, blocks):
         is_beside_title = title.parent in (path, path.parent) and path.tag not in _HEADINGS
         weights.setdefault(path, (rules.beside_title if is_beside_title else 1) / (1 + between / rules.title_reach))
-        between += len(text) * (path.tag not in _HEADINGS)
+        between += len(text) * (path.tag not in _HEADINGS and path not in suspects)
     return {path: rules.above_title for path, _ in blocks} | weights
 
 
@@ -373,19 +429,39 @@ def _smoothed(paths: list[_Path], scores: dict[_Path, float], title: _Path | Non
     return smoothed
 
 
+def _weigh_markup(
+    ratios: dict[_Path, float], contexts: dict[_Path, _Context], title: _Path | None, rules: PathRules
+) -> tuple[_Path, dict[_Path, float]]:
+    """The best path, and the weights of those claims of the markup that its ratios do not overrule.
+
+    An ``article`` without the page's title may be a teaser, and is believed less readily.
+    """
+
+    def weights(outside_article: float, cleared: Collection[_Path | None]) -> dict[_Path, float]:
+        return {
+            path: (1.0 if article else outside_article) * (1.0 if suspect in cleared else rules.furniture_name)
+            for path, (_, _, article, suspect) in contexts.items()
+        }
+
+    doubt = rules.threshold if not title else rules.outside_article if contexts[title].article else 1.0
+    claimed = weights(doubt, [None])
+    best = max(ratios, key=lambda path: ratios[path] * claimed[path])
+    return best, weights(rules.outside_article if contexts[best].article else 1.0, {None, *best.upwards()})
+
+
 def main_text(page: str, rules: PathRules = PathRules()) -> str:
     """The blocks on the content paths, in page order and joined by blank lines."""
     parsed = _Page(page, rules.max_link_share)
-    in_article = dict(_candidates(parsed.paths, rules))
-    blocks = [(path, text) for path, text in parsed.blocks if path in in_article]
-    if not blocks:
+    contexts = dict(_candidates(parsed.paths, rules))
+    blocks = [(path, text) for path, text in parsed.blocks if path in contexts]
+    suspects = {path for path, context in contexts.items() if context.suspect}
+    if len(suspects) == len(contexts):
         return ""
-    outside = rules.outside_article if any(in_article.values()) else 1.0
-    prior = {path: 1.0 if inside else outside for path, inside in in_article.items()}
-    title = _title(blocks)
-    nearness = _nearness_to_title(blocks, title, rules)
-    fused = {path: _fused(path) * prior[path] * nearness[path] for path in prior}
-    best = max(fused, key=fused.get)
+    title = _title([block for block in blocks if block[0] not in suspects])
+    nearness = _nearness_to_title(blocks, title, suspects, rules)
+    ratios = {path: _fused(path) * nearness[path] for path in contexts}
+    best, prior = _weigh_markup(ratios, contexts, title, rules)
+    fused = {path: ratio * prior[path] for path, ratio in ratios.items()}
     fused |= {twin: fused[best] for twin in _twins(best, title) if twin in fused}
     smoothed = _smoothed(parsed.paths, fused, title, rules)
     scores = {path: score * (1.0 if path is title else prior[path]) for path, score in smoothed.items()}
@@ -396,7 +472,8 @@ def main_text(page: str, rules: PathRules = PathRules()) -> str:
 def extract_main_text(pages: DataFrame, rules: PathRules = PathRules()) -> DataFrame:
     """Every row with the ``text`` of its ``html``; empty if that is null or has no content.
 
-    Character references are decoded, and white space within a block becomes one space. Pages are
-    independent of each other, so nothing is shuffled and a hot host costs nothing extra.
+    Character references are decoded, and white space within a block becomes one space. Of paths that
+    tie for the best score the first leads, and all are content. Time grows in step with a page's length.
+    Pages are independent of each other, so nothing is shuffled and repeated rows get equal texts.
     """
     return pages.withColumn("text", map_texts(each(lambda page: main_text(page, rules)), "html", "string"))

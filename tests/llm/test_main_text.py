@@ -1,7 +1,10 @@
 """Extracting articles from made-up pages."""
 
 import html
+import random
 import re
+import time
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +98,74 @@ def test_a_title_above_the_wrapper_of_the_paragraphs_is_kept():
     assert main_text(page) == f"Title\n\n{A}\n\nEnd"
 
 
+TEASER = "<article><h3>Read next</h3><p>Another story, in brief.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        (f'<div id="content">{SHORT}</div>{TEASER}', ["Title", A, B]),
+        (f'{TEASER}<div id="content"><header><h1>Title</h1></header><p>{A}</div>', ["Title", A]),
+        (
+            f'<article><h1>Title</h1><p>{A}<section id="side-effects"><h2>Side effects</h2><p>{B}</section>'
+            f'<section class="social-impact"><p>None.</section><h2 id="related-work">Related work</h2><p>{C}</p>'
+            '<div class="social-share">Pass it on!</div><div id="related-posts"><p>More of the same.</div></article>',
+            ["Title", A, "Side effects", B, "None.", "Related work", C],
+        ),
+        (
+            '<article><p>see <a class="related-link">the report</a> for more<pre>x <span class="hljs-comment"># y</span>'
+            '</pre><pre><span class="comment"># z</span></pre><p><span class="sponsored">Buy now.</span></article>',
+            ["see the report for more", "x # y", "# z"],
+        ),
+        (f"<article><h1>Title</h1><svg/><p>{A}<svg class='i'/><p>{B}</article>", ["Title", A, B]),
+        (f"<article><header><h1>Title</h1><p>In short, yes.</p><div>By Al</div></header><p>{A}", ["Title", "In short, yes.", A]),
+    ],
+)
+def test_no_part_of_an_article_is_lost_to_a_tag_or_a_name(page, blocks):
+    assert main_text(page).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{TEASER}<div class=k><h2>Title</h2><p>{A}<p>{B}</div>",
+        f"{TEASER}<article class=k><h2>Title</h2><p>{A}<p>{B}</article>",
+        f"<div class=k>Welcome</div><section class=widget><h2>Title</h2><p>{A}<p>{B}</section>",
+    ],
+)
+def test_the_ratios_overrule_tags_and_names(page):
+    assert main_text(page) == f"Title\n\n{A}\n\n{B}"
+    with mock.patch("assaylake.llm.main_text._fused", return_value=1.0):
+        assert main_text(page) != f"Title\n\n{A}\n\n{B}"
+
+
+def test_articles_come_back_from_random_layouts():
+    draw = random.Random(0)
+    holders = ["<article>{}</article>", "<main><div>{}</div></main>", "<div id=content>{}</div>", "<div><div>{}</div></div>"]
+    furniture = [f"<nav>{LINKS}</nav>", f"<div>{LINKS}</div>", f"<aside>{C}</aside>", f"<div class=cookie-bar>{C}</div>"]
+    furniture += [f"<div id=comments>{COMMENTS}</div>", TEASER, f"<footer>{C}</footer>", "<div class=x>Log in</div>"]
+    for seed in range(300):
+        paragraphs = [prose(seed * 10 + number, draw.randint(2, 6)) for number in range(draw.randint(1, 6))]
+        article = draw.choice(holders).format("<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in paragraphs))
+        parts = [article, *draw.sample(furniture, draw.randint(0, 6))]
+        draw.shuffle(parts)
+        assert main_text("".join(parts)).split("\n\n") == ["Title", *paragraphs], parts
+
+
+def test_paths_that_tie_are_both_content():
+    assert main_text(f"<div class=a><p>{A}</div><div class=b><p>{B}</div>") == f"{A}\n\n{B}"
+
+
+@pytest.mark.parametrize("opening, repeated", [("<ul><li><ul>", "<div><li></li>"), ("<article>", "<ul><li>word, word.")])
+def test_time_grows_in_step_with_the_depth_of_a_page(opening, repeated):
+    def seconds(depth: int) -> float:
+        started = time.process_time()
+        main_text(opening + repeated * depth)
+        return time.process_time() - started
+
+    assert seconds(16_000) < 24 * seconds(2_000) + 0.2
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> A&amp;B &lt;i&gt;\n\t&#233;&#x1F600; un<b>split</b><br>1 < 2 <a title="a>b" href=x>link</a> here'
     assert main_text(page) == "A&B <i> é😀 unsplit 1 < 2 link here"
