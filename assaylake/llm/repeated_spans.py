@@ -35,14 +35,19 @@ _RUNS_TYPE = "array<struct<high: bigint, low: int, start: int, end: int, again:
 class RunLength:
     """When consecutive sentences are long enough for their repetition to be no accident.
 
-    That takes ``sentences`` sentences with ``min_words`` words between them, which spares stock
-    lines of a few curt sentences. Fewer sentences do if they hold ``enough_words``, so that a
-    passage of one or two long sentences is found too.
+    Every run of ``sentences`` sentences is, unless ``min_words`` is raised to spare curt stock lines.
+    Fewer sentences do if they hold ``enough_words``, so that a passage of one or two long sentences
+    is found too. A sentence of over ``max_sentence_words`` counts as several.
     """
 
     sentences: int = 3
-    min_words: int = 15
+    min_words: int = 1
     enough_words: int = 20
+    max_sentence_words: int = MAX_SENTENCE_WORDS
+
+    def __post_init__(self) -> None:
+        if self.max_sentence_words < BREAK_WINDOW:
+            raise ValueError(f"a sentence cannot be broken below {BREAK_WINDOW} words")
 
     def shortest_runs(self, word_counts: Sequence[int]) -> np.ndarray:
         """Start and end of the shortest such runs that start or end at each sentence. They cover every longer run."""
@@ -56,7 +61,7 @@ class RunLength:
         return np.stack(np.divmod(np.unique(runs), len(at)), axis=1)
 
 
-def _run_on_breaks(words: Sequence[str]) -> list[int]:
+def _run_on_breaks(words: Sequence[str], max_words: int) -> list[int]:
     """The words before which a run-on sentence is broken, by winnowing (Schleimer et al., 2003).
 
     Every ``BREAK_WINDOW`` neighbouring pairs of words break inside the pair with the least hash. A word
@@ -67,21 +72,21 @@ def _run_on_breaks(words: Sequence[str]) -> list[int]:
     windows = sliding_window_view(ranks, BREAK_WINDOW)
     least = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     edges = [0, *(least[ranks[least] < _NO_BREAK] + 1).tolist(), len(words)]
-    return [at for start, end in pairwise(edges) for at in reversed(range(end, start, -MAX_SENTENCE_WORDS))][:-1]
+    return [at for start, end in pairwise(edges) for at in reversed(range(end, start, -max_words))][:-1]
 
 
-def sentence_bounds(text: str) -> list[int]:
+def sentence_bounds(text: str, max_words: int = MAX_SENTENCE_WORDS) -> list[int]:
     """Where each sentence starts, and where the last one ends. Leading white space belongs to none.
 
-    A sentence of over ``MAX_SENTENCE_WORDS`` counts as several, and its own words decide where. So a
+    A sentence of over ``max_words`` counts as several, and its own words decide where. So a
     passage without punctuation breaks alike whatever it was pasted into, but for at most
     ``BREAK_WINDOW`` words at either end.
     """
     bounds = [len(text) - len(text.lstrip())]
     for end in [*(match.end() for match in _SENTENCE_END.finditer(text, bounds[0])), len(text)]:
-        if len((sentence := text[bounds[-1] : end]).split()) > MAX_SENTENCE_WORDS:
+        if len((sentence := text[bounds[-1] : end]).split()) > max_words:
             starts = [word.start() for word in _WORD.finditer(text, bounds[-1], end)]
-            bounds += [starts[at] for at in _run_on_breaks(sentence.lower().split())]
+            bounds += [starts[at] for at in _run_on_breaks(sentence.lower().split(), max_words)]
         if end > bounds[-1]:
             bounds.append(end)
     return bounds
@@ -89,7 +94,7 @@ def sentence_bounds(text: str) -> list[int]:
 
 def _hashed_runs(texts: Sequence[str], length: RunLength) -> pa.ListArray:
     """Each text's runs, and whether it has held each before. The sentences of all texts are laid end to end."""
-    bounds = list(map(sentence_bounds, texts))
+    bounds = [sentence_bounds(text, length.max_sentence_words) for text in texts]
     sentences = [" ".join(text[a:b].lower().split()) for text, own in zip(texts, bounds) for a, b in pairwise(own)]
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sentences)), "<u8").reshape(-1, 2)
     owners = np.repeat(np.arange(len(texts)), [len(own) - 1 for own in bounds])

@@ -35,14 +35,25 @@ def test_the_first_occurrence_stays_and_the_rest_of_each_text_is_untouched(table
     assert column(result, "removed_chars") == {1: 0, 2: len(docs[2][1]), 3: len(PASSAGE) + 1, 4: 0}
 
 
-def test_repeats_within_a_text_and_long_sentences_go_but_stock_phrases_stay(table):
+def test_repeats_within_a_text_and_long_sentences_go_but_a_floor_spares_stock_phrases(table):
     long_sentence, stock = prose(7, 1, 55), "Yes. No. Thanks. All rights reserved."
     docs = [(1, f"{PASSAGE} {PASSAGE}"), (2, f"{stock} {long_sentence}")]
     docs.append((3, f"{stock}\n{prose(8, 1)} {long_sentence}"))
-    texts = column(remove_repeated_spans(table(docs)), "text")
+    texts = column(remove_repeated_spans(table(docs), RunLength(min_words=15)), "text")
     assert texts == {1: PASSAGE, 2: docs[1][1], 3: f"{stock}\n{prose(8, 1)}"}
 
 
+def test_every_run_of_three_sentences_counts_however_few_spaces_it_has(table):
+    unspaced, curt = "".join(f"这是第{number}个句子。" for number in range(14)), "It rains. We stay. You go. They wait."
+    texts = column(remove_repeated_spans(table(list(enumerate([unspaced, unspaced, curt, curt, "We stay. You go."])))), "text")
+    assert texts == {0: unspaced, 1: "", 2: curt, 3: "", 4: "We stay. You go."}
+
+
+def test_the_length_at_which_sentences_are_broken_is_a_parameter():
+    text = prose(1, 1, 100)
+    assert len(sentence_bounds(text)) > 4 and sentence_bounds(text, max_words=100) == [0, len(text)]
+
+
 def test_any_passage_of_fifty_words_is_found_when_pasted_into_a_sentence(table):
     passages = [f"{prose(n, 1, n)} {prose(n + 50, 1, 50 - n)}" for n in range(1, 50)] + [prose(50, 1, 50)]
     hosts = [(n * 2 + copy, prose(n * 2 + copy + 200, 1, 5 + copy)[:-1]) for n in range(50) for copy in (0, 1)]
