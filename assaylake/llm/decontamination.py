@@ -3,20 +3,22 @@
 The items are indexed by their three-word terms with BM25 weights. Every passage of every document
 is a query, block-max WAND retrieves all items that score above a threshold, and a word-by-word
 comparison then verifies how much of the question and of the answer the passage really holds.
-The corpus is only scanned, never shuffled.
+The corpus is never copied, and not shuffled unless both the index and its hits are very large.
 """
 
+import logging
 import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.batches import each, map_texts, packed, unpacked
@@ -24,6 +26,8 @@ from assaylake.llm.wand import InvertedIndex
 from assaylake.operators.hot_keys import look_up
 from assaylake.sources.scratch import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 TERM_WORDS = 3
 # The usual BM25 constants: saturation of a term's frequency, and normalisation by length.
 K1, B = 1.2, 0.75
@@ -31,8 +35,10 @@ _MIN_STRIDE = 64
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _WORD = re.compile(r"\w+")
+# The scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and the Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]")
 # What sets an answer apart from its question, best sign first: a label, a question mark, a sentence end.
-_ANSWER_STARTS = [re.compile(sign) for sign in (r"(?i)\b(?:answer|a)\s*:", r"\?", r"[.!\n]\s")]
+_LABEL, _QUESTION_MARK, _SENTENCE_END = map(re.compile, (r"(?i)(?:\b(?:answer|a)|答案)\s*[:：]", "[?？]", r"[.!\n]\s|[。！]"))
 _LEAK = "item_id: {}, score: double, question_overlap: double, answer_overlap: double"
 
 
@@ -40,20 +46,28 @@ _LEAK = "item_id: {}, score: double, question_overlap: double, answer_overlap: d
 class LeakRules:
     """When a passage gives an item away.
 
-    It must reach ``min_score`` of the BM25 score that the item itself would. Then ``min_overlap`` of
-    the question's words, or of the answer's, must lie in shared runs of ``run_words``, and these must
-    be ``min_words`` in all, or the whole item. So a short answer alone is no leak.
+    It must reach ``min_score`` of the BM25 score that the item itself would. Overlap is then the share
+    of words that lie in shared runs of ``run_words``, weighed by how rare they are among the items.
+    Question and answer must both reach ``min_overlap``, or one of them ``whole_overlap``, so the stock
+    wording of a question is no leak. Of an item that asks nothing, ``min_overlap`` of the whole will do
+    as well. The shared words must be ``min_words`` in all, or the whole item, so a short answer alone
+    is no leak either.
     """
 
     min_score: float = 0.2
     min_overlap: float = 0.5
+    whole_overlap: float = 0.95
     run_words: int = 4
     min_words: int = 8
 
 
+def words_of(text: str) -> list[str]:
+    """The words without regard to case, spacing and punctuation. In an unspaced script each character is one."""
+    return _WORD.findall((text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).lower())
+
+
 def word_hashes(text: str) -> np.ndarray:
-    """The words as numbers, without regard to case, spacing and punctuation."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall(text.lower())), np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words_of(text)), np.uint64)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -65,35 +79,47 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def question_words(text: str) -> int:
-    """How many of an item's words are the question. All are, if nothing marks an answer."""
-    total = len(_WORD.findall(text.lower()))
-    for sign in _ANSWER_STARTS:
+def item_parts(text: str) -> tuple[int, int, bool]:
+    """The words at which an item's question ends and its answer starts, and whether it really asks something.
+
+    A label lies between the two. All words are the question if nothing sets an answer apart.
+    """
+    total = len(words_of(text))
+    for sign in (_LABEL, _QUESTION_MARK, _SENTENCE_END):
         for match in reversed(list(sign.finditer(text))):
-            if 0 < (before := len(_WORD.findall(text[: match.end()].lower()))) < total:
-                return before
-    return total
+            asked, answered = (len(words_of(text[:edge])) for edge in match.span())
+            if 0 < asked and answered < total:
+                return asked, answered, sign is not _SENTENCE_END or bool(_QUESTION_MARK.search(text))
+    return total, total, bool(_QUESTION_MARK.search(text))
 
 
 def _parse_item(text: str) -> tuple:
     words = word_hashes(text)
-    return words.view(np.int64), run_hashes(words, TERM_WORDS).view(np.int64), question_words(text)
+    return words.view(np.int64), run_hashes(words, TERM_WORDS).view(np.int64), *item_parts(text)
+
+
+def unindexed_items(items: DataFrame) -> DataFrame:
+    """The items that are not sought: those with fewer words than a term, which cannot be told from any other prose."""
+    return items.where(map_texts(each(lambda text: len(words_of(text)) < TERM_WORDS), "text", "boolean"))
 
 
 def index_items(items: DataFrame) -> DataFrame:
     """The distinct items with their ``words`` and ``postings``, whose BM25 weights add up to 1 for each.
 
-    Items with fewer words than a term, null ones included, cannot be told from any other prose
-    and are left out.
+    A warning gives the number of ``unindexed_items``, if there are any.
     """
-    parsed = map_texts(each(_parse_item), "text", "struct<words: array<bigint>, terms: array<bigint>, asked: int>")
+    item_type = "words array<bigint>, terms array<bigint>, asked int, answered int, asks boolean"
+    parsed = map_texts(each(_parse_item), "text", item_type)
     with Scratch(items.sparkSession) as scratch:
         parsed = items.select("item_id", "text").distinct().select("item_id", "text", parsed.alias("item"))
         known, corpus = scratch.keep_and_measure(
             parsed.selectExpr("item_id", "sha2(to_json(struct(item_id, text)), 256) AS key", "item.*"),
             items="count_if(size(terms) > 0)",
+            unindexed="count_if(size(terms) = 0)",
             mean_length="coalesce(avg(nullif(size(terms), 0)), 1d)",
         )
+        if corpus.unindexed:
+            log.warning("%d items are too short to be sought; unindexed_items lists them", corpus.unindexed)
         counts = known.selectExpr("key", "size(terms) AS length", "explode(terms) AS term")
         counts = counts.groupBy("key", "length", "term").agg(F.count("*").alias("tf"))
         spread = counts.groupBy("term").agg(F.count("*").alias("df"))
@@ -103,7 +129,7 @@ def index_items(items: DataFrame) -> DataFrame:
             look_up(counts, spread, ["term"], "inner")
             .withColumn("weight", idf * tf)
             .groupBy("key")
-            .agg(F.expr("collect_list(struct(term, weight)) AS postings"), F.expr("sum(weight) AS own_score"))
+            .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS postings"), F.expr("sum(weight) AS own_score"))
             .selectExpr("key", "transform(postings, p -> struct(p.term, p.weight / own_score AS weight)) AS postings")
         )
         return materialize(known.drop("terms").join(postings, "key"))
@@ -116,7 +142,7 @@ class _Shard:
     """
 
     def __init__(self, items: pa.Table, stride: int, rules: LeakRules):
-        self._items, self._stride, self._rules = items.drop_columns("postings"), stride, rules
+        self._items, self._stride, self._rules = items, stride, rules
         postings = items["postings"].combine_chunks()
         terms, weights = (values.to_numpy() for values in postings.flatten().flatten())
         self._index = InvertedIndex(terms.view(np.uint64), pc.list_parent_indices(postings).to_numpy(), weights)
@@ -140,13 +166,26 @@ class _Shard:
                 yield stride * self._stride, np.unique(numbers[slice(*np.searchsorted(strides, [stride, stride + 2]))])
 
     def _verify(self, item: int, passage: np.ndarray) -> tuple[float, float | None] | None:
-        words = self._items["words"][item].values.to_numpy().view(np.uint64)
-        asked, run = self._items["asked"][item].as_py(), min(self._rules.run_words, len(words))
-        shared_runs = np.isin(run_hashes(words, run), run_hashes(passage, run))
-        covered = np.convolve(shared_runs, np.ones(run)) > 0
-        question, answer = float(covered[:asked].mean()), float(covered[asked:].mean()) if asked < len(words) else None
-        enough = covered.sum() >= min(self._rules.min_words, len(words))
-        return (question, answer) if enough and max(question, answer or 0.0) >= self._rules.min_overlap else None
+        rules, words = self._rules, self._items["words"][item].values.to_numpy().view(np.uint64)
+        run = min(rules.run_words, len(words))
+        covered = np.convolve(np.isin(run_hashes(words, run), run_hashes(passage, run)), np.ones(run)) > 0
+        if covered.sum() < min(rules.min_words, len(words)):
+            return None
+        asked, answered, asks = (self._items[name][item].as_py() for name in ("asked", "answered", "asks"))
+        rarity, parts = self._rarity(item, words), [slice(asked), *[slice(answered, None)] * (answered < len(words))]
+        overlaps = [float(np.average(covered[part], weights=rarity[part])) for part in parts]
+        is_leak = (
+            max(overlaps) >= rules.whole_overlap
+            or (len(overlaps) == 2 and min(overlaps) >= rules.min_overlap)
+            or (not asks and np.average(covered, weights=rarity) >= rules.min_overlap)
+        )
+        return (*overlaps, None)[:2] if is_leak else None
+
+    def _rarity(self, item: int, words: np.ndarray) -> np.ndarray:
+        """For each word, the mean weight of the terms that hold it."""
+        terms, weights = (values.to_numpy() for values in self._items["postings"][item].values.flatten())
+        in_order, window = weights[terms.searchsorted(run_hashes(words, TERM_WORDS).view(np.int64))], np.ones(TERM_WORDS)
+        return np.convolve(in_order, window) / np.convolve(np.ones(len(in_order)), window)
 
 
 def _by_length(items: pa.Table, rules: LeakRules) -> list[_Shard]:
@@ -173,25 +212,32 @@ def find_leaks(
     """Every row with its ``leaks``: by ``item_id``, the best passage's score and its two overlaps.
 
     ``items`` has an ``item_id`` and a ``text``, whose answer follows its last "Answer:" or question
-    mark, or else is its last sentence; the answer's overlap is null if there is none. The index is
-    measured, and broadcast in shards of about ``shard_words`` words. Each shard costs one pass over
-    the corpus, and their number does not change the result.
+    mark, or else is its last sentence; the answer's overlap is null if there is none. Of passages
+    with equal scores the one with the greater overlaps counts. Null and empty texts leak nothing, and
+    equal texts the same. The index is measured, and broadcast in shards of about ``shard_words``
+    words. Each shard costs one scan of the corpus, of which only the hits are stored, under a digest
+    of their text. The number of shards does not change the result.
     """
     spark, index = docs.sparkSession, index_items(items)
     (total_words,) = index.selectExpr("coalesce(sum(size(words)), 0)").first()
     leaks_type = f"array<struct<{_LEAK.format(items.schema['item_id'].dataType.simpleString())}>>"
-    rows, shards = packed(docs, F.array().cast(leaks_type).alias("leaks")), math.ceil(total_words / shard_words)
-    for number in range(shards):
-        part = index.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == number).drop("key").toArrow()
-        if not len(part):
-            continue
-        sent = spark.sparkContext.broadcast(part)
-        found = map_texts(_searcher(sent, rules), "row.text", leaks_type)
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
-        if number < shards - 1:
-            rows = materialize(rows)
+    shards, digest = max(math.ceil(total_words / shard_words), 1), F.sha2("text", 256).alias("digest")
+
+    def send(number: int) -> tuple[Broadcast, Column]:
+        part = index.where(F.pmod(F.xxhash64("key"), F.lit(shards)) == number).drop("key")
+        sent = spark.sparkContext.broadcast(part.toArrow())
+        return sent, map_texts(_searcher(sent, rules), "text", leaks_type)
+
+    if shards == 1:
+        return unpacked(packed(docs, send(0)[1].alias("leaks")), leaks=F.array_sort("leaks"))
+    with Scratch(spark) as scratch:
+        hits = []
+        for sent, found in map(send, range(1, shards)):
+            hits.append(scratch.keep(docs.select(digest, F.explode(found).alias("leak")).distinct()))
             sent.unpersist()
-    return unpacked(rows, leaks=F.array_sort("leaks"))
+        earlier = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(F.expr("collect_list(leak) AS earlier")))
+    rows = look_up(packed(docs, digest, send(0)[1].alias("leaks")), earlier, ["digest"])
+    return unpacked(rows, leaks=F.expr("array_sort(concat(leaks, coalesce(earlier, array())))"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
