@@ -9,10 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from assaylake.llm import ragged
+
 WINDOW = (-2, -1, 0, 1, 2)
 # Sequences are kept this many padding tokens apart, so that no window sees into the next one.
 PADDING = 2
 _LEARNING_RATE = 0.6
+# A score that no path can do without.
+_PIN = 1e6
 
 
 class Chains(NamedTuple):
@@ -42,9 +46,34 @@ class ChainModel(NamedTuple):
         by_kind = self.weights[:, chains.attributes].sum(axis=2)
         return sum(scores.take(np.roll(chains.kinds, -offset), axis=0) for scores, offset in zip(by_kind, WINDOW))
 
-    def decode(self, chains: Chains) -> np.ndarray:
-        """Each token's state on the best path of its sequence, by the Viterbi algorithm. Padding gets state 0."""
-        emissions, trellis = self.emissions(chains), []
+    def decode(self, chains: Chains, block: int = 512) -> np.ndarray:
+        """Each token's state on the best path of its sequence, by the Viterbi algorithm. Padding gets state 0.
+
+        A long sequence would take a step per token on its own. It is cut into blocks instead, the
+        states of its best path at the cuts are found and pinned, and the blocks advance side by side.
+        """
+        owners, numbers = ragged.members(-(-chains.lengths // block))
+        done, emissions = numbers * block, self.emissions(chains)
+        blocks = chains._replace(starts=chains.starts[owners] + done, lengths=(chains.lengths[owners] - done).clip(max=block))
+        if (is_part := chains.lengths[owners] > block).any():
+            parts = blocks._replace(starts=blocks.starts[is_part], lengths=blocks.lengths[is_part])
+            opens = numbers[is_part] == 0
+            cuts, states = parts.starts[~opens], _states_before(self._crossings(parts, opens, emissions), opens)[~opens]
+            emissions[cuts - 1, states] += _PIN
+            emissions[cuts] += self.transitions[states]
+        return self._best_paths(blocks, emissions)
+
+    def _crossings(self, blocks: Chains, opens: np.ndarray, emissions: np.ndarray) -> np.ndarray:
+        """Per block, the best score from each state before it to each state at its end. None enters one that ``opens``."""
+        order, steps = np.argsort(-blocks.lengths, kind="stable"), blocks.steps()
+        scores = self.transitions[:, :, None] * ~opens[order] + emissions[next(steps)].T
+        for places in steps:
+            reached = (scores[:, :, None, : len(places)] + self.transitions[:, :, None]).max(axis=1) + emissions[places].T
+            scores[:, :, : len(places)] = reached - reached[0, 0]
+        return scores.transpose(2, 0, 1)[np.argsort(order)]
+
+    def _best_paths(self, chains: Chains, emissions: np.ndarray) -> np.ndarray:
+        trellis = []
         for places in chains.steps():
             best = np.ascontiguousarray(emissions.take(places, axis=0).T)
             if trellis:
@@ -74,6 +103,20 @@ class ChainModel(NamedTuple):
         return forward * backward, transitions
 
 
+def _states_before(crossings: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The state of the best path just before each block: the Viterbi algorithm again, with a step per block."""
+    best, trellis = 0.0, []
+    for crossing, is_first in zip(crossings, opens):
+        scores = crossing if is_first else crossing + (best - best[0])[:, None]
+        best = scores.max(axis=0)
+        trellis.append((best, scores.argmax(axis=0)))
+    states, is_last = np.zeros(len(opens), np.int64), np.append(opens[1:], True)
+    for number in reversed(range(len(opens))):
+        best, sources = trellis[number]
+        states[number] = sources[best.argmax() if is_last[number] else states[number + 1]]
+    return states
+
+
 def train(
     chains: Chains, labels: np.ndarray, states: int, attributes: int, penalty: float = 0.1, passes: int = 80
 ) -> ChainModel:

@@ -6,8 +6,9 @@ only its shape and neighbours give away, such as names, street addresses and dat
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,8 +27,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-_TOKEN = re.compile(r"\S+")
-_OPENING, _CLOSING = "\"'“‘«<[", "\"'”’»>].,;:!?"
+# A token ends at white space, or with a colon or equals sign behind a word, as in "phone:555" and "ssn=123".
+_TOKEN = re.compile(r"""\S(?:[^\s:=]++|(?<![^\W\d]|["'])[:=])*+[:=]?""")
+_OPENING, _CLOSING = "\"'“‘«<[", "\"'”’»>].,;:=!?"
 _CACHED_WORDS = 400_000
 
 
@@ -67,7 +69,7 @@ def _describe(token: str) -> tuple[str, str, str]:
     """A token's attributes: the shape of its core, the punctuation behind that, and the core as a possible cue."""
     core = token.rstrip(_CLOSING)
     ending, core = token[len(core) : len(core) + 1], core.lstrip(_OPENING)
-    return f"shape {word_shape(core)}", f"ending {ending}", f"cue {core.lower()}"
+    return f"shape {word_shape(core)}", f"ending {ending.replace('=', ':')}", f"cue {core.lower()}"
 
 
 class _TokenKinds(dict):
@@ -87,7 +89,7 @@ class _TokenKinds(dict):
         padding, number_of = [0] * crf.PADDING, self.__getitem__
         kinds, ends = list(padding), [crf.PADDING]
         for line in lines:
-            kinds += map(number_of, line.split())
+            kinds += map(number_of, _TOKEN.findall(line) if ":" in line or "=" in line else line.split())
             kinds += padding
             ends.append(len(kinds))
         bounds = np.array(ends)
@@ -104,7 +106,7 @@ class Tagger:
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], caution: float = 0.75):
         self.kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
         # A word seen only now and then would be learned as a value rather than as a cue.
-        seen = Counter(name for text, _ in examples for token in text.split() for name in _describe(token))
+        seen = Counter(name for text, _ in examples for token in _TOKEN.findall(text) for name in _describe(token))
         known = sorted(name for name, count in seen.items() if count >= (8 if name.startswith("cue") else 2))
         # Numbers 0 to 2 stand for an unknown shape, ending and cue, and 3 for the padding.
         self._vocabulary = {name: number for number, name in enumerate(known, 4)}
@@ -176,7 +178,16 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("personal_data", map_texts(tagger.find, "text", SPANS_TYPE))
 
 
-def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Every row with each span in ``text`` replaced by its kind, such as ``[EMAIL]``. Null stays null."""
-    redacted = map_texts(lambda texts: list(map(masked, texts, tagger.find(texts))), "text", "string")
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
+def redact_personal_data(
+    docs: DataFrame, tagger: Tagger, also_find: Callable[[str], list[Span]] = lambda text: []
+) -> DataFrame:
+    """Every row with each span in ``text`` replaced by its kind, such as ``[EMAIL]``. Null stays null.
+
+    The spans of ``also_find`` are masked in the same pass, so that neither mask can hide part of the other's find.
+    """
+
+    def redact(texts: list[str]) -> list[str]:
+        found = zip(texts, tagger.find(texts))
+        return [masked(text, sorted(spans + also_find(text), key=itemgetter(1))) for text, spans in found]
+
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), map_texts(redact, "text", "string")))

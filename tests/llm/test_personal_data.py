@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -61,6 +62,46 @@ def test_held_out_examples_are_tagged_well(tagger):
     assert len(found & true) >= 0.9 * len(found) and len(found & true) >= 0.8 * len(true)
 
 
+UNSEEN_PHRASES = """\
+Hello, my name is {name}, a|we met Dr. {name} there|a letter from Mrs. {name}|now lives at {address} with
+deliver to {address}|she was born on {birthdate} in|DOB: {birthdate}|his SSN is {ident}|id={ident}|fax:{tel}|dial {tel}
+wire it to IBAN {account} by|released on {date}|the {title} Award|thanks to {body}|a report by {body}|chapter {number}
+limit={number}|built in {year}|release {version} of"""
+
+
+def test_phrases_that_were_never_trained_on(tagger):
+    phrases, draw = re.split(r"[|\n]", UNSEEN_PHRASES), random.Random(7)
+    assert not set(phrases) & set(re.split(r"[|\n]", personal_examples.PHRASES))
+    examples = [personal_examples.example(phrase, draw) for phrase in phrases * 30]
+    found = {(at, span) for at, spans in enumerate(tagger.tag([text for text, _ in examples])) for span in spans}
+    true = {(at, span) for at, (_, spans) in enumerate(examples) for span in spans}
+    assert len(found & true) >= 0.9 * len(found) and len(found & true) >= 0.8 * len(true)
+
+
+def test_values_behind_a_key_are_tagged_and_organisations_are_no_names(tagger):
+    texts = ["ssn=123-45-6789", "x phone:555-123-4567", "Please contact Customer Support.", "written by Google Research"]
+    assert tagger.tag(texts) == [[("ident", 4, 15)], [("tel", 8, 20)], [], []]
+
+
+@pytest.mark.parametrize("block", [1, 2, 7, 64])
+def test_decoding_in_blocks_gives_the_same_paths(block):
+    draw = np.random.default_rng(block)
+    model = crf.ChainModel(draw.normal(size=(len(crf.WINDOW), 60, 4)) / 3, draw.normal(size=(4, 4)) + 4 * np.eye(4))
+    starts, lengths = np.array([2, 310, 320, 400]), np.array([300, 0, 64, 129])
+    chains = crf.Chains(draw.integers(0, 60, (500, 2)), draw.integers(0, 500, 540), starts, lengths)
+    assert np.array_equal(model.decode(chains, block), model.decode(chains, block=1_000))
+
+
+def test_one_long_line_costs_about_as_much_as_many_short_ones(tagger):
+    def seconds(separator: str) -> float:
+        started = time.process_time()
+        (spans,) = tagger.tag([separator.join(["some plain words " * 7] * 19_000) + "and my name is Jane Roe."])
+        assert [kind for kind, _, _ in spans] == ["name"]
+        return time.process_time() - started
+
+    assert seconds(" ") < 8 * seconds("\n")
+
+
 def test_redaction_of_patterns_and_tagged_spans(table, tagger):
     text = "Hé 😀\nHello, my name is Jane Roe and I live at 12 Maple Street."
     text += " Write to jo@example.com or +1 (316) 555-2121."
