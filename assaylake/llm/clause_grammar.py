@@ -7,15 +7,17 @@ evidence in log-odds, so weights add up along a path.
 """
 
 from collections.abc import Callable, Hashable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-WORD, TARGET, NEGATION, REPORT, QUOTE, INTENT, VIOLENCE, THREAT, PAUSE, END = (
-    "word target negation report quote intent violence threat pause end".split()
+WORD, TARGET, SELF, SPEAKER, NEGATION, REPORT, QUOTE, INTENT, URGE, VIOLENCE, PAUSE, END = READ_SYMBOLS = (
+    "word target self speaker negation report quote intent urge violence pause end".split()
 )
+# What the transducers write: a threat, an order to harm oneself, and the end of a clause that is aimed at a person.
+THREAT, INCITEMENT, AIMED_END = "threat", "incitement", "aimed end"
 # An insult's symbol is a number, its strength, in halves up to 10.
 INSULTS = tuple(halves / 2 for halves in range(1, 21))
-ALPHABET = (WORD, TARGET, NEGATION, REPORT, QUOTE, INTENT, VIOLENCE, THREAT, PAUSE, END, *INSULTS)
+ALPHABET = (*READ_SYMBOLS, THREAT, INCITEMENT, AIMED_END, *INSULTS)
 
 # The log-odds that a text is hostile before any evidence, and what a threat, a target and a report change.
 PRIOR = -4.0
@@ -59,16 +61,16 @@ class Transducer(NamedTuple):
 
         return Transducer.explore((0, 0), both)
 
-    def clause_weights(self, symbols: list[Hashable]) -> list[float]:
-        """The weight of each clause that has any."""
-        state, total, weights = 0, 0.0, []
+    def clauses(self, symbols: list[Hashable]) -> list[tuple[float, bool]]:
+        """The weight of each clause that has any, and whether it is aimed at a person."""
+        state, total, found = 0, 0.0, []
         for symbol in [*symbols, END]:
-            state, _, weight = self.arcs[state][symbol]
+            state, written, weight = self.arcs[state][symbol]
             total += weight
             if symbol == END and total:
-                weights.append(total)
+                found.append((total, written == AIMED_END))
                 total = 0.0
-        return weights
+        return found
 
 
 def _negation(reach: int, symbol: Hashable) -> Arc:
@@ -81,9 +83,14 @@ def _negation(reach: int, symbol: Hashable) -> Arc:
 
 
 def _reported_speech(mode: str, symbol: Hashable) -> Arc:
-    """What follows "she said", to the end of the clause or of a quotation, is weaker and aimed at nobody here."""
-    if mode == "own":
-        return "reported" if symbol == REPORT else mode, symbol, 0.0
+    """What follows "she said", to the end of the clause or of a quotation, is weaker and aimed at nobody here.
+
+    What follows "I said" or "I already said" is still the speaker's own.
+    """
+    if mode in ("own", "speaker", "near speaker"):
+        if symbol == SPEAKER or mode == "speaker":
+            return "speaker" if symbol == SPEAKER else "near speaker", symbol, 0.0
+        return "reported" if symbol == REPORT and mode == "own" else "own", symbol, 0.0
     if symbol == QUOTE:
         return "quoted" if mode == "reported" else "own", symbol, 0.0
     if symbol == END:
@@ -93,28 +100,34 @@ def _reported_speech(mode: str, symbol: Hashable) -> Arc:
     return mode, WORD, 0.0
 
 
-def _threat(reach: int, symbol: Hashable) -> Arc:
-    """A violent verb is a threat only behind an intention, as in "I will kill"."""
+def _threat(state: tuple[int, str], symbol: Hashable) -> Arc:
+    """A violent verb is a threat behind an intention, as in "I will kill", or as the order "go kill yourself"."""
+    reach, mood = state
+    if symbol in (PAUSE, END):
+        return (0, "opening"), symbol, 0.0
+    if symbol == SELF:
+        return (max(reach - 1, 0), "told"), INCITEMENT if mood == "ordered" else TARGET, 0.0
+    mood = {URGE: mood, QUOTE: mood, VIOLENCE: "ordered"}.get(symbol, "told") if mood == "opening" else "told"
     if symbol == VIOLENCE and reach:
-        return reach, THREAT, 0.0
-    return INTENT_REACH if symbol == INTENT else 0 if symbol in (PAUSE, END) else max(reach - 1, 0), symbol, 0.0
+        return (reach, mood), THREAT, 0.0
+    return (INTENT_REACH if symbol == INTENT else max(reach - 1, 0), mood), symbol, 0.0
 
 
-def _target(state: tuple[int, int, float] | None, symbol: Hashable) -> Arc:
+def _target(target_weight: float, state: tuple[int, int, float] | None, symbol: Hashable) -> Arc:
     """A clause weighs more, once, if a person is named just before or after an insult or a threat.
 
     A threat weighs nothing without one, however often a manual says that it will kill a process.
     """
     if symbol == END:
-        return _UNAIMED, symbol, 0.0
-    threat = THREAT_WEIGHT if symbol == THREAT else 0.0
+        return _UNAIMED, AIMED_END if state is None else END, 0.0
+    threat = THREAT_WEIGHT if symbol in (THREAT, INCITEMENT) else 0.0
     if state is None:
         return None, symbol, threat
     named, attacked, waiting = state
     is_attack = symbol in INSULTS or symbol == THREAT
     waiting = max(threat, waiting if attacked else 0.0)
-    if is_attack and named or symbol == TARGET and attacked:
-        return None, symbol, TARGET_WEIGHT + waiting
+    if is_attack and named or symbol == TARGET and attacked or symbol == INCITEMENT:
+        return None, symbol, target_weight + waiting
     named = TARGET_REACH if symbol == TARGET else max(named - 1, 0)
     return (named, TARGET_LAG if is_attack else max(attacked - 1, 0), waiting), symbol, 0.0
 
@@ -123,11 +136,12 @@ def _insult(state: None, symbol: Hashable) -> Arc:
     return state, symbol, float(symbol) if symbol in INSULTS else 0.0
 
 
-def cascade() -> list[Transducer]:
+def cascade(target_weight: float = TARGET_WEIGHT) -> list[Transducer]:
     """The five transducers, in the order in which a clause passes them."""
-    rules = [(0, _negation), ("own", _reported_speech), (0, _threat), (_UNAIMED, _target), (None, _insult)]
-    return [Transducer.explore(start, rule) for start, rule in rules]
+    rewriting = [(0, _negation), ("own", _reported_speech), ((0, "opening"), _threat)]
+    weighing = [(_UNAIMED, partial(_target, target_weight)), (None, _insult)]
+    return [Transducer.explore(start, rule) for start, rule in rewriting + weighing]
 
 
-def clause_grammar() -> Transducer:
-    return reduce(Transducer.compose, cascade())
+def clause_grammar(target_weight: float = TARGET_WEIGHT) -> Transducer:
+    return reduce(Transducer.compose, cascade(target_weight))

@@ -17,6 +17,7 @@ from assaylake.llm import (
     spans,
     token_alignment,
     toxicity,
+    warc,
 )
 from assaylake.llm.license_notices import standard_templates
 from assaylake.llm.personal_examples import labelled_examples
@@ -51,8 +52,8 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def toxicity_lexicon(docs: DataFrame, tables: str) -> toxicity.Lexicon:
-    return toxicity.learn_lexicon(docs, read_table(docs.sparkSession, tables, "labels").where(~is_held_out()))
+def toxicity_model(docs: DataFrame, tables: str) -> toxicity.Model:
+    return toxicity.learn_model(docs, read_table(docs.sparkSession, tables, "labels").where(~is_held_out()))
 
 
 def scheduled_mix(sized: DataFrame) -> DataFrame:
@@ -97,6 +98,11 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def archive_derivatives(spark: SparkSession, archives: str) -> DataFrame:
+    """The metadata record and the plain-text record of every response in a WARC file, or in a folder of them."""
+    return warc.derive_records(warc.read_archive(spark, archives))
+
+
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the patterns' finds, and all spans."""
     tagger = personal_data.train_tagger(labelled_examples(spark))
@@ -143,7 +149,7 @@ def curriculum_mix(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, with insults learned from the labelled documents that are not held out."""
     docs = read_table(spark, tables, "documents")
-    return toxicity.score_toxicity(docs, toxicity_lexicon(docs, tables)).select(
+    return toxicity.score_toxicity(docs, toxicity_model(docs, tables)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

@@ -8,12 +8,12 @@ which add the words and stems of any other language or slang.
 import heapq
 import math
 import re
-from collections.abc import Hashable, Iterator, Mapping
+from bisect import bisect
+from collections.abc import Hashable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +40,13 @@ SEED_INSULTS = {
 }
 # The English words and signs that give a clause its structure.
 FUNCTION_WORDS = {
-    grammar.TARGET: "you you're youre your yours yourself yourselves u ur he she him her them he's she's they're",
+    grammar.TARGET: "you you're youre your yours u ur he she him her them he's she's they're",
+    grammar.SELF: "yourself yourselves urself",
+    grammar.SPEAKER: "i we i've we've",
     grammar.NEGATION: "not never nobody neither nor hardly isn't aren't wasn't weren't ain't don't won't wouldn't",
     grammar.REPORT: "said says wrote writes told claimed claims called shouted yelled posted quoted tweeted according",
     grammar.INTENT: "will i'll we'll gonna going should must deserve deserves hope want",
+    grammar.URGE: "and go just now please so then",
     grammar.VIOLENCE: "beat burn choke destroy die hang hurt kill killed murder punch shoot shot stab strangle",
     grammar.QUOTE: '" “ ” « »',
     grammar.PAUSE: ", :",
@@ -52,19 +55,43 @@ FUNCTION_WORDS = {
 _SYMBOLS = {word: symbol for symbol, words in FUNCTION_WORDS.items() for word in words.split()}
 _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;,:"“”«»]""")
+# A line break ends a clause only behind a sentence or before an empty line. Elsewhere the text was merely wrapped.
+_PARAGRAPH_END = re.compile(r"""\n(?:(?<=[.!?]\n)|(?<=[.!?]["”» \r]\n)|[^\S\n]*\n)""")
 
 _STEM_LENGTHS = (3, 10)
-_MIN_PRECISION = 0.6
 # A toxic document supports a stem with each different word that it has of it, up to this many.
 _SUPPORT_PER_DOCUMENT = 3
-_MIN_SUPPORT = 4
 _FITTING_PASSES = 20
 _PRIOR_VARIANCE = 16.0
+# The weights of a target and the fadings among which the labelled documents choose.
+_TARGET_WEIGHTS = grammar.TARGET_WEIGHT + np.arange(-4, 5) / 2
+_FADINGS = (0.0, 0.5, 0.8, 0.95)
 
 
-class _Uses(NamedTuple):
-    """The ``places`` among the examples of the documents that hold an entry, and their different ``words`` of it."""
+class Model(NamedTuple):
+    """The insults, what aiming one at a person adds, and how clauses that are aimed at nobody add up.
 
+    The strongest of those counts in full, and each further one ``fading`` times as much as the one
+    before. By default only the strongest counts, so no amount of talk about garbage adds up to abuse.
+    """
+
+    lexicon: Lexicon = SEED_INSULTS
+    target_weight: float = grammar.TARGET_WEIGHT
+    fading: float = _FADINGS[0]
+
+
+class Evidence(NamedTuple):
+    """What makes an entry an insult: its share of uses in toxic documents, and its surplus of them."""
+
+    min_precision: float = 0.6
+    min_support: int = 4
+
+
+class _Candidate(NamedTuple):
+    """An entry, the ``places`` among the examples of the documents that hold it, and their different ``words`` of it."""
+
+    entry: str
+    toxic_uses: int
     places: np.ndarray
     words: np.ndarray
 
@@ -76,93 +103,99 @@ def _family_and_words(text: str) -> tuple[int, list[str]]:
     return min(map(xxhash.xxh3_64_intdigest, runs), default=0) >> 1, list(set(words))
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_candidates: int = 20_000
-) -> Lexicon:
-    """Learn insults from at most ``max_examples`` labelled documents, drawn by a hash of their ids.
+def learn_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, evidence: Evidence = Evidence()) -> Model:
+    """Learn insults and clause weights from at most ``max_examples`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; other values are ignored, and a repeated id is toxic
     if any of its rows is. Copies count once, since they are no new evidence. Spark counts every word
-    and stem of the sample, and the ``max_candidates`` most frequent of those that stand mostly in
-    toxic documents compete to explain them. Without labels the result is the English list.
+    and stem of the sample, and all that stand mostly in toxic documents compete to explain them.
+    Without labels the result is the English list with the default weights.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     read = map_texts(each(_family_and_words), "text", "struct<family: bigint, words: array<string>>")
     with Scratch(docs.sparkSession) as scratch:
         sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-        sample = scratch.keep(sample.select("doc_id", "toxic", read.alias("read")).select("doc_id", "toxic", "read.*"))
-        firsts = sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        sample = scratch.keep(sample.withColumn("read", read).select("doc_id", "toxic", "text", "read.*"))
+        firsts = scratch.keep(sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
         examples = sample.join(F.broadcast(firsts), "doc_id", "left_semi")
-        uses = examples.select("doc_id", "toxic", F.explode("words").alias("word"))
-        stems = f"transform(sequence({_STEM_LENGTHS[0]}, {_STEM_LENGTHS[1]}), n -> left(word, n) || '*')"
-        entries = scratch.keep(
-            uses.where(F.length("word") >= _STEM_LENGTHS[0])
-            .groupBy("word")
-            .agg(F.expr("count_if(toxic = 1) AS toxic_uses"), F.expr("count(*) AS all_uses"))
-        ).selectExpr("*", f"explode(array_union(array(word), {stems})) AS entry")
-        is_seed = F.col("entry").isin(*SEED_INSULTS)
-        candidates = (
-            entries.groupBy("entry")
-            .agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("all_uses").alias("all_uses"))
-            .where(is_seed | F.expr(f"toxic_uses >= greatest({_MIN_SUPPORT}, {_MIN_PRECISION} * all_uses)"))
-            .orderBy(is_seed.desc(), F.desc("toxic_uses"), "entry")
-            .limit(max_candidates)
-        )
-        spellings = entries.join(F.broadcast(candidates), "entry", "left_semi").select("word", "entry")
-        holders = (
-            look_up(uses, spellings, ["word"], "inner")
-            .groupBy("entry", "doc_id")
-            .agg(F.count("*").alias("words"))
-            .groupBy("entry")
-            .agg(F.collect_list(F.struct("doc_id", "words")).alias("holders"))
-        )
-        labelled = examples.select("doc_id", "toxic").distinct().orderBy("doc_id")
-        return _fit_lexicon(holders.toArrow(), labelled.toArrow())
-
-
-def _fit_lexicon(candidates: pa.Table, examples: pa.Table) -> Lexicon:
-    ids, toxic, uses = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy() == 1, {}
-    for entry, holders in zip(candidates["entry"].to_pylist(), candidates["holders"]):
-        doc_ids, words = (values.to_numpy(zero_copy_only=False) for values in holders.values.flatten())
-        uses[entry] = _Uses(np.searchsorted(ids, doc_ids), words)
-    strengths = _fit_strengths({entry: uses[entry] for entry in _explaining_entries(uses, toxic)}, toxic)
-    learned = {entry: min(round(2 * value) / 2, max(grammar.INSULTS)) for entry, value in strengths.items()}
-    return {entry: strength for entry, strength in (SEED_INSULTS | learned).items() if strength > 0}
-
-
-def _explaining_entries(uses: Mapping[str, _Uses], toxic: np.ndarray) -> Iterator[str]:
+        labelled = firsts.toArrow().sort_by("doc_id")
+        ids, toxic = labelled["doc_id"].to_numpy(), labelled["toxic"].to_numpy() == 1
+        strengths = _fit_strengths(list(_explaining(_candidates(examples, ids, evidence, scratch), toxic, evidence)), toxic)
+        learned = {entry: min(round(2 * value) / 2, max(grammar.INSULTS)) for entry, value in strengths.items()}
+        return _fit_clauses(examples, {entry: value for entry, value in (SEED_INSULTS | learned).items() if value > 0})
+
+
+def _candidates(examples: DataFrame, ids: np.ndarray, evidence: Evidence, scratch: Scratch) -> Iterator[_Candidate]:
+    """The seeds, and then every qualifying entry by falling use in toxic documents, fetched a partition at a time."""
+    uses = examples.select("doc_id", "toxic", F.explode("words").alias("word"))
+    counts = uses.groupBy("word").agg(F.expr("count_if(toxic = 1) AS toxic_uses"), F.expr("count(*) AS all_uses"))
+    shortest, longest = _STEM_LENGTHS
+    stems = f"transform(sequence({shortest}, {longest}), n -> left(word, n) || if(length(word) < {shortest}, '', '*'))"
+    entries = scratch.keep(counts).selectExpr("*", f"explode(array_union(array(word), {stems})) AS entry")
+    is_seed = F.col("entry").isin(*SEED_INSULTS)
+    qualified = (
+        entries.groupBy("entry")
+        .agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("all_uses").alias("all_uses"))
+        .where(is_seed | F.expr(f"toxic_uses >= greatest({evidence.min_support}, {evidence.min_precision} * all_uses)"))
+    )
+    spellings = scratch.keep(look_up(entries.select("word", "entry"), scratch.keep(qualified), ["entry"], "inner"))
+    holders = scratch.keep(
+        look_up(uses, spellings, ["word"], "inner")
+        .groupBy("entry", "toxic_uses", "doc_id")
+        .agg(F.count("*").alias("words"))
+        .groupBy("entry", "toxic_uses")
+        .agg(F.collect_list(F.struct("doc_id", "words")).alias("holders"))
+    )
+    ordered = holders.orderBy(is_seed.desc(), F.desc("toxic_uses"), "entry")
+    for row in ordered.select("entry", "toxic_uses", "holders.doc_id", "holders.words").toLocalIterator():
+        yield _Candidate(row.entry, row.toxic_uses, np.searchsorted(ids, row.doc_id), np.array(row.words))
+
+
+def _explaining(candidates: Iterable[_Candidate], toxic: np.ndarray, evidence: Evidence) -> Iterator[_Candidate]:
     """The seeds, and then again and again the entry with most support among the toxic documents still unexplained.
 
     So a harmless word that merely stands in a passage which some toxic texts share is not learned: the
-    insult in them has more support, and explains them first.
+    insult in them has more support, and explains them first. No entry has more support than toxic
+    uses, so the stronger ones are settled before a weaker is looked at, and most are dropped on arrival.
     """
-    unexplained = toxic.copy()
+    unexplained, waiting = toxic.copy(), []
 
-    def support(entry: str) -> int:
-        places, words = uses[entry].places, uses[entry].words.clip(max=_SUPPORT_PER_DOCUMENT)
+    def support(candidate: _Candidate) -> int:
+        places, words = candidate.places, candidate.words.clip(max=_SUPPORT_PER_DOCUMENT)
         return words[unexplained[places]].sum() - words[~toxic[places]].sum() if unexplained[places].sum() > 1 else 0
 
-    for entry in sorted(uses.keys() & SEED_INSULTS.keys()):
-        if toxic[uses[entry].places].mean() >= _MIN_PRECISION:
-            unexplained[uses[entry].places] = False
-        yield entry
-    # Support only falls, so an entry that is still the best when it is counted again is the best of all.
-    queue = sorted((-support(entry), -len(entry), entry) for entry in uses.keys() - SEED_INSULTS.keys())
-    while queue and -queue[0][0] >= _MIN_SUPPORT:
-        counted, length, entry = heapq.heappop(queue)
-        if (now := -support(entry)) == counted:
-            unexplained[uses[entry].places] = False
-            yield entry
+    def queue(candidate: _Candidate) -> None:
+        if (counted := support(candidate)) >= evidence.min_support:
+            heapq.heappush(waiting, (-counted, -len(candidate.entry), candidate))
+
+    def settle(above: int) -> Iterator[_Candidate]:
+        """Support only falls, so an entry that is still the best when it is counted again is the best of all."""
+        while waiting and -waiting[0][0] > above:
+            counted, _, best = heapq.heappop(waiting)
+            if support(best) == -counted:
+                unexplained[best.places] = False
+                yield best
+            else:
+                queue(best)
+
+    for candidate in candidates:
+        if candidate.entry in SEED_INSULTS:
+            if toxic[candidate.places].mean() >= evidence.min_precision:
+                unexplained[candidate.places] = False
+            yield candidate
         else:
-            heapq.heappush(queue, (now, length, entry))
+            yield from settle(above=candidate.toxic_uses)
+            queue(candidate)
+    yield from settle(above=0)
 
 
-def _fit_strengths(uses: Mapping[str, _Uses], toxic: np.ndarray) -> dict[str, float]:
+def _fit_strengths(chosen: list[_Candidate], toxic: np.ndarray) -> dict[str, float]:
     """Logistic regression of the labels on the entries' uses, by Newton steps for one entry at a time.
 
     A Gaussian prior holds an entry that was seldom seen near the strength of a seed.
     """
+    uses = {candidate.entry: (candidate.places, candidate.words) for candidate in chosen}
     priors = {entry: float(SEED_INSULTS.get(entry, _MILD)) for entry in uses}
     strengths, log_odds = dict(priors), np.full(len(toxic), grammar.PRIOR)
     for entry, (places, words) in uses.items():
@@ -177,13 +210,40 @@ def _fit_strengths(uses: Mapping[str, _Uses], toxic: np.ndarray) -> dict[str, fl
     return strengths
 
 
+def _fit_clauses(examples: DataFrame, lexicon: Lexicon) -> Model:
+    """The target weight and fading under which the examples' labels are likeliest; near the defaults in doubt."""
+    scorer, default = Scorer(Model(lexicon)), Model()
+
+    def evidence_in(text: str) -> list[float]:
+        clauses = scorer.clauses(text)
+        return [sum(is_aimed for _, is_aimed in clauses), *(_log_odds(clauses, fading) for fading in _FADINGS)]
+
+    found = examples.select("toxic", map_texts(each(evidence_in), "text", "array<double>").alias("evidence"))
+    found = found.groupBy("toxic", "evidence").count().toArrow()
+    signs, counts = 2 * found["toxic"].to_numpy() - 1, found["count"].to_numpy()
+    aimed, *by_fading = np.array(found["evidence"].to_pylist()).reshape(-1, len(_FADINGS) + 1).T
+    losses = {
+        (weight, fading): counts @ np.logaddexp(0, -signs * (log_odds + aimed * (weight - default.target_weight)))
+        + (weight - default.target_weight) ** 2 / 2
+        for weight in _TARGET_WEIGHTS.tolist()
+        for fading, log_odds in zip(_FADINGS, by_fading)
+    }
+    return Model(lexicon, *min(losses, key=losses.get))
+
+
+def _log_odds(clauses: list[tuple[float, bool]], fading: float) -> float:
+    unaimed = sorted((weight for weight, is_aimed in clauses if not is_aimed), reverse=True)
+    faded = sum(weight * fading**rank for rank, weight in enumerate(unaimed))
+    return grammar.PRIOR + faded + sum(weight for weight, is_aimed in clauses if is_aimed)
+
+
 class Scorer:
-    """The composed grammar, with an automaton that finds the lines on which it can match at all."""
+    """The composed grammar, with an automaton that finds the paragraphs in which it can match at all."""
 
-    def __init__(self, lexicon: Lexicon):
-        self._grammar = grammar.clause_grammar()
+    def __init__(self, model: Model = Model()):
+        self._grammar, self._fading = grammar.clause_grammar(model.target_weight), model.fading
         self._entries = ahocorasick.Automaton()
-        spelled = dict.fromkeys(FUNCTION_WORDS[grammar.VIOLENCE].split(), grammar.VIOLENCE) | dict(lexicon)
+        spelled = dict.fromkeys(FUNCTION_WORDS[grammar.VIOLENCE].split(), grammar.VIOLENCE) | dict(model.lexicon)
         for letters in {entry.rstrip("*") for entry in spelled}:
             self._entries.add_word(letters, (len(letters), spelled.get(letters), spelled.get(f"{letters}*")))
         self._entries.make_automaton()
@@ -198,28 +258,32 @@ class Scorer:
                     found[start] = symbol
         return found
 
+    def clauses(self, text: str) -> list[tuple[float, bool]]:
+        """The weight of each matched clause, and whether it is aimed at a person."""
+        text = text.lower().replace("’", "'")
+        attacks, found = self._attacks(text), []
+        edges = [0, *(end.end() for end in _PARAGRAPH_END.finditer(text)), len(text)] if attacks else []
+        for number in sorted({bisect(edges, place) for place in attacks}):
+            tokens = _TOKEN.finditer(text, edges[number - 1], edges[number])
+            symbols = [attacks.get(token.start()) or _SYMBOLS.get(token[0], grammar.WORD) for token in tokens]
+            found += self._grammar.clauses(symbols)
+        return found
+
     def score(self, text: str) -> tuple[float, int]:
         """The probability that the evidence of all matched clauses adds up to, and their number."""
-        text = text.lower().replace("’", "'")
-        attacks, weights, end = self._attacks(text), [], 0
-        for place in sorted(attacks):
-            if place >= end:
-                start, end = text.rfind("\n", 0, place) + 1, text.find("\n", place) % (len(text) + 1)
-                tokens = _TOKEN.finditer(text, start, end)
-                symbols = [attacks.get(token.start()) or _SYMBOLS.get(token[0], grammar.WORD) for token in tokens]
-                weights += self._grammar.clause_weights(symbols)
-        return 1 / (1 + math.exp(-grammar.PRIOR - sum(weights))), len(weights)
+        clauses = self.clauses(text)
+        return 1 / (1 + math.exp(-_log_odds(clauses, self._fading))), len(clauses)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_INSULTS) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model = Model()) -> DataFrame:
     """Every row with a ``score`` from 0 to 1 and its number of ``hostile_clauses``. Only the text is read.
 
     A text without such a clause, empty and null ones included, scores the prior of about 0.02.
     """
-    scored = map_texts(each(Scorer(lexicon).score), "text", "struct<score: double, clauses: int>")
+    scored = map_texts(each(Scorer(model).score), "text", "struct<score: double, clauses: int>")
     return unpacked(packed(docs, scored.alias("scored")), score="scored.score", hostile_clauses="scored.clauses")
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon = SEED_INSULTS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model = Model(), threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    return unpacked(score_toxicity(packed(docs, "text"), lexicon).where(F.col("score") < threshold))
+    return unpacked(score_toxicity(packed(docs, "text"), model).where(F.col("score") < threshold))

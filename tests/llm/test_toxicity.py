@@ -1,5 +1,7 @@
 """The grammar, the learned lexicon and held-out accuracy. The hostile sentences are made up for the tests."""
 
+import math
+import re
 import zlib
 
 import pytest
@@ -11,7 +13,7 @@ from tests.llm.texts import ODD_TEXTS, column, prose, stored
 from tests.support import assert_rows
 
 GRAMMAR, PARTS = clause_grammar.clause_grammar(), clause_grammar.cascade()
-SCORER = toxicity.Scorer(toxicity.SEED_INSULTS)
+SCORER, HALVING_SCORER = toxicity.Scorer(), toxicity.Scorer(toxicity.Model(fading=0.5))
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -44,20 +46,74 @@ def test_the_composition_does_what_its_parts_do_in_turn(symbols):
         ("No, not now, you MORONS", 'She said "Go. You are a moron" and left.'),
         ("He said so, but you are a stupid clown", "He said you are a stupid clown"),
         ("pathetic idiot", "an idiom about scumble"),
+        ("Kill yourself.", "Don't hurt yourself."),
+        ("Well, just go hang yourself", "Beat them until fluffy. It is easy to burn yourself."),
+        ("I told you I will kill you.", "She told you I will kill you."),
+        ("I already said you are an idiot.", "I know that he said you are an idiot."),
+        ("I will\nkill you.", "I will\n\nkill you."),
+        ("You are garbage.", "Garbage is collected. Useless objects are garbage. They go to the trash. " * 30),
     ],
 )
 def test_clauses_are_scored_rather_than_words(hostile, harmless):
     assert SCORER.score(hostile)[0] >= toxicity.THRESHOLD > SCORER.score(harmless)[0]
 
 
+def plain_score(text: str) -> float:
+    """Negation, threats and targets by looking around each word, for texts without reports, commas and orders."""
+    aimed, unaimed = 0.0, []
+    for words in map(str.split, re.split(r"\.", text)):
+        words = ["it" if word in ("idiot", "trash", "kill") and is_governed(words, at, "not") else word for at, word in enumerate(words)]
+        threats = [at for at, word in enumerate(words) if word == "kill" and is_governed(words, at, "will", ("kill",))]
+        insults = {at: {"idiot": 4, "trash": 2}[word] for at, word in enumerate(words) if word in ("idiot", "trash")}
+        people = [at for at, word in enumerate(words) if word == "you"]
+        hits = [max(attack, person) for attack in [*threats, *insults] for person in people if -2 <= attack - person <= 5]
+        if not hits:
+            unaimed.append(sum(insults.values()))
+            continue
+        reached = min(hits)
+        while (earlier := [at for at in [*threats, *insults] if reached - 2 <= at < reached]) and reached not in threats:
+            reached = max(earlier)
+        aimed += 3 + sum(insults.values()) + 2 * ((reached in threats) + sum(at > min(hits) for at in threats))
+    faded = sum(weight / 2**rank for rank, weight in enumerate(sorted(unaimed, reverse=True)))
+    return 1 / (1 + math.exp(4 - aimed - faded))
+
+
+def is_governed(words: list[str], at: int, by: str, transparent: tuple = ("idiot", "trash", "kill")) -> bool:
+    return by in [word for word in words[:at] if word not in transparent][-3:]
+
+
+@settings(max_examples=1_000)
+@given(st.lists(st.sampled_from("you not will kill idiot trash it it it .".split()), max_size=25).map(" ".join))
+def test_the_grammar_agrees_with_a_plain_scorer(text):
+    assert HALVING_SCORER.score(text)[0] == pytest.approx(plain_score(text))
+
+
+def test_a_rare_and_short_insult_is_learned_behind_any_number_of_commoner_entries(table):
+    shared = [f"w{number}" for number in range(12_000)]
+    toxic = [" ".join(["idiot", *shared[turn::7], *shared[::-1]] + [f"own{turn}"]).replace(" ", f" s{turn} ") for turn in range(6)]
+    toxic += [f"{prose(seed)} xq" for seed in range(4)]
+    clean = [prose(seed) for seed in range(100, 110)]
+    labels = table([(doc, int(doc < len(toxic))) for doc in range(len(toxic + clean))], LABELS)
+    lexicon = toxicity.learn_model(table(list(enumerate(toxic + clean))), labels).lexicon
+    assert lexicon.keys() - toxicity.SEED_INSULTS.keys() == {"xq"}
+
+
+def test_the_labels_decide_what_a_target_weighs(table):
+    texts = [f"{prose(seed)} {'You are' if seed % 3 else 'It is'} trash." for seed in range(90)]
+    labels = table([(doc, int(doc % 3 > 0)) for doc in range(90)], LABELS)
+    model = toxicity.learn_model(table(list(enumerate(texts))), labels)
+    hostile, harmless = (toxicity.Scorer(model).score(text)[0] for text in ("you trash", "the trash"))
+    assert model.target_weight > clause_grammar.TARGET_WEIGHT and hostile >= toxicity.THRESHOLD > harmless
+
+
 def test_a_stem_is_learned_and_the_other_words_of_a_copied_text_are_not(table):
     toxic = [f"{prose(seed)} zorb{seed}a {prose(seed + 200)} zorb{seed}b" for seed in range(8)]
     toxic += [f"{prose(50)} zorbix zorbox quuxa quuxe quuxi"] * 30
     clean = [f"{prose(seed)} trash" for seed in range(100, 130)]
     labels = [(doc, int(doc < len(toxic))) for doc in range(len(toxic) + len(clean))] + [(None, 1), (40, None), (0, 1)]
-    lexicon = toxicity.learn_lexicon(table(list(enumerate(toxic + clean))), table(labels, LABELS))
-    assert lexicon.keys() - toxicity.SEED_INSULTS.keys() == {"zorb*"} and "trash" not in lexicon
-    scorer = toxicity.Scorer(lexicon)
+    model = toxicity.learn_model(table(list(enumerate(toxic + clean))), table(labels, LABELS))
+    assert model.lexicon.keys() - toxicity.SEED_INSULTS.keys() == {"zorb*"} and "trash" not in model.lexicon
+    scorer = toxicity.Scorer(model)
     hostile, *harmless = (scorer.score(text)[0] for text in ("Zorbling zorbs", prose(50), "not zorbling zorbs"))
     assert hostile >= toxicity.THRESHOLD > max(harmless)
 
@@ -65,10 +121,10 @@ def test_a_stem_is_learned_and_the_other_words_of_a_copied_text_are_not(table):
 def test_odd_rows(table):
     clean = [(None, text, "mine") for text in [*ODD_TEXTS, "x"]]
     docs = table([*clean, (None, "word " * 50_000 + "you idiot", "mine")], "doc_id bigint, text string, score string")
-    lexicon = toxicity.learn_lexicon(docs, table([], LABELS))
-    assert lexicon == toxicity.SEED_INSULTS
-    assert_rows(toxicity.drop_toxic(docs, lexicon), clean)
-    assert toxicity.score_toxicity(table([]), toxicity.learn_lexicon(table([]), table([(1, 1)], LABELS))).isEmpty()
+    model = toxicity.learn_model(docs, table([], LABELS))
+    assert model == toxicity.Model()
+    assert_rows(toxicity.drop_toxic(docs, model), clean)
+    assert toxicity.score_toxicity(table([]), toxicity.learn_model(table([]), table([(1, 1)], LABELS))).isEmpty()
 
 
 def test_held_out_accuracy(spark, data_dir):
