@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -30,7 +31,9 @@ from assaylake.llm.batches import SLICE_BYTES, each, map_bytes, unpacked
 from assaylake.llm.markup import BLOCK_TAGS, attributes, one_line, tokens
 from assaylake.sources.storage import Folder
 
-MAX_DECODED_BYTES = 1 << 26
+# By default a payload may unpack to half of what a Spark value can hold.
+MAX_DECODED_BYTES = 1 << 30
+_PACKED_PIECE = 1 << 12
 _END = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -99,25 +102,29 @@ def _without_chunking(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or match else body
 
 
-def _decompressed(payload: bytes, coding: str) -> bytes:
+def _decompressed(payload: bytes, coding: str, max_bytes: int | None) -> bytes:
+    """Unpacked piece by piece, so that a bomb is noticed before it has gone off whole."""
     if coding in ("", "identity"):
         return payload
+    if coding == "zstd":
+        unpacker = zstandard.ZstdDecompressor().decompressobj()
+    elif coding in ("gzip", "x-gzip", "deflate"):
+        # Many servers send deflate without its zlib header, whose two bytes are a multiple of 31.
+        is_bare = coding == "deflate" and int.from_bytes(payload[:2]) % 31 and payload[:2] != b"\x1f\x8b"
+        unpacker = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+    else:
+        raise ValueError(f"unknown content encoding {coding}")
+    unpacked_bytes = bytearray()
     try:
-        if coding == "zstd":
-            if zstandard.frame_content_size(payload) <= MAX_DECODED_BYTES:
-                return zstandard.decompress(payload, MAX_DECODED_BYTES)
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            # Many servers send deflate without its zlib header, whose two bytes are a multiple of 31.
-            is_bare = coding == "deflate" and int.from_bytes(payload[:2]) % 31 and payload[:2] != b"\x1f\x8b"
-            unpacker = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
-            payload = unpacker.decompress(payload, MAX_DECODED_BYTES)
+        for start in range(0, len(payload), _PACKED_PIECE):
+            unpacked_bytes += unpacker.decompress(payload[start : start + _PACKED_PIECE])
+            if max_bytes is not None and len(unpacked_bytes) > max_bytes:
+                raise ValueError(f"payload unpacks to over {max_bytes} bytes")
             if unpacker.eof:
-                return payload
-        else:
-            raise ValueError(f"unknown content encoding {coding}")
+                return bytes(unpacked_bytes)
     except (zlib.error, zstandard.ZstdError) as error:
         raise ValueError("damaged compression") from error
-    raise ValueError("compressed payload is cut or too large")
+    raise ValueError("compressed payload is cut")
 
 
 def _charset(payload: bytes, content_type: str) -> str:
@@ -130,12 +137,12 @@ def _charset(payload: bytes, content_type: str) -> str:
     return "cp1252" if charset in _READ_AS_WINDOWS else charset
 
 
-def _text_of(payload: bytes, fields: dict[str, str]) -> str:
+def _text_of(payload: bytes, fields: dict[str, str], max_bytes: int | None) -> str:
     """The payload as text. Raises ValueError if it cannot be unpacked within the bound on its size."""
     if "chunked" in fields.get("transfer-encoding", "").lower():
         payload = _without_chunking(payload)
     for coding in reversed(fields.get("content-encoding", "").lower().split(",")):
-        payload = _decompressed(payload, coding.strip())
+        payload = _decompressed(payload, coding.strip(), max_bytes)
     try:
         charset = _charset(payload, fields.get("content-type", ""))
         return payload.decode(charset, "replace").encode(errors="replace").decode()
@@ -180,7 +187,7 @@ def _derived(kind: str, source: dict[str, str], source_digest: str, problem: str
     return kind, *named, source_digest, problem, "\r\n".join(["WARC/1.1", *lines, "", ""]), block
 
 
-def _derive(data: bytes) -> list[tuple]:
+def _derive(data: bytes, max_decoded_bytes: int | None) -> list[tuple]:
     record = Message.parse(data)
     source, length = record.by_name(), _stated_length(record)
     if not record.first_line.startswith("WARC/") or length is None:
@@ -201,7 +208,7 @@ def _derive(data: bytes) -> list[tuple]:
         problem = "wrong payload digest"
     elif media_type.startswith(("text/", "application/xhtml")):
         try:
-            text = _text_of(response.body, fields)
+            text = _text_of(response.body, fields, max_decoded_bytes)
             text, page = _read_html(text) if "html" in media_type else (text, None)
         except ValueError as error:
             problem = str(error)
@@ -225,16 +232,18 @@ def _payload_forms(body: bytes) -> Iterator[bytes]:
     yield _without_chunking(body)
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_decoded_bytes: int | None = MAX_DECODED_BYTES) -> DataFrame:
     """The metadata and conversion records of every response, in place of the column ``record``.
 
     Each row has the record's ``header`` and ``block``, and its main fields as columns. Requests
     and other types of record yield nothing. A response that is cut, fails its digests, or unpacks
-    to more than ``MAX_DECODED_BYTES`` yields only metadata, which names the ``problem``; so do null
-    and anything that is no record. Repeated records yield repeated rows with equal ids.
+    to more than ``max_decoded_bytes`` yields only metadata, which names the ``problem``; so do null
+    and anything that is no record. None lifts that guard against compression bombs. Repeated records
+    yield repeated rows with equal ids.
     """
     row_type = ", ".join(f"{name}: string" for name in _DERIVED_COLUMNS)
-    derived = F.inline(map_bytes(each(_derive), "record", f"array<struct<{row_type}>>"))
+    derive = each(partial(_derive, max_decoded_bytes=max_decoded_bytes))
+    derived = F.inline(map_bytes(derive, "record", f"array<struct<{row_type}>>"))
     # The source record is left behind, so that it is not copied to each row derived from it.
     others = F.struct(F.lit(None).alias("record"), *map(column, records.drop("record").columns))
     rows = records.select(others.alias("row"), derived)

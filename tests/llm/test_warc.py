@@ -1,13 +1,20 @@
 """Deriving, writing and reading archive records. The records are made up for the tests, and some are damaged."""
 
+import base64
 import gzip
+import hashlib
+import http.client
 import json
 import zlib
+from collections.abc import Iterator
+from html.parser import HTMLParser
+from pathlib import Path
 
 import pytest
 import zstandard
 
-from assaylake.llm import warc
+from assaylake.llm import queries, warc
+from tests.llm.texts import stored
 from tests.support import rows_of, settings
 
 PAGE = '<title>Caf&eacute;</title><script src="a.js">x<y</script><p>Un <a href="/b?c&amp;d">lien</a><p>é'
@@ -77,7 +84,8 @@ def test_damage_is_named_and_yields_no_text(table):
         (record(b"abc", stated=b"other"), "wrong payload digest"),
         (record(b"abcdefghij")[:-9], "wrong length"),
         (record(b"abc", "Content-Encoding: gzip"), "damaged compression"),
-        (record(zstandard.compress(b"abc" * 99)[:-3], "Content-Encoding: zstd"), "damaged compression"),
+        (record(zstandard.compress(b"abc" * 99)[:-3], "Content-Encoding: zstd"), "compressed payload is cut"),
+        (record(gzip.compress(b"abc" * 99)[:-3], "Content-Encoding: gzip"), "compressed payload is cut"),
         (record(b"abc", "Content-Encoding: br"), "unknown content encoding br"),
         (record(b"\xff\xd8", "Content-Type: image/jpeg"), None),
         (None, "not a record"),
@@ -87,6 +95,61 @@ def test_damage_is_named_and_yields_no_text(table):
     assert [(row["warc_type"], row["problem"]) for row in rows] == [("metadata", problem) for _, problem in cases]
 
 
+def test_a_large_payload_is_converted_and_the_guard_against_bombs_is_a_parameter(table):
+    large = record(gzip.compress(b"x" * (65 << 20), 1), "Content-Encoding: gzip")
+    sizes = warc.derive_records(table([(large,)], "record binary")).where("warc_type = 'conversion'")
+    assert rows_of(sizes.selectExpr("octet_length(block)")) == [(65 << 20,)]
+    small = table([(record(zstandard.compress(b"x" * 101), "Content-Encoding: zstd"),)], "record binary")
+    assert rows_of(warc.derive_records(small, 100), "problem") == [("payload unpacks to over 100 bytes",)]
+    assert rows_of(warc.derive_records(small, None), "problem") == [(None,), (None,)]
+
+
+class VisibleText(HTMLParser):
+    """The standard library's reading of a page: its text without white space, and its links."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.text, self.links = "", []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.links += [value for name, value in attrs if name == "href" and value]
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.text += "".join(data.split())
+
+
+def plainly_read(folder: Path) -> Iterator[tuple[http.client.HTTPMessage, bytes]]:
+    for path in folder.glob("*.warc.gz"):
+        with gzip.open(path) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = http.client.parse_headers(stream)
+                yield fields, stream.read(int(fields["Content-Length"]))
+                assert stream.read(4) == b"\r\n\r\n"
+
+
+def test_the_archive_query_agrees_with_the_standard_library_s_parsers(spark, corpus_tables, tmp_path):
+    pages = {f"<urn:test:{row['page_id']}>": row["html"] for row in stored(corpus_tables, "pages")}
+    responses = (record(page.encode()).replace(b"<urn:test:1>", name.encode()) for name, page in pages.items())
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, responses)))
+    derivatives = queries.archive_derivatives(spark, str(tmp_path / "crawl.warc.gz"))
+    warc.write_archive(warc.as_records(derivatives), str(tmp_path / "out"))
+    found = []
+    for fields, block in plainly_read(tmp_path / "out"):
+        found.append((fields["WARC-Refers-To"], fields["WARC-Type"]))
+        page = pages[fields["WARC-Refers-To"]]
+        assert base64.b32decode(fields["WARC-Block-Digest"][5:]) == hashlib.sha1(block).digest()
+        if fields["WARC-Type"] == "conversion":
+            assert "".join(block.decode().split()) == VisibleText(page).text
+        else:
+            about = json.loads(block)
+            assert [link["url"] for link in about["HTML"]["Links"]] == VisibleText(page).links
+            assert base64.b32decode(about["Payload-Digest"][5:]) == hashlib.sha1(page.encode()).digest()
+    assert sorted(found) == sorted((name, kind) for name in pages for kind in ("conversion", "metadata"))
+
+
 def test_empty_and_long_payloads_clashing_names_and_no_rows(table):
     records = table([(record(b""), 1, 2), (record(b"word " * 400_000), 1, 2)], "record binary, block int, row int")
     texts = warc.derive_records(records).where("warc_type = 'conversion'").selectExpr("length(block)", "row")
