@@ -6,16 +6,19 @@ due by each moment. A document is placed at the moment when the tokens before it
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.batches import packed, unpacked
 from assaylake.operators.hot_keys import look_up, running_total
-from assaylake.sources.scratch import materialize
+from assaylake.sources.scratch import Scratch, materialize
 
 # Each source is cut into 2 ** 12 slots, so that one with most of the corpus still spreads over all tasks.
 _SLOT_BITS = 12
+# About 30 MB of text for each time that it is used.
+_WORDS_PER_RANGE = 5_000_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -44,6 +47,10 @@ def _size() -> Column:
     return F.expr("greatest(cast(size AS bigint), 0L)")
 
 
+def _row_digest() -> Column:
+    return F.expr("unhex(left(sha2(to_json(struct(*)), 256), 32))")
+
+
 def plan_sources(sizes: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
     """Each source of ``sizes`` with its ``weights``, their running integral ``due``, and its ``target``.
 
@@ -119,7 +126,7 @@ def schedule_documents(
         "doc_id",
         F.to_json(F.array("source")).alias("source_key"),
         _size().alias("tokens"),
-        F.xxhash64(F.lit(seed), "doc_id", _size()).alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", _size(), F.when(F.col("doc_id").isNull(), _row_digest())).alias("draw"),
     )
     slot = F.shiftright("draw", 64 - _SLOT_BITS)
     rows = look_up(running_total(rows, ["source_key"], ["draw", "doc_id"], slot, "tokens"), plan, ["source"])
@@ -139,7 +146,31 @@ def schedule_documents(
 
 
 def training_order(scheduled: DataFrame) -> DataFrame:
-    """One row per use, with ``epoch``, ``taken`` and ``position``, range-sorted by position."""
+    """One row per use, with ``epoch``, ``taken`` and ``position``, range-sorted by position, source and id."""
     fields = {name: F.col("uses")[name] for name in ("epoch", "taken", "position")}
     rows = scheduled.withColumn("uses", F.explode("uses")).withColumns(fields).drop("uses")
     return rows.orderBy("position", "source", "doc_id")
+
+
+def mix_documents(docs: DataFrame, schedule: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Whole rows in ``training_order``, with their ``size`` in words, ``source_size`` and ``target``.
+
+    ``schedule`` applies ``schedule_documents`` to a table of sizes. Words are counted once, and all
+    scheduling, the sort's ranges included, is done on those narrow rows. The texts are read again
+    only to be sent to their places. The added columns replace any of their names.
+    """
+    spark, key, order = docs.sparkSession, _row_digest().alias("key"), ["position", "source", "doc_id", "key"]
+    with Scratch(spark) as scratch:
+        sizes = scratch.keep(docs.select("doc_id", "source", key, word_count("text").alias("size")))
+        has_repeats = not sizes.groupBy("key").count().where("count > 1").isEmpty()
+        in_ranges = training_order(scratch.keep(schedule(sizes))).repartitionByRange(_tasks_for(sizes), *order)
+        uses, found = Scratch(spark).keep_and_measure(in_ranges.withColumn("part", F.spark_partition_id()), last="max(part)")
+    rows = packed(docs, key).dropDuplicates(["key"]) if has_repeats else packed(docs, key)
+    placed = look_up(uses, rows, ["key"], "inner").repartitionById((found.last or 0) + 1, "part").sortWithinPartitions(*order)
+    return unpacked(placed, **{name: name for name in ("size", "source_size", "target", "epoch", "taken", "position")})
+
+
+def _tasks_for(sizes: DataFrame) -> int:
+    """Ranges are sized by the words that they will hold, which the narrow rows do not show."""
+    (words,) = sizes.agg(F.sum("size")).first()
+    return max(math.ceil((words or 0) / _WORDS_PER_RANGE), sizes.sparkSession.sparkContext.defaultParallelism)

@@ -3,8 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from assaylake.llm import queries, secret_scan
 from assaylake.llm.queries import TABLES
 from tests.llm.texts import prose
+from tests.support import physical_plan, rows_of
 
 ITEM = prose(500, 3)
 CLEAN = {doc: prose(doc) for doc in range(1, 9)}
@@ -42,3 +44,35 @@ def test_a_stage_takes_an_empty_table_and_keeps_its_columns(spark, table, tables
     result = stage(spark, docs, tables)
     assert result.isEmpty() and result.dtypes[: len(docs.columns)] == docs.dtypes
     assert name == "mixing" or result.columns == docs.columns
+
+
+LONG = prose(600, 20_000)
+ODD_ROWS = [(1, CLEAN[1]), (1, CLEAN[1]), (None, CLEAN[2]), (3, None), (4, ""), (5, f"{LONG} {ITEM} You idiot. jo@example.com")]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("toxicity", [1, 1, 3, 4, None]),
+        ("near_duplicates", [1, 3, 5, None]),
+        ("decontamination", [1, 1, 3, 4, None]),
+        ("personal_data", [1, 1, 3, 4, 5, None]),
+        ("mixing", [1, 1, 5, None]),
+    ],
+)
+def test_a_stage_takes_nulls_repeats_a_very_long_text_and_clashing_names(spark, table, tables, name, kept):
+    clashing = ["row", "score", "leaks", "fingerprint", "personal_data", "uses", "key", "part"]
+    rows = [(doc, text, None, None, None, *clashing) for doc, text in ODD_ROWS]
+    docs = table(rows, ", ".join([TABLES["documents"], *(f"{column} string" for column in clashing)]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
+    found = rows_of(result.where("epoch = 0") if name == "mixing" else result, "doc_id", "text", *clashing)
+    assert [row[0] for row in found] == kept and {row[2:] for row in found} == {tuple(clashing)}
+    assert all(text.startswith(LONG) and text.endswith("[EMAIL]") == (name == "personal_data") for doc, text, *_ in found if doc == 5)
+
+
+def test_no_credential_reaches_training_and_mixing_counts_words_once(spark, corpus_tables):
+    docs = queries.read_table(spark, corpus_tables, "documents")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, corpus_tables)
+    assert [secret_scan.find_secrets(rows).where("size(secrets) > 0").isEmpty() for rows in (docs, masked)] == [False, True]
+    plan = physical_plan(corpus_pipeline.mix_sources(spark, docs, corpus_tables))
+    assert "regexp" not in plan and "rangepartitioning" not in plan and plan.count("documents.parquet") == 1

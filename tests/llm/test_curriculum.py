@@ -4,6 +4,7 @@ from collections import Counter
 from importlib.resources import files
 
 import duckdb
+import numpy as np
 import pytest
 
 from assaylake import llm
@@ -58,6 +59,30 @@ def test_the_mix_follows_the_schedules_through_training(table):
         assert abs(seen["late"] - 1_000 * moment**2) <= 1 and abs(seen.total() - 2_000 * moment) <= 2
 
 
+def test_every_use_equals_a_walk_through_the_sources_and_a_numerical_integral(table):
+    docs = table([(doc, "abc"[doc % 7 % 3], doc % 11) for doc in range(200)], SIZED)
+    drawn = sorted(rows_of(docs.selectExpr("xxhash64(0, doc_id, size) AS draw", "*")))
+    found = rows_of(curriculum.training_order(queries.scheduled_mix(docs)), "doc_id", "epoch", "taken", "position", "source", "target")
+    moments, expected = np.linspace(0, 1, 20_001), {}
+    for source, weights in zip("abc", queries.SCHEDULES):
+        rates = np.interp(moments, [0, 0.5, 1], weights)
+        due = np.append(0, np.cumsum(rates[1:] + rates[:-1]))
+        goal, supplied = next(int(row[5] + 1e-6) for row in found if row[4] == source), 0
+        for epoch in range(queries.MAX_EPOCHS):
+            for _, doc, its_source, size in drawn:
+                if its_source == source and (taken := min(size, goal - supplied)):
+                    expected[doc, epoch, taken] = np.interp((supplied + taken / 2) / goal, due / due[-1], moments)
+                    supplied += taken
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, abs=1e-6)
+
+
+def test_whole_rows_come_in_order_with_ties_by_source(table):
+    docs = table([(doc, "ab"[doc % 2], "one two") for doc in range(40)], "doc_id bigint, source string, text string")
+    schedules = table([("a", [1.0]), ("b", [1.0])], SCHEDULES)
+    order = curriculum.mix_documents(docs, lambda sizes: curriculum.schedule_documents(sizes, schedules)).collect()
+    assert [(row.position, row.source) for row in order] == [((2 * turn + 1) / 40, name) for turn in range(20) for name in "ab"]
+
+
 def test_odd_rows(table):
     counted = table(list(enumerate(ODD_TEXTS))).withColumn("size", curriculum.word_count("text"))
     assert column(counted, "size") == {at: len(WORD.findall(text or "")) for at, text in enumerate(ODD_TEXTS)}
