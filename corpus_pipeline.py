@@ -2,40 +2,60 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 checkpoint folder and read again, so a lost executor costs at most the stage under way.
+
+Every stage reads whole texts of any length, gives an empty result for an empty table, and passes
+further columns through under any name, unless it says that it sets a column of that name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm import curriculum, decontamination, personal_data, queries, simhash, toxicity
+from assaylake.llm import curriculum, decontamination, personal_data, queries, secret_scan, simhash, toxicity
 from assaylake.llm.personal_examples import labelled_examples
 from assaylake.sources.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay."""
-    return toxicity.drop_toxic(docs, queries.toxicity_lexicon(docs, sf_dir))
+    """Drop the documents that score as toxic, a score just on the threshold included.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
+    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words are one group."""
+    """Keep the smallest id of each group of near copies, once, however often its row is repeated.
+
+    Null, empty and other texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give a benchmark item away. Null and empty texts stay."""
+    """Drop the documents that give a benchmark item away, wherever in them it stands.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its personal data masked and ``n_chars`` counted anew. Null stays null."""
-    masked = personal_data.redact_personal_data(docs, personal_data.train_tagger(labelled_examples(spark)))
+    """Keep every row, with its personal data and credentials masked and ``n_chars`` counted anew.
+
+    Null stays null. Finds that overlap share the mark of the one that starts first, personal data on a tie.
+    """
+    tagger = personal_data.train_tagger(labelled_examples(spark))
+    masked = personal_data.redact_personal_data(docs, tagger, also_find=secret_scan.Scanner().scan)
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document in training, in training order. Texts without words have no use."""
-    return curriculum.training_order(queries.scheduled_mix(docs.withColumn("size", curriculum.word_count("text"))))
+    """One row per use of a document in training, by position and on a tie by source and id.
+
+    It sets ``size``, ``source_size``, ``target``, ``epoch``, ``taken`` and ``position``. Null and other
+    texts without words have no use, null is a source, and repeated rows are documents of their own.
+    """
+    return curriculum.mix_documents(docs, queries.scheduled_mix)
 
 
 STAGES = [
