@@ -2,7 +2,8 @@
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The block size of SHA-256, and the two pads of HMAC (RFC 2104).
@@ -10,14 +11,16 @@ _BLOCK_BYTES = 64
 _INNER_PAD, _OUTER_PAD = 0x36, 0x5C
 
 
-def keyed_token(secret: str, message: Column) -> Column:
+def keyed_token(spark: SparkSession, secret: str, message: Column) -> Column:
     """The HMAC-SHA-256 of a text in hexadecimal, or null for null.
 
-    The padded key is a literal of the query, so whoever may read Spark's plans can recover it.
+    A literal would show in query plans and so in event logs. The padded key is therefore the content
+    of a one-row table, which reaches the tasks as a scalar subquery.
     """
     if not secret:
         raise ValueError("tokens need a secret that is not empty")
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (_INNER_PAD, _OUTER_PAD))
+    padded = (pa.table({"pad": [bytes(byte ^ pad for byte in key)]}) for pad in (_INNER_PAD, _OUTER_PAD))
+    inner, outer = (spark.createDataFrame(table).scalar() for table in padded)
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)

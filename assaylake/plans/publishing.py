@@ -51,8 +51,8 @@ def publish_masked_events(
     """
     _refuse_sensitive(allowed)
     tokens = {
-        "user_token": keyed_token(secret, F.expr("concat('user:', CAST(user_id AS STRING))")),
-        "session_token": keyed_token(secret, F.expr("concat('session:', user_session)")),
+        "user_token": keyed_token(lake.spark, secret, F.expr("concat('user:', CAST(user_id AS STRING))")),
+        "session_token": keyed_token(lake.spark, secret, F.expr("concat('session:', user_session)")),
     }
     months = None if months is None else list(months)
     masked = lake.silver.read(months).withColumns(tokens).select(*map(quoted, allowed), *FOLDER_COLUMNS)

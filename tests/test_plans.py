@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from assaylake.functions.tokens import keyed_token
 from assaylake.operators import profiling, quality, reports, revenue
 from assaylake.operators.journeys import timed_events
 from assaylake.operators.rules import valid_rows
@@ -62,6 +64,15 @@ def test_checking_rows_needs_no_shuffle_and_stays_in_generated_code(spark, shop_
     assert plan.startswith("*(1) Project") and "Exchange" not in plan
 
 
+def test_no_plan_shows_the_key_of_the_tokens(spark):
+    # A secret made up for the test.
+    tokens = spark.range(3).select(keyed_token(spark, "made-up", F.col("id").cast("string")))
+    tokens.collect()
+    plans = tokens._jdf.queryExecution().toString()
+    padded = [bytes(byte ^ pad for byte in b"made-up").hex().upper() for pad in (0, 0x36, 0x5C)]
+    assert "sha2" in plans and not any(form in plans for form in ["made-up", *padded])
+
+
 def test_times_are_parsed_once(spark, shop_tables):
     assert physical_plan(timed_events(read_input(spark, shop_tables, "bronze_events"))).count("RLIKE") == 1
 
