@@ -1,15 +1,11 @@
 """An at-least-once stream of events as a table that holds each valid event once."""
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.events import event_date
 from assaylake.functions.months import Month, folder_of, on_days
-from assaylake.operators.rules import valid_rows
 from assaylake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS, UNIQUE_EVENTS
 from assaylake.sources.lake import Lake
 from assaylake.streaming.runner import Batch, start_stream
@@ -35,7 +31,7 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
             .drop("stored")
         )
 
-    dated = valid_rows(events).select(*EVENT_COLUMNS, event_date().alias("event_date"))
+    dated = lake.rule_book.in_force().valid_rows(events).select(*EVENT_COLUMNS, event_date().alias("event_date"))
     return start_stream(dated.withColumns(folder_of("event_date")), lake, "deduplicate", write, every)
 
 
@@ -43,7 +39,8 @@ def _possible_copies(batch: Batch, lake: Lake) -> DataFrame:
     """The stored events of the batch's own days that share a hash with one of its rows.
 
     A few late rows can touch many full days. The hashes narrow those days down in the scan, so that
-    the shuffle stays as small as the batch. A large batch sends its hashes in several shares.
+    the shuffle stays as small as the batch. A batch too large for that is shuffled with its days whole.
+    Either way they are scanned once.
     """
     table, arrived = lake.unique_events, batch.rows
     if not table.months():
@@ -52,10 +49,8 @@ def _possible_copies(batch: Batch, lake: Lake) -> DataFrame:
     days = days.selectExpr(*FOLDER_COLUMNS, "CAST(event_date AS STRING) AS day", "events").collect()
     stored = table.read(Month(row.year, row.month) for row in days)
     stored = stored.where(on_days(row.day for row in days if row.day) | F.col("event_date").isNull())
-    shares = max(math.ceil(sum(row.events for row in days) / BROADCAST_ROWS), 1)
-    fingerprint, found = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint"), []
-    for share in range(shares):
-        hashes = arrived.select(fingerprint).where(f"pmod(fingerprint, {shares}) = {share}").distinct()
-        copies = stored.select("*", fingerprint).join(F.broadcast(hashes), "fingerprint", "left_semi")
-        found.append(copies if share == shares - 1 else batch.scratch.keep(copies))
-    return reduce(DataFrame.union, found)
+    if sum(row.events for row in days) > BROADCAST_ROWS:
+        return stored
+    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
+    hashes = arrived.select(fingerprint).distinct()
+    return stored.select("*", fingerprint).join(F.broadcast(hashes), "fingerprint", "left_semi")

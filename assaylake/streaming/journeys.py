@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.functions.events import SECONDS_PER_DAY, utc_date
 from assaylake.functions.months import Month, filed_under, in_months
 from assaylake.operators import journeys, merge
-from assaylake.operators.rules import valid_rows
 from assaylake.schemas import FOLDER_COLUMNS
 from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import well_sized
@@ -20,6 +19,9 @@ from assaylake.streaming.runner import Batch, start_stream
 VISIT_GAP_SECONDS = 1_800
 CART_WINDOW_SECONDS = 3_600
 
+# The folder of the few visits that last over a day, such as those of a shared account.
+LONG_VISITS = Month("0000", "00")
+
 _USER_PRODUCT = ["user_id", "product_id"]
 
 
@@ -29,7 +31,8 @@ def start_visits(
     """Cut each user's events into visits wherever more than ``gap`` seconds pass without one.
 
     A batch is joined with its users' stored visits, so a late event can extend one or fuse two.
-    Visits are filed under the month in which they end, so those that ended earlier are not read.
+    A visit is filed under the month in which it ends, or with the long ones. So a batch opens only
+    those and the months around its own days, however late one of its events is.
     """
     table = lake.visits
 
@@ -37,27 +40,36 @@ def start_visits(
         if batch.is_in(table):
             return
         fragments = journeys.visit_fragments(batch.rows, gap)
-        arrived, span = batch.scratch.keep_and_measure(fragments, earliest="min(first_second)")
-        if span.earliest is None:
+        days = {end: f"collect_set({_day(f'{end}_second')})" for end in ("first", "last")}
+        arrived, found = batch.scratch.keep_and_measure(fragments, **days)
+        if not found.first:
             return
 
         def changes_to(visits: DataFrame) -> DataFrame:
-            within_reach = _visits_near(visits.where(_filed_from(span.earliest - gap)), arrived, gap)
+            within_reach = _visits_near(visits_around(visits, found.first + found.last, gap), arrived, gap)
             stored = within_reach.withColumns(
                 {"first_second": F.unix_seconds("visit_start"), "last_second": F.unix_seconds("visit_end")}
             )
             fused = journeys.join_fragments(arrived.unionByName(stored.select(*arrived.columns)), gap)
-            wanted = filed_under(fused, utc_date("last_second")).withColumns(
+            is_short = F.col("last_second") - F.col("first_second") <= SECONDS_PER_DAY
+            wanted = filed_under(fused, F.when(is_short, utc_date("last_second"))).withColumns(
                 {"visit_start": F.timestamp_seconds("first_second"), "visit_end": F.timestamp_seconds("last_second")}
             )
             return merge.sync_changes(within_reach, wanted, [*table.keys, *FOLDER_COLUMNS])
 
         table.apply(changes_to, batch.token, among=arrived.select("user_id"))
 
-    timed = journeys.timed_events(valid_rows(events)).select("user_id", "second", "event_type", "price")
+    valid = lake.rule_book.in_force().valid_rows(events).where("user_id IS NOT NULL")
+    timed = journeys.timed_events(valid).select("user_id", "second", "event_type", "price")
     return start_stream(timed, lake, "visits", write, every)
 
 
+def visits_around(visits: DataFrame, days: Iterable[int], gap: int) -> DataFrame:
+    """The stored visits that may come within ``gap`` of some days, which are counted from 1970."""
+    reach = math.ceil(gap / SECONDS_PER_DAY) + 1
+    return visits.where(_filed_near("unix_seconds(visit_start)", days, reach, reach) | in_months([LONG_VISITS]))
+
+
 def _visits_near(visits: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
     """The visits that come within ``gap`` of the time that their user's new fragments span."""
     reach = fragments.groupBy(F.expr("user_id AS reaching_user")).agg(
@@ -104,7 +116,8 @@ def start_cart_matches(
 
         table.apply(changes_to, batch.token, among=arrived.select(*_USER_PRODUCT))
 
-    relevant = valid_rows(events).where("event_type IN ('cart', 'purchase')")
+    valid = lake.rule_book.in_force().valid_rows(events).dropna(subset=_USER_PRODUCT)
+    relevant = valid.where("event_type IN ('cart', 'purchase')")
     timed = journeys.timed_events(relevant).select(*_USER_PRODUCT, "second", "event_type")
     return start_stream(timed, lake, "cart_matches", write, every)
 
@@ -123,9 +136,3 @@ def _filed_near(second: str, days: Iterable[int], before: int, after: int) -> Co
     """A filter on some days and those around them, which opens no other month however late a row is."""
     near = {day + offset for day in days for offset in range(-before, after + 1)}
     return in_months(map(_month_of, near)) & F.expr(_day(second)).isin(sorted(near))
-
-
-def _filed_from(second: int) -> Column:
-    """A partition filter on the month of ``second`` and all later ones, in any of which a visit may end."""
-    month = _month_of(second // SECONDS_PER_DAY)
-    return F.expr(f"concat(year, month) >= '{month.year}{month.month}'")

@@ -1,6 +1,7 @@
 """Each stream ends in the same state wherever it is stopped, and its tables are right in between."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -134,6 +135,20 @@ def test_a_late_event_fuses_two_visits_across_months(spark, lake, inbox):
     ]
 
 
+def test_a_late_event_extends_a_long_visit_and_opens_no_unrelated_month(spark, lake, inbox):
+    def start(events, lake):
+        return journeys.start_visits(events, lake, gap=86_400)
+
+    daily = [event(event_time=at(f"{month}-{day:02d}")) for month in ("07", "08") for day in range(1, 32)]
+    feed(spark, inbox, lake, start, *daily, event(event_time=at("10-15")))
+    october = Path(lake.visits.versions.any_file(OCTOBER).path)
+    content = october.read_bytes()
+    october.write_bytes(b"x" * len(content))
+    feed(spark, inbox, lake, start, event(event_time=at("06-30")), event(event_time=at("12-15")))
+    october.write_bytes(content)
+    assert rows_of(lake.visits.read(), "month", "event_count") == [("00", 63), ("10", 1), ("12", 1)]
+
+
 def test_a_cart_meets_purchases_from_earlier_and_later_batches(spark, lake, inbox):
     def waits(*rows):
         feed(spark, inbox, lake, journeys.start_cart_matches, *rows)
