@@ -114,7 +114,10 @@ def run_health_score() -> Column:
 
 
 def dq_run_report(tallies: DataFrame, rules: Sequence[Rule], run: Run, skipped: Sequence[str] = ()) -> DataFrame:
-    """One row per folder and rule from ``rule_outcomes``, and per ``skipped`` label. A rule fails if a row breaks it."""
+    """One row per folder and rule from ``rule_outcomes``, and per ``skipped`` label.
+
+    A rule fails if any row breaks it.
+    """
     labels = F.lit([*(rule.label for rule in rules), *skipped]).cast("array<string>")
     outcome = f"CASE WHEN failed_rows > 0 THEN '{FAILED}' WHEN failed_rows = 0 THEN '{PASSED}' ELSE '{SKIPPED}' END"
     return (

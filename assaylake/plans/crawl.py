@@ -127,10 +127,11 @@ def _store(
         for rows in conformed:
             stage.add(rows, rows[MALFORMED].isNull())
         rejected = stage.rejected.read()
+        malformed = well_sized(rejected.select(f"{MALFORMED}.*", *FOLDER_COLUMNS))
         profiles, _ = run_together(
             lake.spark,
             csv_lines.profile_columns(stage.accepted.read().union(rejected)).collect,
-            lambda: lake.malformed_lines.replace(well_sized(rejected.select(f"{MALFORMED}.*", *FOLDER_COLUMNS)), months),
+            lambda: lake.malformed_lines.replace(malformed, months),
         )
         profiles = {Month(row.year, row.month): row for row in profiles}
         stage.require_all(row.lines for row in profiles.values())

@@ -131,8 +131,8 @@ def replay_quarantine(lake: Lake, rules: RuleSet | Sequence[Rule] | None = None)
     if RELEASED_FROM not in silver.columns:
         silver = silver.withColumn(RELEASED_FROM, F.lit(None).cast("string"))
     with Scratch(lake.spark) as scratch:
-        trusted = silver.where(f"{RELEASED_FROM} IS NULL")
-        repaired = materialize(repair_events(rule_set.with_tested_columns(quarantined), trusted, scratch, rule_set.rules))
+        broken, trusted = rule_set.with_tested_columns(quarantined), silver.where(f"{RELEASED_FROM} IS NULL")
+        repaired = materialize(repair_events(broken, trusted, scratch, rule_set.rules))
     tallies = repaired.groupBy(*FOLDER_COLUMNS).agg(F.count_if("released"), F.expr("count_if(NOT released)"))
     if staying := {Month(year, month): kept for year, month, freed, kept in tallies.collect() if freed}:
         released = repaired.where("released").drop("user_repaired", "released", *AUDIT_COLUMNS)

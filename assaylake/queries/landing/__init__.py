@@ -24,7 +24,7 @@ def lake_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def lake_catch_up(spark: SparkSession, tables: str) -> DataFrame:
-    """What each of four scheduled runs took up and left stored: after two months, the rest, a redelivery and nothing."""
+    """What each of four scheduled runs took up and stored: after two months, the rest, a redelivery and nothing."""
     events, redelivery = (read_input(spark, tables, table) for table in ("bronze_events", "bronze_redelivery"))
     is_early, opened, reports = in_months(months_in(events)[:2]), Lake.temporary(spark).reopened, []
     for run_no, delivery in enumerate([events.where(is_early), events.where(~is_early), redelivery, None], start=1):

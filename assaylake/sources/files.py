@@ -1,7 +1,9 @@
 """A folder's files: as a listing, and as a stream of the rows that arrive in it."""
 
 from collections.abc import Iterable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +36,9 @@ def with_a_task_per_file(spark: SparkSession) -> SparkSession:
     """A session like this one, whose scans never put two files into one task. The given one is not changed."""
     sibling = spark.newSession()
     for key, value in (spark.conf.getAll | _FILE_PER_TASK).items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # A builder can leave settings of the whole application in a session. They are refused here, and have no effect.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 

@@ -1,7 +1,7 @@
 """The layout of a lake: which table lies where under its root, and its name in the catalog."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from assaylake import schemas
 from assaylake.sources import catalog
 from assaylake.sources.chunks import ChunkTable
-from assaylake.sources.monthly import MonthlyTable
+from assaylake.sources.monthly import Guard, MonthlyTable
 from assaylake.sources.rule_book import RuleBook
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.storage import Folder
@@ -104,7 +104,7 @@ class Lake:
         for layer in layers:
             catalog.create_database(f"{self.name}_{layer}", self.root / "_databases" / layer)
 
-    def table(self, layer: str, table: str, schema: StructType, guard: Callable[[], None] | None = None) -> MonthlyTable:
+    def table(self, layer: str, table: str, schema: StructType, guard: Guard | None = None) -> MonthlyTable:
         return MonthlyTable(self.root / layer / table, schema, self.catalog_name(layer, table), guard)
 
     def versioned_table(self, layer: str, table: str, schema: StructType, keys: Sequence[str]) -> VersionedTable:

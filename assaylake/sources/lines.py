@@ -32,6 +32,8 @@ _TEXT_FILES = joined(struct(value=TEXT), FOLDER)
 _FIRST_LINES = struct(chunk=TEXT, delivered=TEXT, header=TEXT)
 _CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]*\.csv\.gz")
 _LINES_PER_SLOT = 100_000
+# The lower 33 bits of a monotonically increasing id count the rows of its task.
+_IDS_PER_TASK = 2**33
 # Spark skips files whose names start with "_" or ".", so such a chunk is restored under this prefix.
 _ESCAPE = "escaped~"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -63,7 +65,8 @@ def read_lines(lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str
 
 def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None) -> DataFrame:
     """The text of each Bronze chunk, once, as the chunks land. A batch is one pass for ``with_headers``."""
-    inbox, files = Folder(with_a_task_per_file(lake.spark), lake.bronze.folder.path), min(files_per_batch, FILES_PER_PASS)
+    inbox = Folder(with_a_task_per_file(lake.spark), lake.bronze.folder.path)
+    files = min(files_per_batch, FILES_PER_PASS)
     return _with_chunk(file_stream(inbox, _TEXT_FILES, files, "text", **_options(line_break)))
 
 
@@ -72,7 +75,7 @@ def with_headers(text: DataFrame) -> Lines:
 
     The limit makes every task stop at its first line, so only the start of each file is unzipped.
     """
-    rows, seen = text.withColumn("line_no", F.monotonically_increasing_id() % 2**33 + 1), Observation()
+    rows, seen = text.withColumn("line_no", F.monotonically_increasing_id() % _IDS_PER_TASK + 1), Observation()
     first_lines = "collect_set(if(line_no = 1, struct(chunk, year || '-' || month, line_text), NULL)) AS found"
     # A row of nulls keeps Spark from dropping the observation along with a scan that turns out empty.
     never_empty = rows.unionByName(text.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -26,6 +26,7 @@ _RECEIPT = "_written.json"
 
 # How rows are spread over tasks, and so over files, when they are written.
 Layout = Callable[[DataFrame], DataFrame]
+Guard = Callable[[], None]
 
 
 def as_read(rows: DataFrame) -> DataFrame:
@@ -50,9 +51,7 @@ class MonthlyTable:
     file_format = "parquet"
     format_options: Mapping[str, str] = {"compression": "snappy"}
 
-    def __init__(
-        self, folder: Folder, declared: StructType, name: str | None = None, guard: Callable[[], None] | None = None
-    ):
+    def __init__(self, folder: Folder, declared: StructType, name: str | None = None, guard: Guard | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
@@ -214,7 +213,7 @@ class MonthlyTable:
     def leftover_copies(self) -> list["MonthlyTable"]:
         """The copies that stopped rewrites left behind, and the sides of the stages that other stopped jobs did."""
         sides = {side.getPath().getParent().toString() for side in self.stages.matches("*/*/year=*")}
-        folders = [*(self._copies / name for name in self._copies.names()), *(Folder(self.spark, side) for side in sides)]
+        folders = [self._copies / name for name in self._copies.names()] + [Folder(self.spark, side) for side in sides]
         return [MonthlyTable(folder, self.schema) for folder in folders]
 
     def _unfinished_rewrite(self) -> tuple["MonthlyTable", dict[Month, int]] | None:

@@ -1,5 +1,6 @@
 """The rule sets that a lake has adopted, kept with the lake so that every later job applies the same one."""
 
+import hashlib
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,14 @@ class RuleBook:
 
     def in_force(self) -> RuleSet:
         """The set that was adopted last, or the six standard rules if none ever was."""
-        entry = self._journal.last()
-        return RuleSet.from_json(entry["rule_set"]) if entry else RuleSet(None, STANDARD_RULES)
+        return self._set_of(self._journal.last_number())
+
+    def first_used_for(self, token: str) -> RuleSet:
+        """The set that was in force when this was first asked for the token."""
+        tokens, name = self._journal.folder / "tokens", f"{hashlib.sha256(token.encode()).hexdigest()}.json"
+        if not (tokens / name).exists():
+            tokens.write_json(name, {"entry": self._journal.last_number()})
+        return self._set_of(tokens.read_json(name)["entry"])
 
     def unfinished(self) -> dict[str, Any] | None:
         """The record of an adoption that has begun and not ended."""
@@ -52,3 +59,6 @@ class RuleBook:
             rule_set, stamps = RuleSet.from_json(entry["rule_set"]), (entry["started_at"], entry["run_id"], status)
             rows += [(*stamps, *rule, rule not in rule_set.skipped) for rule in rule_set.definitions]
         return small_frame(self._journal.folder.spark, rows, _HISTORY)
+
+    def _set_of(self, number: int) -> RuleSet:
+        return RuleSet.from_json(self._journal.entry(number)["rule_set"]) if number else RuleSet(None, STANDARD_RULES)

@@ -12,7 +12,7 @@ from assaylake.operators.quality import Run
 from assaylake.operators.rule_sets import RuleSet
 from assaylake.operators.rules import Rule, meets_all
 from assaylake.plans import ingest
-from assaylake.plans.adoption import rules_to_apply
+from assaylake.plans.adoption import Adoption, rules_to_apply
 from assaylake.schemas import EVENTS, FOLDER_COLUMNS
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
 from assaylake.sources.lines import stream_text, with_headers
@@ -20,9 +20,16 @@ from assaylake.sources.monthly import well_sized
 from assaylake.streaming.runner import Batch, start_stream
 
 
-def append_checked(lake: Lake, events: DataFrame, token: str, rules: RuleSet | Sequence[Rule] | None = None) -> None:
-    """Add events to Silver or Quarantine, and their rule report, once per ``token``."""
-    rule_set = rules_to_apply(lake, rules)
+def append_checked(
+    lake: Lake, events: DataFrame, token: str, rules: RuleSet | Sequence[Rule] | None = None
+) -> RuleSet:
+    """Add events to Silver or Quarantine, and their rule report, once per ``token``. Returns the rules applied.
+
+    A retry must split the events as the first attempt did, or it would lose or repeat some. If a set
+    was adopted between the two, the rows are therefore stored under the old one, and then moved.
+    """
+    current = rules_to_apply(lake, rules)
+    rule_set = lake.rule_book.first_used_for(token) if rules is None else current
     run, skipped = Run(token, rule_set=rule_set.name), [definition.rule_label for definition in rule_set.skipped]
     outcomes = quality.row_outcomes(rule_set.with_tested_columns(events), rule_set.rules)
     passed, failed = quality.split_by_outcome(outcomes)
@@ -33,6 +40,9 @@ def append_checked(lake: Lake, events: DataFrame, token: str, rules: RuleSet | S
         lambda: lake.quarantine.append_once(well_sized(quality.quarantine_rows(failed, run, BRONZE_EVENTS)), token),
         lambda: lake.dq_results.append_once(well_sized(report), token),
     )
+    if not rule_set.is_same_as(current):
+        Adoption.begin(lake, current, Run(token)).finish()
+    return rule_set
 
 
 def start_quality_gate(
@@ -57,19 +67,19 @@ def start_file_ingest(
     """
 
     def write(batch: Batch) -> None:
-        lines, rule_set = batch.scratch.keep(csv_lines.bind_events(*with_headers(batch.rows))), rules_to_apply(lake, rules)
+        lines = batch.scratch.keep(csv_lines.bind_events(*with_headers(batch.rows)))
         events = lines.where("NOT malformed").select(*EVENTS.names, "extras")
+        rule_set, _ = run_together(
+            lake.spark,
+            lambda: append_checked(lake, events, batch.token, rules),
+            lambda: lake.malformed_lines.append_once(ingest.malformed_lines(lines), batch.token),
+        )
         is_valid = meets_all(rule_set.rules).eqNullSafe(True)
         entries = rule_set.with_tested_columns(lines).groupBy("file_path", *FOLDER_COLUMNS).agg(
             F.expr("count_if(malformed AND line_no > 1) AS malformed_lines"),
             F.count_if(~F.col("malformed") & is_valid).alias("valid_rows"),
             F.count_if(~F.col("malformed") & ~is_valid).alias("quarantined_rows"),
         )
-        run_together(
-            lake.spark,
-            lambda: append_checked(lake, events, batch.token, rules),
-            lambda: lake.malformed_lines.append_once(ingest.malformed_lines(lines), batch.token),
-        )
         lake.file_ledger.append_once(well_sized(entries), batch.token)
 
     return start_stream(stream_text(lake, files_per_batch, line_break), lake, "file_ingest", write, every)

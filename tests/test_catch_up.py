@@ -44,7 +44,8 @@ def test_only_new_and_changed_months_are_read_and_an_idle_run_writes_nothing(spa
 
 
 @pytest.mark.parametrize(
-    "owner, method", [(quality_job.QualityCheck, "write_quarantine"), (gold_loads, "load_months"), (Ledger, "mark_done")]
+    "owner, method",
+    [(quality_job.QualityCheck, "write_quarantine"), (gold_loads, "load_months"), (Ledger, "mark_done")],
 )
 def test_the_next_run_completes_a_stopped_one_and_repeats_nothing(spark, lake, owner, method):
     lake.bronze.land(events(spark, *TWO_MONTHS))

@@ -123,6 +123,16 @@ def test_other_writers_refuse_or_finish_a_stopped_adoption(spark, filled, adopt)
     assert users_in_any_file(filled.root) == {8} and rows_of(filled.silver.read()) == [REFUND]
 
 
+def test_a_batch_that_an_adoption_overtook_loses_and_repeats_no_row(spark, lake, adopt):
+    batch = events(spark, DEAR, CHEAP, REFUND)
+    with mock.patch.object(lake.quarantine, "append_once", side_effect=Stop), pytest.raises(Stop):
+        quality_gate.append_checked(lake, batch, "batch")
+    adopt("dear")
+    quality_gate.append_checked(lake.reopened(), batch, "batch")
+    assert_rows(lake.silver.read(), [DEAR, REFUND])
+    assert rows_of(lake.quarantine.read(), "price", "dq_failed_rules") == [(1.0, "[price]")]
+
+
 def test_only_the_months_that_change_are_written(spark, lake, adopt):
     rows = events(spark, EARLIER[0], DEAR, REFUND, event(month="11"), event(month="11", price=1.0))
     quality_job.bronze_to_silver(rows, lake, Run("first"))

@@ -35,7 +35,9 @@ def test_a_landed_month_of_any_size_is_unzipped_once(spark, lake, monkeypatch):
     assert (lake.silver.read().count(), lake.quarantine.read().count()) == (len(SESSIONS), 1)
 
 
-@pytest.mark.parametrize("job, table", [(crawl.crawl_bronze, "crawled_events"), (ingest.read_landed_events, "parsed_lines")])
+@pytest.mark.parametrize(
+    "job, table", [(crawl.crawl_bronze, "crawled_events"), (ingest.read_landed_events, "parsed_lines")]
+)
 def test_uploaded_lines_are_unzipped_once_and_never_copied(spark, lake, job, table):
     write_chunk(lake, OCTOBER, "a", "user_session,coupon", "cut", *(f"{text},SAVE" for text in SESSIONS))
     read, written = bytes_moved(spark, lambda: job(lake))
@@ -61,7 +63,8 @@ def test_one_listing_serves_all_months(spark, lake):
         assert chunk_job.check_bronze(lake, Run("run")).count() == 3
     assert listing.call_count == 1
     write_chunk(lake, SEPTEMBER, "added", HEADER)
-    assert [(found.files, found.is_uploaded) for found in lake.bronze.deliveries().values()] == [(2, True), *[(1, True)] * 2]
+    listed = [(found.files, found.is_uploaded) for found in lake.bronze.deliveries().values()]
+    assert listed == [(2, True), (1, True), (1, True)]
 
 
 def test_more_files_than_one_pass_takes(lake, monkeypatch):
