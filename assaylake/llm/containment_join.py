@@ -42,7 +42,8 @@ def candidate_pairs(sets: DataFrame, templates: DataFrame, scratch: Scratch) ->
     # Only the few sets that meet some prefix are worth putting into order.
     probes = sets.selectExpr("set_no", "size(tokens) AS length", "explode(tokens) AS token")
     lowest = prefixes.groupBy("token").agg(F.min("needed").alias("needed"))
-    met = scratch.keep(look_up(probes, lowest, ["token"], "inner").where("length >= needed").select("set_no").distinct())
+    met = look_up(probes, lowest, ["token"], "inner").where("length >= needed")
+    met = scratch.keep(met.select("set_no").distinct())
     hopeful = _in_order(sets.select("set_no", "tokens").join(met, "set_no", "left_semi"), "set_no", frequencies)
     return (
         look_up(hopeful, prefixes, ["token"], "inner")

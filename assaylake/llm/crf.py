@@ -53,8 +53,9 @@ class ChainModel(NamedTuple):
         states of its best path at the cuts are found and pinned, and the blocks advance side by side.
         """
         owners, numbers = ragged.members(-(-chains.lengths // block))
-        done, emissions = numbers * block, self.emissions(chains)
-        blocks = chains._replace(starts=chains.starts[owners] + done, lengths=(chains.lengths[owners] - done).clip(max=block))
+        lengths = np.minimum(chains.lengths[owners] - numbers * block, block)
+        blocks = chains._replace(starts=chains.starts[owners] + numbers * block, lengths=lengths)
+        emissions = self.emissions(chains)
         if (is_part := chains.lengths[owners] > block).any():
             parts = blocks._replace(starts=blocks.starts[is_part], lengths=blocks.lengths[is_part])
             opens = numbers[is_part] == 0
@@ -64,11 +65,15 @@ class ChainModel(NamedTuple):
         return self._best_paths(blocks, emissions)
 
     def _crossings(self, blocks: Chains, opens: np.ndarray, emissions: np.ndarray) -> np.ndarray:
-        """Per block, the best score from each state before it to each state at its end. None enters one that ``opens``."""
+        """Per block, the best score from each state before it to each state at its end.
+
+        No transition leads into a block that ``opens`` its sequence.
+        """
         order, steps = np.argsort(-blocks.lengths, kind="stable"), blocks.steps()
         scores = self.transitions[:, :, None] * ~opens[order] + emissions[next(steps)].T
         for places in steps:
-            reached = (scores[:, :, None, : len(places)] + self.transitions[:, :, None]).max(axis=1) + emissions[places].T
+            moves = scores[:, :, None, : len(places)] + self.transitions[:, :, None]
+            reached = moves.max(axis=1) + emissions[places].T
             scores[:, :, : len(places)] = reached - reached[0, 0]
         return scores.transpose(2, 0, 1)[np.argsort(order)]
 

@@ -164,9 +164,10 @@ def mix_documents(docs: DataFrame, schedule: Callable[[DataFrame], DataFrame]) -
         sizes = scratch.keep(docs.select("doc_id", "source", key, word_count("text").alias("size")))
         has_repeats = not sizes.groupBy("key").count().where("count > 1").isEmpty()
         in_ranges = training_order(scratch.keep(schedule(sizes))).repartitionByRange(_tasks_for(sizes), *order)
-        uses, found = Scratch(spark).keep_and_measure(in_ranges.withColumn("part", F.spark_partition_id()), last="max(part)")
+        in_ranges = in_ranges.withColumn("part", F.spark_partition_id())
+        uses, found = Scratch(spark).keep_and_measure(in_ranges, parts="coalesce(max(part), 0) + 1")
     rows = packed(docs, key).dropDuplicates(["key"]) if has_repeats else packed(docs, key)
-    placed = look_up(uses, rows, ["key"], "inner").repartitionById((found.last or 0) + 1, "part").sortWithinPartitions(*order)
+    placed = look_up(uses, rows, ["key"], "inner").repartitionById(found.parts, "part").sortWithinPartitions(*order)
     return unpacked(placed, **{name: name for name in ("size", "source_size", "target", "epoch", "taken", "position")})
 
 

@@ -36,7 +36,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _WORD = re.compile(r"\w+")
 # The scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and the Chinese characters.
-_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]")
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]"
+)
 # What sets an answer apart from its question, best sign first: a label, a question mark, a sentence end.
 _LABEL, _QUESTION_MARK, _SENTENCE_END = map(re.compile, (r"(?i)(?:\b(?:answer|a)|答案)\s*[:：]", "[?？]", r"[.!\n]\s|[。！]"))
 _LEAK = "item_id: {}, score: double, question_overlap: double, answer_overlap: double"
@@ -129,8 +131,8 @@ def index_items(items: DataFrame) -> DataFrame:
             look_up(counts, spread, ["term"], "inner")
             .withColumn("weight", idf * tf)
             .groupBy("key")
-            .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS postings"), F.expr("sum(weight) AS own_score"))
-            .selectExpr("key", "transform(postings, p -> struct(p.term, p.weight / own_score AS weight)) AS postings")
+            .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS postings"), F.expr("sum(weight) AS total"))
+            .selectExpr("key", "transform(postings, p -> struct(p.term, p.weight / total AS weight)) AS postings")
         )
         return materialize(known.drop("terms").join(postings, "key"))
 
@@ -184,7 +186,8 @@ class _Shard:
     def _rarity(self, item: int, words: np.ndarray) -> np.ndarray:
         """For each word, the mean weight of the terms that hold it."""
         terms, weights = (values.to_numpy() for values in self._items["postings"][item].values.flatten())
-        in_order, window = weights[terms.searchsorted(run_hashes(words, TERM_WORDS).view(np.int64))], np.ones(TERM_WORDS)
+        in_order = weights[terms.searchsorted(run_hashes(words, TERM_WORDS).view(np.int64))]
+        window = np.ones(TERM_WORDS)
         return np.convolve(in_order, window) / np.convolve(np.ones(len(in_order)), window)
 
 
@@ -235,7 +238,8 @@ def find_leaks(
         for sent, found in map(send, range(1, shards)):
             hits.append(scratch.keep(docs.select(digest, F.explode(found).alias("leak")).distinct()))
             sent.unpersist()
-        earlier = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(F.expr("collect_list(leak) AS earlier")))
+        by_text = reduce(DataFrame.union, hits).groupBy("digest")
+        earlier = materialize(by_text.agg(F.expr("collect_list(leak) AS earlier")))
     rows = look_up(packed(docs, digest, send(0)[1].alias("leaks")), earlier, ["digest"])
     return unpacked(rows, leaks=F.expr("array_sort(concat(leaks, coalesce(earlier, array())))"))
 

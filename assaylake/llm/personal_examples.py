@@ -27,7 +27,9 @@ contact us|the patient was|was born in {title}|call it|the street|an account of|
 SSN: {ident}|ssn={ident}|tel:{tel}|mobile={tel}|dob={birthdate}|iban={account}|page={number}|version:{version}
 please contact {body}|Contact {body} at|written by {body}|signed by {body}|Dear {body},|Regards, {body}|Name: {body}"""
 # Words that end the name of an organisation or of one of its departments, and words that start one.
-BODY_ENDS = "Department Group Inc Institute Labs Ltd Office Research Sales Service Services Support Team University".split()
+BODY_ENDS = (
+    "Department Group Inc Institute Labs Ltd Office Research Sales Service Services Support Team University".split()
+)
 BODY_STARTS = "Customer Technical National".split()
 MONTHS = "January February March April May June July August September October November December".split()
 STREETS = "Street St. Avenue Ave Road Rd Lane Drive Boulevard Court Way".split()
@@ -58,7 +60,8 @@ def _value(slot: str, draw: random.Random) -> str:
     if slot == "address":
         return f"{draw.randint(1, 10 ** draw.randint(1, 4))} {_word(draw).title()} {draw.choice(STREETS)}".rstrip(".")
     if slot == "body":
-        return f"{draw.choice([draw.choice(BODY_STARTS), _word(draw).title(), _word(draw).title()])} {draw.choice(BODY_ENDS)}"
+        start = draw.choice([draw.choice(BODY_STARTS), _word(draw).title(), _word(draw).title()])
+        return f"{start} {draw.choice(BODY_ENDS)}"
     if slot in ("name", "title"):
         return capitalised
     day, month, year = draw.randint(1, 28), draw.randint(1, 12), draw.randint(1940, 2024)

@@ -88,7 +88,7 @@ class Evidence(NamedTuple):
 
 
 class _Candidate(NamedTuple):
-    """An entry, the ``places`` among the examples of the documents that hold it, and their different ``words`` of it."""
+    """An entry, the ``places`` of the examples that hold it, and their different ``words`` of it."""
 
     entry: str
     toxic_uses: int
@@ -103,7 +103,9 @@ def _family_and_words(text: str) -> tuple[int, list[str]]:
     return min(map(xxhash.xxh3_64_intdigest, runs), default=0) >> 1, list(set(words))
 
 
-def learn_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, evidence: Evidence = Evidence()) -> Model:
+def learn_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, evidence: Evidence = Evidence()
+) -> Model:
     """Learn insults and clause weights from at most ``max_examples`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0; other values are ignored, and a repeated id is toxic
@@ -117,11 +119,13 @@ def learn_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     with Scratch(docs.sparkSession) as scratch:
         sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         sample = scratch.keep(sample.withColumn("read", read).select("doc_id", "toxic", "text", "read.*"))
-        firsts = scratch.keep(sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
+        firsts = sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
+        firsts = scratch.keep(firsts.drop("family").distinct())
         examples = sample.join(F.broadcast(firsts), "doc_id", "left_semi")
         labelled = firsts.toArrow().sort_by("doc_id")
         ids, toxic = labelled["doc_id"].to_numpy(), labelled["toxic"].to_numpy() == 1
-        strengths = _fit_strengths(list(_explaining(_candidates(examples, ids, evidence, scratch), toxic, evidence)), toxic)
+        chosen = list(_explaining(_candidates(examples, ids, evidence, scratch), toxic, evidence))
+        strengths = _fit_strengths(chosen, toxic)
         learned = {entry: min(round(2 * value) / 2, max(grammar.INSULTS)) for entry, value in strengths.items()}
         return _fit_clauses(examples, {entry: value for entry, value in (SEED_INSULTS | learned).items() if value > 0})
 

@@ -92,7 +92,9 @@ class PieceVocabulary(Vocabulary):
     def token_bytes(self) -> pa.Array:
         def decode(number: int) -> bytes:
             piece = self._model.id_to_piece(number)
-            return bytes.fromhex(piece[3:5]) if self._model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
+            if self._model.is_byte(number):
+                return bytes.fromhex(piece[3:5])
+            return piece.replace(_SPACE_MARK, " ").encode()
 
         return pa.array(map(decode, range(self._model.vocab_size())), pa.large_binary())
 

@@ -47,7 +47,8 @@ def test_a_stage_takes_an_empty_table_and_keeps_its_columns(spark, table, tables
 
 
 LONG = prose(600, 20_000)
-ODD_ROWS = [(1, CLEAN[1]), (1, CLEAN[1]), (None, CLEAN[2]), (3, None), (4, ""), (5, f"{LONG} {ITEM} You idiot. jo@example.com")]
+ODD_ROWS = [(1, CLEAN[1]), (1, CLEAN[1]), (None, CLEAN[2]), (3, None), (4, "")]
+ODD_ROWS.append((5, f"{LONG} {ITEM} You idiot. jo@example.com"))
 
 
 @pytest.mark.parametrize(
@@ -67,12 +68,14 @@ def test_a_stage_takes_nulls_repeats_a_very_long_text_and_clashing_names(spark,
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
     found = rows_of(result.where("epoch = 0") if name == "mixing" else result, "doc_id", "text", *clashing)
     assert [row[0] for row in found] == kept and {row[2:] for row in found} == {tuple(clashing)}
-    assert all(text.startswith(LONG) and text.endswith("[EMAIL]") == (name == "personal_data") for doc, text, *_ in found if doc == 5)
+    for text in (text for doc, text, *_ in found if doc == 5):
+        assert text.startswith(LONG) and text.endswith("[EMAIL]") == (name == "personal_data")
 
 
 def test_no_credential_reaches_training_and_mixing_counts_words_once(spark, corpus_tables):
     docs = queries.read_table(spark, corpus_tables, "documents")
     masked = corpus_pipeline.mask_personal_data(spark, docs, corpus_tables)
-    assert [secret_scan.find_secrets(rows).where("size(secrets) > 0").isEmpty() for rows in (docs, masked)] == [False, True]
+    before, after = (secret_scan.find_secrets(rows).where("size(secrets) > 0").count() for rows in (docs, masked))
+    assert before > 0 == after
     plan = physical_plan(corpus_pipeline.mix_sources(spark, docs, corpus_tables))
     assert "regexp" not in plan and "rangepartitioning" not in plan and plan.count("documents.parquet") == 1

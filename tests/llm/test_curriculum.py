@@ -62,7 +62,8 @@ def test_the_mix_follows_the_schedules_through_training(table):
 def test_every_use_equals_a_walk_through_the_sources_and_a_numerical_integral(table):
     docs = table([(doc, "abc"[doc % 7 % 3], doc % 11) for doc in range(200)], SIZED)
     drawn = sorted(rows_of(docs.selectExpr("xxhash64(0, doc_id, size) AS draw", "*")))
-    found = rows_of(curriculum.training_order(queries.scheduled_mix(docs)), "doc_id", "epoch", "taken", "position", "source", "target")
+    order = curriculum.training_order(queries.scheduled_mix(docs))
+    found = rows_of(order, "doc_id", "epoch", "taken", "position", "source", "target")
     moments, expected = np.linspace(0, 1, 20_001), {}
     for source, weights in zip("abc", queries.SCHEDULES):
         rates = np.interp(moments, [0, 0.5, 1], weights)
@@ -80,7 +81,8 @@ def test_whole_rows_come_in_order_with_ties_by_source(table):
     docs = table([(doc, "ab"[doc % 2], "one two") for doc in range(40)], "doc_id bigint, source string, text string")
     schedules = table([("a", [1.0]), ("b", [1.0])], SCHEDULES)
     order = curriculum.mix_documents(docs, lambda sizes: curriculum.schedule_documents(sizes, schedules)).collect()
-    assert [(row.position, row.source) for row in order] == [((2 * turn + 1) / 40, name) for turn in range(20) for name in "ab"]
+    expected = [((2 * turn + 1) / 40, source) for turn in range(20) for source in "ab"]
+    assert [(row.position, row.source) for row in order] == expected
 
 
 def test_odd_rows(table):

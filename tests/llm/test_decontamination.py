@@ -83,27 +83,27 @@ def test_stock_wording_is_no_leak_but_unspaced_text_is_found_and_short_items_are
     assert rows_of(decontamination.unindexed_items(items), "item_id") == [(3,), (4,)] and "2 items" in caplog.text
 
 
-def plain_leaks(text: str, items: dict[int, str]) -> dict[int, tuple]:
-    """Every passage scored against every item, none of which has over 64 words, and then verified."""
+def runs(words: list[str], length: int, around: int | None = None) -> list[tuple]:
+    """All runs of that many words, or those that hold the word ``around``."""
+    words = words if around is None else words[max(around - length + 1, 0) : around + length]
+    return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
 
-    def runs(words: list[str], length: int) -> list[tuple]:
-        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
 
+def plain_leaks(text: str, items: dict[int, str]) -> dict[int, tuple]:
+    """Every passage scored against every item, none of which has over 64 words, and then verified."""
     terms = {item: Counter(runs(decontamination.words_of(wording), 3)) for item, wording in items.items()}
-    spread, mean = Counter(term for own in terms.values() for term in own), np.mean([own.total() for own in terms.values()])
-    words, best = decontamination.words_of(text), {}
+    spread = Counter(term for own in terms.values() for term in own)
+    words, mean, best = decontamination.words_of(text), np.mean([own.total() for own in terms.values()]), {}
     for item, counts in terms.items():
         own, (asked, answered, asks) = decontamination.words_of(items[item]), decontamination.item_parts(items[item])
         idf = {term: math.log(1 + (len(items) - spread[term] + 0.5) / (spread[term] + 0.5)) for term in counts}
         weight = {term: idf[term] * tf / (tf + 0.3 + 0.9 * counts.total() / mean) for term, tf in counts.items()}
-        rarity = np.array([np.mean([weight[term] for term in runs(own[max(at - 2, 0) : at + 3], 3)]) for at in range(len(own))])
+        rarity = np.array([np.mean([weight[term] for term in runs(own, 3, at)]) for at in range(len(own))])
         for passage in (words[start : start + 130] for start in range(0, len(words), 64)):
             score = sum(weight.get(term, 0) for term in set(runs(passage, 3))) / sum(weight.values())
-            shared = set(runs(passage, 4))
-            covered = np.array([bool(shared & set(runs(own[max(at - 3, 0) : at + 4], 4))) for at in range(len(own))])
-            question, answer, whole = (
-                rarity[part] @ covered[part] / rarity[part].sum() for part in (slice(asked), slice(answered, None), slice(None))
-            )
+            shared, parts = set(runs(passage, 4)), (slice(asked), slice(answered, None), slice(None))
+            covered = np.array([not shared.isdisjoint(runs(own, 4, at)) for at in range(len(own))])
+            question, answer, whole = (rarity[part] @ covered[part] / rarity[part].sum() for part in parts)
             is_leak = min(question, answer) >= 0.5 or max(question, answer) >= 0.95 or (not asks and whole >= 0.5)
             if score >= 0.2 and covered.sum() >= 8 and is_leak:
                 best[item] = max(best.get(item, ()), (round(score, 9), question, answer))
@@ -112,22 +112,21 @@ def plain_leaks(text: str, items: dict[int, str]) -> dict[int, tuple]:
 
 @pytest.mark.parametrize("shard_words", [10**6, 130])
 def test_the_whole_result_equals_exhaustive_scoring_and_no_shard_copies_the_texts(spark, table, shard_words):
-    draw, stock = random.Random(5), prose(30, 1, 9)[:-1]
-    signs = ["? Answer:", "?", "."]
-    items = {item: f"{stock} {prose(item, 1, 10)[:-1]}{signs[item % 3]} {prose(item + 50, 1, 11)}" for item in range(12)}
+    draw, stock, signs = random.Random(5), prose(30, 1, 9)[:-1], ["? Answer:", "?", "."]
+    items = {at: f"{stock} {prose(at, 1, 10)[:-1]}{signs[at % 3]} {prose(at + 50, 1, 11)}" for at in range(12)}
 
-    def edited_piece() -> str:
+    def edited() -> str:
         words = draw.choice(list(items.values())).split()[draw.choice([0, 0, 7, 14]) : draw.choice([19, 26, 40])]
         return " ".join("other" if draw.random() < 0.04 else word for word in words)
 
-    texts = [f"{prose(doc + 100, draw.randrange(30))} {edited_piece()} {prose(doc + 200, 9)} {edited_piece()}" for doc in range(60)]
-    docs = table(list(enumerate([*texts, texts[0], draw.randbytes(1 << 20).hex()])))
-
     def scratch_bytes() -> int:
-        return sum(path.stat().st_size for path in Path(shared_folder(spark).path.removeprefix("file:")).rglob("*.parquet"))
+        folder = Path(shared_folder(spark).path.removeprefix("file:"))
+        return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
 
-    before = scratch_bytes()
-    leaks = column(decontamination.find_leaks(docs, table(list(items.items()), ITEMS), shard_words=shard_words), "leaks")
+    texts = [f"{prose(doc + 100, draw.randrange(30))} {edited()} {prose(doc + 200, 9)} {edited()}" for doc in range(60)]
+    docs, before = table(list(enumerate([*texts, texts[0], draw.randbytes(1 << 20).hex()]))), scratch_bytes()
+    found = decontamination.find_leaks(docs, table(list(items.items()), ITEMS), shard_words=shard_words)
+    leaks = column(found, "leaks")
     assert scratch_bytes() - before < 200_000 and leaks[60] == leaks[0] and 30 < sum(map(len, leaks.values())) < 110
     for doc, text in enumerate(texts):
         expected = [(item, *figures) for item, figures in sorted(plain_leaks(text, items).items())]

@@ -120,7 +120,8 @@ def test_odd_rows_and_odd_templates(table):
 
 
 def test_the_corpus_query_equals_brute_force(spark, corpus_tables):
-    templates = [(label, family, tokens_of(words_of(text))) for label, family, text in standard_templates(spark).collect()]
+    notices = standard_templates(spark).collect()
+    templates = [(label, family, tokens_of(words_of(text))) for label, family, text in notices]
     expected = [(row["doc_id"], *plain_report(row["text"], templates)) for row in stored(corpus_tables, "documents")]
     assert {"gpl-3", "all-rights-reserved", "mit"} <= {row[6] for row in expected}
     assert_rows(queries.license_report(spark, corpus_tables), expected)

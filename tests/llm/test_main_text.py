@@ -113,12 +113,16 @@ TEASER = "<article><h3>Read next</h3><p>Another story, in brief.</p></article>"
             ["Title", A, "Side effects", B, "None.", "Related work", C],
         ),
         (
-            '<article><p>see <a class="related-link">the report</a> for more<pre>x <span class="hljs-comment"># y</span>'
-            '</pre><pre><span class="comment"># z</span></pre><p><span class="sponsored">Buy now.</span></article>',
+            '<article><p>see <a class="related-link">the report</a> for more'
+            '<pre>x <span class="hljs-comment"># y</span></pre><pre><span class="comment"># z</span></pre>'
+            '<p><span class="sponsored">Buy now.</span></article>',
             ["see the report for more", "x # y", "# z"],
         ),
         (f"<article><h1>Title</h1><svg/><p>{A}<svg class='i'/><p>{B}</article>", ["Title", A, B]),
-        (f"<article><header><h1>Title</h1><p>In short, yes.</p><div>By Al</div></header><p>{A}", ["Title", "In short, yes.", A]),
+        (
+            f"<article><header><h1>Title</h1><p>In short, yes.</p><div>By Al</div></header><p>{A}",
+            ["Title", "In short, yes.", A],
+        ),
     ],
 )
 def test_no_part_of_an_article_is_lost_to_a_tag_or_a_name(page, blocks):
@@ -141,13 +145,13 @@ def test_the_ratios_overrule_tags_and_names(page):
 
 def test_articles_come_back_from_random_layouts():
     draw = random.Random(0)
-    holders = ["<article>{}</article>", "<main><div>{}</div></main>", "<div id=content>{}</div>", "<div><div>{}</div></div>"]
-    furniture = [f"<nav>{LINKS}</nav>", f"<div>{LINKS}</div>", f"<aside>{C}</aside>", f"<div class=cookie-bar>{C}</div>"]
+    holders = "<article>{}</article>|<main><div>{}</div></main>|<div id=content>{}</div>|<div><div>{}</div></div>"
+    furniture = [f"<nav>{LINKS}</nav>", f"<div>{LINKS}</div>", f"<aside>{C}</aside>", f"<p class=cookie-bar>{C}</p>"]
     furniture += [f"<div id=comments>{COMMENTS}</div>", TEASER, f"<footer>{C}</footer>", "<div class=x>Log in</div>"]
     for seed in range(300):
         paragraphs = [prose(seed * 10 + number, draw.randint(2, 6)) for number in range(draw.randint(1, 6))]
-        article = draw.choice(holders).format("<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in paragraphs))
-        parts = [article, *draw.sample(furniture, draw.randint(0, 6))]
+        article = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in paragraphs)
+        parts = [draw.choice(holders.split("|")).format(article), *draw.sample(furniture, draw.randint(0, 6))]
         draw.shuffle(parts)
         assert main_text("".join(parts)).split("\n\n") == ["Title", *paragraphs], parts
 
@@ -156,7 +160,7 @@ def test_paths_that_tie_are_both_content():
     assert main_text(f"<div class=a><p>{A}</div><div class=b><p>{B}</div>") == f"{A}\n\n{B}"
 
 
-@pytest.mark.parametrize("opening, repeated", [("<ul><li><ul>", "<div><li></li>"), ("<article>", "<ul><li>word, word.")])
+@pytest.mark.parametrize("opening, repeated", [("<ul><li><ul>", "<div><li></li>"), ("<article>", "<ul><li>a, b.")])
 def test_time_grows_in_step_with_the_depth_of_a_page(opening, repeated):
     def seconds(depth: int) -> float:
         started = time.process_time()

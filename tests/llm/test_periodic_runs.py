@@ -94,7 +94,8 @@ def test_the_most_frequent_pair_is_replaced_before_those_that_overlap_it():
 
 def test_a_very_long_period_and_a_very_long_run():
     long_period, one_word = (prose(1, 5000, 10) + " ") * 4, "x " + "la " * 400_000
-    assert periodic_runs.runs_in([long_period.encode(), one_word.encode()]) == [[(0, 200_000, 50_000)], [(1, 400_000, 1)]]
+    found = periodic_runs.runs_in([long_period.encode(), one_word.encode()])
+    assert found == [[(0, 200_000, 50_000)], [(1, 400_000, 1)]]
 
 
 def test_collapsing_keeps_the_spacing_of_what_stays(table):
@@ -106,7 +107,7 @@ def test_collapsing_keeps_the_spacing_of_what_stays(table):
 
 
 def test_odd_rows(table):
-    docs = table([(None, text, "mine", 1) for text in ODD_TEXTS * 2], "doc_id bigint, text string, runs string, row int")
+    docs = table([(None, text, "mine", 1) for text in ODD_TEXTS * 2], "doc_id int, text string, runs string, row int")
     expected = {text: [] for text in ODD_TEXTS} | {"word " * 50_000: [{"start": 0, "length": 50_000, "period": 1}]}
     assert_rows(periodic_runs.find_runs(docs), [(None, text, expected[text], 1) for text in ODD_TEXTS * 2])
     assert periodic_runs.collapse_runs(table([])).isEmpty()

@@ -45,7 +45,8 @@ def test_repeats_within_a_text_and_long_sentences_go_but_a_floor_spares_stock_ph
 
 def test_every_run_of_three_sentences_counts_however_few_spaces_it_has(table):
     unspaced, curt = "".join(f"这是第{number}个句子。" for number in range(14)), "It rains. We stay. You go. They wait."
-    texts = column(remove_repeated_spans(table(list(enumerate([unspaced, unspaced, curt, curt, "We stay. You go."])))), "text")
+    docs = table(list(enumerate([unspaced, unspaced, curt, curt, "We stay. You go."])))
+    texts = column(remove_repeated_spans(docs), "text")
     assert texts == {0: unspaced, 1: "", 2: curt, 3: "", 4: "We stay. You go."}
 
 

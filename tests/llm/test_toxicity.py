@@ -1,7 +1,6 @@
 """The grammar, the learned lexicon and held-out accuracy. The hostile sentences are made up for the tests."""
 
 import math
-import re
 import zlib
 
 import pytest
@@ -58,30 +57,31 @@ def test_clauses_are_scored_rather_than_words(hostile, harmless):
     assert SCORER.score(hostile)[0] >= toxicity.THRESHOLD > SCORER.score(harmless)[0]
 
 
+def is_governed(words: list[str], at: int, by: str, governed: tuple) -> bool:
+    """Whether the word is one of ``governed``, and follows ``by`` within three other words."""
+    return words[at] in governed and by in [word for word in words[:at] if word not in governed][-3:]
+
+
 def plain_score(text: str) -> float:
     """Negation, threats and targets by looking around each word, for texts without reports, commas and orders."""
-    aimed, unaimed = 0.0, []
-    for words in map(str.split, re.split(r"\.", text)):
-        words = ["it" if word in ("idiot", "trash", "kill") and is_governed(words, at, "not") else word for at, word in enumerate(words)]
-        threats = [at for at, word in enumerate(words) if word == "kill" and is_governed(words, at, "will", ("kill",))]
-        insults = {at: {"idiot": 4, "trash": 2}[word] for at, word in enumerate(words) if word in ("idiot", "trash")}
-        people = [at for at, word in enumerate(words) if word == "you"]
-        hits = [max(attack, person) for attack in [*threats, *insults] for person in people if -2 <= attack - person <= 5]
+    strengths, aimed, unaimed = {"idiot": 4, "trash": 2}, 0.0, []
+    for words in map(str.split, text.split(".")):
+        words = ["it" if is_governed(words, at, "not", (*strengths, "kill")) else word for at, word in enumerate(words)]
+        threats = [at for at in range(len(words)) if is_governed(words, at, "will", ("kill",))]
+        insults = {at: strengths[word] for at, word in enumerate(words) if word in strengths}
+        people, attacks = [at for at, word in enumerate(words) if word == "you"], [*threats, *insults]
+        hits = [max(attack, person) for attack in attacks for person in people if -2 <= attack - person <= 5]
         if not hits:
             unaimed.append(sum(insults.values()))
             continue
         reached = min(hits)
-        while (earlier := [at for at in [*threats, *insults] if reached - 2 <= at < reached]) and reached not in threats:
+        while (earlier := [at for at in attacks if reached - 2 <= at < reached]) and reached not in threats:
             reached = max(earlier)
         aimed += 3 + sum(insults.values()) + 2 * ((reached in threats) + sum(at > min(hits) for at in threats))
     faded = sum(weight / 2**rank for rank, weight in enumerate(sorted(unaimed, reverse=True)))
     return 1 / (1 + math.exp(4 - aimed - faded))
 
 
-def is_governed(words: list[str], at: int, by: str, transparent: tuple = ("idiot", "trash", "kill")) -> bool:
-    return by in [word for word in words[:at] if word not in transparent][-3:]
-
-
 @settings(max_examples=1_000)
 @given(st.lists(st.sampled_from("you not will kill idiot trash it it it .".split()), max_size=25).map(" ".join))
 def test_the_grammar_agrees_with_a_plain_scorer(text):
@@ -89,8 +89,7 @@ def test_the_grammar_agrees_with_a_plain_scorer(text):
 
 
 def test_a_rare_and_short_insult_is_learned_behind_any_number_of_commoner_entries(table):
-    shared = [f"w{number}" for number in range(12_000)]
-    toxic = [" ".join(["idiot", *shared[turn::7], *shared[::-1]] + [f"own{turn}"]).replace(" ", f" s{turn} ") for turn in range(6)]
+    toxic = [f" own{turn} ".join(["idiot", *(f"w{number}" for number in range(12_000))]) for turn in range(6)]
     toxic += [f"{prose(seed)} xq" for seed in range(4)]
     clean = [prose(seed) for seed in range(100, 110)]
     labels = table([(doc, int(doc < len(toxic))) for doc in range(len(toxic + clean))], LABELS)
