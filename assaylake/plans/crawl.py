@@ -88,12 +88,12 @@ class _HeaderNames:
 
     def __init__(self, passes: Iterable[Lines]):
         self._files, self._places = Counter(), {}
-        for lines in passes:
-            for delivered, names, files in lines.headers.groupBy("delivered", "names").count().collect():
-                for name, place in {name: place for place, name in reversed(list(enumerate(names or ())))}.items():
-                    key = Month.parse(delivered), name
-                    self._files[key] += files
-                    self._places[key] = min(place, self._places.get(key, place))
+        headers = (header for lines in passes for header in lines.headers.select("delivered", "names").collect())
+        for (delivered, names), files in Counter((month, tuple(names or ())) for month, names in headers).items():
+            for name in set(names):
+                key, place = (Month.parse(delivered), name), names.index(name)
+                self._files[key] += files
+                self._places[key] = min(place, self._places.get(key, place))
 
     def in_order(self) -> list[str]:
         return list(dict.fromkeys(name for _, name in sorted((place, key[1]) for key, place in self._places.items())))

@@ -6,7 +6,7 @@ the table, except the working copy that a rewrite has just made.
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -160,11 +160,11 @@ class MonthlyTable:
     def take_in(self, staged: "MonthlyTable", replacing: Iterable[Month] = ()) -> None:
         """Move in the files of a table on the same file system, in place of the months that they are ``replacing``.
 
-        No row is read or written again. Each file is in one of the two tables at any time.
+        No row is read or written again. Each file is in one of the two tables at any time, and only
+        one month at a time is incomplete.
         """
         self._prepare_for(staged.read([]))
-        self._overwrite_with_nothing(month for month in replacing if self.any_file(month))
-        self._move_in(staged)
+        self._move_in(staged, set(replacing))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold exactly the rows and columns of ``rows``, which are derived from elsewhere."""
@@ -260,10 +260,18 @@ class MonthlyTable:
         writer = self._writer(empty_frame(self.spark, self._declared)).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").save(folder.path)
 
-    def _move_in(self, pending: "MonthlyTable") -> None:
-        for month in pending.months():
-            source = pending.folder / month.folder
-            source.move_files(source.names(), self.folder / month.folder)
+    def _move_in(self, pending: "MonthlyTable", replacing: Collection[Month] = ()) -> None:
+        """A month that is new to the table moves as one folder, however many files it has."""
+        arriving = pending.months()
+        for month in sorted({*arriving, *replacing}):
+            source, target = pending.folder / month.folder, self.folder / month.folder
+            if month in replacing and self.any_file(month):
+                self._empty(target)
+            if target.exists():
+                source.move_files(source.names(), target)
+            elif month in arriving:
+                year, name = month.folder.split("/")
+                (pending.folder / year).move(name, self.folder / year)
         self._refresh()
 
     def _prepare_for(self, rows: DataFrame) -> None:
