@@ -63,8 +63,8 @@ def check_deliveries(
 ) -> DataFrame:
     """``check_bronze`` for months that are already listed."""
     chunks.refuse_strays(deliveries)
-    uploaded, summaries = [month for month, delivery in deliveries.items() if delivery.is_uploaded], []
-    lake.malformed_lines.clear(set(deliveries) - set(uploaded))
+    (landed, uploaded), summaries = chunks.by_origin(deliveries), []
+    lake.malformed_lines.clear(landed)
     for group in chunks.in_groups(deliveries) or [{}]:
         events, months = _events_of(lake, group, line_break), list(group)
         summaries.append(quality_job.bronze_to_silver(events, lake, run, months, rules, may_be_empty=months).summary())

@@ -55,7 +55,7 @@ def crawl_deliveries(
     listings = {month: f"{line_break!r} {delivery.checksum}" for month, delivery in deliveries.items()}
     changed = [month for month in deliveries if listings[month] != state["listings"].get(str(month))]
     for group in chunks.in_groups({month: deliveries[month] for month in changed}):
-        passes = list(read_lines(lake, group, line_break))
+        passes = read_lines(lake, group, line_break)
         names = _HeaderNames(passes)
         state["columns"] = _with_new_columns(state["columns"], names.in_order(), max_columns)
         # Recorded first, so that a header name keeps its column even if the crawl stops below.

@@ -57,6 +57,12 @@ def in_groups(deliveries: Mapping[Month, Delivery]) -> list[dict[Month, Delivery
     return groups
 
 
+def by_origin(deliveries: Mapping[Month, Delivery]) -> tuple[list[Month], list[Month]]:
+    """The months that were landed, and those that were uploaded."""
+    uploaded = [month for month, delivery in deliveries.items() if delivery.is_uploaded]
+    return [month for month in deliveries if month not in uploaded], uploaded
+
+
 def refuse_strays(deliveries: Mapping[Month, Delivery]) -> None:
     for month, delivery in deliveries.items():
         if delivery.stray:
@@ -114,17 +120,6 @@ class ChunkTable(MonthlyTable):
         self._landings.append(landings)
         self._refresh()
 
-    def uploaded(self, months: Iterable[Month]) -> list[Month]:
-        """Those of the months that hold any file which ``land`` did not write."""
-        landings = self._landings.last() or {}
-
-        def has_other_files(month: Month) -> bool:
-            folder, landing = self.folder / month.folder, landings.get(str(month))
-            own_files = len(folder.matches(f"part-*{landing['write_id']}*")) if landing else 0
-            return len(folder.matches("[^_.]*")) > own_files
-
-        return [month for month in months if has_other_files(month)]
-
     def deliveries(self, months: Iterable[Month] | None = None) -> dict[Month, Delivery]:
         """What the given months hold, or all, ascending. One job sums up the listing, and no file is opened."""
         files = list_files(self.folder, None if months is None else {month.folder for month in months})
@@ -148,8 +143,8 @@ class ChunkTable(MonthlyTable):
 
     def read_deliveries(self, deliveries: Mapping[Month, Delivery]) -> DataFrame:
         """The rows of landed months straight from their chunks, and those of uploaded ones as last crawled."""
-        uploaded = [month for month, delivery in deliveries.items() if delivery.is_uploaded]
-        rows = self._scan_chunks([month for month in deliveries if month not in uploaded], [])
+        landed, uploaded = by_origin(deliveries)
+        rows = self._scan_chunks(landed, [])
         return rows.unionByName(self.crawled.read(uploaded), allowMissingColumns=True) if uploaded else rows
 
     def register(self) -> None:
@@ -158,9 +153,8 @@ class ChunkTable(MonthlyTable):
         A CSV table binds fields by position. So once headers differ, the name is a view over one
         table per header and the crawled table. It shows uploaded months as they were last crawled.
         """
-        schema, months = self.schema, self.months()
-        uploaded = self.uploaded(months)
-        by_header = self._by_header([month for month in months if month not in uploaded], landed=True)
+        schema, (landed, uploaded) = self.schema, by_origin(self.deliveries())
+        by_header = self._by_header(landed, landed=True)
         if not uploaded and set(by_header) <= {tuple(schema.names[: -len(FOLDER)])}:
             catalog.drop_view(self.spark, self.name)
             super().register()
@@ -188,9 +182,7 @@ class ChunkTable(MonthlyTable):
             self.register()
 
     def _scan(self, months: list[Month] | None) -> DataFrame:
-        wanted = self.months() if months is None else months
-        uploaded = self.uploaded(wanted)
-        return self._scan_chunks([month for month in wanted if month not in uploaded], uploaded)
+        return self._scan_chunks(*by_origin(self.deliveries(months)))
 
     def _scan_chunks(self, own: list[Month], uploaded: list[Month]) -> DataFrame:
         """The rows with their declared types, and text for undeclared columns.

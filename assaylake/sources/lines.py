@@ -6,7 +6,7 @@ would find the same, but only by shuffling and sorting all of Bronze. No line le
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from assaylake.sources.chunks import Delivery
 from assaylake.sources.files import file_stream, with_a_task_per_file
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
-from assaylake.sources.scratch import Scratch
+from assaylake.sources.scratch import Scratch, materialize
 from assaylake.sources.storage import Folder
 
 # The most files whose headers are sent to every executor at once, about 20 MB. More files take more passes.
@@ -50,17 +50,21 @@ class Lines(NamedTuple):
     headers: DataFrame
 
 
-def read_lines(lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str | None = None) -> Iterator[Lines]:
-    """The lines of these months, in passes over a bounded number of files.
+def read_lines(lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str | None = None) -> list[Lines]:
+    """The lines of these months, in passes over a bounded number of files, whose headers alone are in memory.
 
     Without ``line_break``, LF, CR and CRLF all end a line.
     """
-    if passes := math.ceil(sum(delivery.files for delivery in deliveries.values()) / FILES_PER_PASS):
-        folder, reader = lake.bronze.folder, with_a_task_per_file(lake.spark).read.schema(_TEXT_FILES)
-        reader = reader.options(basePath=folder.path, **_options(line_break))
-        text = _with_chunk(reader.text([(folder / month.folder).path for month in deliveries]))
-        for number in range(passes):
-            yield with_headers(text.where(f"pmod(xxhash64(chunk), {passes}) = {number}") if passes > 1 else text)
+    if not deliveries:
+        return []
+    folder, reader = lake.bronze.folder, with_a_task_per_file(lake.spark).read.schema(_TEXT_FILES)
+    reader = reader.options(basePath=folder.path, **_options(line_break))
+    text = _with_chunk(reader.text([(folder / month.folder).path for month in deliveries]))
+    passes = math.ceil(sum(delivery.files for delivery in deliveries.values()) / FILES_PER_PASS)
+    if passes == 1:
+        return [with_headers(text)]
+    parts = (with_headers(text.where(f"pmod(xxhash64(chunk), {passes}) = {number}")) for number in range(passes))
+    return [Lines(rows, materialize(headers)) for rows, headers in parts]
 
 
 def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None) -> DataFrame:

@@ -37,7 +37,13 @@ def lost_shuffles(spark) -> Iterator[list[int]]:
 
 @pytest.mark.parametrize(
     ("area", "name"),
-    [("quality", "bronze_to_silver_backfill"), ("gold", "gold_snapshot_history"), ("streams", "stream_user_visits")],
+    [
+        ("quality", "bronze_to_silver_backfill"),
+        ("quality", "rules_stay_in_force"),
+        ("landing", "uploaded_chunks_to_silver"),
+        ("gold", "gold_snapshot_history"),
+        ("streams", "stream_user_visits"),
+    ],
 )
 def test_results_survive_lost_shuffle_outputs(spark, odd_tables, lost_shuffles, area, name):
     result = all_queries()[name](spark, odd_tables)
