@@ -37,6 +37,9 @@ NOTICES = [
     ),
     ("mpl-2", None, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("mpl-2", None, "Mozilla Public License Version 2.0"),
+    ("mpl-1.1", None, "Mozilla Public License Version 1.1"),
+    ("epl", None, "under the terms of the Eclipse Public License"),
+    ("gfdl", None, "terms of the GNU Free Documentation License"),
     ("unlicense", None, "This is free and unencumbered software released into the public domain."),
     ("cc0", None, "CC0 1.0"),
     ("cc0", None, "creativecommons.org/publicdomain/zero"),
@@ -44,8 +47,10 @@ NOTICES = [
 
 # The GNU licences by label: name and version. Their notices differ in nothing else.
 GNU_LICENSES = {
+    "gpl-1": ("General Public License", "1"),
     "gpl-2": ("General Public License", "2"),
     "gpl-3": ("General Public License", "3"),
+    "lgpl-2": ("Library General Public License", "2"),
     "lgpl-2.1": ("Lesser General Public License", "2.1"),
     "lgpl-3": ("Lesser General Public License", "3"),
     "agpl-3": ("Affero General Public License", "3"),
