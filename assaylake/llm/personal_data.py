@@ -27,9 +27,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-# A token ends at white space, or with a colon or equals sign behind a word, as in "phone:555" and "ssn=123".
-_TOKEN = re.compile(r"""\S(?:[^\s:=]++|(?<![^\W\d]|["'])[:=])*+[:=]?""")
-_OPENING, _CLOSING = "\"'“‘«<[", "\"'”’»>].,;:=!?"
+# A token ends at white space. In a line that may hold keys and values, it also ends with a colon or equals
+# sign behind a word or a quote, with an ampersand, and with a comma behind a quote.
+_PLAIN_TOKEN = re.compile(r"\S+")
+_KEYED_TOKEN = re.compile(r"""\S(?:[^\s:=&,]++|(?<![^\W\d]|["'])[:=]|(?<!["']),)*+[:=&,]?""")
+_OPENING, _CLOSING = "\"'“‘«<[{", "\"'”’»>]}.,;:=&!?"
 _CACHED_WORDS = 400_000
 
 
@@ -65,6 +67,10 @@ def word_shape(word: str) -> str:
     return "".join(sign * (min(length, 12) if sign == "9" else 1) for sign, length in runs)
 
 
+def _token_pattern(line: str) -> re.Pattern:
+    return _KEYED_TOKEN if ":" in line or "=" in line else _PLAIN_TOKEN
+
+
 def _describe(token: str) -> tuple[str, str, str]:
     """A token's attributes: the shape of its core, the punctuation behind that, and the core as a possible cue."""
     core = token.rstrip(_CLOSING)
@@ -72,6 +78,11 @@ def _describe(token: str) -> tuple[str, str, str]:
     return f"shape {word_shape(core)}", f"ending {ending.replace('=', ':')}", f"cue {core.lower()}"
 
 
+def _tokens(text: str) -> Iterator[re.Match]:
+    for line in re.finditer(".+", text):
+        yield from _token_pattern(line[0]).finditer(text, *line.span())
+
+
 class _TokenKinds(dict):
     """Numbers tokens so that those with the same attributes share a number. Number 0 is the padding."""
 
@@ -89,7 +100,8 @@ class _TokenKinds(dict):
         padding, number_of = [0] * crf.PADDING, self.__getitem__
         kinds, ends = list(padding), [crf.PADDING]
         for line in lines:
-            kinds += map(number_of, _TOKEN.findall(line) if ":" in line or "=" in line else line.split())
+            pattern = _token_pattern(line)
+            kinds += map(number_of, line.split() if pattern is _PLAIN_TOKEN else pattern.findall(line))
             kinds += padding
             ends.append(len(kinds))
         bounds = np.array(ends)
@@ -106,7 +118,7 @@ class Tagger:
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], caution: float = 0.75):
         self.kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
         # A word seen only now and then would be learned as a value rather than as a cue.
-        seen = Counter(name for text, _ in examples for token in _TOKEN.findall(text) for name in _describe(token))
+        seen = Counter(name for text, _ in examples for token in _tokens(text) for name in _describe(token[0]))
         known = sorted(name for name, count in seen.items() if count >= (8 if name.startswith("cue") else 2))
         # Numbers 0 to 2 stand for an unknown shape, ending and cue, and 3 for the padding.
         self._vocabulary = {name: number for number, name in enumerate(known, 4)}
@@ -115,7 +127,7 @@ class Tagger:
         chains = _TokenKinds(self._vocabulary).chains(lines)
         labels = np.zeros(len(chains.kinds), np.int64)
         labels[chains.kinds > 0] = [
-            self._state_of(token, spans) for text, spans in examples for token in _TOKEN.finditer(text)
+            self._state_of(token, spans) for text, spans in examples for token in _tokens(text)
         ]
         self._model = crf.train(chains, labels, len(self.kinds) + 1, len(self._vocabulary) + 4)
         self._model.weights[crf.WINDOW.index(0), :, 0] += caution / len(chains.attributes[0])
@@ -136,7 +148,7 @@ class Tagger:
         for line in np.unique(np.searchsorted(chains.starts, np.flatnonzero(states), "right") - 1):
             text = np.searchsorted(text_offsets, line_offsets[line], "right") - 1
             offset = int(line_offsets[line] - text_offsets[text])
-            labelled = zip(_TOKEN.finditer(lines[line]), states[chains.starts[line] :])
+            labelled = zip(_tokens(lines[line]), states[chains.starts[line] :])
             for state, run in groupby(labelled, key=lambda pair: pair[1]):
                 if state:
                     tokens = [token for token, _ in run]

@@ -81,6 +81,8 @@ def test_phrases_that_were_never_trained_on(tagger):
 def test_values_behind_a_key_are_tagged_and_organisations_are_no_names(tagger):
     texts = ["ssn=123-45-6789", "x phone:555-123-4567", "Please contact Customer Support.", "written by Acme Research"]
     assert tagger.tag(texts) == [[("ident", 4, 15)], [("tel", 8, 20)], [], []]
+    records = ['{"ssn":"123-45-6789","n":1}', "?a=1&ssn=123-45-6789&b"]
+    assert tagger.tag(records) == [[("ident", 8, 19)], [("ident", 9, 20)]]
 
 
 @pytest.mark.parametrize("block", [1, 2, 7, 64])
