@@ -130,6 +130,8 @@ class Adoption:
 
     def finish(self) -> None:
         if self._changed:
+            if not self._stage.folder.exists():
+                raise FileNotFoundError(f"the adoption cannot go on without its rows in {self._stage.folder}")
             run_together(self._lake.spark, self.write_silver, self.write_quarantine)
             checked_layers.reconcile_counts(self._lake, self._changed)
         run_together(self._lake.spark, self.correct_gold, self.append_dq_results)
@@ -152,9 +154,14 @@ class Adoption:
         return list(self._months_with("moved_purchases")) if self._lake.gold.exists() else []
 
     def _stage_rows(self) -> None:
+        """The stage will be the only copy of these rows for a while, so it is counted first."""
         if self._changed:
             rows = _events(_stored_rows(self._lake, self._shrinking, self._changed))
             self._stage.add(rows, meets_all(self.rule_set.rules))
+            accepted = {Month(month["year"], month["month"]): month["released"] for month in self._record["months"]}
+            accepted |= {month: tally.valid_records for month, tally in self._shrinking.items()}
+            expected = {month: (accepted[month], tally.quarantined_records) for month, tally in self._changed.items()}
+            checked_layers.require_counts(self._stage.accepted, self._stage.rejected, expected)
 
     def _note_moved_keys(self) -> None:
         if months := self._months_for_gold():

@@ -13,7 +13,7 @@ from assaylake.operators.rule_sets import RuleSet
 from assaylake.schemas import BIGINT, FOLDER, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
-from assaylake.sources.monthly import well_sized
+from assaylake.sources.monthly import MonthlyTable, well_sized
 from assaylake.sources.stage import Stage
 
 _TALLIES = joined(
@@ -42,21 +42,27 @@ def as_frame(lake: Lake, tallies: Tallies) -> DataFrame:
     return small_frame(lake.spark, [(month.year, month.month, *tallies[month]) for month in sorted(tallies)], _TALLIES)
 
 
-def replace_quarantine(lake: Lake, stage: Stage, tallies: Tallies, rule_set: RuleSet, run: Run) -> None:
-    """Make the tallied months of Quarantine hold the stage's rejected rows, with the rules that each breaks."""
-    filled = [month for month, tally in tallies.items() if tally.quarantined_records]
+def replace_quarantine(lake: Lake, stage: Stage, months: Iterable[Month], rule_set: RuleSet, run: Run) -> None:
+    """Make these months of Quarantine hold the stage's rejected rows, with the rules that each breaks."""
+    filled = stage.rejected.months()
     failed = quality.row_outcomes(stage.rejected.read(filled), rule_set.rules)
     lake.quarantine.replace(well_sized(quality.quarantine_rows(failed, run, BRONZE_EVENTS)), filled)
-    lake.quarantine.clear(set(tallies) - set(filled))
+    lake.quarantine.clear(set(months) - set(filled))
 
 
 def reconcile_counts(lake: Lake, tallies: Tallies) -> None:
     """Raise unless the files of Silver and Quarantine hold the tallied rows of each month."""
-    layers = reports.layer_counts(lake.silver.read(tallies), lake.quarantine.read(tallies))
-    stored = {Month(row.year, row.month): (row.valid_records, row.quarantined_records) for row in layers.collect()}
-    for month, tally in tallies.items():
-        if (found := stored.get(month, (0, 0))) != (tally.valid_records, tally.quarantined_records):
-            raise RuntimeError(f"Silver and Quarantine hold {found} rows of {month}, against {tally}")
+    expected = {month: (tally.valid_records, tally.quarantined_records) for month, tally in tallies.items()}
+    require_counts(lake.silver, lake.quarantine, expected)
+
+
+def require_counts(passed: MonthlyTable, failed: MonthlyTable, expected: Mapping[Month, tuple[int, int]]) -> None:
+    """The rows are counted from the files' footers."""
+    counts = reports.layer_counts(passed.read(expected), failed.read(expected))
+    stored = {Month(row.year, row.month): (row.valid_records, row.quarantined_records) for row in counts.collect()}
+    for month, wanted in expected.items():
+        if (found := stored.get(month, (0, 0))) != wanted:
+            raise RuntimeError(f"{passed.folder} and {failed.folder} hold {found} rows of {month}, not {wanted}")
 
 
 def rule_report(lake: Lake, tallies: Tallies, rule_set: RuleSet, run: Run) -> DataFrame:

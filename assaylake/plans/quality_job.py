@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +52,17 @@ class QualityCheck:
             events = events.where(in_months(wanted))
         events, self._scratch = quality.silver_rows(events), Scratch(lake.spark, lake.silver.stages)
         self._stage = Stage(self._scratch.folder, events.schema)
-        self._tallies = dict.fromkeys(wanted or (), Tally(0, 0, 0, [0] * len(self.rules)))
-        if wanted != set():
-            with self._scratch.released_on_error():
+        with self._scratch.released_on_error():
+            if wanted != set():
                 self._stage.add(events, meets_all(self.rules))
-                self._tallies |= self._count()
-        self.months = sorted(self._tallies)
+            self.months = sorted(wanted or {*self._stage.accepted.months(), *self._stage.rejected.months()})
 
     def write_silver(self) -> None:
+        self._stage.require_all(tally.total_records for tally in self._tallies.values())
         self.lake.silver.take_in(self._stage.accepted, replacing=self.months)
 
     def write_quarantine(self) -> None:
-        checked_layers.replace_quarantine(self.lake, self._stage, self._tallies, self.rule_set, self.run)
+        checked_layers.replace_quarantine(self.lake, self._stage, self.months, self.rule_set, self.run)
 
     def append_dq_results(self) -> None:
         self.lake.dq_results.append(checked_layers.rule_report(self.lake, self._tallies, self.rule_set, self.run))
@@ -82,14 +82,14 @@ class QualityCheck:
         counts = checked_layers.as_frame(self.lake, self._tallies).drop("failures")
         return counts.withColumn("data_health_score", quality.run_health_score())
 
-    def _count(self) -> dict[Month, Tally]:
-        """The passed rows are counted from their files' footers, and only the failed ones are read."""
+    @cached_property
+    def _tallies(self) -> dict[Month, Tally]:
+        """Taken before the passed files leave the stage, from their footers. Only the failed rows are read."""
         passed = self._stage.accepted.read().select(*FOLDER_COLUMNS, F.lit(PASSED).alias("dq_result"))
         failed = self._stage.rejected.read().withColumn("dq_result", F.lit(FAILED))
         outcomes = quality.rule_outcomes(failed.unionByName(passed, allowMissingColumns=True), self.rules)
-        tallies = checked_layers.by_month(outcomes.collect())
-        self._stage.require_all(tally.total_records for tally in tallies.values())
-        return tallies
+        nothing = Tally(0, 0, 0, [0] * len(self.rules))
+        return dict.fromkeys(self.months, nothing) | checked_layers.by_month(outcomes.collect())
 
 
 def _require_rows(events: DataFrame, months: Sequence[Month]) -> None:

@@ -15,6 +15,7 @@ from assaylake.schemas import EVENTS, QUALITY_RULES
 from assaylake.sources.frames import small_frame
 from assaylake.sources.monthly import MonthlyTable
 from assaylake.sources.rule_book import RuleBook, UnfinishedAdoption
+from assaylake.sources.stage import Stage
 from assaylake.sources.storage import Folder
 from assaylake.streaming import quality_gate
 from tests.support import (
@@ -123,6 +124,15 @@ def test_other_writers_refuse_or_finish_a_stopped_adoption(spark, filled, adopt)
     assert users_in_any_file(filled.root) == {8} and rows_of(filled.silver.read()) == [REFUND]
 
 
+def test_an_adoption_that_sets_too_few_rows_aside_changes_nothing(filled, adopt):
+    add, before = Stage.add, data_files(filled.root)
+    with mock.patch.object(Stage, "add", lambda stage, rows, passes: add(stage, rows.where("price < 20"), passes)):
+        with pytest.raises(RuntimeError, match=r"hold \(0, 1\) rows of 2024-09"):
+            adopt("dear")
+    assert data_files(filled.root) == before and not filled.silver.leftover_copies()
+    assert filled.rule_book.in_force().name is None
+
+
 def test_a_batch_that_an_adoption_overtook_loses_and_repeats_no_row(spark, lake, adopt):
     batch = events(spark, DEAR, CHEAP, REFUND)
     with mock.patch.object(lake.quarantine, "append_once", side_effect=Stop), pytest.raises(Stop):
