@@ -69,9 +69,12 @@ class MonthlyTable:
 
     def create(self) -> None:
         """Store the empty, typed table, unless it exists."""
-        if not self._schemas.last_number():
+        if not self.was_created():
             self._schemas.append(self._declared.jsonValue())
 
+    def was_created(self) -> bool:
+        return bool(self._schemas.last_number())
+
     def comment_columns(self, comments: Mapping[str, str]) -> None:
         """Store column comments with the table. No data file is touched."""
         self._schemas.append(commented(self.schema, comments).jsonValue())

@@ -89,7 +89,8 @@ class VersionedTable:
         self.versions.create()
 
     def exists(self) -> bool:
-        return self.versions.folder.exists()
+        """Whether the table was created or loaded. Registering it is neither."""
+        return self.versions.was_created() or bool(self.latest())
 
     def register(self) -> None:
         """Make the current rows queryable under the table's name, next to its two parts."""

@@ -11,8 +11,10 @@ from assaylake.operators.quality import Run
 from assaylake.operators.rule_sets import RuleSet
 from assaylake.plans import adoption, chunk_job, end_to_end, gold_loads, maintenance, quality_job
 from assaylake.plans.adoption import Adoption
-from assaylake.schemas import EVENTS, QUALITY_RULES
+from assaylake.schemas import EVENTS, GOLD_KEY, GOLD_MEASURES, QUALITY_RULES
 from assaylake.sources.frames import small_frame
+from assaylake.sources.inputs import read_input
+from assaylake.sources.lake import Lake
 from assaylake.sources.monthly import MonthlyTable
 from assaylake.sources.rule_book import RuleBook, UnfinishedAdoption
 from assaylake.sources.stage import Stage
@@ -172,6 +174,22 @@ def test_a_second_set_under_the_same_run_id_takes_effect_and_reasons_follow(spar
         assert filled.silver.read([OCTOBER]).count() == valid
 
 
+@pytest.mark.parametrize("tables, sets", [("shop_tables", ["strict"]), ("odd_tables", ["strict", "required"])])
+def test_all_three_layers_end_as_after_a_fresh_run_under_the_last_set(spark, request, tables, sets):
+    folder = request.getfixturevalue(tables)
+    bronze, rule_table = (read_input(spark, folder, name) for name in ("bronze_events", "quality_rules"))
+    adopted, fresh = Lake.temporary(spark), Lake.temporary(spark)
+    for lake, rules in ((adopted, None), (fresh, RuleSet.read(rule_table, sets[-1], EVENTS))):
+        quality_job.bronze_to_silver(bronze, lake, Run("run"), rules=rules)
+        gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read())
+    for name in sets:
+        adoption.adopt_rule_set(adopted, rule_table, name, Run(name), must_exist=False)
+    shown = [*EVENTS.names, "layer", "dq_failed_rules"]
+    assert_rows(quality_job.stored_layers(adopted).select(*shown), rows_of(quality_job.stored_layers(fresh), *shown))
+    gold_columns = [*GOLD_KEY, *GOLD_MEASURES]
+    assert_rows(adopted.gold.read().select(*gold_columns), rows_of(fresh.gold.read(), *gold_columns))
+
+
 def test_gold_never_holds_a_price_that_is_no_number(spark, lake, adopt):
     adopt("any")
     rows = events(spark, DEAR, *(event(price=price) for price in (math.nan, math.inf, None)))
