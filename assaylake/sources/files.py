@@ -42,6 +42,11 @@ def with_a_task_per_file(spark: SparkSession) -> SparkSession:
     return sibling
 
 
+def has_a_task_per_file(spark: SparkSession) -> bool:
+    """Whether those settings took effect. A platform may fix them."""
+    return all(spark.conf.get(key, None) == value for key, value in _FILE_PER_TASK.items())
+
+
 def file_stream(
     inbox: Folder, schema: StructType, files_per_batch: int, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Uploaded gzip CSV chunks as numbered lines, and the header of each file.
 
-One task reads one file from start to end, so a line's place in its task is its number. A window
+One task reads one file from start to end, so a line's place in its task gives its number. A window
 would find the same, but only by shuffling and sorting all of Bronze. No line leaves the JVM.
 """
 
@@ -17,9 +17,9 @@ from assaylake.concurrency import for_each
 from assaylake.functions.csv_text import fields_of
 from assaylake.functions.months import Month
 from assaylake.operators.hot_keys import running_total
-from assaylake.schemas import FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
+from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
 from assaylake.sources.chunks import Delivery
-from assaylake.sources.files import file_stream, with_a_task_per_file
+from assaylake.sources.files import file_stream, has_a_task_per_file, with_a_task_per_file
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import BRONZE_EVENTS, Lake
 from assaylake.sources.scratch import Scratch, materialize
@@ -75,17 +75,10 @@ def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None)
 
 
 def with_headers(text: DataFrame) -> Lines:
-    """Number the lines of some chunks, and fetch the first line of each.
-
-    The limit makes every task stop at its first line, so only the start of each file is unzipped.
-    """
-    rows, seen = text.withColumn("line_no", F.monotonically_increasing_id() % _IDS_PER_TASK + 1), Observation()
-    first_lines = "collect_set(if(line_no = 1, struct(chunk, year || '-' || month, line_text), NULL)) AS found"
-    # A row of nulls keeps Spark from dropping the observation along with a scan that turns out empty.
-    never_empty = rows.unionByName(text.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    never_empty.observe(seen, F.expr(first_lines)).limit(1).write.format("noop").mode("append").save()
+    """Number the lines of some chunks, and fetch the first line of each."""
+    rows, first_lines = _by_peeking(text) if has_a_task_per_file(text.sparkSession) else _by_scanning(text)
     name = f"regexp_replace(url_decode(replace(substring_index(chunk, '/', -1), '+', '%2B')), '^{_ESCAPE}', '')"
-    headers = small_frame(text.sparkSession, seen.get["found"], _FIRST_LINES).selectExpr(
+    headers = small_frame(text.sparkSession, first_lines, _FIRST_LINES).selectExpr(
         "*",
         f"concat('{BRONZE_EVENTS}/year=', replace(delivered, '-', '/month='), '/', {name}) AS file_path",
         f"{fields_of('header')} AS names",
@@ -93,6 +86,26 @@ def with_headers(text: DataFrame) -> Lines:
     return Lines(rows, headers)
 
 
+def _by_peeking(text: DataFrame) -> tuple[DataFrame, list[Sequence]]:
+    """The limit makes every task stop at its first line, so only the start of each file is unzipped."""
+    rows, seen = text.withColumn("line_no", F.monotonically_increasing_id() % _IDS_PER_TASK + 1), Observation()
+    first_lines = "collect_set(if(line_no = 1, struct(chunk, year || '-' || month, line_text), NULL)) AS found"
+    # A row of nulls keeps Spark from dropping the observation along with a scan that turns out empty.
+    never_empty = rows.unionByName(text.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    never_empty.observe(seen, F.expr(first_lines)).limit(1).write.format("noop").mode("append").save()
+    return rows, seen.get["found"]
+
+
+def _by_scanning(text: DataFrame) -> tuple[DataFrame, list[Sequence]]:
+    """Where files share a task, it takes a whole pass to find the row at which each starts. The result is the same."""
+    rows = text.withColumn("row_id", F.monotonically_increasing_id())
+    delivered = F.expr("collect_set(year || '-' || month)[0]")
+    firsts = rows.groupBy("chunk").agg(delivered, F.min_by("line_text", "row_id"), F.min("row_id")).collect()
+    starts = small_frame(text.sparkSession, [(row[0], row[3]) for row in firsts], struct(chunk=TEXT, first_id=BIGINT))
+    rows = rows.join(F.broadcast(starts), "chunk").selectExpr(*text.columns, "row_id - first_id + 1 AS line_no")
+    return rows, [row[:3] for row in firsts]
+
+
 def _options(line_break: str | None) -> dict[str, str]:
     return {"pathGlobFilter": "*.csv.gz", **({"lineSep": line_break} if line_break else {})}
 

@@ -12,7 +12,8 @@ from assaylake.plans import chunk_job, crawl, ingest
 from assaylake.schemas import EVENT_COLUMNS, EVENTS, TEXT
 from assaylake.sources import chunks, lines
 from assaylake.sources.stage import Stage
-from tests.support import NOVEMBER, OCTOBER, SEPTEMBER, event, events, physical_plan, rows_of, write_chunk
+from assaylake.streaming import quality_gate
+from tests.support import NOVEMBER, OCTOBER, SEPTEMBER, event, events, physical_plan, rows_of, settings, write_chunk
 
 HEADER = ",".join(EVENT_COLUMNS)
 # Random text does not compress, so it outweighs all footers and bookkeeping.
@@ -80,6 +81,25 @@ def test_more_files_than_one_pass_takes(lake, monkeypatch):
     assert ingest.read_landed_events(lake).count() == 10
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda lake: chunk_job.check_bronze(lake, Run("run")),
+        lambda lake: quality_gate.start_file_ingest(lake).awaitTermination(),
+    ],
+    ids=["batch", "stream"],
+)
+def test_files_that_a_platform_packs_into_one_task_keep_their_headers_and_numbers(spark, lake, monkeypatch, job):
+    write_chunk(lake, OCTOBER, "a", "user_id,price", "1,2", "cut a")
+    write_chunk(lake, OCTOBER, "b", "price,user_id", "cut b", "4,3", "price,user_id")
+    monkeypatch.setattr(lines, "with_a_task_per_file", lambda session: session)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionNum": "1"}):
+        job(lake)
+    assert rows_of(lake.quarantine.read(), "user_id", "price") == [(1, 2.0), (3, 4.0)]
+    malformed = rows_of(lake.malformed_lines.read(), "line_no", "line_text")
+    assert malformed == [(2, "cut b"), (3, "cut a"), (4, "price,user_id")]
+
+
 def test_each_column_gets_the_narrowest_type_that_holds_its_values(lake):
     values = {
         "product_id": (["-9223372036854775808", "007"], "bigint"),
