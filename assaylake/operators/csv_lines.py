@@ -29,6 +29,7 @@ def _split(lines: DataFrame, headers: DataFrame, names: Iterable[str]) -> DataFr
     }
     return (
         lines.join(F.broadcast(headers.withColumns({"width": F.array_size("names"), **places})), "chunk", "left")
+        .withColumn("line_no", F.expr("if(line_no > 1, lines_before + line_no, line_no)"))
         .withColumn("fields", F.expr(fields_of("line_text")))
         .withColumn(
             "fields",

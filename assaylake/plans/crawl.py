@@ -3,8 +3,10 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from assaylake.concurrency import run_together
 from assaylake.functions.csv_text import WIDENING_TYPES
@@ -88,9 +90,9 @@ class _HeaderNames:
 
     def __init__(self, passes: Iterable[Lines]):
         self._files, self._places = Counter(), {}
-        headers = (header for lines in passes for header in lines.headers.select("delivered", "names").collect())
-        for (delivered, names), files in Counter((month, tuple(names or ())) for month, names in headers).items():
-            for name in set(names):
+        headers = reduce(DataFrame.union, (lines.headers for lines in passes)).groupBy("delivered", "names")
+        for delivered, names, files in headers.agg(F.count_distinct("file_path")).collect():
+            for name in set(names or ()):
                 key, place = (Month.parse(delivered), name), names.index(name)
                 self._files[key] += files
                 self._places[key] = min(place, self._places.get(key, place))

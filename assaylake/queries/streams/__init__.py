@@ -39,7 +39,7 @@ def stream_landed_files(spark: SparkSession, tables: str) -> DataFrame:
             lambda chunks: lines.land_chunks(chunks, lake),
             lambda files_per_batch: quality_gate.start_file_ingest(lake, files_per_batch, line_break="\n"),
         )
-    return lake.file_ledger.read().drop(*FOLDER_COLUMNS)
+    return quality_gate.ingested_files(lake)
 
 
 def stream_gold_upsert(spark: SparkSession, tables: str) -> DataFrame:

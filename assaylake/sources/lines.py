@@ -4,13 +4,14 @@ One task reads one file from start to end, so a line's place in its task gives i
 would find the same, but only by shuffling and sorting all of Bronze. No line leaves the JVM.
 """
 
+import hashlib
 import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import for_each
@@ -28,6 +29,9 @@ from assaylake.sources.storage import Folder
 # The most files whose headers are sent to every executor at once, about 20 MB. More files take more passes.
 FILES_PER_PASS = 50_000
 
+# One task writes a gzip file and one reads it, so an archived file with more lines comes back in parts.
+LINES_PER_PART = 500_000
+
 _TEXT_FILES = joined(struct(value=TEXT), FOLDER)
 _FIRST_LINES = struct(chunk=TEXT, delivered=TEXT, header=TEXT)
 _CHUNK_PATH = re.compile(rf"{BRONZE_EVENTS}/year=[0-9]{{4}}/month=[0-9]{{2}}/[^/]*\.csv\.gz")
@@ -36,6 +40,8 @@ _LINES_PER_SLOT = 100_000
 _IDS_PER_TASK = 2**33
 # Spark skips files whose names start with "_" or ".", so such a chunk is restored under this prefix.
 _ESCAPE = "escaped~"
+# A further part of ``a.csv.gz`` is ``continued~<n>~a.csv.gz``: the header, and the lines from behind the first n.
+_CONTINUED = "continued~"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -44,6 +50,7 @@ class Lines(NamedTuple):
 
     ``rows`` has each line's ``line_no``, ``line_text`` and folder. ``headers`` has each file's
     ``file_path``, the month in which it was ``delivered``, its ``header`` and the ``names`` in that.
+    The parts of a file share its ``file_path``, and each knows how many ``lines_before`` it the others hold.
     """
 
     rows: DataFrame
@@ -77,10 +84,13 @@ def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None)
 def with_headers(text: DataFrame) -> Lines:
     """Number the lines of some chunks, and fetch the first line of each."""
     rows, first_lines = _by_peeking(text) if has_a_task_per_file(text.sparkSession) else _by_scanning(text)
-    name = f"regexp_replace(url_decode(replace(substring_index(chunk, '/', -1), '+', '%2B')), '^{_ESCAPE}', '')"
+    stored = "url_decode(replace(substring_index(chunk, '/', -1), '+', '%2B'))"
+    prefixes = f"'^(?:{_CONTINUED}([0-9]{{1,18}})~)?(?:{_ESCAPE})?'"
+    name = f"regexp_replace({stored}, {prefixes}, '')"
     headers = small_frame(text.sparkSession, first_lines, _FIRST_LINES).selectExpr(
         "*",
         f"concat('{BRONZE_EVENTS}/year=', replace(delivered, '-', '/month='), '/', {name}) AS file_path",
+        f"bigint('0' || regexp_extract({stored}, {prefixes}, 1)) AS lines_before",
         f"{fields_of('header')} AS names",
     )
     return Lines(rows, headers)
@@ -116,9 +126,10 @@ def _with_chunk(text: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class UnpackedChunk:
-    """A chunk that was written from an archive and waits to be moved to its place."""
+    """A file, or a part of one, that was written from an archive and waits to be moved to its place."""
 
     file_path: str
+    lines_before: int
     holder: Folder
     numbered_from_one: bool
 
@@ -126,30 +137,64 @@ class UnpackedChunk:
     def month(self) -> Month:
         return Month(*re.search(r"/year=([0-9]+)/month=([0-9]+)/", self.file_path).groups())
 
+    @property
+    def stored_name(self) -> str:
+        name = self.file_path.rpartition("/")[2]
+        visible = _ESCAPE + name if name.startswith(("_", ".", _ESCAPE, _CONTINUED)) else name
+        return f"{_CONTINUED}{self.lines_before}~{visible}" if self.lines_before else visible
+
+
+def unpack_archive(archive: DataFrame, scratch: Scratch, lines_per_part: int | None = None) -> list[UnpackedChunk]:
+    """Write an archive of ``file_path``, ``line_no`` and ``line_text`` back into gzip files.
 
-def unpack_archive(archive: DataFrame, scratch: Scratch) -> list[UnpackedChunk]:
-    """Write an archive of ``file_path``, ``line_no`` and ``line_text`` back into gzip files."""
-    keyed = archive.withColumn("chunk", F.sha2("file_path", 256))
-    chunks = keyed.groupBy("file_path", "chunk").agg(F.expr("min(line_no) = 1 AND max(line_no) = count(*)")).collect()
-    if strangers := [path for path, _, _ in chunks if not _CHUNK_PATH.fullmatch(path)]:
+    A file with over ``lines_per_part`` lines below its header, by default ``LINES_PER_PART``, becomes
+    several that each start with the header. So no task sorts, zips or later unzips more than that,
+    even if one file holds most of the archive. The readers report the file's own path and line numbers.
+    """
+    size = LINES_PER_PART if lines_per_part is None else lines_per_part
+    if size < 1:
+        raise ValueError("a part must hold at least one line")
+    from_one = F.expr("min(line_no) = 1 AND max(line_no) = count(*) AS from_one")
+    files = sorted(archive.groupBy("file_path").agg(F.count("*").alias("lines"), from_one).collect())
+    if strangers := [file.file_path for file in files if not _CHUNK_PATH.fullmatch(file.file_path)]:
         raise ValueError(f"not the path of a Bronze chunk: {strangers[0]!r}")
-    folder = scratch.folder / "chunks"
+    parts, folder = _in_parts(archive, files, size), scratch.folder / "chunks"
+    _write_chunks(parts.withColumn("chunk", F.expr("sha2(file_path, 256) || '-' || lines_before")), folder)
+    return [
+        UnpackedChunk(path, before, folder / f"chunk={hashlib.sha256(path.encode()).hexdigest()}-{before}", from_one)
+        for path, lines, from_one in files
+        for before in range(0, max(lines - 1, 1), size)
+    ]
+
+
+def _in_parts(archive: DataFrame, files: Sequence[Row], size: int) -> DataFrame:
+    """Each line with the ``lines_before`` its part, and each header once for every part of its file."""
+    long = [file for file in files if file.lines - 1 > size]
+    if not long:
+        return archive.withColumn("lines_before", F.lit(0))
+    lengths = small_frame(archive.sparkSession, [file[:2] for file in long], struct(file_path=TEXT, lines=BIGINT))
+    has_gaps = not all(file.from_one for file in long)
+    placed = _with_places(archive) if has_gaps else archive.withColumn("place", F.col("line_no"))
+    parts = f"""CASE WHEN lines IS NULL THEN array(0L)
+                     WHEN place = 1 THEN sequence(0L, lines - 2, {size}L)
+                     ELSE array((place - 2) DIV {size} * {size}) END"""
+    return placed.join(lengths, "file_path", "left").withColumn("lines_before", F.explode(F.expr(parts)))
+
+
+def _write_chunks(lines: DataFrame, folder: Folder) -> None:
     # The reader takes one byte-order mark off the start of a file, so one that belongs to the text is doubled.
     opens_file = F.row_number().over(Window.partitionBy("chunk").orderBy("line_no")) == 1
     mark = F.when(opens_file & F.col("line_text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    marked = keyed.repartition("chunk").withColumn("line_text", F.concat(mark, "line_text"))
+    marked = lines.repartition("chunk").withColumn("line_text", F.concat(mark, "line_text"))
     in_order = marked.sortWithinPartitions("chunk", "line_no").select("chunk", "line_text")
     in_order.write.partitionBy("chunk").options(compression="gzip", maxRecordsPerFile=0).text(folder.path, lineSep="\n")
-    return [UnpackedChunk(path, folder / f"chunk={key}", from_one) for path, key, from_one in sorted(chunks)]
 
 
 def land_chunks(chunks: Sequence[UnpackedChunk], lake: Lake) -> None:
     """Move unpacked chunks into Bronze. Each one appears whole."""
 
     def land(chunk: UnpackedChunk) -> None:
-        folder, _, name = chunk.file_path.rpartition("/")
-        visible_name = _ESCAPE + name if name.startswith(("_", ".", _ESCAPE)) else name
-        chunk.holder.move(next(chunk.holder.names()), lake.root / folder, visible_name)
+        chunk.holder.move(next(chunk.holder.names()), lake.bronze.folder / chunk.month.folder, chunk.stored_name)
 
     lake.bronze.folder.create()
     for_each(land, chunks)
@@ -157,11 +202,12 @@ def land_chunks(chunks: Sequence[UnpackedChunk], lake: Lake) -> None:
 
 def with_archived_numbers(lines: DataFrame, archive: DataFrame) -> DataFrame:
     """Replace each line's position in its file by its number in an archive whose numbering has gaps."""
-    numbers = archive.selectExpr("file_path", "line_no AS archived_no", "1 AS one")
-    slot = F.expr(f"archived_no DIV {_LINES_PER_SLOT}")
-    positions = running_total(numbers, ["file_path"], ["archived_no"], slot, "one")
-    return (
-        lines.join(positions.withColumn("line_no", F.expr("total_before + 1")), ["file_path", "line_no"])
-        .withColumn("line_no", F.col("archived_no"))
-        .select(*lines.columns)
-    )
+    places = _with_places(archive.select("file_path", "line_no"))
+    return lines.withColumnRenamed("line_no", "place").join(places, ["file_path", "place"]).select(*lines.columns)
+
+
+def _with_places(archive: DataFrame) -> DataFrame:
+    """Add each line's ``place`` in its file, from 1."""
+    slot = F.expr(f"line_no DIV {_LINES_PER_SLOT}")
+    counted = running_total(archive.withColumn("one", F.lit(1)), ["file_path"], ["line_no"], slot, "one")
+    return counted.select(*archive.columns, F.expr("total_before + 1 AS place"))

@@ -63,7 +63,7 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Watch Bronze for new chunks, and take each one through the quality split exactly once.
 
-    A file's row in the ledger is written last, so it means that all of its lines are stored.
+    A chunk's row in the ledger is written last, so it means that all of its lines are stored.
     """
 
     def write(batch: Batch) -> None:
@@ -83,3 +83,9 @@ def start_file_ingest(
         lake.file_ledger.append_once(well_sized(entries), batch.token)
 
     return start_stream(stream_text(lake, files_per_batch, line_break), lake, "file_ingest", write, every)
+
+
+def ingested_files(lake: Lake) -> DataFrame:
+    """The ledger with one row per file, also for a file whose parts came in several batches."""
+    counts = (F.sum(name).alias(name) for name in ("malformed_lines", "valid_rows", "quarantined_rows"))
+    return lake.file_ledger.read().groupBy("file_path").agg(*counts)
