@@ -1,7 +1,7 @@
 """The (year, month) folder, which is the lake's unit of partitioning and of work."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
@@ -49,6 +49,12 @@ def months_condition(months: Iterable[Month]) -> str:
     return " OR ".join(years) or "false"
 
 
+def value_of_month(values: Mapping[Month, int], folder: Column) -> Column:
+    """The value that is given for a ``year=…/month=…`` folder; null for any other."""
+    entries = (F.lit(part) for month, value in values.items() for part in (month.folder, value))
+    return F.create_map(*entries).cast("map<string, bigint>")[folder]
+
+
 def on_days(days: Iterable[str]) -> Column:
     """A filter on ``event_date`` for days given as ``yyyy-MM-dd``, in a form that prunes Parquet row groups."""
     dates = ", ".join(f"DATE'{date.fromisoformat(day)}'" for day in sorted(days))

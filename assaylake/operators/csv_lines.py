@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from assaylake.functions.columns import quoted, text_literal
-from assaylake.functions.csv_text import fields_of, narrowest_type, parsed
-from assaylake.schemas import EVENT_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS
+from assaylake.functions.csv_text import WIDENING_TYPES, fields_of, narrowest_type, parsed
+from assaylake.schemas import CRAWLED_COLUMNS, EVENT_COLUMNS, EVENT_FIELDS, FOLDER_COLUMNS
 
 # What ``conform_lines`` adds: a malformed line with its origin, and the narrowest type of each field of the others.
 MALFORMED, FIELD_TYPES = "_malformed", "_field_types"
@@ -82,3 +82,16 @@ def profile_columns(conformed: DataFrame) -> DataFrame:
         F.struct(*(F.count(found).alias(column) for column, found in types.items())).alias("filled"),
         F.struct(*(F.max(found).alias(column) for column, found in types.items())).alias("fits"),
     )
+
+
+def merge_columns(described: DataFrame) -> DataFrame:
+    """One row of ``CRAWLED_COLUMNS`` per month and name, from rows that each describe some of the month's files."""
+    types = F.lit(list(WIDENING_TYPES))
+    widest = F.max(F.when(F.col("filled") > 0, F.array_position(types, F.col("data_type")))).cast("int")
+    merged = described.groupBy("column_name", *FOLDER_COLUMNS).agg(
+        F.element_at(types, F.coalesce(widest, F.lit(-1))).alias("data_type"),
+        F.sum("files").alias("files"),
+        F.sum("filled").alias("filled"),
+        F.min("position").alias("position"),
+    )
+    return merged.select(*CRAWLED_COLUMNS.names)

@@ -40,7 +40,8 @@ def crawl_bronze(
     is therefore made of the well-formed lines as Parquet, bound by name; the other lines are stored
     in Quarantine. The event columns keep their types whatever the values, and further ones are
     text. One listing finds the new and changed months, and their lines are unzipped and written
-    once. New names beyond ``max_columns`` raise. Returns each month's columns with the types found.
+    once. Of a month that has only gained chunks, only those are read. New names beyond ``max_columns``
+    raise. Returns each month's columns with the types found.
     """
     deliveries = lake.bronze.deliveries(months)
     crawl_deliveries(lake, deliveries, line_break, max_columns)
@@ -53,18 +54,32 @@ def crawl_deliveries(
     """``crawl_bronze`` for months that are already listed."""
     chunks.refuse_strays(deliveries)
     journal = _journal(lake)
-    state = journal.last() or {"columns": {}, "listings": {}, "lines": {}}
-    listings = {month: f"{line_break!r} {delivery.checksum}" for month, delivery in deliveries.items()}
-    changed = [month for month in deliveries if listings[month] != state["listings"].get(str(month))]
+    state = {"columns": {}, "listings": {}, "lines": {}, "newest": {}} | (journal.last() or {})
+
+    def listing(delivery: Delivery) -> str:
+        return f"{line_break!r} {delivery.checksum}"
+
+    def crawled(listed: Mapping[Month, Delivery]) -> dict[Month, Delivery]:
+        return {month: found for month, found in listed.items() if listing(found) == state["listings"].get(str(month))}
+
+    changed = sorted(deliveries.keys() - crawled(deliveries))
+    last_seen = {month: state["newest"][str(month)] for month in changed if state["newest"].get(str(month)) is not None}
+    intact = crawled(lake.bronze.deliveries_until(last_seen))
     for group in chunks.in_groups({month: deliveries[month] for month in changed}):
-        passes = read_lines(lake, group, line_break)
+        grown = {month: intact[month] for month in group if month in intact}
+        passes = read_lines(lake, group, line_break, without=grown)
         names = _HeaderNames(passes)
         state["columns"] = _with_new_columns(state["columns"], names.in_order(), max_columns)
-        # Recorded first, so that a header name keeps its column even if the crawl stops below.
+        # If the crawl stops below, a header name keeps its column, and these months are read whole next time.
+        state["listings"] |= dict.fromkeys(map(str, group))
         journal.append(state)
-        lines = _store(lake, passes, names, state["columns"], list(group))
-        state["listings"] |= {str(month): listings[month] for month in group}
-        state["lines"] |= {str(month): lines.get(month, 0) for month in group}
+        lines = _store(lake, passes, names, state["columns"], list(group), list(grown))
+        for month, delivery in group.items():
+            key = str(month)
+            state["listings"][key] = listing(delivery)
+            state["lines"][key] = lines.get(month, 0) + (state["lines"][key] if month in grown else 0)
+            # The quality job clears the malformed lines of a landed month, so nothing can be added to its crawl.
+            state["newest"][key] = delivery.newest if delivery.is_uploaded else None
         journal.append(state)
     if not catalog.is_registered(lake.crawled_events.name, lake.crawled_events.folder):
         lake.create_databases("bronze")
@@ -91,7 +106,7 @@ class _HeaderNames:
     def __init__(self, passes: Iterable[Lines]):
         self._files, self._places = Counter(), {}
         headers = reduce(DataFrame.union, (lines.headers for lines in passes)).groupBy("delivered", "names")
-        for delivered, names, files in headers.agg(F.count_distinct("file_path")).collect():
+        for delivered, names, files in headers.agg(F.expr("count_if(lines_before = 0)")).collect():
             for name in set(names or ()):
                 key, place = (Month.parse(delivered), name), names.index(name)
                 self._files[key] += files
@@ -118,9 +133,17 @@ def _with_new_columns(columns: Mapping[str, str], names: Iterable[str], max_colu
 
 
 def _store(
-    lake: Lake, passes: list[Lines], names: _HeaderNames, columns: Mapping[str, str], months: list[Month]
+    lake: Lake,
+    passes: list[Lines],
+    names: _HeaderNames,
+    columns: Mapping[str, str],
+    months: list[Month],
+    grown: list[Month],
 ) -> dict[Month, int]:
-    """Write the rows, the malformed lines and the columns of some months, and count their lines."""
+    """Write the rows, the malformed lines and the columns of some months, and count the lines that were read.
+
+    They are added to what the ``grown`` months hold, and replace what the others do.
+    """
     typed = {field.name: (field.name, field.dataType) for field in EVENT_FIELDS}
     further = {column: (name, TEXT) for name, column in columns.items() if column not in typed}
     conformed = [csv_lines.conform_lines(*lines, typed | further) for lines in passes]
@@ -129,19 +152,24 @@ def _store(
         for rows in conformed:
             stage.add(rows, rows[MALFORMED].isNull())
         rejected = stage.rejected.read()
-        malformed = well_sized(rejected.select(f"{MALFORMED}.*", *FOLDER_COLUMNS))
+        malformed = rejected.select(f"{MALFORMED}.*", *FOLDER_COLUMNS)
+        if grown:
+            # Another reader of the new chunks may have stored their malformed lines already.
+            malformed = malformed.unionByName(lake.malformed_lines.read(grown)).distinct()
         profiles, _ = run_together(
             lake.spark,
             csv_lines.profile_columns(stage.accepted.read().union(rejected)).collect,
-            lambda: lake.malformed_lines.replace(malformed, months),
+            lambda: lake.malformed_lines.replace(well_sized(malformed), months),
         )
         profiles = {Month(row.year, row.month): row for row in profiles}
         stage.require_all(row.lines for row in profiles.values())
         events = MonthlyTable(stage.accepted.folder, rejected.drop(MALFORMED, FIELD_TYPES).schema)
         described = small_frame(lake.spark, names.described(columns, profiles), CRAWLED_COLUMNS)
+        if grown:
+            described = csv_lines.merge_columns(described.unionByName(lake.crawled_columns.read(grown)))
         run_together(
             lake.spark,
-            lambda: lake.crawled_events.take_in(events, replacing=months),
+            lambda: lake.crawled_events.take_in(events, replacing=set(months).difference(grown)),
             lambda: lake.crawled_columns.replace(described.coalesce(1), months),
         )
     return {month: row.lines for month, row in profiles.items()}

@@ -12,12 +12,12 @@ from pyspark.sql.types import StructField, StructType
 
 from assaylake.concurrency import run_together
 from assaylake.functions.columns import quoted
-from assaylake.functions.months import Month, in_months, months_condition, months_in
+from assaylake.functions.months import Month, in_months, months_condition, months_in, value_of_month
 from assaylake.schemas import FOLDER, FOLDER_COLUMNS, TEXT, joined
 from assaylake.sources import catalog
 from assaylake.sources.files import list_files
 from assaylake.sources.frames import empty_frame
-from assaylake.sources.monthly import MonthlyTable
+from assaylake.sources.monthly import Layout, MonthlyTable, well_sized
 from assaylake.sources.storage import Folder, Journal
 
 # A gzip file is read by one task, so the chunk size is the unit of parallelism for every reader.
@@ -34,13 +34,15 @@ _WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 class Delivery:
     """The files of one month of Bronze, as a listing found them.
 
-    The ``checksum`` covers their names, sizes and times. The month ``is_uploaded`` if ``land`` did not
-    write all of them, and a ``stray`` is one that would not be read as a chunk.
+    The ``checksum`` covers their names, sizes and times, and ``newest`` is the latest of those in epoch
+    milliseconds. The month ``is_uploaded`` if ``land`` did not write all of them, and a ``stray`` is one
+    that would not be read as a chunk.
     """
 
     checksum: str
     files: int
     size_bytes: int
+    newest: int
     is_uploaded: bool
     stray: str | None
 
@@ -120,9 +122,31 @@ class ChunkTable(MonthlyTable):
         self._landings.append(landings)
         self._refresh()
 
+    def rewrite(self, rows: DataFrame, expected: Mapping[Month, int], layout: Layout = well_sized) -> None:
+        raise TypeError("Bronze stays as it was delivered; land a month again to replace it")
+
     def deliveries(self, months: Iterable[Month] | None = None) -> dict[Month, Delivery]:
         """What the given months hold, or all, ascending. One job sums up the listing, and no file is opened."""
-        files = list_files(self.folder, None if months is None else {month.folder for month in months})
+        return self._sum_up(list_files(self.folder, None if months is None else {month.folder for month in months}))
+
+    def deliveries_until(self, newest: Mapping[Month, int]) -> dict[Month, Delivery]:
+        """``deliveries`` without the files that were written after each month's time.
+
+        If that equals an earlier listing, files were only added since. No list of files has to be kept for this.
+        """
+        if not newest:
+            return {}
+        files = list_files(self.folder, [month.folder for month in newest])
+        bound = value_of_month(newest, F.substring_index("object_key", "/", 2))
+        return self._sum_up(files.where(F.unix_millis("modified_at") <= bound))
+
+    def require_unchanged(self, deliveries: Mapping[Month, Delivery]) -> None:
+        """Raise unless the listed files are still there as they were. Newer ones may have come."""
+        now = self.deliveries_until({month: listed.newest for month, listed in deliveries.items()})
+        if changed := [str(month) for month, listed in deliveries.items() if now.get(month) != listed]:
+            raise RuntimeError(f"the chunks of {', '.join(changed)} changed after they were listed; run the job again")
+
+    def _sum_up(self, files: DataFrame) -> dict[Month, Delivery]:
         key = r"^year=([0-9]{4})/month=([0-9]{2})/(?s)(.*)"
         files = files.withColumns(
             {name: F.regexp_extract("object_key", key, part) for part, name in enumerate([*FOLDER_COLUMNS, "name"], 1)}
@@ -131,6 +155,7 @@ class ChunkTable(MonthlyTable):
             F.expr("hex(bit_xor(xxhash64(name, size_bytes, modified_at))) AS checksum"),
             F.expr("count(*) AS files"),
             F.expr("sum(size_bytes) AS size_bytes"),
+            F.expr("unix_millis(max(modified_at)) AS newest"),
             F.expr("if(min(write_id) = max(write_id), min(write_id), '') AS write_id"),
             F.expr(r"min(if(name RLIKE r'^[^/]*\.csv\.gz\z', NULL, name)) AS stray"),
         )
@@ -138,7 +163,7 @@ class ChunkTable(MonthlyTable):
         for row in sorted(summaries.collect()):
             month = Month(row.year, row.month)
             is_uploaded = row.write_id != landings.get(str(month), {}).get("write_id")
-            found[month] = Delivery(row.checksum, row.files, row.size_bytes, is_uploaded, row.stray)
+            found[month] = Delivery(row.checksum, row.files, row.size_bytes, row.newest, is_uploaded, row.stray)
         return found
 
     def read_deliveries(self, deliveries: Mapping[Month, Delivery]) -> DataFrame:

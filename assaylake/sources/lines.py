@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.concurrency import for_each
 from assaylake.functions.csv_text import fields_of
-from assaylake.functions.months import Month
+from assaylake.functions.months import Month, value_of_month
 from assaylake.operators.hot_keys import running_total
 from assaylake.schemas import BIGINT, FOLDER, FOLDER_COLUMNS, TEXT, joined, struct
 from assaylake.sources.chunks import Delivery
@@ -57,21 +57,44 @@ class Lines(NamedTuple):
     headers: DataFrame
 
 
-def read_lines(lake: Lake, deliveries: Mapping[Month, Delivery], line_break: str | None = None) -> list[Lines]:
-    """The lines of these months, in passes over a bounded number of files, whose headers alone are in memory.
+def read_lines(
+    lake: Lake,
+    deliveries: Mapping[Month, Delivery],
+    line_break: str | None = None,
+    without: Mapping[Month, Delivery] | None = None,
+) -> list[Lines]:
+    """The lines of the listed files, in passes over a bounded number of them, whose headers alone are in memory.
 
-    Without ``line_break``, LF, CR and CRLF all end a line.
+    ``without`` has the older files of some of the months, which are not opened. Nor are files that came
+    after the listing, while one that was replaced or removed since raises. Unless ``line_break`` is
+    given, LF, CR and CRLF all end a line.
     """
     if not deliveries:
         return []
-    folder, reader = lake.bronze.folder, with_a_task_per_file(lake.spark).read.schema(_TEXT_FILES)
-    reader = reader.options(basePath=folder.path, **_options(line_break))
-    text = _with_chunk(reader.text([(folder / month.folder).path for month in deliveries]))
-    passes = math.ceil(sum(delivery.files for delivery in deliveries.values()) / FILES_PER_PASS)
-    if passes == 1:
-        return [with_headers(text)]
-    parts = (with_headers(text.where(f"pmod(xxhash64(chunk), {passes}) = {number}")) for number in range(passes))
-    return [Lines(rows, materialize(headers)) for rows, headers in parts]
+    without, spark, folder = without or {}, with_a_task_per_file(lake.spark), lake.bronze.folder
+    reader = spark.read.schema(_TEXT_FILES).options(basePath=folder.path, **_options(line_break))
+    scan = reader.text([(folder / month.folder).path for month in deliveries])
+    text = _with_chunk(scan.where(_was_listed(deliveries) & ~_was_listed(without)))
+    unread = sum(listed.files for listed in deliveries.values()) - sum(older.files for older in without.values())
+    count, passes = math.ceil(unread / FILES_PER_PASS), []
+    for number in range(count):
+        rows, first_lines = _numbered(text.where(f"pmod(xxhash64(chunk), {count}) = {number}") if count > 1 else text)
+        headers = _headers(spark, first_lines)
+        passes.append(Lines(rows, materialize(headers) if count > 1 else headers))
+        unread -= len(first_lines)
+    # Files without a line explain a difference, and so does a change under way. Only a listing tells which it is.
+    if unread:
+        lake.bronze.require_unchanged(deliveries)
+    return passes
+
+
+def _was_listed(deliveries: Mapping[Month, Delivery]) -> Column:
+    """A filter that names nothing but a file's path and time, so that Spark applies it before opening the file."""
+    if not deliveries:
+        return F.lit(False)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    newest = value_of_month({month: listed.newest for month, listed in deliveries.items()}, folder)
+    return (F.unix_millis("_metadata.file_modification_time") <= newest).eqNullSafe(True)
 
 
 def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None) -> DataFrame:
@@ -83,17 +106,24 @@ def stream_text(lake: Lake, files_per_batch: int, line_break: str | None = None)
 
 def with_headers(text: DataFrame) -> Lines:
     """Number the lines of some chunks, and fetch the first line of each."""
-    rows, first_lines = _by_peeking(text) if has_a_task_per_file(text.sparkSession) else _by_scanning(text)
+    rows, first_lines = _numbered(text)
+    return Lines(rows, _headers(text.sparkSession, first_lines))
+
+
+def _headers(spark: SparkSession, first_lines: list[Sequence]) -> DataFrame:
     stored = "url_decode(replace(substring_index(chunk, '/', -1), '+', '%2B'))"
     prefixes = f"'^(?:{_CONTINUED}([0-9]{{1,18}})~)?(?:{_ESCAPE})?'"
     name = f"regexp_replace({stored}, {prefixes}, '')"
-    headers = small_frame(text.sparkSession, first_lines, _FIRST_LINES).selectExpr(
+    return small_frame(spark, first_lines, _FIRST_LINES).selectExpr(
         "*",
         f"concat('{BRONZE_EVENTS}/year=', replace(delivered, '-', '/month='), '/', {name}) AS file_path",
         f"bigint('0' || regexp_extract({stored}, {prefixes}, 1)) AS lines_before",
         f"{fields_of('header')} AS names",
     )
-    return Lines(rows, headers)
+
+
+def _numbered(text: DataFrame) -> tuple[DataFrame, list[Sequence]]:
+    return _by_peeking(text) if has_a_task_per_file(text.sparkSession) else _by_scanning(text)
 
 
 def _by_peeking(text: DataFrame) -> tuple[DataFrame, list[Sequence]]:
