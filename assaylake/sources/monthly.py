@@ -7,6 +7,7 @@ the table, except the working copy that a rewrite has just made.
 import hashlib
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ def well_sized(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *FOLDER_COLUMNS)
 
 
+class _Rewrite(NamedTuple):
+    """A rewrite under way. A ``cleared`` month has lost its old files, and some new ones may have left the copy."""
+
+    copy: "MonthlyTable"
+    expected: Mapping[Month, int]
+    cleared: list[Month]
+
+    def to_json(self) -> dict[str, Any]:
+        counts = {str(month): count for month, count in self.expected.items()}
+        return {"copy": self.copy.folder.name, "rows": counts, "cleared": list(map(str, self.cleared))}
+
+
 class MonthlyTable:
     """One table of the lake.
 
@@ -105,12 +118,12 @@ class MonthlyTable:
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """All rows, or those of some months, in which case no other folder is even listed.
 
-        The months of an unfinished rewrite are read from its complete copy.
+        The months of an unfinished rewrite are read from their new files, wherever each of those is.
         """
         months = None if months is None else sorted(set(months))
         if unfinished := self._unfinished_rewrite():
-            copy, rewritten = unfinished
-            return self._scan(months).where(~in_months(rewritten)).union(copy.read(months))
+            outdated = set(unfinished.expected).difference(unfinished.cleared)
+            return self._scan(months).where(~in_months(outdated)).union(unfinished.copy.read(months))
         return self._scan(months)
 
     def files(self) -> DataFrame:
@@ -187,20 +200,22 @@ class MonthlyTable:
     def rewrite(self, rows: DataFrame, expected: Mapping[Month, int], layout: Layout = well_sized) -> None:
         """Replace months in a way that cannot lose a row, wherever the job stops.
 
-        The new rows are first stored as a copy and counted against ``expected``. From then on the
-        journal names that copy, so readers can use it and the next writer can complete the swap.
+        The new rows are written once, as a copy that is counted against ``expected``, and its files are
+        then moved in. The journal names that copy, so readers can use it and the next writer can
+        complete the swap.
         """
         if not expected:
             return
         self._prepare_for(rows)
         scratch = Scratch(self.spark, self._copies)
         copy = MonthlyTable(scratch.folder, self.schema)
-        copy.append(rows.where(in_months(expected)))
-        copy._require_counts(expected)
+        with scratch.released_on_error():
+            copy.append(layout(rows.where(in_months(expected))))
+            copy._require_counts(expected)
         scratch.retain()
-        counts = {str(month): count for month, count in expected.items()}
-        self._rewrites.append({"copy": scratch.folder.name, "rows": counts})
-        self._swap_in(copy, expected, layout)
+        rewrite = _Rewrite(copy, expected, cleared=[])
+        self._rewrites.append(rewrite.to_json())
+        self._swap_in(rewrite)
         scratch.release()
 
     def finish_rewrite(self) -> None:
@@ -208,10 +223,9 @@ class MonthlyTable:
         if self._guard:
             self._guard()
         if unfinished := self._unfinished_rewrite():
-            copy, expected = unfinished
-            copy._require_counts(expected)
-            self._swap_in(copy, expected, well_sized)
-            log.warning("finished a stopped rewrite of %s; %s is no longer needed", self.folder, copy.folder)
+            self._require_counts(unfinished.expected)
+            self._swap_in(unfinished)
+            log.warning("finished a stopped rewrite of %s; %s is no longer needed", self.folder, unfinished.copy.folder)
 
     def leftover_copies(self) -> list["MonthlyTable"]:
         """The copies that stopped rewrites left behind, and the sides of the stages that other stopped jobs did."""
@@ -219,20 +233,27 @@ class MonthlyTable:
         folders = [self._copies / name for name in self._copies.names()] + [Folder(self.spark, side) for side in sides]
         return [MonthlyTable(folder, self.schema) for folder in folders]
 
-    def _unfinished_rewrite(self) -> tuple["MonthlyTable", dict[Month, int]] | None:
+    def _unfinished_rewrite(self) -> _Rewrite | None:
         if entry := self._rewrites.last():
             expected = {Month.parse(month): count for month, count in entry["rows"].items()}
-            return MonthlyTable(self._copies / entry["copy"], self.schema), expected
+            cleared = list(map(Month.parse, entry.get("cleared", ())))
+            return _Rewrite(MonthlyTable(self._copies / entry["copy"], self.schema), expected, cleared)
         return None
 
-    def _swap_in(self, copy: "MonthlyTable", expected: Mapping[Month, int], layout: Layout) -> None:
-        self._overwrite(layout(copy.read()), expected)
-        self._require_counts(expected)
+    def _swap_in(self, rewrite: _Rewrite) -> None:
+        """A month is on record as cleared before its first new file arrives, so none of those is ever dropped."""
+        for month in sorted(rewrite.expected):
+            if month not in rewrite.cleared:
+                self._overwrite_with_nothing([month])
+                rewrite.cleared.append(month)
+                self._rewrites.append(rewrite.to_json())
+            self._move_month(rewrite.copy, month)
+        self._require_counts(rewrite.expected)
         self._rewrites.append({})
         self._refresh()
 
     def _require_counts(self, expected: Mapping[Month, int]) -> None:
-        found = rows_per_month(self._scan(sorted(expected)))
+        found = rows_per_month(self.read(expected))
         for month, count in expected.items():
             if found.get(month, 0) != count:
                 raise RuntimeError(f"{self.folder} holds {found.get(month, 0)} rows for {month} instead of {count}")
@@ -264,19 +285,21 @@ class MonthlyTable:
         writer.option("partitionOverwriteMode", "static").save(folder.path)
 
     def _move_in(self, pending: "MonthlyTable", replacing: Collection[Month] = ()) -> None:
-        """A month that is new to the table moves as one folder, however many files it has."""
-        arriving = pending.months()
-        for month in sorted({*arriving, *replacing}):
-            source, target = pending.folder / month.folder, self.folder / month.folder
+        for month in sorted({*pending.months(), *replacing}):
             if month in replacing and self.any_file(month):
-                self._empty(target)
-            if target.exists():
-                source.move_files(source.names(), target)
-            elif month in arriving:
-                year, name = month.folder.split("/")
-                (pending.folder / year).move(name, self.folder / year)
+                self._overwrite_with_nothing([month])
+            self._move_month(pending, month)
         self._refresh()
 
+    def _move_month(self, pending: "MonthlyTable", month: Month) -> None:
+        """A month that is new to the table moves as one folder, however many files it has."""
+        source, target = pending.folder / month.folder, self.folder / month.folder
+        if target.exists():
+            source.move_files(source.names(), target)
+        elif pending.any_file(month):
+            year, name = month.folder.split("/")
+            (pending.folder / year).move(name, self.folder / year)
+
     def _prepare_for(self, rows: DataFrame) -> None:
         """Finish a stopped rewrite, which would undo this write later, and record the columns that are new."""
         self.finish_rewrite()

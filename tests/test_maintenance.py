@@ -10,7 +10,7 @@ from assaylake.operators import repair, reports
 from assaylake.operators.quality import Run
 from assaylake.plans import gold_loads, maintenance, publishing, quality_job
 from assaylake.sources.monthly import MonthlyTable
-from assaylake.sources.storage import Folder
+from assaylake.sources.storage import Folder, Journal
 from tests.support import (
     NOVEMBER,
     OCTOBER,
@@ -108,6 +108,40 @@ def test_a_stop_during_compaction_loses_no_row(lake, fragmented, stopped_compact
     assert len(data_files(lake.silver.folder)) == 3
 
 
+@pytest.mark.parametrize(
+    "owner, step, on_call",
+    [(MonthlyTable, "_empty", 1), (MonthlyTable, "_empty", 2), (Journal, "append", 2), (Folder, "move_files", 2)],
+)
+def test_every_row_is_read_once_wherever_a_swap_stops(lake, fragmented, owner, step, on_call):
+    with stopping(owner, step, on_call, after=True), pytest.raises(Stop):
+        maintenance.compact(lake.silver)
+    assert_rows(lake.reopened().silver.read(), fragmented)
+    lake.reopened().silver.finish_rewrite()
+    assert_rows(lake.silver.read(), fragmented)
+    assert len(list(Path(str(lake.silver.folder)).rglob("*.parquet"))) == 3
+
+
+def test_a_month_whose_new_files_are_half_moved_is_whole(lake, fragmented, monkeypatch):
+    def move_one(source, names, destination):
+        source.move(next(names), destination)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "move_files", move_one)
+        lake.silver.rewrite(lake.silver.read(), {SEPTEMBER: 6, OCTOBER: 6}, lambda rows: rows.repartition(8, "user_id"))
+    assert len(data_files(lake.silver.folder / SEPTEMBER.folder)) == 1
+    assert_rows(lake.reopened().silver.read(), fragmented)
+    lake.reopened().silver.finish_rewrite()
+    assert_rows(lake.silver.read(), fragmented)
+    assert len(data_files(lake.silver.folder / SEPTEMBER.folder)) > 1
+
+
+def test_bronze_is_not_rewritten(spark, lake):
+    lake.bronze.land(events(spark, event(), event()), chunk_rows=1)
+    with pytest.raises(TypeError, match="as it was delivered"):
+        maintenance.compact(lake.bronze)
+
+
 def test_a_stopped_compaction_cannot_undo_a_later_write(spark, lake, fragmented, stopped_compaction):
     lake.reopened().silver.append(events(spark, event(user_id=99)))
     maintenance.compact(lake.reopened().silver)

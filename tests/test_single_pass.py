@@ -8,7 +8,7 @@ import pytest
 
 from assaylake.operators import csv_lines
 from assaylake.operators.quality import Run
-from assaylake.plans import chunk_job, crawl, ingest
+from assaylake.plans import chunk_job, crawl, ingest, maintenance
 from assaylake.schemas import EVENT_COLUMNS, EVENTS, TEXT
 from assaylake.sources import chunks, lines
 from assaylake.sources.stage import Stage
@@ -47,6 +47,18 @@ def test_uploaded_lines_are_unzipped_once_and_never_copied(spark, lake, job, tab
     assert rows_of(lake.malformed_lines.read(), "line_no", "line_text") == [(2, "cut")]
 
 
+@pytest.mark.parametrize("job", ["compact", "erase"])
+def test_a_rewritten_month_is_written_once(spark, lake, job):
+    unwanted = events(spark, event(user_id=1))
+    lake.silver.append(unwanted.union(events(spark, *(event(user_session=text) for text in SESSIONS))))
+    jobs = {
+        "compact": lambda: maintenance.compact(lake.silver),
+        "erase": lambda: maintenance.erase_users(lake, unwanted),
+    }
+    _, written = bytes_moved(spark, jobs[job])
+    assert 0.9 < written / lake.silver.folder.size_bytes() < 1.2
+
+
 def test_a_line_meets_no_python_no_shuffle_and_no_splitting_of_its_header(lake):
     write_chunk(lake, OCTOBER, "a", HEADER, "a,b,1,c,d,2,3,e")
     (found,) = lines.read_lines(lake, lake.bronze.deliveries())
