@@ -1,8 +1,10 @@
 """Finding licence notices in texts, even where they were re-wrapped, commented out or slightly edited.
 
-A text is cut into blocks at lines without a word. The tokens of a block are its words and its pairs
-of neighbouring words, and an exact set-similarity join finds every block that contains enough of a
-template's tokens. The texts are read once and never shuffled.
+A paragraph ends at a line without a word, and a passage at the first such line behind the end of a
+sentence. So a passage holds a notice that is double-spaced or broken by a page end. Each paragraph
+and each passage is a block, or a row of overlapping ones if it is long. The tokens of a block are
+its words and its pairs of neighbouring words, and an exact set-similarity join finds every block that
+contains enough of a template's tokens. The texts are read once.
 """
 
 import re
@@ -25,49 +27,66 @@ from assaylake.sources.scratch import Scratch, materialize
 
 # Lower-cases A to Z, and turns all else in ASCII but letters, digits and the line feed into spaces.
 _FOLDING = re.sub(rb"[^a-z0-9\n\x80-\xff]", b" ", bytes(range(256)).lower())
-_BLOCK_END = re.compile(rb"\n *\n")
+# The same, but every mark that ends a sentence becomes a full stop.
+_WITH_STOPS = bytes(ord(".") if byte in b".!?" else folded for byte, folded in enumerate(_FOLDING))
+_PARAGRAPH_END = re.compile(rb"\n *\n")
+_PASSAGE_END = re.compile(rb"\. *\n[ .]*\n")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Tasks get a sieve of 2 ** 23 bits, 1 MB for any number of templates, and keep only the tokens that pass it.
 _SIEVE_BITS = 23
 
 _SCAN_TYPE = """n_words bigint, phrases array<struct<word: bigint, label: string>>,
-    blocks array<struct<first_word: bigint, n_words: bigint, tokens: array<bigint>>>"""
+    blocks array<struct<first_word: bigint, n_words: bigint, passage: bigint, joined: boolean, tokens: array<bigint>>>
+"""
 
 
 @dataclass(frozen=True)
 class Containment:
     """A block matches a template if it holds ``threshold`` of its tokens, and ``min_tokens`` or all of them.
 
-    So a notice of up to eight words, in which one word can name another licence, must be there whole.
+    So a notice of up to eight words, in which one word can name another licence, must be there whole,
+    and in one paragraph. Long paragraphs and passages are cut into blocks of twice ``reach`` words that
+    overlap by half. Any stretch of ``reach`` words then lies in one block, while words that are scattered
+    over a book do not add up to a notice. The reach is raised to twice the longest template paragraph.
     """
 
     threshold: float = 0.8
     min_tokens: int = 15
+    reach: int = 200
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the containment threshold lies above 0, and at most at 1")
+        if self.reach < 1:
+            raise ValueError("the reach is at least one word")
 
 
-def _hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of the words, and of each word with the next."""
+def _tokens(words: list[bytes]) -> np.ndarray:
+    """The token of each word at the even places, and between two of them the token of their pair."""
     single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return single, single[:-1] * _MIXER + single[1:]
+    tokens = np.repeat(single, 2)[:-1]
+    tokens[1::2] = single[:-1] * _MIXER + single[1:]
+    return tokens
 
 
-def _template_tokens(text: bytes) -> np.ndarray:
-    return np.union1d(*_hashes(text.translate(_FOLDING).split())).view(np.int64)
+def _template_paragraphs(text: bytes) -> list[tuple[int, np.ndarray]]:
+    paragraphs = map(bytes.split, _PARAGRAPH_END.split(text.translate(_FOLDING)))
+    return [(len(words), np.unique(_tokens(words)).view(np.int64)) for words in paragraphs if words]
 
 
 def _tokenised(templates: DataFrame, containment: Containment) -> DataFrame:
+    """A row per paragraph of each template. Those of one text share its ``digest`` and their ``whole_size``."""
     family = "coalesce(family, label)" if "family" in templates.columns else "label"
     share = f"ceil(size(tokens) * {containment.threshold}d - 1e-9)"
+    parts = map_bytes(each(_template_paragraphs), "text", "array<struct<words: bigint, tokens: array<bigint>>>")
     return (
         templates.where("label IS NOT NULL")
         .selectExpr("label", f"{family} AS family", "text")
         .distinct()
-        .select("label", "family", map_bytes(each(_template_tokens), "text", "array<bigint>").alias("tokens"))
+        .select("label", "family", F.sha2("text", 256).alias("digest"), parts.alias("parts"))
+        .withColumn("whole_size", F.expr("size(flatten(parts.tokens))"))
+        .selectExpr("* EXCEPT (parts)", "inline(parts)")
         .selectExpr(
             "*",
             "size(tokens) AS size",
@@ -88,88 +107,135 @@ def _sieve(templates: DataFrame) -> np.ndarray:
 
 
 class _Batch:
-    """The words of some texts, one behind the other, with the offsets of their blocks and of the texts."""
+    """The words of some texts, one behind the other, with the offsets of their paragraphs, passages and texts."""
 
     def __init__(self, texts: list[bytes]):
-        parts = [_BLOCK_END.split(text.translate(_FOLDING)) for text in texts]
-        blocks = [block.split() for block in chain.from_iterable(parts)]
-        self.words = list(chain.from_iterable(blocks))
-        self.single, self.paired = _hashes(self.words)
-        self.first_blocks = ragged.offsets_of(list(map(len, parts)))
-        self.block_starts = ragged.offsets_of(list(map(len, blocks)))
-        self.text_starts = self.block_starts[self.first_blocks]
+        passages = [_PASSAGE_END.split(text.translate(_WITH_STOPS)) for text in texts]
+        parts = [_PARAGRAPH_END.split(passage.replace(b".", b" ")) for passage in chain.from_iterable(passages)]
+        paragraphs = [paragraph.split() for paragraph in chain.from_iterable(parts)]
+        self.words = list(chain.from_iterable(paragraphs))
+        self.tokens = _tokens(self.words)
+        self.paragraph_starts = ragged.offsets_of(list(map(len, paragraphs)))
+        self.passage_starts = self.paragraph_starts[ragged.offsets_of(list(map(len, parts)))]
+        self.text_starts = self.passage_starts[ragged.offsets_of(list(map(len, passages)))]
 
     def phrase_places(self, phrases: Mapping[str, str]) -> list[list[tuple[int, str]]]:
         found = [[] for _ in self.text_starts[1:]]
         for phrase, label in phrases.items():
             if wanted := phrase.encode().translate(_FOLDING).split():
-                places = np.flatnonzero(self.single == xxhash.xxh3_64_intdigest(wanted[0]))
+                places = np.flatnonzero(self.tokens[::2] == xxhash.xxh3_64_intdigest(wanted[0]))
                 for place, text in zip(places, np.searchsorted(self.text_starts, places, "right") - 1):
                     if self.words[place : min(place + len(wanted), self.text_starts[text + 1])] == wanted:
                         found[text].append((int(place - self.text_starts[text]), label))
         return list(map(sorted, found))
 
-    def token_sets(self, sieve: np.ndarray) -> pa.ListArray:
+    def blocks(self, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each block starts and ends, by start, and whether it is of a passage that joins paragraphs."""
+        paragraphs, passages = np.unique(self.paragraph_starts), np.unique(self.passage_starts)
+        joins = np.diff(np.searchsorted(paragraphs, passages)) > 1
+        starts, ends = np.append(paragraphs[:-1], passages[:-1][joins]), np.append(paragraphs[1:], passages[1:][joins])
+        owners, steps = ragged.members(np.maximum((ends - starts - 1) // reach, 1))
+        starts = starts[owners] + steps * reach
+        order = np.argsort(starts, kind="stable")
+        starts, owners = starts[order], owners[order]
+        return starts, np.minimum(starts + 2 * reach, ends[owners]), owners >= len(paragraphs) - 1
+
+    def token_sets(self, sieve: np.ndarray, reach: int) -> pa.ListArray:
         """Each text's blocks that have a token which passes the sieve, with the distinct ones that do."""
-        owners, _ = ragged.members(np.diff(self.block_starts))
-        is_inside = owners[:-1] == owners[1:]
-        tokens, owners = np.append(self.single, self.paired[is_inside]), np.append(owners, owners[1:][is_inside])
-        slots = tokens >> 64 - _SIEVE_BITS
-        passes = (sieve[slots >> 6] >> (slots & 63) & 1).astype(bool)
-        kinds, numbers = np.unique(tokens[passes], return_inverse=True)
-        owners, numbers = np.divmod(np.unique(owners[passes] * len(kinds) + numbers), max(len(kinds), 1))
+        (starts, ends, joined), slots = self.blocks(reach), self.tokens >> 64 - _SIEVE_BITS
+        places = np.flatnonzero(sieve[slots >> 6] >> (slots & 63) & 1)
+        kinds, numbers = np.unique(self.tokens[places], return_inverse=True)
+        firsts = np.searchsorted(places, 2 * starts)
+        owners, steps = ragged.members(np.searchsorted(places, 2 * ends - 1) - firsts)
+        held = np.unique(owners * len(kinds) + numbers[firsts[owners] + steps])
+        owners, numbers = np.divmod(held, max(len(kinds), 1))
         filled, sizes = np.unique(owners, return_counts=True)
-        texts = np.searchsorted(self.first_blocks, filled, "right") - 1
+        starts, ends = starts[filled], ends[filled]
+        text, passage = (at[np.searchsorted(at, starts, "right") - 1] for at in (self.text_starts, self.passage_starts))
         columns = {
-            "first_word": self.block_starts[filled] - self.text_starts[texts],
-            "n_words": np.diff(self.block_starts)[filled],
+            "first_word": starts - text,
+            "n_words": ends - starts,
+            "passage": passage - text,
+            "joined": joined[filled],
             "tokens": ragged.as_lists(kinds[numbers].view(np.int64), ragged.offsets_of(sizes)),
         }
         blocks = pa.StructArray.from_arrays(columns.values(), list(columns))
-        return ragged.as_lists(blocks, np.searchsorted(filled, self.first_blocks))
+        return ragged.as_lists(blocks, np.searchsorted(starts, self.text_starts))
 
 
-def _scan(texts: list[bytes], phrases: Mapping[str, str], sieve: np.ndarray) -> pa.StructArray:
+def _scan(texts: list[bytes], phrases: Mapping[str, str], sieve: np.ndarray, reach: int) -> pa.StructArray:
     batch = _Batch(texts)
     places = pa.array(batch.phrase_places(phrases), pa.list_(pa.struct({"word": pa.int64(), "label": pa.string()})))
-    columns = {"n_words": np.diff(batch.text_starts), "phrases": places, "blocks": batch.token_sets(sieve)}
+    columns = {"n_words": np.diff(batch.text_starts), "phrases": places, "blocks": batch.token_sets(sieve, reach)}
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
+def _notices(matches: DataFrame, containment: Containment) -> DataFrame:
+    """Each row's ``notices``, from the pairs of its blocks and the templates' paragraphs, in one shuffle.
+
+    The ``scope`` of a template of one paragraph is the passage. That of a longer one is the whole text.
+    """
+    template = ["row_no", "scope", "label", "family", "digest", "whole_size"]
+    closest = F.max("containment").over(Window.partitionBy("row_no", "scope", "family"))
+    notice = "struct(best.first_word, best.n_words, label, -best.rank AS containment, is_closest)"
+    return (
+        matches.where(f"size > {containment.min_tokens} OR NOT joined")
+        .withColumn("scope", F.expr("if(size = whole_size, passage, -1)"))
+        .repartition("row_no")
+        .groupBy(*template, "template_no")
+        .agg(F.expr("min(struct(-overlap AS rank, n_words, first_word)) AS best"))
+        .groupBy(*template)
+        .agg(
+            F.expr("min(best.first_word) AS first_word"),
+            F.expr("max(best.first_word + best.n_words) - min(best.first_word) AS n_words"),
+            F.expr("sum(-best.rank) / whole_size AS containment"),
+        )
+        .where(F.col("containment") >= containment.threshold - 1e-9)
+        .withColumn("is_closest", F.col("containment") == closest)
+        .groupBy("row_no", "scope", "label")
+        .agg(
+            F.expr("min(struct(-containment AS rank, n_words, first_word)) AS best"),
+            F.bool_or("is_closest").alias("is_closest"),
+        )
+        .groupBy("row_no")
+        .agg(F.expr(f"sort_array(collect_list({notice})) AS notices"))
+    )
+
+
 def find_licenses(
     docs: DataFrame,
     templates: DataFrame,
     containment: Containment = Containment(),
     phrases: Mapping[str, str] = PHRASES,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """Every row with ``n_words``, ``phrases``, ``notices`` and ``licenses`` in the place of its ``text``.
+    """Every row with ``n_words``, ``phrases``, ``notices`` and ``licenses``, which replace columns of those names.
 
     ``phrases`` lists each ``word``, counted from 0, at which one of the given phrases starts, with its
-    ``label``. ``notices`` lists each block and label with a matching template: the block's
-    ``first_word`` and ``n_words``, the best ``containment``, and whether that ``is_closest`` in the
-    template's family. ``licenses`` has the labels of the phrases and of the closest notices, sorted.
-
-    ``templates`` has a ``label``, the ``text`` of one paragraph, and perhaps a ``family`` for licences
-    whose notices are nearly the same. Ties within a family are all closest. A template without a label
-    or a word matches nothing, and neither does a null or empty text. Texts of any length are read
-    whole, repeated rows stay and get equal results, and an empty table stays empty.
+    ``label``. ``notices`` has the best matching block per passage and label, on a tie the shortest and
+    then the first: its ``first_word`` and ``n_words``, the ``containment``, and whether that
+    ``is_closest`` in the template's family. ``licenses`` has the labels of the phrases and of the closest
+    notices, sorted. The ``text`` is left out unless ``keep_text``, which costs a stored copy of it.
+
+    ``templates`` has a ``label``, a ``text``, and perhaps a ``family`` for licences whose notices are
+    nearly the same. Ties within a family are all closest. Of a template with several paragraphs, such
+    as a whole licence, each is matched on its own. It gives one notice over the matched blocks, if they
+    together hold the threshold's share of it. A template without a label or a word matches nothing, and
+    neither does a null or empty text. Texts of any length are read whole, repeated rows stay and get
+    equal results, and an empty table stays empty.
     """
     with Scratch(docs.sparkSession) as scratch:
         templates = scratch.keep(_tokenised(templates, containment))
-        scan = map_bytes(partial(_scan, phrases=dict(phrases), sieve=_sieve(templates)), "text", _SCAN_TYPE)
+        (longest,) = templates.agg(F.max("words")).first()
+        sieve, reach = _sieve(templates), max(containment.reach, 2 * (longest or 0))
+        scan = map_bytes(partial(_scan, phrases=dict(phrases), sieve=sieve, reach=reach), "text", _SCAN_TYPE)
         rows = packed(docs, scan.alias("scan"), F.monotonically_increasing_id().alias("row_no"))
-        without_text = F.col("row").withField("text", F.lit(""))
-        rows = materialize(rows.select(without_text.alias("row"), "row_no", "scan.*"))
-        blocks = rows.selectExpr("row_no", "inline(blocks)").withColumn("set_no", F.struct("row_no", "first_word"))
-        matches = containment_join(blocks, templates).withColumn("containment", F.expr("overlap / size"))
-    closest = F.max("containment").over(Window.partitionBy("row_no", "first_word", "family"))
-    notices = (
-        matches.withColumn("is_closest", F.col("containment") == closest)
-        .groupBy("row_no", "first_word", "n_words", "label")
-        .agg(F.max("containment").alias("containment"), F.bool_or("is_closest").alias("is_closest"))
-        .groupBy("row_no")
-        .agg(F.expr("sort_array(collect_list(struct(first_word, n_words, label, containment, is_closest))) AS notices"))
-    )
-    rows = rows.join(notices, "row_no", "left").withColumn("notices", F.coalesce("notices", F.array()))
+        carried = F.col("row") if keep_text else F.col("row").withField("text", F.lit(""))
+        rows = materialize(rows.select(carried.alias("row"), "row_no", "scan.*"))
+        blocks = rows.selectExpr("row_no", "inline(blocks)")
+        matches = containment_join(blocks.withColumn("set_no", F.struct("row_no", "first_word", "joined")), templates)
+    rows = rows.join(_notices(matches, containment), "row_no", "left")
+    rows = rows.withColumn("notices", F.coalesce("notices", F.array()))
     labels = F.expr("sort_array(array_union(phrases.label, filter(notices, notice -> notice.is_closest).label))")
-    return unpacked(rows, n_words="n_words", phrases="phrases", notices="notices", licenses=labels).drop("text")
+    found = unpacked(rows, n_words="n_words", phrases="phrases", notices="notices", licenses=labels)
+    return found if keep_text else found.drop("text")
