@@ -2,7 +2,7 @@
 
 Two tokens are linked if their bytes overlap, and a group is a connected set of links: the tokens
 between two offsets at which both tokenizers end a token. Groups are found by pointer jumping. Each
-distinct word of a batch is encoded and aligned once, and texts are put together from those words.
+distinct word of a batch is aligned once, and texts are put together from those words.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from assaylake.llm import ragged
 from assaylake.llm.batches import in_slices, map_bytes, map_bytes_in_parts, packed, slices_of, unpacked
-from assaylake.llm.vocabularies import SPACE_STARTS, Vocabulary
+from assaylake.llm.vocabularies import Vocabulary
+from assaylake.llm.word_encoding import WordEncoder, spaced_words
 from assaylake.operators.hot_keys import look_up
 from assaylake.sources.scratch import Scratch, materialize
 
@@ -28,12 +29,10 @@ B_BITS = 32
 # The most counted links that are sent to every executor, 34 MB.
 BROADCAST_LINKS = 2_000_000
 
-# The more text a batch has, the more often its words repeat.
-_BATCH_BYTES = 12 << 20
-_WORDS_PER_CALL = 10_000
-_IDS = pa.list_(pa.int32())
+# The more text, or packed links, a batch has, the more often its words and links repeat.
+_BATCH_BYTES = 6 << 20
+_COUNTED_BYTES = 3 << 20
 _GROUPS_TYPE = "array<struct<a: array<int>, b: array<int>>>"
-_MAY_START_SPACE = np.isin(np.arange(256), list(SPACE_STARTS))
 
 
 def label_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,29 +51,6 @@ def label_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np
     return labels[: len(a_ends)], labels[len(a_ends) :]
 
 
-def _spaced_words(texts: list[bytes], at_spaces: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """A space and each text that is not empty, cut before single spaces, and the offsets of the texts' pieces."""
-    content = np.frombuffer(b"".join(b" " + text for text in texts if text), np.uint8)
-    text_starts = ragged.offsets_of([len(text) + bool(text) for text in texts])
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[text_starts] = True
-    if at_spaces:
-        spaces = np.flatnonzero(content[1:-1] == ord(" ")) + 1
-        is_cut[spaces[(content[spaces - 1] != ord(" ")) & ~_MAY_START_SPACE[content[spaces + 1]]]] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
-    return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
-
-
-def _encode(words: pa.Array, vocabulary: Vocabulary) -> tuple[pa.ListArray, np.ndarray]:
-    """The ids of each word, and whether they spell it exactly."""
-    calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-    parts = [pa.array(vocabulary.encode([word[1:].decode(errors="replace") for word in call]), _IDS) for call in calls]
-    ids = pa.chunked_array(parts, _IDS).combine_chunks()
-    spelled = pa.ListArray.from_arrays(ids.offsets, vocabulary.token_bytes.take(ids.values))
-    return ids, pc.equal(pc.binary_join(spelled, pa.scalar(b"", pa.large_binary())), words).to_numpy(False)
-
-
 def _align(a_ids: pa.ListArray, b_ids: pa.ListArray, a: Vocabulary, b: Vocabulary) -> tuple[pa.ListArray, pa.ListArray]:
     """The groups and the links of words that both lists of ids spell."""
     a_flat, b_flat = a_ids.flatten().to_numpy(), b_ids.flatten().to_numpy()
@@ -112,15 +88,13 @@ def unpack_links(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.int64), ragged.offsets_of([len(part) // 8 for part in parts])
 
 
-def align_texts(
-    texts: list[bytes], a: Vocabulary, b: Vocabulary, at_spaces: bool, as_text: bool
-) -> Iterator[pa.StructArray]:
-    """The columns of ``align_tokens`` for a batch of texts, which are encoded word by word if ``at_spaces``."""
-    words, offsets = _spaced_words(texts, at_spaces)
-    (a_ids, a_exact), (b_ids, b_exact) = _encode(words.dictionary, a), _encode(words.dictionary, b)
-    is_exact, uses = a_exact & b_exact, words.indices.to_numpy()
+def align_texts(texts: list[bytes], encoder: WordEncoder, as_text: bool) -> Iterator[pa.StructArray]:
+    """The columns of ``align_tokens`` for a batch of texts."""
+    words, offsets = spaced_words(texts, encoder.at_spaces)
+    a_ids, b_ids = encoder.encode(words.dictionary)
+    is_exact, uses = pc.and_(a_ids.is_valid(), b_ids.is_valid()).to_numpy(False), words.indices.to_numpy()
     a_ids, b_ids, exact_numbers = a_ids.filter(is_exact), b_ids.filter(is_exact), np.cumsum(is_exact) - 1
-    groups, links = _align(a_ids, b_ids, a, b)
+    groups, links = _align(a_ids, b_ids, encoder.a, encoder.b)
     sizes = {"n_a": np.diff(a_ids.offsets), "n_b": np.diff(b_ids.offsets), "n_groups": np.diff(groups.offsets)}
     groups = _written_out(groups) if as_text else groups
     for part in slices_of(np.fromiter(map(len, texts), np.int64)):
@@ -150,11 +124,11 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary, as_text: bool =
     that is null or empty, or that either tokenizer does not spell exactly, has no tokens. Repeated
     rows get equal results, columns with these names are replaced, and an empty table stays empty.
     """
-    at_spaces = a.splits_at_spaces and b.splits_at_spaces
+    encoder = WordEncoder(a, b, at_spaces=a.splits_at_spaces and b.splits_at_spaces)
     types = dict.fromkeys(("n_a", "n_b", "n_groups"), "bigint")
     types |= {"groups": "string" if as_text else _GROUPS_TYPE, "links": "binary"}
     returns = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    align = partial(align_texts, a=a, b=b, at_spaces=at_spaces, as_text=as_text)
+    align = partial(align_texts, encoder=encoder, as_text=as_text)
     rows = packed(docs, map_bytes_in_parts(align, "text", returns, _BATCH_BYTES).alias("aligned"))
     return unpacked(rows, **{name: f"aligned.{name}" for name in types})
 
@@ -168,7 +142,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for values in in_slices(batch["links"], _BATCH_BYTES // 4):
+            for values in in_slices(batch["links"], _COUNTED_BYTES):
                 yield pa.record_batch(pc.value_counts(unpack_links(values)[0]).flatten(), ["link", "count"])
 
     in_batches = aligned.select("links").mapInArrow(count, "link bigint, count bigint")

@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from assaylake.llm import queries, token_alignment
 from assaylake.llm.vocabularies import load_vocabulary
+from assaylake.llm.word_encoding import WordEncoder, encode_each, spaced_words
 from tests.llm.texts import ODD_TEXTS, column, prose, stored
 from tests.support import assert_rows, physical_plan, rows_of
 
@@ -35,8 +37,9 @@ def plain_alignment(text: str | None) -> tuple[list[dict], list[tuple[int, int]]
     return groups, [(a_ids[a], b_ids[b]) for a, b in sorted(set(zip(a_at, b_at)))]
 
 
-def aligned_texts(texts: list[bytes], **options: bool) -> list[dict]:
-    rows = [row for part in token_alignment.align_texts(texts, A, B, **options) for row in part.to_pylist()]
+def aligned_texts(texts: list[bytes], at_spaces: bool, as_text: bool) -> list[dict]:
+    parts = token_alignment.align_texts(texts, WordEncoder(A, B, at_spaces), as_text)
+    rows = [row for part in parts for row in part.to_pylist()]
     return [row | {"links": token_alignment.unpack_links([row["links"]])[0].tolist()} for row in rows]
 
 
@@ -87,6 +90,24 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(texts):
         assert fast == slow | {"groups": written(groups)}
 
 
+@settings(max_examples=200)
+@given(st.lists(st.lists(st.sampled_from([*PIECES, "▁"]) | st.just(" "), max_size=90).map("".join)), st.integers(0, 99))
+def test_remembering_and_forgetting_words_changes_no_id(texts, remembered_bytes):
+    encoder = WordEncoder(A, B, True, remembered_bytes)
+    for text in texts * 2:
+        words = spaced_words([text.encode()], at_spaces=True)[0].dictionary
+        for ids, vocabulary in zip(encoder.encode(words), (A, B)):
+            assert ids.to_pylist() == encode_each(words, vocabulary).to_pylist()
+
+
+def test_a_tokenizer_sees_only_new_words_and_those_in_one_string():
+    encoder = WordEncoder(A, B, at_spaces=True)
+    with mock.patch.object(B, "encode", wraps=B.encode) as calls:
+        for text in (b"one two one", b"two three one four", b"four two"):
+            encoder.encode(spaced_words([text], at_spaces=True)[0].dictionary)
+    assert [call.args[0] for call in calls.call_args_list] == [["one two"], ["three four"]]
+
+
 def test_bytes_that_are_no_text_have_no_tokens():
     aligned = aligned_texts([b"good \xff", b"good"], at_spaces=True, as_text=False)
     assert [row["n_groups"] for row in aligned] == [0, 1]
@@ -94,7 +115,7 @@ def test_bytes_that_are_no_text_have_no_tokens():
 
 def test_a_large_batch_comes_back_in_parts_with_every_text_in_its_place():
     texts = [b"word" + b" word" * size + (b"\xff" if size % 3 else b"") for size in range(100_000, 100_009)]
-    parts = list(token_alignment.align_texts(texts, A, B, at_spaces=True, as_text=True))
+    parts = list(token_alignment.align_texts(texts, WordEncoder(A, B, at_spaces=True), as_text=True))
     sizes = pa.concat_arrays(parts).field("n_groups").to_pylist()
     assert len(parts) > 3 and sizes == [0 if size % 3 else size + 1 for size in range(100_000, 100_009)]
 
