@@ -225,7 +225,7 @@ class MonthlyTable:
         if unfinished := self._unfinished_rewrite():
             self._require_counts(unfinished.expected)
             self._swap_in(unfinished)
-            log.warning("finished a stopped rewrite of %s; %s is no longer needed", self.folder, unfinished.copy.folder)
+            log.warning("finished a stopped rewrite of %s; %s is now empty", self.folder, unfinished.copy.folder)
 
     def leftover_copies(self) -> list["MonthlyTable"]:
         """The copies that stopped rewrites left behind, and the sides of the stages that other stopped jobs did."""
