@@ -30,7 +30,7 @@ B_BITS = 32
 BROADCAST_LINKS = 2_000_000
 
 # The more text, or packed links, a batch has, the more often its words and links repeat.
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 4 << 20
 _COUNTED_BYTES = 3 << 20
 _GROUPS_TYPE = "array<struct<a: array<int>, b: array<int>>>"
 
@@ -92,6 +92,8 @@ def align_texts(texts: list[bytes], encoder: WordEncoder, as_text: bool) -> Iter
     """The columns of ``align_tokens`` for a batch of texts."""
     words, offsets = spaced_words(texts, encoder.at_spaces)
     a_ids, b_ids = encoder.encode(words.dictionary)
+    # Arrow would keep the encoder's working memory, which numpy cannot use.
+    pa.default_memory_pool().release_unused()
     is_exact, uses = pc.and_(a_ids.is_valid(), b_ids.is_valid()).to_numpy(False), words.indices.to_numpy()
     a_ids, b_ids, exact_numbers = a_ids.filter(is_exact), b_ids.filter(is_exact), np.cumsum(is_exact) - 1
     groups, links = _align(a_ids, b_ids, encoder.a, encoder.b)

@@ -13,7 +13,7 @@ from assaylake.llm.batches import in_slices
 from assaylake.llm.vocabularies import SPACE_STARTS, Vocabulary
 
 # A task remembers the ids of this many bytes of words, which takes about six times that room.
-REMEMBERED_BYTES = 4 << 20
+REMEMBERED_BYTES = 3 << 20
 
 _WORDS_PER_LINE = 32
 _BYTES_PER_CALL = 1 << 17
