@@ -40,6 +40,14 @@ def in_months(months: Iterable[Month]) -> Column:
     return F.expr(months_condition(months))
 
 
+def only_month(rows: DataFrame, month: Month) -> DataFrame:
+    """The rows of one folder, in a form that is written as a stream.
+
+    Before a partitioned write each task holds all its rows to sort them by folder, unless the folder is a constant.
+    """
+    return rows.where(in_months([month])).withColumns({"year": F.lit(month.year), "month": F.lit(month.month)})
+
+
 def months_condition(months: Iterable[Month]) -> str:
     """``in_months`` as SQL."""
     years = [

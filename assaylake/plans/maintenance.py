@@ -2,8 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from assaylake.plans.adoption import finish_adoption, rules_to_apply
 from assaylake.schemas import AUDIT_COLUMNS, BIGINT, FOLDER, FOLDER_COLUMNS, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
-from assaylake.sources.monthly import Layout, MonthlyTable, as_read, well_sized
+from assaylake.sources.monthly import MONTHS_AT_ONCE, Layout, MonthlyTable, as_read, well_sized
 from assaylake.sources.scratch import Scratch, materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -49,9 +49,11 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
         # Against a broadcast list Silver is rewritten file by file. After a shuffle it needs laying out again.
         is_short = found.count <= BROADCAST_USERS
         users = F.broadcast(users) if is_short else users
+        # The job of each month broadcasts the list anew, and together they keep to the bound.
+        months_at_once = min(MONTHS_AT_ONCE, BROADCAST_USERS // max(1, found.count))
         silver, quarantine, *_ = run_together(
             lake.spark,
-            partial(erase_from, lake.silver, users, as_read if is_short else well_sized),
+            partial(erase_from, lake.silver, users, as_read if is_short else well_sized, months_at_once),
             *(partial(erase_from, table, users) for table in (lake.quarantine, *lake.derived_tables_naming_users())),
         )
     months = sorted({*silver, *quarantine})
@@ -59,7 +61,9 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     return small_frame(lake.spark, rows, _ERASED)
 
 
-def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = well_sized) -> dict[Month, int]:
+def erase_from(
+    table: MonthlyTable, users: DataFrame, layout: Layout = well_sized, months_at_once: int = 1
+) -> dict[Month, int]:
     """Rewrite the months that hold rows of ``users``, which a scan of that one column finds.
 
     Rows that a stopped job left aside are reached too, and a stop of this one loses no other row.
@@ -74,22 +78,22 @@ def erase_from(table: MonthlyTable, users: DataFrame, layout: Layout = well_size
     tallies = marked.groupBy(*FOLDER_COLUMNS).agg(F.count("asked"), F.count("*")).collect()
     erased = {Month(year, month): (gone, rows - gone) for year, month, gone, rows in tallies if gone}
     remaining = table.read(erased).join(users, "user_id", "left_anti").select(*map(quoted, table.schema.names))
-    table.rewrite(remaining, {month: left for month, (_, left) in erased.items()}, layout)
+    table.rewrite(remaining, {month: left for month, (_, left) in erased.items()}, layout, months_at_once)
     return {month: gone for month, (gone, _) in erased.items()}
 
 
 def compact(table: MonthlyTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the files of each month that has clearly more than its bytes call for. Returns the file counts.
 
-    In a month of several files, neighbouring old files are read by one task and nothing is shuffled.
+    A task streams some old files of one month into a new one. Nothing is shuffled or sorted.
     """
     table.finish_rewrite()
     before = _files_and_bytes(table)
     wanted = {month: max(1, math.ceil(size / target_bytes)) for month, (_, size) in before.items()}
     crowded = {month: files for month, files in wanted.items() if before[month][0] > files * _SPARE_FILES}
     if crowded:
-        rows = table.read(crowded)
-        table.rewrite(rows, dict.fromkeys(crowded, 0) | rows_per_month(rows), _merged(crowded))
+        rows, layouts = table.read(crowded), {month: _merged(files) for month, files in crowded.items()}
+        table.rewrite(rows, dict.fromkeys(crowded, 0) | rows_per_month(rows), layouts)
     after = _files_and_bytes(table) if crowded else before
     counts = [(month.year, month.month, files, after.get(month, (0, 0))[0]) for month, (files, _) in before.items()]
     return small_frame(table.spark, sorted(counts), _COMPACTED)
@@ -100,18 +104,8 @@ def _files_and_bytes(table: MonthlyTable) -> dict[Month, tuple[int, int]]:
     return {Month(year, month): (files, size) for year, month, files, size in sizes.collect()}
 
 
-def _merged(files: Mapping[Month, int]) -> Layout:
-    """Spark would fuse months that are each coalesced to one task, so those few rows are shuffled apart."""
-    single = [month for month, count in files.items() if count == 1]
-    task_no = F.array_position(F.lit([str(month) for month in single]), F.concat_ws("-", *FOLDER_COLUMNS)) - 1
-
-    def layout(rows: DataFrame) -> DataFrame:
-        parts = [rows.where(in_months([month])).coalesce(count) for month, count in files.items() if count > 1]
-        if single:
-            parts.append(rows.where(in_months(single)).repartitionById(len(single), task_no.cast("int")))
-        return reduce(DataFrame.union, parts)
-
-    return layout
+def _merged(files: int) -> Layout:
+    return lambda rows: rows.coalesce(files)
 
 
 def replay_quarantine(lake: Lake, rules: RuleSet | Sequence[Rule] | None = None) -> DataFrame:

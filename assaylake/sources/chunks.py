@@ -17,7 +17,7 @@ from assaylake.schemas import FOLDER, FOLDER_COLUMNS, TEXT, joined
 from assaylake.sources import catalog
 from assaylake.sources.files import list_files
 from assaylake.sources.frames import empty_frame
-from assaylake.sources.monthly import Layout, MonthlyTable, well_sized
+from assaylake.sources.monthly import MonthlyTable
 from assaylake.sources.storage import Folder, Journal
 
 # A gzip file is read by one task, so the chunk size is the unit of parallelism for every reader.
@@ -122,7 +122,7 @@ class ChunkTable(MonthlyTable):
         self._landings.append(landings)
         self._refresh()
 
-    def rewrite(self, rows: DataFrame, expected: Mapping[Month, int], layout: Layout = well_sized) -> None:
+    def rewrite(self, rows: DataFrame, expected: Mapping[Month, int], *_, **__) -> None:
         raise TypeError("Bronze stays as it was delivered; land a month again to replace it")
 
     def deliveries(self, months: Iterable[Month] | None = None) -> dict[Month, Delivery]:

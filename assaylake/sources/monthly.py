@@ -7,13 +7,15 @@ the table, except the working copy that a rewrite has just made.
 import hashlib
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from assaylake.functions.months import Month, in_months, rows_per_month
+from assaylake.concurrency import run_together
+from assaylake.functions.months import Month, in_months, only_month, rows_per_month
 from assaylake.schemas import FOLDER, FOLDER_COLUMNS, commented, joined
 from assaylake.sources import catalog
 from assaylake.sources.files import list_files
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 
 _RECEIPT = "_written.json"
 
+# How many months are written side by side, where each has a job of its own.
+MONTHS_AT_ONCE = 16
+
 # How rows are spread over tasks, and so over files, when they are written.
 Layout = Callable[[DataFrame], DataFrame]
 Guard = Callable[[], None]
@@ -197,12 +202,21 @@ class MonthlyTable:
             self._overwrite_with_nothing(filled)
             self._refresh()
 
-    def rewrite(self, rows: DataFrame, expected: Mapping[Month, int], layout: Layout = well_sized) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        expected: Mapping[Month, int],
+        layout: Layout | Mapping[Month, Layout] = well_sized,
+        months_at_once: int = MONTHS_AT_ONCE,
+    ) -> None:
         """Replace months in a way that cannot lose a row, wherever the job stops.
 
         The new rows are written once, as a copy that is counted against ``expected``, and its files are
         then moved in. The journal names that copy, so readers can use it and the next writer can
         complete the swap.
+
+        ``layout`` is one for all months, or one for each. Only ``well_sized`` keeps tasks small enough to
+        sort their rows by folder. With any other, each month is written by a job of its own, which sorts nothing.
         """
         if not expected:
             return
@@ -210,7 +224,11 @@ class MonthlyTable:
         scratch = Scratch(self.spark, self._copies)
         copy = MonthlyTable(scratch.folder, self.schema)
         with scratch.released_on_error():
-            copy.append(layout(rows.where(in_months(expected))))
+            if layout is well_sized:
+                copy.append(layout(rows.where(in_months(expected))))
+            else:
+                layouts = layout if isinstance(layout, Mapping) else dict.fromkeys(expected, layout)
+                copy._append_apart(rows, {month: layouts[month] for month in expected}, months_at_once)
             copy._require_counts(expected)
         scratch.retain()
         rewrite = _Rewrite(copy, expected, cleared=[])
@@ -240,6 +258,16 @@ class MonthlyTable:
             return _Rewrite(MonthlyTable(self._copies / entry["copy"], self.schema), expected, cleared)
         return None
 
+    def _append_apart(self, rows: DataFrame, layouts: Mapping[Month, Layout], months_at_once: int) -> None:
+        """Spark's writers cannot share a folder at the same time, so each month is written aside and moved in."""
+
+        def append_in_turn(months: list[Month]) -> None:
+            for month in months:
+                self.append_once(layouts[month](only_month(rows, month)), str(month))
+
+        months, lanes = sorted(layouts), min(len(layouts), max(1, months_at_once))
+        run_together(self.spark, *(partial(append_in_turn, months[lane::lanes]) for lane in range(lanes)))
+
     def _swap_in(self, rewrite: _Rewrite) -> None:
         """A month is on record as cleared before its first new file arrives, so none of those is ever dropped."""
         for month in sorted(rewrite.expected):
