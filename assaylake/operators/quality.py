@@ -92,14 +92,16 @@ def quarantine_rows(failed: DataFrame, run: Run, source: str) -> DataFrame:
     ).drop(*RULE_LISTS)
 
 
-def rule_outcomes(outcomes: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, **also_counted: Column) -> DataFrame:
-    """Per folder, the rows in all, passed and failed, and in ``failures`` the count for each rule.
+def rule_outcomes(
+    outcomes: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[Column] = (), **also_counted: Column
+) -> DataFrame:
+    """Per folder and value of ``by``, the rows in all, passed and failed, and in ``failures`` the count for each rule.
 
     Of a passed row only the verdict is looked at. ``also_counted`` names further conditions to count.
     """
     has_failed = F.col("dq_result") == FAILED
     failures = F.array(*(F.count_if(has_failed & ~rule.holds()) for rule in rules)).cast("array<bigint>")
-    return outcomes.groupBy(*FOLDER_COLUMNS).agg(
+    return outcomes.groupBy(*FOLDER_COLUMNS, *by).agg(
         F.expr("count(*) AS total_records"),
         F.expr(f"count_if(dq_result = '{PASSED}') AS valid_records"),
         F.expr(f"count_if(dq_result = '{FAILED}') AS quarantined_records"),

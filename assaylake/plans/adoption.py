@@ -10,29 +10,32 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake.concurrency import run_together
+from assaylake.functions.events import category_or_unknown, event_date
 from assaylake.functions.months import Month
-from assaylake.operators import quality, revenue
+from assaylake.operators import quality
 from assaylake.operators.quality import FAILED, PASSED, Run
 from assaylake.operators.rule_sets import MAX_RULES, RuleSet
 from assaylake.operators.rules import Rule, meets_all
 from assaylake.plans import checked_layers, gold_loads
-from assaylake.schemas import AUDIT_COLUMNS, BIGINT, FOLDER, GOLD, GOLD_KEY, joined, struct
+from assaylake.schemas import AUDIT_COLUMNS, BIGINT, FOLDER, FOLDER_COLUMNS, GOLD, GOLD_KEY, joined, struct
 from assaylake.sources.frames import small_frame
 from assaylake.sources.lake import Lake
 from assaylake.sources.rule_book import CLEARED, IN_FORCE, STAGED
 from assaylake.sources.scratch import Scratch
 from assaylake.sources.stage import Stage
+from assaylake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 _MOVED = joined(FOLDER, struct(newly_quarantined=BIGINT, released=BIGINT))
 _WAS_VALID = "dq_failed_rules IS NULL"
-_MOVES = f"({_WAS_VALID}) <> (dq_result = '{PASSED}')"
+_PURCHASE_MOVES = f"event_type = 'purchase' AND ({_WAS_VALID}) <> (dq_result = '{PASSED}')"
+_MOVED_KEYS = "moved_keys"
 
 
 def adopt_rule_set(
@@ -80,7 +83,7 @@ class Adoption:
         self._lake, self._record, self._scratch = lake.unguarded(), record, scratch
         self._run = Run(record["run_id"], datetime.fromisoformat(record["started_at"]), self.rule_set.name)
         self._stage = Stage(lake.silver.stages / record["id"], StructType.fromJson(record["columns"]))
-        self._moved_keys = self._stage.folder / "moved_keys"
+        self._moved_keys = self._stage.folder / _MOVED_KEYS
         self._tallies = checked_layers.by_month(record["months"])
         self._shrinking = self._months_with("newly_quarantined")
         self._changed = self._months_with("newly_quarantined", "released", "relabelled")
@@ -93,16 +96,20 @@ class Adoption:
             table.settle_appends()
         stored, scratch = _stored_rows(lake), Scratch(lake.spark, lake.silver.stages)
         with scratch.released_on_error():
+            if lake.gold.exists():
+                months = _count_changes_and_note_keys(stored, rule_set.rules, scratch.folder / _MOVED_KEYS)
+            else:
+                months = _count_changes(stored, rule_set.rules)
             record = {
                 "id": scratch.folder.name,
                 "run_id": run.id,
                 "started_at": run.timestamp,
                 "rule_set": rule_set.to_json(),
                 "columns": _events(stored).schema.jsonValue(),
-                "months": [row.asDict() for row in _count_changes(stored, rule_set.rules).collect()],
+                "months": [row.asDict() for row in months.collect()],
             }
             adoption = cls(lake, record, scratch)
-            run_together(lake.spark, adoption._stage_rows, adoption._note_moved_keys)
+            adoption._stage_rows()
         scratch.retain()
         lake.rule_book.record(record, STAGED)
         return adoption
@@ -120,7 +127,8 @@ class Adoption:
     def correct_gold(self) -> None:
         """Only the days and categories in which a purchase moved are computed again."""
         if months := self._months_for_gold():
-            keys = self._lake.spark.read.schema(GOLD).parquet(self._moved_keys.path).select(*GOLD_KEY)
+            noted = self._lake.spark.read.schema(GOLD).parquet(self._moved_keys.path)
+            keys = noted.where("event_date IS NOT NULL").select(*GOLD_KEY)
             gold_loads.correct_keys(self._lake, keys, months, f"rule set {self.rule_set.name}")
 
     def append_dq_results(self) -> None:
@@ -163,11 +171,6 @@ class Adoption:
             expected = {month: (accepted[month], tally.quarantined_records) for month, tally in self._changed.items()}
             checked_layers.require_counts(self._stage.accepted, self._stage.rejected, expected)
 
-    def _note_moved_keys(self) -> None:
-        if months := self._months_for_gold():
-            moving = quality.row_outcomes(_stored_rows(self._lake, months, months), self.rule_set.rules).where(_MOVES)
-            revenue.dated_purchases(moving).select(*GOLD_KEY).distinct().write.parquet(self._moved_keys.path)
-
 
 def _stored_rows(
     lake: Lake, silver_months: Sequence[Month] | None = None, quarantine_months: Sequence[Month] | None = None
@@ -180,14 +183,31 @@ def _events(stored: DataFrame) -> DataFrame:
     return stored.drop(*AUDIT_COLUMNS)
 
 
-def _count_changes(stored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _count_changes(stored: DataFrame, rules: Sequence[Rule], by: Sequence[Column] = ()) -> DataFrame:
     """Each month's tally under the rules and what they change, from one scan of the columns that they test."""
     fails = F.expr(f"dq_result = '{FAILED}'")
     return quality.rule_outcomes(
         quality.row_outcomes(stored, rules),
         rules,
+        by,
         newly_quarantined=F.expr(_WAS_VALID) & fails,
         released=~F.expr(_WAS_VALID) & ~fails,
         relabelled=fails & (F.col("dq_failed_rules") != quality.failed_rules_text()),
-        moved_purchases=F.expr(f"event_type = 'purchase' AND {_MOVES}"),
+        moved_purchases=F.expr(_PURCHASE_MOVES),
     )
+
+
+def _count_changes_and_note_keys(stored: DataFrame, rules: Sequence[Rule], folder: Folder) -> DataFrame:
+    """``_count_changes``, whose scan also leaves in ``folder`` the keys of Gold in which a purchase moves.
+
+    Those purchases are counted apart for each key, and all other rows under a null key. The folder thus
+    holds at most a row per month and key, from which the months are summed.
+    """
+    moves = F.expr(_PURCHASE_MOVES)
+    key = [F.when(moves, event_date()).alias("event_date"), F.when(moves, category_or_unknown()).alias("category_code")]
+    by_key = _count_changes(stored, rules, key)
+    by_key.write.parquet(folder.path)
+    counts = by_key.drop(*FOLDER_COLUMNS, *GOLD_KEY, "failures").columns
+    failures = F.array(*(F.sum(F.col("failures")[number]) for number in range(len(rules)))).cast("array<bigint>")
+    noted = folder.spark.read.schema(by_key.schema).parquet(folder.path)
+    return noted.groupBy(*FOLDER_COLUMNS).agg(*(F.sum(name).alias(name) for name in counts), failures.alias("failures"))

@@ -2,15 +2,16 @@
 
 import math
 from datetime import date
+from unittest import mock
 
 import pytest
 
-from assaylake.operators import rule_sets
+from assaylake.operators import quality, rule_sets
 from assaylake.operators.quality import Run
 from assaylake.plans import adoption, gold_loads, quality_job
 from assaylake.schemas import GOLD, QUALITY_RULES
 from assaylake.sources.frames import small_frame
-from tests.support import OCTOBER, Stop, assert_rows, event, events, rows_of, stopping
+from tests.support import OCTOBER, Stop, assert_rows, at, event, events, rows_of, stopping
 
 RULES = [
     (1, "dear", "price", "at_least", "price", 5.0, None),
@@ -55,6 +56,42 @@ def test_rows_move_both_ways_and_gold_follows(spark, filled, rule_table):
     assert filled.gold.latest() == 3
 
 
+def test_one_scan_counts_the_changes_and_finds_the_keys_of_gold(filled, rule_table):
+    gold_loads.load_gold_month(filled, OCTOBER)
+    wanted = rule_sets.RuleSet.read(rule_table, "dear", filled.silver.schema)
+    with mock.patch.object(quality, "row_outcomes", wraps=quality.row_outcomes) as judged:
+        begun = adoption.Adoption.begin(filled, wanted, Run("a"))
+    assert judged.call_count == 1
+    begun.finish()
+    assert_adopted(filled)
+    assert rows_of(filled.gold.read(), "category_code") == [("toys",)]
+
+
+def test_repeated_undated_and_uncategorised_purchases_move_and_are_counted(spark, lake, rule_table):
+    unnamed, undated = event(price=1.0, category_code=None), event(price=1.0, event_time="never")
+    released = [event(event_time=None), event(event_time=at("10-06"), product_id=None, month="11")]
+    rows = [event(), unnamed, unnamed, undated, event(event_type=None, price=None), *released]
+    quality_job.bronze_to_silver(events(spark, *rows), lake, Run("first"))
+    gold_loads.load_months(gold_loads.create_gold(lake), lake.silver.read())
+    moved = adoption.adopt_rule_set(lake, rule_table, "dear", Run("a"))
+    assert rows_of(moved) == [("2024", "10", 3, 1), ("2024", "11", 0, 1)]
+    assert rows_of(lake.gold.read(), "event_date", "category_code", "purchase_count") == [
+        (date(2024, 10, 5), "toys", 1),
+        (date(2024, 10, 6), "toys", 1),
+    ]
+    report = lake.dq_results.read().where("rule_set = 'dear' AND month = '10' AND outcome = 'Failed'")
+    assert rows_of(report, "rule_label", "failed_rows", "total_records") == [("price#1", 4, 6), ("price#2", 1, 6)]
+    moved = adoption.adopt_rule_set(lake, rule_table, "no rules", Run("b"), must_exist=False)
+    assert rows_of(moved) == [("2024", "10", 0, 4), ("2024", "11", 0, 0)]
+    assert rows_of(lake.gold.read().where("category_code = 'unknown'"), "purchase_count") == [(2,)]
+
+
+def test_an_empty_lake_with_a_gold_table_adopts_a_set(lake, rule_table):
+    gold_loads.create_gold(lake)
+    assert rows_of(adoption.adopt_rule_set(lake, rule_table, "dear", Run("a"))) == []
+    assert lake.rule_book.in_force().name == "dear" and not lake.gold.latest()
+
+
 def test_a_late_safe_lake_is_restated_and_an_unknown_set_is_refused(filled, rule_table):
     gold_loads.restate_months(filled, filled.silver.read(), [OCTOBER])
     adoption.adopt_rule_set(filled, rule_table, "any", Run("a"))
