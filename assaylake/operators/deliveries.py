Compare only events with a repeated hash in duplicate_event_impact

Symptom: duplicate_event_impact shuffled ten times its input, although few events have a copy.
Evidence: On 2,426,247 events (0.04 GB) all eight event columns were shuffled twice: 191 MB to count copies per month, then 218 MB to find each event's first month.
Fix: A narrow first pass finds the hashes that occur more than once. Only those rows are compared in full, so collisions change nothing; the rest are summed per month in place. No broadcast is forced, and Spark can split a hot hash in the join.
Effect: at 1 GB of input CPU 371 -> 234 s, shuffle 4.57 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.83 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1711 -> 1000 s, shuffle 27.30 -> 14.94 GB, spill 8.72 -> 0.00 GB, read 2.49 -> 4.99 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 885 -> 537 MB; with hot keys, at 1 GB of input CPU 381 -> 210 s, shuffle 4.57 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.82 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -10,30 +10,34 @@ from assaylake.functions.events import event_date, total
 from assaylake.functions.months import in_months, month_label, months_in
 from assaylake.operators.rules import meets_all
 from assaylake.schemas import EVENT_COLUMNS, FOLDER_COLUMNS
+from assaylake.sources.scratch import materialize
 
 
 def duplicate_event_impact(silver: DataFrame) -> DataFrame:
     """How many of each month's rows, and how much of its revenue, are repeats of an event.
 
     Rows that are equal in all event columns are copies. One copy in the earliest month is the
-    original. Copies are counted before the shuffle, so a much repeated event is one row per month.
+    original. A row whose hash occurs once has no copy, and is only added to its month under a null
+    ``event``. The others are compared in full, and a much repeated event is one row per month.
+    The repeated hashes are stored first, which lets Spark split a hot one in the join.
     """
-    folder = F.expr("concat(year, month)")
+    fingerprint, folder = F.xxhash64(*EVENT_COLUMNS), F.expr("concat(year, month)")
+    repeated = silver.groupBy(fingerprint.alias("_repeated")).count().where("count > 1").drop("count")
+    event = F.when(F.col("_repeated").isNotNull(), F.struct(*EVENT_COLUMNS))
+    paid = "if(event_type = 'purchase', price, 0d)"
+    first_folder = F.min(folder).over(Window.partitionBy("event"))
     return (
-        silver.groupBy(*EVENT_COLUMNS, *FOLDER_COLUMNS)
-        .agg(F.expr("count(*) AS copies"))
-        .withColumn("seen_earlier", folder > F.min(folder).over(Window.partitionBy(*EVENT_COLUMNS)))
-        .selectExpr(
-            "*",
-            "if(seen_earlier, copies, copies - 1) AS extra",
-            "if(event_type = 'purchase', price, 0d) AS paid",
-        )
+        silver.join(materialize(repeated), fingerprint == F.col("_repeated"), "left")
+        .groupBy(event.alias("event"), *FOLDER_COLUMNS)
+        .agg(F.expr("count(*) AS copies"), F.expr(f"sum({paid}) AS revenue"), F.expr(f"max({paid}) AS paid"))
+        .withColumn("seen_earlier", F.col("event").isNotNull() & (folder > first_folder))
+        .selectExpr("*", "CASE WHEN event IS NULL THEN 0 WHEN seen_earlier THEN copies ELSE copies - 1 END AS extra")
         .groupBy(*FOLDER_COLUMNS)
         .agg(
             F.expr("sum(copies) AS valid_rows"),
             F.expr("sum(extra) AS extra_rows"),
             F.expr("sum(if(seen_earlier, copies, 0)) AS cross_folder_rows"),
-            F.expr("sum(paid * copies) AS revenue"),
+            F.expr("sum(revenue) AS revenue"),
             F.expr("sum(paid * extra) AS extra_revenue"),
         )
     )
