@@ -1,6 +1,7 @@
 """An at-least-once stream of events as a table that holds each valid event once."""
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,27 +23,36 @@ def start_deduplication(events: DataFrame, lake: Lake, every: str | None = None)
     """
 
     def write(batch: Batch) -> None:
-        lake.unique_events.append(
-            batch.rows.selectExpr(*UNIQUE_EVENTS.names, "false AS stored")
-            .union(_possible_copies(batch, lake).selectExpr(*UNIQUE_EVENTS.names, "true"))
-            .groupBy(*UNIQUE_EVENTS.names)
-            .agg(F.expr("bool_or(stored) AS stored"))
-            .where("NOT stored")
-            .drop("stored")
-        )
+        # Each use of a batch reads all its columns from the source again, so its days and hashes are taken together.
+        arrived = batch.rows.select(*FOLDER_COLUMNS, "event_date", _fingerprint()).persist(StorageLevel.DISK_ONLY)
+        try:
+            lake.unique_events.append(
+                batch.rows.selectExpr(*UNIQUE_EVENTS.names, "false AS stored")
+                .union(_possible_copies(arrived, lake).selectExpr(*UNIQUE_EVENTS.names, "true"))
+                .groupBy(*UNIQUE_EVENTS.names)
+                .agg(F.expr("bool_or(stored) AS stored"))
+                .where("NOT stored")
+                .drop("stored")
+            )
+        finally:
+            arrived.unpersist()
 
     dated = lake.rule_book.in_force().valid_rows(events).select(*EVENT_COLUMNS, event_date().alias("event_date"))
     return start_stream(dated.withColumns(folder_of("event_date")), lake, "deduplicate", write, every)
 
 
-def _possible_copies(batch: Batch, lake: Lake) -> DataFrame:
-    """The stored events of the batch's own days that share a hash with one of its rows.
+def _fingerprint() -> Column:
+    return F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
+
+
+def _possible_copies(arrived: DataFrame, lake: Lake) -> DataFrame:
+    """The stored events of a batch's own days that share a hash with one of its rows, given those days and hashes.
 
     A few late rows can touch many full days. The hashes narrow those days down in the scan, so that
     the shuffle stays as small as the batch. A batch too large for that is shuffled with its days whole.
     Either way they are scanned once.
     """
-    table, arrived = lake.unique_events, batch.rows
+    table = lake.unique_events
     if not table.months():
         return table.read([])
     days = arrived.groupBy(*FOLDER_COLUMNS, "event_date").agg(F.expr("count(*) AS events"))
@@ -51,6 +61,5 @@ def _possible_copies(batch: Batch, lake: Lake) -> DataFrame:
     stored = stored.where(on_days(row.day for row in days if row.day) | F.col("event_date").isNull())
     if sum(row.events for row in days) > BROADCAST_ROWS:
         return stored
-    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
-    hashes = arrived.select(fingerprint).distinct()
-    return stored.select("*", fingerprint).join(F.broadcast(hashes), "fingerprint", "left_semi")
+    hashes = arrived.select("fingerprint").distinct()
+    return stored.select("*", _fingerprint()).join(F.broadcast(hashes), "fingerprint", "left_semi")

@@ -170,6 +170,20 @@ def test_copies_are_recognised_in_large_and_small_batches(spark, lake, inbox, mo
     assert_rows(lake.unique_events.read().select(*EVENT_COLUMNS), [row[:8] for row in (*first, second[-1])])
 
 
+def test_one_read_of_a_batch_gives_its_days_and_its_hashes_and_nothing_stays_cached(spark, lake, inbox):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    known = [event(), event(event_time="n/a", category_code=None, brand=None, user_session=None)]
+    arriving = [*known, *known, event(user_id=8), event(user_id=8)]
+    feed(spark, inbox, lake, deduplicate.start_deduplication, *known)
+    deliver(inbox, events(spark, *arriving))
+    stream = deduplicate.start_deduplication(file_stream(inbox, EVENTS, 1), lake)
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * len(arriving)
+    feed(spark, inbox, lake, deduplicate.start_deduplication, event(user_id=None))
+    assert_rows(lake.unique_events.read().select(*EVENT_COLUMNS), [row[:8] for row in (*known, arriving[-1])])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_gold_gets_only_the_changed_keys_of_each_batch(spark, lake, inbox):
     feed(spark, inbox, lake, aggregates.start_gold_upsert, event(), event(category_code="other"))
     feed(spark, inbox, lake, aggregates.start_gold_upsert, event(), event(user_id=8))
